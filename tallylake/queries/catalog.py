@@ -1,8 +1,8 @@
 """Find the queries by name, and the SQL that states their results.
 
 The SQL is DuckDB's, over the export's tables as views. It shares no code with the jobs, which makes
-it an independent check of them. A statement may use the relations of ``shared_relations.sql``, and
-``clean(column)``, ``amount(column)`` and ``day_of(column)``, which are written out before it runs.
+it an independent check of them. A statement may use the relations of ``shared_relations.sql`` and
+the functions of ``shorthands.sql``, which are written out so that each stays a single statement.
 """
 
 from __future__ import annotations
@@ -18,19 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 Query = Callable[[SparkSession, str], DataFrame]
 
 _FOLDER = Path(__file__).parent
-
-_SHORTHANDS = {
-    "clean": "nullif(nullif(nullif(trim({0}, ' '), ''), 'None'), 'nan')",
-    "amount": (
-        r"CASE WHEN regexp_full_match(trim({0}, ' '), '-?[0-9]{{1,13}}(\.[0-9]{{1,2}})?') "
-        "THEN try_cast(trim({0}, ' ') AS DECIMAL(18, 2)) END"
-    ),
-    "day_of": (
-        "CASE WHEN regexp_full_match(trim({0}, ' '), '[0-9]{{1,2}}/[0-9]{{1,2}}/(19|20)[0-9]{{2}}') "
-        "THEN try_strptime(trim({0}, ' '), '%d/%m/%Y')::DATE END"
-    ),
-}
-_SHORTHAND_CALL = re.compile(rf"\b({'|'.join(_SHORTHANDS)})\(([\w.]+)\)")
+_SHORTHAND = re.compile(r"^CREATE MACRO (\w+)\(arg\) AS\s+(.*?);$", re.MULTILINE | re.DOTALL)
 
 
 def all_queries() -> dict[str, Query]:
@@ -46,12 +34,20 @@ def all_queries() -> dict[str, Query]:
 
 
 def all_statements() -> dict[str, str]:
-    """The SQL of every query that has one, each as a single statement."""
-    return {path.stem: full_statement(path.read_text("utf-8")) for path in _FOLDER.glob("*/*.sql")}
+    """Every statement by its file's name, which is a query's unless that query only estimates."""
+    shared = _text_of(_FOLDER / "shared_relations.sql")
+    return {
+        path.stem: _written_out(f"{shared}SELECT * FROM (\n{_text_of(path)})")
+        for path in sorted(_FOLDER.glob("*/*.sql"))
+    }
+
+
+def _written_out(statement: str) -> str:
+    for name, body in _SHORTHAND.findall(_text_of(_FOLDER / "shorthands.sql")):
+        template = re.sub(r"\barg\b", r"\\1", body.replace("\\", "\\\\"))
+        statement = re.sub(rf"\b{name}\(([\w.]+|'[^']*')\)", f"({template})", statement)
+    return statement
 
 
-def full_statement(select: str) -> str:
-    """Put the shared relations before a statement, and write out the shorthands."""
-    shared = (_FOLDER / "shared_relations.sql").read_text("utf-8")
-    statement = f"{shared}\nSELECT * FROM (\n{select}\n)"
-    return _SHORTHAND_CALL.sub(lambda call: _SHORTHANDS[call[1]].format(call[2]), statement)
+def _text_of(path: Path) -> str:
+    return path.read_text(encoding="utf-8")

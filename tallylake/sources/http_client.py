@@ -23,6 +23,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 AUTH_KEY = "AutheticationToken"
 HEADERS = {"Content-Type": "application/json", "Accept": "application/json"}
 
+# The account under this name serves every environment that has none of its own.
+ANY_ENVIRONMENT = "*"
+
 # A reply id is the millisecond of the call, then 10 bits for the task and 12 for a counter.
 MAX_TASKS = 1 << 10
 _CALLS_PER_MILLISECOND = 1 << 12
@@ -103,7 +106,8 @@ class Caller:
         replies, size, next_turn = [], 0, time.monotonic()
         with closing(self.transport()) as transport:
             for number, request in enumerate(requests):
-                time.sleep(max(next_turn - time.monotonic(), 0))
+                if (early := next_turn - time.monotonic()) > 0:
+                    time.sleep(early)
                 next_turn = time.monotonic() + self.seconds_per_call
                 replies.append(self._call(transport, request, number))
                 size += len(replies[-1]["body"] or "") + len(request["parameter_key"])
@@ -128,11 +132,14 @@ class Caller:
         }
 
     def _message(self, request: dict) -> tuple[str, str, bytes | None, dict[str, str], float]:
-        account, route = self.accounts[request["environment"]], self.routes[request["endpoint"]]
+        environment, route = request["environment"], self.routes[request["endpoint"]]
+        account = self.accounts.get(environment, self.accounts.get(ANY_ENVIRONMENT))
+        if account is None:
+            raise KeyError(f"No account for the environment {environment}")
         credentials = {
             "Username": account.username,
             "Password": account.password,
-            "EnvironmentName": request["environment"],
+            "EnvironmentName": environment,
         }
         message = {AUTH_KEY: credentials, "Data": json.loads(request["payload"])}
         url, body = account.base_url.rstrip("/") + route.path, json.dumps(message).encode()
