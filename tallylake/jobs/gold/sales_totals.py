@@ -37,7 +37,7 @@ class SalesTotals:
     @classmethod
     def in_lake(cls, lake: Lakehouse, *, monthly: bool) -> SalesTotals:
         entity = "vendas_empresa_mes" if monthly else "vendas_empresa_dia"
-        versions = Mirror(lake.table("silver", f"{entity}_faturas"), ["numero"])
+        versions = lake.mirror("silver", f"{entity}_faturas", ["numero"])
         return cls(lake.table("gold", entity), versions, monthly)
 
     @property

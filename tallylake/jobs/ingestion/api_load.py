@@ -25,11 +25,12 @@ from tallylake.run import Run
 from tallylake.session import concurrently, materialize
 from tallylake.sources.api import REQUEST, Api, RetryPolicy, for_endpoints, settle
 from tallylake.storage.lakehouse import Lakehouse
-from tallylake.storage.ledger import SLICE, pending, with_progress
+from tallylake.storage.ledger import SLICE, pending, slice_key_column, with_progress
 
 FAILURES_ENTITY = "falhas"
 
 _SLICE_OF_REQUEST = ["environment", "endpoint", "slice_key"]
+_EPOCH = date(1970, 1, 1)
 
 
 @dataclass(frozen=True, eq=False)
@@ -95,13 +96,9 @@ class ApiLoader:
     def stage_slices(self, plan: DataFrame, endpoints: Collection[str]) -> Load:
         """The first half of :meth:`load_slices`: everything before the ledger is written."""
         self.recover(endpoints)
-        is_bundled = "slice_key" in plan.columns
-        if is_bundled:
-            plan = plan.withColumn("slice_key", F.coalesce("slice_key", "parameter_key"))
         entries = for_endpoints(self.lake.ledger().entries(), endpoints)
-        open_requests = pending(plan, entries, "slice_key" if is_bundled else "parameter_key")
-        landing = complete = Landing.store(self.fetch(open_requests, endpoints))
-        if is_bundled:
+        landing = complete = Landing.store(self.fetch(pending(plan, entries), endpoints))
+        if "slice_key" in plan.columns:
             failed = landing.outcomes.dropna(subset="error").select(_SLICE_OF_REQUEST)
             whole = landing.outcomes.join(failed, _SLICE_OF_REQUEST, "left_anti")
             complete = replace(landing, outcomes=whole)
@@ -130,7 +127,7 @@ class ApiLoader:
         since = dict(closings.agg(F.max(utc_date("last_success"))).collect())
         recent = stacked(
             read_bronze(self.lake, name)
-            .where(F.col(LOAD_DATE) >= min(since.get(name, date.min), self.run.today))
+            .where(F.col(LOAD_DATE) >= min(since.get(name, _EPOCH), self.run.today))
             .select(*_slice_of_row(), "_reopened_at", "_extracted_at")
             for name in loaded
         )
@@ -208,8 +205,7 @@ class ApiLoader:
 
 
 def _named_slices(plan: DataFrame) -> list[Column | str]:
-    key = "slice_key" if "slice_key" in plan.columns else "parameter_key"
-    return ["environment", "endpoint", F.col(key).alias("parameter_key")]
+    return ["environment", "endpoint", F.col(slice_key_column(plan)).alias("parameter_key")]
 
 
 def _slice_of_row() -> list[Column]:

@@ -15,6 +15,7 @@ from tallylake.run import Run
 from tallylake.session import materialize
 from tallylake.sources.api import REQUEST, for_endpoints
 from tallylake.storage.lakehouse import Lakehouse
+from tallylake.storage.ledger import slice_key_column
 from tallylake.storage.tables import Table, clustered
 
 LOAD_DATE = "_load_date"
@@ -56,12 +57,12 @@ class Landing:
     def bronze_rows(self, batch: str, run: Run, extracted_at: Column | None = None) -> DataFrame:
         """A batch's records as text under their normal names, followed by the audit columns."""
         answers = self.outcomes.where((F.col(self.group) == batch) & (F.col("records") > 0))
-        known, clock = answers.columns, F.lit(run.clock)
-        reopened_at = F.col("last_entry_at") if "last_entry_at" in known else F.lit(None)
+        clock = F.lit(run.clock)
+        reopened_at = F.col("last_entry_at") if "last_entry_at" in answers.columns else F.lit(None)
         stamps = {
             "_environment": F.col("environment"),
             "_endpoint": F.col("endpoint"),
-            "_slice_key": F.col("slice_key" if "slice_key" in known else "parameter_key"),
+            "_slice_key": F.col(slice_key_column(answers)),
             "_reopened_at": reopened_at.cast("timestamp"),
             "_reply_id": F.col("reply_id"),
             "_record_pos": F.col("record_pos"),

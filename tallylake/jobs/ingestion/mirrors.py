@@ -93,12 +93,12 @@ class ChangeMirror:
 
 
 def customer_mirror(lake: Lakehouse) -> SourceMirror:
-    return SourceMirror(Mirror(lake.table("bronze", "clientes_espelho"), ["id"]))
+    return SourceMirror(lake.mirror("bronze", "clientes_espelho", ["id"]))
 
 
 def statement_mirror(lake: Lakehouse) -> ChangeMirror:
-    table = lake.table("bronze", "extratos_espelho")
-    return ChangeMirror(Mirror(table, [STATEMENT_KEY]), STATEMENT_VALUES)
+    mirror = lake.mirror("bronze", "extratos_espelho", [STATEMENT_KEY])
+    return ChangeMirror(mirror, STATEMENT_VALUES)
 
 
 def snapshot_customers(bronze: DataFrame) -> DataFrame:

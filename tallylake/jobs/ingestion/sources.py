@@ -9,8 +9,11 @@ from pyspark.sql import DataFrame
 
 from tallylake.functions.names import quoted
 from tallylake.jobs.ingestion.bronze import business_columns, read_bronze
+from tallylake.operators.dedupe import RECENCY
 from tallylake.operators.tabulate import stacked
 from tallylake.plans.endpoints import PAYABLES, RECEIVABLES
+from tallylake.session import small_table
+from tallylake.sources.folders import read_folder
 from tallylake.storage.lakehouse import Lakehouse
 
 
@@ -48,6 +51,19 @@ BRONZE_SOURCES = {
     ),
 }
 
+# The database tables that the standard jobs read, with the columns that they rely on.
+SNAPSHOT_SOURCES = {
+    "invoice_statements": (
+        "id_fatura_bruta bigint, id_fatura_download bigint, situacao string, num_fatura string, "
+        "valor_fatura decimal(15,2), data_vencimento timestamp"
+    ),
+    "opportunity_phases": (
+        "id_fase_oportunidade bigint, id_lead bigint, situacao string, data_inicio timestamp, "
+        "data_final timestamp, situacao_original string, tipo_produto string, "
+        "id_lead_fingerprint bigint, id_usuario bigint"
+    ),
+}
+
 
 @dataclass(frozen=True)
 class LakeTables:
@@ -61,10 +77,14 @@ class LakeTables:
     folders: Mapping[str, str] = field(default_factory=dict)
 
     def __getitem__(self, table: str) -> DataFrame:
+        spark = self.lake.spark
+        if table in SNAPSHOT_SOURCES:
+            stored = read_folder(spark, self.folders[table]) if table in self.folders else None
+            return small_table(spark, [], SNAPSHOT_SOURCES[table]) if stored is None else stored
         if table in self.folders:
-            return self.lake.spark.read.parquet(self.folders[table])
+            return spark.read.parquet(self.folders[table])
         source = BRONZE_SOURCES.get(table, BronzeSource((table,), ()))
         rows = stacked(read_bronze(self.lake, name, source.columns) for name in source.endpoints)
-        return rows.select(
-            *map(quoted, business_columns(rows)), "_environment", "_extracted_at", "_endpoint"
-        ).withColumnsRenamed({**source.renamed, "_environment": "environment"})
+        kept = [*map(quoted, business_columns(rows)), "_environment", "_endpoint", *RECENCY]
+        renamed = {**source.renamed, "_environment": "environment"}
+        return rows.select(kept).withColumnsRenamed(renamed)

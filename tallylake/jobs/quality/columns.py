@@ -22,11 +22,6 @@ REQUIRED_COLUMNS = {
     "bronze_invoices": ("numero", "cliente", "data_fatura", "valor_total"),
     "bronze_titles": ("titulo", "pessoa", "data_vencimento", "valor"),
 }
-TITLE_SCHEMA = {
-    **dict.fromkeys(("titulo", "empresa", "pessoa", "moeda"), "string"),
-    **dict.fromkeys(("data_emissao", "data_vencimento", "data_pagamento"), "date"),
-    **dict.fromkeys(("valor", "valor_pago"), "decimal"),
-}
 
 # How text is read as each declared type.
 _READERS = {"string": clean, "date": day, "decimal": amount}

@@ -14,6 +14,7 @@ from tallylake.functions.text import AMOUNT_TYPE, TOTAL_TYPE, clean, or_blank
 from tallylake.jobs.gold.sales import sales
 from tallylake.jobs.quality.products import FRESHNESS_TARGET
 from tallylake.jobs.silver.entities import BALANCES, INVOICES, TITLES
+from tallylake.operators.dedupe import RECENCY
 from tallylake.operators.tabulate import stacked
 from tallylake.run import Run
 from tallylake.session import materialize, small_table
@@ -49,7 +50,7 @@ def repeated_keys(
     harmless repeats, and more a conflict.
     """
     loaded_at = F.col(per_load) if per_load else F.lit(None).cast("timestamp")
-    compared = [quoted(name) for name in rows.columns if name not in ignore]
+    compared = [quoted(name) for name in rows.columns if name not in (*ignore, *RECENCY[1:])]
     return (
         rows.dropna(subset=key)
         .groupBy(compared)

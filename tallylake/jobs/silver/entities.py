@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import partial
+from functools import partial, reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -64,8 +65,19 @@ class Entity:
         return READERS[self.columns[name]](quoted(self._source_of(name))).alias(name)
 
     def newest(self, bronze: DataFrame) -> DataFrame:
-        """The current Bronze row of each key, still as text."""
-        return current(with_text_columns(bronze, self.source_columns), *self.keys)
+        """The current Bronze row of each key, still as text. Rows without a key are left out."""
+        keyed = with_text_columns(bronze, self.source_columns).dropna(subset=list(self.keys))
+        return current(keyed, *self.keys)
+
+    def judged(self, bronze: DataFrame) -> DataFrame:
+        """The current rows and those without a key, with a ``reason`` where they are invalid."""
+        keys = {name: F.col(name) for name in self.keys}
+        keyless = with_text_columns(bronze, self.source_columns).where(
+            reduce(or_, [key.isNull() for key in keys.values()])
+        )
+        reason = unreadable(keys | {name: self.read(name) for name in self.required})
+        raw = map(quoted, dict.fromkeys([*self.source_columns, "_extracted_at"]))
+        return self.newest(bronze).unionByName(keyless).select(*raw, reason.alias("reason"))
 
     def conform(self, bronze: DataFrame, *names: str) -> DataFrame:
         """The keys, the given or all columns, and ``_extracted_at`` of every current row."""
@@ -151,17 +163,14 @@ def refine(lake: Lakehouse, run: Run, entity: Entity, tables: Tables) -> DataFra
     """Overwrite the entity's Silver table, and its quarantine, from its source in ``tables``."""
     table = lake.table("silver", entity.target)
     with logged(lake, run, f"refine_{entity.target}", "silver", entity.target) as task:
-        newest = entity.newest(tables[entity.source])
+        bronze = tables[entity.source]
         columns = [*entity.keys, *map(entity.read, entity.columns)]
         if entity.required:
-            raw = dict.fromkeys([*entity.source_columns, "_extracted_at"])
-            reason = unreadable({name: entity.read(name) for name in entity.required})
-            judged = newest.select(*map(quoted, raw), reason.alias("reason"))
             task.rows_written = split_and_replace(
-                lake, entity.target, judged, lambda valid: valid.select(columns)
+                lake, entity.target, entity.judged(bronze), lambda valid: valid.select(columns)
             )
         else:
-            task.rows_written = table.replace(newest.select(columns))
+            task.rows_written = table.replace(entity.newest(bronze).select(columns))
     return table.read()
 
 

@@ -7,6 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# What orders the versions of a Bronze key: the load, then, where known, the place within it.
+RECENCY = ("_extracted_at", "_reply_id", "_record_pos")
+
 _RANK = "_rank"
 
 
@@ -35,7 +38,7 @@ def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFr
 
 def current(bronze: DataFrame, *keys: str) -> DataFrame:
     """Keep the most recently extracted version of each key of a Bronze table."""
-    return latest(bronze, keys, ["_extracted_at"])
+    return latest(bronze, keys, [name for name in RECENCY if name in bronze.columns])
 
 
 def keep_first_copy(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:

@@ -24,8 +24,8 @@ def infer_schemas(records: DataFrame, group: str) -> dict[str, T.StructType]:
     """The schema of each group's VARIANT ``record`` objects, from all of them.
 
     Tasks merge the schemas of their own records, so only one schema per task and group is
-    shuffled. Whole numbers are long and other numbers double; mixed kinds, and fields that are
-    always null, are strings.
+    shuffled. Whole numbers are long and other numbers double. Mixed kinds are strings, and what is
+    always null has the null type.
     """
     merged = records.groupBy(group).agg(F.schema_of_variant_agg("record"))
     schemas = {}
@@ -37,12 +37,16 @@ def infer_schemas(records: DataFrame, group: str) -> dict[str, T.StructType]:
 
 def schema_paths(schema: T.StructType, prefix: str = "") -> Iterator[tuple[str, str]]:
     """Every path with its type name: ``/`` leads into an object and ``[]`` into a list."""
+
+    def name_of(data_type: T.DataType) -> str:
+        return "string" if isinstance(data_type, T.NullType) else data_type.typeName()
+
     for field in schema:
         path, data_type = prefix + field.name, field.dataType
-        yield path, data_type.typeName()
+        yield path, name_of(data_type)
         while isinstance(data_type, T.ArrayType):
             path, data_type = path + "[]", data_type.elementType
-            yield path, data_type.typeName()
+            yield path, name_of(data_type)
         if isinstance(data_type, T.StructType):
             yield from schema_paths(data_type, path + "/")
 
@@ -50,11 +54,11 @@ def schema_paths(schema: T.StructType, prefix: str = "") -> Iterator[tuple[str,
 def fit_to_stored(new: T.DataType, stored: T.DataType | None, path: str = "record") -> T.DataType:
     """The type in which to read new JSON values so that their files merge with the stored ones.
 
-    A stored string takes any value and a stored double takes whole numbers. An object without
-    keys, which Parquet cannot hold, is kept as its JSON text.
+    A stored string takes any value and a stored double takes whole numbers. Parquet has no type
+    for a field that is always null, nor for an object without keys; new ones become strings.
     """
-    if isinstance(stored, T.StringType):
-        return stored
+    if isinstance(stored, T.StringType) or isinstance(new, T.NullType):
+        return stored or T.StringType()
     if isinstance(new, T.StructType) and isinstance(stored, T.StructType | None):
         if not new.fields:
             return stored or T.StringType()
@@ -97,4 +101,4 @@ def _simplified(data_type: T.DataType) -> T.DataType:
         return T.ArrayType(_simplified(data_type.elementType))
     if isinstance(data_type, T.FractionalType):
         return T.DoubleType()
-    return data_type if isinstance(data_type, T.LongType | T.BooleanType) else T.StringType()
+    return T.StringType() if isinstance(data_type, T.VariantType) else data_type

@@ -46,10 +46,13 @@ def plan_requests(
     # Each company becomes hundreds of rows, so spread them before Spark judges them to be few.
     tasks = companies.sparkSession.sparkContext.defaultParallelism
     spread = companies.select("environment", "codigo").repartition(tasks, "environment", "codigo")
-    return stacked(
+    plan = stacked(
         slicer(spread, days).withColumn("endpoint", F.lit(endpoint))
         for endpoint, slicer in slicers.items()
     )
+    if "slice_key" not in plan.columns:
+        return plan
+    return plan.withColumn("slice_key", F.coalesce("slice_key", "parameter_key"))
 
 
 def with_periods(

@@ -9,12 +9,18 @@ from tallylake.jobs.silver.entities import BALANCES
 from tallylake.queries.workspace import CLOCK, Workspace
 from tallylake.sources.folders import Export
 
+TITLE_SCHEMA = {
+    **dict.fromkeys(("titulo", "empresa", "pessoa", "moeda"), "string"),
+    **dict.fromkeys(("data_emissao", "data_vencimento", "data_pagamento"), "date"),
+    **dict.fromkeys(("valor", "valor_pago"), "decimal"),
+}
+
 
 def check_schema_contract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test the titles against their declared schema, and log the results."""
     work = Workspace.over(spark, data_dir)
     table = "bronze_titles"
-    return columns.check_schema(work.lake, work.run, table, work[table], columns.TITLE_SCHEMA)
+    return columns.check_schema(work.lake, work.run, table, work[table], TITLE_SCHEMA)
 
 
 def check_required_columns(spark: SparkSession, data_dir: str) -> DataFrame:

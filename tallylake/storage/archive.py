@@ -62,6 +62,9 @@ class PayloadArchive:
     spark: SparkSession
     folder: str
 
+    def exists(self) -> bool:
+        return read_folder(self.spark, self.folder, SCHEMA) is not None
+
     def add(self, replies: DataFrame, run: Run) -> int:
         """Archive the replies that are not in the archive yet, and return their number."""
         payloads = as_payloads(replies, run)

@@ -22,6 +22,11 @@ LEDGER_SCHEMA = StructType(
 )
 
 
+def slice_key_column(requests: DataFrame) -> str:
+    """The column that names a request's slice: its own key, unless requests share slices."""
+    return "slice_key" if "slice_key" in requests.columns else "parameter_key"
+
+
 def slice_states(entries: DataFrame) -> DataFrame:
     """One row per slice with its newest entry. In a tie, a value beats a null."""
     states = entries.groupBy(*SLICE).agg(
@@ -39,8 +44,9 @@ def closed_slices(entries: DataFrame) -> DataFrame:
     return slice_states(entries).dropna(subset="last_value").select(*SLICE, "last_success")
 
 
-def with_progress(requests: DataFrame, entries: DataFrame, key: str = "parameter_key") -> DataFrame:
-    """Add ``is_closed``, and ``last_entry_at`` if the ledger knows the slice named by ``key``."""
+def with_progress(requests: DataFrame, entries: DataFrame) -> DataFrame:
+    """Add ``is_closed``, and ``last_entry_at`` if the ledger knows the request's slice."""
+    key = slice_key_column(requests)
     progress = slice_states(entries).select(
         "environment",
         "endpoint",
@@ -52,9 +58,9 @@ def with_progress(requests: DataFrame, entries: DataFrame, key: str = "parameter
     return joined.fillna({"is_closed": False})
 
 
-def pending(requests: DataFrame, entries: DataFrame, key: str = "parameter_key") -> DataFrame:
+def pending(requests: DataFrame, entries: DataFrame) -> DataFrame:
     """The requests whose slice is not closed, with ``last_entry_at`` set for reopened ones."""
-    return with_progress(requests, entries, key).where(~F.col("is_closed")).drop("is_closed")
+    return with_progress(requests, entries).where(~F.col("is_closed")).drop("is_closed")
 
 
 @dataclass(frozen=True)

@@ -34,7 +34,7 @@ class EndpointErrors:
 
     @property
     def mirror(self) -> Mirror:
-        return Mirror(self.lake.table("forge", "erros_por_hora"), ["endpoint", "window_start"])
+        return self.lake.mirror("forge", "erros_por_hora", ["endpoint", "window_start"])
 
     def __call__(self, replies: DataFrame) -> list[DataStreamWriter]:
         error = F.col("error")
@@ -68,7 +68,7 @@ class Outages:
 
     @property
     def mirror(self) -> Mirror:
-        return Mirror(self.lake.table("forge", "falhas_por_intervalo"), ["environment", "slot"])
+        return self.lake.mirror("forge", "falhas_por_intervalo", ["environment", "slot"])
 
     def __call__(self, replies: DataFrame) -> list[DataStreamWriter]:
         status = F.col("http_status")
@@ -117,7 +117,7 @@ class TaskStatus:
     @property
     def mirror(self) -> Mirror:
         keys = ["run_id", "table_name", "is_end", "end_id"]
-        return Mirror(self.lake.table("forge", "eventos_tarefa"), keys)
+        return self.lake.mirror("forge", "eventos_tarefa", keys)
 
     def __call__(self, log: DataFrame) -> list[DataStreamWriter]:
         is_end, message = is_end_row(), short_message("error_message").alias("error_message")
