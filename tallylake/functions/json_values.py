@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 # end mark comes out as the second.
 _END_MARK = "end-of-text-5f0c9b1e"
 
+# How each kind of value but a number begins.
+_KINDS = {"[": "array", "t": "boolean", "f": "boolean", "n": "null", "{": "object", '"': "string"}
+_EMPTY_SCALARS = ("null", "false", "0", '""')
 _HAS_EXPONENT = "[0-9][eE][-+0-9]"
 _TOKEN = r'(?s)"(?:[^"\\]++|\\.)*+"|[-0-9][-+.0-9eE]*+|[^-"0-9]++|.'
 _EXPONENT_NUMBER = r"\A-?(0|[1-9][0-9]*)(\.[0-9]+)?[eE][-+]?0*[0-3]?[0-9]\z"
@@ -63,11 +66,16 @@ class Json:
         return self.length.isNotNull() | self.cast("variant").isNotNull()
 
     @property
-    def kind(self) -> Column:
-        """``array``, ``boolean``, ``null``, ``number``, ``object`` or ``string``."""
-        opening = F.substring(self.source, 1, 1)
-        kinds = F.str_to_map(F.lit('[:array,t:boolean,f:boolean,n:null,{:object,":string'))
-        return F.coalesce(kinds[opening], F.when(opening.isNotNull(), "number"))
+    def is_empty(self) -> Column:
+        """Whether the value is null, false, 0 or an empty text, list or object; null if missing."""
+        return F.coalesce(
+            self.length == 0, F.array_size(self.keys) == 0, self.source.isin(*_EMPTY_SCALARS)
+        )
+
+    @property
+    def opening(self) -> Column:
+        """The first character of :attr:`source`, from which :func:`kind_of` tells the kind."""
+        return F.substring(self.source, 1, 1)
 
     @property
     def boolean(self) -> Column:
@@ -75,15 +83,21 @@ class Json:
         return F.regexp_substr(self.source, F.lit(r"\A(true|false)\z")).cast("boolean")
 
     def list_objects(self, data_type: str) -> Column:
-        """The objects of a list as a struct or map type, skipping other elements."""
-        return F.array_compact(self.cast(f"array<{data_type}>"))
+        """The objects of a list as a struct, map or variant type, skipping other elements."""
+        return _objects_among(self.cast(f"array<{data_type}>"), data_type)
 
     def objects(self, data_type: str) -> Column:
         """The objects of a list, or the value itself if it is an object, or an empty array."""
-        alone = F.array_compact(F.array(self.cast(data_type)))
+        alone = _objects_among(F.array(self.cast(data_type)), data_type)
         return F.coalesce(self.list_objects(data_type), alone)
 
 
+def kind_of(opening: Column) -> Column:
+    """``array``, ``boolean``, ``null``, ``number``, ``object`` or ``string``; null if missing."""
+    kinds = F.create_map(*[F.lit(part) for pair in _KINDS.items() for part in pair])
+    return F.coalesce(kinds[opening], F.when(opening.isNotNull(), "number"))
+
+
 def with_parsed_json(
     rows: DataFrame, text: Column, name: str, *, plain_numbers: bool = False
 ) -> DataFrame:
@@ -102,6 +116,13 @@ def with_parsed_json(
     return parsed.withColumn(name, F.when(is_strict, F.col(name)))
 
 
+def _objects_among(values: Column, data_type: str) -> Column:
+    if data_type == "variant":
+        return F.filter(values, lambda value: Json(value).is_object)
+    # A cast to a struct or a map has already turned everything but objects into null.
+    return F.array_compact(values)
+
+
 def _without_exponents(text: Column) -> Column:
     def written_out(token: Column) -> Column:
         number = F.call_function("format_number", token.try_cast("double"), F.lit(_PLAIN_DIGITS))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallylake.functions.dates import utc_week
-from tallylake.functions.json_values import Json
+from tallylake.functions.json_values import Json, kind_of
 from tallylake.functions.names import normal_name_of
 from tallylake.functions.sketches import quantiles
 from tallylake.functions.text import amount, clean
@@ -55,8 +55,7 @@ def field_names(replies: DataFrame) -> DataFrame:
 
 def record_schemas(replies: DataFrame) -> DataFrame:
     """The type of every path in each endpoint's records, at any depth."""
-    records = explode_records(replies, "map<string,variant>", plain_numbers=False)
-    schemas = infer_schemas(records.withColumn("record", F.to_variant_object("record")), "endpoint")
+    schemas = infer_schemas(explode_records(replies, "variant", plain_numbers=False), "endpoint")
     paths = [(name, *path) for name, schema in schemas.items() for path in schema_paths(schema)]
     columns = "endpoint string, path string, data_type string"
     return small_table(replies.sparkSession, paths, columns)
@@ -69,16 +68,15 @@ def schema_drift(replies: DataFrame) -> DataFrame:
         utc_week("fetched_at").alias("week"),
         F.explode_outer("record").alias("field", "value"),
     )
-    kinds = members.select("endpoint", "week", "field", Json(F.col("value")).kind.alias("kind"))
+    opening = Json(F.col("value")).opening.alias("opening")
+    seen = materialize(members.select("endpoint", "week", "field", opening).distinct(), "fields")
+    kind = kind_of(F.col("opening"))
     # Null values stay as rows without a field, because their week still counts as one with records.
-    field = F.when(F.col("kind") != "null", F.col("field")).alias("field")
-    weekly = (
-        kinds.distinct()
-        .groupBy("endpoint", "week", field)
-        .agg(F.array_join(F.sort_array(F.collect_set("kind")), ",").alias("types"))
+    field = F.when(kind != "null", F.col("field")).alias("field")
+    weekly = seen.groupBy("endpoint", "week", field).agg(
+        F.array_join(F.sort_array(F.collect_set(kind)), ",").alias("types")
     )
-    stored = materialize(weekly, "fields")
-    changes = compare_snapshots(stored, "endpoint", "week", "field", ["types"])
+    changes = compare_snapshots(weekly, "endpoint", "week", "field", ["types"])
     old, new = F.col("old.types"), F.col("new.types")
     change = F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("retyped")
     return changes.dropna(subset="field").select(

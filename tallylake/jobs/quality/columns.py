@@ -73,14 +73,18 @@ def check_schema(
     if unknown := set(declared.values()) - set(_READERS):
         raise ValueError(f"Unknown types {sorted(unknown)}; use {', '.join(_READERS)}")
 
+    def unreadable_text(name: str) -> Column:
+        if name not in rows.columns or declared.get(name, "string") == "string":
+            return F.lit(None).cast("string")
+        return F.when(_READERS[declared[name]](quoted(name)).isNull(), clean(quoted(name)))
+
     def verdict(name: str) -> Column:
-        bad = F.lit(None).cast("string")
+        bad = F.col(quoted(name))
         if name not in rows.columns:
             status = F.lit("missing")
         elif name not in declared:
             status = F.lit("undeclared")
         else:
-            bad = F.when(_READERS[declared[name]](quoted(name)).isNull(), clean(quoted(name)))
             status = F.when(F.count(bad) > 0, "bad_values").otherwise("ok")
         return F.struct(
             F.lit(name).alias("column_name"),
@@ -91,7 +95,9 @@ def check_schema(
         )
 
     names = _without_audit_columns(dict.fromkeys([*declared, *rows.columns]))
-    verdicts = rows.agg(F.count("*").alias("checked"), F.array(*map(verdict, names)).alias("all"))
+    verdicts = rows.select([unreadable_text(name).alias(name) for name in names]).agg(
+        F.count("*").alias("checked"), F.array(*map(verdict, names)).alias("all")
+    )
     results = materialize(verdicts.select("checked", F.inline("all")), "schema")
     entries = {
         "table_name": F.lit(table_name),

@@ -21,6 +21,9 @@ from tallylake.sources.folders import Tables
 from tallylake.storage.lakehouse import Lakehouse
 from tallylake.storage.logs import logged
 
+# The column that holds a row's original values while its validity is decided.
+RAW = "_raw"
+
 # The ways to read a Bronze column, by the names that declarations use.
 READERS: dict[str, Callable[[str], Column]] = {
     "unchanged": F.col,
@@ -70,14 +73,14 @@ class Entity:
         return current(keyed, *self.keys)
 
     def judged(self, bronze: DataFrame) -> DataFrame:
-        """The current rows and those without a key, with a ``reason`` where they are invalid."""
-        keys = {name: F.col(name) for name in self.keys}
-        keyless = with_text_columns(bronze, self.source_columns).where(
-            reduce(or_, [key.isNull() for key in keys.values()])
+        """The current rows and those without a key, typed, for :func:`split_and_replace`."""
+        has_no_key = reduce(or_, [F.col(name).isNull() for name in self.keys])
+        keyless = with_text_columns(bronze, self.source_columns).where(has_no_key)
+        raw = F.struct(*map(quoted, dict.fromkeys([*self.source_columns, "_extracted_at"])))
+        typed = self.newest(bronze).unionByName(keyless).select(
+            *self.keys, *map(self.read, self.columns), raw.alias(RAW)
         )
-        reason = unreadable(keys | {name: self.read(name) for name in self.required})
-        raw = map(quoted, dict.fromkeys([*self.source_columns, "_extracted_at"]))
-        return self.newest(bronze).unionByName(keyless).select(*raw, reason.alias("reason"))
+        return rejecting(typed, unreadable([*self.keys, *self.required]))
 
     def conform(self, bronze: DataFrame, *names: str) -> DataFrame:
         """The keys, the given or all columns, and ``_extracted_at`` of every current row."""
@@ -153,37 +156,44 @@ def quarantine_entity(entity: str) -> str:
     return f"{entity}_quarentena"
 
 
-def unreadable(required: Mapping[str, Column]) -> Column:
-    """The reason to reject a row, such as ``unreadable valor``; null if it has all values."""
-    missing = F.concat_ws(", ", *[F.when(value.isNull(), name) for name, value in required.items()])
+def unreadable(required: Sequence[str]) -> Column:
+    """The reason to reject a row, such as ``unreadable valor``; null if it has all these columns."""
+    missing = F.concat_ws(", ", *[F.when(F.col(name).isNull(), name) for name in required])
     return F.when(missing != "", F.concat(F.lit("unreadable "), missing))
 
 
+def rejecting(typed: DataFrame, reason: Column) -> DataFrame:
+    """Keep the ``RAW`` struct, with the ``reason`` added, only on rows that have a reason."""
+    explained = F.col(RAW).withField("reason", reason)
+    return typed.withColumn(RAW, F.when(reason.isNotNull(), explained))
+
+
 def refine(lake: Lakehouse, run: Run, entity: Entity, tables: Tables) -> DataFrame:
     """Overwrite the entity's Silver table, and its quarantine, from its source in ``tables``."""
     table = lake.table("silver", entity.target)
     with logged(lake, run, f"refine_{entity.target}", "silver", entity.target) as task:
         bronze = tables[entity.source]
-        columns = [*entity.keys, *map(entity.read, entity.columns)]
         if entity.required:
-            task.rows_written = split_and_replace(
-                lake, entity.target, entity.judged(bronze), lambda valid: valid.select(columns)
-            )
+            task.rows_written = split_and_replace(lake, entity.target, entity.judged(bronze))
         else:
-            task.rows_written = table.replace(entity.newest(bronze).select(columns))
+            task.rows_written = table.replace(entity.conform(bronze).drop("_extracted_at"))
     return table.read()
 
 
 def split_and_replace(
-    lake: Lakehouse, entity: str, judged: DataFrame, finish: Callable[[DataFrame], DataFrame]
+    lake: Lakehouse,
+    entity: str,
+    judged: DataFrame,
+    finish: Callable[[DataFrame], DataFrame] = lambda valid: valid,
 ) -> int:
-    """Write rows with a ``reason`` to quarantine as they are, and ``finish`` the rest for Silver.
+    """Write what :func:`rejecting` rejected to quarantine, and ``finish`` the rest for Silver.
 
     The rows are computed once for both tables. Returns the size of the Silver table.
     """
     judged.persist()
     try:
-        valid, rejected = judged.where(F.col("reason").isNull()), judged.dropna(subset="reason")
+        valid = judged.where(F.col(RAW).isNull()).drop(RAW)
+        rejected = judged.where(F.col(RAW).isNotNull()).select(f"{RAW}.*")
         writes = [
             partial(lake.table("silver", entity).replace, finish(valid)),
             partial(lake.table("silver", quarantine_entity(entity)).replace, rejected),

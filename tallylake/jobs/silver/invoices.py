@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallylake.functions.json_values import Json, with_parsed_json
 from tallylake.functions.text import amount, clean
-from tallylake.jobs.silver.entities import CUSTOMERS, INVOICES, split_and_replace
+from tallylake.jobs.silver.entities import CUSTOMERS, INVOICES, RAW, rejecting, split_and_replace
 from tallylake.operators.history import as_of_day
 from tallylake.operators.skew import find_hot_keys, lookup
 from tallylake.run import Run
@@ -20,18 +20,21 @@ _LINE = "struct<Produto: string, Quantidade: string, Valor: string>"
 
 
 def with_line_lists(bronze: DataFrame) -> DataFrame:
-    """Current invoices with their ``lines``, or a ``reason`` if ``itens`` is no JSON list."""
-    invoices = INVOICES.newest(bronze).select("numero", "cliente", "data_fatura", "itens")
-    parsed = with_parsed_json(invoices, F.col("itens"), "lines", plain_numbers=True)
-    listed = parsed.withColumn("lines", Json.parsed("lines").list_objects(_LINE))
-    is_malformed = F.col("lines").isNull() & clean("itens").isNotNull()
-    return listed.withColumn("reason", F.when(is_malformed, "itens is no JSON list"))
+    """Current invoices with their ``lines``, rejecting those whose ``itens`` is no JSON list."""
+    parsed = with_parsed_json(INVOICES.newest(bronze), F.col("itens"), "lines", plain_numbers=True)
+    listed = parsed.select(
+        "numero",
+        *map(INVOICES.read, ["cliente", "data_fatura"]),
+        Json.parsed("lines").list_objects(_LINE).alias("lines"),
+        F.struct("numero", "itens", "_extracted_at").alias(RAW),
+    )
+    is_malformed = F.col("lines").isNull() & clean(f"{RAW}.itens").isNotNull()
+    return rejecting(listed, F.when(is_malformed, "itens is no JSON list"))
 
 
 def invoice_lines(listed: DataFrame) -> DataFrame:
     """One typed row per line of the invoices from :func:`with_line_lists`."""
-    headers = listed.select("numero", *map(INVOICES.read, ["cliente", "data_fatura"]), "lines")
-    lines = headers.select("*", F.posexplode("lines").alias("position", "line")).select(
+    lines = listed.select("*", F.posexplode("lines").alias("position", "line")).select(
         "numero",
         (F.col("position") + 1).alias("line_no"),
         "cliente",
@@ -46,10 +49,8 @@ def invoice_lines(listed: DataFrame) -> DataFrame:
 def refine_invoice_lines(lake: Lakehouse, run: Run, bronze: DataFrame) -> DataFrame:
     """Overwrite the Silver table of lines, and the quarantine of invoices with malformed ones."""
     listed = with_line_lists(bronze)
-    # Only quarantine needs the original text, so it is not kept for the other invoices.
-    lean = listed.withColumn("itens", F.when(F.col("reason").isNotNull(), F.col("itens")))
     with logged(lake, run, f"refine_{LINES_ENTITY}", "silver", LINES_ENTITY) as task:
-        task.rows_written = split_and_replace(lake, LINES_ENTITY, lean, invoice_lines)
+        task.rows_written = split_and_replace(lake, LINES_ENTITY, listed, invoice_lines)
     return lake.table("silver", LINES_ENTITY).read()
 
 

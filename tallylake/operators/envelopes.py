@@ -20,8 +20,6 @@ from tallylake.functions.text import short_message
 SUCCESS, DATA, MESSAGES = "Success", "Data", "Messages"
 PAYLOAD_KEYS = (DATA, "Result")
 WRAPPER_KEYS = ("Lista", "Items", "Registros")
-# JSON values that count as no payload.
-EMPTY_VALUES = ("null", "false", "0", '""', "[]", "{}")
 
 _PARSED = "_parsed"
 
@@ -128,30 +126,25 @@ def unwrap_irregular(replies: DataFrame) -> DataFrame:
     around nothing. A body that is not JSON becomes the record ``{"raw": body}``.
     """
     body = Json.parsed(_PARSED)
-    candidates = {**{key: body[key] for key in PAYLOAD_KEYS}, "body": body}
     raw = F.to_variant_object(F.struct(F.col("body").alias("raw")))
     chosen = F.when(body.variant.isNull(), _choice("raw", raw))
-    for source, value in candidates.items():
-        chosen = chosen.when(
-            ~value.source.isin(*EMPTY_VALUES), _choice(source, value.cast("variant"))
-        )
+    for source, value in {**{key: body[key] for key in PAYLOAD_KEYS}, "body": body}.items():
+        chosen = chosen.when(~value.is_empty, _choice(source, value.cast("variant")))
     payloads = with_parsed_json(replies, F.col("body"), _PARSED).withColumn("_payload", chosen)
 
     payload = Json(F.col("_payload.value"))
     wrapped = F.coalesce(
         *[
-            F.when(payload[key].length > 0, _choice(key, payload[key].cast("array<variant>")))
+            F.when(payload[key].length > 0, _choice(key, payload[key].list_objects("variant")))
             for key in WRAPPER_KEYS
         ]
     )
-    envelope_keys = F.lit([*PAYLOAD_KEYS, *WRAPPER_KEYS])
-    is_record = ~F.arrays_overlap(payload.keys, envelope_keys)
-    elements = F.coalesce(
-        payload.cast("array<variant>"),
+    is_record = ~F.arrays_overlap(payload.keys, F.lit([*PAYLOAD_KEYS, *WRAPPER_KEYS]))
+    objects = F.coalesce(
+        payload.list_objects("variant"),
         "_wrapped.value",
         F.when(is_record, F.array(payload.variant)),
     )
-    objects = F.filter(elements, lambda element: Json(element).is_object)
     return payloads.withColumn("_wrapped", wrapped).select(
         *[name for name in replies.columns if name != "body"],
         F.col("_payload.name").alias("source"),

@@ -16,7 +16,7 @@ from tallylake.plans.slicing import Grain
 from tallylake.run import Run
 from tallylake.session import materialize
 from tallylake.sources.api import for_endpoints
-from tallylake.storage.ledger import SLICE, Ledger, closed_slices, slice_states
+from tallylake.storage.ledger import SLICE, Ledger, closed_slices, slice_progress
 
 
 def missed_days(entries: DataFrame, today: date) -> DataFrame:
@@ -72,10 +72,9 @@ def reconcile_with_replies(entries: DataFrame, replies: DataFrame) -> DataFrame:
         .groupBy(*SLICE)
         .agg(F.max_by("records", sound_id).alias("records"))
     )
-    slices = slice_states(for_endpoints(entries, INCREMENTAL_ENDPOINTS)).join(
-        backing, SLICE, "full"
-    )
-    closed, backed = F.col("last_value").isNotNull(), F.col("records").isNotNull()
+    progress = slice_progress(for_endpoints(entries, INCREMENTAL_ENDPOINTS))
+    slices = progress.join(backing, SLICE, "full").fillna({"is_closed": False})
+    closed, backed = F.col("is_closed"), F.col("records").isNotNull()
     return slices.groupBy("environment", "endpoint").agg(
         F.count_if(closed & backed).alias("closed_backed"),
         F.count_if(closed & ~backed).alias("closed_unbacked"),

@@ -98,32 +98,28 @@ def settle(requests: DataFrame, replies: DataFrame, retry: RetryPolicy) -> DataF
     either.
     """
     calls = with_verdict(first_calls(requests, replies, retry.attempts))
-    attempt = F.col("attempt")
-    answer = F.struct(
-        "attempt", "reply_id", "fetched_at", "http_status", "body", "records", "fields"
+    is_sound, verdict = F.col("error").isNull(), F.struct("error", "http_status", "message")
+    in_order = Window.partitionBy(*REQUEST).orderBy("attempt")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    is_final = (F.count_if(is_sound).over(earlier) == 0) & (
+        is_sound | F.lead("attempt").over(in_order).isNull()
     )
-    verdict = F.struct("error", "http_status", "message")
-    made = calls.groupBy(*requests.columns).agg(
-        F.min_by(answer, F.when(F.col("error").isNull(), attempt)).alias("answer"),
-        F.array(
-            *[F.max(F.when(attempt == n, verdict)) for n in range(1, retry.attempts + 1)]
-        ).alias("verdicts"),
+    # A request that runs out of replies before it runs out of attempts ends in timeouts.
+    last_failure = F.when(is_sound, F.lag(verdict).over(in_order)).when(
+        F.col("attempt") == retry.attempts, verdict
     )
+    final = calls.withColumns({"is_final": is_final, "failure": last_failure}).where("is_final")
 
-    failed_calls = F.coalesce(F.col("answer.attempt") - 1, F.lit(retry.attempts))
-    last_failure = F.get("verdicts", failed_calls - 1)
-    last_error = F.when(failed_calls > 0, F.coalesce(last_failure["error"], F.lit("timeout")))
-    return made.select(
+    error = F.when(~is_sound, F.coalesce("failure.error", F.lit("timeout")))
+    answer = ("reply_id", "fetched_at", "http_status", "body")
+    return final.select(
         *requests.columns,
-        F.coalesce("answer.attempt", F.lit(retry.attempts)).alias("attempts"),
-        "answer.reply_id",
-        "answer.fetched_at",
-        "answer.http_status",
-        "answer.body",
-        F.coalesce("answer.records", F.lit(0)).alias("records"),
-        "answer.fields",
-        F.when(F.col("answer").isNull(), last_error).alias("error"),
-        last_error.alias("last_error"),
-        last_failure["http_status"].alias("last_status"),
-        last_failure["message"].alias("last_message"),
+        F.when(is_sound, F.col("attempt")).otherwise(retry.attempts).alias("attempts"),
+        *[F.when(is_sound, F.col(name)).alias(name) for name in answer],
+        "records",
+        "fields",
+        error.alias("error"),
+        F.coalesce(error, "failure.error").alias("last_error"),
+        F.col("failure.http_status").alias("last_status"),
+        F.col("failure.message").alias("last_message"),
     )

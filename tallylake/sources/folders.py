@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import Protocol
 
 from pyspark.errors import AnalysisException
@@ -37,9 +37,13 @@ class Export:
 
     spark: SparkSession
     folder: str
+    _opened: dict[str, DataFrame] = field(default_factory=dict, init=False, compare=False)
 
     def __getitem__(self, table: str) -> DataFrame:
-        return self.spark.read.parquet(self._path(table))
+        """The table. Its files are listed once, so all uses see the same ones."""
+        if table not in self._opened:
+            self._opened[table] = self.spark.read.parquet(self._path(table))
+        return self._opened[table]
 
     def get(self, table: str) -> DataFrame | None:
         """The table, or ``None`` if the export lacks it."""

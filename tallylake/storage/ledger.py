@@ -39,21 +39,28 @@ def slice_states(entries: DataFrame) -> DataFrame:
     )
 
 
+def slice_progress(entries: DataFrame) -> DataFrame:
+    """Each slice's ``is_closed`` and ``last_entry_at``.
+
+    Unlike :func:`slice_states`, this aggregates no text, so Spark need not sort the ledger.
+    """
+    newest = F.max("last_success")
+    newest_closing = F.max(F.when(F.col("last_value").isNotNull(), F.col("last_success")))
+    return entries.groupBy(*SLICE).agg(
+        newest_closing.eqNullSafe(newest).alias("is_closed"), newest.alias("last_entry_at")
+    )
+
+
 def closed_slices(entries: DataFrame) -> DataFrame:
     """The closed slices and their ``last_success``."""
-    return slice_states(entries).dropna(subset="last_value").select(*SLICE, "last_success")
+    closed = slice_progress(entries).where("is_closed")
+    return closed.select(*SLICE, F.col("last_entry_at").alias("last_success"))
 
 
 def with_progress(requests: DataFrame, entries: DataFrame) -> DataFrame:
     """Add ``is_closed``, and ``last_entry_at`` if the ledger knows the request's slice."""
     key = slice_key_column(requests)
-    progress = slice_states(entries).select(
-        "environment",
-        "endpoint",
-        F.col("parameter_key").alias(key),
-        F.col("last_value").isNotNull().alias("is_closed"),
-        F.col("last_success").alias("last_entry_at"),
-    )
+    progress = slice_progress(entries).withColumnRenamed("parameter_key", key)
     joined = requests.join(progress, ["environment", "endpoint", key], "left")
     return joined.fillna({"is_closed": False})
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallylake.functions.dates import iso_week_key
 from tallylake.functions.declared_types import cast_to_declared, parse_declaration, spark_type
-from tallylake.functions.json_values import Json, with_parsed_json
+from tallylake.functions.json_values import Json, kind_of, with_parsed_json
 from tallylake.functions.names import normal_name, normal_name_of, normalize_column_names
 from tallylake.functions.text import amount, clean, day, digits, label, tax_id
 from tallylake.session import small_table
@@ -142,7 +142,7 @@ def test_only_strict_json_is_parsed(spark):
     invalid = [None, "", "503 Busy", "{} x", "[1]]", "1,2", "[1,]", "{'a':1}", "NaN", "01e1", '"a']
     assert parsed(spark, invalid, lambda json: json.source) == [None] * len(invalid)
     kinds = {" null ": "null", "[]": "array", "{}": "object", '""': "string", "-1": "number"}
-    assert parsed(spark, kinds, lambda json: json.kind) == list(kinds.values())
+    assert parsed(spark, kinds, lambda json: kind_of(json.opening)) == list(kinds.values())
 
 
 def test_numbers_read_as_plain_digits_and_strings_stay_as_they_are(spark):
