@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallylake.functions.dates import MICROSECONDS_PER_SECOND, micros_between, utc_date
 from tallylake.functions.text import or_blank
-from tallylake.jobs.silver.leads import PHASE_ORDER, labelled_phases
+from tallylake.jobs.silver.leads import LOST, PHASE_ORDER, WON, labelled_phases
 from tallylake.operators.sequences import exact_median
 from tallylake.session import materialize
 
@@ -49,3 +49,28 @@ def opportunity_funnel(phases: DataFrame) -> DataFrame:
             (F.col("median") / _MICROSECONDS_PER_HOUR).alias("median_hours"),
         )
     )
+
+
+def seller_results(phases: DataFrame) -> DataFrame:
+    """How the leads of each seller ended. A lead belongs to the last seller who handled it."""
+    handled_at = F.when(F.col("id_usuario").isNotNull(), F.struct(*PHASE_ORDER))
+    phase = F.col("fase")
+    leads = (
+        labelled_phases(phases)
+        .groupBy("id_lead")
+        .agg(
+            F.max_by("id_usuario", handled_at).alias("id_usuario"),
+            F.max(F.when(phase.isin(WON, LOST), phase == WON)).alias("won"),
+        )
+    )
+    won = F.count_if("won")
+    return (
+        leads.dropna(subset="id_usuario")
+        .groupBy("id_usuario")
+        .agg(
+            F.count("*").alias("leads"),
+            won.alias("won_leads"),
+            F.count_if(~F.col("won")).alias("lost_leads"),
+            F.try_divide(won, F.count("won")).alias("win_rate"),
+        )
+    )

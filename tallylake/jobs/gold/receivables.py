@@ -114,6 +114,31 @@ def month_end_receivables(titles: DataFrame, first: date, last: date) -> DataFra
     )
 
 
+def collection_speed(titles: DataFrame) -> DataFrame:
+    """Per company and month of payment: how long its receivables took, and how many were on time.
+
+    ``days_to_pay`` runs from issue to payment and is weighted by the amounts paid, so it tells how
+    long the company's money is tied up.
+    """
+    paid = F.col("valor_pago")
+    waited = F.date_diff("data_pagamento", "data_emissao")
+    is_on_time = F.col("data_pagamento") <= F.col("data_vencimento")
+    return (
+        receivables(titles)
+        .where((paid > 0) & (waited >= 0))
+        .groupBy(
+            or_blank("empresa").alias("empresa"),
+            F.trunc("data_pagamento", "month").alias("month_start"),
+        )
+        .agg(
+            F.count("*").alias("paid_titles"),
+            F.count_if(is_on_time).alias("on_time_titles"),
+            total(paid).alias("collected"),
+            (F.sum(paid * waited).cast("double") / F.sum(paid).cast("double")).alias("days_to_pay"),
+        )
+    )
+
+
 def reconcile_invoices(invoices: DataFrame, titles: DataFrame) -> DataFrame:
     """The invoice numbers whose receivables are missing, orphaned or different in amount."""
     billed = (

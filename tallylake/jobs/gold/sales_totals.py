@@ -19,7 +19,7 @@ from tallylake.storage.tables import Table, clustered
 
 MEASURES = ["receita_total", "quantidade_vendas"]
 
-_MONTH = "_month"
+_MONTH = "sales_month"
 
 
 @dataclass(frozen=True)

@@ -18,7 +18,7 @@ from tallylake.storage.lakehouse import Lakehouse
 from tallylake.storage.ledger import slice_key_column
 from tallylake.storage.tables import Table, clustered
 
-LOAD_DATE = "_load_date"
+LOAD_DATE = "load_date"
 
 # What every Bronze row carries beside its record's own fields.
 AUDIT_COLUMNS = {

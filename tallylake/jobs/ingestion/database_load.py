@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 import re
 from collections.abc import Iterable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import Any
 
 from pyspark.sql import functions as F
@@ -30,16 +30,19 @@ class Recordset:
     types: Mapping[str, DataType]
     enabled: bool = True
     ranges: Ranges | None = None
+    renamed: Mapping[str, str] = field(default_factory=dict)
+    only_declared: bool = False
 
     @classmethod
     def from_config(cls, entry: Mapping[str, Any]) -> Recordset:
         """Read an entry with ``source_table``, ``target_table``, ``enabled`` and ``columns``.
 
         With all of ``partition_column``, ``lower_bound`` and ``upper_bound``, the table is read in
-        ``num_partitions`` ranges.
+        ``num_partitions`` ranges. A column with ``rename`` is stored under that name, and with
+        ``only_declared`` the database is not asked for other columns.
         """
         enabled = entry.get("enabled", 1) == 1
-        columns = entry.get("columns") if enabled else None
+        columns = (entry.get("columns") or []) if enabled else []
         placing = [entry.get(key) for key in ("partition_column", "lower_bound", "upper_bound")]
         count = entry.get("num_partitions", DEFAULT_RANGES)
         return cls(
@@ -48,6 +51,8 @@ class Recordset:
             parse_declaration(columns) if columns else {},
             enabled,
             None if None in placing else Ranges(*placing, count),
+            {column["name"]: column["rename"] for column in columns if "rename" in column},
+            entry.get("only_declared", False),
         )
 
 
@@ -100,13 +105,14 @@ class DatabaseLoader:
         if not (recordset.enabled and recordset.types):
             return Outcome(table, "no_columns" if recordset.enabled else "disabled")
         source = self.database.read(recordset.source_table, recordset.ranges)
+        if recordset.only_declared:
+            source = source.drop(*[name for name in source.columns if name not in recordset.types])
+        typed = cast_to_declared(source, recordset.types).withColumnsRenamed(recordset.renamed)
         lineage = {
             "_ingested_at": F.lit(run.clock),
             "_source_system": F.lit(self.source_system),
             "_process_id": F.lit(run.id),
         }
-        writer, counted = counting_writer(
-            cast_to_declared(source, recordset.types).withColumns(lineage)
-        )
+        writer, counted = counting_writer(typed.withColumns(lineage))
         writer.parquet(self.folder(table), mode="overwrite")
         return Outcome(table, "loaded", counted.get["rows"])

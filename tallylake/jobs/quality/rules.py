@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from tallylake.functions.dates import seconds_between
 from tallylake.functions.names import quoted
-from tallylake.functions.text import AMOUNT_TYPE, TOTAL_TYPE, clean, or_blank
+from tallylake.functions.text import AMOUNT_TYPE, TOTAL_TYPE, amount, clean, or_blank
 from tallylake.jobs.gold.sales import sales
 from tallylake.jobs.quality.products import FRESHNESS_TARGET
 from tallylake.jobs.silver.entities import BALANCES, INVOICES, TITLES
+from tallylake.jobs.silver.invoices import LINES_TOTAL_TYPE, with_line_lists
 from tallylake.operators.dedupe import RECENCY
 from tallylake.operators.tabulate import stacked
 from tallylake.run import Run
@@ -113,7 +114,7 @@ def check_signs(lake: Lakehouse, run: Run, tables: Tables) -> DataFrame:
         .agg(
             F.max("table_name").alias("table_name"),
             F.coalesce(F.sum("count"), F.lit(0)).alias("checked"),
-            F.count("value").alias("violations"),
+            F.sum(F.when(value.isNull(), 0).otherwise(F.col("count"))).alias("violations"),
             F.min("value").alias("worst"),
             (F.count("value") == 0).alias("passed"),
         )
@@ -216,3 +217,20 @@ def balance_problems(balances: DataFrame) -> DataFrame:
         problem("carry", (step == 1) & (jump != 0), jump),
     )
     return measured.select("empresa", "conta", "anomes", F.inline(F.array_compact(problems)))
+
+
+def unbalanced_invoices(bronze: DataFrame) -> DataFrame:
+    """Current invoices whose lines are all readable, but whose total is unreadable or another."""
+
+    def add_line(so_far: Column, line: Column) -> Column:
+        value = amount(line["Quantidade"]) * amount(line["Valor"])
+        return (so_far + value).cast(LINES_TOTAL_TYPE)
+
+    totals = with_line_lists(bronze, ["valor_total"]).select(
+        "numero",
+        F.array_size("lines").alias("lines"),
+        "valor_total",
+        F.aggregate("lines", F.lit(0).cast(LINES_TOTAL_TYPE), add_line).alias("lines_total"),
+    )
+    differs = ~F.col("lines_total").eqNullSafe(F.col("valor_total"))
+    return totals.where((F.col("lines") > 0) & differs).dropna(subset="lines_total")

@@ -157,7 +157,7 @@ def quarantine_entity(entity: str) -> str:
 
 
 def unreadable(required: Sequence[str]) -> Column:
-    """The reason to reject a row, such as ``unreadable valor``; null if it has all these columns."""
+    """The reason to reject a row, such as ``unreadable valor``; null if it has these columns."""
     missing = F.concat_ws(", ", *[F.when(F.col(name).isNull(), name) for name in required])
     return F.when(missing != "", F.concat(F.lit("unreadable "), missing))
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,16 +17,19 @@ from tallylake.storage.lakehouse import Lakehouse
 from tallylake.storage.logs import logged
 
 LINES_ENTITY = "itens_fatura"
+LINES_TOTAL_TYPE = "decimal(36,4)"
 
 _LINE = "struct<Produto: string, Quantidade: string, Valor: string>"
 
 
-def with_line_lists(bronze: DataFrame) -> DataFrame:
+def with_line_lists(
+    bronze: DataFrame, header: Sequence[str] = ("cliente", "data_fatura")
+) -> DataFrame:
     """Current invoices with their ``lines``, rejecting those whose ``itens`` is no JSON list."""
     parsed = with_parsed_json(INVOICES.newest(bronze), F.col("itens"), "lines", plain_numbers=True)
     listed = parsed.select(
         "numero",
-        *map(INVOICES.read, ["cliente", "data_fatura"]),
+        *map(INVOICES.read, header),
         Json.parsed("lines").list_objects(_LINE).alias("lines"),
         F.struct("numero", "itens", "_extracted_at").alias(RAW),
     )

@@ -52,7 +52,7 @@ def identity_clusters(phases: DataFrame) -> DataFrame:
     seen = phases.select("id_lead", fingerprint).dropna(subset="id_lead").distinct()
     anchors = seen.dropna().groupBy(fingerprint).agg(F.min("id_lead").alias("anchor"))
     links = lookup(seen, anchors, [fingerprint], spread_by=["id_lead"]).select(
-        "id_lead", F.coalesce("anchor", "id_lead")
+        "id_lead", F.coalesce("anchor", "id_lead").alias("anchor")
     )
     members = connected_components(links)
     clusters = members.groupBy("root").agg(

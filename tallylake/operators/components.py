@@ -35,6 +35,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         progress = Observation()
         contracted = materialize(
             edges.distinct()
+            # A retried task must cut the same chunks, or its roots would not match its first try's.
+            .sortWithinPartitions(edges.columns)
             .mapInArrow(_local_roots, "node bigint, rank bigint, root bigint")
             .groupBy("node")
             .agg(F.array_sort(F.collect_set(F.struct("rank", "root")))["root"].alias("roots"))
@@ -45,7 +47,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         levels.append(contracted.select("node", first_root.alias("root")))
         if not progress.get["disputed"]:
             break
-        edges = contracted.select(first_root, F.explode(F.array_remove("roots", first_root)))
+        other_root = F.explode(F.array_remove("roots", first_root))
+        edges = contracted.select(first_root.alias("one"), other_root.alias("other"))
 
     labels = levels.pop()
     for level in reversed(levels):

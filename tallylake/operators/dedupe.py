@@ -26,11 +26,6 @@ def first_per_key(
     return rows.withColumn(rank, F.row_number().over(window)).where(F.col(rank) <= count)
 
 
-def earliest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Keep each key's row with the smallest ``order`` columns."""
-    return first_per_key(rows, keys, order, 1, _RANK).drop(_RANK)
-
-
 def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Keep each key's row with the greatest ``order`` columns. Nulls rank lowest."""
     return first_per_key(rows, keys, [F.desc(name) for name in order], 1, _RANK).drop(_RANK)

@@ -85,13 +85,12 @@ def compare_snapshots(
     ``snapshot_at``, or null where the key is absent. Every row enters two comparisons, as the
     newer and as the older side, so one grouping finds all kinds of change.
     """
-    in_time = Window.partitionBy(source).orderBy(taken_at)
-    snapshots = (
-        rows.select(source, taken_at)
-        .distinct()
-        .withColumns(
-            {"_before": F.lag(taken_at).over(in_time), "_after": F.lead(taken_at).over(in_time)}
-        )
+    moments = split_hot_keys(rows.select(source, taken_at).distinct(), [source], taken_at)
+    snapshots = in_sequence(moments, [source], [taken_at]).select(
+        source,
+        taken_at,
+        F.col(PREVIOUS)[taken_at].alias("_before"),
+        F.col(NEXT)[taken_at].alias("_after"),
     )
 
     def side(older: str, newer: str) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallylake.session import collect_at_most
+from tallylake.session import changed_settings, collect_at_most
 
 MAX_SCHEMAS = 10_000
 
@@ -28,8 +28,11 @@ def infer_schemas(records: DataFrame, group: str) -> dict[str, T.StructType]:
     always null has the null type.
     """
     merged = records.groupBy(group).agg(F.schema_of_variant_agg("record"))
+    # By default Spark would merge keys that differ only in case, and so lose one of them.
+    with changed_settings(records.sparkSession, {"spark.sql.caseSensitive": "true"}):
+        inferred = collect_at_most(merged, MAX_SCHEMAS, "schemas")
     schemas = {}
-    for name, written in sorted(collect_at_most(merged, MAX_SCHEMAS, "schemas")):
+    for name, written in sorted(inferred):
         ddl = _QUOTED_NAME_OR_OBJECT.sub(lambda found: found[1] or "STRUCT<", written)
         schemas[name] = _simplified(T.DataType.fromDDL(ddl))
     return schemas

@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType
 
 from tallylake.operators.skew import find_hot_keys, piece_count
 
@@ -29,7 +30,7 @@ _POSITION = "_position"
 def split_hot_keys(rows: DataFrame, keys: Sequence[str], leading: str) -> DataFrame:
     """Add the ``SEGMENT`` column that :func:`in_sequence` needs; it is null for ordinary keys.
 
-    ``leading`` is the first column of the order, a number or a timestamp that is never null.
+    ``leading`` is the first column of the order, a number, date or time that is never null.
     Segments are cut at its quantiles, so they are even however the values are spread. Rows with
     equal values share a segment: remove or count copies between this step and the next.
     """
@@ -37,7 +38,9 @@ def split_hot_keys(rows: DataFrame, keys: Sequence[str], leading: str) -> DataFr
     if not hot:
         return rows.withColumn(SEGMENT, F.lit(None).cast("double"))
     pieces = piece_count(rows.sparkSession)
-    placed = rows.withColumn(_POSITION, F.when(hot.matches(keys), F.col(leading).cast("double")))
+    is_date = isinstance(rows.schema[leading].dataType, DateType)
+    position = (F.unix_date(leading) if is_date else F.col(leading)).cast("double")
+    placed = rows.withColumn(_POSITION, F.when(hot.matches(keys), position))
     cuts = placed.approxQuantile(_POSITION, [n / pieces for n in range(1, pieces)], 0.1 / pieces)
     splits = [-math.inf, *sorted(set(cuts)), math.inf]
     bucketizer = Bucketizer(splits=splits, inputCol=_POSITION, outputCol=SEGMENT)

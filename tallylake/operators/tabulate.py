@@ -85,4 +85,4 @@ def cells(rows: DataFrame, ids: Collection[str], columns: Iterable[str]) -> Data
 
 
 def _free_name(name: str, taken: Collection[str]) -> str:
-    return f"source{name}" if name in taken or not name else name
+    return f"source_{name.lstrip('_')}" if name in taken or not name else name

@@ -38,6 +38,11 @@ def gold_month_end_receivables(spark: SparkSession, data_dir: str) -> DataFrame:
     return receivables.month_end_receivables(_titles(spark, data_dir), date(2024, 1, 31), TODAY)
 
 
+def gold_collection_speed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days each company waited for its money, month by month."""
+    return receivables.collection_speed(_titles(spark, data_dir))
+
+
 def invoice_title_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Invoices without receivables, receivables without invoices, and amounts that differ."""
     invoices = INVOICES.conform(Export(spark, data_dir)["bronze_invoices"], "valor_total")

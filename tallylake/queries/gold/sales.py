@@ -7,16 +7,18 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallylake.jobs.gold.funnel import opportunity_funnel
+from tallylake.jobs.gold.funnel import opportunity_funnel, seller_results
 from tallylake.jobs.gold.sales import (
     REGIONS_ENTITY,
     active_customers,
+    product_ranking,
     publish_sales_kpi,
     region_totals,
 )
 from tallylake.jobs.gold.sales_totals import SalesTotals, describe_refresh
 from tallylake.jobs.publishing import publish
 from tallylake.jobs.silver.entities import CUSTOMERS, INVOICES
+from tallylake.jobs.silver.invoices import invoice_lines, with_line_lists
 from tallylake.queries.workspace import Workspace
 from tallylake.session import materialize
 from tallylake.sources.folders import Export
@@ -53,6 +55,17 @@ def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return active_customers(INVOICES.conform(Export(spark, data_dir)["bronze_invoices"]))
 
 
+def gold_product_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products ranked by revenue, with their ABC class."""
+    invoices = Export(spark, data_dir)["bronze_invoices"]
+    return product_ranking(invoice_lines(with_line_lists(invoices)))
+
+
+def gold_seller_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The leads that each seller won and lost."""
+    return seller_results(Export(spark, data_dir)["opportunity_phases"])
+
+
 def gold_opportunity_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many leads of each monthly cohort and product reach each phase, and how fast."""
     return opportunity_funnel(Export(spark, data_dir)["opportunity_phases"])

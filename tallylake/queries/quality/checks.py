@@ -56,6 +56,11 @@ def check_balance_continuity(spark: SparkSession, data_dir: str) -> DataFrame:
     return rules.balance_problems(BALANCES.conform(Export(spark, data_dir)["bronze_balances"]))
 
 
+def check_invoice_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Invoices whose total is not the sum of their lines."""
+    return rules.unbalanced_invoices(Export(spark, data_dir)["bronze_invoices"])
+
+
 def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing values, lengths and estimated distinct values of the titles' columns per endpoint."""
     return columns.profile_columns(Export(spark, data_dir)["bronze_titles"], "_endpoint")

@@ -11,14 +11,34 @@ titles AS (
 ),
 invoice_versions AS (
     SELECT numero, clean(empresa) AS empresa, clean(cliente) AS cliente,
-           day_of(data_fatura) AS data_fatura, amount(valor_total) AS valor_total, itens,
-           _extracted_at
+           day_of(data_fatura) AS data_fatura, upper(clean(situacao)) AS situacao,
+           amount(valor_total) AS valor_total, itens, _extracted_at
     FROM bronze_invoices
 ),
 invoices AS (
     FROM invoice_versions
     QUALIFY row_number() OVER (PARTITION BY numero ORDER BY _extracted_at DESC) = 1
 ),
+invoice_lines AS (
+    WITH lists AS (
+        SELECT *, list_filter(
+            json_extract(strict_json(itens), '$[*]'), lambda e: json_type(e) = 'OBJECT'
+        ) AS lines
+        FROM invoices
+    ),
+    texts AS (
+        SELECT *, text_at('Produto') AS product, text_at('Quantidade') AS quantity,
+               text_at('Valor') AS price
+        FROM (
+            SELECT *, unnest(lines) AS record, generate_subscripts(lines, 1)::INT AS line_no
+            FROM lists
+        )
+    )
+    SELECT numero, line_no, cliente, data_fatura, clean(product) AS produto,
+           amount(quantity) AS quantidade, amount(price) AS valor_unitario,
+           (quantidade::DECIMAL(19, 2) * valor_unitario)::DECIMAL(37, 4) AS valor_linha
+    FROM texts
+),
 sales AS (FROM invoices WHERE data_fatura IS NOT NULL AND valor_total IS NOT NULL),
 customer_versions AS (
     SELECT id, clean(nome) AS nome,

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallylake.jobs.publishing import publish
-from tallylake.jobs.silver.entities import CUSTOMERS, TITLES, refine
+from tallylake.jobs.silver.entities import CUSTOMERS, INVOICES, TITLES, refine
 from tallylake.jobs.silver.invoices import refine_invoice_lines
 from tallylake.jobs.silver.leads import PHASES_ENTITY, ordered_phases
 from tallylake.operators.dedupe import keep_first_copy
@@ -25,6 +25,12 @@ def silver_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     return refine(work.lake, work.run, TITLES, work.tables)
 
 
+def silver_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish one typed row per invoice, setting aside those without a day or an amount."""
+    work = Workspace.over(spark, data_dir)
+    return refine(work.lake, work.run, INVOICES, work.tables)
+
+
 def silver_invoice_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish one typed row per invoice line, setting aside invoices with malformed lines."""
     work = Workspace.over(spark, data_dir)

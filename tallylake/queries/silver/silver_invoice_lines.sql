@@ -1,13 +1 @@
-WITH lists AS (
-    SELECT numero, cliente, data_fatura,
-           list_filter(json_extract(strict_json(itens), '$[*]'), lambda e: json_type(e) = 'OBJECT') AS lines
-    FROM invoices
-),
-texts AS (
-    SELECT *, text_at('Produto') AS product, text_at('Quantidade') AS quantity, text_at('Valor') AS price
-    FROM (SELECT *, unnest(lines) AS record, generate_subscripts(lines, 1)::INT AS line_no FROM lists)
-)
-SELECT numero, line_no, cliente, data_fatura, clean(product) AS produto, amount(quantity) AS quantidade,
-       amount(price) AS valor_unitario,
-       (quantidade::DECIMAL(19, 2) * valor_unitario)::DECIMAL(37, 4) AS valor_linha
-FROM texts
+FROM invoice_lines

@@ -52,6 +52,6 @@ def _replayed(
     spark: SparkSession, data_dir: str, table: str, job_in: Callable[[Lakehouse], Job]
 ) -> Job:
     work = Workspace.over(spark, data_dir)
-    job, history = job_in(work.lake), work[table]
-    Inbox(spark, work.lake.files(f"inbox/{table}"), history.schema).replay(history, job)
+    job = job_in(work.lake)
+    Inbox(spark, work.lake.files(f"inbox/{table}")).replay(work[table], job)
     return job

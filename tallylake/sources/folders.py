@@ -1,15 +1,14 @@
-"""Parquet folders as sources."""
+"""Folders of Parquet files as sources."""
 
 from __future__ import annotations
 
 from dataclasses import dataclass, field
 from typing import Protocol
 
+from py4j.java_gateway import JavaObject
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-_NOTHING_THERE = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
-
 
 class Tables(Protocol):
     """The inputs of a job by name, such as ``bronze_titles``. A plain dictionary will do."""
@@ -22,15 +21,30 @@ def read_folder(spark: SparkSession, folder: str, schema: str | None = None) ->
 
     Without a ``schema``, those of all its files are merged.
     """
+    file_system, path = _locate(spark, folder)
+    if not file_system.exists(path):
+        return None
     reader = spark.read.schema(schema) if schema else spark.read.option("mergeSchema", "true")
     try:
         return reader.parquet(folder)
     except AnalysisException as error:
-        if error.getCondition() in _NOTHING_THERE:
+        if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
             return None
         raise
 
 
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Create a folder and its parents, on whichever file system its path names."""
+    file_system, path = _locate(spark, folder)
+    file_system.mkdirs(path)
+
+
+def _locate(spark: SparkSession, folder: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's file system and path for a folder; PySpark has no interface of its own to them."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+
+
 @dataclass(frozen=True)
 class Export:
     """A folder with one ``<table>.parquet`` file or subfolder per table."""

@@ -6,6 +6,8 @@ A slice is *closed* if its newest entry has a ``last_value``. An entry without o
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -85,6 +87,12 @@ class Ledger:
             return self.table.spark.createDataFrame([], LEDGER_SCHEMA).limit(0)
         return self.table.read()
 
+    def last_value(self, environment: str, endpoint: str, key: str) -> str | None:
+        """One slice's newest checkpoint value, or ``None`` if the slice is open."""
+        wanted = [F.col(name) == value for name, value in zip(SLICE, (environment, endpoint, key))]
+        state = slice_states(self.entries().where(reduce(and_, wanted))).first()
+        return state and state.last_value
+
     def add(self, entries: DataFrame) -> int:
         """Append ready-made entries, such as those of another installation."""
         self.create()

@@ -16,7 +16,7 @@ Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 DEFAULT_BUCKETS = 8
 
-_BUCKET = "_bucket"
+_BUCKET = "key_bucket"
 _BUCKETS_PROPERTY = "tallylake.buckets"
 
 

@@ -1,6 +1,7 @@
 """Catalog tables over plain files, with schema evolution and writes that are safe to fail.
 
-Every write assumes that it is the table's only writer at that moment.
+Every write assumes that it is the table's only writer at that moment. Partition columns should not
+begin with an underscore, since the Hive metastore cannot filter on such names.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from tallylake.functions.names import quoted
 from tallylake.operators.schemas import SchemaConflict
+from tallylake.sources.folders import make_folder
 
 WRITE_MODES = ("append", "overwrite", "overwrite_partitions", "error", "ignore")
 
@@ -64,6 +66,7 @@ class Table:
     ) -> None:
         """Register the table, and its database, unless they exist. No file is touched."""
         create_database(self.spark, self.database, self.location)
+        make_folder(self.spark, folder or self.folder)
         clauses = [
             f"CREATE TABLE IF NOT EXISTS {self.qualified_name} ({schema.toNullable().toDDL()})",
             f"USING {self.format} OPTIONS (partitionOverwriteMode 'dynamic')",
@@ -109,6 +112,10 @@ class Table:
             raise ValueError(f"{self.qualified_name} is not partitioned by {list(partition_by)}")
         return self._insert(rows, partition_by, overwrite=True)
 
+    def register_partitions(self) -> None:
+        """Add to the catalog the partition folders that it does not know yet."""
+        self.spark.catalog.recoverPartitions(self.qualified_name)
+
     def drop_partition(self, column: str, value: object) -> None:
         """Take a partition out of the table. Its files stay until it is written again."""
         partition = f"{quoted(column)} = {_literal(str(value))}"
@@ -135,7 +142,7 @@ class Table:
                 self.spark.sql(f"DROP TABLE {self.qualified_name}")
             self.create(rows.schema, partition_by, folder=folder)
             if partition_by:
-                self.spark.catalog.recoverPartitions(self.qualified_name)
+                self.register_partitions()
         return counted.get["rows"]
 
     def _insert(self, rows: DataFrame, partition_by: Sequence[str], *, overwrite: bool) -> int:

@@ -2,39 +2,45 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-StreamJob = Callable[[DataFrame], Sequence[DataStreamWriter]]
-
 _REPLAY_PARTS = 3
 
 
+class StreamJob(Protocol):
+    """The columns that a job reads from its source, and the writers that it makes of the stream."""
+
+    schema: str
+
+    def __call__(self, rows: DataFrame) -> Sequence[DataStreamWriter]: ...
+
+
 @dataclass(frozen=True)
 class Inbox:
-    """The folder and the declared schema of its files."""
+    """Files are only ever added to the folder; a job remembers which of them it has taken."""
 
     spark: SparkSession
     folder: str
-    schema: StructType | str
 
     def deliver(self, rows: DataFrame) -> None:
         rows.write.parquet(self.folder, mode="append")
 
-    def stream(self, files_per_batch: int | None = None) -> DataFrame:
-        reader = self.spark.readStream.schema(self.schema)
+    def stream(self, schema: str, files_per_batch: int | None = None) -> DataFrame:
+        reader = self.spark.readStream.schema(schema)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         return reader.parquet(self.folder)
 
     def drain(self, job: StreamJob, files_per_batch: int | None = None) -> None:
         """Start the job from its stored progress, let it take all that has arrived, and stop it."""
-        writers = job(self.stream(files_per_batch))
+        writers = job(self.stream(job.schema, files_per_batch))
         queries = [writer.trigger(availableNow=True).start() for writer in writers]
         try:
             for query in queries:
@@ -48,10 +54,11 @@ class Inbox:
 
         Every row is dealt to one batch by its hash, so rows arrive out of order, as in a backfill.
         """
+        history = history.select(StructType.fromDDL(job.schema).names)
         part = F.pmod(F.xxhash64(*history.columns), F.lit(_REPLAY_PARTS))
         first, second, third = (history.where(part == n) for n in range(_REPLAY_PARTS))
         self.deliver(first)
-        files = len(self.spark.read.schema(self.schema).parquet(self.folder).inputFiles())
+        files = len(self.spark.read.schema(job.schema).parquet(self.folder).inputFiles())
         self.deliver(second)
         self.drain(job, files)
         self.deliver(third)

@@ -14,7 +14,7 @@ from tallylake.jobs.ingestion.mirrors import statement_mirror
 from tallylake.jobs.silver.entities import quarantine_entity
 from tallylake.operators.envelopes import explode_records, with_verdict
 from tallylake.plans.endpoints import PAYABLES, RECEIVABLES
-from tallylake.sources.api import for_endpoints
+from tallylake.sources.api import REPLY_SCHEMA, for_endpoints
 from tallylake.storage.lakehouse import Lakehouse
 from tallylake.streaming.sinks import append_to, for_each_batch
 
@@ -31,6 +31,7 @@ class TitleIngestion:
     """
 
     lake: Lakehouse
+    schema = REPLY_SCHEMA
 
     def __call__(self, replies: DataFrame) -> list[DataStreamWriter]:
         titles = for_endpoints(replies, [RECEIVABLES, PAYABLES])
@@ -60,6 +61,10 @@ class StatementMirroring:
     """Merges a change stream into the statement mirror, however it is ordered or repeated."""
 
     lake: Lakehouse
+    schema = (
+        "change_seq bigint, op string, id_fatura_bruta bigint, id_fatura_download bigint, "
+        "situacao string, num_fatura string, valor_fatura decimal(15,2), data_vencimento timestamp"
+    )
 
     def __call__(self, changes: DataFrame) -> list[DataStreamWriter]:
         statements = statement_mirror(self.lake)
@@ -74,6 +79,10 @@ class MonthlySales:
     """Keeps monthly sales per company current as invoice versions replace each other."""
 
     lake: Lakehouse
+    schema = (
+        "numero string, empresa string, data_fatura string, valor_total string, "
+        "_extracted_at timestamp"
+    )
 
     def __call__(self, invoices: DataFrame) -> list[DataStreamWriter]:
         sales = SalesTotals.in_lake(self.lake, monthly=True)

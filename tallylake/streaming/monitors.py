@@ -17,6 +17,7 @@ from tallylake.functions.dates import seconds_between
 from tallylake.functions.text import or_blank, short_message
 from tallylake.jobs.monitoring.job_runs import is_end_row
 from tallylake.operators.envelopes import with_verdict
+from tallylake.sources.api import REPLY_SCHEMA
 from tallylake.storage.lakehouse import Lakehouse
 from tallylake.storage.mirror import Mirror
 from tallylake.streaming.sinks import upsert_into
@@ -31,6 +32,7 @@ class EndpointErrors:
     """Calls, timeouts and errors per endpoint and hour."""
 
     lake: Lakehouse
+    schema = REPLY_SCHEMA
 
     @property
     def mirror(self) -> Mirror:
@@ -65,6 +67,7 @@ class Outages:
     """
 
     lake: Lakehouse
+    schema = "environment string, fetched_at timestamp, http_status int"
 
     @property
     def mirror(self) -> Mirror:
@@ -113,6 +116,10 @@ class TaskStatus:
     """
 
     lake: Lakehouse
+    schema = (
+        "log_id string, run_id string, table_name string, status string, rows_processed bigint, "
+        "started_at timestamp, finished_at timestamp, error_message string"
+    )
 
     @property
     def mirror(self) -> Mirror:

@@ -97,7 +97,7 @@ def refine(project: Project, run: Run) -> None:
 
 
 def publish_metrics(project: Project, run: Run) -> None:
-    """Rebuild the Gold layer.
+    """Rebuild the Gold layer, after :func:`refine`.
 
     Metrics also count the titles and invoices that Silver sets aside, under ``no_date`` or
     ``unreadable``. They therefore start from all current rows, which are conformed once.
@@ -108,6 +108,7 @@ def publish_metrics(project: Project, run: Run) -> None:
         materialize(entity.conform(tables[entity.source]), entity.target)
         for entity in entities.STANDARD_ENTITIES
     )
+    lines = project.lake.table("silver", invoices.LINES_ENTITY).read()
     last_year = date(today.year - 1, 1, 1)
     position = receivables.financial_position(customer_rows, title_rows, today)
     metrics = {
@@ -115,12 +116,15 @@ def publish_metrics(project: Project, run: Run) -> None:
         "clientes_ativos": sales.active_customers(invoice_rows),
         receivables.POSITION_ENTITY: position,
         receivables.COLLECTIONS_ENTITY: receivables.collections_summary(title_rows, today),
+        "prazo_recebimento": receivables.collection_speed(title_rows),
         "fluxo_caixa": receivables.cash_schedule(title_rows),
         "recebiveis_mes": receivables.month_end_receivables(title_rows, last_year, today),
         "conciliacao_faturas": receivables.reconcile_invoices(invoice_rows, title_rows),
         "plano_contas": accounts.account_paths(account_rows),
         "balancete": accounts.trial_balance(balance_rows, account_rows),
+        "ranking_produtos": sales.product_ranking(lines),
         "funil": funnel.opportunity_funnel(tables["opportunity_phases"]),
+        "vendedores": funnel.seller_results(tables["opportunity_phases"]),
     }
     _publish_all(project, run, "gold", metrics)
 
@@ -139,6 +143,7 @@ def check(project: Project, run: Run) -> DataFrame:
         "frescor": rules.check_feed_freshness(feeds, run.clock),
         "codigos_ausentes": rules.missing_references(tables),
         "saldos_inconsistentes": rules.balance_problems(balances),
+        "faturas_inconsistentes": rules.unbalanced_invoices(tables["bronze_invoices"]),
     }
     _publish_all(project, run, "forge", findings)
     results = lake.table("forge", QUALITY_LOG_ENTITY).read()
@@ -167,8 +172,7 @@ def monitor(project: Project, run: Run) -> None:
 
 def drain_stream(project: Project, name: str, folder: str) -> None:
     """Let one of ``STREAMS`` take the Parquet files that came to a folder since it last ran."""
-    schema = project.spark.read.parquet(folder).schema
-    Inbox(project.spark, folder, schema).drain(STREAMS[name](project.lake))
+    Inbox(project.spark, folder).drain(STREAMS[name](project.lake))
 
 
 def _loader(project: Project, run: Run) -> ApiLoader:

@@ -1,4 +1,4 @@
-"""A small export made of corner cases. All of it is made up for the tests, corrupt text included."""
+"""A small export of corner cases. All of it is made up for the tests, corrupt text included."""
 
 from __future__ import annotations
 
@@ -23,72 +23,115 @@ def _title(number: str, value: object) -> dict:
     return {"Título": number, "Pessoa": None, "Data Vencimento": "28/06/2025", "Valor": value}
 
 
-# Environment, endpoint, key, time, status and body; reply ids follow this order.
-_CALLS = [
-    ("a", "faturas", "0001_20250628", "2025-05-31 23:59:59", None, None),
-    ("a", "faturas", "0001_20250628", "2025-06-01 00:09:59", 503, HTML),
-    ("a", "faturas", "0001_20250628", "2025-06-01 00:10", 200, envelope(_invoice("N1"), None, 7)),
-    ("a", "faturas", "0001_20250628", "2025-06-09", 200, envelope(_invoice(" N1", "11"), {})),
-    ("a", "faturas", "0001_20250629", "2025-06-01 00:19:59", 500, envelope(_invoice("lost"))),
-    ("a", "faturas", "0001_20250629", "2025-06-01 00:29:59.000001", 502, ""),
-    ("a", "faturas", "0001_20250629", "2025-06-02", 200, '{"Success":false,"Data":[{"a":1}]}'),
-    ("a", "faturas", "0001_20250629", "2025-06-02", 200, envelope(_invoice("fourth call"))),
-    ("a", "faturas", "0_1_20250630", "2025-04-29", 299, envelope(_invoice("N2", -1.5), _invoice("N2"))),
-    ("a", "faturas", "_20250630", "2025-04-30", 200, envelope(_invoice(3, "1.234,56", Série=None))),
-    ("a", "faturas", "0001_20250631", "2025-05-05", 200, envelope(_invoice("None", day="31/6/2025"))),
-    ("a", "faturas", "0001_20250415", "2025-05-05", 200, '{"Data":{"N\\u00famero":"N4","Valor.Total":1e3}}'),
-    ("a", "faturas", "0001_20250414", "2025-05-19", 200, '{"Data":{"Número":"N5","Valor.Total":24.0}}'),
-    ("b", "faturas", "0002_20250627", "2025-06-27", 200, '{"Success":"false","Data":"7"}'),
-    ("b", "faturas", "0003_20250627", "2025-06-27", 200, '{"Success":true,"Data":[]} trailing'),
-    ("b", "faturas", "0003_20250627", "2025-06-27", 200, '{"Success":true,"Data":[1,]}'),
-    ("b", "faturas", "0003_20250627", "2025-06-27", 200, '{"Success":0,"data":[],"Messages":[7]}'),
-    ("a", "saldos", "0001_202506", "2025-06-02", 200, envelope({"Conta": "1", "Débito": 0.10})),
-    ("a", "saldos", "0001_202506", "2025-06-03", 200, envelope({"Conta": " 2", "Saldo Final": "x"})),
-    ("a", "saldos", "0001_202506", "2025-06-04", 200, '{"Success":true,"Data":[{"Conta":'),
-    ("a", "saldos", "0001_202505", "2025-06-02", 200, envelope({"Conta": "1"})),
-    ("a", "saldos", "0001_202505", "2025-06-03", 200, '{"Data":null}'),
-    ("a", "saldos", "0001_202513", "2025-06-03", 204, None),
-    *[
-        ("a", "pedidos", f"202505{day:02}", "2025-05-12", 200, envelope(_order(day, day / 4)))
-        for day in range(5, 18)
-    ],
-    ("a", "pedidos", "20250628", "2025-06-28", 200, envelope(_order("P", "9.999", Aprovado="true"))),
-    ("a", "pedidos", "20250628", "2025-06-29", 200, envelope(_order("P", 1, Aprovado=False, z=1, B=2))),
-    ("b", "pedidos", "20250505", "2025-05-06", 201, envelope(_order("Q", 5))),
-    ("b", "pedidos", "20250506", "2025-05-06", 200, ' {\n "Data" : [ {"Número" : "😀"} ] }\n'),
-    ("a", "titulos_receber", "20250628", "2025-06-28", 200, envelope(_title("T", 1), _title("U", 2))),
-    ("a", "titulos_receber", "20250628", "2025-06-29", 200, envelope(_title("U", 3), _title("U", "2.0"))),
-    ("a", "titulos_pagar", "20250628", "2025-06-28", 200, envelope(*[_title("V", None)] * 5)),
-    ("a", "titulos_pagar", "20250628 ", "2025-06-28", 302, envelope(_title("W", 1))),
-    ("a", "fornecedores", "todos", "2025-06-28", 200, envelope({"Código": "F", "a.b": 1, "A b": 2})),
-    ("a", "clientes", "", "2025-06-01", 200, envelope({"Id": "c1", "Nome": None}, {"Id": "new"}, {})),
-    ("a", "clientes", "", "2025-01-01", 200, envelope({"Id": "c2", "Nome": "old"}, {"Id": 9})),
-    ("a", "centros_custo", "", "2025-06-01", 200, "503 Service Unavailable"),
-    ("a", "empresas", "", "2025-06-01", 200, envelope({"A.b": None, "a-B": "x", "a b": "y", "`q`": ""})),
-    ("a", "filiais", "", "2025-06-01", 200, envelope({"k": 1, "K": [{"z": 1, "y": []}], "e": {}})),
-    ("a", "filiais", "", "2025-06-16", 200, envelope({"k": 1.5, "K": [{"z": "s"}], "e": None})),
-    ("a", "lancamentos", "", "2025-06-01", 200, '{"Data":[],"Result":{"Lista":[],"Items":[1,{"a":1}]}}'),
-    ("a", "ordens_faturamento", "", "2025-06-01", 200, '{"Data":{"Lista":[]},"Result":[{"a":1}]}'),
-    ("a", "plano_contas", "", "2025-06-01", 401, HTML),
-    ("a", "produtos", "", "2025-06-01", 200, envelope({"Valor (R$)": 10**19, "CPF/CNPJ": [[1], []]})),
-    ("b", "clientes", "", "2025-06-01", 200, None),
-    ("b", "empresas", "", "2025-06-01", 200, '[{"a":1},[],{}]'),
-    ("b", "filiais", "", "2025-06-01", 200, '{"Data":0.0,"Result":false,"Registros":[{"r":null}]}'),
-    ("b", "lancamentos", "", "2025-06-01", 200, '{"Data":"","other":1}'),
-    ("b", "odd/name*", "", "2025-06-01", 200, '{"plain":{"x":1},"Messages":["%s"]}' % ("é" * 4100)),
-    ("b", "produtos", "", "2025-06-01", 200, "{}"),
-    ("b", "tipos_operacao", "", "2025-06-01", 200, envelope({}, {})),
-    ("c", "", "", "2025-06-01", 200, "null"),
+# Per environment and endpoint: each call's key, time in 2025, status and body, in call order.
+_CALLS = {
+    ("a", "faturas"): [
+        ("0001_20250628", "05-31 23:59:59", None, None),
+        ("0001_20250628", "06-01 00:09:59", 503, HTML),
+        ("0001_20250628", "06-01 00:10", 200, envelope(_invoice("N1"), None, 7)),
+        ("0001_20250628", "06-09", 200, envelope(_invoice(" N1", "11"), {})),
+        ("0001_20250629", "06-01 00:19:59", 500, envelope(_invoice("lost"))),
+        ("0001_20250629", "06-01 00:29:59.000001", 502, ""),
+        ("0001_20250629", "06-02", 200, '{"Success":false,"Data":[{"a":1}]}'),
+        ("0001_20250629", "06-02", 200, envelope(_invoice("fourth call"))),
+        ("0_1_20250630", "04-29", 299, envelope(_invoice("N2", -1.5), _invoice("N2"))),
+        ("_20250630", "04-30", 200, envelope(_invoice(3, "1.234,56", Série=None))),
+        ("0001_20250631", "05-05", 200, envelope(_invoice("None", day="31/6/2025"))),
+        ("0001_20250415", "05-05", 200, '{"Data":{"N\\u00famero":"N4","Valor.Total":1e3}}'),
+        ("0001_20250414", "05-19", 200, '{"Data":{"Número":"N5","Valor.Total":24.0}}'),
+    ],
+    ("b", "faturas"): [
+        ("0002_20250627", "06-27", 200, '{"Success":"false","Data":"7"}'),
+        ("0003_20250627", "06-27", 200, '{"Success":true,"Data":[]} trailing'),
+        ("0003_20250627", "06-27", 200, '{"Success":true,"Data":[1,]}'),
+        ("0003_20250627", "06-27", 200, '{"Success":0,"data":[],"Messages":[7]}'),
+    ],
+    ("a", "saldos"): [
+        ("0001_202506", "06-02", 200, envelope({"Conta": "1", "Débito": 0.10})),
+        ("0001_202506", "06-03", 200, envelope({"Conta": " 2", "Saldo Final": "x"})),
+        ("0001_202506", "06-04", 200, '{"Success":true,"Data":[{"Conta":'),
+        ("0001_202505", "06-02", 200, envelope({"Conta": "1"})),
+        ("0001_202505", "06-03", 200, '{"Data":null}'),
+        ("0001_202513", "06-03", 204, None),
+    ],
+    ("a", "pedidos"): [
+        *[(f"202505{n:02}", "05-12", 200, envelope(_order(n, n / 4))) for n in range(5, 18)],
+        ("20250628", "06-28", 200, envelope(_order("P", "9.999", Aprovado="true"))),
+        ("20250628", "06-29", 200, envelope(_order("P", 1, Aprovado=False, z=1, B=2))),
+    ],
+    ("b", "pedidos"): [
+        ("20250505", "05-06", 201, envelope(_order("Q", 5))),
+        ("20250506", "05-06", 200, ' {\n "Data" : [ {"Número" : "😀"} ] }\n'),
+    ],
+    ("a", "titulos_receber"): [
+        ("20250628", "06-28", 200, envelope(_title("T", 1), _title("U", 2))),
+        ("20250628", "06-29", 200, envelope(_title("U", 3), _title("U", "2.0"))),
+    ],
+    ("a", "titulos_pagar"): [
+        ("20250628", "06-28", 200, envelope(*[_title("V", None)] * 5)),
+        ("20250628 ", "06-28", 302, envelope(_title("W", 1))),
+    ],
+    ("a", "fornecedores"): [("todos", "06-28", 200, envelope({"Código": "F", "a.b": 1, "A b": 2}))],
+    ("a", "clientes"): [
+        ("", "06-01", 200, envelope({"Id": "c1", "Nome": None}, {"Id": "new"}, {})),
+        ("", "01-01", 200, envelope({"Id": "c2", "Nome": "old"}, {"Id": 9})),
+    ],
+    ("a", "filiais"): [
+        ("", "06-01", 200, envelope({"k": 1, "K": [{"z": 1, "y": []}], "e": {}})),
+        ("", "06-16", 200, envelope({"k": 1.5, "K": [{"z": "s"}], "e": None})),
+    ],
+    ("a", "plano_contas"): [("", "06-01", 401, HTML)],
+}
+# Requests without parameters that are answered once, with status 200.
+_BODIES = {
+    ("a", "centros_custo"): "503 Service Unavailable",
+    ("a", "empresas"): envelope({"A.b": None, "a-B": "x", "a b": "y", "`q`": ""}),
+    ("a", "lancamentos"): '{"Data":[],"Result":{"Lista":[],"Items":[1,{"a":1}]}}',
+    ("a", "ordens_faturamento"): '{"Data":{"Lista":[]},"Result":[{"a":1}]}',
+    ("a", "produtos"): envelope({"Valor (R$)": 10**19, "CPF/CNPJ": [[1], []]}),
+    ("b", "clientes"): None,
+    ("b", "empresas"): '[{"a":1},[],{}]',
+    ("b", "filiais"): '{"Data":0.0,"Result":false,"Registros":[{"r":null}]}',
+    ("b", "lancamentos"): '{"Data":"","other":1}',
+    ("b", "odd/name*"): '{"plain":{"x":1},"Messages":["' + "é" * 4100 + '"]}',
+    ("b", "produtos"): "{}",
+    ("b", "tipos_operacao"): envelope({}, {}),
+    ("c", ""): "null",
+    ("d", "case"): envelope({"a": [{"b": 1}, {"B": 2}]}, {"A": [{"b": 3}]}),
+}
+_REPLIES = [
+    *[(*feed, *call) for feed, calls in _CALLS.items() for call in calls],
+    *[(*feed, "", "06-01", 200, body) for feed, body in _BODIES.items()],
 ]
 
+# Per endpoint: number, company, person, invoice, the three days, the two amounts and the load.
+_TITLES = {
+    "titulos_receber": [
+        ("R1", "0001", "c1", "N1", "1/1/2024", "31/01/2024", None, "5", "0", JAN),
+        ("R1", "0001", "c1", "N1", "1/1/2024", "31/01/2024", "31/3/2024", "10", "4.5", MAY),
+        ("R1", "0001", "c1", "N1", "1/1/2024", "31/01/2024", "31/3/2024", "10", "4.5", MAY),
+        ("R2", " 0001 ", "c1 ", " N2", "31/12/2023", "31/05/2025", "nan", "7.25", "n/d", DAY_AGO),
+        ("R3", "None", None, "N3", "30/06/2025", "30/06/2025", "01/07/2025", "-3", "-4", JUNE),
+        ("R4", "9", "ghost", "N9", "1/7/2025", "2025-03-04", None, "1", None, LATER),
+        ("R5", "0001", "c2", "N5", "1/2/2025", "1/4/2025", "1/1/2025", "8", "0", JAN),
+        ("R5", "0001", "c2", "N5", "1/2/2025", "1/4/2025", None, "1e+16", "0", MAY),
+        ("R6", "0001", "c2", "N6", "29/02/2024", "31/03/2025", None, "9" * 13 + ".99", "\t1", JAN),
+        ("R7", "0001", "c2", "N6", "29/02/2025", "01/04/2025", None, "1.5\n", "1", JAN),
+    ],
+    "titulos_pagar": [("P1", "0001", "F1", "N1", "1/1/0001", "31/05/2025", None, "20", "0.0", JAN)],
+    "TITULOS_RECEBER": [("P2", "", "F1", None, "١/1/2025", "1/1/2100", None, ".5", "NaN", JAN)],
+}
+_NOTES = {"R1": "", "R3": "x" * 9000}
+
 _STATEMENT = (1, "ABERTA", "E-1", Decimal("1.00"), JAN)
 _NOTHING = (None,) * 5
+_ONE_LINE = '[{"Produto":"Q","Quantidade":1.5,"Valor":1.5}]'
 _LINES = '[{"Produto":" P ","Quantidade":2,"Valor":"1.5"},null,[],{"Quantidade":-1,"Valor":1e2},{}]'
 
 TABLES = {
     "api_replies": [
-        (n, *call[:3], at(call[3]), None if n % 7 == 0 else n * 3, *call[4:])
-        for n, call in enumerate(_CALLS, 1)
+        (n, *call[:3], at(f"2025-{call[3]}"), None if n % 7 == 0 else n * 3, *call[4:])
+        for n, call in enumerate(_REPLIES, 1)
     ],
     "checkpoint_ledger": [
         ("a", "faturas", "0001_20250620", "x", at("2025-06-20 23:59:59"), JAN),
@@ -129,18 +172,9 @@ TABLES = {
         ],
     ],
     "bronze_titles": [
-        ("R1", "0001", "c1", "N1", "1/1/2024", "31/01/2024", None, "5", "0", "", JAN, "titulos_receber"),
-        ("R1", "0001", "c1", "N1", "1/1/2024", "31/01/2024", "31/3/2024", "10", "4.5", "", MAY, "titulos_receber"),
-        ("R1", "0001", "c1", "N1", "1/1/2024", "31/01/2024", "31/3/2024", "10", "4.5", "", MAY, "titulos_receber"),
-        ("R2", " 0001 ", "c1 ", " N2", "31/12/2023", "31/05/2025", "nan", "7.25", "n/d", None, DAY_AGO, "titulos_receber"),
-        ("R3", "None", None, "N3", "30/06/2025", "30/06/2025", "01/07/2025", "-3", "-4", "x" * 9000, JUNE, "titulos_receber"),
-        ("R4", "9", "ghost", "N9", "1/7/2025", "2025-03-04", None, "1", None, None, LATER, "titulos_receber"),
-        ("R5", "0001", "c2", "N5", "1/2/2025", "1/4/2025", "1/1/2025", "8", "0", None, JAN, "titulos_receber"),
-        ("R5", "0001", "c2", "N5", "1/2/2025", "1/4/2025", None, "1e+16", "0", None, MAY, "titulos_receber"),
-        ("R6", "0001", "c2", "N6", "29/02/2024", "31/03/2025", None, "9999999999999.99", "\t1", None, JAN, "titulos_receber"),
-        ("R7", "0001", "c2", "N6", "29/02/2025", "01/04/2025", None, "1.5\n", "1", None, JAN, "titulos_receber"),
-        ("P1", "0001", "F1", "N1", "01/01/0001", "31/05/2025", None, "20", "0.0", None, JAN, "titulos_pagar"),
-        ("P2", "", "F1", None, "١/1/2025", "1/1/2100", None, ".5", "NaN", None, JAN, "TITULOS_RECEBER"),
+        (*values, _NOTES.get(values[0]), loaded, endpoint)
+        for endpoint, titles in _TITLES.items()
+        for *values, loaded in titles
     ],
     "bronze_invoices": [
         ("N1", "0001", "c1", "1/1/2025", "x", "99", _LINES, JAN, "faturas"),
@@ -154,6 +188,8 @@ TABLES = {
         ("N6", "0001", "C1", "01/06/2025", None, "0", '[{"Produto":7}] x', DAY_AGO, "faturas"),
         ("N7", "0001", "c1", "1/1/2025", None, "3", '[{"Produto":{"a":1}}]', JAN, "faturas"),
         ("N7", "0001", "c1", "01/01/2025", "y", "3.0", '[{"Produto":1.50}]', JUNE, "faturas"),
+        ("N8", "0001", None, None, None, "2.25", _ONE_LINE, JAN, "faturas"),
+        ("N10", "0001", None, None, None, "2.26", _ONE_LINE, JAN, "faturas"),
     ],
     "bronze_customers": [
         ("c1", "a", "Ana", "123.456.789-01", " sul", "ativo", "1", JAN, "clientes"),

@@ -38,7 +38,8 @@ _STATEMENTS = {
         SELECT * EXCLUDE (copy) REPLACE (
             numero || '/' || copy AS numero, if(copy = 0, '0000001', cliente) AS cliente,
             if(copy = 0, '0011', empresa) AS empresa,
-            if(copy = 0, '03/03/2025', data_fatura) AS data_fatura
+            if(copy = 0, '03/03/2025', data_fatura) AS data_fatura,
+            replace(itens, '"P0', '"P' || copy || right(numero, 1)) AS itens
         ) {_COPIES}""",
     "bronze_accounts": """
         FROM {table}

@@ -11,7 +11,12 @@ from pyspark.sql import functions as F
 from tallylake import Run
 from tallylake.jobs.end_to_end import invoices_to_sales
 from tallylake.jobs.ingestion.api_load import FAILURES_ENTITY, ApiLoader
-from tallylake.jobs.ingestion.bronze import business_columns, compact, read_bronze, rebuild_from_archive
+from tallylake.jobs.ingestion.bronze import (
+    business_columns,
+    compact,
+    read_bronze,
+    rebuild_from_archive,
+)
 from tallylake.jobs.ingestion.run_reports import audit, preview
 from tallylake.jobs.ingestion.typed_load import load_typed, typed_folder
 from tallylake.operators.schemas import SchemaConflict
@@ -68,7 +73,7 @@ def loader(spark, lake):
 def load_orders(environments):
     def load(loader, slicers=ORDERS):
         companies = company_codes(None, environments)
-        return loader.load_incremental(companies, today=date(2025, 6, 30), days_back=2, slicers=slicers)
+        return loader.load_incremental(companies, today=CLOCK.date(), days_back=2, slicers=slicers)
 
     return load
 
@@ -98,7 +103,8 @@ def test_a_full_load_appends_snapshots_and_goes_on_after_a_failure(lake, loader,
     loader([("env", "clientes", "", 200, envelope({"E-mail": "x"}))], 1).load_full(environments)
     table = read_bronze(lake, "clientes")
     assert business_columns(table) == ["endereco", "id", "e_mail"]
-    assert tuples(table, "id", "endereco", "e_mail", "_endpoint", "_extracted_at", "_processed_at") == [
+    audit_columns = ["_endpoint", "_extracted_at", "_processed_at"]
+    assert tuples(table, "id", "endereco", "e_mail", *audit_columns) == [
         (None, None, "x", "clientes", *[CLOCK + timedelta(hours=1)] * 2),
         ("1", '{"UF":"SP"}', None, "clientes", CLOCK, CLOCK),
     ]
@@ -122,7 +128,9 @@ def test_a_rerun_fetches_only_the_failed_slices(lake, loader, load_orders):
         ("20250630", "failed", 0, False),
     ]
     failures = lake.table("forge", FAILURES_ENTITY).read()
-    assert tuples(failures, "parameter_key", "error", "message") == [("20250630", "rejected", "Locked")]
+    assert tuples(failures, "parameter_key", "error", "message") == [
+        ("20250630", "rejected", "Locked")
+    ]
 
     second = loader(LATER_CALLS, 1)
     load_orders(second)
@@ -132,7 +140,7 @@ def test_a_rerun_fetches_only_the_failed_slices(lake, loader, load_orders):
 
 def test_no_slice_is_closed_if_its_data_could_not_be_saved(spark, lake, loader, load_orders):
     lake.table("bronze", "pedidos").create(
-        read_bronze(lake, "pedidos").withColumn("numero", F.lit(0)).schema, ["_load_date"]
+        read_bronze(lake, "pedidos").withColumn("numero", F.lit(0)).schema, ["load_date"]
     )
     with pytest.raises(SchemaConflict):
         load_orders(loader(CALLS))
@@ -155,6 +163,15 @@ def test_a_stop_before_the_checkpoint_neither_loses_nor_doubles(lake, loader, ho
     assert data_files(lake.location("bronze")) == files
 
 
+def test_files_that_were_committed_but_not_registered_are_not_loaded_again(lake, loader):
+    plan = loader(CALLS).api.requests()
+    loader(CALLS).stage_slices(plan, ORDERS)
+    lake.table("bronze", "pedidos").drop_partition("load_date", CLOCK.date())
+    assert orders(lake) == []
+    loader(CALLS).load_slices(plan, ORDERS)
+    assert len(orders(lake)) == 2
+
+
 def test_a_reopened_slice_is_loaded_again_once_even_after_a_stop(lake, loader, load_orders):
     first = loader(LATER_CALLS)
     plan = load_orders(first).plan
@@ -216,7 +233,9 @@ def test_all_layers_are_logged_under_one_run_and_a_rerun_leaves_gold(lake, loade
         gold = invoices_to_sales(each, each.api.requests())
         assert tuples(gold) == [("env", date(2025, 6, 1), 2.5, 1)]
     quarantine = lake.table("silver", "vendas_quarentena").read()
-    assert tuples(quarantine, "numero", "reason") == [("bad", "unreadable data_fatura, valor_total")]
+    assert tuples(quarantine, "numero", "reason") == [
+        ("bad", "unreadable data_fatura, valor_total")
+    ]
     log = lake.table("forge", JOB_LOG_ENTITY).read().where(F.col("run_id") == each.run.id)
     ends = tuples(log.where("status = 'SUCCESS'"), "layer", "rows_processed")
     assert ends == [("bronze", 0), ("gold", 1), ("silver", 1)] and log.count() == 6
@@ -225,7 +244,7 @@ def test_all_layers_are_logged_under_one_run_and_a_rerun_leaves_gold(lake, loade
 def test_a_failed_layer_stops_the_later_ones(spark, lake, loader):
     lake.table("bronze", "faturas").append(spark.range(1))
     each = loader([("env", "faturas", "1_20250601", 200, envelope())])
-    with pytest.raises(Exception, match="UNRESOLVED_COLUMN"):
+    with pytest.raises(Exception, match="NOT_A_PARTITIONED_TABLE"):
         invoices_to_sales(each, each.api.requests())
     log = lake.table("forge", JOB_LOG_ENTITY).read()
     assert tuples(log, "layer", "status") == [("bronze", "ERROR"), ("bronze", "STARTED")]

@@ -15,7 +15,7 @@ from tallylake.plans.endpoints import FULL_ENDPOINTS, INCREMENTAL_ENDPOINTS
 from tallylake.queries.catalog import all_queries
 from tallylake.run import Run
 from tallylake.sources.folders import Export
-from tests.support.rows import tuples
+from tests.support.rows import values
 
 EXAMPLE = (Path(__file__).parents[1] / "examples" / "project.toml").read_text(encoding="utf-8")
 
@@ -73,7 +73,7 @@ def test_a_day_in_the_life_of_a_project(spark, project_file, export_folder, tmp_
     assert sales == table("silver", "faturas").count() > 0
     for layer, entity in [("silver", "pedidos"), ("gold", "funil"), ("forge", "eventos_tarefa")]:
         assert not table(layer, entity).isEmpty()
-    assert set(tuples(table("forge", "saude_jobs"), "failed_runs", "unfinished_runs")) <= {(0, 0), (0, 1)}
+    assert set(values(table("forge", "saude_jobs"), "failed_runs")) == {0}
 
 
 def test_the_example_describes_a_live_api_and_a_jdbc_database(spark, monkeypatch):

@@ -50,6 +50,12 @@ def test_a_snapshot_is_cast_stamped_and_replaced(spark, loader, run):
     assert tuples(lineage) == [(run.clock, "billing_db", run.id)]
 
 
+def test_columns_can_be_renamed_and_left_out(spark, loader, run):
+    columns = [{"name": "ID", "datatype": "BIGINT", "rename": "bill_id"}]
+    loader.load([recordset(columns=columns, only_declared=True)], run)
+    assert spark.read.parquet(loader.folder("bills")).columns[:2] == ["bill_id", "_ingested_at"]
+
+
 def test_ranges_are_read_in_parallel_and_lose_nothing(database):
     rows = database.read("BILLS", Ranges("ID", 0, 8, 4))
     assert rows.rdd.getNumPartitions() == 4 and tuples(rows) == ROWS
@@ -58,14 +64,16 @@ def test_ranges_are_read_in_parallel_and_lose_nothing(database):
 
 def test_ranges_need_the_column_and_both_bounds():
     assert recordset(partition_column="ID", lower_bound=0).ranges is None
-    assert recordset(partition_column="ID", lower_bound=0, upper_bound=8).ranges == Ranges("ID", 0, 8)
+    placed = recordset(partition_column="ID", lower_bound=0, upper_bound=8)
+    assert placed.ranges == Ranges("ID", 0, 8)
 
 
 @pytest.mark.parametrize(("bounds", "ranges"), [((2, 3), 7), ((5, 5), 4), ((-9, 99), 1)])
 def test_the_snapshot_is_the_same_for_any_bounds(spark, export_folder, bounds, ranges):
     folder = export_folder("awkward")
     source = spark.read.parquet(f"{folder}/opportunity_phases.parquet")
-    assert tuples(phase_parallel_load(spark, folder, bounds, ranges), *source.columns) == tuples(source)
+    stored = phase_parallel_load(spark, folder, bounds, ranges)
+    assert tuples(stored, *source.columns) == tuples(source)
 
 
 def test_tables_are_skipped_or_stop_the_job(loader, run):
@@ -77,7 +85,8 @@ def test_tables_are_skipped_or_stop_the_job(loader, run):
     ]
     with pytest.raises(SnapshotError) as failure:
         loader.load(recordsets, run)
-    assert [outcome.status for outcome in failure.value.outcomes] == ["disabled", "no_columns", "failed"]
+    statuses = [outcome.status for outcome in failure.value.outcomes]
+    assert statuses == ["disabled", "no_columns", "failed"]
     assert data_files(loader.base) == {}
 
 

@@ -48,7 +48,7 @@ def test_each_shape(spark):
 
 
 def test_the_status_is_judged_before_the_body(spark):
-    rows = replies(spark, [("env", "e", "", status, envelope({})) for status in (None, 199, 299, 300)])
+    rows = replies(spark, [("env", "e", "", code, envelope({})) for code in (None, 199, 299, 300)])
     found = tuples(with_verdict(rows), "reply_id", "error", "records")
     assert found == [(1, "timeout", 0), (2, "http", 0), (3, None, 1), (4, "http", 0)]
 
@@ -65,7 +65,7 @@ def test_colliding_keys_share_a_column_and_audit_names_stay_free(spark):
     table = text_table(rows, fields, {"_note": F.lit("audit")})
     assert table.first().asDict() == {
         "a_b": "second",
-        "source": "blank",
+        "source_": "blank",
         "source_note": "mine",
         "_note": "audit",
     }

@@ -20,7 +20,8 @@ def folder(request, export_folder):
 
 
 def exact(folder, statement):
-    return sorted(tuple(row.values()) for row in sql_rows(folder, all_statements()[statement]).to_pylist())
+    rows = sql_rows(folder, all_statements()[statement]).to_pylist()
+    return sorted(tuple(row.values()) for row in rows)
 
 
 def is_close(estimate, truth):
@@ -41,7 +42,8 @@ def test_column_profile(spark, folder):
 
 def test_fetch_latency(spark, folder):
     found = tuples(approx_fetch_latency(spark, folder))
-    for row, (*group, latencies) in zip(found, exact(folder, "sorted_fetch_latencies"), strict=True):
+    groups = exact(folder, "sorted_fetch_latencies")
+    for row, (*group, latencies) in zip(found, groups, strict=True):
         size = len(latencies)
         assert list(row[:4]) == [*group, size, latencies[-1]]
         for share, estimate in zip((0.5, 0.95, 0.99), row[4:], strict=True):

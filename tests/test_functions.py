@@ -35,7 +35,8 @@ NAMES = {
 @pytest.mark.parametrize(
     ("function", "cases"),
     [
-        (clean, {" a b ": "a b", "\ta": "\ta", " None ": None, "nan": None, "NaN": "NaN", "": None}),
+        (clean, {" a b ": "a b", "\ta": "\ta", "NaN": "NaN"}),
+        (clean, dict.fromkeys([" None ", "nan", "", None])),
         (label, {" negociação ": "NEGOCIAÇÃO", "None": None, None: None}),
         (digits, {"012.3-4": "01234", "sem": None, "١٢": None}),
         (tax_id, {"123.456.789-01": "12345678901", "111.111.111-11": None, "123": None}),

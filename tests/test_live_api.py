@@ -104,8 +104,12 @@ def test_only_failed_requests_are_retried_and_reading_never_calls_again(spark, l
     assert tuples(replayed, "parameter_key", "body") == tuples(outcomes, "parameter_key", "body")
 
 
-@pytest.mark.parametrize(("endpoint", "method", "timeout"), [("post", "POST", 7), ("get", "GET", 180)])
-def test_credentials_go_out_but_into_no_row_or_plan(spark, run, notes, capsys, endpoint, method, timeout):
+@pytest.mark.parametrize(
+    ("endpoint", "method", "timeout"), [("post", "POST", 7), ("get", "GET", 180)]
+)
+def test_credentials_go_out_but_into_no_row_or_plan(
+    spark, run, notes, capsys, endpoint, method, timeout
+):
     api = live_api(notes, sleep=pytest.fail)
     replies = api.call(requests(spark, {"a": 0}, endpoint), RetryPolicy(), run)
     ((_, *call, headers, waited),) = calls_of(notes, "a")

@@ -15,7 +15,7 @@ from tests.support.rows import CLOCK, evaluate, tuples
 
 
 def customers(spark, rows):
-    bronze = [(id_, "env", name, tax, None, None, None, CLOCK, "clientes") for id_, name, tax in rows]
+    bronze = [(row[0], "env", *row[1:], None, None, None, CLOCK, "clientes") for row in rows]
     return spark.createDataFrame(arrow_table("bronze_customers", bronze))
 
 
@@ -83,7 +83,8 @@ def test_duplicates_are_found_by_name_when_their_tax_ids_are_hidden(spark, expor
     bronze = Export(spark, export_folder("sf0.1"))["bronze_customers"]
     current = CUSTOMERS.newest(bronze).where(tax_id("cpf_cnpj").isNotNull())
     truth = dict(tuples(propose_matches(current), "id", "match_id"))
-    is_hidden = F.col("id").isin(list(truth)) | (F.crc32("id") % 5 == 0) & ~F.col("id").isin(*truth.values())
+    is_decoy = (F.crc32("id") % 5 == 0) & ~F.col("id").isin(*truth.values())
+    is_hidden = F.col("id").isin(*truth) | is_decoy
     masked = current.withColumn("cpf_cnpj", F.when(~is_hidden, F.col("cpf_cnpj")))
     proposed = dict(tuples(propose_matches(masked), "id", "match_id"))
     correct = len(proposed.items() & truth.items())

@@ -49,7 +49,8 @@ def test_leads_are_ranked_well(spark, export_folder):
 def test_the_forecast_beats_a_flat_one(spark, export_folder):
     folder = export_folder("sf0.1")
     forecast = revenue_forecast(spark, folder)
-    daily = tuples(forecast.groupBy("data_ref").agg(F.sum("actual").cast("double"), F.sum("forecast")))
+    totals = [F.sum("actual").cast("double"), F.sum("forecast")]
+    daily = tuples(forecast.groupBy("data_ref").agg(*totals))
     recent = sales(INVOICES.conform(Export(spark, folder)["bronze_invoices"])).where(
         F.col("empresa").isNotNull() & F.col("data_fatura").between("2025-05-05", "2025-06-01")
     )
@@ -82,7 +83,8 @@ def test_lead_scores_ignore_the_later_rows_of_scored_leads(spark, export_folder)
 def test_the_forecast_ignores_the_sales_that_it_predicts(spark, export_folder):
     invoices = INVOICES.conform(Export(spark, export_folder("sf0.001"))["bronze_invoices"])
     seen = forecast_revenue(invoices, FORECAST_START, 28)
-    blind = forecast_revenue(invoices.where(F.col("data_fatura") < FORECAST_START), FORECAST_START, 28)
+    past = invoices.where(F.col("data_fatura") < FORECAST_START)
+    blind = forecast_revenue(past, FORECAST_START, 28)
     assert values(seen, "forecast") == pytest.approx(values(blind, "forecast"))
 
     actual = defaultdict(int)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallylake.operators import components
-from tallylake.operators.dedupe import current, earliest, keep_first_copy
+from tallylake.operators.dedupe import current, keep_first_copy
 from tallylake.operators.hierarchy import ancestor_chains
 from tallylake.operators.history import slowly_changing
 from tallylake.operators.schemas import SchemaConflict, fit_to_stored, with_distinct_names
@@ -28,8 +28,8 @@ from tallylake.operators.sequences import (
 )
 from tallylake.operators.skew import find_hot_keys, lookup
 from tallylake.operators.tabulate import stacked
-from tallylake.session import small_table
-from tests.support.rows import at, physical_plan, settings, tuples
+from tallylake.session import changed_settings, small_table
+from tests.support.rows import at, physical_plan, tuples, values
 
 UNMERGED_PARTITIONS = {
     "spark.sql.adaptive.enabled": "false",
@@ -49,9 +49,10 @@ def largest_partition_share(rows):
     return max(sizes) / sum(sizes)
 
 
-def test_first_and_current_rows(spark):
-    rows = small_table(spark, [(None, 2, "b"), (None, 1, None), (7, 3, "c")], "k int, n int, v string")
-    assert tuples(earliest(rows, ["k"], ["n"])) == [(None, 1, None), (7, 3, "c")]
+def test_the_first_copy_keeps_its_own_values(spark):
+    rows = small_table(
+        spark, [(None, 2, "b"), (None, 1, None), (7, 3, "c")], "k int, n int, v string"
+    )
     assert tuples(keep_first_copy(rows, ["k"], "n")) == [(None, 1, None, 2), (7, 3, "c", 1)]
 
 
@@ -75,7 +76,8 @@ def test_batches_are_stacked_by_column_name(spark):
 
 def test_only_keys_with_a_large_share_are_hot(spark):
     rows = small_table(spark, skewed_rows(), "k int, n bigint, v int")
-    assert tuples(rows.where(find_hot_keys(rows, ["k"]).matches(["k"])).select("k").distinct()) == [(0,)]
+    hot_rows = rows.where(find_hot_keys(rows, ["k"]).matches(["k"]))
+    assert set(tuples(hot_rows, "k")) == {(0,)}
     assert not find_hot_keys(rows, ["n"])
     assert not find_hot_keys(rows.limit(0), ["k"])
 
@@ -86,7 +88,7 @@ def test_lookup_equals_a_left_join_and_spreads_the_hot_key(spark, hot_key):
     names = {key: f"name {key}" for key in range(0, 400)}
     facts = small_table(spark, rows, "k bigint, n bigint")
     dimension = small_table(spark, [*names.items(), (None, "no match")], "k int, name string")
-    with settings(spark, {**UNMERGED_PARTITIONS, "spark.sql.shuffle.partitions": "16"}):
+    with changed_settings(spark, {**UNMERGED_PARTITIONS, "spark.sql.shuffle.partitions": "16"}):
         joined = lookup(facts, dimension, ["k"], spread_by=["n"])
         assert Counter(tuples(joined)) == Counter((key, n, names.get(key)) for key, n in rows)
         assert largest_partition_share(joined) < 0.15
@@ -164,10 +166,11 @@ def test_connected_components_of_a_chain_a_star_and_a_random_graph(spark, change
         large |= small
         groups.update(dict.fromkeys(small, large))
 
-    with settings(spark, changed):
+    with changed_settings(spark, changed):
         labels = components.connected_components(small_table(spark, edges, "a bigint, b bigint"))
-        found = tuples(labels.groupBy("root").agg(F.sort_array(F.collect_list("node")).alias("all")), "all")
-    assert [nodes for (nodes,) in found] == sorted(map(sorted, set(map(frozenset, groups.values()))))
+        found = labels.groupBy("root").agg(F.sort_array(F.collect_list("node")).alias("nodes"))
+    expected = [sorted(group) for node, group in groups.items() if node == min(group)]
+    assert values(found, "nodes") == sorted(expected)
 
 
 @pytest.mark.parametrize(

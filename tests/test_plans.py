@@ -47,7 +47,8 @@ def test_whole_weeks_cover_a_range_with_less_than_a_week_to_spare(start, length)
 
 def test_each_grain_has_its_keys(companies):
     assert keys(companies, LEAP, "pedidos") == ["20240228", "20240229", "20240301"]
-    assert keys(companies, LEAP, "saldos") == ["0001_202402", "0001_202403", "0_2_202402", "0_2_202403"]
+    months = ["0001_202402", "0001_202403", "0_2_202402", "0_2_202403"]
+    assert keys(companies, LEAP, "saldos") == months
     assert len(keys(companies, LEAP, "faturas")) == 6
     assert keys(companies, LEAP, "fornecedores") == ["todos"]
 
@@ -75,7 +76,8 @@ def test_weekly_slices_mix_with_daily_ones(companies):
 
 
 def test_a_plan_needs_no_join(companies, capsys):
-    assert "Join" not in physical_plan(plan_requests(companies, LEAP, INCREMENTAL_ENDPOINTS), capsys)
+    plan = plan_requests(companies, LEAP, INCREMENTAL_ENDPOINTS)
+    assert "Join" not in physical_plan(plan, capsys)
 
 
 def test_a_missing_company_table_counts_as_empty(spark, tmp_path):

@@ -5,8 +5,8 @@ from __future__ import annotations
 import pytest
 
 from tallylake.queries.catalog import all_queries, all_statements
+from tallylake.session import changed_settings
 from tests.support.compare import difference, sql_rows
-from tests.support.rows import settings
 
 QUERIES, STATEMENTS = all_queries(), all_statements()
 EXACT = [name for name in QUERIES if name in STATEMENTS]
@@ -19,6 +19,7 @@ SKEW_AWARE = [
     "consolidate_customers_by_tax_id",
     "customer_snapshot_diff",
     "gold_opportunity_funnel",
+    "gold_product_ranking",
     "invoice_customer_as_of",
     "invoice_reference_mapping",
     "lead_identity_clusters",
@@ -56,11 +57,11 @@ def test_result(spark, export_folder, export, name):
 
 @pytest.mark.parametrize("name", SKEW_AWARE)
 def test_result_with_hot_keys_and_no_broadcast(spark, export_folder, name):
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert_matches(spark, name, export_folder("skewed"))
 
 
 @pytest.mark.parametrize("name", CALENDAR_BOUND)
 def test_result_in_another_time_zone(spark, export_folder, name):
-    with settings(spark, {"spark.sql.session.timeZone": "America/St_Johns"}):
+    with changed_settings(spark, {"spark.sql.session.timeZone": "America/St_Johns"}):
         assert_matches(spark, name, export_folder("awkward"))

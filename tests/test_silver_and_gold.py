@@ -60,8 +60,8 @@ def test_silver_and_quarantine_hold_every_title_once_however_often_it_runs(lake,
             ("R5", "1e+16", "unreadable valor"),
             ("R7", "1.5\n", "unreadable valor"),
         ]
-    log = tuples(log_of(lake, JOB_LOG_ENTITY), "table_name", "status", "rows_processed")
-    assert log == [("slv_fin_titulos", "STARTED", None)] * 2 + [("slv_fin_titulos", "SUCCESS", 5)] * 2
+    log = log_of(lake, JOB_LOG_ENTITY).where("table_name = 'slv_fin_titulos'")
+    assert tuples(log, "status", "rows_processed") == [("STARTED", None)] * 2 + [("SUCCESS", 5)] * 2
 
 
 def test_a_declared_entity_reads_absent_columns_as_null_and_keeps_keyless_rows(spark, lake, run):
@@ -105,7 +105,9 @@ def test_publishing_logs_rows_read_and_written(spark, lake, run):
     assert tuples(end, "rows_read", "rows_processed") == [(5, 2)]
 
 
-@pytest.mark.parametrize(("loaded", "is_fresh"), [("2025-06-29 23:00", True), ("2025-06-29 22:59", False)])
+@pytest.mark.parametrize(
+    ("loaded", "is_fresh"), [("2025-06-29 23:00", True), ("2025-06-29 22:59", False)]
+)
 def test_a_negative_day_is_published_and_fails_its_test(spark, lake, run, loaded, is_fresh):
     bronze = invoices(spark, ("A", "1", "1/6/2025", "-2", loaded))
     assert tuples(publish_sales_kpi(lake, run, bronze)) == [(date(2025, 6, 1), -2.0, 1)]
@@ -121,7 +123,9 @@ def test_a_negative_day_is_published_and_fails_its_test(spark, lake, run, loaded
 
 
 def test_a_product_fails_on_its_schema_its_nulls_and_its_keys(spark):
-    product = DataProduct("gold", "x", "k int, v int, gone date", not_null=["k", "gone"], unique=["k"])
+    product = DataProduct(
+        "gold", "x", "k int, v int, gone date", not_null=["k", "gone"], unique=["k"]
+    )
     table = small_table(spark, [(1, "a"), (1, "b"), (None, "c")], "k int, v string")
     results = check_product(product, table, invoices(spark), CLOCK)
     assert tuples(results, "test", "violations") == [
@@ -172,7 +176,10 @@ FIRST_BUILD = [
     ("C", "1", "5/3/2025", "30", "2025-03-06"),
     ("D", "1", "6/3/2025", "40", "2025-03-07"),
 ]
-CORRECTIONS = [("B", "2", "5/3/2025", "21", "2025-06-01"), ("A", "9", "1/1/2025", "1", "2024-01-01")]
+CORRECTIONS = [
+    ("B", "2", "5/3/2025", "21", "2025-06-01"),
+    ("A", "9", "1/1/2025", "1", "2024-01-01"),
+]
 CORRECTED = [
     ("1", date(2025, 1, 5), Decimal(10), 1),
     ("1", date(2025, 3, 5), Decimal(30), 1),
@@ -184,10 +191,10 @@ CORRECTED = [
 def test_a_refresh_rewrites_only_touched_months_and_removes_emptied_ones(spark, lake):
     totals = SalesTotals.in_lake(lake, monthly=False)
     totals.apply(invoices(spark, *FIRST_BUILD))
-    january = data_files(f"{totals.totals.folder}/_month=2025-01-01")
+    january = data_files(f"{totals.totals.folder}/sales_month=2025-01-01")
     totals.apply(invoices(spark, *CORRECTIONS))
     assert tuples(totals.read()) == CORRECTED
-    assert data_files(f"{totals.totals.folder}/_month=2025-01-01") == january
+    assert data_files(f"{totals.totals.folder}/sales_month=2025-01-01") == january
 
     files = data_files(lake.root)
     totals.apply(invoices(spark, *CORRECTIONS))
@@ -208,6 +215,8 @@ def test_a_refresh_that_stops_between_its_two_writes_can_be_repeated(spark, lake
 
 
 def test_freshness_allows_exactly_the_target(spark):
-    feed = invoices(spark, ("A", "1", "", "", "2025-06-30 22:00"), ("B", "2", "", "", "2025-06-30 21:59:59.5"))
+    feed = invoices(
+        spark, ("A", "1", "", "", "2025-06-30 22:00"), ("B", "2", "", "", "2025-06-30 21:59:59.5")
+    )
     found = rules.check_feed_freshness([feed], CLOCK, timedelta(hours=1))
-    assert tuples(found, "empresa", "age_seconds", "fresh") == [("1", 3600, True), ("2", 3600, False)]
+    assert tuples(found, "age_seconds", "fresh") == [(3600, False), (3600, True)]

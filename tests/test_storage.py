@@ -16,6 +16,8 @@ from tallylake.storage.lakehouse import table_name
 from tallylake.storage.logs import JOB_LOG_ENTITY, logged
 from tests.support.rows import at, data_files, failing, replies, tuples, values
 
+SLICE_SCHEMA = "environment string, endpoint string, parameter_key string"
+
 
 @pytest.fixture
 def table(lake):
@@ -38,7 +40,7 @@ def test_names_follow_the_layer_whatever_its_case(lake):
 
 def test_setup_makes_a_database_per_layer_and_can_be_repeated(spark, lake, run, rows):
     lake.setup()
-    slices = rows(("a", "e", "k"), schema="environment string, endpoint string, parameter_key string")
+    slices = rows(("a", "e", "k"), schema=SLICE_SCHEMA)
     lake.ledger().close(slices, run)
     lake.setup()
     assert tuples(lake.ledger().entries()) == [("a", "e", "k", "k", run.clock, run.clock)]
@@ -46,6 +48,16 @@ def test_setup_makes_a_database_per_layer_and_can_be_repeated(spark, lake, run,
         assert spark.catalog.getDatabase(lake.database(layer)).locationUri.endswith(f"lake/{layer}")
 
 
+def test_a_slice_is_looked_up_by_its_newest_entry(lake, run, rows):
+    ledger, key = lake.ledger(), "it's"
+    slices = rows(("a", "e", key), schema=SLICE_SCHEMA)
+    assert ledger.last_value("a", "e", key) is None
+    ledger.close(slices, run)
+    assert (ledger.last_value("a", "e", key), ledger.last_value("a", "other", key)) == (key, None)
+    ledger.reopen(ledger.entries(), run)
+    assert ledger.last_value("a", "e", key) is None
+
+
 @pytest.mark.parametrize("file_format", ["parquet", "orc"])
 def test_appends_align_by_name_and_add_columns(table, rows, file_format):
     table = replace(table, format=file_format)
@@ -133,7 +145,8 @@ def test_the_job_log_gets_a_start_and_an_end_even_on_failure(lake, run):
         raise RuntimeError("é" * 5000)
     log = lake.table("forge", JOB_LOG_ENTITY).read()
     has_ended = F.col("finished_at") >= F.col("started_at")
-    assert tuples(log, "job_name", "status", "rows_processed", F.length("error_message"), has_ended) == [
+    message_length = F.length("error_message")
+    assert tuples(log, "job_name", "status", "rows_processed", message_length, has_ended) == [
         ("bad", "ERROR", None, 4000, True),
         ("bad", "STARTED", None, 0, None),
         ("good", "STARTED", None, 0, None),
@@ -157,8 +170,8 @@ def test_the_archive_keeps_each_body_once_and_unchanged(spark, lake, run):
 def test_retention_counts_calendar_months(spark, run):
     days = {1: at("2024-12-27"), 2: at("2024-12-28"), 3: at("2024-12-31")}
     moments = small_table(spark, days.items(), "reply_id bigint, fetched_at timestamp")
-    calls = replies(spark, [("env", "e", "", 200, "é")] * 3).drop("fetched_at").join(moments, "reply_id")
-    report = retention_report(as_payloads(calls, run), date(2025, 2, 28))
+    calls = replies(spark, [("env", "e", "", 200, "é")] * 3).drop("fetched_at")
+    report = retention_report(as_payloads(calls.join(moments, "reply_id"), run), date(2025, 2, 28))
     assert tuples(report, "expires_on", "expired", "body_bytes") == [
         (date(2025, 2, 27), True, 2),
         (date(2025, 2, 28), False, 2),

@@ -22,7 +22,7 @@ NOON = at("2025-06-01 12:00")
 
 @pytest.fixture
 def inbox(spark, lake):
-    return Inbox(spark, lake.files("inbox"), REPLY_SCHEMA)
+    return Inbox(spark, lake.files("inbox"))
 
 
 def failures(spark, *minutes):
@@ -30,15 +30,17 @@ def failures(spark, *minutes):
     return small_table(spark, rows, REPLY_SCHEMA).coalesce(1)
 
 
-def test_a_replay_delivers_every_row_once_in_several_batches(spark, lake):
+def test_a_replay_delivers_every_row_once_in_several_batches(spark, lake, inbox):
     sizes = []
 
-    def job(rows):
-        writer = rows.writeStream.option("checkpointLocation", lake.files("progress"))
-        return [writer.foreachBatch(lambda batch, _: sizes.append(batch.count()))]
+    class Counting:
+        schema = "id bigint"
 
-    history = spark.range(300)
-    Inbox(spark, lake.files("inbox"), history.schema).replay(history, job)
+        def __call__(self, rows):
+            writer = rows.writeStream.option("checkpointLocation", lake.files("progress"))
+            return [writer.foreachBatch(lambda batch, _: sizes.append(batch.count()))]
+
+    inbox.replay(spark.range(300), Counting())
     assert sum(sizes) == 300 and len(sizes) >= 3
 
 
@@ -55,7 +57,8 @@ def test_replies_reach_bronze_or_quarantine_once_across_restarts(spark, lake, in
     for part in ("reply_id <= 2", "reply_id > 2", "false"):
         inbox.deliver(calls.where(part))
         inbox.drain(TitleIngestion(lake))
-    assert tuples(TitleIngestion(lake).read(), "reply_id", "record_pos", "titulo", "_other_fields") == [
+    bronze = TitleIngestion(lake).read()
+    assert tuples(bronze, "reply_id", "record_pos", "titulo", "_other_fields") == [
         (1, 0, "A", [("Nova", "1")]),
         (4, 0, "B", []),
         (4, 1, "B", []),
@@ -64,7 +67,7 @@ def test_replies_reach_bronze_or_quarantine_once_across_restarts(spark, lake, in
     assert tuples(quarantine, "reply_id", "body", "error") == [(2, "down", "http")]
 
 
-def test_a_batch_that_was_stored_but_not_committed_is_not_counted_twice(spark, lake, inbox, monkeypatch):
+def test_a_stored_but_uncommitted_batch_is_not_counted_twice(spark, lake, inbox, monkeypatch):
     inbox.deliver(failures(spark, 0, 1))
     inbox.drain(EndpointErrors(lake))
     inbox.deliver(failures(spark, 2, 60))
@@ -78,7 +81,8 @@ def test_a_batch_that_was_stored_but_not_committed_is_not_counted_twice(spark, l
         patched.setattr(Mirror, "merge", merge_and_stop)
         inbox.drain(EndpointErrors(lake))
     inbox.drain(EndpointErrors(lake))
-    assert tuples(EndpointErrors(lake).read(), F.hour("window_start"), "timeouts") == [(12, 3), (13, 1)]
+    hourly = EndpointErrors(lake).read()
+    assert tuples(hourly, F.hour("window_start"), "timeouts") == [(12, 3), (13, 1)]
 
 
 def test_a_late_failure_joins_two_bursts(spark, lake, inbox):
@@ -92,10 +96,9 @@ def test_a_late_failure_joins_two_bursts(spark, lake, inbox):
 
 
 def deliver_one_by_one(spark, lake, job, table, rows):
+    inbox = Inbox(spark, lake.files("inbox"))
     for row in rows:
-        batch = spark.createDataFrame(arrow_table(table, [row]))
-        inbox = Inbox(spark, lake.files("inbox"), batch.schema)
-        inbox.deliver(batch)
+        inbox.deliver(spark.createDataFrame(arrow_table(table, [row])))
         inbox.drain(job)
         yield
 
