@@ -34,11 +34,6 @@ def seconds_between(start: Column | str, end: Column | str) -> Column:
     return micros_between(start, end) / MICROSECONDS_PER_SECOND
 
 
-def month_number(day: Column | str) -> Column:
-    """A date's month, counted from the year 0, so that neighbouring months differ by one."""
-    return F.year(day) * 12 + F.month(day) - 1
-
-
 def iso_week_key(day: Column | str) -> Column:
     """A date's ISO week, such as ``2025-W19``."""
     return F.format_string("%d-W%02d", F.extract(F.lit("YEAROFWEEK"), day), F.weekofyear(day))

@@ -7,7 +7,6 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallylake.functions.dates import month_number
 from tallylake.functions.text import TOTAL_TYPE, or_blank, total
 
 POSITION_ENTITY = "posicao_financeira"
@@ -89,23 +88,24 @@ def month_end_receivables(titles: DataFrame, first: date, last: date) -> DataFra
     A title is open from its issue until any payment. Titles are summed per span of months before
     the spans are spread over their months, so few rows are multiplied.
     """
+    opens = F.greatest("data_emissao", F.lit(first))
+    closes = F.least(F.add_months("data_pagamento", -1), F.lit(last))
     spans = (
         receivables(titles)
         .dropna(subset=["valor", "data_emissao"])
         .groupBy(
             or_blank("empresa").alias("empresa"),
-            F.greatest(month_number("data_emissao"), month_number(F.lit(first))).alias("opens"),
-            F.least(month_number("data_pagamento") - 1, month_number(F.lit(last))).alias("closes"),
-            month_number(F.date_add("data_vencimento", 1)).alias("overdue_from"),
+            F.trunc(opens, "month").alias("opens"),
+            F.trunc(closes, "month").alias("closes"),
+            F.trunc(F.date_add("data_vencimento", 1), "month").alias("overdue_from"),
         )
         .agg(F.count("*").alias("titles"), F.sum("valor").alias("amount"))
-        .where(F.col("opens") <= F.col("closes"))
     )
+    months = F.sequence("opens", "closes", F.expr("INTERVAL 1 MONTH"))
     month = F.col("month")
-    month_end = F.last_day(F.make_date(F.floor(month / 12), month % 12 + 1, F.lit(1)))
     return (
-        spans.withColumn("month", F.explode(F.sequence("opens", "closes")))
-        .groupBy("empresa", month_end.alias("month_end"))
+        spans.withColumn("month", F.explode(F.when(F.col("opens") <= F.col("closes"), months)))
+        .groupBy("empresa", F.last_day(month).alias("month_end"))
         .agg(
             F.sum("titles").alias("open_titles"),
             total("amount").alias("open_amount"),

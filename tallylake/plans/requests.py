@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
@@ -46,9 +47,13 @@ def plan_requests(
     # Each company becomes hundreds of rows, so spread them before Spark judges them to be few.
     tasks = companies.sparkSession.sparkContext.defaultParallelism
     spread = companies.select("environment", "codigo").repartition(tasks, "environment", "codigo")
+    # Endpoints that share a slicer share its work.
+    sharing = defaultdict(list)
+    for endpoint, slicer in slicers.items():
+        sharing[id(slicer)].append(endpoint)
     plan = stacked(
-        slicer(spread, days).withColumn("endpoint", F.lit(endpoint))
-        for endpoint, slicer in slicers.items()
+        slicers[endpoints[0]](spread, days).withColumn("endpoint", F.explode(F.lit(endpoints)))
+        for endpoints in sharing.values()
     )
     if "slice_key" not in plan.columns:
         return plan

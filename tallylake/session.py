@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -30,6 +31,8 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_SETTINGS_LOCK = threading.RLock()
+
 
 def build_session(
     settings: Mapping[str, str] | None = None, *, metastore: bool = False
@@ -44,15 +47,19 @@ def build_session(
 
 @contextmanager
 def changed_settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
-    """Change runtime settings of the session, and put the old values back afterwards."""
-    before = {key: spark.conf.get(key) for key in changes}
-    try:
-        for key, value in changes.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.set(key, value)
+    """Change runtime settings of the session, and put the old values back afterwards.
+
+    Threads take turns, since one would otherwise put back what another has changed.
+    """
+    with _SETTINGS_LOCK:
+        before = {key: spark.conf.get(key) for key in changes}
+        try:
+            for key, value in changes.items():
+                spark.conf.set(key, value)
+            yield
+        finally:
+            for key, value in before.items():
+                spark.conf.set(key, value)
 
 
 def shared_folder(spark: SparkSession, label: str) -> str:

@@ -146,17 +146,18 @@ class Table:
         return counted.get["rows"]
 
     def _insert(self, rows: DataFrame, partition_by: Sequence[str], *, overwrite: bool) -> int:
-        if not self.exists():
-            self.create(rows.schema, partition_by)
-        stored = self._widened_for(rows.schema)
-        brought = {name.lower() for name in rows.columns}
-        aligned = rows.select(
-            [
+        if self.exists():
+            brought = {name.lower() for name in rows.columns}
+            columns = [
                 quoted(f.name) if f.name.lower() in brought else F.lit(None).cast(f.dataType)
-                for f in stored
+                for f in self._widened_for(rows.schema)
             ]
-        )
-        writer, counted = counting_writer(aligned)
+        else:
+            self.create(rows.schema, partition_by)
+            # The catalog puts partition columns last, and an insert goes by position.
+            others = [name for name in rows.columns if name not in partition_by]
+            columns = [quoted(name) for name in [*others, *partition_by]]
+        writer, counted = counting_writer(rows.select(columns))
         writer.insertInto(self.qualified_name, overwrite)
         return counted.get["rows"]
 

@@ -1,5 +1,5 @@
 """Structured Streaming jobs. Each returns writers that are ready to start with any trigger.
 
-None of them sets a watermark: their results do not depend on arrival order or batch boundaries,
-and no row is dropped as late.
+By default none of them sets a watermark: their results do not depend on arrival order or batch
+boundaries, and no row is dropped as late.
 """

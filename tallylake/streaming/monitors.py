@@ -1,7 +1,8 @@
 """Streams that watch the API and the jobs.
 
 Each keeps one aggregation in Spark's state store, where rows are combined before the shuffle, and
-mirrors the groups that change to a table of the forge layer.
+mirrors the groups that change to a table of the forge layer. Setting a job's ``late_after`` bounds
+its state: older periods then leave the state, not the table, and rows for them are ignored.
 """
 
 from __future__ import annotations
@@ -32,6 +33,7 @@ class EndpointErrors:
     """Calls, timeouts and errors per endpoint and hour."""
 
     lake: Lakehouse
+    late_after: timedelta | None = None
     schema = REPLY_SCHEMA
 
     @property
@@ -41,8 +43,8 @@ class EndpointErrors:
     def __call__(self, replies: DataFrame) -> list[DataStreamWriter]:
         error = F.col("error")
         hourly = (
-            with_verdict(replies)
-            .groupBy("endpoint", F.window("fetched_at", "1 hour")["start"].alias("window_start"))
+            with_verdict(_watermarked(replies, self.late_after))
+            .groupBy("endpoint", F.window("fetched_at", "1 hour").alias("window_start"))
             .agg(
                 F.count("*").alias("calls"),
                 F.count_if(error == "timeout").alias("timeouts"),
@@ -50,6 +52,7 @@ class EndpointErrors:
                 F.count_if(error.isin("not_json", "rejected")).alias("bad_bodies"),
                 F.max("elapsed_ms").alias("max_elapsed_ms"),
             )
+            .withColumn("window_start", F.col("window_start.start"))
         )
         return [upsert_into(self.lake, self.mirror, hourly)]
 
@@ -67,6 +70,7 @@ class Outages:
     """
 
     lake: Lakehouse
+    late_after: timedelta | None = None
     schema = "environment string, fetched_at timestamp, http_status int"
 
     @property
@@ -75,9 +79,10 @@ class Outages:
 
     def __call__(self, replies: DataFrame) -> list[DataStreamWriter]:
         status = F.col("http_status")
-        slot = F.window("fetched_at", f"{OUTAGE_GAP_SECONDS} seconds")["start"]
+        slot = F.window("fetched_at", f"{OUTAGE_GAP_SECONDS} seconds")
         slots = (
-            replies.where(status.isNull() | (status >= 500))
+            _watermarked(replies, self.late_after)
+            .where(status.isNull() | (status >= 500))
             .groupBy("environment", slot.alias("slot"))
             .agg(
                 F.min("fetched_at").alias("first_failure"),
@@ -85,6 +90,7 @@ class Outages:
                 F.count("*").alias("failures"),
                 F.count_if(status.isNull()).alias("timeouts"),
             )
+            .withColumn("slot", F.col("slot.start"))
         )
         return [upsert_into(self.lake, self.mirror, slots)]
 
@@ -158,3 +164,9 @@ class TaskStatus:
                 F.max("start_logged").alias("start_logged"),
             )
         )
+
+
+def _watermarked(replies: DataFrame, late_after: timedelta | None) -> DataFrame:
+    if late_after is None:
+        return replies
+    return replies.withWatermark("fetched_at", f"{late_after.total_seconds():.0f} seconds")

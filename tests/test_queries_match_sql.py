@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tallylake.queries.catalog import all_queries, all_statements
@@ -10,6 +12,7 @@ from tests.support.compare import difference, sql_rows
 
 QUERIES, STATEMENTS = all_queries(), all_statements()
 EXACT = [name for name in QUERIES if name in STATEMENTS]
+SIDE_BY_SIDE = 4
 
 # The queries that treat hot keys apart, and those that cut time into UTC days, weeks or hours.
 SKEW_AWARE = [
@@ -42,7 +45,8 @@ CALENDAR_BOUND = [
 
 def pytest_generate_tests(metafunc):
     if "export" in metafunc.fixturenames:
-        metafunc.parametrize("export", metafunc.config.getoption("--exports").split(","))
+        exports = metafunc.config.getoption("--exports").split(",")
+        metafunc.parametrize("export", exports, scope="module")
 
 
 def assert_matches(spark, name, folder):
@@ -50,9 +54,23 @@ def assert_matches(spark, name, folder):
     assert difference(name, found, sql_rows(folder, STATEMENTS[name])) == ""
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, export_folder, export):
+    """The selected comparisons on one export, run side by side since each leaves cores idle."""
+    folder = export_folder(export)
+    cases = [item.callspec.params for item in request.session.items if is_comparison(item)]
+    names = [case["name"] for case in cases if case["export"] == export]
+    with ThreadPoolExecutor(SIDE_BY_SIDE) as pool:
+        return {name: pool.submit(assert_matches, spark, name, folder) for name in names}
+
+
+def is_comparison(item):
+    return "comparisons" in item.fixturenames
+
+
 @pytest.mark.parametrize("name", EXACT)
-def test_result(spark, export_folder, export, name):
-    assert_matches(spark, name, export_folder(export))
+def test_result(comparisons, name):
+    comparisons[name].result()
 
 
 @pytest.mark.parametrize("name", SKEW_AWARE)

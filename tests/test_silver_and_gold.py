@@ -204,6 +204,13 @@ def test_a_refresh_rewrites_only_touched_months_and_removes_emptied_ones(spark,
     assert values(totals.read().where(F.month("data_ref") == 2), "empresa") == ["3"]
 
 
+def test_withdrawing_the_only_sale_empties_the_table(spark, lake):
+    totals = SalesTotals.in_lake(lake, monthly=True)
+    totals.apply(invoices(spark, FIRST_BUILD[0]))
+    totals.apply(invoices(spark, ("A", "1", "5/1/2025", "n/d", "2025-06-01")))
+    assert totals.read().isEmpty()
+
+
 def test_a_refresh_that_stops_between_its_two_writes_can_be_repeated(spark, lake, monkeypatch):
     totals = SalesTotals.in_lake(lake, monthly=False)
     totals.apply(invoices(spark, *FIRST_BUILD))

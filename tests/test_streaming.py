@@ -85,6 +85,15 @@ def test_a_stored_but_uncommitted_batch_is_not_counted_twice(spark, lake, inbox,
     assert tuples(hourly, F.hour("window_start"), "timeouts") == [(12, 3), (13, 1)]
 
 
+@pytest.mark.parametrize(("late_after", "calls"), [(None, 2), (timedelta(hours=2), 1)])
+def test_a_very_late_row_counts_unless_a_limit_is_set(spark, lake, inbox, late_after, calls):
+    job = EndpointErrors(lake, late_after)
+    for minutes in ([0, 600], [610], [1]):
+        inbox.deliver(failures(spark, *minutes))
+        inbox.drain(job)
+    assert tuples(job.read(), F.hour("window_start"), "calls") == [(12, calls), (22, 2)]
+
+
 def test_a_late_failure_joins_two_bursts(spark, lake, inbox):
     inbox.deliver(failures(spark, 0, 0, 5, 25, 26, 36.001))
     inbox.drain(Outages(lake))
