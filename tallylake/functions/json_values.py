@@ -15,7 +15,10 @@ _END_MARK = "end-of-text-5f0c9b1e"
 # How each kind of value but a number begins.
 _KINDS = {"[": "array", "t": "boolean", "f": "boolean", "n": "null", "{": "object", '"': "string"}
 _EMPTY_SCALARS = ("null", "false", "0", '""')
-_HAS_EXPONENT = "[0-9][eE][-+0-9]"
+
+# Spark would spell a number with an exponent as a Java double, so such numbers are written out
+# before parsing. The first pattern spares nearly all texts that work.
+_MAY_HAVE_EXPONENT = r"[:,\[]\s*+-?[0-9.]++[eE]"
 _TOKEN = r'(?s)"(?:[^"\\]++|\\.)*+"|[-0-9][-+.0-9eE]*+|[^-"0-9]++|.'
 _EXPONENT_NUMBER = r"\A-?(0|[1-9][0-9]*)(\.[0-9]+)?[eE][-+]?0*[0-3]?[0-9]\z"
 _PLAIN_DIGITS = "0.0" + "#" * 60
@@ -106,12 +109,11 @@ def with_parsed_json(
     With ``plain_numbers``, ``1e3`` later reads as the text ``1000``. That costs one more scan of
     the text, which only callers that take text out of numbers need to pay.
     """
-    if plain_numbers:
-        text = _without_exponents(text)
-    marked = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
+    marked = F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]'))
+    variant = F.try_parse_json(_without_exponents(marked) if plain_numbers else marked)
     # Catalyst copies a projected expression into every filter on it, but not a generator.
     # Exploding a one-element array therefore parses each text once, whatever follows.
-    parsed = rows.withColumn(name, F.explode(F.array(marked)))
+    parsed = rows.withColumn(name, F.explode(F.array(variant)))
     is_strict = F.try_variant_get(name, "$[1]", "string") == _END_MARK
     return parsed.withColumn(name, F.when(is_strict, F.col(name)))
 
@@ -130,4 +132,4 @@ def _without_exponents(text: Column) -> Column:
 
     tokens = F.regexp_extract_all(text, F.lit(_TOKEN), 0)
     rewritten = F.array_join(F.transform(tokens, written_out), "")
-    return F.when(text.rlike(_HAS_EXPONENT), rewritten).otherwise(text)
+    return F.when(text.rlike(_MAY_HAVE_EXPONENT), rewritten).otherwise(text)

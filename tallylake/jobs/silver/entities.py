@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import partial, reduce
+from functools import reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
@@ -16,7 +16,6 @@ from tallylake.operators.dedupe import current
 from tallylake.operators.tabulate import with_text_columns
 from tallylake.plans.endpoints import RECEIVABLES
 from tallylake.run import Run
-from tallylake.session import concurrently
 from tallylake.sources.folders import Tables
 from tallylake.storage.lakehouse import Lakehouse
 from tallylake.storage.logs import logged
@@ -77,9 +76,8 @@ class Entity:
         has_no_key = reduce(or_, [F.col(name).isNull() for name in self.keys])
         keyless = with_text_columns(bronze, self.source_columns).where(has_no_key)
         raw = F.struct(*map(quoted, dict.fromkeys([*self.source_columns, "_extracted_at"])))
-        typed = self.newest(bronze).unionByName(keyless).select(
-            *self.keys, *map(self.read, self.columns), raw.alias(RAW)
-        )
+        rows = self.newest(bronze).unionByName(keyless)
+        typed = rows.select(*self.keys, *map(self.read, self.columns), raw.alias(RAW))
         return rejecting(typed, unreadable([*self.keys, *self.required]))
 
     def conform(self, bronze: DataFrame, *names: str) -> DataFrame:
@@ -192,12 +190,9 @@ def split_and_replace(
     """
     judged.persist()
     try:
-        valid = judged.where(F.col(RAW).isNull()).drop(RAW)
         rejected = judged.where(F.col(RAW).isNotNull()).select(f"{RAW}.*")
-        writes = [
-            partial(lake.table("silver", entity).replace, finish(valid)),
-            partial(lake.table("silver", quarantine_entity(entity)).replace, rejected),
-        ]
-        return concurrently(lake.spark, writes)[0]
+        lake.table("silver", quarantine_entity(entity)).replace(rejected)
+        valid = judged.where(F.col(RAW).isNull()).drop(RAW)
+        return lake.table("silver", entity).replace(finish(valid))
     finally:
         judged.unpersist()

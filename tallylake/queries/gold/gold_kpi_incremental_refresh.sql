@@ -4,11 +4,13 @@ WITH earlier AS (
     QUALIFY row_number() OVER (PARTITION BY numero ORDER BY _extracted_at DESC) = 1
 ),
 old AS (
-    SELECT coalesce(empresa, '') AS empresa, data_fatura, sum(valor_total) AS revenue, count(*) AS size
+    SELECT coalesce(empresa, '') AS empresa, data_fatura, sum(valor_total) AS revenue,
+           count(*) AS size
     FROM earlier WHERE data_fatura IS NOT NULL AND valor_total IS NOT NULL GROUP BY ALL
 ),
 new AS (
-    SELECT coalesce(empresa, '') AS empresa, data_fatura, sum(valor_total) AS revenue, count(*) AS size
+    SELECT coalesce(empresa, '') AS empresa, data_fatura, sum(valor_total) AS revenue,
+           count(*) AS size
     FROM sales GROUP BY ALL
 )
 SELECT empresa, data_fatura AS data_ref, coalesce(new.revenue, 0)::DECIMAL(28, 2) AS receita_total,

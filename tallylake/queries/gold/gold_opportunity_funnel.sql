@@ -1,5 +1,6 @@
 WITH firsts AS (
-    SELECT id_lead, data_inicio AS began, date_trunc('month', utc_date(data_inicio))::DATE AS cohort,
+    SELECT id_lead, data_inicio AS began,
+           date_trunc('month', utc_date(data_inicio))::DATE AS cohort,
            coalesce(tipo_produto, '') AS tipo_produto
     FROM phases
     QUALIFY row_number() OVER (PARTITION BY id_lead ORDER BY data_inicio, id_fase_oportunidade) = 1

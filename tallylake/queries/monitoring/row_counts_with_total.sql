@@ -1,4 +1,5 @@
-SELECT grouping(_endpoint) = 1 AS is_total, coalesce(_endpoint, '') AS endpoint, count(*) AS row_count,
+SELECT grouping(_endpoint) = 1 AS is_total, coalesce(_endpoint, '') AS endpoint,
+       count(*) AS row_count,
        count(DISTINCT _extracted_at) AS loads, max(_extracted_at) AS last_load
 FROM (
     SELECT _endpoint, _extracted_at FROM bronze_titles

@@ -12,8 +12,9 @@ open_days AS (
     FROM closed_days
 ),
 stretches AS (
-    SELECT *, day - (row_number() OVER (PARTITION BY environment, endpoint, codigo ORDER BY day))::INT AS stretch
+    SELECT *, day - (row_number() OVER in_time)::INT AS stretch
     FROM open_days
+    WINDOW in_time AS (PARTITION BY environment, endpoint, codigo ORDER BY day)
 )
 SELECT environment, endpoint, codigo, min(day) AS gap_start, max(day) AS gap_end,
        count(*)::INT AS days, max(day) = DATE '2025-06-30' AS is_trailing

@@ -2,7 +2,8 @@ SELECT environment, endpoint, parameter_key, CASE endpoint
     WHEN 'fornecedores' THEN json_object()
     WHEN 'faturas' THEN json_object('CodigoEmpresa', codigo, 'DataFatura', day)
     WHEN 'pedidos' THEN json_object('DataEmissaoInicio', day, 'DataEmissaoFim', day)
-    WHEN 'saldos' THEN json_object('CodigoEmpresa', codigo, 'AnoMes', month, 'CodigoContaContabil', '')
+    WHEN 'saldos'
+        THEN json_object('CodigoEmpresa', codigo, 'AnoMes', month, 'CodigoContaContabil', '')
     ELSE json_object('DataVencimentoInicio', day, 'DataVencimentoFim', day)
 END::VARCHAR AS payload
 FROM (

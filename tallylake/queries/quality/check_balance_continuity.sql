@@ -11,6 +11,10 @@ WITH measured AS (
 )
 SELECT empresa, conta, anomes, 'unreadable' AS problem, NULL::DECIMAL(18, 2) AS difference
 FROM measured WHERE excess IS NULL
-UNION ALL SELECT empresa, conta, anomes, 'arithmetic', excess::DECIMAL(18, 2) FROM measured WHERE excess <> 0
-UNION ALL SELECT empresa, conta, anomes, 'gap', NULL FROM measured WHERE step > 1
-UNION ALL SELECT empresa, conta, anomes, 'carry', jump::DECIMAL(18, 2) FROM measured WHERE step = 1 AND jump <> 0
+UNION ALL
+SELECT empresa, conta, anomes, 'arithmetic', excess::DECIMAL(18, 2) FROM measured WHERE excess <> 0
+UNION ALL
+SELECT empresa, conta, anomes, 'gap', NULL FROM measured WHERE step > 1
+UNION ALL
+SELECT empresa, conta, anomes, 'carry', jump::DECIMAL(18, 2)
+FROM measured WHERE step = 1 AND jump <> 0

@@ -4,9 +4,11 @@ FROM (
            to_json(bronze_titles) AS content
     FROM bronze_titles
     UNION ALL
-    SELECT 'bronze_companies', codigo, _extracted_at, to_json(bronze_companies) FROM bronze_companies
+    SELECT 'bronze_companies', codigo, _extracted_at, to_json(bronze_companies)
+    FROM bronze_companies
     UNION ALL
-    SELECT 'invoice_statements', num_fatura, NULL, json_array(situacao, valor_fatura, data_vencimento, observacao)
+    SELECT 'invoice_statements', num_fatura, NULL,
+           json_array(situacao, valor_fatura, data_vencimento, observacao)
     FROM invoice_statements
 )
 WHERE key_value IS NOT NULL

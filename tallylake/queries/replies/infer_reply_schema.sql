@@ -1,17 +1,20 @@
 WITH RECURSIVE nodes (endpoint, path, parents, value) AS (
     SELECT endpoint, field, []::VARCHAR[], value FROM members
     UNION ALL
-    SELECT endpoint, if(json_type(nodes.value) = 'ARRAY', nodes.path || '[]', nodes.path || '/' || child.key),
+    SELECT endpoint, nodes.path || if(json_type(nodes.value) = 'ARRAY', '[]', '/' || child.key),
            list_append(parents, nodes.path), child.value
     FROM nodes, json_each(if(nodes.value = '[]', '[null]', nodes.value)) AS child
     WHERE json_type(nodes.value) IN ('ARRAY', 'OBJECT')
 ),
 kinds AS (
     SELECT endpoint, path, parents, CASE
-        WHEN json_type(value) IN ('BIGINT', 'UBIGINT') AND try_cast(value::VARCHAR AS BIGINT) IS NOT NULL
+        WHEN json_type(value) IN ('BIGINT', 'UBIGINT')
+            AND try_cast(value::VARCHAR AS BIGINT) IS NOT NULL
             THEN 'long'
         WHEN json_type(value) IN ('UBIGINT', 'DOUBLE') THEN 'double'
-        ELSE MAP {'BOOLEAN': 'boolean', 'OBJECT': 'struct', 'ARRAY': 'array', 'VARCHAR': 'string'}[json_type(value)]
+        WHEN json_type(value) = 'OBJECT' THEN 'struct'
+        WHEN json_type(value) = 'VARCHAR' THEN 'string'
+        WHEN json_type(value) <> 'NULL' THEN lower(json_type(value))
     END AS kind
     FROM nodes
 ),

@@ -7,4 +7,6 @@ SELECT reply_id, record_pos, text_at('Número') AS numero, text_at('Cliente') AS
            lambda k: k NOT IN ('Número', 'Cliente', 'Data Emissão', 'Valor.Total', 'Aprovado')
        )), ','), '') AS extra_keys
 FROM (SELECT *, text_at('Data Emissão') AS day, text_at('Valor.Total') AS value FROM records)
-WHERE reply_id IN (SELECT reply_id FROM api_replies WHERE endpoint = 'pedidos' AND http_status = 200)
+WHERE reply_id IN (
+    SELECT reply_id FROM api_replies WHERE endpoint = 'pedidos' AND http_status = 200
+)

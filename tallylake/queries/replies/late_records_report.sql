@@ -6,7 +6,8 @@ WITH refetched AS (
     HAVING count(*) > 1
 ),
 documents AS (
-    SELECT reply_id, environment, endpoint, parameter_key, clean(name) AS document, amount(text) AS value
+    SELECT reply_id, environment, endpoint, parameter_key, clean(name) AS document,
+           amount(text) AS value
     FROM (
         SELECT *, if(endpoint LIKE 'titulos%', text_at('Título'), text_at('Número')) AS name,
                if(endpoint LIKE 'titulos%', text_at('Valor'), text_at('Valor.Total')) AS text

@@ -1,6 +1,9 @@
 WITH weeks AS (
     SELECT *, lag(week) OVER (PARTITION BY endpoint ORDER BY week) AS before
-    FROM (SELECT DISTINCT endpoint, date_trunc('week', utc_date(fetched_at))::DATE AS week FROM records)
+    FROM (
+        SELECT DISTINCT endpoint, date_trunc('week', utc_date(fetched_at))::DATE AS week
+        FROM records
+    )
 ),
 present AS (
     SELECT endpoint, date_trunc('week', utc_date(fetched_at))::DATE AS week, field,

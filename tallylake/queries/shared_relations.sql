@@ -76,8 +76,9 @@ replies AS (
                PARTITION BY environment, endpoint, parameter_key ORDER BY reply_id
            ) AS attempt,
            CASE json_type(doc, '$.Data')
-               WHEN 'ARRAY'
-                   THEN list_filter(json_extract(doc, '$.Data[*]'), lambda e: json_type(e) = 'OBJECT')
+               WHEN 'ARRAY' THEN list_filter(
+                   json_extract(doc, '$.Data[*]'), lambda e: json_type(e) = 'OBJECT'
+               )
                WHEN 'OBJECT' THEN [doc -> '$.Data']
                ELSE []
            END AS objects
@@ -86,7 +87,7 @@ replies AS (
 answers AS (
     FROM replies
     WHERE is_sound AND attempt <= 3
-    QUALIFY row_number() OVER (PARTITION BY environment, endpoint, parameter_key ORDER BY attempt) = 1
+    QUALIFY attempt = min(attempt) OVER (PARTITION BY environment, endpoint, parameter_key)
 ),
 records AS (
     SELECT reply_id, environment, endpoint, parameter_key, fetched_at, unnest(objects) AS record,
@@ -108,8 +109,10 @@ unwrapped AS (
         FROM (
             SELECT * EXCLUDE (objects), CASE
                 WHEN doc IS NULL THEN 'raw'
-                WHEN NOT regexp_full_match(doc -> '$.Data', 'null|false|-?0(\.0)?|""|\[\]|\{\}') THEN 'Data'
-                WHEN NOT regexp_full_match(doc -> '$.Result', 'null|false|-?0(\.0)?|""|\[\]|\{\}') THEN 'Result'
+                WHEN NOT regexp_full_match(doc -> '$.Data', 'null|false|-?0(\.0)?|""|\[\]|\{\}')
+                    THEN 'Data'
+                WHEN NOT regexp_full_match(doc -> '$.Result', 'null|false|-?0(\.0)?|""|\[\]|\{\}')
+                    THEN 'Result'
                 WHEN (doc -> '$')::VARCHAR <> '{}' THEN 'body'
             END AS source
             FROM replies
@@ -125,7 +128,8 @@ unwrapped AS (
     FROM (
         SELECT *, CASE WHEN json_array_length(payload, '$.Lista') > 0 THEN 'Lista'
                        WHEN json_array_length(payload, '$.Items') > 0 THEN 'Items'
-                       WHEN json_array_length(payload, '$.Registros') > 0 THEN 'Registros' END AS wrapper
+                       WHEN json_array_length(payload, '$.Registros') > 0
+                           THEN 'Registros' END AS wrapper
         FROM payloads
     )
 ),
@@ -141,22 +145,26 @@ closed AS (
     SELECT DISTINCT environment, endpoint, parameter_key, last_success
     FROM (
         FROM checkpoint_ledger
-        QUALIFY last_success = max(last_success) OVER (PARTITION BY environment, endpoint, parameter_key)
+        QUALIFY last_success = max(last_success)
+            OVER (PARTITION BY environment, endpoint, parameter_key)
     )
     WHERE last_value IS NOT NULL
 ),
 -- The well-formed keys of the ledger and of the replies, with the periods that they name.
 periods AS (
     SELECT endpoint, parameter_key, codigo, period_start,
-           CASE WHEN endpoint = 'saldos' THEN last_day(period_start) ELSE period_start END AS period_end
+           CASE WHEN endpoint = 'saldos' THEN last_day(period_start)
+               ELSE period_start END AS period_end
     FROM (
         SELECT *,
                regexp_extract(parameter_key, '(?s)^(.*)_', 1) AS codigo,
                try_strptime(CASE
                    WHEN endpoint = 'saldos'
                        THEN regexp_extract(parameter_key, '_((19|20)[0-9]{4})$', 1) || '01'
-                   WHEN endpoint = 'faturas' THEN regexp_extract(parameter_key, '_((19|20)[0-9]{6})$', 1)
-                   WHEN endpoint <> 'fornecedores' THEN regexp_extract(parameter_key, '^(19|20)[0-9]{6}$')
+                   WHEN endpoint = 'faturas'
+                       THEN regexp_extract(parameter_key, '_((19|20)[0-9]{6})$', 1)
+                   WHEN endpoint <> 'fornecedores'
+                       THEN regexp_extract(parameter_key, '^(19|20)[0-9]{6}$')
                END, '%Y%m%d')::DATE AS period_start
         FROM (
             SELECT endpoint, parameter_key FROM checkpoint_ledger
@@ -176,10 +184,13 @@ companies AS (
 -- Every incremental slice from 2024-12-31 to 2025-06-30.
 planned AS (
     WITH company_days AS (
-        SELECT *, unnest(generate_series(DATE '2024-12-31', DATE '2025-06-30', INTERVAL 1 DAY))::DATE AS day
+        SELECT *, unnest(
+            generate_series(DATE '2024-12-31', DATE '2025-06-30', INTERVAL 1 DAY)
+        )::DATE AS day
         FROM companies
     )
-    SELECT environment, 'faturas' AS endpoint, codigo || '_' || strftime(day, '%Y%m%d') AS parameter_key,
+    SELECT environment, 'faturas' AS endpoint,
+           codigo || '_' || strftime(day, '%Y%m%d') AS parameter_key,
            codigo, day AS period_start, day AS period_end
     FROM company_days
     UNION

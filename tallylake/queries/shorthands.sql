@@ -16,8 +16,9 @@ CREATE MACRO normal_name(arg) AS translate(lower(arg), ' .-çãõáéíóú', '_
 
 -- DuckDB's own parser also accepts trailing commas, NaN and Infinity.
 CREATE MACRO strict_json(arg) AS
-    CASE WHEN NOT regexp_matches(regexp_replace(arg, '"(\\.|[^"\\])*"', '""', 'g'), '(?i),\s*[\]}]|nan|inf')
-         THEN try_cast(arg AS JSON) END;
+    CASE WHEN NOT regexp_matches(
+        regexp_replace(arg, '"(\\.|[^"\\])*"', '""', 'g'), '(?i),\s*[\]}]|nan|inf'
+    ) THEN try_cast(arg AS JSON) END;
 
 -- The text of a key of the column named record.
 CREATE MACRO text_at(arg) AS

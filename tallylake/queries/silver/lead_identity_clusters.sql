@@ -9,7 +9,8 @@ links AS (
 neighbours AS (SELECT one, other FROM links UNION SELECT other, one FROM links),
 -- A cluster's smallest lead has no smaller neighbour, so walks need only start from such leads.
 reached (start, id_lead) AS (
-    SELECT id_lead, id_lead FROM seen WHERE id_lead NOT IN (SELECT one FROM neighbours WHERE other < one)
+    SELECT id_lead, id_lead FROM seen
+    WHERE id_lead NOT IN (SELECT one FROM neighbours WHERE other < one)
     UNION
     SELECT start, other FROM reached JOIN neighbours ON one = id_lead WHERE other > start
 )

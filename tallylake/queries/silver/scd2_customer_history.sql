@@ -1,5 +1,8 @@
 WITH starts AS (
-    FROM (SELECT DISTINCT *, [nome, regiao, situacao, limite_credito::VARCHAR] AS state FROM customer_versions)
+    FROM (
+        SELECT DISTINCT *, [nome, regiao, situacao, limite_credito::VARCHAR] AS state
+        FROM customer_versions
+    )
     QUALIFY state IS DISTINCT FROM lag(state) OVER (PARTITION BY id ORDER BY _extracted_at)
 )
 SELECT id, (row_number() OVER in_time)::INT AS version, nome, regiao, situacao, limite_credito,

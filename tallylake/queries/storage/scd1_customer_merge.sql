@@ -3,7 +3,8 @@ WITH candidates AS (
            0 AS reply_id, 0 AS record_pos
     FROM bronze_customers
     UNION ALL
-    SELECT text_at('Id'), text_at('Nome'), text_at('Situação'), fetched_at, true, reply_id, record_pos
+    SELECT text_at('Id'), text_at('Nome'), text_at('Situação'), fetched_at, true, reply_id,
+           record_pos
     FROM records
     WHERE endpoint = 'clientes' AND text_at('Id') IS NOT NULL
 )

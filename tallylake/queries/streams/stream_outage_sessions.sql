@@ -7,7 +7,8 @@ WITH failures AS (
 SELECT environment, min(fetched_at) AS first_failure, max(fetched_at) AS last_failure,
        count(*) AS failures, count(*) FILTER (http_status IS NULL) AS timeouts
 FROM (
-    SELECT *, count(*) FILTER (starts_burst) OVER (PARTITION BY environment ORDER BY fetched_at) AS burst
+    SELECT *, count(*) FILTER (starts_burst) OVER (PARTITION BY environment ORDER BY fetched_at)
+               AS burst
     FROM failures
 )
 GROUP BY environment, burst

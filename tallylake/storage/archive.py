@@ -78,7 +78,8 @@ class PayloadArchive:
 
     def payloads(self) -> DataFrame:
         """Every payload, with the ``_source_file`` that holds it."""
-        return self.spark.read.schema(SCHEMA).parquet(self.folder).withColumns(
+        stored = self.spark.read.schema(SCHEMA).parquet(self.folder)
+        return stored.withColumns(
             {
                 # A blank partition value is read back as null.
                 "_source_endpoint": or_blank("_source_endpoint"),

@@ -154,6 +154,7 @@ def test_numbers_read_as_plain_digits_and_strings_stay_as_they_are(spark):
         "-2.5E-7": "-0.00000025",
         "12345678901234567.891": "12345678901234567.891",
         '"1e3"': "1e3",
+        '[ 1e0, "' + "\\n" * 100_000 + '"]': '[1,"' + "\\n" * 100_000 + '"]',
         '{"b\\"1e1": [1e1, true], "a": "\\u00e9"}': '{"a":"é","b\\"1e1":[10,true]}',
     }
     assert parsed(spark, texts, lambda json: json.cast("string")) == list(texts.values())
