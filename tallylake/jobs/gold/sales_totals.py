@@ -19,13 +19,15 @@ from tallylake.storage.tables import Table, clustered
 
 MEASURES = ["receita_total", "quantidade_vendas"]
 
-_MONTH = "sales_month"
+_PARTITION = "partition_start"
 
 
 @dataclass(frozen=True)
 class SalesTotals:
     """A Gold table of totals per company and day or month, and the invoice versions behind it.
 
+    Daily totals are partitioned by month and monthly ones by year.
+
     Gold is written before the versions. If a run stops in between, applying the batch again finds
     the same invoices to be new and writes the same totals, so nothing is counted twice.
     """
@@ -45,20 +47,22 @@ class SalesTotals:
         return "month_start" if self.monthly else "data_ref"
 
     def read(self) -> DataFrame:
-        return self.totals.read().drop(_MONTH)
+        return self.totals.read().drop(_PARTITION)
 
     def apply(self, bronze: DataFrame) -> None:
         """Take in Bronze invoice rows, recomputing only the periods that they enter or leave."""
-        newer = materialize(self._newer_than_stored(self._as_versions(bronze)), "invoices")
-        named = newer.select(F.explode(F.array(self.period, "replaced_period"))).distinct()
-        # There is at most one period per calendar day.
-        periods = [row[0] for row in named.collect()]
-        newer = newer.drop("replaced_period")
+        # There is at most one period per calendar day, which bounds the two sets.
+        periods = F.array_union(F.collect_set(self.period), F.collect_set("replaced_period"))
+        seen = Observation()
+        observed = self._newer_than_stored(self._as_versions(bronze)).observe(
+            seen, F.count("*").alias("invoices"), periods.alias("periods")
+        )
+        newer = materialize(observed.drop("replaced_period"), "invoices")
         if not self.totals.exists():
-            self.totals.create(self._summed(newer).schema, [_MONTH])
-        if touched := [period for period in periods if period]:
-            self._recompute(newer, touched)
-        if periods:
+            self.totals.create(self._summed(newer).schema, [_PARTITION])
+        if seen.get["periods"]:
+            self._recompute(newer, seen.get["periods"])
+        if seen.get["invoices"]:
             self.versions.merge(newer)
 
     def _as_versions(self, bronze: DataFrame) -> DataFrame:
@@ -90,15 +94,15 @@ class SalesTotals:
         others = self._stored_versions(newer).where(is_touched).join(newer, "numero", "left_anti")
         recomputed = self._summed(others.unionByName(newer.where(is_touched)))
 
-        months = {period.replace(day=1) for period in periods}
-        untouched = self.totals.read().where(is_one_of(_MONTH, months) & ~is_touched)
+        starts = {date(day.year, 1 if self.monthly else day.month, 1) for day in periods}
+        untouched = self.totals.read().where(is_one_of(_PARTITION, starts) & ~is_touched)
         written = Observation()
-        rows = clustered(untouched.unionByName(recomputed), [_MONTH])
+        rows = clustered(untouched.unionByName(recomputed), [_PARTITION])
         self.totals.replace_partitions(
-            rows.observe(written, F.collect_set(_MONTH).alias("months")), [_MONTH]
+            rows.observe(written, F.collect_set(_PARTITION).alias("starts")), [_PARTITION]
         )
-        for emptied in months - set(written.get["months"]):
-            self.totals.drop_partition(_MONTH, emptied)
+        for emptied in starts - set(written.get["starts"]):
+            self.totals.drop_partition(_PARTITION, emptied)
 
     def _stored_versions(self, like: DataFrame) -> DataFrame:
         return self.versions.read() if self.versions.table.exists() else like.limit(0)
@@ -107,7 +111,7 @@ class SalesTotals:
         return (
             versions.groupBy("empresa", self.period)
             .agg(total("valor_total").alias(MEASURES[0]), F.count("*").alias(MEASURES[1]))
-            .withColumn(_MONTH, F.trunc(self.period, "month"))
+            .withColumn(_PARTITION, F.trunc(self.period, "year" if self.monthly else "month"))
         )
 
 

@@ -121,9 +121,9 @@ class ApiLoader:
         loaded = [name for name in endpoints if self.lake.table("bronze", name).exists()]
         if not loaded:
             return 0
-        for name in loaded:
-            # A run may also have stopped between committing its files and registering them.
-            self.lake.table("bronze", name).register_partitions()
+        # A run may also have stopped between committing its files and registering them.
+        tables = [self.lake.table("bronze", name) for name in loaded]
+        concurrently(self.lake.spark, [table.register_partitions for table in tables])
         ledger = self.lake.ledger()
         entries = for_endpoints(ledger.entries(), loaded)
         closings = entries.dropna(subset="last_value").groupBy("endpoint")

@@ -76,7 +76,7 @@ def schema_drift(replies: DataFrame) -> DataFrame:
     weekly = seen.groupBy("endpoint", "week", field).agg(
         F.array_join(F.sort_array(F.collect_set(kind)), ",").alias("types")
     )
-    changes = compare_snapshots(weekly, "endpoint", "week", "field", ["types"])
+    changes = compare_snapshots(weekly, "endpoint", "week", "field", ["types"], is_small=True)
     old, new = F.col("old.types"), F.col("new.types")
     change = F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("retyped")
     return changes.dropna(subset="field").select(

@@ -17,7 +17,7 @@ from tallylake.operators.sequences import (
     in_sequence,
     split_hot_keys,
 )
-from tallylake.operators.skew import HotKeys, lookup
+from tallylake.operators.skew import HotKeys, find_hot_keys, lookup
 
 _STATE = "_state"
 
@@ -77,15 +77,23 @@ def slowly_changing(
 
 
 def compare_snapshots(
-    rows: DataFrame, source: str, taken_at: str, key: str, compared: Sequence[str]
+    rows: DataFrame,
+    source: str,
+    taken_at: str,
+    key: str,
+    compared: Sequence[str],
+    *,
+    is_small: bool = False,
 ) -> DataFrame:
     """Find the keys that differ between each full snapshot of a ``source`` and the one before it.
 
     ``old`` and ``new`` are structs of the ``compared`` columns at ``previous_at`` and at
     ``snapshot_at``, or null where the key is absent. Every row enters two comparisons, as the
-    newer and as the older side, so one grouping finds all kinds of change.
+    newer and as the older side, so one grouping finds all kinds of change. ``is_small`` skips the
+    search for hot keys, for rows that are already a summary.
     """
-    moments = split_hot_keys(rows.select(source, taken_at).distinct(), [source], taken_at)
+    times = rows.select(source, taken_at)
+    moments = split_hot_keys(times.distinct(), [source], taken_at, HotKeys() if is_small else None)
     snapshots = in_sequence(moments, [source], [taken_at]).select(
         source,
         taken_at,
@@ -96,12 +104,13 @@ def compare_snapshots(
     def side(older: str, newer: str) -> Column:
         return F.struct(F.col(older).alias("previous_at"), F.col(newer).alias("snapshot_at"))
 
-    sides = lookup(rows, snapshots, [source, taken_at], spread_by=[key]).select(
-        source,
-        key,
-        taken_at,
-        F.struct(*compared).alias(_STATE),
-        F.inline(F.array(side("_before", taken_at), side(taken_at, "_after"))),
+    states = rows.select(source, key, taken_at, F.struct(*compared).alias(_STATE))
+    hot = HotKeys() if is_small else find_hot_keys(times, times.columns)
+    if hot:
+        # Copies of one row would all get the same salt.
+        states = states.distinct()
+    sides = lookup(states, snapshots, [source, taken_at], spread_by=[key], hot=hot).select(
+        *states.columns, F.inline(F.array(side("_before", taken_at), side(taken_at, "_after")))
     )
 
     def state_at(moment: str) -> Column:

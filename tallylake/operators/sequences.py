@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
-from tallylake.operators.skew import find_hot_keys, piece_count
+from tallylake.operators.skew import HotKeys, find_hot_keys, piece_count
 
 SEGMENT = "_segment"
 PREVIOUS = "_previous"
@@ -27,14 +27,17 @@ OVERALL = "_overall"
 _POSITION = "_position"
 
 
-def split_hot_keys(rows: DataFrame, keys: Sequence[str], leading: str) -> DataFrame:
+def split_hot_keys(
+    rows: DataFrame, keys: Sequence[str], leading: str, hot: HotKeys | None = None
+) -> DataFrame:
     """Add the ``SEGMENT`` column that :func:`in_sequence` needs; it is null for ordinary keys.
 
     ``leading`` is the first column of the order, a number, date or time that is never null.
     Segments are cut at its quantiles, so they are even however the values are spread. Rows with
     equal values share a segment: remove or count copies between this step and the next.
     """
-    hot = find_hot_keys(rows, keys)
+    if hot is None:
+        hot = find_hot_keys(rows, keys)
     if not hot:
         return rows.withColumn(SEGMENT, F.lit(None).cast("double"))
     pieces = piece_count(rows.sparkSession)

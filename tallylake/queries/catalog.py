@@ -34,7 +34,7 @@ def all_queries() -> dict[str, Query]:
 
 
 def all_statements() -> dict[str, str]:
-    """Every statement by its file's name, which is a query's unless that query only estimates."""
+    """Every statement by its file's name, which is a query's if it states the whole result."""
     shared = _text_of(_FOLDER / "shared_relations.sql")
     return {
         path.stem: _written_out(f"{shared}SELECT * FROM (\n{_text_of(path)})")

@@ -17,7 +17,7 @@ from tallylake.jobs.silver.entities import quarantine_entity
 from tallylake.operators.envelopes import describe_envelopes, unwrap_irregular
 from tallylake.queries.workspace import Workspace
 from tallylake.sources.api import for_endpoints
-from tallylake.sources.folders import Export
+from tallylake.sources.folders import Export, on_every_core
 
 
 def unwrap_reply_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,4 +71,4 @@ def late_records_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _replies(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Export(spark, data_dir)["api_replies"]
+    return on_every_core(Export(spark, data_dir)["api_replies"])

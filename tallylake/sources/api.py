@@ -86,7 +86,9 @@ def first_calls(requests: DataFrame, replies: DataFrame, attempts: int) -> DataF
     numbered = replies.select(
         *REQUEST, "reply_id", "fetched_at", "http_status", "body", attempt.alias("attempt")
     )
-    return requests.join(numbered.where(F.col("attempt") <= attempts), REQUEST, "left")
+    # Bodies compress so well that their files may look small enough to broadcast.
+    allowed = numbered.where(F.col("attempt") <= attempts).hint("merge")
+    return requests.join(allowed, REQUEST, "left")
 
 
 def settle(requests: DataFrame, replies: DataFrame, retry: RetryPolicy) -> DataFrame:

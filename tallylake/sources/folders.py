@@ -33,6 +33,15 @@ def read_folder(spark: SparkSession, folder: str, schema: str | None = None) ->
         raise
 
 
+def on_every_core(scan: DataFrame) -> DataFrame:
+    """Spread a file scan that has fewer tasks than there are cores; a larger one is left alone.
+
+    This pays off before work that costs far more than reading, such as parsing JSON.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder and its parents, on whichever file system its path names."""
     file_system, path = _locate(spark, folder)

@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections import defaultdict
-from datetime import date, timedelta
+from datetime import date
 from itertools import groupby
 
 import pytest
@@ -15,13 +14,16 @@ from tallylake.jobs.models.late_payment import late_payment_scores
 from tallylake.jobs.models.lead_conversion import lead_conversion_scores
 from tallylake.jobs.models.revenue import forecast_revenue, forecast_totals
 from tallylake.jobs.silver.entities import INVOICES, TITLES
+from tallylake.queries.catalog import all_statements
 from tallylake.queries.models.backtests import (
     late_payment_model,
     lead_conversion_model,
     revenue_forecast,
 )
 from tallylake.sources.folders import Export
-from tests.support.rows import at, tuples, values
+from tests.support import exports
+from tests.support.compare import difference, sql_rows
+from tests.support.rows import CLOCK, at, tuples, values
 
 NEW_YEAR, FORECAST_START = date(2025, 1, 1), date(2025, 6, 2)
 
@@ -87,14 +89,6 @@ def test_the_forecast_ignores_the_sales_that_it_predicts(spark, export_folder):
     blind = forecast_revenue(past, FORECAST_START, 28)
     assert values(seen, "forecast") == pytest.approx(values(blind, "forecast"))
 
-    actual = defaultdict(int)
-    for company, day, value in tuples(sales(invoices), "empresa", "data_fatura", "valor_total"):
-        actual[company, day] += value
-    known = sorted({company for company, day in actual if company and day < FORECAST_START})
-    days = [FORECAST_START + timedelta(n) for n in range(28)]
-    expected = [(company, day, actual[company, day]) for company in known for day in days]
-    assert tuples(seen.drop("forecast")) == expected
-
 
 def test_totals_follow_a_trend_and_a_weekly_rhythm():
     def true_total(day):
@@ -105,11 +99,49 @@ def test_totals_follow_a_trend_and_a_weekly_rhythm():
     assert forecast_totals({}, 2) == forecast_totals({-1: 5.0, -2: -5.0}, 2) == [0, 0]
 
 
+@pytest.mark.parametrize("export", ["sf0.01", "awkward", "empty"])
 @pytest.mark.parametrize(
-    ("export", "sizes"), [("awkward", [2, 3, 56]), ("empty", [0, 0, 0])], ids=["awkward", "empty"]
+    ("model", "statement"),
+    [
+        (late_payment_model, "late_payment_labels"),
+        (lead_conversion_model, "lead_outcomes"),
+        (revenue_forecast, "actual_daily_revenue"),
+    ],
 )
-def test_little_or_no_history_still_gives_finite_predictions(spark, export_folder, export, sizes):
-    models = (late_payment_model, lead_conversion_model, revenue_forecast)
-    results = [tuples(model(spark, export_folder(export))) for model in models]
-    assert list(map(len, results)) == sizes
-    assert all(math.isfinite(row[-1]) for rows in results for row in rows)
+def test_every_row_has_its_outcome_and_a_prediction(spark, export_folder, export, model, statement):
+    found = model(spark, export_folder(export)).toArrow()
+    expected = sql_rows(export_folder(export), all_statements()[statement])
+    assert difference(statement, found.select(expected.column_names), expected) == ""
+    assert all(map(math.isfinite, found.column(-1).to_pylist()))
+
+
+def test_a_customers_habit_is_learnt_and_a_new_customer_lies_between(spark, tmp_path):
+    def title(number, customer, year, paid):
+        days = (f"1/2/{year}", f"3/3/{year}", paid and f"{paid}/{year}")
+        return (number, "1", customer, None, *days, "10", None, None, CLOCK, "titulos_receber")
+
+    habits = {"prompt": ["3/3"] * 9 + ["4/3"], "slow": ["2/3", None] + ["9/3"] * 8, None: ["x"]}
+    past = [
+        title(f"{customer}{n}", customer, 2024, paid)
+        for customer, payments in habits.items()
+        for n, paid in enumerate(payments)
+    ]
+    customers = ["prompt", "new", "slow", "nan"]
+    upcoming = [title(customer, customer, 2025, None) for customer in customers]
+    folder = exports.write(tmp_path / "export", {"bronze_titles": past + past[:3] + upcoming})
+    scores = dict(tuples(late_payment_model(spark, folder), "titulo", "p_late"))
+    assert 0 < scores["prompt"] < scores["new"] == scores["nan"] < scores["slow"] < 1
+
+
+def test_a_channels_success_is_learnt(spark, tmp_path):
+    def lead(number, channel, start, outcome):
+        first = (number * 2, number, "novo", at(start), None, channel, None, None, None)
+        return [first, (number * 2 + 1, number, outcome, CLOCK, None, None, None, None, 7)]
+
+    outcomes = {"Indicação": ["ganho"] * 8 + ["perdido"] * 2, "Lista": ["GANHO"] + ["PERDIDO"] * 9}
+    past = [(channel, "2024-05-01", end) for channel, ends in outcomes.items() for end in ends]
+    upcoming = [(channel, "2025-01-01", None) for channel in (" INDICAÇÃO", "unheard of", "lista")]
+    rows = [row for n, each in enumerate(upcoming + past) for row in lead(n, *each)]
+    folder = exports.write(tmp_path / "export", {"opportunity_phases": rows})
+    referred, unknown, listed = (p for _, _, p in tuples(lead_conversion_model(spark, folder)))
+    assert 0 < listed < 0.2 < unknown < 0.7 < referred < 1

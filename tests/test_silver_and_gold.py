@@ -191,10 +191,10 @@ CORRECTED = [
 def test_a_refresh_rewrites_only_touched_months_and_removes_emptied_ones(spark, lake):
     totals = SalesTotals.in_lake(lake, monthly=False)
     totals.apply(invoices(spark, *FIRST_BUILD))
-    january = data_files(f"{totals.totals.folder}/sales_month=2025-01-01")
+    january = data_files(f"{totals.totals.folder}/partition_start=2025-01-01")
     totals.apply(invoices(spark, *CORRECTIONS))
     assert tuples(totals.read()) == CORRECTED
-    assert data_files(f"{totals.totals.folder}/sales_month=2025-01-01") == january
+    assert data_files(f"{totals.totals.folder}/partition_start=2025-01-01") == january
 
     files = data_files(lake.root)
     totals.apply(invoices(spark, *CORRECTIONS))
