@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tallylake import workflows
 from tallylake.config import ConfigError, Project
 from tallylake.jobs.ingestion.api_load import Load
-from tallylake.jobs.ingestion.bronze import rebuild_from_archive
+from tallylake.jobs.ingestion.bronze import LOAD_DATE, compact, rebuild_from_archive
 from tallylake.plans.periods import DEFAULT_DAYS_BACK, DateRange
 from tallylake.queries.catalog import all_queries
 from tallylake.run import Run
@@ -69,8 +69,10 @@ def _parser() -> argparse.ArgumentParser:
     command("load-typed", _load_typed)
     command("snapshot", _snapshot)
     command("rebuild", _rebuild).add_argument("endpoint")
+    command("compact", _compact).add_argument("endpoint")
     command("refine", _refine)
     command("publish", _publish)
+    command("predict", _predict)
     command("check", _check)
     command("monitor", _monitor)
     stream = command("stream", _stream)
@@ -121,6 +123,12 @@ def _rebuild(project: Project, run: Run, options: argparse.Namespace) -> None:
     print(f"{options.endpoint}: {rows} rows")
 
 
+def _compact(project: Project, run: Run, options: argparse.Namespace) -> None:
+    """Rewrite an endpoint's Bronze table in few files and without exact repeats."""
+    table = project.lake.table("bronze", options.endpoint)
+    print(f"{options.endpoint}: {compact(table.read(), table, [LOAD_DATE])} rows")
+
+
 def _refine(project: Project, run: Run, options: argparse.Namespace) -> None:
     """Rebuild the Silver layer."""
     workflows.refine(project, run)
@@ -131,6 +139,11 @@ def _publish(project: Project, run: Run, options: argparse.Namespace) -> None:
     workflows.publish_metrics(project, run)
 
 
+def _predict(project: Project, run: Run, options: argparse.Namespace) -> None:
+    """Publish predictions of late payments, won leads and revenue."""
+    workflows.predict(project, run)
+
+
 def _check(project: Project, run: Run, options: argparse.Namespace) -> int:
     """Run the quality tests and show those that fail."""
     failed = workflows.check(project, run)

@@ -90,10 +90,7 @@ class Project:
         section = self._section("api", "environments", "endpoints")
         if "replay" in section:
             return RecordedApi(self.spark.read.parquet(section["replay"]))
-        accounts = {
-            name: Account(entry["base_url"], entry["username"], _secret(entry["password_env"]))
-            for name, entry in section["environments"].items()
-        }
+        accounts = {name: _account(entry) for name, entry in section["environments"].items()}
         routes = {
             name: Route(**_given(entry, "path", "method", "timeout"))
             for name, entry in section["endpoints"].items()
@@ -154,6 +151,11 @@ class Project:
         return section
 
 
+def _account(entry: Mapping[str, Any]) -> Account:
+    headers = {name: _secret(variable) for name, variable in entry.get("headers_env", {}).items()}
+    return Account(entry["base_url"], entry["username"], _secret(entry["password_env"]), headers)
+
+
 def _given(section: Mapping[str, Any], *keys: str) -> dict[str, Any]:
     return {key: section[key] for key in keys if key in section}
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from tallylake.functions.declared_types import cast_to_declared, parse_declaration
+from tallylake.functions.names import normalize_column_names
 from tallylake.run import Run
 from tallylake.sources.database import DEFAULT_RANGES, Database, Ranges
 from tallylake.storage.tables import counting_writer
@@ -32,27 +33,30 @@ class Recordset:
     ranges: Ranges | None = None
     renamed: Mapping[str, str] = field(default_factory=dict)
     only_declared: bool = False
+    normal_names: bool = False
 
     @classmethod
     def from_config(cls, entry: Mapping[str, Any]) -> Recordset:
         """Read an entry with ``source_table``, ``target_table``, ``enabled`` and ``columns``.
 
         With all of ``partition_column``, ``lower_bound`` and ``upper_bound``, the table is read in
-        ``num_partitions`` ranges. A column with ``rename`` is stored under that name, and with
-        ``only_declared`` the database is not asked for other columns.
+        ``num_partitions`` ranges. A column with ``rename`` is stored under that name. With
+        ``only_declared`` the database is not asked for other columns, and with ``normal_names``
+        columns are named like those of the API's tables.
         """
         enabled = entry.get("enabled", 1) == 1
         columns = (entry.get("columns") or []) if enabled else []
         placing = [entry.get(key) for key in ("partition_column", "lower_bound", "upper_bound")]
         count = entry.get("num_partitions", DEFAULT_RANGES)
         return cls(
-            entry["source_table"],
-            entry["target_table"],
-            parse_declaration(columns) if columns else {},
-            enabled,
-            None if None in placing else Ranges(*placing, count),
-            {column["name"]: column["rename"] for column in columns if "rename" in column},
-            entry.get("only_declared", False),
+            source_table=entry["source_table"],
+            target_table=entry["target_table"],
+            types=parse_declaration(columns) if columns else {},
+            enabled=enabled,
+            ranges=None if None in placing else Ranges(*placing, count),
+            renamed={column["name"]: column["rename"] for column in columns if "rename" in column},
+            only_declared=entry.get("only_declared", False),
+            normal_names=entry.get("normal_names", False),
         )
 
 
@@ -108,6 +112,8 @@ class DatabaseLoader:
         if recordset.only_declared:
             source = source.drop(*[name for name in source.columns if name not in recordset.types])
         typed = cast_to_declared(source, recordset.types).withColumnsRenamed(recordset.renamed)
+        if recordset.normal_names:
+            typed = normalize_column_names(typed)
         lineage = {
             "_ingested_at": F.lit(run.clock),
             "_source_system": F.lit(self.source_system),

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,9 +11,13 @@ from pyspark.sql import functions as F
 from tallylake.config import Project
 from tallylake.jobs.gold import accounts, funnel, receivables, sales
 from tallylake.jobs.ingestion.api_load import ApiLoader, Load
+from tallylake.jobs.ingestion.mirrors import CUSTOMER_FIELDS, customer_mirror, snapshot_customers
 from tallylake.jobs.ingestion.run_reports import AUDIT_ENTITY, audit, preview
 from tallylake.jobs.ingestion.sources import BRONZE_SOURCES
 from tallylake.jobs.ingestion.typed_load import load_typed
+from tallylake.jobs.models.late_payment import late_payment_scores
+from tallylake.jobs.models.lead_conversion import lead_conversion_scores
+from tallylake.jobs.models.revenue import forecast_revenue
 from tallylake.jobs.monitoring import api_replies, job_runs
 from tallylake.jobs.monitoring.tables import row_counts
 from tallylake.jobs.publishing import publish
@@ -30,6 +34,10 @@ from tallylake.streaming.inbox import Inbox
 from tallylake.streaming.loads import MonthlySales, StatementMirroring, TitleIngestion
 from tallylake.streaming.monitors import EndpointErrors, Outages, TaskStatus
 
+# Receivables are scored this far ahead, and leads this far back.
+PREDICTION_SPAN = timedelta(days=90)
+FORECAST_DAYS = 28
+
 STREAMS = {
     "titles": TitleIngestion,
     "statements": StatementMirroring,
@@ -41,9 +49,13 @@ STREAMS = {
 
 
 def load_full(project: Project, run: Run) -> Load:
-    """Append a snapshot of every full endpoint, and audit the run."""
+    """Append a snapshot of every full endpoint, update the customers' mirror and audit the run."""
     with logged(project.lake, run, "load_full", "bronze", "api") as task:
-        load = _loader(project, run).load_full(project.environments(), project.slicers("full"))
+        loader = _loader(project, run)
+        load = loader.load_full(project.environments(), project.slicers("full"))
+        if "clientes" in load.rows:
+            loaded = loader.saved_rows("clientes", CUSTOMER_FIELDS).dropna(subset="id")
+            customer_mirror(project.lake).merge(snapshot_customers(loaded), run)
         audit(load, project.lake.table("forge", AUDIT_ENTITY), run)
         task.rows_written = sum(load.rows.values())
     return load
@@ -129,6 +141,22 @@ def publish_metrics(project: Project, run: Run) -> None:
     _publish_all(project, run, "gold", metrics)
 
 
+def predict(project: Project, run: Run) -> None:
+    """Publish who may pay late and which leads may be won, and forecast the revenue."""
+    tables, today = project.tables, run.today
+    titles = entities.TITLES.conform(tables["bronze_titles"])
+    late = late_payment_scores(titles, today, today + PREDICTION_SPAN)
+    leads_won = lead_conversion_scores(tables["opportunity_phases"], run.clock - PREDICTION_SPAN)
+    invoice_rows = entities.INVOICES.conform(tables["bronze_invoices"])
+    # The outcomes that the models return beside their predictions are not known yet.
+    predictions = {
+        "risco_atraso": late.drop("is_late"),
+        "chance_conversao": leads_won.where(F.col("won").isNull()).drop("won"),
+        "previsao_receita": forecast_revenue(invoice_rows, today, FORECAST_DAYS).drop("actual"),
+    }
+    _publish_all(project, run, "gold", predictions)
+
+
 def check(project: Project, run: Run) -> DataFrame:
     """Run the quality tests, keep their findings in the forge layer, and return the failed ones."""
     lake, tables = project.lake, project.tables

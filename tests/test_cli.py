@@ -60,8 +60,9 @@ def test_a_day_in_the_life_of_a_project(spark, project_file, export_folder, tmp_
     assert "opportunity_phases: loaded" in command("snapshot")[1]
 
     project.archive.add(export["api_replies"].where("endpoint = 'saldos'"), Run())
-    assert "saldos: " in command("rebuild", "saldos")[1]
-    assert command("refine")[0] == command("publish")[0] == command("monitor")[0] == 0
+    rebuilt = command("rebuild", "saldos")
+    assert "saldos: " in rebuilt[1] and command("compact", "saldos") == rebuilt
+    assert [command(step)[0] for step in ("refine", "publish", "predict", "monitor")] == [0] * 4
     assert "violations" in command("check")[1]
     export["job_log"].write.parquet(str(tmp_path / "inbox"))
     assert command("stream", "tasks", str(tmp_path / "inbox"))[0] == 0
@@ -71,21 +72,30 @@ def test_a_day_in_the_life_of_a_project(spark, project_file, export_folder, tmp_
 
     sales = table("gold", "kpi_vendas").agg(F.sum("quantidade_vendas")).first()[0]
     assert sales == table("silver", "faturas").count() > 0
-    for layer, entity in [("silver", "pedidos"), ("gold", "funil"), ("forge", "eventos_tarefa")]:
+    assert table("bronze", "clientes_espelho").count() == table("silver", "clientes").count()
+    for layer, entity in [
+        ("silver", "pedidos"),
+        ("gold", "funil"),
+        ("gold", "chance_conversao"),
+        ("gold", "previsao_receita"),
+        ("forge", "eventos_tarefa"),
+    ]:
         assert not table(layer, entity).isEmpty()
     assert set(values(table("forge", "saude_jobs"), "failed_runs")) == {0}
 
 
 def test_the_example_describes_a_live_api_and_a_jdbc_database(spark, monkeypatch):
-    project = Project(spark, tomllib.loads(EXAMPLE))
+    project = Project(spark, tomllib.loads(EXAMPLE.replace("# headers_env", "headers_env")))
     assert project.slicers("full") == FULL_ENDPOINTS
     assert project.slicers("incremental") == INCREMENTAL_ENDPOINTS
+    # The token and both passwords are made up.
+    monkeypatch.setenv("ERP_BEARER_TOKEN", "Bearer zero")
     with pytest.raises(ConfigError, match="ERP_PASSWORD is not set"):
         project.api()
-    # Both passwords are made up.
     monkeypatch.setenv("ERP_PASSWORD", "one")
     monkeypatch.setenv("BILLING_DB_PASSWORD", "two")
-    assert project.api().accounts["production"].password == "one"
+    account = project.api().accounts["production"]
+    assert (account.password, account.headers) == ("one", {"Authorization": "Bearer zero"})
     assert project.api().routes["faturas"].timeout == 300
     assert project.database_loader().database.properties == {"user": "lakehouse", "password": "two"}
 

@@ -54,6 +54,8 @@ def test_columns_can_be_renamed_and_left_out(spark, loader, run):
     columns = [{"name": "ID", "datatype": "BIGINT", "rename": "bill_id"}]
     loader.load([recordset(columns=columns, only_declared=True)], run)
     assert spark.read.parquet(loader.folder("bills")).columns[:2] == ["bill_id", "_ingested_at"]
+    loader.load([recordset(normal_names=True)], run)
+    assert spark.read.parquet(loader.folder("bills")).columns[:3] == ["id", "amount", "other"]
 
 
 def test_ranges_are_read_in_parallel_and_lose_nothing(database):

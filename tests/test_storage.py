@@ -10,10 +10,18 @@ from pyspark.sql import functions as F
 
 from tallylake import Run
 from tallylake.operators.schemas import SchemaConflict
-from tallylake.session import collect_at_most, concurrently, materialize, shared_folder, small_table
+from tallylake.session import (
+    changed_settings,
+    collect_at_most,
+    concurrently,
+    materialize,
+    shared_folder,
+    small_table,
+)
 from tallylake.storage.archive import PayloadArchive, as_payloads, retention_report
 from tallylake.storage.lakehouse import table_name
 from tallylake.storage.logs import JOB_LOG_ENTITY, logged
+from tallylake.storage.tables import clustered
 from tests.support.rows import at, data_files, failing, replies, tuples, values
 
 SLICE_SCHEMA = "environment string, endpoint string, parameter_key string"
@@ -101,6 +109,14 @@ def test_replacing_a_partition_leaves_the_files_of_the_others(table, rows):
     assert data_files(f"{table.folder}/k=01") == untouched
 
 
+def test_a_large_partition_is_written_by_several_tasks(spark, table):
+    value = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 40).alias("p")
+    skewed = spark.range(60_000, numPartitions=8).select(F.xxhash64("id").alias("v"), value)
+    with changed_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k"}):
+        table.append(clustered(skewed, ["p"]), ["p"])
+    assert len(data_files(f"{table.folder}/p=-1")) >= 4
+
+
 def test_partitions_of_an_unpartitioned_table_cannot_be_replaced(table, rows):
     table.append(rows(("a", 1)))
     with pytest.raises(ValueError, match="not partitioned"):
