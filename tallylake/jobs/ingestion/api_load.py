@@ -130,7 +130,7 @@ class ApiLoader:
         since = dict(closings.agg(F.max(utc_date("last_success"))).collect())
         recent = stacked(
             read_bronze(self.lake, name)
-            .where(F.col(LOAD_DATE) >= min(since.get(name, _EPOCH), self.run.today))
+            .where(F.col(LOAD_DATE) >= min(since.get(name, _EPOCH), self.run.started_on))
             .select(*_slice_of_row(), "_reopened_at", "_extracted_at")
             for name in loaded
         )
@@ -171,7 +171,7 @@ class ApiLoader:
     def saved_rows(self, endpoint: str, expected: Collection[str] = ()) -> DataFrame:
         """The rows that this run has appended to an endpoint's table."""
         return read_bronze(self.lake, endpoint, expected).where(
-            (F.col(LOAD_DATE) == self.run.today) & (F.col("_process_id") == self.run.id)
+            (F.col(LOAD_DATE) == self.run.load_date) & (F.col("_process_id") == self.run.id)
         )
 
     def report(self, load: Load) -> DataFrame:

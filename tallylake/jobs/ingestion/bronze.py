@@ -69,7 +69,7 @@ class Landing:
             "_extracted_at": clock if extracted_at is None else extracted_at,
             "_processed_at": clock,
             "_process_id": F.lit(run.id),
-            LOAD_DATE: F.lit(run.today),
+            LOAD_DATE: F.lit(run.load_date),
         }
         return text_table(answers, self.batches[batch].fields, stamps)
 

@@ -12,11 +12,13 @@ class Run:
     """One execution of a job.
 
     Jobs take the time from ``clock`` instead of asking Spark for it, so a retried task stamps
-    the same value as its first attempt and a past day can be run again.
+    the same value as its first attempt and a past day can be run again. ``started_on`` is the real
+    date, whatever the clock says.
     """
 
     id: str = field(default_factory=lambda: str(uuid.uuid4()))
     clock: datetime = field(default_factory=lambda: datetime.now(UTC))
+    started_on: date = field(default_factory=lambda: datetime.now(UTC).date())
 
     def __post_init__(self) -> None:
         if self.clock.tzinfo is None:
@@ -27,6 +29,11 @@ class Run:
         """The UTC date of the clock."""
         return self.clock.astimezone(UTC).date()
 
+    @property
+    def load_date(self) -> date:
+        """The Bronze partition of this run. A run for a past day does not write behind others."""
+        return max(self.today, self.started_on)
+
     @property
     def iso_clock(self) -> str:
         """The clock as ISO 8601 text in UTC, without an offset."""

@@ -163,10 +163,19 @@ def test_a_stop_before_the_checkpoint_neither_loses_nor_doubles(lake, loader, ho
     assert data_files(lake.location("bronze")) == files
 
 
+def test_a_stopped_run_for_a_past_day_is_found_behind_newer_checkpoints(lake, loader):
+    plan = loader(CALLS).api.requests()
+    loader(CALLS).load_slices(plan.where("parameter_key = '20250629'"), ORDERS)
+    loader(CALLS, -240).stage_slices(plan, ORDERS)
+    loader(CALLS, 24).load_slices(plan, ORDERS)
+    assert len(orders(lake)) == 2
+
+
 def test_files_that_were_committed_but_not_registered_are_not_loaded_again(lake, loader):
     plan = loader(CALLS).api.requests()
-    loader(CALLS).stage_slices(plan, ORDERS)
-    lake.table("bronze", "pedidos").drop_partition("load_date", CLOCK.date())
+    stopped = loader(CALLS)
+    stopped.stage_slices(plan, ORDERS)
+    lake.table("bronze", "pedidos").drop_partition("load_date", stopped.run.load_date)
     assert orders(lake) == []
     loader(CALLS).load_slices(plan, ORDERS)
     assert len(orders(lake)) == 2

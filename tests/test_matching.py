@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tallylake.functions.text import tax_id
 from tallylake.jobs.silver.entities import CUSTOMERS
 from tallylake.jobs.silver.matching import MIN_LETTERS, comparable_name, propose_matches
+from tallylake.queries.silver.links import customer_fuzzy_match
 from tallylake.sources.folders import Export
 from tests.support.exports import arrow_table
 from tests.support.rows import CLOCK, evaluate, tuples
@@ -56,6 +57,12 @@ def test_what_is_and_is_not_proposed(spark):
     assert found == [("2", "1", "tax_id"), ("3", "1", "name")]
 
 
+def test_repeated_rows_and_an_empty_table(spark, export_folder):
+    found = customer_fuzzy_match(spark, export_folder("awkward"))
+    assert tuples(found, "id", "match_id", "similarity") == [("c2", "c1", None), ("c3", "c1", None)]
+    assert customer_fuzzy_match(spark, export_folder("empty")).isEmpty()
+
+
 def test_each_customer_gets_the_best_of_all_partners(spark):
     rng = random.Random(5)
     rows = [
