@@ -21,7 +21,7 @@ EDGES_PER_CHUNK = 2_000_000
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, edge_count: int | None = None) -> DataFrame:
     """Label each ``node`` of a table of two bigint columns with one ``root`` per component.
 
     Every task joins up the edges that it holds and names a root for each of their nodes. A node
@@ -29,24 +29,30 @@ def connected_components(edges: DataFrame) -> DataFrame:
     of the next level. A node gets at most one root per chunk of edges, so even one with a third
     of all edges makes no large group. Roots are chosen in a scrambled order, which makes long
     chains shrink by a constant factor per level.
+
+    With an ``edge_count``, tasks get full chunks of edges, so that fewer levels are needed.
     """
     levels = []
     while True:
         progress = Observation()
+        distinct = edges.distinct()
+        if edge_count is not None:
+            distinct = distinct.coalesce(edge_count // EDGES_PER_CHUNK + 1)
         contracted = materialize(
-            edges.distinct()
             # A retried task must cut the same chunks, or its roots would not match its first try's.
-            .sortWithinPartitions(edges.columns)
+            distinct.sortWithinPartitions(edges.columns)
             .mapInArrow(_local_roots, "node bigint, rank bigint, root bigint")
             .groupBy("node")
             .agg(F.array_sort(F.collect_set(F.struct("rank", "root")))["root"].alias("roots"))
-            .observe(progress, F.count_if(F.size("roots") > 1).alias("disputed")),
+            .observe(progress, F.sum(F.size("roots") - 1).alias("disputed")),
             "components",
         )
         first_root = F.col("roots")[0]
         levels.append(contracted.select("node", first_root.alias("root")))
         if not progress.get["disputed"]:
             break
+        if edge_count is not None:
+            edge_count = progress.get["disputed"]
         other_root = F.explode(F.array_remove("roots", first_root))
         edges = contracted.select(first_root.alias("one"), other_root.alias("other"))
 
