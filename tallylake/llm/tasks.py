@@ -1,0 +1,100 @@
+"""Run small Python helpers inside Spark tasks, with rows moving as Arrow batches."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import groupby
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
+from pyspark.sql.types import DataType, StructType
+
+# Rows become Python objects, and leave as a batch, at most this many at a time.
+ROWS_PER_STEP = 1024
+BYTES_PER_BATCH = 8 << 20
+
+GOLDEN = np.uint64(0x9E3779B97F4A7C15)
+_ODD = np.uint64(0xD6E8FEB86659FD93)
+_HALF = np.uint64(32)
+
+
+def scrambled(values: np.ndarray) -> np.ndarray:
+    """A one-to-one mix of unsigned 64-bit integers in which every bit depends on all others."""
+    values = (values ^ (values >> _HALF)) * _ODD
+    values = (values ^ (values >> _HALF)) * _ODD
+    return values ^ (values >> _HALF)
+
+
+def computed(prepare: Callable[[], Callable], result_type: str, *inputs: Column) -> Column:
+    """A column computed from ``inputs`` by the function that ``prepare`` builds once per task."""
+    spark_type = DataType.fromDDL(result_type)
+    arrow_type = to_arrow_type(spark_type)
+
+    def evaluate(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        function = None
+        for batch in batches:
+            function = function or prepare()
+            yield pa.array([function(*row) for row in _rows(batch.flatten())], arrow_type)
+
+    arguments = F.struct(*(value.alias(f"_{n}") for n, value in enumerate(inputs)))
+    return F.arrow_udf(evaluate, spark_type)(arguments)
+
+
+def streamed(
+    rows: DataFrame, transform: Callable[[Iterator[tuple]], Iterable[tuple]], schema: str
+) -> DataFrame:
+    """Pass each partition through ``transform``, which takes and yields rows as tuples."""
+    spark_schema = StructType.fromDDL(schema)
+    arrow_schema = to_arrow_schema(spark_schema)
+    blobs = [n for n, field in enumerate(arrow_schema) if pa.types.is_binary(field.type)]
+
+    def evaluate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pending, size = [], 0
+        for row in transform(row for batch in batches for row in _rows(batch.columns)):
+            pending.append(row)
+            for n in blobs:
+                size += len(row[n] or b"")
+            if size >= BYTES_PER_BATCH or len(pending) >= 8 * ROWS_PER_STEP:
+                yield pa.record_batch(list(zip(*pending)), arrow_schema)
+                pending, size = [], 0
+        if pending:
+            yield pa.record_batch(list(zip(*pending)), arrow_schema)
+
+    return rows.mapInArrow(evaluate, spark_schema)
+
+
+def per_group(
+    rows: DataFrame,
+    keys: Sequence[str],
+    transform: Callable[[tuple, Iterator[tuple]], Iterable[tuple]],
+    schema: str,
+    order: Sequence[str] = (),
+) -> DataFrame:
+    """Stream the rows of each group, less their ``keys``, through ``transform(key, rows)``.
+
+    Unlike ``applyInArrow``, this has next to no cost per group and never holds a group in memory.
+    """
+    width = len(keys)
+
+    def by_key(partition: Iterator[tuple]) -> Iterator[tuple]:
+        for key, group in groupby(partition, lambda row: row[:width]):
+            yield from transform(key, (row[width:] for row in group))
+
+    arranged = rows.select(*keys, *(name for name in rows.columns if name not in keys))
+    return streamed(arranged.repartition(*keys).sortWithinPartitions(*keys, *order), by_key, schema)
+
+
+def _rows(columns: Sequence[pa.Array]) -> Iterator[tuple]:
+    for first in range(0, len(columns[0]), ROWS_PER_STEP):
+        yield from zip(*(_values(column.slice(first, ROWS_PER_STEP)) for column in columns))
+
+
+def _values(column: pa.Array) -> list:
+    """The values of a column, through NumPy where that is faster and loses nothing."""
+    kind = column.type
+    if pa.types.is_binary(kind) or (pa.types.is_integer(kind) and not column.null_count):
+        return column.to_numpy(zero_copy_only=False).tolist()
+    return column.to_pylist()
