@@ -208,7 +208,7 @@ class _Verifier:
         paired = (
             settled.join(counts.where(rest > 0), "leader")
             .select("leader", "node", own.alias("own"), F.explode(partners).alias("other"))
-            .withColumn("tile", F.expr("shiftleft(long(least(own, other)), 32) + greatest(own, other)"))
+            .withColumn("tile", F.expr("shiftleft(bigint(least(own, other)), 32) + greatest(own, other)"))
         )
         return stars.union(self._compared(paired, texts))
 
