@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallylake.session import materialize
+
 
 def text_bytes(column: str = "text") -> Column:
     """A text as UTF-8; null is empty."""
@@ -21,6 +23,15 @@ def row_key() -> Column:
     return F.struct(F.col("doc_id"), F.xxhash64("text").alias("text_hash"))
 
 
+def for_lookup(aggregate: DataFrame) -> DataFrame:
+    """Store an aggregate that is joined back to its rows on its own key.
+
+    Spark splits a hot key's side of a join among tasks, but not if the other side is still being
+    aggregated in the same stage.
+    """
+    return materialize(aggregate, "lookup")
+
+
 def unused_name(rows: DataFrame, wanted: str) -> str:
     """A column name that ``rows`` does not have."""
     taken = {name.lower() for name in rows.columns}

@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallylake.llm.documents import digest_of, matched, text_bytes, unused_name
+from tallylake.llm.documents import digest_of, for_lookup, matched, text_bytes, unused_name
 from tallylake.llm.tasks import per_group, streamed
 from tallylake.session import materialize
 
@@ -109,7 +109,7 @@ def recurring_lines(
         counted = counted.unionByName(_counted_across_tasks(crowded))
 
     templated = materialize(tree.templates(counted), "templates")
-    recurring = (
+    recurring = for_lookup(
         templated.groupBy("template")
         .agg(F.count_distinct("high", "low").alias("documents"))
         .where(F.col("documents") >= tree.min_documents)
@@ -174,8 +174,8 @@ def _counted_across_tasks(lines: DataFrame) -> DataFrame:
         .select("leaf", "variant", "weight", F.posexplode(_tokens()).alias("field", "token"))
     )
     fields = tokens.groupBy("leaf", "field", "token").agg(F.sum("weight").alias("count"))
-    counts = (
-        tokens.join(fields, ["leaf", "field", "token"])
+    counts = for_lookup(
+        tokens.join(for_lookup(fields), ["leaf", "field", "token"])
         .groupBy("variant")
         .agg(F.sort_array(F.collect_list(F.struct("field", "count")))["count"].alias("counts"))
     )

@@ -19,7 +19,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallylake.llm.documents import text_bytes, without
+from tallylake.llm.documents import for_lookup, text_bytes, without
 from tallylake.llm.shingles import shingle_hashes, word_hashes
 from tallylake.llm.tasks import GOLDEN, computed, per_group, scrambled
 from tallylake.operators.components import connected_components
@@ -130,7 +130,7 @@ def near_duplicate_classes(
     links = materialize(verifier.links(members, texts.toDF("node", "text")).union(copies), "links")
 
     labels = connected_components(links, links.count())
-    smallest = labels.groupBy("root").agg(F.min("node").alias("smallest"))
+    smallest = for_lookup(labels.groupBy("root").agg(F.min("node").alias("smallest")))
     classes = labels.join(smallest, "root").select(F.col("node").alias("doc_id"), "smallest")
     component = F.coalesce("smallest", "doc_id")
     return sketches.join(classes, "doc_id", "left").select(
@@ -151,14 +151,16 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 def _candidate_groups(sets: DataFrame) -> DataFrame:
     """``leader``, ``node`` and ``size``. A leader's group holds every bucket that it comes first in."""
     placed = sets.select("node", "size", F.explode("buckets").alias("bucket"))
-    shared = (
+    shared = for_lookup(
         placed.groupBy("bucket")
         .agg(F.min("node").alias("leader"), F.count("*").alias("members"))
         .where(F.col("members") > 1)
     )
-    members = placed.join(shared, "bucket").select("leader", "node", "size").distinct()
+    members = materialize(
+        placed.join(shared, "bucket").select("leader", "node", "size").distinct(), "members"
+    )
     weights = members.groupBy("leader").agg(F.sum("size").alias("group_size"))
-    return members.join(weights, "leader")
+    return members.join(for_lookup(weights), "leader")
 
 
 @dataclass(frozen=True)
@@ -188,7 +190,8 @@ class _Verifier:
             F.min(F.struct("oddness", "node"))["node"].alias("centre"),
             self._block_count(F.lit(True)).alias("blocks"),
         )
-        planned = members.join(plans, "leader").withColumn("is_centre", F.expr("node = centre"))
+        planned = members.join(for_lookup(plans), "leader")
+        planned = planned.withColumn("is_centre", F.col("node") == F.col("centre"))
         tiles = F.when(F.col("is_centre"), F.sequence(F.lit(0), F.col("blocks") - 1))
         spread = planned.withColumn("tile", F.explode(tiles.otherwise(F.array(_block("blocks")))))
         stars = materialize(self._compared(spread, texts, ~F.col("is_centre")), "stars")
@@ -206,7 +209,7 @@ class _Verifier:
         own = F.when(F.col("core"), rest + _block("core_blocks")).otherwise(_block("rest_blocks"))
         partners = F.sequence(F.lit(0), F.when(F.col("core"), rest).otherwise(rest + core) - 1)
         paired = (
-            settled.join(counts.where(rest > 0), "leader")
+            settled.join(for_lookup(counts.where(rest > 0)), "leader")
             .select("leader", "node", own.alias("own"), F.explode(partners).alias("other"))
             .withColumn("tile", F.expr("shiftleft(bigint(least(own, other)), 32) + greatest(own, other)"))
         )

@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallylake.llm.documents import digest_of, text_bytes
+from tallylake.llm.documents import digest_of, for_lookup, text_bytes
 from tallylake.llm.shingles import runs, sliding_minimum
 from tallylake.llm.tasks import GOLDEN, computed, per_group, streamed
 from tallylake.session import materialize
@@ -168,7 +168,7 @@ def _distinct_texts(texts: DataFrame, sampling: _Sampling) -> DataFrame:
 def _occurrences(texts: DataFrame, distinct_texts: DataFrame, sampling: _Sampling) -> DataFrame:
     """Cut the contexts of all anchors whose first piece is not unique out of their texts."""
     anchors = distinct_texts.select("row", F.explode("heads").alias("head"))
-    repeated = anchors.groupBy("head").count().where(F.col("count") > 1)
+    repeated = for_lookup(anchors.groupBy("head").count().where(F.col("count") > 1).drop("count"))
     wanted = anchors.join(repeated, "head", "left_semi").groupBy("row").agg(F.collect_set("head"))
     candidates = texts.select("row", "digest", "text").join(wanted, "row").drop("row")
     schema = "digest struct<high: long, low: long>, starts array<long>, context binary, lead int"
@@ -202,7 +202,7 @@ def _reranked(prefixes: DataFrame) -> DataFrame:
     Ranks are counted before the shuffle and merged back by a join that Spark can split, so a
     prefix may be at any share of all positions.
     """
-    shared = (
+    shared = for_lookup(
         prefixes.groupBy("prefix")
         .agg(F.min("position").alias("rank"), F.count("*").alias("ties"))
         .where(F.col("ties") > 1)
@@ -233,7 +233,7 @@ def _repeated_windows_across_tasks(contexts: DataFrame, span: int) -> DataFrame:
     windows = contexts.select("number", "context", starts.alias("start")).select(
         "number", "start", F.substring("context", F.col("start") + 1, span).alias("window")
     )
-    repeated = windows.groupBy("window").count().where(F.col("count") > 1)
+    repeated = for_lookup(windows.groupBy("window").count().where(F.col("count") > 1))
     return windows.join(repeated, "window", "left_semi").select(
         "number", "start", F.col("start") + span
     )

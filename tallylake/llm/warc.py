@@ -28,8 +28,9 @@ import pyarrow.fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallylake.llm.documents import text_bytes
+from tallylake.llm.documents import for_lookup, text_bytes
 from tallylake.llm.tasks import streamed
+from tallylake.session import materialize
 
 CHUNK_BYTES = 1 << 20
 MANIFEST = "_manifest"
@@ -145,9 +146,9 @@ def _record_id(page_id: Column, url: Column, copy: Column) -> Column:
 
 def _headers(captures: DataFrame, min_revisit_bytes: int) -> DataFrame:
     """One row per record that says what it is. It sorts before the record's chunks."""
-    distinct = captures.groupBy("page_id", "url", "digest", "size").count()
+    distinct = materialize(captures.groupBy("page_id", "url", "digest", "size").count(), "captures")
     earliest = F.min(F.struct(F.col("page_id").isNull().alias("unnamed"), "page_id", "url"))
-    firsts = distinct.groupBy("digest").agg(earliest.alias("first"))
+    firsts = for_lookup(distinct.groupBy("digest").agg(earliest.alias("first")))
     own = _record_id(F.col("page_id"), F.col("url"), F.col("copy"))
     first_copy = _record_id(F.col("page_id"), F.col("url"), F.lit(1))
     original = _record_id(F.col("first.page_id"), F.col("first.url"), F.lit(1))
