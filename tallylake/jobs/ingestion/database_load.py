@@ -15,6 +15,7 @@ from tallylake.functions.declared_types import cast_to_declared, parse_declarati
 from tallylake.functions.names import normalize_column_names
 from tallylake.run import Run
 from tallylake.sources.database import DEFAULT_RANGES, Database, Ranges
+from tallylake.sources.folders import replace_folder
 from tallylake.storage.tables import counting_writer
 
 logger = logging.getLogger(__name__)
@@ -79,7 +80,10 @@ class SnapshotError(RuntimeError):
 
 @dataclass(frozen=True)
 class DatabaseLoader:
-    """Keeps the newest snapshot of each table in ``<base>/<domain>/<target table>``."""
+    """Keeps the newest snapshot of each table in ``<base>/<domain>/<target table>``.
+
+    A snapshot that fails leaves the one before it in place.
+    """
 
     database: Database
     base: str
@@ -87,7 +91,7 @@ class DatabaseLoader:
     source_system: str
 
     def folder(self, table: str) -> str:
-        # The folder gets overwritten, so neither name may lead out of its parent.
+        # The folder gets replaced, so neither name may lead out of its parent.
         if not (_FOLDER_NAME.fullmatch(self.domain) and _FOLDER_NAME.fullmatch(table)):
             raise ValueError(f"{self.domain!r} and {table!r} must be plain folder names")
         return f"{self.base.rstrip('/')}/{self.domain}/{table}"
@@ -120,5 +124,5 @@ class DatabaseLoader:
             "_process_id": F.lit(run.id),
         }
         writer, counted = counting_writer(typed.withColumns(lineage))
-        writer.parquet(self.folder(table), mode="overwrite")
+        replace_folder(source.sparkSession, self.folder(table), writer)
         return Outcome(table, "loaded", counted.get["rows"])

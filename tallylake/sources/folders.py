@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass, field
 from typing import Protocol
 
 from py4j.java_gateway import JavaObject
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+
+# Where a folder's old content waits while the new one takes its name.
+_PREVIOUS_SUFFIX = "~previous"
 
 
 class Tables(Protocol):
@@ -21,8 +25,8 @@ def read_folder(spark: SparkSession, folder: str, schema: str | None = None) ->
 
     Without a ``schema``, those of all its files are merged.
     """
-    file_system, path = _locate(spark, folder)
-    if not file_system.exists(path):
+    folder = next((each for each in (folder, folder + _PREVIOUS_SUFFIX) if _exists(spark, each)), "")
+    if not folder:
         return None
     reader = spark.read.schema(schema) if schema else spark.read.option("mergeSchema", "true")
     try:
@@ -33,6 +37,35 @@ def read_folder(spark: SparkSession, folder: str, schema: str | None = None) ->
         raise
 
 
+def replace_folder(spark: SparkSession, folder: str, writer: DataFrameWriter) -> None:
+    """Write Parquet beside a folder, and give it the folder's name once it is complete.
+
+    Whichever step fails, :func:`read_folder` finds the old or the new content in full. Nothing is
+    deleted: old content goes to ``_replaced`` beside the folder, which needs an expiry rule.
+    """
+    parent, _, name = folder.rpartition("/")
+    version, previous = f"{name}-{uuid.uuid4().hex}", folder + _PREVIOUS_SUFFIX
+    staged, retired = f"{parent}/_staged/{version}", f"{parent}/_replaced/{version}"
+    repair_folder(spark, folder)
+    writer.parquet(staged)
+    if _exists(spark, previous):
+        _move(spark, previous, f"{retired}-earlier")
+    try:
+        if _exists(spark, folder):
+            _move(spark, folder, previous)
+        _move(spark, staged, folder)
+    finally:
+        repair_folder(spark, folder)
+    if _exists(spark, previous):
+        _move(spark, previous, retired)
+
+
+def repair_folder(spark: SparkSession, folder: str) -> None:
+    """Bring back the old content of a folder whose replacement was interrupted."""
+    if not _exists(spark, folder) and _exists(spark, folder + _PREVIOUS_SUFFIX):
+        _move(spark, folder + _PREVIOUS_SUFFIX, folder)
+
+
 def on_every_core(scan: DataFrame) -> DataFrame:
     """Spread a file scan that has fewer tasks than there are cores; a larger one is left alone.
 
@@ -48,6 +81,24 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     file_system.mkdirs(path)
 
 
+def count_files(spark: SparkSession, folder: str, pattern: str) -> int:
+    """The number of files in a folder whose names match a glob pattern."""
+    file_system, path = _locate(spark, f"{folder}/{pattern}")
+    return len(file_system.globStatus(path) or ())
+
+
+def _exists(spark: SparkSession, folder: str) -> bool:
+    file_system, path = _locate(spark, folder)
+    return file_system.exists(path)
+
+
+def _move(spark: SparkSession, folder: str, to: str) -> None:
+    (file_system, source), (_, target) = _locate(spark, folder), _locate(spark, to)
+    file_system.mkdirs(target.getParent())
+    if not file_system.rename(source, target):
+        raise OSError(f"Could not rename {folder} to {to}")
+
+
 def _locate(spark: SparkSession, folder: str) -> tuple[JavaObject, JavaObject]:
     """Hadoop's file system and path for a folder; PySpark has no interface of its own to them."""
     path = spark._jvm.org.apache.hadoop.fs.Path(folder)

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Any
 
 from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
@@ -23,6 +23,8 @@ WRITE_MODES = ("append", "overwrite", "overwrite_partitions", "error", "ignore")
 
 # A table is replaced by filling its other folder and then pointing the catalog there.
 _OTHER_FOLDER_SUFFIX = ".alt"
+# If that takes a new entry, it is completed under one name while the old one waits under another.
+_NEXT_SUFFIX, _RETIRED_SUFFIX = "__next", "__retired"
 
 
 @dataclass(frozen=True)
@@ -44,18 +46,23 @@ class Table:
         return f"{self.location}/{self.name}"
 
     def exists(self) -> bool:
-        return self.spark.catalog.tableExists(self.qualified_name)
+        return self._entry() is not None
 
     def read(self) -> DataFrame:
         """The table as it is now, including what other sessions and streams have written."""
-        self.spark.catalog.refreshTable(self.qualified_name)
-        return self.spark.table(self.qualified_name)
+        entry = self._entry() or self.qualified_name
+        self.spark.catalog.refreshTable(entry)
+        return self.spark.table(entry)
 
     def describe(self) -> dict[str, Any]:
         """The catalog's entry: ``location``, ``partition_columns``, ``table_properties``, ..."""
-        return json.loads(
-            self.spark.sql(f"DESCRIBE EXTENDED {self.qualified_name} AS JSON").collect()[0][0]
-        )
+        entry = self._entry() or self.qualified_name
+        return json.loads(self.spark.sql(f"DESCRIBE EXTENDED {entry} AS JSON").collect()[0][0])
+
+    def set_property(self, key: str, value: str) -> None:
+        self._repair()
+        setting = f"{_literal(key)} = {_literal(value)}"
+        self.spark.sql(f"ALTER TABLE {self.qualified_name} SET TBLPROPERTIES ({setting})")
 
     def create(
         self,
@@ -65,6 +72,8 @@ class Table:
         folder: str | None = None,
     ) -> None:
         """Register the table, and its database, unless they exist. No file is touched."""
+        if self._repair():
+            return
         create_database(self.spark, self.database, self.location)
         make_folder(self.spark, folder or self.folder)
         clauses = [
@@ -114,6 +123,7 @@ class Table:
 
     def register_partitions(self) -> None:
         """Add to the catalog the partition folders that it does not know yet."""
+        self._repair()
         self.spark.catalog.recoverPartitions(self.qualified_name)
 
     def drop_partition(self, column: str, value: object) -> None:
@@ -127,7 +137,7 @@ class Table:
         Readers see the old content until the new one is complete, so a failure changes nothing
         and ``rows`` may read this table.
         """
-        old = self.describe() if self.exists() else None
+        old = self.describe() if self._repair() else None
         use_other = old is not None and not old["location"].endswith(_OTHER_FOLDER_SUFFIX)
         folder = self.folder + _OTHER_FOLDER_SUFFIX if use_other else self.folder
         writer, counted = counting_writer(rows)
@@ -138,15 +148,46 @@ class Table:
         if old and not partitioned and self.read().dtypes == rows.dtypes:
             self.spark.sql(f"ALTER TABLE {self.qualified_name} SET LOCATION {_literal(folder)}")
         else:
-            if old:
-                self.spark.sql(f"DROP TABLE {self.qualified_name}")
-            self.create(rows.schema, partition_by, folder=folder)
+            entry = self._sibling(_NEXT_SUFFIX)
+            # The tables are external, so dropping an entry removes no file.
+            self.spark.sql(f"DROP TABLE IF EXISTS {entry.qualified_name}")
+            entry.create(rows.schema, partition_by, folder=folder)
             if partition_by:
-                self.register_partitions()
+                entry.register_partitions()
+            self._switch_to(entry)
         return counted.get["rows"]
 
+    def _switch_to(self, complete: Table) -> None:
+        retired = self._sibling(_RETIRED_SUFFIX)
+        self.spark.sql(f"DROP TABLE IF EXISTS {retired.qualified_name}")
+        try:
+            if self.exists():
+                self._rename_to(retired)
+            complete._rename_to(self)
+        finally:
+            self._repair()
+        self.spark.sql(f"DROP TABLE IF EXISTS {retired.qualified_name}")
+
+    def _entry(self) -> str | None:
+        """The entry to read, which is the retired one in the middle of a switch."""
+        names = (self.qualified_name, self._sibling(_RETIRED_SUFFIX).qualified_name)
+        return next(filter(self.spark.catalog.tableExists, names), None)
+
+    def _repair(self) -> bool:
+        """Undo a switch that was interrupted, and tell whether the table exists."""
+        entry = self._entry()
+        if entry not in (None, self.qualified_name):
+            self._sibling(_RETIRED_SUFFIX)._rename_to(self)
+        return entry is not None
+
+    def _sibling(self, suffix: str) -> Table:
+        return replace(self, name=self.name + suffix)
+
+    def _rename_to(self, other: Table) -> None:
+        self.spark.sql(f"ALTER TABLE {self.qualified_name} RENAME TO {other.qualified_name}")
+
     def _insert(self, rows: DataFrame, partition_by: Sequence[str], *, overwrite: bool) -> int:
-        if self.exists():
+        if self._repair():
             brought = {name.lower() for name in rows.columns}
             columns = [
                 quoted(f.name) if f.name.lower() in brought else F.lit(None).cast(f.dataType)
