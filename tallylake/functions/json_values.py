@@ -16,12 +16,27 @@ _END_MARK = "end-of-text-5f0c9b1e"
 _KINDS = {"[": "array", "t": "boolean", "f": "boolean", "n": "null", "{": "object", '"': "string"}
 _EMPTY_SCALARS = ("null", "false", "0", '""')
 
-# Spark would spell a number with an exponent as a Java double, so such numbers are written out
-# before parsing. The first pattern spares nearly all texts that work.
-_MAY_HAVE_EXPONENT = r"[:,\[]\s*+-?[0-9.]++[eE]"
-_TOKEN = r'(?s)"(?:[^"\\]++|\\.)*+"|[-0-9][-+.0-9eE]*+|[^-"0-9]++|.'
-_EXPONENT_NUMBER = r"\A-?(0|[1-9][0-9]*)(\.[0-9]+)?[eE][-+]?0*[0-3]?[0-9]\z"
-_PLAIN_DIGITS = "0.0" + "#" * 60
+# One VARIANT holds 128 MB, and its usual parser stops at strings of 20 million characters. Neither
+# limit is within reach of a text with fewer bytes than this.
+LONG_TEXT_BYTES = 16_000_000
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxStringLen": str(2**31 - 1),
+}
+
+# Spark would read a number with an exponent, or with more digits than a decimal has, as a double.
+# Such numbers are rewritten before parsing. The first pattern spares nearly all texts that work,
+# and the second cuts a text into those numbers and the stretches between them.
+_DECIMAL_DIGITS = 38
+_MAY_HAVE_ODD_NUMBER = r"[:,\[]\s*+-?(?:[0-9.]++[eE]|[0-9.]{38})"
+_TOKEN = (
+    r'(?s)(?:"(?:[^"\\]++|\\.)*+"|[^-"0-9]++|[-0-9][.0-9]{0,36}+(?![.0-9eE]))++'
+    r"|[-0-9][-+.0-9eE]*+|."
+)
+_NUMBER = r"\A(-?)(0|[1-9][0-9]*+)(?:\.([0-9]++))?(?:[eE]([-+]?[0-9]++))?\z"
+# A larger exponent stays as it was written, since its zeros would outweigh any record.
+_MAX_EXPONENT = 100_000
 
 
 @dataclass(frozen=True, eq=False)
@@ -106,11 +121,17 @@ def with_parsed_json(
 ) -> DataFrame:
     """Add the column ``name`` for :meth:`Json.parsed`; it is null unless ``text`` is strict JSON.
 
-    With ``plain_numbers``, ``1e3`` later reads as the text ``1000``. That costs one more scan of
-    the text, which only callers that take text out of numbers need to pay.
+    With ``plain_numbers``, ``1e3`` later reads as the text ``1000``, and no digit of any number is
+    lost; one of more than 38 digits becomes a string. That costs one more scan of the text, which
+    only callers that take text out of numbers need to pay.
+
+    The column is also null for a text that no VARIANT can hold; see :func:`read_long_json`.
     """
     marked = F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]'))
-    variant = F.try_parse_json(_without_exponents(marked) if plain_numbers else marked)
+    marked = with_plain_numbers(marked) if plain_numbers else marked
+    variant = F.when(is_long(text), read_long_json(marked, "variant")).otherwise(
+        F.try_parse_json(marked)
+    )
     # Catalyst copies a projected expression into every filter on it, but not a generator.
     # Exploding a one-element array therefore parses each text once, whatever follows.
     parsed = rows.withColumn(name, F.explode(F.array(variant)))
@@ -118,6 +139,34 @@ def with_parsed_json(
     return parsed.withColumn(name, F.when(is_strict, F.col(name)))
 
 
+def is_long(text: Column) -> Column:
+    return F.octet_length(text) >= LONG_TEXT_BYTES
+
+
+def read_long_json(text: Column, data_type: str) -> Column:
+    """Stream a text of any length into ``data_type``; what has another shape is null.
+
+    With a VARIANT for each record, no limit applies to their number. This does not test the text.
+    """
+    return F.from_json(_framed(text), f"struct<value: {data_type}>", _STRICT)["value"]
+
+
+def is_strict_json(text: Column) -> Column:
+    """Whether a text of any length is strict JSON, without keeping any of it."""
+    return F.from_json(_framed(text), "struct<end: string>", _STRICT)["end"].eqNullSafe(_END_MARK)
+
+
+def with_plain_numbers(text: Column) -> Column:
+    """A JSON text in which the numbers that Spark would round are written out."""
+    tokens = F.regexp_extract_all(text, F.lit(_TOKEN), 0)
+    rewritten = F.array_join(F.transform(tokens, _written_out), "")
+    return F.when(text.rlike(_MAY_HAVE_ODD_NUMBER), rewritten).otherwise(text)
+
+
+def _framed(text: Column) -> Column:
+    return F.concat(F.lit('{"value":'), text, F.lit(f',"end":"{_END_MARK}"}}'))
+
+
 def _objects_among(values: Column, data_type: str) -> Column:
     if data_type == "variant":
         return F.filter(values, lambda value: Json(value).is_object)
@@ -125,11 +174,21 @@ def _objects_among(values: Column, data_type: str) -> Column:
     return F.array_compact(values)
 
 
-def _without_exponents(text: Column) -> Column:
-    def written_out(token: Column) -> Column:
-        number = F.call_function("format_number", token.try_cast("double"), F.lit(_PLAIN_DIGITS))
-        return F.when(token.rlike(_EXPONENT_NUMBER), number).otherwise(token)
-
-    tokens = F.regexp_extract_all(text, F.lit(_TOKEN), 0)
-    rewritten = F.array_join(F.transform(tokens, written_out), "")
-    return F.when(text.rlike(_MAY_HAVE_EXPONENT), rewritten).otherwise(text)
+def _written_out(token: Column) -> Column:
+    """Move a number's point by its exponent, as text. Other tokens stay as they are."""
+    sign, whole, fraction, power = (F.regexp_extract(token, _NUMBER, n) for n in range(1, 5))
+    exponent = F.when(power == "", 0).otherwise(power.try_cast("int"))
+    point, digits = F.length(whole) + exponent, F.concat(whole, fraction)
+    padded = F.concat(
+        F.repeat(F.lit("0"), 1 - point), digits, F.repeat(F.lit("0"), point - F.length(digits))
+    )
+    pointed = F.overlay(padded, F.lit("."), F.greatest(point, F.lit(1)) + 1, 0)
+    plain = F.regexp_replace(F.rtrim(pointed, F.lit("0")), r"\A0+(?=[0-9])|\.\z", "")
+    quoted = F.regexp_replace(
+        F.concat(sign, plain), rf"\A-?(?:[0-9]\.?+){{{_DECIMAL_DIGITS + 1}}}.*", '"$0"'
+    )
+    return (
+        F.when(~token.rlike(_NUMBER), token)
+        .when(exponent.between(-_MAX_EXPONENT, _MAX_EXPONENT), quoted)
+        .otherwise(F.concat(F.lit('"'), token, F.lit('"')))
+    )

@@ -10,7 +10,14 @@ from pyspark.sql import functions as F
 
 from tallylake.operators.dedupe import latest
 from tallylake.operators.envelopes import with_verdict
-from tallylake.operators.tabulate import BatchSummary, summarize, text_table, with_text_columns
+from tallylake.operators.tabulate import (
+    RECORDS_PER_TASK,
+    BatchSummary,
+    field_name,
+    summarize,
+    text_table,
+    with_text_columns,
+)
 from tallylake.run import Run
 from tallylake.session import materialize
 from tallylake.sources.api import REQUEST, for_endpoints
@@ -42,12 +49,31 @@ class Landing:
     outcomes: DataFrame
     group: str
     batches: dict[str, BatchSummary]
+    too_wide: Sequence[str] = ()
 
     @classmethod
     def store(cls, outcomes: DataFrame, group: str = "endpoint") -> Landing:
-        """Write rows with ``body``, ``error``, ``records`` and ``fields``, split by ``group``."""
+        """Write rows with ``body``, ``error``, ``records`` and ``fields``, split by ``group``.
+
+        The answers of a batch with more keys than a table can hold get the error ``too_wide``.
+        """
         stored = materialize(outcomes, "landing", [group])
-        return cls(stored, group, summarize(stored, group))
+        batches = summarize(stored, group)
+        too_wide = [name for name, summary in batches.items() if summary.is_too_wide]
+        if too_wide:
+            is_refused = F.col(group).isin(too_wide) & F.col("error").isNull()
+            changes = {"error": "too_wide", "records": 0, "fields": None}
+            stored = stored.withColumns(
+                {name: F.when(is_refused, new).otherwise(F.col(name)) for name, new in changes.items()}
+            )
+            batches = summarize(stored, group)
+        return cls(stored, group, batches, too_wide)
+
+    def require_all(self) -> Landing:
+        """For jobs that have no list of failures to put a refused batch in."""
+        if self.too_wide:
+            raise ValueError(f"Too many distinct record keys in {', '.join(self.too_wide)}")
+        return self
 
     @property
     def with_records(self) -> list[str]:
@@ -71,7 +97,9 @@ class Landing:
             "_process_id": F.lit(run.id),
             LOAD_DATE: F.lit(run.load_date),
         }
-        return text_table(answers, self.batches[batch].fields, stamps)
+        summary = self.batches[batch]
+        spread = summary.largest_reply > RECORDS_PER_TASK
+        return text_table(answers, summary.fields, stamps, spread=spread)
 
 
 def read_bronze(lake: Lakehouse, endpoint: str, expected: Iterable[str] = ()) -> DataFrame:
@@ -91,10 +119,10 @@ def business_columns(bronze: DataFrame) -> list[str]:
 def append_in_batches(table: Table, landing: Landing, run: Run) -> dict[str, str]:
     """Append each batch on its own, and return the batch that first brought each column."""
     first_seen = {}
-    for batch in landing.with_records:
+    for batch in landing.require_all().with_records:
         rows = landing.bronze_rows(batch, run, F.col("fetched_at"))
         table.append(rows, [LOAD_DATE])
-        first_seen = dict.fromkeys(business_columns(rows), batch) | first_seen
+        first_seen = dict.fromkeys(map(field_name, business_columns(rows)), batch) | first_seen
     return first_seen
 
 
@@ -109,7 +137,7 @@ def rebuild_from_archive(lake: Lakehouse, run: Run, replies: DataFrame, endpoint
     Nothing is fetched and the ledger is not consulted. If the job fails, the old table stays.
     """
     landing = Landing.store(latest(sound_replies(replies, endpoint), REQUEST, ["reply_id"]))
-    if landing.with_records:
+    if landing.require_all().with_records:
         rows = landing.bronze_rows(endpoint, run, F.col("fetched_at"))
     else:
         rows = read_bronze(lake, endpoint).limit(0)

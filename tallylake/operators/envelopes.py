@@ -3,16 +3,27 @@
 The usual body is ``{"Success": true, "Data": [...], "Messages": []}``. A reply is *sound* if its
 ``http_status`` is 2xx and its ``body`` is a JSON object that has ``Data`` and whose ``Success`` is
 not false. Its *records* are the objects of a ``Data`` list, or ``Data`` itself if it is an object.
+
+A body is parsed into one VARIANT. One that is too large for that is streamed into a VARIANT per
+record instead, with the same results.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallylake.functions.json_values import Json, with_parsed_json
+from tallylake.functions.json_values import (
+    Json,
+    is_long,
+    is_strict_json,
+    read_long_json,
+    with_parsed_json,
+    with_plain_numbers,
+)
 from tallylake.functions.names import quoted
 from tallylake.functions.text import short_message
 
@@ -22,26 +33,28 @@ PAYLOAD_KEYS = (DATA, "Result")
 WRAPPER_KEYS = ("Lista", "Items", "Registros")
 
 _PARSED = "_parsed"
+_STREAMED = "_streamed"
+_VARIANT_BYTES = 128 << 20
 
 
 def with_verdict(replies: DataFrame) -> DataFrame:
     """Add what one parse of each body tells.
 
-    ``error`` is null for a sound reply, else ``timeout``, ``http``, ``not_json`` or ``rejected``.
+    ``error`` is null for a sound reply, else ``timeout``, ``http``, ``not_json``, ``rejected`` or,
+    if a single record has over 128 MB, ``too_large``.
     ``message`` is the API's first message. ``records`` counts the records and ``fields`` lists
     their distinct keys.
     """
-    envelope = Json.parsed(_PARSED)
-    judged = with_parsed_json(replies, F.col("body"), _PARSED).withColumn("error", _error())
-    keys = F.transform(envelope[DATA].objects("map<string,struct<>>"), F.map_keys)
+    judged = _opened(replies).withColumn("error", _error())
+    keys = F.transform(_records("map<string,struct<>>"), F.map_keys)
     is_sound = F.col("error").isNull()
     return judged.withColumns(
         {
             "message": _first_message(),
-            "records": F.when(is_sound, F.size(envelope[DATA].objects("struct<>"))).otherwise(0),
+            "records": F.when(is_sound, F.size(_records("struct<>"))).otherwise(0),
             "fields": F.when(is_sound, F.array_distinct(F.flatten(keys))),
         }
-    ).drop(_PARSED)
+    ).drop(_PARSED, _STREAMED)
 
 
 def describe_envelopes(replies: DataFrame) -> DataFrame:
@@ -52,17 +65,18 @@ def describe_envelopes(replies: DataFrame) -> DataFrame:
     """
     envelope = Json.parsed(_PARSED)
     data = envelope[DATA]
+    length = F.coalesce(F.array_size(_STREAMED), data.length)
     shape = (
         F.when(F.col("body").isNull(), "no_body")
         .when(envelope.variant.isNull(), "not_json")
-        .when(data.length.isNotNull(), "list")
+        .when(length.isNotNull(), "list")
         .when(data.is_object, "object")
         .when(data.source == "null", "null")
         .when(data.exists, "scalar")
         .otherwise("no_data")
     )
-    shaped = with_parsed_json(replies, F.col("body"), _PARSED).withColumns(
-        {"shape": shape, "snapshot_values": F.coalesce(data.length, data.is_object.cast("int"))}
+    shaped = _opened(replies).withColumns(
+        {"shape": shape, "snapshot_values": F.coalesce(length, data.is_object.cast("int"))}
     )
     return shaped.withColumns(
         {
@@ -70,23 +84,34 @@ def describe_envelopes(replies: DataFrame) -> DataFrame:
             "success": envelope[SUCCESS].boolean,
             "first_message": _first_message(),
         }
-    ).drop(_PARSED)
+    ).drop(_PARSED, _STREAMED)
 
 
-def explode_records(replies: DataFrame, data_type: str, *, plain_numbers: bool = True) -> DataFrame:
+def explode_records(
+    replies: DataFrame, data_type: str, *, plain_numbers: bool = True, spread: bool = False
+) -> DataFrame:
     """One row per record of each sound reply, with ``record_pos`` from 0 in place of ``body``.
 
     ``record`` has ``data_type``: a struct of the wanted keys, or a map of all of them. Callers
     that read no number as text can save a scan of the bodies by turning ``plain_numbers`` off.
+    With ``spread``, the records of one reply are dealt to many tasks before they are converted.
     """
-    records = F.when(_error().isNull(), Json.parsed(_PARSED)[DATA].objects(data_type))
-    parsed = with_parsed_json(replies, F.col("body"), _PARSED, plain_numbers=plain_numbers)
-    return parsed.select("*", F.posexplode(records).alias("record_pos", "record")).drop(
-        _PARSED, "body"
+    records = F.when(_error().isNull(), _records("variant" if spread else data_type))
+    exploded = (
+        _opened(replies, plain_numbers=plain_numbers)
+        .select("*", F.posexplode(records).alias("record_pos", "record"))
+        .drop(_PARSED, _STREAMED, "body")
     )
+    if not spread:
+        return exploded
+    tasks = int(replies.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = exploded.repartition(tasks, "reply_id", "record_pos")
+    return dealt.withColumn("record", Json(F.col("record")).cast(data_type))
 
 
-def record_texts(replies: DataFrame, fields: Mapping[str, str]) -> DataFrame:
+def record_texts(
+    replies: DataFrame, fields: Mapping[str, str], *, spread: bool = False
+) -> DataFrame:
     """One row per record, with a text column for each ``{column: key}`` of ``fields``.
 
     A string gives its content, a null or missing value null, and anything else its compact JSON.
@@ -95,7 +120,7 @@ def record_texts(replies: DataFrame, fields: Mapping[str, str]) -> DataFrame:
     def texts(names: list[str]) -> str:
         return f"struct<{', '.join(f'{quoted(name)}: string' for name in names)}>"
 
-    records = explode_records(replies, texts(list(fields.values())))
+    records = explode_records(replies, texts(list(fields.values())), spread=spread)
     # Renaming by position keeps apart keys that differ only in case.
     renamed = records.withColumn("record", F.col("record").cast(texts(list(fields))))
     return renamed.select("*", "record.*").drop("record")
@@ -127,7 +152,8 @@ def unwrap_irregular(replies: DataFrame) -> DataFrame:
     """
     body = Json.parsed(_PARSED)
     raw = F.to_variant_object(F.struct(F.col("body").alias("raw")))
-    chosen = F.when(body.variant.isNull(), _choice("raw", raw))
+    is_oversize = _is_oversize()
+    chosen = F.when(is_oversize, None).when(body.variant.isNull(), _choice("raw", raw))
     for source, value in {**{key: body[key] for key in PAYLOAD_KEYS}, "body": body}.items():
         chosen = chosen.when(~value.is_empty, _choice(source, value.cast("variant")))
     payloads = with_parsed_json(replies, F.col("body"), _PARSED).withColumn("_payload", chosen)
@@ -145,14 +171,74 @@ def unwrap_irregular(replies: DataFrame) -> DataFrame:
         "_wrapped.value",
         F.when(is_record, F.array(payload.variant)),
     )
-    return payloads.withColumn("_wrapped", wrapped).select(
-        *[name for name in replies.columns if name != "body"],
+    found = F.struct(
         F.col("_payload.name").alias("source"),
         F.col("_wrapped.name").alias("wrapper"),
-        F.posexplode(objects).alias("record_pos", "record"),
+        objects.alias("records"),
+    )
+    return (
+        payloads.withColumn("_wrapped", wrapped)
+        .withColumn("_found", F.explode(F.array(F.when(is_oversize, _streamed_list()).otherwise(found))))
+        .select(
+            *[name for name in replies.columns if name != "body"],
+            "_found.source",
+            "_found.wrapper",
+            F.posexplode("_found.records").alias("record_pos", "record"),
+        )
+    )
+
+
+def _opened(replies: DataFrame, *, plain_numbers: bool = False) -> DataFrame:
+    """Parse each body. Of one that is too large, the ``Data`` list goes to a column of its own."""
+    body = with_plain_numbers(F.col("body")) if plain_numbers else F.col("body")
+    layout = f"struct<{SUCCESS}: variant, {MESSAGES}: variant, {DATA}: array<variant>>"
+    streamed = F.when(_is_oversize(), F.coalesce(read_long_json(body, layout), F.from_json(F.lit("{}"), layout)))
+    whole = F.col(_STREAMED)
+    envelope = F.to_variant_object(F.array(whole.dropFields(DATA)))
+    return (
+        with_parsed_json(replies, F.col("body"), _PARSED, plain_numbers=plain_numbers)
+        .withColumn(_STREAMED, F.explode(F.array(streamed)))
+        .withColumns(
+            {
+                _PARSED: F.when(whole.isNull(), F.col(_PARSED)).otherwise(envelope),
+                _STREAMED: F.when(whole.isNotNull(), whole[DATA]),
+            }
+        )
     )
 
 
+def _is_oversize() -> Column:
+    """Whether a body is JSON although it could not be parsed as a whole."""
+    body = F.col("body")
+    return F.when(F.col(_PARSED).isNull() & is_long(body), is_strict_json(body)).otherwise(False)
+
+
+def _records(data_type: str) -> Column:
+    objects = F.filter(_STREAMED, lambda value: Json(value).is_object)
+    streamed = F.transform(objects, lambda value: Json(value).cast(data_type))
+    return F.coalesce(streamed, Json.parsed(_PARSED)[DATA].objects(data_type))
+
+
+def _streamed_list() -> Column:
+    """The first non-empty list, in the order of :func:`unwrap_irregular`, of an oversize body."""
+    lists = []
+    for source in (*PAYLOAD_KEYS, None):
+        for wrapper in (None, *WRAPPER_KEYS):
+            path, layout = [key for key in (source, wrapper) if key], "array<variant>"
+            for key in reversed(path):
+                layout = f"struct<{key}: {layout}>"
+            values = reduce(Column.getField, path, read_long_json(F.col("body"), layout))
+            lists.append((source or "body", wrapper, values))
+
+    def found(source: str, wrapper: str | None, values: Column) -> Column:
+        objects = F.filter(values, lambda value: Json(value).is_object).alias("records")
+        names = F.lit(source).alias("source"), F.lit(wrapper).cast("string").alias("wrapper")
+        return F.when(F.array_size(values) > 0, F.struct(*names, objects))
+
+    unreadable = F.raise_error("A reply holds a single record of more than 128 MB")
+    return F.coalesce(*(found(*each) for each in lists), unreadable)
+
+
 def _choice(name: str, value: Column) -> Column:
     return F.struct(F.lit(name).alias("name"), value.alias("value"))
 
@@ -163,7 +249,10 @@ def _error() -> Column:
         F.when(status.isNull(), "timeout")
         .when(~status.between(200, 299), "http")
         .when(envelope.variant.isNull(), "not_json")
-        .when(~envelope[DATA].exists | envelope[SUCCESS].source.eqNullSafe("false"), "rejected")
+        .when(envelope[SUCCESS].source.eqNullSafe("false"), "rejected")
+        .when(F.col(_STREAMED).isNotNull() | envelope[DATA].exists, None)
+        .when(F.octet_length("body") > _VARIANT_BYTES, "too_large")
+        .otherwise("rejected")
     )
 
 

@@ -7,15 +7,19 @@ from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass, field
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallylake.functions.names import normal_name, quoted
 from tallylake.operators.envelopes import record_texts
-from tallylake.session import collect_at_most
 
 # More distinct keys than this means that a source uses data as keys, which no table can hold.
 MAX_FIELDS = 50_000
+# The records of a reply with more of them are converted and written by several tasks.
+RECORDS_PER_TASK = 20_000
+
+# Stands before a field's name where an audit column has it. No normal name has a hyphen.
+_DISPLACED = "source-"
 
 
 @dataclass
@@ -25,8 +29,14 @@ class BatchSummary:
     answers: int = 0
     failures: int = 0
     records: int = 0
+    largest_reply: int = 0
     fields: list[str] = field(default_factory=list)
 
+    @property
+    def is_too_wide(self) -> bool:
+        """Whether there are more keys than a table can hold. The summary is then incomplete."""
+        return len(self.fields) > MAX_FIELDS
+
 
 def summarize(judged: DataFrame, group: str) -> dict[str, BatchSummary]:
     """Summarise replies that have ``error``, ``records`` and ``fields``, without reading bodies."""
@@ -36,31 +46,37 @@ def summarize(judged: DataFrame, group: str) -> dict[str, BatchSummary]:
         F.count_if(once & F.col("error").isNull()).alias("answers"),
         F.count_if(once & F.col("error").isNotNull()).alias("failures"),
         F.sum(F.when(once, F.col("records")).otherwise(0)).alias("records"),
+        F.max("records").alias("largest_reply"),
     )
+    # Per group, this keeps the row without a key and just enough others to tell if it is too wide.
+    place = F.row_number().over(Window.partitionBy(group).orderBy("key"))
+    bounded = counts.withColumn("place", place).where(F.col("place") <= MAX_FIELDS + 2)
     summaries = defaultdict(BatchSummary)
-    for row in collect_at_most(counts, MAX_FIELDS, "distinct record keys"):
+    for row in bounded.collect():
         summary = summaries[row[group]]
         summary.answers += row.answers
         summary.failures += row.failures
         summary.records += row.records
+        summary.largest_reply = max(summary.largest_reply, row.largest_reply)
         if row.key is not None:
             summary.fields.append(row.key)
     return dict(sorted(summaries.items()))
 
 
 def text_table(
-    replies: DataFrame, fields: Iterable[str], stamps: Mapping[str, Column]
+    replies: DataFrame, fields: Iterable[str], stamps: Mapping[str, Column], *, spread: bool = False
 ) -> DataFrame:
     """One row per record: a text column per normal name of ``fields``, in order, then ``stamps``.
 
     Stamps may use the replies' columns and ``record_pos``. Where several keys share a name, the
-    first of them in code point order that has a value wins.
+    first of them in code point order that has a value wins. A name that is empty or taken by a
+    stamp is stored with a prefix, which :func:`field_name` takes off again.
     """
     aliases = {f"_field_{n}": key for n, key in enumerate(sorted(fields))}
     sources = defaultdict(list)
     for alias, key in aliases.items():
         sources[_free_name(normal_name(key), stamps)].append(alias)
-    return record_texts(replies, aliases).select(
+    return record_texts(replies, aliases, spread=spread).select(
         *[F.coalesce(*sources[name]).alias(name) for name in sorted(sources)],
         *[value.alias(name) for name, value in stamps.items()],
     )
@@ -79,10 +95,15 @@ def stacked(batches: Iterable[DataFrame]) -> DataFrame:
 
 def cells(rows: DataFrame, ids: Collection[str], columns: Iterable[str]) -> DataFrame:
     """Turn text ``columns`` into rows of ``column_name`` and ``cell``, leaving out nulls."""
-    pairs = [part for name in columns for part in (F.lit(name), F.col(quoted(name)))]
+    pairs = [part for name in columns for part in (F.lit(field_name(name)), F.col(quoted(name)))]
     by_name = F.create_map(*pairs).cast("map<string,string>")
     return rows.select(*ids, F.explode(by_name).alias("column_name", "cell")).dropna(subset="cell")
 
 
+def field_name(column: str) -> str:
+    """The normal name of the field that a column of :func:`text_table` holds."""
+    return column.removeprefix(_DISPLACED)
+
+
 def _free_name(name: str, taken: Collection[str]) -> str:
-    return f"source_{name.lstrip('_')}" if name in taken or not name else name
+    return _DISPLACED + name if name in taken or not name else name

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tallylake.operators.envelopes import with_verdict
 from tallylake.run import Run
+from tallylake.session import materialize
 
 REQUEST = ["environment", "endpoint", "parameter_key"]
 
@@ -48,6 +49,9 @@ class RetryPolicy:
 
 
 class Api(Protocol):
+    # Whether calls only look up what was recorded, so that an unwanted one does no harm.
+    is_replay: bool
+
     def call(self, requests: DataFrame, retry: RetryPolicy, run: Run) -> DataFrame:
         """Return rows of ``REPLY_SCHEMA`` in which a request's calls follow in ``reply_id`` order.
 
@@ -63,6 +67,7 @@ class RecordedApi:
     """
 
     replies: DataFrame
+    is_replay = True
 
     def call(self, requests: DataFrame, retry: RetryPolicy, run: Run) -> DataFrame:
         return self.replies
@@ -80,8 +85,12 @@ def for_endpoints(rows: DataFrame, endpoints: Collection[str] | None) -> DataFra
 def first_calls(requests: DataFrame, replies: DataFrame, attempts: int) -> DataFrame:
     """Join each request with its first replies, numbered as ``attempt``, or with nulls if none.
 
-    The limit is applied before the shuffle, so a request with endless replies is no hot key.
+    The limit is applied before the shuffle, so a request with endless replies is no hot key. The
+    requests are stored first, which tells Spark their size: if they are few, it broadcasts them and
+    drops the replies to all others while it scans, so that their bodies are never shuffled.
     """
+    requests = materialize(requests, "requests")
+    replies = replies.join(requests.select(REQUEST), REQUEST, "left_semi")
     attempt = F.row_number().over(Window.partitionBy(*REQUEST).orderBy("reply_id"))
     numbered = replies.select(
         *REQUEST, "reply_id", "fetched_at", "http_status", "body", attempt.alias("attempt")

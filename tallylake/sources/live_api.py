@@ -44,6 +44,7 @@ class LiveApi:
     archive: PayloadArchive | None = None
     transport: Callable[[], Transport] = KeepAliveTransport
     sleep: Callable[[float], None] = time.sleep
+    is_replay = False
 
     def __post_init__(self) -> None:
         if not 1 <= self.concurrency <= MAX_TASKS or self.calls_per_second <= 0:

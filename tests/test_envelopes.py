@@ -12,6 +12,7 @@ from tallylake.operators.envelopes import (
     with_verdict,
 )
 from tallylake.operators.tabulate import summarize, text_table
+from tallylake.session import materialize
 from tests.support.rows import envelope, physical_plan, replies, tuples
 
 # Body: its error, its records, its shape, and the records that the irregular rule finds.
@@ -65,8 +66,8 @@ def test_colliding_keys_share_a_column_and_audit_names_stay_free(spark):
     table = text_table(rows, fields, {"_note": F.lit("audit")})
     assert table.first().asDict() == {
         "a_b": "second",
-        "source_": "blank",
-        "source_note": "mine",
+        "source-": "blank",
+        "source-_note": "mine",
         "_note": "audit",
     }
 
@@ -83,3 +84,32 @@ def test_a_body_is_parsed_once_and_in_the_jvm(spark, export_folder, capsys, step
     rows = spark.read.parquet(f"{export_folder('awkward')}/api_replies.parquet")
     plan = physical_plan(step(rows), capsys)
     assert plan.count("parseJson") == 1 and "Python" not in plan
+
+
+def long_reply(spark, opening: str, repeated: str, times: int, closing: str):
+    """A reply whose body is built inside a task."""
+    middle = F.repeat(F.lit(repeated), (F.col("reply_id") * times).cast("int"))
+    body = F.concat(F.lit(opening), middle, F.lit(closing))
+    return materialize(answered(spark, ""), "reply").withColumn("body", body)
+
+
+def test_a_body_beyond_the_size_of_a_variant_is_read_in_full(spark):
+    record = '{"text":"' + "x" * 14_000 + '"},'
+    rows = long_reply(spark, '{"Messages":["big"],"Data":[', record, 10_000, 'null,{"n":1e2}]}')
+    assert tuples(with_verdict(rows), "error", "message", "records") == [(None, "big", 10_001)]
+    assert tuples(describe_envelopes(rows), "shape", "snapshot_values") == [("list", 10_002)]
+    texts = record_texts(rows, {"n": "n", "text": "text"}, spread=True)
+    tasks = F.count_distinct("task")
+    found = texts.withColumn("task", F.spark_partition_id()).agg(F.sum(F.length("text")), F.max("n"), tasks)
+    assert tuples(found) == [(140_000_000, "100", 4)]
+    assert tuples(unwrap_irregular(rows).groupBy("source").count()) == [("Data", 10_001)]
+
+
+@pytest.mark.parametrize(
+    ("closing", "error"), [('"}]}', None), ('"}]', "not_json"), ('"}]} x', "not_json")]
+)
+def test_a_very_long_string_is_read_and_still_judged_strictly(spark, closing, error):
+    rows = long_reply(spark, '{"Data":[{"text":"', "x", 21_000_000, closing)
+    assert tuples(with_verdict(rows), "error") == [(error,)]
+    lengths = tuples(record_texts(rows, {"text": "text"}), F.length("text"))
+    assert lengths == ([] if error else [(21_000_000,)])

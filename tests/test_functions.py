@@ -153,6 +153,13 @@ def test_numbers_read_as_plain_digits_and_strings_stay_as_they_are(spark):
         "1e+16": "10000000000000000",
         "-2.5E-7": "-0.00000025",
         "12345678901234567.891": "12345678901234567.891",
+        "1e39": "1" + "0" * 39,
+        "-1e-40": "-0." + "0" * 39 + "1",
+        "9007199254740993e0": "9007199254740993",
+        "0.0120e3": "12",
+        "0e5": "0",
+        "123456789" * 5 + ".500": "123456789" * 5 + ".5",
+        "1e999999999999": "1e999999999999",
         '"1e3"': "1e3",
         '[ 1e0, "' + "\\n" * 100_000 + '"]': '[1,"' + "\\n" * 100_000 + '"]',
         '{"b\\"1e1": [1e1, true], "a": "\\u00e9"}': '{"a":"é","b\\"1e1":[10,true]}',
