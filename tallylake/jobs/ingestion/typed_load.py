@@ -2,61 +2,65 @@
 
 from __future__ import annotations
 
+import json
+from collections.abc import Mapping
 from functools import partial
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallylake.functions.names import quoted
 from tallylake.functions.text import or_blank, short_message
 from tallylake.operators.envelopes import unwrap_irregular
-from tallylake.operators.schemas import fit_to_stored, infer_schemas, with_distinct_names
+from tallylake.operators.schemas import (
+    SchemaConflict,
+    fit_to_stored,
+    infer_schemas,
+    widened,
+    with_distinct_names,
+)
+from tallylake.operators.tabulate import stacked
 from tallylake.run import Run
 from tallylake.session import concurrently, materialize
 from tallylake.sources.api import REQUEST, Api, RetryPolicy, first_calls
-from tallylake.sources.folders import read_folder
+from tallylake.sources.folders import read_folder, repair_folder, replace_folder
 from tallylake.storage.lakehouse import TABLE_PREFIXES, Lakehouse, table_name
 
 CALL_LOG_ENTITY = "chamadas"
 
 _INGESTED = "_ingestion_ts_utc"
 _ONE_ATTEMPT = RetryPolicy(attempts=1)
+_TOO_WIDE = "The records have more distinct keys than a table can hold"
 
 
 def load_typed(lake: Lakehouse, api: Api, run: Run, definitions: DataFrame) -> DataFrame:
     """Call each defined request once, append its records, and return this run's log rows.
 
-    An environment's requests count in the order of endpoint and key, up to its first error.
-    Types are inferred from all records of a table. If they conflict with what its folder holds,
-    the job fails before anything is appended.
+    An environment's requests are called in the order of endpoint and key, and none after its first
+    error; environments run side by side. An error is a failed call, or records that conflict with
+    the types in their folder. Types are inferred from all records of a table. If a table cannot be
+    written, its calls are logged as errors and the other tables are written all the same.
     """
-    requests = definitions.dropDuplicates(REQUEST)
-    calls = first_calls(requests.select(REQUEST), api.call(requests, _ONE_ATTEMPT, run), 1)
-    status = F.col("http_status")
-    earlier = (
-        Window.partitionBy("environment")
-        .orderBy("endpoint", "parameter_key")
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    made = materialize(
-        calls.withColumn("failed", status.isNull() | (status >= 400))
-        .withColumn("errors_before", F.count_if("failed").over(earlier))
-        .where(F.col("errors_before") == 0),
-        "calls",
-    )
-    found = unwrap_irregular(made.where(~F.col("failed")).select(*REQUEST, "body"))
-    records = materialize(found.select(*REQUEST, "record"), "records", ["endpoint"])
-
-    schemas = {
-        endpoint: _fitted(lake, endpoint, schema)
-        for endpoint, schema in infer_schemas(records, "endpoint").items()
-    }
-    append = partial(_append, lake, run, records)
-    concurrently(lake.spark, [partial(append, name, schema) for name, schema in schemas.items()])
+    turn = F.row_number().over(Window.partitionBy("environment").orderBy("endpoint", "parameter_key"))
+    requests = materialize(definitions.dropDuplicates(REQUEST).withColumn("turn", turn), "plan")
+    turns, endpoints = requests.agg(F.max("turn"), F.collect_set("endpoint")).first()
+    folders = {name: read_folder(lake.spark, typed_folder(lake, name)) for name in endpoints}
+    stored = {name: rows.schema for name, rows in folders.items() if rows is not None}
+    if api.is_replay or not turns:
+        made = _call(api, run, requests, stored)
+    else:
+        made = _call_in_turns(api, run, requests, turns, stored)
+
+    records = materialize(_records(made).select(*REQUEST, "record"), "records", ["endpoint"])
+    schemas = infer_schemas(records, "endpoint")
+    writes = [partial(_append, lake, run, records, *table) for table in schemas.items()]
+    unwritten = _looked_up(dict(zip(schemas, concurrently(lake.spark, writes))), F.col("endpoint"))
+    calls = made.withColumn("problem", F.coalesce("problem", unwritten))
 
     log = lake.table("forge", CALL_LOG_ENTITY)
-    log.append(_log_rows(made.join(records.groupBy(REQUEST).count(), REQUEST, "left"), run))
+    log.append(_log_rows(calls.join(records.groupBy(REQUEST).count(), REQUEST, "left"), run))
     return log.read().where(F.col("run_id") == run.id)
 
 
@@ -65,35 +69,101 @@ def typed_folder(lake: Lakehouse, endpoint: str) -> str:
     return f"{lake.location('bronze')}/typed/{table_name('bronze', quote(endpoint, safe=''))}"
 
 
-def _fitted(lake: Lakehouse, endpoint: str, inferred: StructType) -> StructType:
-    if not inferred.fields:
-        return inferred
-    stored = read_folder(lake.spark, typed_folder(lake, endpoint))
-    return fit_to_stored(inferred, None if stored is None else stored.schema)
+def _call_in_turns(
+    api: Api, run: Run, requests: DataFrame, turns: int, stored: Mapping[str, StructType]
+) -> DataFrame:
+    """Turn ``n`` makes the ``n``-th call of every environment that has had no error."""
+    made = [_call(api, run, requests.where(F.col("turn") == 1), stored)]
+    for turn in range(2, turns + 1):
+        running = made[-1].where(F.col("problem").isNull()).select("environment")
+        due = requests.where(F.col("turn") == turn).join(running, "environment", "left_semi")
+        if due.isEmpty():
+            break
+        made.append(_call(api, run, due, stored))
+    return stacked(made)
+
+
+def _call(api: Api, run: Run, requests: DataFrame, stored: Mapping[str, StructType]) -> DataFrame:
+    """Each environment's calls up to the first one that has a ``problem``."""
+    status = F.col("http_status")
+    problem = F.when(status.isNull(), "No reply").when(
+        status >= 400, F.concat_ws(": ", F.concat(F.lit("HTTP "), status), "body")
+    )
+    replies = api.call(requests.drop("turn"), _ONE_ATTEMPT, run)
+    calls = first_calls(requests.select(*REQUEST, "turn"), replies, 1).select(
+        *REQUEST, "turn", "body", short_message(problem).alias("problem")
+    )
+    if stored:
+        conflict = _looked_up(_conflicts(calls, stored), _request_name())
+        calls = calls.withColumn("problem", F.coalesce("problem", conflict))
+    earlier = Window.partitionBy("environment").orderBy("turn")
+    errors_before = F.count("problem").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
+    return materialize(calls.withColumn("before", errors_before).where("before = 0"), "calls")
+
+
+def _conflicts(calls: DataFrame, stored: Mapping[str, StructType]) -> dict[str, str]:
+    """The requests whose records their folder cannot hold, each with the reason."""
+    records = _records(calls.where(F.col("endpoint").isin(*stored)))
+    conflicts = {}
+    for request, schema in infer_schemas(records.withColumn("name", _request_name()), "name").items():
+        try:
+            _fitted(schema, stored[json.loads(request)["endpoint"]])
+        except SchemaConflict as conflict:
+            conflicts[request] = str(conflict)
+    return conflicts
+
+
+def _records(calls: DataFrame) -> DataFrame:
+    return unwrap_irregular(calls.where(F.col("problem").isNull()).select(*REQUEST, "body"))
+
+
+def _request_name() -> Column:
+    return F.to_json(F.struct(*REQUEST))
+
+
+def _looked_up(problems: Mapping[str, str | None], key: Column) -> Column:
+    pairs = [F.lit(part) for pair in problems.items() if pair[1] for part in pair]
+    return F.create_map(*pairs).cast("map<string,string>")[key]
+
+
+def _fitted(inferred: StructType | None, stored: StructType | None) -> StructType:
+    if inferred is None:
+        raise SchemaConflict(_TOO_WIDE)
+    return fit_to_stored(inferred, stored) if inferred.fields else inferred
 
 
 def _append(
-    lake: Lakehouse, run: Run, records: DataFrame, endpoint: str, schema: StructType
-) -> None:
-    typed = F.col("record").try_cast(schema)
-    named = typed.cast(with_distinct_names(schema, frozenset([_INGESTED])))
-    rows = records.where(F.col("endpoint") == endpoint).select(named.alias("record"))
-    stamped = rows.select("record.*", F.lit(run.iso_clock).alias(_INGESTED))
-    stamped.write.parquet(typed_folder(lake, endpoint), mode="append")
+    lake: Lakehouse, run: Run, records: DataFrame, endpoint: str, inferred: StructType | None
+) -> str | None:
+    """Append an endpoint's records to its folder, or return why that failed."""
+    folder = typed_folder(lake, endpoint)
+    try:
+        repair_folder(lake.spark, folder)
+        stored = read_folder(lake.spark, folder)
+        schema = _fitted(inferred, None if stored is None else stored.schema)
+        if stored is not None and (wider := widened(stored.schema, schema)) != stored.schema:
+            # Parquet cannot merge files of long and double, so the old ones are converted once.
+            columns = [F.col(quoted(f.name)).cast(f.dataType).alias(f.name) for f in wider]
+            replace_folder(lake.spark, folder, stored.select(columns).write)
+        typed = F.col("record").try_cast(schema)
+        named = typed.cast(with_distinct_names(schema, frozenset([_INGESTED])))
+        rows = records.where(F.col("endpoint") == endpoint).select(named.alias("record"))
+        stamped = rows.select("record.*", F.lit(run.iso_clock).alias(_INGESTED))
+        stamped.write.parquet(folder, mode="append")
+    except Exception as error:
+        return f"{type(error).__name__}: {error}"
+    return None
 
 
 def _log_rows(calls: DataFrame, run: Run) -> DataFrame:
-    status = F.col("http_status")
-    problem = F.when(status.isNull(), "No reply").otherwise(
-        F.concat_ws(": ", F.concat(F.lit("HTTP "), status), "body")
-    )
+    has_succeeded = F.col("problem").isNull()
     return calls.select(
         F.uuid().alias("execution_id"),
         F.lit(run.id).alias("run_id"),
         *REQUEST,
         F.concat(F.lit(TABLE_PREFIXES["bronze"]), "endpoint").alias("table_name"),
-        F.when(F.col("failed"), "ERROR").otherwise("SUCCESS").alias("status"),
-        F.coalesce("count", F.lit(0)).alias("row_count"),
-        or_blank(F.when(F.col("failed"), short_message(problem))).alias("error_message"),
+        F.when(has_succeeded, "SUCCESS").otherwise("ERROR").alias("status"),
+        F.coalesce(F.when(has_succeeded, F.col("count")), F.lit(0)).alias("row_count"),
+        or_blank(short_message("problem")).alias("error_message"),
         F.lit(run.iso_clock).alias("created_at_utc"),
     )

@@ -16,7 +16,7 @@ from tallylake.operators.history import compare_snapshots
 from tallylake.operators.schemas import infer_schemas, schema_paths
 from tallylake.plans.endpoints import DOCUMENT_FIELDS, VALUE_FIELDS
 from tallylake.session import materialize, small_table
-from tallylake.sources.api import REQUEST
+from tallylake.sources.api import REQUEST, for_endpoints
 
 PERCENTILES = (50, 95, 99)
 
@@ -54,9 +54,16 @@ def field_names(replies: DataFrame) -> DataFrame:
 
 
 def record_schemas(replies: DataFrame) -> DataFrame:
-    """The type of every path in each endpoint's records, at any depth."""
+    """The type of every path in each endpoint's records, at any depth.
+
+    An endpoint whose keys are data has the one path ``*``, of the type ``too_wide``.
+    """
     schemas = infer_schemas(explode_records(replies, "variant", plain_numbers=False), "endpoint")
-    paths = [(name, *path) for name, schema in schemas.items() for path in schema_paths(schema)]
+    paths = [
+        (name, *path)
+        for name, schema in schemas.items()
+        for path in ([("*", "too_wide")] if schema is None else schema_paths(schema))
+    ]
     columns = "endpoint string, path string, data_type string"
     return small_table(replies.sparkSession, paths, columns)
 
@@ -95,8 +102,11 @@ def late_records(replies: DataFrame) -> DataFrame:
     A load that never fetches a finished slice again misses exactly these.
     """
     reply = F.struct("http_status", "body")
+    answered = for_endpoints(replies, VALUE_FIELDS).where(F.col("http_status").between(200, 299))
+    # Only the bodies of slices that were answered twice are worth parsing.
+    repeated = materialize(answered.groupBy(REQUEST).count().where(F.col("count") > 1), "refetched")
     refetched = (
-        sound_replies(replies, *VALUE_FIELDS)
+        sound_replies(answered.join(repeated, REQUEST, "left_semi"), *VALUE_FIELDS)
         .groupBy(REQUEST)
         .agg(F.min_by(reply, "reply_id").alias("first"), F.max_by(reply, "reply_id").alias("last"))
         .where(F.col("first.body") != F.col("last.body"))

@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallylake.session import changed_settings, collect_at_most
+from tallylake.session import collect_at_most
 
 MAX_SCHEMAS = 10_000
+MAX_SCHEMA_CHARS = 1_000_000
 
 _QUOTED_NAME_OR_OBJECT = re.compile(r"(`(?:[^`]|``)*`)|OBJECT<")
 
@@ -20,22 +22,30 @@ class SchemaConflict(ValueError):
     """New rows have a column whose values the stored type cannot hold."""
 
 
-def infer_schemas(records: DataFrame, group: str) -> dict[str, T.StructType]:
+def infer_schemas(records: DataFrame, group: str) -> dict[str, T.StructType | None]:
     """The schema of each group's VARIANT ``record`` objects, from all of them.
 
     Tasks merge the schemas of their own records, so only one schema per task and group is
     shuffled. Whole numbers are long and other numbers double. Mixed kinds are strings, and what is
-    always null has the null type.
+    always null has the null type. A group whose keys are data, so that its schema is longer than
+    ``MAX_SCHEMA_CHARS``, has none.
     """
-    merged = records.groupBy(group).agg(F.schema_of_variant_agg("record"))
-    # By default Spark would merge keys that differ only in case, and so lose one of them.
-    with changed_settings(records.sparkSession, {"spark.sql.caseSensitive": "true"}):
-        inferred = collect_at_most(merged, MAX_SCHEMAS, "schemas")
-    schemas = {}
-    for name, written in sorted(inferred):
-        ddl = _QUOTED_NAME_OR_OBJECT.sub(lambda found: found[1] or "STRUCT<", written)
-        schemas[name] = _simplified(T.DataType.fromDDL(ddl))
-    return schemas
+    spark, view = records.sparkSession, f"records_{uuid.uuid4().hex}"
+    # By default Spark would merge keys that differ only in case, and so lose one of them. The
+    # setting is changed in a session of its own, so that no other query sees it.
+    exact = spark.newSession()
+    exact.conf.set("spark.sql.caseSensitive", "true")
+    exact.conf.set("spark.sql.shuffle.partitions", spark.conf.get("spark.sql.shuffle.partitions"))
+    records.select(group, "record").createGlobalTempView(view)
+    try:
+        shared = exact.table(f"{spark.conf.get('spark.sql.globalTempDatabase', 'global_temp')}.{view}")
+        written = F.schema_of_variant_agg("record").alias("written")
+        fitting = F.when(F.length("written") <= MAX_SCHEMA_CHARS, F.col("written"))
+        merged = shared.groupBy(group).agg(written).select(group, fitting)
+        inferred = dict(collect_at_most(merged, MAX_SCHEMAS, "schemas"))
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+    return {name: inferred[name] and _parsed(inferred[name]) for name in sorted(inferred)}
 
 
 def schema_paths(schema: T.StructType, prefix: str = "") -> Iterator[tuple[str, str]]:
@@ -57,8 +67,8 @@ def schema_paths(schema: T.StructType, prefix: str = "") -> Iterator[tuple[str,
 def fit_to_stored(new: T.DataType, stored: T.DataType | None, path: str = "record") -> T.DataType:
     """The type in which to read new JSON values so that their files merge with the stored ones.
 
-    A stored string takes any value and a stored double takes whole numbers. Parquet has no type
-    for a field that is always null, nor for an object without keys; new ones become strings.
+    A stored string takes any value and a stored double takes whole numbers. Fractions need a stored
+    long to be :func:`widened`. Parquet has no type for a field that is always null, nor for an object without keys; new ones become strings.
     """
     if isinstance(stored, T.StringType) or isinstance(new, T.NullType):
         return stored or T.StringType()
@@ -76,11 +86,23 @@ def fit_to_stored(new: T.DataType, stored: T.DataType | None, path: str = "recor
         return T.ArrayType(fit_to_stored(new.elementType, stored and stored.elementType, path))
     if stored is None or stored == new:
         return new
-    if (new, stored) == (T.LongType(), T.DoubleType()):
-        return stored
+    if {new, stored} == {T.LongType(), T.DoubleType()}:
+        return T.DoubleType()
     raise SchemaConflict(f"{path} is stored as {stored.simpleString()}, not {new.simpleString()}")
 
 
+def widened(stored: T.DataType, new: T.DataType | None) -> T.DataType:
+    """The stored type, with a double wherever it has a long and ``new`` has a double."""
+    if isinstance(stored, T.StructType) and isinstance(new, T.StructType):
+        offered = {field.name: field.dataType for field in new}
+        return T.StructType(
+            [T.StructField(f.name, widened(f.dataType, offered.get(f.name))) for f in stored]
+        )
+    if isinstance(stored, T.ArrayType) and isinstance(new, T.ArrayType):
+        return T.ArrayType(widened(stored.elementType, new.elementType))
+    return new if (stored, new) == (T.LongType(), T.DoubleType()) else stored
+
+
 def with_distinct_names(data_type: T.DataType, taken: frozenset[str] = frozenset()) -> T.DataType:
     """Suffix field names that are ``taken`` or differ only in case, as Spark's writers require."""
     if isinstance(data_type, T.ArrayType):
@@ -97,6 +119,11 @@ def with_distinct_names(data_type: T.DataType, taken: frozenset[str] = frozenset
     return renamed
 
 
+def _parsed(written: str) -> T.StructType:
+    ddl = _QUOTED_NAME_OR_OBJECT.sub(lambda found: found[1] or "STRUCT<", written)
+    return _simplified(T.DataType.fromDDL(ddl))
+
+
 def _simplified(data_type: T.DataType) -> T.DataType:
     if isinstance(data_type, T.StructType):
         return T.StructType([T.StructField(f.name, _simplified(f.dataType)) for f in data_type])

@@ -19,15 +19,16 @@ from tallylake.jobs.ingestion.bronze import (
 )
 from tallylake.jobs.ingestion.run_reports import audit, preview
 from tallylake.jobs.ingestion.typed_load import load_typed, typed_folder
+from tallylake.operators import tabulate
 from tallylake.operators.schemas import SchemaConflict
 from tallylake.plans.coverage import reopen_premature
 from tallylake.plans.endpoints import INCREMENTAL_ENDPOINTS
 from tallylake.plans.requests import company_codes
 from tallylake.plans.slicing import by_iso_week
 from tallylake.session import small_table
-from tallylake.sources.api import RecordedApi
+from tallylake.sources.api import REQUEST, RecordedApi, first_calls
 from tallylake.storage.logs import JOB_LOG_ENTITY
-from tests.support.rows import CLOCK, data_files, envelope, replies, tuples, values
+from tests.support.rows import CLOCK, data_files, envelope, physical_plan, replies, tuples, values
 
 ORDERS = {"pedidos": INCREMENTAL_ENDPOINTS["pedidos"]}
 CALLS = [
@@ -289,10 +290,70 @@ def test_a_typed_load_keeps_types_and_stops_at_the_first_error(spark, lake, run)
     assert data_files(typed_folder(lake, "c")) == data_files(typed_folder(lake, "e")) == {}
 
 
-def test_later_typed_loads_fit_the_stored_types_or_append_nothing(spark, lake, run):
-    typed(spark, lake, run, ("a", 200, envelope({"x": 1.5, "n": 1, "b": True})))
+def test_later_typed_loads_fit_or_widen_the_stored_types(spark, lake, run):
+    typed(spark, lake, run, ("a", 200, envelope({"x": 1.5, "n": 1, "o": {"l": [1]}})))
     typed(spark, lake, run, ("a", 200, envelope({"x": 2, "n": None, "new": "v"})))
-    with pytest.raises(SchemaConflict):
-        typed(spark, lake, run, ("a", 200, envelope({"b": "maybe"})))
+    typed(spark, lake, run, ("a", 200, envelope({"x": 3, "n": 10.5, "o": {"l": [0.5]}})))
     stored = spark.read.parquet(typed_folder(lake, "a"), mergeSchema=True)
-    assert tuples(stored, "x", "n", "new") == [(1.5, 1, None), (2.0, None, "v")]
+    assert tuples(stored, "x", "n", "o.l", "new") == [
+        (1.5, 1.0, [1.0], None),
+        (2.0, None, None, "v"),
+        (3.0, 10.5, [0.5], None),
+    ]
+
+
+@dataclass(frozen=True, eq=False)
+class CountingApi(WatchedApi):
+    """Stands for an API whose calls are really made."""
+
+    is_replay = False
+
+
+def test_no_call_follows_an_error_and_a_conflict_spares_other_environments(spark, lake, run):
+    typed(spark, lake, Run("earlier", CLOCK), ("a", 200, envelope({"flag": True})))
+    answers = {
+        "down": (503, "busy"),
+        "odd": (200, envelope({"flag": "maybe"})),
+        "well": (200, envelope({"flag": False})),
+    }
+    calls = [(name, "a", f"{name}-1", *answer) for name, answer in answers.items()]
+    calls += [(name, "b", f"{name}-2", 200, envelope({"n": 1})) for name in answers]
+    api = CountingApi(replies(spark, calls))
+    log = load_typed(lake, api, run, api.requests())
+    assert api.asked == ["down-1", "odd-1", "well-1", "well-2"]
+    assert tuples(log, "parameter_key", "status", "error_message") == [
+        ("down-1", "ERROR", "HTTP 503: busy"),
+        ("odd-1", "ERROR", "flag is stored as boolean, not string"),
+        ("well-1", "SUCCESS", ""),
+        ("well-2", "SUCCESS", ""),
+    ]
+    assert values(spark.read.parquet(typed_folder(lake, "a")), "flag") == [False, True]
+
+
+def test_an_endpoint_with_too_many_keys_fails_alone(spark, lake, run, monkeypatch):
+    monkeypatch.setattr(tabulate, "MAX_FIELDS", 3)
+    records = {"wide": dict.fromkeys("abcd", 1), "narrow": {"Load Date": "x", "b": 1, "c": 1}}
+    calls = [("env", name, "", 200, envelope(record)) for name, record in records.items()]
+    api = RecordedApi(replies(spark, calls))
+    load = ApiLoader(lake, api, run).load_requests(api.requests(), records)
+    assert load.rows == {"narrow": 1} and load.failures == 1
+    failures = lake.table("forge", FAILURES_ENTITY).read()
+    assert tuples(failures, "endpoint", "error") == [("wide", "too_wide")]
+    bronze = read_bronze(lake, "narrow")
+    cells = tabulate.cells(bronze, [], business_columns(bronze))
+    assert tuples(cells) == [("b", "1"), ("c", "1"), ("load_date", "x")]
+
+
+def test_one_large_snapshot_is_written_by_several_tasks(spark, lake, run):
+    body = envelope(*({"Id": n} for n in range(tabulate.RECORDS_PER_TASK + 1)))
+    api = RecordedApi(replies(spark, [("env", "clientes", "", 200, body)]))
+    ApiLoader(lake, api, run).load_requests(api.requests(), ["clientes"])
+    assert read_bronze(lake, "clientes").where("id = _record_pos").count() == tabulate.RECORDS_PER_TASK + 1
+    assert len(data_files(lake.table("bronze", "clientes").folder)) == 4
+
+
+def test_only_the_bodies_of_open_requests_are_shuffled(spark, export_folder, capsys):
+    recorded = spark.read.parquet(f"{export_folder('sf0.01')}/api_replies.parquet")
+    plan = physical_plan(first_calls(recorded.select(REQUEST).limit(3), recorded, 3), capsys)
+    below_the_last_shuffle = plan.rpartition("Exchange hashpartitioning")[2]
+    assert "BroadcastHashJoin" in below_the_last_shuffle and "LeftSemi" in below_the_last_shuffle
