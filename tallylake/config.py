@@ -8,8 +8,8 @@ from __future__ import annotations
 
 import os
 import tomllib
-from collections.abc import Mapping
-from dataclasses import dataclass
+from collections.abc import Collection, Mapping
+from dataclasses import dataclass, replace
 from functools import cached_property
 from pathlib import Path
 from typing import Any
@@ -51,10 +51,18 @@ class Project:
         metastore = settings.get("lakehouse", {}).get("metastore", True)
         return cls(build_session(settings.get("spark"), metastore=metastore), settings)
 
+    def with_endpoints(self, names: Collection[str]) -> Project:
+        """The same project with only some of its endpoints."""
+        api = self._section("api", "endpoints")
+        if unknown := sorted(set(names) - set(api["endpoints"])):
+            raise ConfigError(f"The project has no endpoint {', '.join(unknown)}")
+        chosen = {name: api["endpoints"][name] for name in names}
+        return replace(self, settings={**self.settings, "api": {**api, "endpoints": chosen}})
+
     @cached_property
     def lake(self) -> Lakehouse:
         section = self._section("lakehouse", "root")
-        options = _given(section, "namespace", "format", "buckets")
+        options = _given(section, "namespace", "format")
         return Lakehouse(self.spark, section["root"], **options)
 
     @property

@@ -6,41 +6,43 @@ from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tallylake.functions.predicates import is_one_of
 from tallylake.functions.text import or_blank, total
 from tallylake.jobs.silver.entities import INVOICES
+from tallylake.operators.dedupe import latest
 from tallylake.session import materialize
 from tallylake.storage.lakehouse import Lakehouse
-from tallylake.storage.mirror import Mirror
 from tallylake.storage.tables import Table, clustered
 
 MEASURES = ["receita_total", "quantidade_vendas"]
 
 _PARTITION = "partition_start"
+_RECENCY = ["_extracted_at", "is_present"]
 
 
 @dataclass(frozen=True)
 class SalesTotals:
     """A Gold table of totals per company and day or month, and the invoice versions behind it.
 
-    Daily totals are partitioned by month and monthly ones by year.
+    Daily totals are partitioned by month and monthly ones by year. So are the versions, which are
+    only ever appended. A version that moves an invoice also leaves a note in its old period, so
+    the totals of a period follow from that period's partition alone.
 
     Gold is written before the versions. If a run stops in between, applying the batch again finds
     the same invoices to be new and writes the same totals, so nothing is counted twice.
     """
 
     totals: Table
-    versions: Mirror
+    versions: Table
     monthly: bool
 
     @classmethod
     def in_lake(cls, lake: Lakehouse, *, monthly: bool) -> SalesTotals:
         entity = "vendas_empresa_mes" if monthly else "vendas_empresa_dia"
-        versions = lake.mirror("silver", f"{entity}_faturas", ["numero"])
-        return cls(lake.table("gold", entity), versions, monthly)
+        return cls(lake.table("gold", entity), lake.table("silver", f"{entity}_faturas"), monthly)
 
     @property
     def period(self) -> str:
@@ -51,19 +53,20 @@ class SalesTotals:
 
     def apply(self, bronze: DataFrame) -> None:
         """Take in Bronze invoice rows, recomputing only the periods that they enter or leave."""
-        # There is at most one period per calendar day, which bounds the two sets.
-        periods = F.array_union(F.collect_set(self.period), F.collect_set("replaced_period"))
-        seen = Observation()
-        observed = self._newer_than_stored(self._as_versions(bronze)).observe(
-            seen, F.count("*").alias("invoices"), periods.alias("periods")
-        )
-        newer = materialize(observed.drop("replaced_period"), "invoices")
+        entries = materialize(self._entries(self._as_versions(bronze)), "invoices")
+        # There is at most one period per calendar day, which bounds the set.
+        count, periods = entries.agg(F.count("*"), F.collect_set(self.period)).first()
         if not self.totals.exists():
-            self.totals.create(self._summed(newer).schema, [_PARTITION])
-        if seen.get["periods"]:
-            self._recompute(newer, seen.get["periods"])
-        if seen.get["invoices"]:
-            self.versions.merge(newer)
+            self.totals.create(self._summed(entries).schema, [_PARTITION])
+        if periods:
+            self._recompute(entries, periods)
+        if count:
+            self.versions.append(clustered(entries, [_PARTITION]), [_PARTITION])
+
+    def compact(self) -> int:
+        """Rewrite the versions with only the current one of each invoice, and return their number."""
+        current = latest(self.versions.read(), ["numero"], _RECENCY)
+        return self.versions.replace(clustered(current, [_PARTITION]), [_PARTITION])
 
     def _as_versions(self, bronze: DataFrame) -> DataFrame:
         """The batch's newest version of each invoice; one that is no sale has no period."""
@@ -76,25 +79,38 @@ class SalesTotals:
             "_extracted_at",
         )
 
-    def _newer_than_stored(self, batch: DataFrame) -> DataFrame:
-        stored = self._stored_versions(batch).select(
-            "numero",
-            F.col("_extracted_at").alias("replaced_at"),
-            F.col(self.period).alias("replaced_period"),
-        )
-        replaced_at = F.col("replaced_at")
-        return (
-            batch.join(stored, "numero", "left")
-            .where(replaced_at.isNull() | (replaced_at < F.col("_extracted_at")))
-            .drop("replaced_at")
-        )
-
-    def _recompute(self, newer: DataFrame, periods: Collection[date]) -> None:
+    def _entries(self, batch: DataFrame) -> DataFrame:
+        """The versions that are newer than the stored ones, and notes for the periods they leave.
+
+        Finding an invoice's stored version reads three narrow columns and shuffles only matches.
+        """
+        period, old_period = F.col(self.period), F.col("old_period")
+        entries = batch.withColumn("is_present", F.lit(True))
+        if self.versions.exists():
+            entries = materialize(entries, "batch")
+            known = self.versions.read().join(entries.select("numero"), "numero", "left_semi")
+            stored = latest(known, ["numero"], _RECENCY).select(
+                "numero", F.col("_extracted_at").alias("old_time"), period.alias("old_period")
+            )
+            has_moved = old_period.isNotNull() & ~old_period.eqNullSafe(period)
+            presences = F.when(has_moved, F.lit([True, False])).otherwise(F.lit([True]))
+            entries = (
+                entries.join(stored, "numero", "left")
+                .where(F.coalesce(F.col("old_time") < F.col("_extracted_at"), F.lit(True)))
+                .withColumn("is_present", F.explode(presences))
+                .withColumn(self.period, F.when(F.col("is_present"), period).otherwise(old_period))
+                .drop("old_time", "old_period")
+            )
+        return entries.withColumn(_PARTITION, self._partition())
+
+    def _recompute(self, entries: DataFrame, periods: Collection[date]) -> None:
         is_touched = is_one_of(self.period, periods)
-        others = self._stored_versions(newer).where(is_touched).join(newer, "numero", "left_anti")
-        recomputed = self._summed(others.unionByName(newer.where(is_touched)))
-
         starts = {date(day.year, 1 if self.monthly else day.month, 1) for day in periods}
+        if self.versions.exists():
+            entries = entries.unionByName(self.versions.read().where(is_one_of(_PARTITION, starts)))
+        present = latest(entries.where(is_touched), ["numero", self.period], _RECENCY)
+        recomputed = self._summed(present.where("is_present"))
+
         untouched = self.totals.read().where(is_one_of(_PARTITION, starts) & ~is_touched)
         written = Observation()
         rows = clustered(untouched.unionByName(recomputed), [_PARTITION])
@@ -104,14 +120,14 @@ class SalesTotals:
         for emptied in starts - set(written.get["starts"]):
             self.totals.drop_partition(_PARTITION, emptied)
 
-    def _stored_versions(self, like: DataFrame) -> DataFrame:
-        return self.versions.read() if self.versions.table.exists() else like.limit(0)
+    def _partition(self) -> Column:
+        return F.trunc(self.period, "year" if self.monthly else "month")
 
     def _summed(self, versions: DataFrame) -> DataFrame:
         return (
             versions.groupBy("empresa", self.period)
             .agg(total("valor_total").alias(MEASURES[0]), F.count("*").alias(MEASURES[1]))
-            .withColumn(_PARTITION, F.trunc(self.period, "year" if self.monthly else "month"))
+            .withColumn(_PARTITION, self._partition())
         )
 
 

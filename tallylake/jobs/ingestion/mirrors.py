@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallylake.operators.dedupe import current, latest
@@ -14,7 +14,7 @@ from tallylake.operators.history import version_intervals
 from tallylake.run import Run
 from tallylake.sources.api import for_endpoints
 from tallylake.storage.lakehouse import Lakehouse
-from tallylake.storage.mirror import Mirror
+from tallylake.storage.mirror import BATCH, Mirror
 
 CUSTOMER_FIELDS = {"id": "Id", "nome": "Nome", "situacao": "Situação"}
 
@@ -37,26 +37,19 @@ class SourceMirror:
 
     def merge(self, incoming: DataFrame, run: Run) -> None:
         """Insert new keys, and replace known ones whole by incoming rows at least as new."""
-        stamps = {"_action": F.lit("inserted"), "_process_id": F.lit(run.id)}
-        self.mirror.merge(incoming.withColumns(stamps), self._newest_wins)
+        self.mirror.merge(incoming.withColumn("_process_id", F.lit(run.id)))
 
     def read(self, run: Run) -> DataFrame:
         """The mirror, with ``action`` telling whether ``run`` inserted, updated or kept a row."""
-        action = F.when(F.col("_process_id") == run.id, F.col("_action")).otherwise("kept")
-        return self.mirror.read().withColumn("action", action).drop("_action", "_process_id")
-
-    def _newest_wins(self, stored: DataFrame, incoming: DataFrame) -> DataFrame:
-        keys = list(self.mirror.keys)
-
-        def packed(rows: DataFrame, name: str) -> DataFrame:
-            return rows.select(*keys, F.struct(*stored.columns).alias(name))
-
-        old, new = F.col("old"), F.col("new")
-        is_as_new = new["_ingested_at"] >= old["_ingested_at"]
-        update = new.withField("_action", F.lit("updated"))
-        winner = F.when(old.isNull(), new).when(is_as_new, update).otherwise(old)
-        both = packed(stored, "old").join(packed(incoming, "new"), keys, "full")
-        return both.select(winner.alias("winner")).select("winner.*")
+        keys = self.mirror.keys
+        first_batch = F.min(BATCH).over(Window.partitionBy(F.xxhash64(*keys), *keys))
+        action = (
+            F.when(F.col("_process_id") != run.id, "kept")
+            .when(F.col(BATCH) == first_batch, "inserted")
+            .otherwise("updated")
+        )
+        stored = self.mirror.table.read().withColumn("action", action)
+        return self.mirror.winners(stored).drop("_process_id", BATCH)
 
 
 @dataclass(frozen=True)
@@ -82,22 +75,21 @@ class ChangeMirror:
         return self.mirror.read().where(~F.col("_deleted")).drop("_deleted")
 
     def _merge(self, changes: DataFrame) -> None:
-        keys = self.mirror.keys
         rows = changes.select(
-            *keys,
+            *self.mirror.keys,
             *self.values,
             F.col("change_seq").cast("bigint").alias("last_seq"),
             (F.col("op") == DELETE).alias("_deleted"),
         )
-        self.mirror.merge(rows, lambda old, new: latest(old.unionByName(new), keys, ["last_seq"]))
+        self.mirror.merge(rows)
 
 
 def customer_mirror(lake: Lakehouse) -> SourceMirror:
-    return SourceMirror(lake.mirror("bronze", "clientes_espelho", ["id"]))
+    return SourceMirror(lake.mirror("bronze", "clientes_espelho", ["id"], ["_ingested_at"]))
 
 
 def statement_mirror(lake: Lakehouse) -> ChangeMirror:
-    mirror = lake.mirror("bronze", "extratos_espelho", [STATEMENT_KEY])
+    mirror = lake.mirror("bronze", "extratos_espelho", [STATEMENT_KEY], ["last_seq"])
     return ChangeMirror(mirror, STATEMENT_VALUES)
 
 

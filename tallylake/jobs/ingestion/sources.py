@@ -5,9 +5,10 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tallylake.functions.names import quoted
+from tallylake.functions.names import normal_name_of, quoted
 from tallylake.jobs.ingestion.bronze import business_columns, read_bronze
 from tallylake.operators.dedupe import RECENCY
 from tallylake.operators.tabulate import stacked
@@ -16,14 +17,17 @@ from tallylake.session import small_table
 from tallylake.sources.folders import read_folder
 from tallylake.storage.lakehouse import Lakehouse
 
+STREAMED_TITLES_ENTITY = "titulos_fluxo"
+
 
 @dataclass(frozen=True)
 class BronzeSource:
-    """The endpoints behind a name, and the columns that its readers rely on."""
+    """The endpoints and the stream behind a name, and the columns that its readers rely on."""
 
     endpoints: tuple[str, ...]
     columns: tuple[str, ...]
     renamed: Mapping[str, str] = field(default_factory=dict)
+    streamed: str | None = None
 
 
 BRONZE_SOURCES = {
@@ -33,6 +37,7 @@ BRONZE_SOURCES = {
             *("titulo", "empresa", "pessoa", "fatura", "valor", "valor_pago"),
             *("data_emissao", "data_vencimento", "data_pagamento"),
         ),
+        streamed=STREAMED_TITLES_ENTITY,
     ),
     "bronze_invoices": BronzeSource(
         ("faturas",),
@@ -85,6 +90,21 @@ class LakeTables:
             return spark.read.parquet(self.folders[table])
         source = BRONZE_SOURCES.get(table, BronzeSource((table,), ()))
         rows = stacked(read_bronze(self.lake, name, source.columns) for name in source.endpoints)
+        if source.streamed and (stream := self.lake.table("bronze", source.streamed)).exists():
+            rows = stacked([rows, _as_loaded(stream.read(), source.columns)])
         kept = [*map(quoted, business_columns(rows)), "_environment", "_endpoint", *RECENCY]
         renamed = {**source.renamed, "_environment": "environment"}
         return rows.select(kept).withColumnsRenamed(renamed)
+
+
+def _as_loaded(streamed: DataFrame, columns: tuple[str, ...]) -> DataFrame:
+    """A stream's rows as a load would have stored them, with ``columns`` taken out of its map."""
+    others = F.map_entries("_other_fields")
+
+    def field_named(name: str) -> Column:
+        holders = F.filter(others, lambda each: (normal_name_of(each.key) == name) & each.value.isNotNull())
+        return F.array_min(holders)["value"]
+
+    missing = {name: field_named(name) for name in columns if name not in streamed.columns}
+    renamed = {"reply_id": "_reply_id", "record_pos": "_record_pos"}
+    return streamed.withColumns(missing).withColumnsRenamed(renamed).drop("_other_fields")

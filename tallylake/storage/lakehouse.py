@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 
 from tallylake.session import shared_folder
 from tallylake.storage.ledger import Ledger
-from tallylake.storage.mirror import DEFAULT_BUCKETS, Mirror
+from tallylake.storage.mirror import Mirror
 from tallylake.storage.tables import Table, create_database
 
 # Each layer's table name prefix. Forge holds logs, Bronze raw data, Silver clean entities and
@@ -35,14 +35,12 @@ class Lakehouse:
     """One database and one folder under ``root`` per layer.
 
     ``namespace`` prefixes the database names, so that several lakehouses can share a catalog.
-    ``buckets`` is the number of hash partitions that a new mirror gets.
     """
 
     spark: SparkSession
     root: str
     namespace: str = ""
     format: str = "parquet"
-    buckets: int = DEFAULT_BUCKETS
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Lakehouse:
@@ -71,8 +69,10 @@ class Lakehouse:
         name = table_name(layer, entity)
         return Table(self.spark, self.database(layer), name, self.location(layer), self.format)
 
-    def mirror(self, layer: str, entity: str, keys: Sequence[str]) -> Mirror:
-        return Mirror(self.table(layer, entity), keys, self.buckets)
+    def mirror(
+        self, layer: str, entity: str, keys: Sequence[str], order: Sequence[str] = ()
+    ) -> Mirror:
+        return Mirror(self.table(layer, entity), keys, order)
 
     def ledger(self) -> Ledger:
         return Ledger(self.table("bronze", LEDGER_ENTITY))

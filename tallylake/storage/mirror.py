@@ -2,60 +2,48 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallylake.functions.predicates import is_one_of
-from tallylake.session import materialize
-from tallylake.storage.tables import Table, clustered
+from tallylake.operators.dedupe import latest
+from tallylake.storage.tables import Table
 
-Combine = Callable[[DataFrame, DataFrame], DataFrame]
+BATCH = "_batch"
 
-DEFAULT_BUCKETS = 8
-
-_BUCKET = "key_bucket"
-_BUCKETS_PROPERTY = "tallylake.buckets"
+_LAST_BATCH_PROPERTY = "tallylake.last_batch"
 
 
 @dataclass(frozen=True)
 class Mirror:
-    """A keyed table, partitioned by a hash of its keys.
+    """A keyed table in which a merge only appends its batch, and reading picks each key's winner.
 
-    A merge reads and rewrites only the buckets that its batch has keys in. ``buckets`` applies
-    when the table is created and is then kept with it; aim for a few gigabytes in each.
+    The winner is the row with the greatest ``order`` columns, and among those the one merged last.
+    A merge thus costs as much as its batch. Reading costs as much as all batches since the last
+    :meth:`compact`.
     """
 
     table: Table
     keys: Sequence[str]
-    buckets: int = DEFAULT_BUCKETS
+    order: Sequence[str] = ()
 
     def read(self) -> DataFrame:
-        return self.table.read().drop(_BUCKET)
-
-    def merge(self, batch: DataFrame, combine: Combine | None = None) -> None:
-        """Store ``combine(stored, batch)``, which must return one row for every key of either.
-
-        ``batch`` has the table's columns and one row per key. By default its rows win. If a task
-        fails for good, the table stays as it was.
-        """
-        if not self.table.exists():
-            bucket, merged = self._bucket(self.buckets), batch
-            schema = batch.withColumn(_BUCKET, bucket).schema
-            self.table.create(schema, [_BUCKET], {_BUCKETS_PROPERTY: str(self.buckets)})
-        else:
-            bucket = self._bucket(int(self.table.describe()["table_properties"][_BUCKETS_PROPERTY]))
-            touched = Observation()
-            batch = materialize(batch.observe(touched, F.collect_set(bucket).alias("all")), "batch")
-            stored = self.table.read().where(is_one_of(_BUCKET, touched.get["all"])).drop(_BUCKET)
-            merged = (combine or self._batch_wins)(stored, batch)
-        bucketed = clustered(merged.withColumn(_BUCKET, bucket), [_BUCKET])
-        self.table.replace_partitions(bucketed, [_BUCKET])
-
-    def _batch_wins(self, stored: DataFrame, batch: DataFrame) -> DataFrame:
-        return stored.join(batch, list(self.keys), "left_anti").unionByName(batch)
-
-    def _bucket(self, buckets: int) -> Column:
-        return F.pmod(F.xxhash64(*self.keys), F.lit(buckets)).cast("int")
+        return self.winners(self.table.read()).drop(BATCH)
+
+    def winners(self, stored: DataFrame) -> DataFrame:
+        return latest(stored, self.keys, [*self.order, BATCH])
+
+    def merge(self, batch: DataFrame) -> None:
+        """Add a batch with one row per key. If a task fails for good, the table stays as it was."""
+        number = 1
+        if self.table.exists():
+            properties = self.table.describe().get("table_properties", {})
+            number = int(properties.get(_LAST_BATCH_PROPERTY, 1)) + 1
+            self.table.set_property(_LAST_BATCH_PROPERTY, str(number))
+        self.table.append(batch.withColumn(BATCH, F.lit(number).cast("bigint")))
+
+    def compact(self) -> int:
+        """Rewrite the table with only the winners, and return their number."""
+        return self.table.replace(self.read().withColumn(BATCH, F.lit(0).cast("bigint")))

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from tallylake.sources.folders import count_files
+
 _REPLAY_PARTS = 3
 
 
@@ -58,7 +60,7 @@ class Inbox:
         part = F.pmod(F.xxhash64(*history.columns), F.lit(_REPLAY_PARTS))
         first, second, third = (history.where(part == n) for n in range(_REPLAY_PARTS))
         self.deliver(first)
-        files = len(self.spark.read.schema(job.schema).parquet(self.folder).inputFiles())
+        files = count_files(self.spark, self.folder, "*.parquet")
         self.deliver(second)
         self.drain(job, files)
         self.deliver(third)

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tallylake.functions.names import normal_name
 from tallylake.jobs.gold.sales_totals import SalesTotals
 from tallylake.jobs.ingestion.mirrors import statement_mirror
+from tallylake.jobs.ingestion.sources import STREAMED_TITLES_ENTITY
 from tallylake.jobs.silver.entities import quarantine_entity
 from tallylake.operators.envelopes import explode_records, with_verdict
 from tallylake.plans.endpoints import PAYABLES, RECEIVABLES
@@ -18,7 +19,6 @@ from tallylake.sources.api import REPLY_SCHEMA, for_endpoints
 from tallylake.storage.lakehouse import Lakehouse
 from tallylake.streaming.sinks import append_to, for_each_batch
 
-TITLES_ENTITY = "titulos_fluxo"
 TITLE_FIELDS = ("Título", "Empresa", "Pessoa", "Data Vencimento", "Valor", "Valor Pago")
 
 
@@ -46,14 +46,17 @@ class TitleIngestion:
             F.col("fetched_at").alias("_extracted_at"),
         )
         unsound = with_verdict(titles).dropna(subset="error").select(*replies.columns, "error")
-        outputs = {TITLES_ENTITY: records, quarantine_entity(TITLES_ENTITY): unsound}
+        outputs = {
+            STREAMED_TITLES_ENTITY: records,
+            quarantine_entity(STREAMED_TITLES_ENTITY): unsound,
+        }
         return [
             append_to(self.lake, self.lake.table("bronze", entity), rows)
             for entity, rows in outputs.items()
         ]
 
     def read(self) -> DataFrame:
-        return self.lake.table("bronze", TITLES_ENTITY).read()
+        return self.lake.table("bronze", STREAMED_TITLES_ENTITY).read()
 
 
 @dataclass(frozen=True)

@@ -1,7 +1,7 @@
 """Streams that watch the API and the jobs.
 
-Each keeps one aggregation in Spark's state store, where rows are combined before the shuffle, and
-mirrors the groups that change to a table of the forge layer. Setting a job's ``late_after`` bounds
+Those on the API keep one aggregation in Spark's state store, where rows are combined before the
+shuffle, and mirror the groups that change to a table of the forge layer. Setting a job's ``late_after`` bounds
 its state: older periods then leave the state, not the table, and rows for them are ignored.
 """
 
@@ -21,7 +21,8 @@ from tallylake.operators.envelopes import with_verdict
 from tallylake.sources.api import REPLY_SCHEMA
 from tallylake.storage.lakehouse import Lakehouse
 from tallylake.storage.mirror import Mirror
-from tallylake.streaming.sinks import upsert_into
+from tallylake.storage.tables import Table
+from tallylake.streaming.sinks import for_each_batch, upsert_into
 
 OUTAGE_GAP_SECONDS = 600
 OUTAGE_FAILURES = 3
@@ -117,8 +118,8 @@ class Outages:
 class TaskStatus:
     """The live status of each task, from the start and end rows of the job log.
 
-    The state has a row per end and one for the rest of a task's rows. It holds only minima and
-    maxima, so a log row that is delivered again changes nothing.
+    The stream keeps no state. Each batch appends a row per end and one for the rest of a task's
+    rows. They hold only minima and maxima, so a row or a batch that comes again changes nothing.
     """
 
     lake: Lakehouse
@@ -128,31 +129,35 @@ class TaskStatus:
     )
 
     @property
-    def mirror(self) -> Mirror:
-        keys = ["run_id", "table_name", "is_end", "end_id"]
-        return self.lake.mirror("forge", "eventos_tarefa", keys)
+    def table(self) -> Table:
+        return self.lake.table("forge", "eventos_tarefa")
 
     def __call__(self, log: DataFrame) -> list[DataStreamWriter]:
         is_end, message = is_end_row(), short_message("error_message").alias("error_message")
         end = F.struct("finished_at", "log_id", "status", "rows_processed", message)
-        events = log.groupBy(
+        events = log.select(
             "run_id",
             "table_name",
-            is_end.alias("is_end"),
-            F.when(is_end, F.col("log_id")).otherwise("").alias("end_id"),
-        ).agg(
-            F.min("started_at").alias("started_at"),
-            F.max(F.col("status") == "STARTED").alias("start_logged"),
-            F.max(F.when(is_end, end)).alias("end"),
+            F.when(is_end, F.col("log_id")).alias("end_id"),
+            "started_at",
+            (F.col("status") == "STARTED").alias("start_logged"),
+            F.when(is_end, end).alias("end"),
         )
-        return [upsert_into(self.lake, self.mirror, events)]
+        return [for_each_batch(self.lake, self.table, events, self._append)]
+
+    def compact(self) -> int:
+        """Combine the rows of all batches, and return how many remain."""
+        return self.table.replace(_combined(self.table.read()))
+
+    def _append(self, events: DataFrame) -> None:
+        self.table.append(_combined(events))
 
     def read(self, clock: datetime) -> DataFrame:
         """Each task as of ``clock``: its last end's status, or ``RUNNING`` or ``STALLED``."""
         started_at, end = F.min("started_at"), F.max("end")
         unfinished = F.when(started_at < clock - STALLED_AFTER, "STALLED").otherwise("RUNNING")
         return (
-            self.mirror.read()
+            self.table.read()
             .groupBy("run_id", "table_name")
             .agg(
                 F.coalesce(end["status"], unfinished).alias("status"),
@@ -160,12 +165,20 @@ class TaskStatus:
                 end["finished_at"].alias("finished_at"),
                 end["rows_processed"].alias("rows_processed"),
                 or_blank(end["error_message"]).alias("error_message"),
-                F.count_if("is_end").alias("ends"),
+                F.count_distinct("end_id").alias("ends"),
                 F.max("start_logged").alias("start_logged"),
             )
         )
 
 
+def _combined(events: DataFrame) -> DataFrame:
+    return events.groupBy("run_id", "table_name", "end_id").agg(
+        F.min("started_at").alias("started_at"),
+        F.max("start_logged").alias("start_logged"),
+        F.max("end").alias("end"),
+    )
+
+
 def _watermarked(replies: DataFrame, late_after: timedelta | None) -> DataFrame:
     if late_after is None:
         return replies

@@ -59,7 +59,7 @@ def export_folder(tmp_path_factory: pytest.TempPathFactory):
 
 @pytest.fixture
 def lake(spark: SparkSession, tmp_path: Path) -> Lakehouse:
-    return Lakehouse(spark, str(tmp_path / "lake"), f"test_{uuid.uuid4().hex[:8]}_", buckets=4)
+    return Lakehouse(spark, str(tmp_path / "lake"), f"test_{uuid.uuid4().hex[:8]}_")
 
 
 @pytest.fixture

@@ -26,7 +26,7 @@ from tallylake.jobs.silver.invoices import refine_invoice_lines
 from tallylake.session import small_table
 from tallylake.sources.folders import Export
 from tallylake.storage.logs import JOB_LOG_ENTITY, QUALITY_LOG_ENTITY
-from tallylake.storage.mirror import Mirror
+from tallylake.storage.tables import Table
 from tests.support.exports import arrow_table
 from tests.support.rows import CLOCK, at, data_files, replies, tuples, values
 
@@ -204,6 +204,25 @@ def test_a_refresh_rewrites_only_touched_months_and_removes_emptied_ones(spark,
     assert values(totals.read().where(F.month("data_ref") == 2), "empresa") == ["3"]
 
 
+def test_a_refresh_sums_only_the_versions_of_touched_periods(spark, lake, monkeypatch):
+    totals, summed, files = SalesTotals.in_lake(lake, monthly=False), SalesTotals._summed, []
+    totals.apply(invoices(spark, *FIRST_BUILD))
+    stored = data_files(totals.versions.folder)
+
+    def watched(self, versions):
+        scans = versions._jdf.queryExecution().sparkPlan().toString()
+        files.extend(line for line in scans.splitlines() if self.versions.name in line)
+        return summed(self, versions)
+
+    monkeypatch.setattr(SalesTotals, "_summed", watched)
+    totals.apply(invoices(spark, *CORRECTIONS))
+    assert files and all("PartitionFilters: [partition_start" in scan for scan in files)
+    assert stored.items() < data_files(totals.versions.folder).items()
+    totals.compact()
+    totals.apply(invoices(spark, *FIRST_BUILD, *CORRECTIONS))
+    assert tuples(totals.read()) == CORRECTED
+
+
 def test_withdrawing_the_only_sale_empties_the_table(spark, lake):
     totals = SalesTotals.in_lake(lake, monthly=True)
     totals.apply(invoices(spark, FIRST_BUILD[0]))
@@ -215,7 +234,7 @@ def test_a_refresh_that_stops_between_its_two_writes_can_be_repeated(spark, lake
     totals = SalesTotals.in_lake(lake, monthly=False)
     totals.apply(invoices(spark, *FIRST_BUILD))
     with monkeypatch.context() as patched, pytest.raises(ZeroDivisionError):
-        patched.setattr(Mirror, "merge", lambda *arguments: 1 / 0)
+        patched.setattr(Table, "append", lambda *arguments: 1 / 0)
         totals.apply(invoices(spark, *CORRECTIONS))
     totals.apply(invoices(spark, *CORRECTIONS))
     assert tuples(totals.read()) == CORRECTED

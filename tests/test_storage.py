@@ -18,10 +18,11 @@ from tallylake.session import (
     shared_folder,
     small_table,
 )
+from tallylake.sources import folders
 from tallylake.storage.archive import PayloadArchive, as_payloads, retention_report
 from tallylake.storage.lakehouse import table_name
 from tallylake.storage.logs import JOB_LOG_ENTITY, logged
-from tallylake.storage.tables import clustered
+from tallylake.storage.tables import Table, clustered
 from tests.support.rows import at, data_files, failing, replies, tuples, values
 
 SLICE_SCHEMA = "environment string, endpoint string, parameter_key string"
@@ -137,20 +138,63 @@ def test_write_modes_and_empty_batches(table, rows):
     assert tuples(table.read()) == [("b", 2)]
 
 
-def test_a_merge_rewrites_only_the_buckets_that_it_touches(lake, rows):
+@pytest.mark.parametrize("step", ["create", "register_partitions", 1, 2])
+def test_a_failure_at_any_step_of_a_switch_leaves_the_old_rows(table, rows, monkeypatch, step):
+    table.replace(rows(("a", 1)), ["k"])
+    rename, calls = Table._rename_to, []
+
+    def failing_rename(source, target):
+        calls.append(source.name)
+        # Every later attempt fails too, as if the process had died.
+        return rename(source, target) if len(calls) < step else 1 / 0
+
+    with monkeypatch.context() as patched, pytest.raises(ZeroDivisionError):
+        if isinstance(step, int):
+            patched.setattr(Table, "_rename_to", failing_rename)
+        else:
+            patched.setattr(Table, step, lambda *_, **__: 1 / 0)
+        table.replace(rows(("b", 2)), ["k"])
+    assert tuples(table.read(), "k", "v") == [("a", 1)]
+    table.append(rows(("c", 3)), ["k"])
+    table.replace(table.read(), ["k"])
+    assert tuples(table.read(), "k", "v") == [("a", 1), ("c", 3)]
+
+
+@pytest.mark.parametrize("moves", [0, 1, 2])
+def test_a_folder_is_whole_wherever_its_replacement_stops(spark, tmp_path, rows, monkeypatch, moves):
+    folder, move, calls = str(tmp_path / "snapshot"), folders._move, []
+    folders.replace_folder(spark, folder, rows(("a", 1)).write)
+    with pytest.raises(Exception, match="USER_RAISED"):
+        folders.replace_folder(spark, folder, failing(rows(("x", 9)), "v").write)
+
+    def failing_move(*arguments):
+        calls.append(arguments)
+        return move(*arguments) if len(calls) <= moves else 1 / 0
+
+    with monkeypatch.context() as patched, pytest.raises(ZeroDivisionError):
+        patched.setattr(folders, "_move", failing_move)
+        folders.replace_folder(spark, folder, rows(("b", 2)).write)
+    assert tuples(folders.read_folder(spark, folder)) == [("b", 2) if moves == 2 else ("a", 1)]
+    folders.replace_folder(spark, folder, rows(("c", 3)).write)
+    assert tuples(spark.read.parquet(folder)) == [("c", 3)]
+
+
+def test_a_merge_leaves_the_stored_files_alone_until_compaction(lake, rows):
     mirror = lake.mirror("bronze", "state", ["k"])
-    mirror.merge(rows(*[(str(n), n) for n in range(40)]))
+    mirror.merge(rows(*[(str(n), n) for n in range(400)]))
     before = data_files(mirror.table.folder)
-    replace(mirror, buckets=99).merge(rows(("7", -7)))
-    assert tuples(mirror.read().where("k = '7'")) == [("7", -7)] and mirror.read().count() == 40
-    assert len(before) == 4 and len(before.items() & data_files(mirror.table.folder).items()) == 3
+    mirror.merge(rows(*[(str(n), -n) for n in range(50)]))
+    assert before.items() < data_files(mirror.table.folder).items()
+    assert mirror.table.read().count() == 450 and mirror.compact() == 400
+    mirror.merge(rows(("8", 0)))
+    assert tuples(mirror.read().where("k IN (7, 8, 70)")) == [("7", -7), ("70", 70), ("8", 0)]
 
 
 def test_a_failed_merge_leaves_the_mirror_readable_and_unchanged(lake, rows):
     mirror = lake.mirror("bronze", "state", ["k"])
     mirror.merge(rows(("a", 1), ("b", 2)))
     with pytest.raises(Exception, match="USER_RAISED"):
-        mirror.merge(rows(("a", 9), ("b", 9)), lambda stored, batch: failing(batch, "v"))
+        mirror.merge(failing(rows(("a", 9), ("b", 9)), "v"))
     assert tuples(mirror.read()) == [("a", 1), ("b", 2)]
 
 

@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from pathlib import Path
+from urllib.parse import urlsplit
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from tallylake.jobs.ingestion.sources import LakeTables
+from tallylake.jobs.silver import entities
 from tallylake.session import small_table
 from tallylake.sources.api import REPLY_SCHEMA
 from tallylake.storage.mirror import Mirror
@@ -67,6 +71,15 @@ def test_replies_reach_bronze_or_quarantine_once_across_restarts(spark, lake, in
     assert tuples(quarantine, "reply_id", "body", "error") == [(2, "down", "http")]
 
 
+def test_a_streamed_title_reaches_silver(spark, lake, inbox, run):
+    title = {"Título": "A", "Valor": 10, "Data Vencimento": "2/6/2025", "Data Emissão": "1/5/2025"}
+    inbox.deliver(replies(spark, [("env", "titulos_receber", "1", 200, envelope(title))]))
+    inbox.drain(TitleIngestion(lake))
+    entities.refine(lake, run, entities.TITLES, LakeTables(lake))
+    silver = lake.table("silver", entities.TITLES.target).read()
+    assert tuples(silver, "titulo", "valor", F.month("data_emissao")) == [("A", 10, 5)]
+
+
 def test_a_stored_but_uncommitted_batch_is_not_counted_twice(spark, lake, inbox, monkeypatch):
     inbox.deliver(failures(spark, 0, 1))
     inbox.drain(EndpointErrors(lake))
@@ -134,3 +147,5 @@ def test_task_status_follows_the_log_and_ignores_repeated_rows(spark, lake):
         for _ in deliver_one_by_one(spark, lake, job, "job_log", log)
     ]
     assert states == [[("STALLED", 0, True)], [("SUCCESS", 1, True)], [("SUCCESS", 1, True)]]
+    assert not list(Path(urlsplit(lake.files("progress")).path).rglob("state"))
+    assert job.compact() == 2 and tuples(job.read(CLOCK), "status", "ends") == [("SUCCESS", 1)]
