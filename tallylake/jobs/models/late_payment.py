@@ -14,7 +14,6 @@ from tallylake.session import materialize
 
 # A customer's record starts as this many titles at the overall rate, so a short one counts little.
 PRIOR_TITLES = 4
-LONGEST_TERM_DAYS = 365
 
 
 def late_payment_scores(titles: DataFrame, first_due: date, last_due: date) -> DataFrame:
@@ -24,7 +23,7 @@ def late_payment_scores(titles: DataFrame, first_due: date, last_due: date) -> D
     A training title is left out of its own customer's share, as a new title would be.
     """
     due = F.col("data_vencimento")
-    term = F.least(F.greatest(F.date_diff(due, "data_emissao"), F.lit(0)), F.lit(LONGEST_TERM_DAYS))
+    months = F.date_diff(due, "data_emissao") / 30
     labelled = materialize(
         receivables(titles)
         .dropna(subset=["valor", "data_emissao"])
@@ -35,7 +34,8 @@ def late_payment_scores(titles: DataFrame, first_due: date, last_due: date) -> D
             (due < first_due).alias("is_past"),
             F.coalesce(F.col("data_pagamento") > due, F.lit(True)).alias("is_late"),
             F.log10(F.abs("valor") + 1).alias("size"),
-            (term / 30).alias("term"),
+            # This grows like a logarithm in both directions, so an odd date is no lever.
+            F.asinh(months).alias("term"),
         ),
         "titles",
     )

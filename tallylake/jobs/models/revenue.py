@@ -13,9 +13,10 @@ from tallylake.functions.text import TOTAL_TYPE, total
 from tallylake.jobs.gold.sales import sales
 from tallylake.session import materialize
 
-HISTORY_WEEKS = 52
-# A trend is only fitted to at least this many weeks; a shorter history gives a flat level.
-TREND_WEEKS = 8
+# A day's total loses half its weight in the trend and the weekly rhythm in this many days.
+TOTAL_HALF_LIFE_DAYS = 365
+# How many weeks of history it takes to believe half of a trend.
+TREND_PRIOR_WEEKS = 4
 # A company's share follows its recent sales, which lose half their weight in this many days.
 SHARE_HALF_LIFE_DAYS = 90
 
@@ -23,7 +24,7 @@ SHARE_HALF_LIFE_DAYS = 90
 def forecast_revenue(invoices: DataFrame, start: date, days: int) -> DataFrame:
     """A forecast and the ``actual`` revenue per company for ``days`` days from ``start``.
 
-    Only sales before ``start`` are learnt from. One company's sales are too few and lumpy to show
+    All sales before ``start`` are learnt from, and no others. One company's sales are too few and lumpy to show
     a trend or a weekly rhythm, so both are fitted to the totals of all companies.
     """
     offset = F.col("offset")
@@ -35,7 +36,7 @@ def forecast_revenue(invoices: DataFrame, start: date, days: int) -> DataFrame:
         .where(offset < days),
         "revenue",
     )
-    is_history = offset.between(-7 * HISTORY_WEEKS, -1)
+    is_history = offset < 0
     history = daily.where(is_history).groupBy("offset").agg(F.sum("revenue").cast("double"))
     totals = dict(history.collect())
     overall = sum(2 ** (day / SHARE_HALF_LIFE_DAYS) * totals[day] for day in sorted(totals))
@@ -63,17 +64,27 @@ def forecast_revenue(invoices: DataFrame, start: date, days: int) -> DataFrame:
 def forecast_totals(totals: Mapping[int, float], days: int) -> list[float]:
     """Extend daily totals, keyed by negative day offsets, to the offsets 0 to ``days`` - 1.
 
-    Weekly revenue follows a straight line, and each weekday gets its usual share of the week.
+    The level follows a straight line, and each weekday gets its usual multiple of it. Both are
+    fitted to every day since the first sale, with older days weighing less. The slope is shrunk
+    towards 0, which makes a short history give an almost flat level.
     """
     if not totals:
         return [0.0] * days
-    weeks = -(min(totals) // 7)
-    table = np.array([totals.get(day, 0.0) for day in range(-7 * weeks, 0)]).reshape(weeks, 7)
-    if weeks > 1 and min(totals) % 7:
-        # History begins in the middle of the first week, which would tilt the line.
-        table = table[1:]
-    weekly = table.sum(axis=1)
-    degree = 1 if len(weekly) >= TREND_WEEKS else 0
-    level = np.poly1d(np.polyfit(np.arange(-len(weekly), 0), weekly, degree))
-    rhythm = table.sum(axis=0) / weekly.sum() if weekly.sum() else np.zeros(7)
-    return [float(max(level(day // 7), 0) * rhythm[day % 7]) for day in range(days)]
+    past = np.arange(min(totals), 0)
+    revenue = np.array([totals.get(day, 0.0) for day in past])
+    weight, weekday = 2 ** (past / TOTAL_HALF_LIFE_DAYS), past % 7
+    line = np.stack([np.ones(len(past)), past // 7], axis=1)
+    shrinkage = np.diag([0, 7 * TREND_PRIOR_WEEKS**3 / 12])
+    level, rhythm = np.array([1.0, 0.0]), np.ones(7)
+    # The line and the rhythm are fitted in turn, each by least squares given the other.
+    for _ in range(20):
+        expected = line @ level
+        matched, scale = (np.bincount(weekday, weight * expected * y, 7) for y in (revenue, expected))
+        rhythm = np.divide(matched, scale, out=np.zeros(7), where=scale > 0)
+        if not rhythm.any():
+            return [0.0] * days
+        rhythm /= np.sqrt(np.mean(rhythm**2))
+        inputs = line * rhythm[weekday, None]
+        curvature = (inputs.T * weight) @ inputs + shrinkage
+        level = np.linalg.solve(curvature, inputs.T @ (weight * revenue))
+    return [float(max(level @ [1, day // 7], 0) * rhythm[day % 7]) for day in range(days)]

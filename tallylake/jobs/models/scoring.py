@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallylake.session import shared_folder
 
-HASHED_FEATURES = 1 << 12
+HASHED_FEATURES = 1 << 16
 REGULARIZATION = 1e-3
 MAX_ITERATIONS = 25
 TOLERANCE = 1e-4
@@ -21,17 +21,23 @@ DECIMALS = 6
 
 
 def with_probability(
-    training: DataFrame, scored: DataFrame, features: Sequence[str], label: str, name: str
+    training: DataFrame,
+    scored: DataFrame,
+    features: Sequence[str],
+    label: str,
+    name: str,
+    *,
+    weights: int = HASHED_FEATURES,
 ) -> DataFrame:
     """Add to ``scored`` the probability, as column ``name``, that the boolean ``label`` is true.
 
-    Numeric features should be of the order of 1. Text features are hashed into a fixed number of
-    weights, so new categories need no lookup and no refit. Null features count as absent. With
-    nothing to learn from, every row gets one half.
+    Numeric features should be of the order of 1. Text features are hashed into ``weights`` slots, so
+    new categories need no lookup and no refit; allow several slots per category. Null features
+    count as absent. With nothing to learn from, every row gets one half.
     """
     if training.isEmpty():
         return scored.withColumn(name, F.lit(0.5))
-    hasher = FeatureHasher(inputCols=list(features), outputCol="_x", numFeatures=HASHED_FEATURES)
+    hasher = FeatureHasher(inputCols=list(features), outputCol="_x", numFeatures=weights)
     regression = LogisticRegression(
         featuresCol="_x",
         labelCol="_y",

@@ -1,8 +1,8 @@
 """Propose customers that are probably one entity, even where no tax id says so.
 
 Each customer gets at most one proposal, its best match, so the output grows linearly. Names that
-are one typing error apart are found by equal hashes of their one-letter deletions, not by
-comparing pairs.
+are one or two typing errors apart are found by equal hashes of their deletions, and those in
+another word order by their sorted words, not by comparing pairs.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tallylake.functions.text import tax_id
 from tallylake.jobs.silver.entities import CUSTOMERS
 from tallylake.operators.skew import lookup
+from tallylake.operators.tabulate import stacked
 from tallylake.session import materialize
 
 # Accented letters, and the plain ones that they are compared as.
@@ -21,8 +22,10 @@ PLAIN = "aaaaaceeeeiiiinooooouuuu"
 # Legal forms and remarks that follow a name without telling entities apart.
 NAME_ENDINGS = ("ltda", "s a", "sa", "me", "epp", "eireli", "filial", "matriz", "em recuperacao")
 
-# One error in a shorter name is too weak a sign.
-MIN_LETTERS = 6
+# Names may differ by one error if both have this many letters, and by two at twice as many.
+LETTERS_PER_ERROR = 6
+# Two errors are looked for by deletions from this many leading letters, then checked on all.
+BLOCKING_LETTERS = 20
 
 # A variant is the name itself, the name with two letters swapped, or, from 1 up, the position of a
 # deleted letter.
@@ -31,17 +34,15 @@ _WHOLE, _SWAPPED = 0, -1
 
 def comparable_name(name: Column | str) -> Column:
     """A name's letters and digits in lower case, without accents and endings; null if none."""
-    words = F.regexp_replace(F.translate(F.lower(name), ACCENTED, PLAIN), r"[^\p{L}\p{N}]+", " ")
-    core = F.regexp_replace(F.trim(words), rf"( ({'|'.join(NAME_ENDINGS)})\b)++\z", "")
-    return F.nullif(F.replace(core, F.lit(" ")), F.lit(""))
+    return F.nullif(F.replace(_core_words(name), F.lit(" ")), F.lit(""))
 
 
 def propose_matches(bronze: DataFrame) -> DataFrame:
     """One row per customer that probably duplicates another, ``match_id``.
 
     ``basis`` is ``tax_id`` for customers that share a real one. A customer without one is matched
-    by ``name``: to a taxpayer if any has its name or one a single error away, else to an older id.
-    Customers with different tax ids are never proposed. ``similarity`` rates the names from 0 to 1,
+    by ``name``: to a taxpayer if any has its name, its words in another order or a name a few
+    errors away, else to an older id. Customers with different tax ids are never proposed. ``similarity`` rates the names from 0 to 1,
     and is null if one of them is missing.
     """
     customers = materialize(
@@ -50,6 +51,7 @@ def propose_matches(bronze: DataFrame) -> DataFrame:
             CUSTOMERS.read("nome"),
             tax_id("cpf_cnpj").alias("tax_id"),
             comparable_name(CUSTOMERS.read("nome")).alias("name"),
+            F.sort_array(F.split(_core_words(CUSTOMERS.read("nome")), " ")).alias("words"),
         ),
         "customers",
     )
@@ -58,9 +60,9 @@ def propose_matches(bronze: DataFrame) -> DataFrame:
     masters = taxed.groupBy("tax_id").agg(F.min(profile).alias("match"))
     by_tax_id = lookup(taxed, masters, ["tax_id"], spread_by=["id"])
 
-    named = customers.where(F.length("name") >= MIN_LETTERS)
+    named = customers.dropna(subset="name")
     untaxed = named.where(F.col("tax_id").isNull())
-    holders = named.groupBy("name").agg(F.min(profile).alias("match"))
+    holders = named.groupBy("name", "words").agg(F.min(profile).alias("match"))
     by_name = lookup(untaxed, _nearest_holders(untaxed, holders), ["name"], spread_by=["id"])
 
     longer = F.greatest(F.length("name"), F.length("match.name"))
@@ -80,22 +82,71 @@ def propose_matches(bronze: DataFrame) -> DataFrame:
     )
 
 
+def _core_words(name: Column | str) -> Column:
+    words = F.regexp_replace(F.translate(F.lower(name), ACCENTED, PLAIN), r"[^\p{L}\p{N}]+", " ")
+    return F.regexp_replace(F.trim(words), rf"( ({'|'.join(NAME_ENDINGS)})\b)++\z", "")
+
+
 def _nearest_holders(asking: DataFrame, holders: DataFrame) -> DataFrame:
-    """The best ``match`` within one error of each distinct name of ``asking``."""
+    """The best ``match`` of each distinct name of ``asking``: a taxpayer, and then the closest."""
+    asking = asking.select("name", "words").distinct()
+
+    def sharing(key: str) -> DataFrame:
+        best = holders.groupBy(key).agg(F.min("match").alias("match"))
+        return asking.join(best, key).select("name", "match")
+
+    def allowing(errors: int) -> tuple[DataFrame, DataFrame]:
+        is_long_enough = F.length("name") >= errors * LETTERS_PER_ERROR
+        return asking.where(is_long_enough).select("name").distinct(), holders.where(is_long_enough)
+
+    tiers = [
+        sharing("name"),
+        sharing("words"),
+        _within_one_error(*allowing(1)),
+        _within_two_errors(*allowing(2)),
+    ]
+    found = stacked(pairs.withColumn("tier", F.lit(tier)) for tier, pairs in enumerate(tiers))
+    is_unknown = F.col("match.is_unknown")
+    preference = F.struct(is_unknown, F.when(~is_unknown, F.col("tier")), "match.id")
+    return found.groupBy("name").agg(F.min_by("match", preference).alias("match"))
+
+
+def _within_two_errors(asking: DataFrame, holders: DataFrame) -> DataFrame:
+    """Each name with the best holders of its two-letter deletions, if they are close enough."""
+    head = F.left("name", F.lit(BLOCKING_LETTERS))
+
+    def without_one(text: Column) -> Column:
+        places = F.sequence(F.lit(1), F.length(text) + 1)
+        return F.transform(places, lambda at: F.overlay(text, F.lit(""), at, 1))
+
+    deletions = F.array_distinct(F.flatten(F.transform(without_one(head), without_one)))
+    variant = F.explode(F.transform(deletions, lambda text: F.xxhash64(text))).alias("hash")
+    asked = materialize(asking.select("name", variant), "variants")
+    offered = (
+        holders.select("match", variant)
+        .join(asked.select("hash"), "hash", "left_semi")
+        # Kept apart, a name without a tax id cannot hide behind a taxpayer that is too far away.
+        .groupBy("hash", F.col("match.is_unknown"))
+        .agg(F.min("match").alias("match"))
+    )
+    pairs = asked.join(offered, "hash").select("name", "match").distinct()
+    return pairs.where(F.levenshtein("name", "match.name", 2) >= 0)
+
+
+def _within_one_error(asking: DataFrame, holders: DataFrame) -> DataFrame:
+    """Each name with the best holders among those one deletion, insertion, change or swap away."""
     # Only the best holder of a variant can win, so a variant meets one row per letter position.
     offered = (
         holders.select("match", F.inline(_variants(with_swaps=False)))
         .groupBy("hash", F.col("position").alias("offered_position"))
         .agg(F.min("match").alias("match"))
     )
-    asked = asking.select("name").distinct().select("name", F.inline(_variants(with_swaps=True)))
+    asked = asking.select("name", F.inline(_variants(with_swaps=True)))
     mine, theirs = F.col("position"), F.col("offered_position")
     within_one = asked.join(offered, "hash").where(
         (mine == _WHOLE) | (theirs == _WHOLE) | (mine == theirs)
     )
-    is_misspelt = ~F.col("match.is_unknown") & (F.col("name") != F.col("match.name"))
-    preference = F.struct("match.is_unknown", is_misspelt, "match.id")
-    return within_one.groupBy("name").agg(F.min_by("match", preference).alias("match"))
+    return within_one.select("name", "match")
 
 
 def _variants(*, with_swaps: bool) -> Column:

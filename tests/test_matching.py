@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from tallylake.functions.text import tax_id
 from tallylake.jobs.silver.entities import CUSTOMERS
-from tallylake.jobs.silver.matching import MIN_LETTERS, comparable_name, propose_matches
+from tallylake.jobs.silver.matching import LETTERS_PER_ERROR, comparable_name, propose_matches
 from tallylake.queries.silver.links import customer_fuzzy_match
 from tallylake.sources.folders import Export
 from tests.support.exports import arrow_table
@@ -54,7 +55,22 @@ def test_what_is_and_is_not_proposed(spark):
         ("8", "None", None),
     ]
     found = tuples(propose_matches(customers(spark, rows)), "id", "match_id", "basis")
-    assert found == [("2", "1", "tax_id"), ("3", "1", "name")]
+    assert found == [("2", "1", "tax_id"), ("3", "1", "name"), ("6", "5", "name")]
+
+
+@pytest.mark.parametrize(
+    ("known", "unknown", "is_proposed"),
+    [
+        ("Vale S.A.", "Vale SA", True),
+        ("Vale S.A.", "Vala SA", False),
+        ("Transportes Albuquerque", "Tramsportes Albuqerque", True),
+        ("Transportes Albuquerque", "Tramsportes Albuqerqui", False),
+        ("Marisa Torgol", "Torgol, Marisa", True),
+    ],
+)
+def test_short_names_two_errors_and_word_order(spark, known, unknown, is_proposed):
+    rows = customers(spark, [("1", unknown, None), ("2", known, "12345678901")])
+    assert tuples(propose_matches(rows), "id", "match_id") == [("1", "2")] * is_proposed
 
 
 def test_repeated_rows_and_an_empty_table(spark, export_folder):
@@ -68,18 +84,18 @@ def test_each_customer_gets_the_best_of_all_partners(spark):
     rows = [
         (
             f"{n:04}",
-            "".join(rng.choices("abc", k=rng.randint(MIN_LETTERS - 1, MIN_LETTERS + 2))),
+            "".join(rng.choices("abc", k=rng.randint(LETTERS_PER_ERROR - 1, LETTERS_PER_ERROR + 2))),
             f"{n:011}" if n % 9 == 0 else None,
         )
         for n in range(1, 500)
     ]
-    named = [row for row in rows if len(row[1]) >= MIN_LETTERS]
     expected = []
-    for id_, name, tax in named:
+    for id_, name, tax in rows:
         best = min(
             (other_tax is None, other_tax is not None and other != name, other_id)
-            for other_id, other, other_tax in named
-            if one_error_apart(name, other)
+            for other_id, other, other_tax in rows
+            if name == other
+            or (min(len(name), len(other)) >= LETTERS_PER_ERROR and one_error_apart(name, other))
         )
         if tax is None and best[-1] != id_:
             expected.append((id_, best[-1]))

@@ -20,6 +20,7 @@ from tallylake.queries.models.backtests import (
     lead_conversion_model,
     revenue_forecast,
 )
+from tallylake.session import small_table
 from tallylake.sources.folders import Export
 from tests.support import exports
 from tests.support.compare import difference, sql_rows
@@ -90,12 +91,19 @@ def test_the_forecast_ignores_the_sales_that_it_predicts(spark, export_folder):
     assert values(seen, "forecast") == pytest.approx(values(blind, "forecast"))
 
 
+def test_a_sale_of_any_age_counts_for_its_company(spark):
+    days = [("new", date(2025, 6, 1)), ("new", date(2025, 5, 26)), ("old", date(2023, 1, 2))]
+    invoices = small_table(spark, days, "empresa string, data_fatura date")
+    forecast = forecast_revenue(invoices.withColumn("valor_total", F.lit(100)), FORECAST_START, 7)
+    assert sum(values(forecast.where("empresa = 'old'"), "forecast")) > 0
+
+
 def test_totals_follow_a_trend_and_a_weekly_rhythm():
     def true_total(day):
         return (100 + day // 7) * [3, 2, 2, 2, 1, 0, 0][day % 7]
 
     history = {day: true_total(day) for day in range(-143, 0) if true_total(day)}
-    assert forecast_totals(history, 14) == pytest.approx(list(map(true_total, range(14))))
+    assert forecast_totals(history, 14) == pytest.approx(list(map(true_total, range(14))), rel=0.005)
     assert forecast_totals({}, 2) == forecast_totals({-1: 5.0, -2: -5.0}, 2) == [0, 0]
 
 
