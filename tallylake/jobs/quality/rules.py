@@ -220,7 +220,11 @@ def balance_problems(balances: DataFrame) -> DataFrame:
 
 
 def unbalanced_invoices(bronze: DataFrame) -> DataFrame:
-    """Current invoices whose lines are all readable, but whose total is unreadable or another."""
+    """Current invoices whose total is not shown to be the sum of their lines.
+
+    The ``problem`` is the first of ``unreadable_total``, ``no_lines`` (missing, malformed or
+    empty), ``unreadable_line`` and ``differs``. Only complete lines have a ``lines_total``.
+    """
 
     def add_line(so_far: Column, line: Column) -> Column:
         value = amount(line["Quantidade"]) * amount(line["Valor"])
@@ -232,5 +236,12 @@ def unbalanced_invoices(bronze: DataFrame) -> DataFrame:
         "valor_total",
         F.aggregate("lines", F.lit(0).cast(LINES_TOTAL_TYPE), add_line).alias("lines_total"),
     )
-    differs = ~F.col("lines_total").eqNullSafe(F.col("valor_total"))
-    return totals.where((F.col("lines") > 0) & differs).dropna(subset="lines_total")
+    lines = F.coalesce("lines", F.lit(0))
+    problem = (
+        F.when(F.col("valor_total").isNull(), "unreadable_total")
+        .when(lines == 0, "no_lines")
+        .when(F.col("lines_total").isNull(), "unreadable_line")
+        .when(F.col("lines_total") != F.col("valor_total"), "differs")
+    )
+    judged = {"lines": lines, "lines_total": F.when(lines > 0, F.col("lines_total"))}
+    return totals.withColumns({**judged, "problem": problem}).dropna(subset="problem")
