@@ -40,7 +40,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     given = {"id": options.run_id, "clock": options.clock}
     run = Run(**{name: value for name, value in given.items() if value})
     try:
-        return options.step(Project.from_file(options.config), run, options) or 0
+        project = Project.from_file(options.config)
+        if "endpoint" in options and isinstance(options.endpoint, list):
+            project = project.with_endpoints(options.endpoint)
+        return options.step(project, run, options) or 0
     except ConfigError as error:
         parser.error(str(error))
 
@@ -58,7 +61,7 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     command("setup", _setup)
-    command("load-full", _load_full)
+    full = command("load-full", _load_full)
     incremental = command("load-incremental", _load_incremental)
     incremental.add_argument("--days-back", type=int, default=DEFAULT_DAYS_BACK)
     incremental.add_argument("--start", help="dd/MM/yyyy; counts only together with --end")
@@ -66,10 +69,12 @@ def _parser() -> argparse.ArgumentParser:
     mode = incremental.add_mutually_exclusive_group()
     mode.add_argument("--refresh", action="store_true", help="also refetch slices closed too early")
     mode.add_argument("--dry-run", action="store_true", help="show first records and save none")
-    command("load-typed", _load_typed)
+    for load in (full, incremental, command("load-typed", _load_typed)):
+        load.add_argument("--endpoint", action="append", help="load only this one; may be repeated")
     command("snapshot", _snapshot)
     command("rebuild", _rebuild).add_argument("endpoint")
     command("compact", _compact).add_argument("endpoint")
+    command("compact-mirrors", _compact_mirrors)
     command("refine", _refine)
     command("publish", _publish)
     command("predict", _predict)
@@ -129,6 +134,12 @@ def _compact(project: Project, run: Run, options: argparse.Namespace) -> None:
     print(f"{options.endpoint}: {compact(table.read(), table, [LOAD_DATE])} rows")
 
 
+def _compact_mirrors(project: Project, run: Run, options: argparse.Namespace) -> None:
+    """Fold the batches that merges and streams have appended to their tables."""
+    for table, rows in workflows.compact_mirrors(project).items():
+        print(f"{table}: {rows} rows")
+
+
 def _refine(project: Project, run: Run, options: argparse.Namespace) -> None:
     """Rebuild the Silver layer."""
     workflows.refine(project, run)

@@ -26,6 +26,7 @@ class DataProduct:
     non_negative: Sequence[str] = ()
     unique: Sequence[str] = ()
     freshness: timedelta = FRESHNESS_TARGET
+    source: str | None = None
 
 
 def check_product(
@@ -50,9 +51,12 @@ def check_product(
         repeats = rows - F.count_distinct(F.struct(*product.unique))
         tests.append(_result("unique", ",".join(product.unique), rows, repeats))
 
-    newest = F.max(F.when(F.col("_extracted_at") <= clock, F.col("_extracted_at")))
+    # Database snapshots have the second of these stamps, and a table never loaded has neither.
+    stamp = "_extracted_at" if "_extracted_at" in source.columns else "_ingested_at"
+    loaded_at = F.col(stamp) if stamp in source.columns else F.lit(None).cast("timestamp")
+    newest = F.max(F.when(loaded_at <= clock, loaded_at))
     is_stale = F.when(newest >= clock - product.freshness, 0).otherwise(1)
-    freshness = source.agg(_result("freshness", "_extracted_at", F.lit(1), is_stale).alias("test"))
+    freshness = source.agg(_result("freshness", stamp, F.lit(1), is_stale).alias("test"))
     return (
         table.agg(rows.alias("rows"), F.array(*tests).alias("tests"))
         .select(F.inline("tests"))

@@ -10,8 +10,15 @@ from pyspark.sql import functions as F
 
 from tallylake.config import Project
 from tallylake.jobs.gold import accounts, funnel, receivables, sales
+from tallylake.jobs.gold.products import GOLD_PRODUCTS
+from tallylake.jobs.gold.sales_totals import SalesTotals
 from tallylake.jobs.ingestion.api_load import ApiLoader, Load
-from tallylake.jobs.ingestion.mirrors import CUSTOMER_FIELDS, customer_mirror, snapshot_customers
+from tallylake.jobs.ingestion.mirrors import (
+    CUSTOMER_FIELDS,
+    customer_mirror,
+    snapshot_customers,
+    statement_mirror,
+)
 from tallylake.jobs.ingestion.run_reports import AUDIT_ENTITY, audit, preview
 from tallylake.jobs.ingestion.sources import BRONZE_SOURCES
 from tallylake.jobs.ingestion.typed_load import load_typed
@@ -22,14 +29,16 @@ from tallylake.jobs.monitoring import api_replies, job_runs
 from tallylake.jobs.monitoring.tables import row_counts
 from tallylake.jobs.publishing import publish
 from tallylake.jobs.quality import columns, rules
+from tallylake.jobs.quality.products import check_product
 from tallylake.jobs.silver import customers, entities, invoices, leads, matching
+from tallylake.operators.tabulate import stacked
 from tallylake.plans.coverage import missed_days, reconcile_with_replies, reopen_premature
 from tallylake.plans.periods import DateRange
 from tallylake.plans.requests import company_codes, plan_requests
 from tallylake.run import Run
 from tallylake.session import materialize
 from tallylake.storage.archive import retention_report
-from tallylake.storage.logs import JOB_LOG_ENTITY, QUALITY_LOG_ENTITY, logged
+from tallylake.storage.logs import JOB_LOG_ENTITY, QUALITY_LOG_ENTITY, log_quality, logged
 from tallylake.streaming.inbox import Inbox
 from tallylake.streaming.loads import MonthlySales, StatementMirroring, TitleIngestion
 from tallylake.streaming.monitors import EndpointErrors, Outages, TaskStatus
@@ -138,7 +147,7 @@ def publish_metrics(project: Project, run: Run) -> None:
         "funil": funnel.opportunity_funnel(tables["opportunity_phases"]),
         "vendedores": funnel.seller_results(tables["opportunity_phases"]),
     }
-    _publish_all(project, run, "gold", metrics)
+    _publish_products(project, run, metrics)
 
 
 def predict(project: Project, run: Run) -> None:
@@ -154,7 +163,7 @@ def predict(project: Project, run: Run) -> None:
         "chance_conversao": leads_won.where(F.col("won").isNull()).drop("won"),
         "previsao_receita": forecast_revenue(invoice_rows, today, FORECAST_DAYS).drop("actual"),
     }
-    _publish_all(project, run, "gold", predictions)
+    _publish_products(project, run, predictions)
 
 
 def check(project: Project, run: Run) -> DataFrame:
@@ -198,6 +207,21 @@ def monitor(project: Project, run: Run) -> None:
     _publish_all(project, run, "forge", reports)
 
 
+def compact_mirrors(project: Project) -> dict[str, int]:
+    """Fold the batches that merges and streams have appended, and count the rows that remain."""
+    lake = project.lake
+    stores = [
+        customer_mirror(lake).mirror,
+        statement_mirror(lake).mirror,
+        EndpointErrors(lake).mirror,
+        Outages(lake).mirror,
+        TaskStatus(lake),
+    ]
+    totals = [SalesTotals.in_lake(lake, monthly=monthly) for monthly in (False, True)]
+    tables = [(store.table, store) for store in stores] + [(each.versions, each) for each in totals]
+    return {table.name: store.compact() for table, store in tables if table.exists()}
+
+
 def drain_stream(project: Project, name: str, folder: str) -> None:
     """Let one of ``STREAMS`` take the Parquet files that came to a folder since it last ran."""
     Inbox(project.spark, folder).drain(STREAMS[name](project.lake))
@@ -207,6 +231,15 @@ def _loader(project: Project, run: Run) -> ApiLoader:
     return ApiLoader(project.lake, project.api(), run, project.retry)
 
 
+def _publish_products(project: Project, run: Run, tables: Mapping[str, DataFrame]) -> None:
+    """Publish Gold tables, test each against its declaration and log the results."""
+    results = []
+    for entity, rows in tables.items():
+        product, table = GOLD_PRODUCTS[entity], publish(project.lake, run, "gold", entity, rows)
+        results.append(check_product(product, table, project.tables[product.source], run.clock))
+    log_quality(project.lake, run, stacked(results))
+
+
 def _publish_all(project: Project, run: Run, layer: str, tables: Mapping[str, DataFrame]) -> None:
     for entity, rows in tables.items():
         publish(project.lake, run, layer, entity, rows)

@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 
 from tallylake.cli import main
 from tallylake.config import ConfigError, Project
+from tallylake.jobs.gold.products import GOLD_PRODUCTS
 from tallylake.plans.endpoints import FULL_ENDPOINTS, INCREMENTAL_ENDPOINTS
 from tallylake.queries.catalog import all_queries
 from tallylake.run import Run
 from tallylake.sources.folders import Export
-from tests.support.rows import values
+from tests.support.rows import tuples, values
 
 EXAMPLE = (Path(__file__).parents[1] / "examples" / "project.toml").read_text(encoding="utf-8")
 
@@ -27,7 +28,6 @@ def project_file(spark, tmp_path, export_folder):
     changes = {
         "s3a://example-bucket/finance": str(tmp_path / "lake"),
         'namespace = ""': f'namespace = "cli_{uuid.uuid4().hex[:8]}_"',
-        "buckets = 64": "buckets = 2",
         "metastore = true": "metastore = false",
         '"spark.checkpoint.dir"': '# "spark.checkpoint.dir"',
         '# replay = "s3a://example-bucket/recorded': f'replay = "{folder}',
@@ -49,6 +49,8 @@ def test_a_day_in_the_life_of_a_project(spark, project_file, export_folder, tmp_
 
     project, export = Project.from_file(project_file), Export(spark, export_folder("sf0.001"))
     assert command("setup") == (0, "")
+    alone = command("load-full", "--endpoint", "filiais")[1]
+    assert "filiais: " in alone and "clientes: " not in alone
     assert "clientes: " in command("load-full")[1]
     assert "preview_rank" in command("load-incremental", "--days-back", "3", "--dry-run")[1]
     assert project.lake.ledger().entries().isEmpty()
@@ -66,6 +68,7 @@ def test_a_day_in_the_life_of_a_project(spark, project_file, export_folder, tmp_
     assert "violations" in command("check")[1]
     export["job_log"].write.parquet(str(tmp_path / "inbox"))
     assert command("stream", "tasks", str(tmp_path / "inbox"))[0] == 0
+    assert "clientes_espelho: " in command("compact-mirrors")[1]
 
     def table(layer, entity):
         return project.lake.table(layer, entity).read()
@@ -82,6 +85,12 @@ def test_a_day_in_the_life_of_a_project(spark, project_file, export_folder, tmp_
     ]:
         assert not table(layer, entity).isEmpty()
     assert set(values(table("forge", "saude_jobs"), "failed_runs")) == {0}
+    results = table("forge", "qualidade").where(F.col("table_name").startswith("gld_"))
+    tested = set(tuples(results, "table_name", "test"))
+    for entity in GOLD_PRODUCTS:
+        assert {(f"gld_fin_{entity}", test) for test in ("schema", "not_null", "unique", "freshness")} <= tested
+    broken = results.where(~F.col("passed") & F.col("test").isin("schema", "not_null", "unique"))
+    assert tuples(broken, "table_name", "test", "subject") == []
 
 
 def test_the_example_describes_a_live_api_and_a_jdbc_database(spark, monkeypatch):
