@@ -3,17 +3,25 @@
 from __future__ import annotations
 
 import json
+import tomllib
 from collections import Counter
 from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+from pyspark.sql import DataFrame
+
+RESULT_COLUMNS = tomllib.loads((Path(__file__).parent / "result_columns.toml").read_text("utf-8"))
 
 # Columns of JSON text, whose spelling and key order are free.
 JSON_COLUMNS = {"unwrap_wrapped_replies": "record", "full_snapshot_load": "cell"}
 
 
+def columns_of(rows: DataFrame) -> str:
+    return ", ".join(f"{name} {data_type}" for name, data_type in rows.dtypes)
+
+
 def sql_rows(data_dir: str, statement: str) -> pa.Table:
     """The result of a statement over the export's tables."""
     with duckdb.connect() as connection:

@@ -8,7 +8,7 @@ import pytest
 
 from tallylake.queries.catalog import all_queries, all_statements
 from tallylake.session import changed_settings
-from tests.support.compare import difference, sql_rows
+from tests.support.compare import RESULT_COLUMNS, columns_of, difference, sql_rows
 
 QUERIES, STATEMENTS = all_queries(), all_statements()
 EXACT = [name for name in QUERIES if name in STATEMENTS]
@@ -50,8 +50,9 @@ def pytest_generate_tests(metafunc):
 
 
 def assert_matches(spark, name, folder):
-    found = QUERIES[name](spark, folder).toArrow()
-    assert difference(name, found, sql_rows(folder, STATEMENTS[name])) == ""
+    found = QUERIES[name](spark, folder)
+    assert columns_of(found) == RESULT_COLUMNS[name]
+    assert difference(name, found.toArrow(), sql_rows(folder, STATEMENTS[name])) == ""
 
 
 @pytest.fixture(scope="module")
@@ -83,3 +84,8 @@ def test_result_with_hot_keys_and_no_broadcast(spark, export_folder, name):
 def test_result_in_another_time_zone(spark, export_folder, name):
     with changed_settings(spark, {"spark.sql.session.timeZone": "America/St_Johns"}):
         assert_matches(spark, name, export_folder("awkward"))
+
+
+@pytest.mark.parametrize("query", [name for name in QUERIES if name not in EXACT])
+def test_queries_without_sql_have_their_columns(spark, export_folder, query):
+    assert columns_of(QUERIES[query](spark, export_folder("empty"))) == RESULT_COLUMNS[query]
