@@ -19,12 +19,14 @@ from dataclasses import dataclass
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallylake.llm.documents import text_bytes
-from tallylake.llm.tasks import computed, streamed
-from tallylake.llm.tokenizing import text_encoder
+from tallylake.llm.tasks import streamed, vectorized
+from tallylake.llm.tokenizing import batch_encoder
 from tallylake.session import materialize
 
 # A smaller share of a sequence is rounded up to this, so that documents are not cut to shreds.
@@ -143,15 +145,15 @@ def _largest_id(definition: str) -> int:
 def _tokenized(docs: DataFrame, definition: str, type_code: str, end_id: int) -> DataFrame:
     end = array(type_code, [end_id]).tobytes()
 
-    def prepare() -> Callable[[bytes], bytes]:
-        encode = text_encoder(definition, type_code)
-        return lambda text: encode(text) + end
+    def prepare() -> Callable[[pa.Array], pa.Array]:
+        encode = batch_encoder(definition, type_code)
+        return lambda texts: pc.binary_join_element_wise(encode(texts.cast("string")), end, b"")
 
     return docs.select(
         F.col("doc_id").cast("long").alias("doc_id"),
         F.col("source").cast("string").alias("source"),
         F.xxhash64("doc_id", "source", "text").alias("lot"),
-        computed(prepare, "binary", text_bytes()).alias("ids"),
+        vectorized(prepare, "binary", F.make_valid_utf8(text_bytes().cast("string"))).alias("ids"),
     ).withColumn("tokens", (F.length("ids") / len(end)).cast("long"))
 
 

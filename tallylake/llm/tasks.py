@@ -28,19 +28,28 @@ def scrambled(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> _HALF)
 
 
-def computed(prepare: Callable[[], Callable], result_type: str, *inputs: Column) -> Column:
-    """A column computed from ``inputs`` by the function that ``prepare`` builds once per task."""
-    spark_type = DataType.fromDDL(result_type)
-    arrow_type = to_arrow_type(spark_type)
+def vectorized(prepare: Callable[[], Callable], result_type: str, column: Column) -> Column:
+    """A column computed batch by batch, by a function of arrays that each task builds once."""
 
     def evaluate(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         function = None
         for batch in batches:
             function = function or prepare()
-            yield pa.array([function(*row) for row in _rows(batch.flatten())], arrow_type)
+            yield function(batch)
+
+    return F.arrow_udf(evaluate, DataType.fromDDL(result_type))(column)
+
+
+def computed(prepare: Callable[[], Callable], result_type: str, *inputs: Column) -> Column:
+    """A column computed from ``inputs`` by the function that ``prepare`` builds once per task."""
+    arrow_type = to_arrow_type(DataType.fromDDL(result_type))
+
+    def over_rows() -> Callable[[pa.Array], pa.Array]:
+        function = prepare()
+        return lambda batch: pa.array([function(*row) for row in _rows(batch.flatten())], arrow_type)
 
     arguments = F.struct(*(value.alias(f"_{n}") for n, value in enumerate(inputs)))
-    return F.arrow_udf(evaluate, spark_type)(arguments)
+    return vectorized(over_rows, result_type, arguments)
 
 
 def streamed(

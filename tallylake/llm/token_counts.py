@@ -18,11 +18,27 @@ from pyspark.sql import DataFrame
 
 from tallylake.llm.documents import text_bytes
 from tallylake.llm.tasks import computed
-from tallylake.llm.tokenizing import WordCache
 
 WORD_START = "▁"
 # An unknown character scores this much less than the least likely piece.
 UNKNOWN_PENALTY = 10.0
+CACHED_WORDS = 1_000_000
+CACHED_WORD_BYTES = 64
+
+
+class _WordCache(dict):
+    """Remembers a function's results for short words, and starts afresh when it is full."""
+
+    def __init__(self, function: Callable[[bytes], int]) -> None:
+        self.function = function
+
+    def __missing__(self, word: bytes) -> int:
+        result = self.function(word)
+        if len(word) <= CACHED_WORD_BYTES:
+            if len(self) >= CACHED_WORDS:
+                self.clear()
+            self[word] = result
+        return result
 
 
 @dataclass(frozen=True)
@@ -57,7 +73,7 @@ class UnigramVocabulary:
     def counter(self) -> Callable[[bytes], int]:
         """A function from a UTF-8 text to its number of tokens."""
         count_word, marker = self._word_counter(), WORD_START.encode()
-        words = WordCache(lambda word: count_word(WORD_START + word.decode(errors="replace")))
+        words = _WordCache(lambda word: count_word(WORD_START + word.decode(errors="replace")))
 
         def count(text: bytes) -> int:
             spaced = text.replace(marker, b" ").removeprefix(b" ")

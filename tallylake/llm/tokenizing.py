@@ -3,19 +3,19 @@
 from __future__ import annotations
 
 import os
-import re
 import string
 from array import array
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from functools import partial
+from operator import attrgetter
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-CACHED_WORDS = 1_000_000
-CACHED_WORD_BYTES = 64
-
 _LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
-_PLAIN_WORD = re.compile(f"([{_LETTERS}]+)([.,;:!?]*)")
+_MARKS = string.punctuation
 _PROBE = f" {_LETTERS} The tower's\tdoor,  (à 12.5%)\r\nopened...\x0bit\x0cdid! {' '.join(_LETTERS)} "
 
 
@@ -24,54 +24,53 @@ def tokenizer_path(name: str) -> str:
     return str(Path(os.environ["TOKENIZER_DIR"]) / name)
 
 
-class WordCache(dict):
-    """Remembers a function's results for short words, and starts afresh when it is full."""
-
-    def __init__(self, function: Callable[[bytes], object]) -> None:
-        self.function = function
-
-    def __missing__(self, word: bytes) -> object:
-        result = self.function(word)
-        if len(word) <= CACHED_WORD_BYTES:
-            if len(self) >= CACHED_WORDS:
-                self.clear()
-            self[word] = result
-        return result
+def batch_encoder(definition: str, type_code: str) -> Callable[[pa.Array], pa.Array]:
+    """A function from texts, none of them null, to their ids as packed arrays, without special ones.
 
-
-def text_encoder(definition: str, type_code: str) -> Callable[[bytes], bytes]:
-    """A function from a UTF-8 text to its ids, without special tokens, as a packed array.
-
-    Many tokenizers drop white space and treat each word on its own. For those, words are cached,
-    and a run of Latin letters goes straight to the model. A probe text shows whether this gives
-    the tokenizer's own ids; if not, texts are encoded whole.
+    Many tokenizers drop white space and treat each word on its own. For those, each distinct word
+    of a batch is encoded once, and a run of Latin letters goes straight to the model. A probe text
+    shows whether this gives the tokenizer's own ids; if not, texts are encoded whole.
     """
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    tokenize = tokenizer.model.tokenize
+    tokenize, id_of = tokenizer.model.tokenize, attrgetter("id")
     spelling = {ord(letter): _as_the_model_sees(tokenizer, letter) for letter in _LETTERS}
 
-    def encode_whole(text: bytes) -> bytes:
-        ids = tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids
-        return array(type_code, ids).tobytes()
-
-    def encode_word(word: bytes) -> bytes:
-        plain = _PLAIN_WORD.fullmatch(word.decode(errors="replace"))
-        if not plain:
-            return encode_whole(word)
-        letters, marks = plain.groups()
-        if marks:
-            return words[word[: -len(marks)]] + words[word[-len(marks) :]]
-        ids = [token.id for token in tokenize(letters.translate(spelling))]
-        return array(type_code, ids).tobytes()
-
-    def encode_by_word(text: bytes) -> bytes:
-        return b"".join(map(words.__getitem__, text.split()))
-
-    words = WordCache(encode_word)
-    probe = _PROBE.encode()
-    return encode_by_word if encode_by_word(probe) == encode_whole(probe) else encode_whole
+    def packed(id_lists: Iterable[Iterable[int]]) -> pa.Array:
+        return pa.array([array(type_code, ids).tobytes() for ids in id_lists], pa.binary())
+
+    def encode_whole(texts: pa.Array) -> pa.Array:
+        encode = partial(tokenizer.encode, add_special_tokens=False)
+        return packed(encode(text).ids for text in texts.to_pylist())
+
+    def encode_spelled(runs: pa.Array) -> pa.Array:
+        return packed(map(id_of, tokenize(run)) for run in runs.to_numpy(zero_copy_only=False))
+
+    def encode_words(words: pa.Array) -> pa.Array:
+        letters, rest = pc.ascii_rtrim(words, _MARKS), pc.utf8_ltrim(words, _LETTERS)
+        parts = pc.add(pc.binary_length(letters), pc.binary_length(rest))
+        is_plain = pc.equal(parts, pc.binary_length(words))
+        runs = pc.if_else(is_plain, letters, "").to_numpy(zero_copy_only=False)
+        spelled = pa.array(" ".join(runs).translate(spelling).split(" ")[: len(runs)], pa.string())
+        return pc.binary_join_element_wise(
+            _once_per_value(spelled, encode_spelled),
+            _once_per_value(pc.if_else(is_plain, rest, words), encode_whole),
+            b"",
+        )
+
+    def encode_by_word(texts: pa.Array) -> pa.Array:
+        words = pc.ascii_split_whitespace(texts)
+        ids = _once_per_value(words.values, encode_words)
+        return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids), b"")
+
+    probe = pa.array([_PROBE])
+    return encode_by_word if encode_by_word(probe).equals(encode_whole(probe)) else encode_whole
+
+
+def _once_per_value(values: pa.Array, function: Callable[[pa.Array], pa.Array]) -> pa.Array:
+    distinct = values.dictionary_encode()
+    return function(distinct.dictionary).take(distinct.indices)
 
 
 def _as_the_model_sees(tokenizer: Tokenizer, letter: str) -> str:

@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -12,13 +13,13 @@ from tokenizers import Tokenizer
 
 from tallylake.llm.packing import RoundRobin, assemble_sequences, pack_documents
 from tallylake.llm.queries import PACKING_TOKENIZER, packed_pieces
-from tallylake.llm.tokenizing import text_encoder, tokenizer_path
+from tallylake.llm.tokenizing import batch_encoder, tokenizer_path
 from tests.llm.corpus import documents, odd_rows, prose
 from tests.support.rows import tuples
 
 FILE = tokenizer_path(PACKING_TOKENIZER)
 TOKENIZER = Tokenizer.from_file(FILE)
-ENCODE = text_encoder(Path(FILE).read_text(encoding="utf-8"), "I")
+ENCODE = batch_encoder(Path(FILE).read_text(encoding="utf-8"), "I")
 
 
 def ids_of(text):
@@ -113,14 +114,14 @@ def test_turns_tile_the_stream(queues):
 @settings(deadline=None, max_examples=500)
 def test_cached_words_give_the_tokenizers_ids(parts):
     text = "".join(parts)
-    assert np.frombuffer(ENCODE(text.encode()), "<u4").tolist() == ids_of(text)[:-1]
+    assert np.frombuffer(ENCODE(pa.array(["", text]))[1].as_py(), "<u4").tolist() == ids_of(text)[:-1]
 
 
 def test_a_tokenizer_that_keeps_white_space_sees_whole_texts():
     file, text = tokenizer_path("byte_bpe_50k.json"), "Two  spaces,\nand a line"
-    encode = text_encoder(Path(file).read_text(encoding="utf-8"), "I")
+    encode = batch_encoder(Path(file).read_text(encoding="utf-8"), "I")
     expected = Tokenizer.from_file(file).encode(text, add_special_tokens=False).ids
-    assert np.frombuffer(encode(text.encode()), "<u4").tolist() == expected
+    assert np.frombuffer(encode(pa.array([text]))[0].as_py(), "<u4").tolist() == expected
 
 
 def test_shares_above_the_whole_are_refused(spark):
