@@ -39,9 +39,12 @@ _MAX_VOTES = 4
 # Windows that every document is credited with, so that one hit does not condemn a short text.
 _PRIOR_WINDOWS = 4
 _CALIBRATION_BINS = 500
-# Makes every window compressible, so that Zstandard never falls back to storing it as it is.
-_PRIMER = bytes(32)
-_GAP = b"\xff"
+# Zstandard sizes its hash tables by the length of the window and of the dictionary, and misses a
+# third of all matches if they are short. Both therefore begin with padding, which also keeps it from
+# storing a window uncompressed. It indexes every third byte of a dictionary, where grams must start.
+_PRIMER = bytes(2048)
+_GAP = b"\xff" * 3
+_DICTIONARY_PADDING = _GAP * 20_000
 _PUNCTUATION = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 _BLANKED = bytes.maketrans(_PUNCTUATION, b" " * len(_PUNCTUATION))
 
@@ -223,12 +226,12 @@ def _compressor(content: bytes) -> Callable[[bytes], bytes]:
         target_length=1,
         min_match=GRAM_BYTES,
         hash_log=17,
-        window_log=17,
+        window_log=18,
         write_content_size=False,
         write_dict_id=False,
     )
     dictionary = zstandard.ZstdCompressionDict(
-        _GAP * 8 + content + _GAP * 8, dict_type=zstandard.DICT_TYPE_RAWCONTENT
+        _DICTIONARY_PADDING + content + _GAP * 3, dict_type=zstandard.DICT_TYPE_RAWCONTENT
     )
     dictionary.precompute_compress(compression_params=parameters)
     return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=parameters).compress
