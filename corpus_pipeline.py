@@ -37,7 +37,7 @@ def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each class, once. Rows without an id or without words have no class."""
+    """Keep the smallest id of each class, once. Rows without an id or words all stay."""
     return drop_near_duplicates(_documents(docs), Similarity(shingle_words=5, threshold=0.8))
 
 

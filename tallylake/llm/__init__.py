@@ -2,7 +2,7 @@
 
 Documents are rows with an integer ``doc_id`` and a ``text``; neither has to be unique or present.
 Further columns are ignored, whatever their names, unless an operator says that it uses one.
-Intermediate results are written under ``spark.checkpoint.dir``, so executors may be lost at any time.
+Intermediate results are written under ``spark.checkpoint.dir`` and survive lost executors.
 """
 
 import sys

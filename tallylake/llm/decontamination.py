@@ -23,6 +23,8 @@ from tallylake.llm.shingles import runs, shingle_hashes, sliding_minimum, word_h
 from tallylake.llm.tasks import computed, streamed
 from tallylake.session import materialize
 
+FILTER_BITS = 1 << 26
+
 # Words are runs of digits, letters and anything beyond ASCII, with A-Z in lower case.
 _SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 _FOLDED = bytes.maketrans(
@@ -36,7 +38,7 @@ _SCAN = (
 
 
 def find_contamination(
-    docs: DataFrame, benchmark: DataFrame, window_words: int = 10, *, filter_bits: int = 1 << 26
+    docs: DataFrame, benchmark: DataFrame, window_words: int = 10, *, filter_bits: int = FILTER_BITS
 ) -> DataFrame:
     """Report, for every row, the windows of ``benchmark`` (``item_id``, ``text``) that occur in it.
 
@@ -51,13 +53,18 @@ def find_contamination(
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int = 10) -> DataFrame:
     """The rows in which no window of the benchmark occurs, unchanged."""
-    report = _contamination(docs, benchmark, window_words, 1 << 26)
-    return without(docs, row_key(), materialize(report.where("contaminated").select("key"), "leaks"))
+    report = _contamination(docs, benchmark, window_words, FILTER_BITS)
+    leaks = materialize(report.where("contaminated").select("key"), "leaks")
+    return without(docs, row_key(), leaks)
 
 
-def _contamination(docs: DataFrame, benchmark: DataFrame, width: int, filter_bits: int) -> DataFrame:
+def _contamination(
+    docs: DataFrame, benchmark: DataFrame, width: int, filter_bits: int
+) -> DataFrame:
     if width < 1 or filter_bits < 64 or filter_bits & (filter_bits - 1):
-        raise ValueError("Windows need a word, and the filter's bits must be a power of two from 64")
+        raise ValueError(
+            "Windows need a word, and the filter's bits must be a power of two from 64"
+        )
     windows = materialize(_benchmark_windows(benchmark, width), "benchmark-windows")
     widths = sorted(row.width for row in windows.select("width").distinct().collect())
     bits = docs.sparkSession.sparkContext.broadcast(_bit_filter(windows, filter_bits))
@@ -103,7 +110,8 @@ def _benchmark_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
         for item_id, text in items:
             words = text.translate(_FOLDED).split()
             if width := min(window_words, len(words)):
-                for start, fingerprint in enumerate(_fingerprints(word_hashes(words), width).tolist()):
+                fingerprints = _fingerprints(word_hashes(words), width).tolist()
+                for start, fingerprint in enumerate(fingerprints):
                     yield item_id, fingerprint, width, b" ".join(words[start : start + width])
 
     id_type = benchmark.schema["item_id"].dataType.simpleString()
@@ -127,7 +135,7 @@ def _bit_filter(windows: DataFrame, size: int) -> np.ndarray:
 
 
 def _scanner(widths: Sequence[int], bits: np.ndarray) -> Callable[[bytes], tuple]:
-    """Counts a text's words, and lists fingerprints that pass the filter with the words around them."""
+    """Counts a text's words, and lists the fingerprints that pass the filter, with context."""
 
     def scan(text: bytes) -> tuple:
         words = text.translate(_FOLDED).split()
@@ -137,7 +145,8 @@ def _scanner(widths: Sequence[int], bits: np.ndarray) -> Callable[[bytes], tuple
             first, last = runs(kept)
             kept = kept[first]
             for n in np.flatnonzero(bits[kept >> 6 & (len(bits) - 1)] >> (kept & 63) & 1):
-                hits.append((kept[n], width, first[n], b" ".join(words[first[n] : last[n] + width])))
+                passage = b" ".join(words[first[n] : last[n] + width])
+                hits.append((kept[n], width, first[n], passage))
         return len(words), hits
 
     return scan

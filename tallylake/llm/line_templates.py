@@ -83,7 +83,7 @@ class TemplateTree:
 def recurring_lines(
     docs: DataFrame, tree: TemplateTree = TemplateTree(), *, leaf_bytes: int = 16 << 20
 ) -> DataFrame:
-    """The lines to drop: the ``key`` of their text, ``line`` from 0, ``template`` and its ``documents``.
+    """The lines to drop: their text's ``key``, ``line`` from 0, ``template`` and ``documents``.
 
     A leaf of up to ``leaf_bytes`` is counted in one task, and a larger one by Spark's aggregation.
     """
@@ -96,10 +96,13 @@ def recurring_lines(
 
     def weigh(rows: Iterator[tuple]) -> Iterator[tuple]:
         for (text,) in rows:
-            yield from ((leaf, len(pattern) + _ROW_OVERHEAD) for leaf, _, pattern in tree.parse(text))
+            yield from (
+                (leaf, len(pattern) + _ROW_OVERHEAD) for leaf, _, pattern in tree.parse(text)
+            )
 
-    sizes = streamed(texts.select("text"), weigh, "leaf long, size long").groupBy("leaf").sum("size")
-    large = materialize(sizes.where(F.col("sum(size)") > leaf_bytes).select("leaf"), "large-leaves")
+    sizes = streamed(texts.select("text"), weigh, "leaf long, size long")
+    leaves = sizes.groupBy("leaf").agg(F.sum("size").alias("size"))
+    large = materialize(leaves.where(F.col("size") > leaf_bytes).select("leaf"), "large-leaves")
     lines = streamed(texts.select("key.high", "key.low", "text"), parse, _LINES)
     if large.isEmpty():
         counted = _counted_in_tasks(lines, tree.min_documents)
@@ -128,7 +131,9 @@ def drop_recurring_lines(
     columns are kept, but any of those two names are replaced.
     """
     dropped = recurring_lines(docs, tree, leaf_bytes=leaf_bytes)
-    per_text = materialize(dropped.groupBy("key").agg(F.collect_set("line").alias("lines")), "drops")
+    per_text = materialize(
+        dropped.groupBy("key").agg(F.collect_set("line").alias("lines")), "drops"
+    )
     joined, result = matched(docs, digest_of(text_bytes()), per_text, "left")
     split = unused_name(joined, "lines")
     lines, numbers = F.col(split), F.col(result)["lines"]
@@ -147,22 +152,25 @@ def _tokens() -> Column:
 
 
 def _counted_in_tasks(lines: DataFrame, min_documents: int) -> DataFrame:
-    """Give each line the ``counts`` of its tokens: in how many lines of its leaf they stand there."""
+    """Give each line ``counts``: for each token, the lines of its leaf that have it there."""
 
     def count(_: tuple, rows: Iterator[tuple]) -> Iterator[tuple]:
         leaf = set(rows)
-        weights = Counter(pattern for _, _, pattern in {(*row[:2], row[3]) for row in leaf})
+        holdings = {(high, low, pattern) for high, low, _, pattern in leaf}
+        weights = Counter(pattern for _, _, pattern in holdings)
         fields = Counter()
         for pattern, weight in weights.items():
             for field in enumerate(pattern.split()):
                 fields[field] += weight
-        counts = {pattern: [fields[field] for field in enumerate(pattern.split())] for pattern in weights}
+        counts = {
+            pattern: [fields[field] for field in enumerate(pattern.split())] for pattern in weights
+        }
         return ((*row, counts[row[3]]) for row in leaf)
 
     leaf_size = F.count("*").over(Window.partitionBy("leaf"))
-    populated = lines.withColumn("size", leaf_size).where(F.col("size") >= min_documents).drop("size")
+    populated = lines.withColumn("size", leaf_size).where(F.col("size") >= min_documents)
     schema = "high long, low long, line int, pattern binary, counts array<long>"
-    return per_group(populated, ["leaf"], count, schema)
+    return per_group(populated.drop("size"), ["leaf"], count, schema)
 
 
 def _counted_across_tasks(lines: DataFrame) -> DataFrame:
@@ -179,4 +187,5 @@ def _counted_across_tasks(lines: DataFrame) -> DataFrame:
         .groupBy("variant")
         .agg(F.sort_array(F.collect_list(F.struct("field", "count")))["count"].alias("counts"))
     )
-    return lines.distinct().join(counts, "variant").select("high", "low", "line", "pattern", "counts")
+    counted = lines.distinct().join(counts, "variant")
+    return counted.select("high", "low", "line", "pattern", "counts")

@@ -149,7 +149,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 
 def _candidate_groups(sets: DataFrame) -> DataFrame:
-    """``leader``, ``node`` and ``size``. A leader's group holds every bucket that it comes first in."""
+    """Each ``node`` with the ``leader``, or smallest node, of every bucket that it shares."""
     placed = sets.select("node", "size", F.explode("buckets").alias("bucket"))
     shared = for_lookup(
         placed.groupBy("bucket")
@@ -196,7 +196,9 @@ class _Verifier:
         spread = planned.withColumn("tile", F.explode(tiles.otherwise(F.array(_block("blocks")))))
         stars = materialize(self._compared(spread, texts, ~F.col("is_centre")), "stars")
 
-        reached = stars.select("leader", "node", F.col("root").alias("centre"), F.lit(1).alias("met"))
+        reached = stars.select(
+            "leader", "node", F.col("root").alias("centre"), F.lit(1).alias("met")
+        )
         settled = planned.join(reached.distinct(), ["leader", "node", "centre"], "left").select(
             "leader", "node", "size", (F.col("is_centre") | F.col("met").isNotNull()).alias("core")
         )
@@ -211,7 +213,7 @@ class _Verifier:
         paired = (
             settled.join(for_lookup(counts.where(rest > 0)), "leader")
             .select("leader", "node", own.alias("own"), F.explode(partners).alias("other"))
-            .withColumn("tile", F.expr("shiftleft(bigint(least(own, other)), 32) + greatest(own, other)"))
+            .withColumn("tile", F.least("own", "other") * F.lit(2**32) + F.greatest("own", "other"))
         )
         return stars.union(self._compared(paired, texts))
 
@@ -245,8 +247,10 @@ class _Verifier:
         shingles = F.sum(F.when(counted, F.col("size")).otherwise(0))
         return F.ceil(shingles / self.block_shingles).cast("int")
 
-    def _compared(self, members: DataFrame, texts: DataFrame, late: Column | None = None) -> DataFrame:
-        """Link the members of each ``tile`` to the first one, ``late`` ones last, of their class."""
+    def _compared(
+        self, members: DataFrame, texts: DataFrame, late: Column | None = None
+    ) -> DataFrame:
+        """Link the members of each ``tile`` to the first of their class; ``late`` ones go last."""
         late = F.lit(False) if late is None else late
         rows = members.select("leader", "tile", late.alias("late"), "node").join(texts, "node")
         similarity = self.similarity

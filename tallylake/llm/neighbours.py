@@ -16,7 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tallylake.session import materialize
@@ -87,7 +87,8 @@ class _Shard:
         centres, radius = self.directions @ (query / norm), _FIRST_RADIUS
         unseen, ids, scores = self.ids != query_id, self.ids[:0], np.empty(0)
         while unseen.any():
-            fresh = np.flatnonzero(unseen & (self.collisions(centres, radius) >= self.index.threshold))
+            is_frequent = self.collisions(centres, radius) >= self.index.threshold
+            fresh = np.flatnonzero(unseen & is_frequent)
             unseen[fresh] = False
             cosines = (self.vectors[fresh] * query).sum(axis=1) / (self.norms[fresh] * norm)
             ids, scores = np.concatenate([ids, self.ids[fresh]]), np.concatenate([scores, cosines])
@@ -123,9 +124,10 @@ def nearest_neighbours(
     shards = max(math.ceil(vectors.count() / shard_rows), 1)
     blocks = max(math.ceil(queries.count() / block_rows), 1)
 
-    def dealt(rows: DataFrame, shard: Column, block: Column) -> DataFrame:
+    def dealt(rows: DataFrame, shard: Column, block: Column) -> GroupedData:
         placed = rows.withColumn("shard", shard).withColumn("block", block)
-        return placed.withColumn("dimension", F.size("embedding")).groupBy("dimension", "shard", "block")
+        sized = placed.withColumn("dimension", F.size("embedding"))
+        return sized.groupBy("dimension", "shard", "block")
 
     def search(shard: pa.Table, block: pa.Table) -> pa.Table:
         if not (len(shard) and len(block)):
@@ -147,7 +149,9 @@ def nearest_neighbours(
 def _usable(rows: DataFrame) -> DataFrame:
     is_finite = F.forall("embedding", lambda x: F.coalesce(F.abs(x) < math.inf, F.lit(False)))
     return (
-        rows.where(F.col("vec_id").isNotNull() & is_finite & F.exists("embedding", lambda x: x != 0))
+        rows.where(
+            F.col("vec_id").isNotNull() & is_finite & F.exists("embedding", lambda x: x != 0)
+        )
         .groupBy(F.col("vec_id").cast("long").alias("vec_id"))
         .agg(F.min("embedding").alias("embedding"))
     )
@@ -162,7 +166,7 @@ def _each_of(count: int) -> Column:
 
 
 def _arrays(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """Ids and vectors, the latter scaled by powers of two, which changes no cosine, against overflow."""
+    """Ids and vectors. Scaling by powers of two prevents overflow and changes no cosine."""
     flat = rows["embedding"].combine_chunks().flatten().to_numpy().astype(np.float64)
     vectors = flat.reshape(len(rows), -1)
     _, exponents = np.frexp(np.abs(vectors).max(axis=1, keepdims=True))

@@ -58,7 +58,7 @@ class RoundRobin:
         return np.minimum(time[:, None] * self.shares + 0.01, self.sizes).astype(np.int64)
 
     def turns(self, queue: int, first: int, count: int) -> Iterator[tuple[int, int, int]]:
-        """Where ``count`` tokens of a queue go: their first index, number and place in the stream."""
+        """The turns that send some of a queue's tokens: first index, count, place in the stream."""
         times = (first / self.shares[queue], (first + count) / self.shares[queue])
         early, late = np.interp(times, self.times, self.streamed) // self.length
         sent = self.sent(np.arange(max(early - 1, 0), late + 3))
@@ -89,9 +89,9 @@ def pack_documents(
     """Cut ``docs`` (``doc_id``, ``source``, ``text``) into pieces and place them in sequences.
 
     A piece has ``doc_id``, ``source``, ``start`` and ``length`` within the document's
-    ``doc_tokens``, its ``sequence_id`` and ``offset``, and ``ids`` as little-endian 32-bit integers.
-    Every row ends with ``end_id``, which is all that a null or empty text has; repeated rows are
-    packed as often as they occur. Queues are in a fixed pseudo-random order.
+    ``doc_tokens``, its ``sequence_id`` and ``offset``, and ``ids`` as little-endian 32-bit
+    integers. Every row ends with ``end_id``, which is all that a null or empty text has; repeated
+    rows are packed as often as they occur. Queues are in a fixed pseudo-random order.
 
     ``shares`` gives sources their part of each sequence. What is left is divided among the other
     sources by size, which by default keeps the corpus's own mixture. The ``max_queues`` largest
@@ -121,14 +121,15 @@ def pack_documents(
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
-    """One row per sequence: ``sequence_id``, its ``ids``, and the ``offsets`` and ``doc_ids`` in it."""
+    """One row per sequence: ``sequence_id``, ``ids``, and pieces' ``offsets`` and ``doc_ids``."""
     parts = F.col("parts")
+    ids = F.aggregate(parts["ids"], F.lit(b""), lambda so_far, more: F.concat(so_far, more))
     return (
         pieces.groupBy("sequence_id")
         .agg(F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("parts"))
         .select(
             "sequence_id",
-            F.aggregate(parts["ids"], F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
+            ids.alias("ids"),
             parts["offset"].alias("offsets"),
             parts["doc_id"].alias("doc_ids"),
         )

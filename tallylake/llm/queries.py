@@ -104,7 +104,8 @@ def unigram_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of every document lies in ten-word windows of benchmark items, and of which."""
-    report = find_contamination(documents(spark, data_dir), Export(spark, data_dir)["benchmark"], 10)
+    benchmark = Export(spark, data_dir)["benchmark"]
+    report = find_contamination(documents(spark, data_dir), benchmark, window_words=10)
     item_list = F.array_join(F.sort_array(F.col("items").cast("array<string>")), ",")
     return report.select(
         "doc_id",

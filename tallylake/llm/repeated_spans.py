@@ -137,7 +137,9 @@ def remove_repeated_spans(
         .select("digest", "start", "end", F.explode("starts").alias("base"))
         .select("digest", _span(F.col("base") + F.col("start"), F.col("base") + F.col("end")))
     )
-    whole = distinct_texts.where(F.col("copies") > 1).select("digest", _span(F.lit(0), F.col("size")))
+    whole = distinct_texts.where(F.col("copies") > 1).select(
+        "digest", _span(F.lit(0), F.col("size"))
+    )
     found = partial.union(whole).groupBy("digest").agg(F.collect_list("span").alias("found"))
 
     affected = F.when(F.col("found").isNotNull(), F.col("text"))
@@ -155,13 +157,15 @@ def remove_repeated_spans(
 
 
 def _distinct_texts(texts: DataFrame, sampling: _Sampling) -> DataFrame:
-    """Each text that holds a window: one ``row`` that has it, its ``copies`` and anchors' ``heads``."""
+    """Each text with a window: one ``row`` that has it, its ``copies`` and its ``heads``."""
     heads = computed(lambda: sampling.heads, "array<long>", F.col("text"))
     return (
         texts.where(F.length("text") >= sampling.span)
         .select("digest", "row", F.length("text").alias("size"), heads.alias("heads"))
         .groupBy("digest", "size")
-        .agg(F.min("row").alias("row"), F.count("*").alias("copies"), F.first("heads").alias("heads"))
+        .agg(
+            F.min("row").alias("row"), F.count("*").alias("copies"), F.first("heads").alias("heads")
+        )
     )
 
 
@@ -224,7 +228,9 @@ def _spans_in_contexts(contexts: DataFrame, sampling: _Sampling, per_task: int)
         crowded = contexts.join(ranks.where(~fits), "number")
         spans = spans.union(_repeated_windows_across_tasks(crowded, sampling.span))
     single = contexts.where(F.col("copies") == 1).select("number", "context_digest")
-    whole = contexts.where(F.col("copies") > 1).select("context_digest", F.lit(0), F.length("context"))
+    whole = contexts.where(F.col("copies") > 1).select(
+        "context_digest", F.lit(0), F.length("context")
+    )
     return spans.join(single, "number").select("context_digest", "start", "end").union(whole)
 
 

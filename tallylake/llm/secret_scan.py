@@ -106,7 +106,9 @@ def find_candidates(docs: DataFrame, path_column: str = "source") -> DataFrame:
     end = F.sum(F.col("skipped") + F.length("candidate")).over(in_text)
     return (
         narrow.distinct()
-        .withColumns({"start": end - F.length("candidate"), "after": F.lead("opening").over(in_text)})
+        .withColumns(
+            {"start": end - F.length("candidate"), "after": F.lead("opening").over(in_text)}
+        )
         .where(F.col("candidate").isNotNull())
         .select("key", "path", "start", "candidate", "before", "after")
     )

@@ -46,7 +46,9 @@ def computed(prepare: Callable[[], Callable], result_type: str, *inputs: Column)
 
     def over_rows() -> Callable[[pa.Array], pa.Array]:
         function = prepare()
-        return lambda batch: pa.array([function(*row) for row in _rows(batch.flatten())], arrow_type)
+        return lambda batch: pa.array(
+            [function(*row) for row in _rows(batch.flatten())], arrow_type
+        )
 
     arguments = F.struct(*(value.alias(f"_{n}") for n, value in enumerate(inputs)))
     return vectorized(over_rows, result_type, arguments)

@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 
 _LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
 _MARKS = string.punctuation
-_PROBE = f" {_LETTERS} The tower's\tdoor,  (à 12.5%)\r\nopened...\x0bit\x0cdid! {' '.join(_LETTERS)} "
+_PROBE = " ".join(["", _LETTERS, *_LETTERS, "The tower's\tdoor,  (à 12.5%)\r\nshut...\vit\fdid!"])
 
 
 def tokenizer_path(name: str) -> str:
@@ -25,7 +25,7 @@ def tokenizer_path(name: str) -> str:
 
 
 def batch_encoder(definition: str, type_code: str) -> Callable[[pa.Array], pa.Array]:
-    """A function from texts, none of them null, to their ids as packed arrays, without special ones.
+    """A function from texts that are not null to their packed ids, without special tokens.
 
     Many tokenizers drop white space and treat each word on its own. For those, each distinct word
     of a batch is encoded once, and a run of Latin letters goes straight to the model. A probe text

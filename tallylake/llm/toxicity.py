@@ -40,8 +40,9 @@ _MAX_VOTES = 4
 _PRIOR_WINDOWS = 4
 _CALIBRATION_BINS = 500
 # Zstandard sizes its hash tables by the length of the window and of the dictionary, and misses a
-# third of all matches if they are short. Both therefore begin with padding, which also keeps it from
-# storing a window uncompressed. It indexes every third byte of a dictionary, where grams must start.
+# third of all matches if they are short. Both therefore begin with padding, which also keeps it
+# from storing a window uncompressed. It indexes every third byte of a dictionary, where grams must
+# start.
 _PRIMER = bytes(2048)
 _GAP = b"\xff" * 3
 _DICTIONARY_PADDING = _GAP * 20_000

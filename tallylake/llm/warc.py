@@ -4,9 +4,10 @@ On both ways a payload is a series of rows keyed by ``record_id`` and ``chunk_nu
 chunks through gzip and an incremental SHA-1, so no record has to fit in a task's memory. Each
 record is a gzip member of its own, as replay tools expect.
 
-Tasks reach the folder through ``pyarrow.fs``, so it may be a path or a ``file``, ``hdfs``, ``s3`` or
-``gs`` URI. A task attempt writes files with names of its own, and only those of the attempts that
-Spark commits are listed in the manifest. Read archives by that list, not by listing the folder.
+Tasks reach the folder through ``pyarrow.fs``, so it may be a path or a ``file``, ``hdfs``, ``s3``
+or ``gs`` URI. A task attempt writes files with names of its own, and only those of the attempts
+that Spark commits are listed in the manifest. Read archives by that list, not by listing the
+folder.
 """
 
 from __future__ import annotations
@@ -64,7 +65,8 @@ def write_archives(
     Of equal payloads with at least ``min_revisit_bytes``, the smallest ``page_id`` (null last, then
     by URL) gets a response record and the others revisit it; an exact repeat of that row does too.
     Null HTML is an empty payload, and a null URL is written as ``about:blank``. A file ends with
-    the record that takes it over ``file_bytes``. Returns the manifest: ``path``, ``records``, ``bytes``.
+    the record that takes it over ``file_bytes``. Returns each file's ``path``, ``records`` and
+    ``bytes``, which are also stored as the folder's manifest.
     """
     payload = F.col("payload")
     captures = pages.select(

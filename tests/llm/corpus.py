@@ -17,7 +17,9 @@ CLASHING = "key result lines digest row node size score leaf ids tokens features
 
 def prose(seed: int, words: int) -> str:
     chance = random.Random(seed)
-    return " ".join("".join(chance.choices(SYLLABLES, k=chance.randint(1, 4))) for _ in range(words))
+    return " ".join(
+        "".join(chance.choices(SYLLABLES, k=chance.randint(1, 4))) for _ in range(words)
+    )
 
 
 def edited(text: str, seed: int, edits: int) -> str:

@@ -44,14 +44,24 @@ def benchmark(spark, items):
 def test_every_shared_window_is_found_however_full_the_filter(spark, filter_bits):
     question, chance = prose(1, 30).split(), random.Random(1)
     binary = [" ".join(chance.choices("ab", k=size)) for size in (7, 12, 14, 200, 300)]
-    items = [(1, " ".join(question)), (1, " ".join(question)), (2, "Short_one!"), (3, None), (4, "?")]
-    items += [(None, prose(2, 12)), (10, prose(902, 15)), (11, "la " * 12), *enumerate(binary[:3], 20)]
+    items = [
+        (1, " ".join(question)), (1, " ".join(question)), (2, "Short_one!"), (3, None), (4, "?")
+    ]
+    items += [
+        (None, prose(2, 12)), (10, prose(902, 15)), (11, "la " * 12), *enumerate(binary[:3], 20)
+    ]
     texts = [
-        *(f"{prose(n, n)} {', '.join(question[n : n + size])}." for n in range(9) for size in (9, 10)),
+        *(
+            f"{prose(n, n)} {', '.join(question[n : n + size])}."
+            for n in range(9)
+            for size in (9, 10)
+        ),
         *["a SHORT one", "short, not one", prose(2, 12), "la " * 500, *binary[3:]],
     ]
     rows = list(enumerate(texts)) + odd_rows()
-    found = find_contamination(documents(spark, rows), benchmark(spark, items), filter_bits=filter_bits)
+    found = find_contamination(
+        documents(spark, rows), benchmark(spark, items), filter_bits=filter_bits
+    )
     assert tuples(found) == in_order(brute_force(rows, items))
 
 
@@ -73,6 +83,13 @@ def test_the_export_is_reported_exactly(spark, export_folder):
     rows = tuples(spark.read.parquet(f"{folder}/documents.parquet"), "doc_id", "text")
     items = tuples(spark.read.parquet(f"{folder}/benchmark.parquet"))
     assert tuples(benchmark_contamination(spark, folder)) == [
-        (n, size, len(hit), len(met), hashlib.sha256(",".join(sorted(map(str, met))).encode()).hexdigest(), bad)
+        (
+            n,
+            size,
+            len(hit),
+            len(met),
+            hashlib.sha256(",".join(sorted(map(str, met))).encode()).hexdigest(),
+            bad,
+        )
         for n, size, hit, met, bad in brute_force(rows, items)
     ]

@@ -61,7 +61,11 @@ def test_the_export_loses_every_recurring_line_and_hardly_any_other(spark, expor
     for text in values(spark.read.parquet(f"{folder}/documents.parquet"), "text"):
         for line in filter(str.split, text.split("\n")):
             holders[line].add(text)
-    kept = {line for text in values(boilerplate_line_removal(spark, folder), "text") for line in text.split("\n")}
+    kept = {
+        line
+        for text in values(boilerplate_line_removal(spark, folder), "text")
+        for line in text.split("\n")
+    }
     recurring = {line for line, texts in holders.items() if len(texts) >= 5}
     assert recurring and not recurring & kept
     assert len(holders.keys() - recurring - kept) < 0.01 * len(holders)

@@ -68,7 +68,9 @@ def test_the_export_has_the_classes_of_all_pairs(spark, export_folder):
 
 def test_one_document_of_each_class_stays_with_its_columns(spark):
     text = prose(1, 300)
-    rows = [(3, text), (2, edited(text, 1, 2)), (2, edited(text, 1, 2)), (4, ""), (5, ""), (None, text)]
+    rows = [
+        (3, text), (2, edited(text, 1, 2)), (2, edited(text, 1, 2)), (4, ""), (5, ""), (None, text)
+    ]
     docs = documents(spark, rows)
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns

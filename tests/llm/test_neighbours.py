@@ -13,7 +13,9 @@ from tests.support.rows import tuples
 
 def embeddings(spark, rows):
     full = [(*row, "other", "other") for row in rows]
-    return small_table(spark, full, "vec_id long, embedding array<double>, shard string, score string")
+    return small_table(
+        spark, full, "vec_id long, embedding array<double>, shard string, score string"
+    )
 
 
 def recall(rows, found, query_ids, k=5):
@@ -26,7 +28,9 @@ def recall(rows, found, query_ids, k=5):
         del cosines[query_id]
         answers = [row for row in found if row[0] == query_id]
         assert [row[1] for row in answers] == list(range(1, k + 1))
-        assert [row[3] for row in answers] == pytest.approx([cosines[row[2]] for row in answers], abs=1e-12)
+        assert [row[3] for row in answers] == pytest.approx(
+            [cosines[row[2]] for row in answers], abs=1e-12
+        )
         hits += len({row[2] for row in answers} & set(sorted(cosines, key=cosines.get)[-k:]))
     return hits / (k * len(query_ids))
 
@@ -47,13 +51,17 @@ def test_the_export_is_recalled(spark, export_folder):
 
 def test_ties_go_to_the_smaller_id_across_shards(spark):
     rows = [(n, [0.3, 0.7, 0.1]) for n in range(40)]
-    found = nearest_neighbours(embeddings(spark, rows), embeddings(spark, rows[2:3]), 3, shard_rows=8)
+    found = nearest_neighbours(
+        embeddings(spark, rows), embeddings(spark, rows[2:3]), 3, shard_rows=8
+    )
     assert tuples(found, "rank", "vec_id") == [(1, 0), (2, 1), (3, 3)]
 
 
 def test_unusable_rows_take_no_part_and_few_candidates_are_all_found(spark):
     usable = [(1, [1.0, 0.0]), (2, [1e300, 1e300]), (2, [1e300, 1e300]), (3, [-1e-300, 0.0])]
-    unusable = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0], [1.0, 0.0, 0.0]]
+    unusable = [
+        None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0], [1.0, 0.0, 0.0]
+    ]
     table = embeddings(spark, [*usable, (None, [1.0, 0.0]), *enumerate(unusable, 10)])
     found = tuples(nearest_neighbours(table, table.where("vec_id = 1 OR vec_id >= 10")))
     assert found == [(1, 1, 2, pytest.approx(math.sqrt(0.5))), (1, 2, 3, -1.0)]

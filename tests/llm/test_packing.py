@@ -69,7 +69,9 @@ def test_every_sequence_has_the_target_shares_until_a_source_runs_dry(spark):
 
 def test_the_layout_does_not_depend_on_partitions(spark):
     docs = documents(spark, [(n, prose(n, 60), f"s{n % 3}") for n in range(50)])
-    one, other = (pack_documents(rows, FILE, end_id=2, length=64) for rows in (docs, docs.repartition(7)))
+    one, other = (
+        pack_documents(rows, FILE, end_id=2, length=64) for rows in (docs, docs.repartition(7))
+    )
     assert tuples(one) == tuples(other)
 
 
@@ -114,7 +116,9 @@ def test_turns_tile_the_stream(queues):
 @settings(deadline=None, max_examples=500)
 def test_cached_words_give_the_tokenizers_ids(parts):
     text = "".join(parts)
-    assert np.frombuffer(ENCODE(pa.array(["", text]))[1].as_py(), "<u4").tolist() == ids_of(text)[:-1]
+    assert np.frombuffer(
+        ENCODE(pa.array(["", text]))[1].as_py(), "<u4"
+    ).tolist() == ids_of(text)[:-1]
 
 
 def test_a_tokenizer_that_keeps_white_space_sees_whole_texts():

@@ -13,7 +13,9 @@ BANNER = "Subscribe to our newsletter"
 
 
 def export(spark, folder, rows):
-    docs = documents(spark, rows).withColumns({"lang": F.lit(None).cast("string"), "n_chars": F.length("text")})
+    docs = documents(spark, rows).withColumns(
+        {"lang": F.lit(None).cast("string"), "n_chars": F.length("text")}
+    )
     labels = [(n, int(n < 30)) for n in range(120)]
     tables = {
         "documents": docs,

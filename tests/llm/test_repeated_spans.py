@@ -27,7 +27,9 @@ def brute_force(rows, span):
 
 def removal(spark, rows, span, **options):
     found = remove_repeated_spans(documents(spark, rows), span, **options).collect()
-    return in_order((*row[:2], [tuple(each) for each in row.spans], bytes(row.kept)) for row in found)
+    return in_order(
+        (*row[:2], [tuple(each) for each in row.spans], bytes(row.kept)) for row in found
+    )
 
 
 def test_long_repeats_are_removed_to_the_byte(spark):

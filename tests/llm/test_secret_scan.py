@@ -41,23 +41,35 @@ def finding(seed: int) -> tuple:
 @pytest.fixture(scope="module")
 def model(spark):
     dictionary = corpus_dictionary(documents(spark, [(n, prose(n, 500)) for n in range(30)]))
-    rows = [*map(finding, range(400)), (None, None, None, None, True), ("a" * 20, None, None, None, None)]
+    rows = [
+        *map(finding, range(400)),
+        (None, None, None, None, True),
+        ("a" * 20, None, None, None, None),
+    ]
     return fit_secret_model(small_table(spark, rows, FINDINGS), dictionary)
 
 
 def test_held_out_secrets_are_found_and_look_alikes_are_not(spark, model):
     cases = {seed: finding(seed) for seed in range(1000, 1200)}
-    docs = documents(spark, [(n, f"{case[1]}{case[0]}{case[2]}", case[3]) for n, case in cases.items()])
+    docs = documents(
+        spark, [(n, f"{case[1]}{case[0]}{case[2]}", case[3]) for n, case in cases.items()]
+    )
     expected = [(n, len(case[1]), len(case[0])) for n, case in cases.items() if case[4]]
     assert tuples(scan_secrets(docs, model), "doc_id", "start", "length") == expected
 
 
 def test_candidates_have_their_places_in_odd_rows_too(spark):
     value = finding(0)[0]
-    rows = [*odd_rows(), *[(1, f"{value} é 字 {value}=={value}")] * 2, (None, f"{prose(1, 20_000)} {value}")]
+    rows = [
+        *odd_rows(),
+        *[(1, f"{value} é 字 {value}=={value}")] * 2,
+        (None, f"{prose(1, 20_000)} {value}"),
+    ]
     found = find_candidates(documents(spark, rows))
     assert tuples(found, "key.doc_id", "start", "candidate") == in_order(
-        (doc_id, run.start(), run[0]) for doc_id, text in set(rows) for run in re.finditer(CANDIDATE, text or "")
+        (doc_id, run.start(), run[0]) for doc_id, text in set(rows) for run in re.finditer(
+            CANDIDATE, text or ""
+        )
     )
 
 
@@ -78,7 +90,9 @@ def test_the_dictionary_covers_words_but_not_keys(spark, model):
 
 def test_no_python_runs_in_the_scan(spark, model, capsys):
     docs = documents(spark, [])
-    plans = [physical_plan(rows, capsys) for rows in (find_candidates(docs), scan_secrets(docs, model))]
+    plans = [
+        physical_plan(rows, capsys) for rows in (find_candidates(docs), scan_secrets(docs, model))
+    ]
     assert not re.search("Python|Pandas|Arrow|UDF", "".join(plans))
     assert tuples(scan_secrets(docs, model)) == []
 

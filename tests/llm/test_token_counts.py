@@ -43,7 +43,9 @@ def test_ties_and_unknown_characters_count_as_in_the_library(scores, byte_fallba
 def test_odd_rows_are_counted(spark, vocabulary):
     rows, expected = [*odd_rows(), (1, "x" * 50_000)], library_counter(vocabulary)
     counted = count_tokens(documents(spark, rows), vocabulary)
-    assert tuples(counted, "doc_id", "n_tokens") == in_order((n, expected(text)) for n, text in rows)
+    assert tuples(counted, "doc_id", "n_tokens") == in_order(
+        (n, expected(text)) for n, text in rows
+    )
     assert tuples(count_tokens(documents(spark, []), vocabulary)) == []
 
 

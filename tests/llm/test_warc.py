@@ -17,7 +17,8 @@ from tallylake.session import small_table
 from tests.llm.corpus import in_order, prose
 from tests.support.rows import CLOCK, tuples, values
 
-# The third page imitates the start of a record, and its URL a header; both are made up for the test.
+# The third page imitates the start of a record, and its URL a header; both are made up for the
+# test.
 PAGES = [
     (5, "https://example.org/a", "<p>same</p>"),
     (2, "https://example.org/b", "<p>same</p>"),
@@ -46,13 +47,17 @@ def expected_records(pages, min_bytes=0):
 
 def archived(spark, folder, pages, **options):
     rows = small_table(spark, pages, "page_id long, url string, html string")
-    clashing = rows.withColumns({name: F.lit("other") for name in ("digest", "size", "count", "copy")})
+    clashing = rows.withColumns(
+        {name: F.lit("other") for name in ("digest", "size", "count", "copy")}
+    )
     return write_archives(clashing, str(folder), captured_at=CLOCK, **options)
 
 
 @pytest.mark.parametrize("min_bytes", [0, 12, 10**6])
 def test_records_come_back_with_revisits_resolved(spark, tmp_path, min_bytes):
-    files = archived(spark, tmp_path, PAGES, min_revisit_bytes=min_bytes, chunk_bytes=999, file_bytes=900)
+    files = archived(
+        spark, tmp_path, PAGES, min_revisit_bytes=min_bytes, chunk_bytes=999, file_bytes=900
+    )
     records = describe_records(read_chunks(files, 4096)).drop("url")
     assert tuples(records) == in_order(expected_records(PAGES, min_bytes))
     assert sum(values(files, "records")) == len(PAGES) and files.count() > 1
@@ -62,9 +67,13 @@ def test_chunks_rebuild_the_payloads_and_carry_their_running_digest(spark, tmp_p
     chunks = read_chunks(archived(spark, tmp_path, PAGES, chunk_bytes=777), 1000)
     so_far = defaultdict(bytes)
     columns = ("page_id", "chunk_number", "data", "bytes_so_far", "digest_so_far")
-    for page_id, _, data, size, running in tuples(chunks.where("record_type = 'response'"), *columns):
+    for page_id, _, data, size, running in tuples(
+        chunks.where("record_type = 'response'"), *columns
+    ):
         so_far[page_id] += data
-        assert len(data) <= 1000 and (size, running) == (len(so_far[page_id]), digest(so_far[page_id]))
+        assert len(data) <= 1000 and (size, running) == (
+            len(so_far[page_id]), digest(so_far[page_id])
+        )
     assert so_far == {n: (html or "").encode() for n, _, html in PAGES if n in (2, 3, 4, 7)}
 
 
@@ -86,7 +95,9 @@ def test_the_files_follow_the_format(spark, tmp_path):
 
 
 # The archive is damaged on purpose.
-@pytest.mark.parametrize("damage", [lambda raw: raw[:-9], lambda raw: raw.replace(b"same", b"sane")])
+@pytest.mark.parametrize(
+    "damage", [lambda raw: raw[:-9], lambda raw: raw.replace(b"same", b"sane")]
+)
 def test_a_damaged_record_is_an_error(spark, tmp_path, damage):
     (path,) = values(archived(spark, tmp_path, PAGES[:1]), "path")
     (tmp_path / "bad.warc").write_bytes(damage(gzip.decompress(Path(path).read_bytes())))
