@@ -9,9 +9,13 @@ MONEY = "decimal(28,2)"
 
 def _product(entity: str, source: str, key: str, measures: str, nullable: str = "") -> DataProduct:
     """A table that is unique in the columns of ``key``, and null only in those of ``nullable``."""
-    key_names, measure_names = ([part.split()[0] for part in ddl.split(", ")] for ddl in (key, measures))
+    key_names, measure_names = (
+        [part.split()[0] for part in ddl.split(", ")] for ddl in (key, measures)
+    )
     required = [name for name in key_names + measure_names if name not in nullable.split()]
-    return DataProduct("gold", entity, f"{key}, {measures}", required, unique=key_names, source=source)
+    return DataProduct(
+        "gold", entity, f"{key}, {measures}", required, unique=key_names, source=source
+    )
 
 
 GOLD_PRODUCTS = {
@@ -85,7 +89,8 @@ GOLD_PRODUCTS = {
             "ranking_produtos",
             "bronze_invoices",
             "produto string",
-            f"rank bigint, lines bigint, quantidade {MONEY}, receita decimal(36,4), abc_class string",
+            f"rank bigint, lines bigint, quantidade {MONEY}, receita decimal(36,4), "
+            "abc_class string",
         ),
         _product(
             "funil",
@@ -104,7 +109,10 @@ GOLD_PRODUCTS = {
         _product("risco_atraso", "bronze_titles", "titulo string", "p_late double"),
         _product("chance_conversao", "opportunity_phases", "id_lead bigint", "p_won double"),
         _product(
-            "previsao_receita", "bronze_invoices", "empresa string, data_ref date", "forecast double"
+            "previsao_receita",
+            "bronze_invoices",
+            "empresa string, data_ref date",
+            "forecast double",
         ),
     )
 }

@@ -64,7 +64,7 @@ class SalesTotals:
             self.versions.append(clustered(entries, [_PARTITION]), [_PARTITION])
 
     def compact(self) -> int:
-        """Rewrite the versions with only the current one of each invoice, and return their number."""
+        """Keep only the current version of each invoice, and return their number."""
         current = latest(self.versions.read(), ["numero"], _RECENCY)
         return self.versions.replace(clustered(current, [_PARTITION]), [_PARTITION])
 

@@ -64,7 +64,10 @@ class Landing:
             is_refused = F.col(group).isin(too_wide) & F.col("error").isNull()
             changes = {"error": "too_wide", "records": 0, "fields": None}
             stored = stored.withColumns(
-                {name: F.when(is_refused, new).otherwise(F.col(name)) for name, new in changes.items()}
+                {
+                    name: F.when(is_refused, new).otherwise(F.col(name))
+                    for name, new in changes.items()
+                }
             )
             batches = summarize(stored, group)
         return cls(stored, group, batches, too_wide)

@@ -102,7 +102,9 @@ def _as_loaded(streamed: DataFrame, columns: tuple[str, ...]) -> DataFrame:
     others = F.map_entries("_other_fields")
 
     def field_named(name: str) -> Column:
-        holders = F.filter(others, lambda each: (normal_name_of(each.key) == name) & each.value.isNotNull())
+        holders = F.filter(
+            others, lambda each: (normal_name_of(each.key) == name) & each.value.isNotNull()
+        )
         return F.array_min(holders)["value"]
 
     missing = {name: field_named(name) for name in columns if name not in streamed.columns}

@@ -43,7 +43,8 @@ def load_typed(lake: Lakehouse, api: Api, run: Run, definitions: DataFrame) -> D
     the types in their folder. Types are inferred from all records of a table. If a table cannot be
     written, its calls are logged as errors and the other tables are written all the same.
     """
-    turn = F.row_number().over(Window.partitionBy("environment").orderBy("endpoint", "parameter_key"))
+    in_order = Window.partitionBy("environment").orderBy("endpoint", "parameter_key")
+    turn = F.row_number().over(in_order)
     requests = materialize(definitions.dropDuplicates(REQUEST).withColumn("turn", turn), "plan")
     turns, endpoints = requests.agg(F.max("turn"), F.collect_set("endpoint")).first()
     folders = {name: read_folder(lake.spark, typed_folder(lake, name)) for name in endpoints}
@@ -104,8 +105,8 @@ def _call(api: Api, run: Run, requests: DataFrame, stored: Mapping[str, StructTy
 def _conflicts(calls: DataFrame, stored: Mapping[str, StructType]) -> dict[str, str]:
     """The requests whose records their folder cannot hold, each with the reason."""
     records = _records(calls.where(F.col("endpoint").isin(*stored)))
-    conflicts = {}
-    for request, schema in infer_schemas(records.withColumn("name", _request_name()), "name").items():
+    schemas, conflicts = infer_schemas(records.withColumn("name", _request_name()), "name"), {}
+    for request, schema in schemas.items():
         try:
             _fitted(schema, stored[json.loads(request)["endpoint"]])
         except SchemaConflict as conflict:

@@ -24,8 +24,8 @@ SHARE_HALF_LIFE_DAYS = 90
 def forecast_revenue(invoices: DataFrame, start: date, days: int) -> DataFrame:
     """A forecast and the ``actual`` revenue per company for ``days`` days from ``start``.
 
-    All sales before ``start`` are learnt from, and no others. One company's sales are too few and lumpy to show
-    a trend or a weekly rhythm, so both are fitted to the totals of all companies.
+    All sales before ``start`` are learnt from, and no others. One company's sales are too few and
+    lumpy to show a trend or a weekly rhythm, so both are fitted to the totals of all companies.
     """
     offset = F.col("offset")
     daily = materialize(
@@ -79,7 +79,9 @@ def forecast_totals(totals: Mapping[int, float], days: int) -> list[float]:
     # The line and the rhythm are fitted in turn, each by least squares given the other.
     for _ in range(20):
         expected = line @ level
-        matched, scale = (np.bincount(weekday, weight * expected * y, 7) for y in (revenue, expected))
+        matched, scale = (
+            np.bincount(weekday, weight * expected * y, 7) for y in (revenue, expected)
+        )
         rhythm = np.divide(matched, scale, out=np.zeros(7), where=scale > 0)
         if not rhythm.any():
             return [0.0] * days

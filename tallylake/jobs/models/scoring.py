@@ -31,8 +31,8 @@ def with_probability(
 ) -> DataFrame:
     """Add to ``scored`` the probability, as column ``name``, that the boolean ``label`` is true.
 
-    Numeric features should be of the order of 1. Text features are hashed into ``weights`` slots, so
-    new categories need no lookup and no refit; allow several slots per category. Null features
+    Numeric features should be of the order of 1. Text features are hashed into ``weights`` slots,
+    so new categories need no lookup and no refit; allow several slots per category. Null features
     count as absent. With nothing to learn from, every row gets one half.
     """
     if training.isEmpty():

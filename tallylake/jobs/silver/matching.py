@@ -42,8 +42,8 @@ def propose_matches(bronze: DataFrame) -> DataFrame:
 
     ``basis`` is ``tax_id`` for customers that share a real one. A customer without one is matched
     by ``name``: to a taxpayer if any has its name, its words in another order or a name a few
-    errors away, else to an older id. Customers with different tax ids are never proposed. ``similarity`` rates the names from 0 to 1,
-    and is null if one of them is missing.
+    errors away, else to an older id. Customers with different tax ids are never proposed.
+    ``similarity`` rates the names from 0 to 1, and is null if one of them is missing.
     """
     customers = materialize(
         CUSTOMERS.newest(bronze).select(

@@ -176,9 +176,10 @@ def unwrap_irregular(replies: DataFrame) -> DataFrame:
         F.col("_wrapped.name").alias("wrapper"),
         objects.alias("records"),
     )
+    found = F.when(is_oversize, _streamed_list()).otherwise(found)
     return (
         payloads.withColumn("_wrapped", wrapped)
-        .withColumn("_found", F.explode(F.array(F.when(is_oversize, _streamed_list()).otherwise(found))))
+        .withColumn("_found", F.explode(F.array(found)))
         .select(
             *[name for name in replies.columns if name != "body"],
             "_found.source",
@@ -192,7 +193,8 @@ def _opened(replies: DataFrame, *, plain_numbers: bool = False) -> DataFrame:
     """Parse each body. Of one that is too large, the ``Data`` list goes to a column of its own."""
     body = with_plain_numbers(F.col("body")) if plain_numbers else F.col("body")
     layout = f"struct<{SUCCESS}: variant, {MESSAGES}: variant, {DATA}: array<variant>>"
-    streamed = F.when(_is_oversize(), F.coalesce(read_long_json(body, layout), F.from_json(F.lit("{}"), layout)))
+    no_envelope = F.from_json(F.lit("{}"), layout)
+    streamed = F.when(_is_oversize(), F.coalesce(read_long_json(body, layout), no_envelope))
     whole = F.col(_STREAMED)
     envelope = F.to_variant_object(F.array(whole.dropFields(DATA)))
     return (

@@ -36,9 +36,10 @@ def infer_schemas(records: DataFrame, group: str) -> dict[str, T.StructType | No
     exact = spark.newSession()
     exact.conf.set("spark.sql.caseSensitive", "true")
     exact.conf.set("spark.sql.shuffle.partitions", spark.conf.get("spark.sql.shuffle.partitions"))
+    database = spark.conf.get("spark.sql.globalTempDatabase", "global_temp")
     records.select(group, "record").createGlobalTempView(view)
     try:
-        shared = exact.table(f"{spark.conf.get('spark.sql.globalTempDatabase', 'global_temp')}.{view}")
+        shared = exact.table(f"{database}.{view}")
         written = F.schema_of_variant_agg("record").alias("written")
         fitting = F.when(F.length("written") <= MAX_SCHEMA_CHARS, F.col("written"))
         merged = shared.groupBy(group).agg(written).select(group, fitting)
@@ -68,7 +69,8 @@ def fit_to_stored(new: T.DataType, stored: T.DataType | None, path: str = "recor
     """The type in which to read new JSON values so that their files merge with the stored ones.
 
     A stored string takes any value and a stored double takes whole numbers. Fractions need a stored
-    long to be :func:`widened`. Parquet has no type for a field that is always null, nor for an object without keys; new ones become strings.
+    long to be :func:`widened`. Parquet has no type for a field that is always null, nor for an
+    object without keys; new ones become strings.
     """
     if isinstance(stored, T.StringType) or isinstance(new, T.NullType):
         return stored or T.StringType()

@@ -25,9 +25,10 @@ def read_folder(spark: SparkSession, folder: str, schema: str | None = None) ->
 
     Without a ``schema``, those of all its files are merged.
     """
-    folder = next((each for each in (folder, folder + _PREVIOUS_SUFFIX) if _exists(spark, each)), "")
-    if not folder:
-        return None
+    if not _exists(spark, folder):
+        folder += _PREVIOUS_SUFFIX
+        if not _exists(spark, folder):
+            return None
     reader = spark.read.schema(schema) if schema else spark.read.option("mergeSchema", "true")
     try:
         return reader.parquet(folder)

@@ -1,8 +1,9 @@
 """Streams that watch the API and the jobs.
 
 Those on the API keep one aggregation in Spark's state store, where rows are combined before the
-shuffle, and mirror the groups that change to a table of the forge layer. Setting a job's ``late_after`` bounds
-its state: older periods then leave the state, not the table, and rows for them are ignored.
+shuffle, and mirror the groups that change to a table of the forge layer. Setting a job's
+``late_after`` bounds its state: older periods then leave the state, not the table, and rows for
+them are ignored.
 """
 
 from __future__ import annotations

@@ -348,7 +348,8 @@ def test_one_large_snapshot_is_written_by_several_tasks(spark, lake, run):
     body = envelope(*({"Id": n} for n in range(tabulate.RECORDS_PER_TASK + 1)))
     api = RecordedApi(replies(spark, [("env", "clientes", "", 200, body)]))
     ApiLoader(lake, api, run).load_requests(api.requests(), ["clientes"])
-    assert read_bronze(lake, "clientes").where("id = _record_pos").count() == tabulate.RECORDS_PER_TASK + 1
+    in_place = read_bronze(lake, "clientes").where("id = _record_pos")
+    assert in_place.count() == tabulate.RECORDS_PER_TASK + 1
     assert len(data_files(lake.table("bronze", "clientes").folder)) == 4
 
 

@@ -88,7 +88,9 @@ def test_a_day_in_the_life_of_a_project(spark, project_file, export_folder, tmp_
     results = table("forge", "qualidade").where(F.col("table_name").startswith("gld_"))
     tested = set(tuples(results, "table_name", "test"))
     for entity in GOLD_PRODUCTS:
-        assert {(f"gld_fin_{entity}", test) for test in ("schema", "not_null", "unique", "freshness")} <= tested
+        assert {
+            (f"gld_fin_{entity}", test) for test in ("schema", "not_null", "unique", "freshness")
+        } <= tested
     broken = results.where(~F.col("passed") & F.col("test").isin("schema", "not_null", "unique"))
     assert tuples(broken, "table_name", "test", "subject") == []
 

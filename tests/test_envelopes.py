@@ -100,7 +100,9 @@ def test_a_body_beyond_the_size_of_a_variant_is_read_in_full(spark):
     assert tuples(describe_envelopes(rows), "shape", "snapshot_values") == [("list", 10_002)]
     texts = record_texts(rows, {"n": "n", "text": "text"}, spread=True)
     tasks = F.count_distinct("task")
-    found = texts.withColumn("task", F.spark_partition_id()).agg(F.sum(F.length("text")), F.max("n"), tasks)
+    found = texts.withColumn("task", F.spark_partition_id()).agg(
+        F.sum(F.length("text")), F.max("n"), tasks
+    )
     assert tuples(found) == [(140_000_000, "100", 4)]
     assert tuples(unwrap_irregular(rows).groupBy("source").count()) == [("Data", 10_001)]
 

@@ -84,7 +84,9 @@ def test_each_customer_gets_the_best_of_all_partners(spark):
     rows = [
         (
             f"{n:04}",
-            "".join(rng.choices("abc", k=rng.randint(LETTERS_PER_ERROR - 1, LETTERS_PER_ERROR + 2))),
+            "".join(
+                rng.choices("abc", k=rng.randint(LETTERS_PER_ERROR - 1, LETTERS_PER_ERROR + 2))
+            ),
             f"{n:011}" if n % 9 == 0 else None,
         )
         for n in range(1, 500)

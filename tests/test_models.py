@@ -103,7 +103,9 @@ def test_totals_follow_a_trend_and_a_weekly_rhythm():
         return (100 + day // 7) * [3, 2, 2, 2, 1, 0, 0][day % 7]
 
     history = {day: true_total(day) for day in range(-143, 0) if true_total(day)}
-    assert forecast_totals(history, 14) == pytest.approx(list(map(true_total, range(14))), rel=0.005)
+    assert forecast_totals(history, 14) == pytest.approx(
+        list(map(true_total, range(14))), rel=0.005
+    )
     assert forecast_totals({}, 2) == forecast_totals({-1: 5.0, -2: -5.0}, 2) == [0, 0]
 
 

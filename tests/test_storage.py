@@ -161,7 +161,9 @@ def test_a_failure_at_any_step_of_a_switch_leaves_the_old_rows(table, rows, monk
 
 
 @pytest.mark.parametrize("moves", [0, 1, 2])
-def test_a_folder_is_whole_wherever_its_replacement_stops(spark, tmp_path, rows, monkeypatch, moves):
+def test_a_folder_is_whole_wherever_its_replacement_stops(
+    spark, tmp_path, rows, monkeypatch, moves
+):
     folder, move, calls = str(tmp_path / "snapshot"), folders._move, []
     folders.replace_folder(spark, folder, rows(("a", 1)).write)
     with pytest.raises(Exception, match="USER_RAISED"):
