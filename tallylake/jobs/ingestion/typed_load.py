@@ -102,16 +102,26 @@ def _call(api: Api, run: Run, requests: DataFrame, stored: Mapping[str, StructTy
     return materialize(calls.withColumn("before", errors_before).where("before = 0"), "calls")
 
 
-def _conflicts(calls: DataFrame, stored: Mapping[str, StructType]) -> dict[str, str]:
-    """The requests whose records their folder cannot hold, each with the reason."""
-    records = _records(calls.where(F.col("endpoint").isin(*stored)))
-    schemas, conflicts = infer_schemas(records.withColumn("name", _request_name()), "name"), {}
-    for request, schema in schemas.items():
+def _conflicts(calls: DataFrame, stored: Mapping[str, StructType]) -> dict[str, str | None]:
+    """Why a request's records do not fit their folder, for the tables where some do not."""
+
+    def problem(endpoint: str, schema: StructType | None) -> str | None:
         try:
-            _fitted(schema, stored[json.loads(request)["endpoint"]])
+            _fitted(schema, stored[endpoint])
         except SchemaConflict as conflict:
-            conflicts[request] = str(conflict)
-    return conflicts
+            return str(conflict)
+        return None
+
+    records = _records(calls.where(F.col("endpoint").isin(*stored)))
+    tables = infer_schemas(records, "endpoint")
+    suspects = [name for name, schema in tables.items() if problem(name, schema)]
+    if not suspects:
+        return {}
+    named = records.where(F.col("endpoint").isin(suspects)).withColumn("name", _request_name())
+    requests = infer_schemas(named, "name")
+    return {
+        name: problem(json.loads(name)["endpoint"], schema) for name, schema in requests.items()
+    }
 
 
 def _records(calls: DataFrame) -> DataFrame:
