@@ -76,14 +76,16 @@ def shared_folder(spark: SparkSession, label: str) -> str:
     return f"{root.rstrip('/')}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def materialize(
+    rows: DataFrame, label: str, partition_by: Sequence[str] = (), *, compression: str | None = None
+) -> DataFrame:
     """Write ``rows`` to shared scratch space and read them back.
 
     The result is computed once, has no lineage behind it and survives the loss of any executor.
     """
     spark = rows.sparkSession
     folder = shared_folder(spark, label)
-    rows.write.partitionBy(*partition_by).parquet(folder)
+    rows.write.partitionBy(*partition_by).parquet(folder, compression=compression)
     return spark.read.schema(rows.schema).parquet(folder).select(*rows.columns)
 
 
