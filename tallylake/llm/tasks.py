@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType, StructType
 
-# Rows become Python objects, and leave as a batch, at most this many at a time.
+# Rows become Python objects this many at a time, and a batch holds about this many bytes.
 ROWS_PER_STEP = 1024
 BYTES_PER_BATCH = 8 << 20
 
@@ -35,7 +35,10 @@ def vectorized(prepare: Callable[[], Callable], result_type: str, column: Column
         function = None
         for batch in batches:
             function = function or prepare()
-            yield function(batch)
+            step = len(batch) // (batch.nbytes // BYTES_PER_BATCH + 1) + 1
+            for first in range(0, len(batch), step):
+                yield function(batch.slice(first, step))
+            _release_memory()
 
     return F.arrow_udf(evaluate, DataType.fromDDL(result_type))(column)
 
@@ -73,6 +76,7 @@ def streamed(
                 pending, size = [], 0
         if pending:
             yield pa.record_batch(list(zip(*pending)), arrow_schema)
+        _release_memory()
 
     return rows.mapInArrow(evaluate, spark_schema)
 
@@ -98,6 +102,11 @@ def per_group(
     return streamed(arranged.repartition(*keys).sortWithinPartitions(*keys, *order), by_key, schema)
 
 
+def _release_memory() -> None:
+    """Workers outlive their tasks, and Arrow's allocator would keep the most that any has used."""
+    pa.default_memory_pool().release_unused()
+
+
 def _rows(columns: Sequence[pa.Array]) -> Iterator[tuple]:
     for first in range(0, len(columns[0]), ROWS_PER_STEP):
         yield from zip(*(_values(column.slice(first, ROWS_PER_STEP)) for column in columns))

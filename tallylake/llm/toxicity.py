@@ -147,8 +147,8 @@ def _train(texts: DataFrame, known: DataFrame, sample_size: int, max_grams: int)
 
 
 def _gram_votes(examples: Iterator[tuple]) -> Iterator[tuple]:
-    """Count grams per document, and add the counts up over a few hundred documents."""
-    for some in batched(examples, 512):
+    """Count grams per document, and add the counts up over some dozens of documents."""
+    for some in batched(examples, 128):
         for kind in {toxic for toxic, _ in some}:
             found = [np.unique_counts(_grams(text)) for toxic, text in some if toxic == kind]
             grams, votes = (np.concatenate(column) for column in zip(*found))
