@@ -32,6 +32,16 @@ def for_lookup(aggregate: DataFrame) -> DataFrame:
     return materialize(aggregate, "lookup")
 
 
+def bounded_sample(rows: DataFrame, size: int, lot: Column) -> DataFrame:
+    """Up to ``size`` rows with the smallest ``lot``, a 64-bit hash.
+
+    A plain top-n would send ``size`` rows from every partition to one task. Here all but a few
+    times ``size`` rows are first ruled out by their share of the hash range.
+    """
+    share = (2 * size + 100) / max(rows.count(), 1)
+    return rows.where(lot / 2.0**64 + 0.5 <= share).orderBy(lot).limit(size)
+
+
 def unused_name(rows: DataFrame, wanted: str) -> str:
     """A column name that ``rows`` does not have."""
     taken = {name.lower() for name in rows.columns}

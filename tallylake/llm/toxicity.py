@@ -2,7 +2,7 @@
 
 One Zstandard dictionary is trained on toxic text and one on ordinary text. Every window of a
 document is compressed with both; it is suspect if the toxic dictionary saves enough bytes. How
-many bytes are enough, and how dense suspect windows must be, is calibrated on the labels.
+many bytes are enough, and how much suspect windows must save in all, is calibrated on the labels.
 
 Zstandard's own trainer keeps what is frequent, which is the same function words for both kinds
 of text, and their noise drowns a rare insult. So each dictionary is trained by contrast: it gets
@@ -20,12 +20,12 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallylake.llm.documents import text_bytes
+from tallylake.llm.documents import bounded_sample, text_bytes
 from tallylake.llm.tasks import computed, streamed
 from tallylake.session import materialize
 
 GRAM_BYTES = 6
-WINDOW_BYTES = 128
+WINDOW_BYTES = 64
 # The savings, in bytes, among which calibration chooses the one that makes a window suspect.
 SAVINGS = (1, 2, 3, 5, 8)
 
@@ -37,11 +37,11 @@ _MIN_LIKELIHOOD_RATIO = 12
 # A document that repeats a gram more often is no stronger evidence for it.
 _MAX_VOTES = 4
 # Windows that every document is credited with, so that one hit does not condemn a short text.
-_PRIOR_WINDOWS = 4
+_PRIOR_WINDOWS = 8
 _CALIBRATION_BINS = 500
 # Zstandard sizes its hash tables by the length of the window and of the dictionary, and misses a
 # third of all matches if they are short. Both therefore begin with padding, which also keeps it
-# from storing a window uncompressed. It indexes every third byte of a dictionary, where grams must
+# from storing a window uncompressed. It indexes every third byte of a dictionary, where words must
 # start.
 _PRIMER = bytes(2048)
 _GAP = b"\xff" * 3
@@ -58,7 +58,7 @@ class Dictionaries:
     ordinary: bytes
 
     def densities(self) -> Column:
-        """For each of ``SAVINGS``, the root of the share of the text's windows that reach it."""
+        """For each of ``SAVINGS``, the root of the mean saving, counting windows that reach it."""
         return computed(self._measure, "array<double>", text_bytes())
 
     def _measure(self) -> Callable[[bytes], list[float]]:
@@ -72,7 +72,7 @@ class Dictionaries:
             )
             saved = [len(ordinary(window)) - len(toxic(window)) for window in windows]
             gains, total = [gain for gain in saved if gain > 0], len(saved) + _PRIOR_WINDOWS
-            return [(sum(gain >= least for gain in gains) / total) ** 0.5 for least in SAVINGS]
+            return [(sum(n for n in gains if n >= least) / total) ** 0.5 for least in SAVINGS]
 
         return measure
 
@@ -99,12 +99,8 @@ def fit_toxicity(
     holds at most ``max_grams`` strings. Calibration uses all labelled documents. Labels with a null
     are ignored, and an id with both labels is toxic. Without labels, no score reaches one half.
     """
-    known = (
-        labels.select("doc_id", "toxic")
-        .dropna()
-        .groupBy("doc_id")
-        .agg((F.max("toxic") == 1).alias("toxic"))
-    )
+    marks = labels.select("doc_id", "toxic").dropna()
+    known = materialize(marks.groupBy("doc_id").agg((F.max("toxic") == 1).alias("toxic")), "labels")
     texts = docs.select("doc_id", "text")
     dictionaries = _train(texts, known, sample_documents, max_grams)
     return _calibrate(texts, known, dictionaries)
@@ -126,7 +122,7 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 def _train(texts: DataFrame, known: DataFrame, sample_size: int, max_grams: int) -> Dictionaries:
     def sample(kind: Column) -> DataFrame:
-        return known.where(kind).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_size)
+        return bounded_sample(known.where(kind), sample_size, F.xxhash64("doc_id"))
 
     is_toxic = F.col("toxic")
     chosen = F.broadcast(sample(is_toxic).union(sample(~is_toxic)))
@@ -173,8 +169,26 @@ def _typical_grams(grams: DataFrame, own: str, other: str, share: float, limit:
         .limit(limit)
         .collect()
     )
+    return _content([row.gram.to_bytes(GRAM_BYTES, "little") for row in best])
+
+
+def _content(grams: list[bytes]) -> bytes:
+    """Join overlapping grams, best first, into words and stems, so that each is a single match.
+
+    Grams that span two words are left out: they would cut the match of the second one short.
+    """
+    unused, segments = dict.fromkeys(gram for gram in grams if b" " not in gram.strip()), []
+    while unused:
+        segment = overlap = next(iter(unused))
+        while overlap:
+            del unused[overlap]
+            head, tail = segment[: GRAM_BYTES - 1], segment[1 - GRAM_BYTES :]
+            overlap = next((gram for gram in unused if gram[:-1] == tail or gram[1:] == head), None)
+            if overlap:
+                segment = segment + overlap[-1:] if overlap[:-1] == tail else overlap[:1] + segment
+        segments.append(segment + _GAP[: 3 - len(segment) % 3])
     # The end of a dictionary is the cheapest part to refer to.
-    return _GAP.join(row.gram.to_bytes(GRAM_BYTES, "little") for row in reversed(best))
+    return b"".join(reversed(segments))
 
 
 def _calibrate(texts: DataFrame, known: DataFrame, dictionaries: Dictionaries) -> ToxicityModel:
