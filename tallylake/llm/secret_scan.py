@@ -18,7 +18,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallylake.llm.documents import matched, row_key
+from tallylake.llm.documents import bounded_sample, matched, row_key
 from tallylake.session import materialize
 
 CANDIDATE = "[A-Za-z0-9+/_-]{16,}={0,2}"
@@ -60,17 +60,12 @@ class SecretModel:
         return measured.withColumn("score", votes / len(self.trees)).drop("features")
 
 
-def corpus_dictionary(docs: DataFrame, size: int = 50_000, min_count: int = 3) -> Dictionary:
-    """A dictionary of the ``size`` most frequent words of all texts, in whatever language."""
+def corpus_dictionary(docs: DataFrame, min_share: float = 1e-6, min_count: int = 3) -> Dictionary:
+    """A dictionary of the words, in any language, that make up ``min_share`` of all words."""
     words = F.explode(F.regexp_extract_all(F.lower("text"), F.lit("[a-z]{3,}"), 0))
-    common = (
-        docs.select(words.alias("word"))
-        .groupBy("word")
-        .count()
-        .where(F.col("count") >= min_count)
-        .orderBy(F.desc("count"), "word")
-        .limit(size)
-    )
+    counts = materialize(docs.select(words.alias("word")).groupBy("word").count(), "words")
+    total = counts.agg(F.sum("count")).first()[0] or 0
+    common = counts.where(F.col("count") >= max(min_share * total, min_count))
     filled = (
         common.select(F.explode(_trigrams(F.col("word"))).alias("n"))
         .groupBy(F.shiftright("n", 6))
@@ -87,11 +82,11 @@ def find_candidates(docs: DataFrame, path_column: str = "source") -> DataFrame:
     up to the next one. Null texts have none, and exactly repeated rows are reported once.
     """
     gaps, found = F.split("text", CANDIDATE), F.regexp_extract_all("text", F.lit(CANDIDATE), 0)
-    parts = docs.select(
-        row_key().alias("key"),
-        F.col(path_column).cast("string").alias("path"),
-        F.posexplode(F.arrays_zip(gaps.alias("gap"), found.alias("run"))).alias("number", "part"),
+    texts = docs.select(
+        row_key().alias("key"), F.col(path_column).cast("string").alias("path"), "text"
     )
+    pairs = F.arrays_zip(gaps.alias("gap"), found.alias("run"))
+    parts = texts.select("key", "path", F.posexplode(pairs).alias("number", "part"))
     gap, run = F.col("part.gap"), F.col("part.run")
     narrow = parts.where(run.isNotNull() | (F.col("number") > 0)).select(
         "key",
@@ -128,13 +123,9 @@ def fit_secret_model(
     candidate or a label are ignored. Raises ``ValueError`` unless both labels occur.
     """
     columns = ["candidate", "before", "after", "path", "is_secret"]
-    sample = (
-        findings.select(columns)
-        .dropna(subset=["candidate", "is_secret"])
-        .orderBy(F.xxhash64(*columns))
-        .limit(sample_rows)
-    )
-    examples = materialize(sample, "findings").select(
+    labelled = findings.select(columns).dropna(subset=["candidate", "is_secret"])
+    sample = bounded_sample(materialize(labelled, "findings"), sample_rows, F.xxhash64(*columns))
+    examples = materialize(sample, "examples").select(
         array_to_vector(_features(dictionary)).alias("features"),
         F.col("is_secret").cast("double").alias("label"),
     )
