@@ -15,7 +15,7 @@ from tallylake.operators import components
 from tallylake.operators.dedupe import current, keep_first_copy
 from tallylake.operators.hierarchy import ancestor_chains
 from tallylake.operators.history import slowly_changing
-from tallylake.operators.schemas import SchemaConflict, fit_to_stored, with_distinct_names
+from tallylake.operators.schemas import SchemaConflict, fit_to_stored, widened, with_distinct_names
 from tallylake.operators.sequences import (
     NEXT,
     OVERALL,
@@ -188,7 +188,12 @@ def test_new_types_are_fitted_to_stored_ones(spark, new, stored, fitted):
 
 def test_a_type_that_the_stored_one_cannot_hold_is_a_conflict(spark):
     with pytest.raises(SchemaConflict, match="a is stored as bigint"):
-        fit_to_stored(StructType.fromDDL("a double"), StructType.fromDDL("a bigint"))
+        fit_to_stored(StructType.fromDDL("a boolean"), StructType.fromDDL("a bigint"))
+
+
+def test_a_fraction_widens_a_stored_long(spark):
+    new, stored = map(StructType.fromDDL, ("a double", "a bigint, b bigint"))
+    assert widened(stored, fit_to_stored(new, stored)) == StructType.fromDDL("a double, b bigint")
 
 
 def test_names_that_differ_only_in_case_are_kept_apart(spark):
