@@ -31,6 +31,8 @@ from tallylake.session import materialize
 
 _PIECES_PER_CORE = 4
 _WINDOWS_PER_STEP = 1 << 18
+# Contexts overlap each other, which this codec sees and Parquet's default does not.
+_DENSE = "zstd"
 _SPANS = "array<struct<start: long, end: long>>"
 
 
@@ -119,7 +121,9 @@ def remove_repeated_spans(
         {"digest": digest_of(F.col("text")), "row": F.xxhash64("doc_id", "text")}
     )
     distinct_texts = materialize(_distinct_texts(texts, sampling), "anchors")
-    occurrences = materialize(_occurrences(texts, distinct_texts, sampling), "occurrences")
+    occurrences = materialize(
+        _occurrences(texts, distinct_texts, sampling), "occurrences", compression=_DENSE
+    )
     contexts = materialize(
         occurrences.groupBy("context_digest")
         .agg(
@@ -129,6 +133,7 @@ def remove_repeated_spans(
         )
         .withColumn("number", F.monotonically_increasing_id()),
         "contexts",
+        compression=_DENSE,
     )
     in_contexts = _spans_in_contexts(contexts, sampling, contexts_per_task)
     partial = (
