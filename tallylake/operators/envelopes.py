@@ -11,7 +11,7 @@ record instead, with the same results.
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import reduce
+from functools import cache, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -191,14 +191,16 @@ def unwrap_irregular(replies: DataFrame) -> DataFrame:
 
 def _opened(replies: DataFrame, *, plain_numbers: bool = False) -> DataFrame:
     """Parse each body. Of one that is too large, the ``Data`` list goes to a column of its own."""
-    body = with_plain_numbers(F.col("body")) if plain_numbers else F.col("body")
+    body = F.col("body")
+    if plain_numbers:
+        replies = replies.withColumn("body", _plain_body())
     layout = f"struct<{SUCCESS}: variant, {MESSAGES}: variant, {DATA}: array<variant>>"
     no_envelope = F.from_json(F.lit("{}"), layout)
     streamed = F.when(_is_oversize(), F.coalesce(read_long_json(body, layout), no_envelope))
     whole = F.col(_STREAMED)
     envelope = F.to_variant_object(F.array(whole.dropFields(DATA)))
     return (
-        with_parsed_json(replies, F.col("body"), _PARSED, plain_numbers=plain_numbers)
+        with_parsed_json(replies, body, _PARSED)
         .withColumn(_STREAMED, F.explode(F.array(streamed)))
         .withColumns(
             {
@@ -209,6 +211,13 @@ def _opened(replies: DataFrame, *, plain_numbers: bool = False) -> DataFrame:
     )
 
 
+# Expressions that are the same for every table are built once, since that takes many calls.
+@cache
+def _plain_body() -> Column:
+    return F.explode(F.array(with_plain_numbers(F.col("body"))))
+
+
+@cache
 def _is_oversize() -> Column:
     """Whether a body is JSON although it could not be parsed as a whole."""
     body = F.col("body")
@@ -221,6 +230,7 @@ def _records(data_type: str) -> Column:
     return F.coalesce(streamed, Json.parsed(_PARSED)[DATA].objects(data_type))
 
 
+@cache
 def _streamed_list() -> Column:
     """The first non-empty list, in the order of :func:`unwrap_irregular`, of an oversize body."""
     lists = []
@@ -245,6 +255,7 @@ def _choice(name: str, value: Column) -> Column:
     return F.struct(F.lit(name).alias("name"), value.alias("value"))
 
 
+@cache
 def _error() -> Column:
     envelope, status = Json.parsed(_PARSED), F.col("http_status")
     return (
@@ -258,6 +269,7 @@ def _error() -> Column:
     )
 
 
+@cache
 def _first_message() -> Column:
     first = Json.parsed(_PARSED)[MESSAGES][0]
     return F.when(first.source.startswith('"'), short_message(first.cast("string")))
