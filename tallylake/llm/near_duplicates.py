@@ -173,7 +173,9 @@ class _Verifier:
     def links(self, members: DataFrame, texts: DataFrame) -> DataFrame:
         fits = F.col("group_size") <= self.block_shingles
         large = members.where(~fits)
-        texts = materialize(texts.join(members, "node", "left_semi"), "candidate-texts")
+        # Candidates grow with the corpus, so they are joined the same way at every size.
+        candidates = members.select("node").distinct().hint("merge")
+        texts = materialize(texts.join(candidates, "node", "left_semi"), "candidate-texts")
         links = self._compared(members.where(fits).withColumn("tile", F.lit(0)), texts)
         if not large.isEmpty():
             links = links.union(self._links_in_large_groups(large, texts))
