@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallylake.llm.decontamination import drop_contaminated
-from tallylake.llm.line_templates import drop_recurring_lines
+from tallylake.llm.line_templates import TemplateTree, drop_recurring_lines
 from tallylake.llm.near_duplicates import Similarity, drop_near_duplicates
 from tallylake.llm.queries import toxicity_model, training_pieces
 from tallylake.llm.toxicity import drop_toxic
@@ -19,6 +19,8 @@ from tallylake.session import materialize
 from tallylake.sources.folders import Export, on_every_core
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
+# Well below the threshold of near duplicates, since it is only estimated.
+VERSION_SIMILARITY = 2 / 3
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -28,8 +30,13 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop recurring lines and update ``n_chars``. A document that had nothing else goes."""
-    cleaned = drop_recurring_lines(_documents(docs))
+    """Drop recurring lines and update ``n_chars``. A document that had nothing else goes.
+
+    Lines that only the versions of one document share stay, for the next stage to keep one whole.
+    Null and blank texts stay as they are.
+    """
+    tree = TemplateTree(version_similarity=VERSION_SIMILARITY)
+    cleaned = drop_recurring_lines(_documents(docs), tree)
     is_changed = F.col("n_dropped") > 0
     n_chars = F.when(is_changed, F.length("text")).otherwise(F.col("n_chars"))
     staying = cleaned.where(~is_changed | F.col("text").rlike(r"\S"))

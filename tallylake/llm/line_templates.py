@@ -7,6 +7,9 @@ template recurs in enough documents is dropped.
 
 Drain merges lines one at a time, so its templates depend on their order. Counting values per field
 does not, which lets a leaf of any size be divided among tasks with the same result.
+
+The paragraphs of an article that was mirrored with small edits recur as well. Where near duplicates
+are removed later, its versions can be counted as one document, so that one of them survives whole.
 """
 
 from __future__ import annotations
@@ -16,12 +19,14 @@ from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
 import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallylake.llm.documents import digest_of, for_lookup, matched, text_bytes, unused_name
-from tallylake.llm.tasks import per_group, streamed
+from tallylake.llm.near_duplicates import Similarity, fast_sketch
+from tallylake.llm.tasks import computed, per_group, streamed
 from tallylake.session import materialize
 
 WILDCARD = "<*>"
@@ -31,6 +36,9 @@ _VARIABLE = re.compile(rb"[0-9@]|://")
 _HINTS = b"0123456789@/"
 _ROW_OVERHEAD = 100
 _LINES = "leaf long, high long, low long, line int, pattern binary"
+# Texts are compared by their pairs of words, which small edits change less than longer shingles.
+_WORD_PAIRS = Similarity(shingle_words=2)
+_SKETCH_LONGS = 4
 
 
 @dataclass(frozen=True)
@@ -40,15 +48,21 @@ class TemplateTree:
     The tree has a level for the token count and one for each of the ``leading_tokens``. At least
     ``similarity`` of a line's tokens must be common in its leaf. A template recurs if it is in
     ``min_documents`` different texts, so that copies of one document do not erase each other.
+
+    With a ``version_similarity``, edited copies do not either: of the texts that have a template,
+    those that share about that part of their word pairs with the most typical one count as one.
     """
 
     leading_tokens: int = 2
     similarity: float = 0.7
     min_documents: int = 5
+    version_similarity: float | None = None
 
     def __post_init__(self) -> None:
         if self.leading_tokens < 0 or not 0 < self.similarity <= 1 or self.min_documents < 2:
             raise ValueError("Expected a similarity in (0, 1] and at least 2 documents")
+        if self.version_similarity is not None and not 0 < self.version_similarity <= 1:
+            raise ValueError("The similarity of versions must be in (0, 1]")
 
     def parse(self, text: bytes) -> Iterator[tuple[int, int, bytes]]:
         """The leaf, number and masked tokens of each line that is not blank."""
@@ -112,12 +126,13 @@ def recurring_lines(
         counted = counted.unionByName(_counted_across_tasks(crowded))
 
     templated = materialize(tree.templates(counted), "templates")
-    recurring = for_lookup(
-        templated.groupBy("template")
-        .agg(F.count_distinct("high", "low").alias("documents"))
-        .where(F.col("documents") >= tree.min_documents)
-    )
     key = F.struct("high", "low").alias("key")
+    holdings = templated.select("template", key).distinct()
+    if tree.version_similarity is None:
+        holders = holdings.groupBy("template").agg(F.count("*").alias("documents"))
+    else:
+        holders = _unrelated_holders(holdings, texts, tree.version_similarity)
+    recurring = for_lookup(holders.where(F.col("documents") >= tree.min_documents))
     return templated.join(recurring, "template").select(key, "line", "template", "documents")
 
 
@@ -147,6 +162,36 @@ def drop_recurring_lines(
     return joined.withColumn(split, F.split("text", "\n")).withColumns(changes).drop(result, split)
 
 
+def _unrelated_holders(holdings: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """The ``documents`` of each template, counting the versions of its most typical text as one.
+
+    That is the text with the most templates, which among versions is the least edited. Each text
+    is compared with it alone, so the work is linear however many versions there are.
+    """
+    sketch = computed(lambda: _bit_sketch, "array<long>", F.col("text"))
+    sketches = for_lookup(texts.select("key", sketch.alias("sketch")).dropDuplicates(["key"]))
+    holdings = materialize(holdings, "holdings")
+    profiles = holdings.groupBy("key").agg(F.count("*").alias("templates")).join(sketches, "key")
+    held = materialize(holdings.join(for_lookup(profiles), "key"), "profiled-holdings")
+    typical = held.groupBy("template").agg(
+        F.max(F.struct("templates", "key", "sketch"))["sketch"].alias("typical")
+    )
+    own, other = F.col("sketch"), F.col("typical")
+    differing = sum(F.bit_count(own[n].bitwiseXOR(other[n])) for n in range(_SKETCH_LONGS))
+    # Half of the bins in which two sketches differ have the same bit by chance.
+    is_unrelated = differing > (1 - similarity) * 64 * _SKETCH_LONGS / 2
+    compared = held.join(for_lookup(typical), "template")
+    return compared.groupBy("template").agg((F.count_if(is_unrelated) + 1).alias("documents"))
+
+
+def _bit_sketch(text: bytes) -> np.ndarray | None:
+    """The lowest bit of every bin of a text's similarity sketch; null without words."""
+    pairs = _WORD_PAIRS.hashed_set(text)
+    if not len(pairs):
+        return None
+    return np.packbits(fast_sketch(pairs, 64 * _SKETCH_LONGS) % 2 == 1).view(np.int64)
+
+
 def _tokens() -> Column:
     return F.split(F.col("pattern").cast("string"), " ")
 

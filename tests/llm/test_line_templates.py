@@ -4,12 +4,13 @@ from collections import defaultdict
 
 import pytest
 
-from tallylake.llm.line_templates import drop_recurring_lines, recurring_lines
+from tallylake.llm.line_templates import TemplateTree, drop_recurring_lines, recurring_lines
 from tallylake.llm.queries import boilerplate_line_removal
-from tests.llm.corpus import documents, in_order, odd_rows, prose
+from tests.llm.corpus import documents, edited, in_order, odd_rows, prose
 from tests.support.rows import tuples, values
 
 NAMES = "ana bo cy di ed flo gus hal".split()
+SPARING_VERSIONS = TemplateTree(version_similarity=2 / 3)
 
 
 def page(n: int) -> list[str]:
@@ -51,8 +52,28 @@ def test_a_line_repeated_within_one_text_stays(spark):
     assert tuples(drop_recurring_lines(docs), "n_lines", "n_dropped") == [(0, 0), (51, 0)]
 
 
-def test_an_empty_table_gives_no_rows(spark):
-    assert tuples(drop_recurring_lines(documents(spark, []))) == []
+@pytest.mark.parametrize("count", [6, 1500])
+def test_versions_of_an_article_keep_their_paragraphs_but_not_their_banner(spark, count):
+    article = " \n".join(prose(seed, 40) for seed in range(50, 56))
+    versions = [(100 + n, edited(article, n, 3)) for n in range(count)]
+    others = [(n, prose(n, 30)) for n in range(4)]
+    bannered = [(n, f"Accept all cookies\n{text}") for n, text in versions + others]
+    docs = documents(spark, bannered + odd_rows())
+    cleaned = drop_recurring_lines(docs, SPARING_VERSIONS)
+    assert tuples(cleaned, "doc_id", "text") == in_order(versions + others + odd_rows())
+    assert max(values(drop_recurring_lines(docs), "n_dropped")) > 1
+
+
+def test_pages_that_are_half_boilerplate_are_no_versions_of_each_other(spark):
+    frame = "\n".join(prose(seed, 10) for seed in range(50, 60))
+    docs = documents(spark, [(n, f"{frame}\n{prose(n, 100)}") for n in range(5)])
+    cleaned = drop_recurring_lines(docs, SPARING_VERSIONS)
+    assert tuples(cleaned, "doc_id", "text") == [(n, prose(n, 100)) for n in range(5)]
+
+
+@pytest.mark.parametrize("tree", [TemplateTree(), SPARING_VERSIONS])
+def test_an_empty_table_gives_no_rows(spark, tree):
+    assert tuples(drop_recurring_lines(documents(spark, []), tree)) == []
 
 
 def test_the_export_loses_every_recurring_line_and_hardly_any_other(spark, export_folder):

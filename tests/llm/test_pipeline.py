@@ -7,7 +7,7 @@ import corpus_pipeline
 from tallylake.session import materialize, small_table
 from tests.llm.corpus import documents, edited, odd_rows, prose
 from tests.llm.test_toxicity import insulting
-from tests.support.rows import values
+from tests.support.rows import tuples, values
 
 BANNER = "Subscribe to our newsletter"
 
@@ -55,6 +55,17 @@ def test_each_stage_removes_what_it_should_and_nothing_else(spark, tmp_path):
     }
 
 
+def test_one_version_of_a_much_mirrored_article_survives_whole(spark, tmp_path):
+    article = " \n".join(prose(seed, 50) for seed in range(600, 606))
+    mirrors = [(300 + n, edited(article, n, min(n, 2)), "mirror") for n in range(40)]
+    others = [(n, prose(n, 120), "news") for n in range(30, 40)]
+    rows = [(n, f"{BANNER}\n{text}", source) for n, text, source in mirrors + others]
+    docs = export(spark, tmp_path, rows)
+    for stage in (corpus_pipeline.remove_boilerplate, corpus_pipeline.remove_near_duplicates):
+        docs = materialize(stage(spark, docs, str(tmp_path)), stage.__name__)
+    assert tuples(docs, "doc_id", "text", "source") == [*others, (300, article, "mirror")]
+
+
 @pytest.mark.parametrize("rows", [[], [(None, None, None)]])
 def test_the_whole_pipeline_runs_on_next_to_nothing(spark, tmp_path, rows):
     export(spark, tmp_path, rows)
