@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import os
 import tomllib
+from collections import Counter
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass, replace
 from functools import cached_property
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallylake.jobs.ingestion.database_load import DatabaseLoader, Recordset
 from tallylake.jobs.ingestion.sources import LakeTables
 from tallylake.jobs.silver.entities import STANDARD_ENTITIES, Entity
-from tallylake.plans.endpoints import FALLBACK_COMPANIES, INCREMENTAL_ENDPOINTS
+from tallylake.plans.endpoints import FALLBACK_COMPANIES, FULL_ENDPOINTS, INCREMENTAL_ENDPOINTS
 from tallylake.plans.requests import company_codes
 from tallylake.plans.slicing import Slicer, Slicing, by_iso_week
 from tallylake.session import build_session, small_table
@@ -29,7 +30,7 @@ from tallylake.sources.folders import Export
 from tallylake.sources.http_client import Account, Route
 from tallylake.sources.live_api import LiveApi
 from tallylake.storage.archive import PayloadArchive
-from tallylake.storage.lakehouse import Lakehouse
+from tallylake.storage.lakehouse import LEDGER_ENTITY, Lakehouse
 
 LOAD_KINDS = ("full", "incremental", "weekly", "typed")
 
@@ -62,8 +63,14 @@ class Project:
     @cached_property
     def lake(self) -> Lakehouse:
         section = self._section("lakehouse", "root")
-        options = _given(section, "namespace", "format")
-        return Lakehouse(self.spark, section["root"], **options)
+        options = _given(section, "namespace", "format", "targets")
+        lake = Lakehouse(self.spark, section["root"], **options)
+        own = self._section("api").get("endpoints", {})
+        names = {LEDGER_ENTITY, *FULL_ENDPOINTS, *INCREMENTAL_ENDPOINTS, *own, *lake.targets}
+        uses = Counter(map(lake.target, names))
+        if shared := sorted(target for target, count in uses.items() if count > 1):
+            raise ConfigError(f"The target {', '.join(shared)} is already taken")
+        return lake
 
     @property
     def archive(self) -> PayloadArchive:

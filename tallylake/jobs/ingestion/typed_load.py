@@ -61,13 +61,14 @@ def load_typed(lake: Lakehouse, api: Api, run: Run, definitions: DataFrame) -> D
     calls = made.withColumn("problem", F.coalesce("problem", unwritten))
 
     log = lake.table("forge", CALL_LOG_ENTITY)
-    log.append(_log_rows(calls.join(records.groupBy(REQUEST).count(), REQUEST, "left"), run))
+    log.append(_log_rows(calls.join(records.groupBy(REQUEST).count(), REQUEST, "left"), lake, run))
     return log.read().where(F.col("run_id") == run.id)
 
 
 def typed_folder(lake: Lakehouse, endpoint: str) -> str:
     """Where an endpoint's typed records lie. Read it with ``mergeSchema``."""
-    return f"{lake.location('bronze')}/typed/{table_name('bronze', quote(endpoint, safe=''))}"
+    name = table_name("bronze", quote(lake.target(endpoint), safe=""))
+    return f"{lake.location('bronze')}/typed/{name}"
 
 
 def _call_in_turns(
@@ -166,13 +167,14 @@ def _append(
     return None
 
 
-def _log_rows(calls: DataFrame, run: Run) -> DataFrame:
+def _log_rows(calls: DataFrame, lake: Lakehouse, run: Run) -> DataFrame:
+    target = F.coalesce(_looked_up(lake.targets, F.col("endpoint")), "endpoint")
     has_succeeded = F.col("problem").isNull()
     return calls.select(
         F.uuid().alias("execution_id"),
         F.lit(run.id).alias("run_id"),
         *REQUEST,
-        F.concat(F.lit(TABLE_PREFIXES["bronze"]), "endpoint").alias("table_name"),
+        F.concat(F.lit(TABLE_PREFIXES["bronze"]), target).alias("table_name"),
         F.when(has_succeeded, "SUCCESS").otherwise("ERROR").alias("status"),
         F.coalesce(F.when(has_succeeded, F.col("count")), F.lit(0)).alias("row_count"),
         or_blank(short_message("problem")).alias("error_message"),

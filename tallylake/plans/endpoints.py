@@ -1,4 +1,4 @@
-"""The endpoints of the ERP's API. Each loads into the Bronze table of its name."""
+"""The endpoints of the ERP's API. By default, each loads into the Bronze table of its name."""
 
 from __future__ import annotations
 

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import SparkSession
 
@@ -35,12 +35,14 @@ class Lakehouse:
     """One database and one folder under ``root`` per layer.
 
     ``namespace`` prefixes the database names, so that several lakehouses can share a catalog.
+    ``targets`` maps an endpoint to the entity that its Bronze table is named after, if not itself.
     """
 
     spark: SparkSession
     root: str
     namespace: str = ""
     format: str = "parquet"
+    targets: Mapping[str, str] = field(default_factory=dict, hash=False)
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Lakehouse:
@@ -63,7 +65,12 @@ class Lakehouse:
         """A folder beside the layers for what is no table: payloads, inboxes, stream progress."""
         return f"{self.root.rstrip('/')}/files/{area}"
 
+    def target(self, endpoint: str) -> str:
+        return self.targets.get(endpoint, endpoint)
+
     def table(self, layer: str, entity: str) -> Table:
+        if _known_layer(layer) == "bronze":
+            entity = self.target(entity)
         if not re.fullmatch(r"[a-z0-9_]+", entity):
             raise ValueError(f"Entity {entity!r} must consist of a-z, 0-9 and underscores")
         name = table_name(layer, entity)

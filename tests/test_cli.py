@@ -95,6 +95,19 @@ def test_a_day_in_the_life_of_a_project(spark, project_file, export_folder, tmp_
     assert tuples(broken, "table_name", "test", "subject") == []
 
 
+def test_an_endpoint_can_have_a_table_of_another_name(project_file, capsys):
+    path = Path(project_file)
+    path.write_text(path.read_text("utf-8").replace("# targets", "targets"), "utf-8")
+    main(["--config", project_file, "load-full", "--endpoint", "clientes"])
+    main(["--config", project_file, "load-typed"])
+    assert "brz_t_fin_journal" in capsys.readouterr().out
+    project = Project.from_file(project_file)
+    catalog, bronze = project.spark.catalog, project.lake.database("bronze")
+    assert not catalog.tableExists(f"{bronze}.brz_t_fin_clientes")
+    stored = project.spark.table(f"{bronze}.brz_t_fin_customers")
+    assert project.tables["bronze_customers"].count() == stored.count() > 0
+
+
 def test_the_example_describes_a_live_api_and_a_jdbc_database(spark, monkeypatch):
     project = Project(spark, tomllib.loads(EXAMPLE.replace("# headers_env", "headers_env")))
     assert project.slicers("full") == FULL_ENDPOINTS
@@ -114,6 +127,8 @@ def test_the_example_describes_a_live_api_and_a_jdbc_database(spark, monkeypatch
 def test_mistakes_in_a_project_are_named(spark):
     with pytest.raises(ConfigError, match=r"\[lakehouse\] lacks root"):
         Project(spark, {}).tables
+    with pytest.raises(ConfigError, match="target faturas is already taken"):
+        Project(spark, {"lakehouse": {"root": "lake", "targets": {"pedidos": "faturas"}}}).lake
     with pytest.raises(ConfigError, match="clientes cannot be loaded as 'weekly'"):
         Project(spark, {"api": {"endpoints": {"clientes": {"load": "weekly"}}}}).slicers("full")
 
