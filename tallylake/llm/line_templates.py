@@ -166,7 +166,8 @@ def _unrelated_holders(holdings: DataFrame, texts: DataFrame, similarity: float)
     """The ``documents`` of each template, counting the versions of its most typical text as one.
 
     That is the text with the most templates, which among versions is the least edited. Each text
-    is compared with it alone, so the work is linear however many versions there are.
+    is compared with it alone, so the work is linear however many versions there are. A template
+    that only versions have is left out.
     """
     sketch = computed(lambda: _bit_sketch, "array<long>", F.col("text"))
     sketches = for_lookup(texts.select("key", sketch.alias("sketch")).dropDuplicates(["key"]))
@@ -180,8 +181,10 @@ def _unrelated_holders(holdings: DataFrame, texts: DataFrame, similarity: float)
     differing = sum(F.bit_count(own[n].bitwiseXOR(other[n])) for n in range(_SKETCH_LONGS))
     # Half of the bins in which two sketches differ have the same bit by chance.
     is_unrelated = differing > (1 - similarity) * 64 * _SKETCH_LONGS / 2
-    compared = held.join(for_lookup(typical), "template")
-    return compared.groupBy("template").agg((F.count_if(is_unrelated) + 1).alias("documents"))
+    unrelated = held.join(for_lookup(typical), "template").where(is_unrelated).select("template")
+    # Spark does not split a hot template's join if the same stage goes on to group by it.
+    unrelated = materialize(unrelated, "unrelated-holders")
+    return unrelated.groupBy("template").agg((F.count("*") + 1).alias("documents"))
 
 
 def _bit_sketch(text: bytes) -> np.ndarray | None:
