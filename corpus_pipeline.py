@@ -19,7 +19,8 @@ from tallylake.session import materialize
 from tallylake.sources.folders import Export, on_every_core
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
-# Well below the threshold of near duplicates, since it is only estimated.
+NEAR_DUPLICATES = Similarity(shingle_words=5, threshold=0.8)
+# An estimate that only orders the work: lines of texts that are less alike than this go first.
 VERSION_SIMILARITY = 2 / 3
 
 
@@ -32,10 +33,10 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop recurring lines and update ``n_chars``. A document that had nothing else goes.
 
-    Lines that only the versions of one document share stay, for the next stage to keep one whole.
-    Null and blank texts stay as they are.
+    Documents that the next stage merges count as one, so their own lines stay and it keeps one
+    version whole. Null and blank texts stay as they are.
     """
-    tree = TemplateTree(version_similarity=VERSION_SIMILARITY)
+    tree = TemplateTree(version_similarity=VERSION_SIMILARITY, merged_at=NEAR_DUPLICATES)
     cleaned = drop_recurring_lines(_documents(docs), tree)
     is_changed = F.col("n_dropped") > 0
     n_chars = F.when(is_changed, F.length("text")).otherwise(F.col("n_chars"))
@@ -45,7 +46,7 @@ def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each class, once. Rows without an id or words all stay."""
-    return drop_near_duplicates(_documents(docs), Similarity(shingle_words=5, threshold=0.8))
+    return drop_near_duplicates(_documents(docs), NEAR_DUPLICATES)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

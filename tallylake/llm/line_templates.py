@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallylake.llm.documents import digest_of, for_lookup, matched, text_bytes, unused_name
-from tallylake.llm.near_duplicates import Similarity, fast_sketch
+from tallylake.llm.near_duplicates import Similarity, fast_sketch, near_duplicate_classes
 from tallylake.llm.tasks import computed, per_group, streamed
 from tallylake.session import materialize
 
@@ -51,12 +51,17 @@ class TemplateTree:
 
     With a ``version_similarity``, edited copies do not either: of the texts that have a template,
     those that share about that part of their word pairs with the most typical one count as one.
+
+    ``merged_at`` is the similarity at which near duplicates are removed afterwards. With it, texts
+    count as one if they are in one class, told by their ``doc_id``, so that no template is left in
+    ``min_documents`` of the survivors. ``version_similarity`` then only picks what goes first.
     """
 
     leading_tokens: int = 2
     similarity: float = 0.7
     min_documents: int = 5
     version_similarity: float | None = None
+    merged_at: Similarity | None = None
 
     def __post_init__(self) -> None:
         if self.leading_tokens < 0 or not 0 < self.similarity <= 1 or self.min_documents < 2:
@@ -133,7 +138,10 @@ def recurring_lines(
     else:
         holders = _unrelated_holders(holdings, texts, tree.version_similarity)
     recurring = for_lookup(holders.where(F.col("documents") >= tree.min_documents))
-    return templated.join(recurring, "template").select(key, "line", "template", "documents")
+    lines = templated.select(key, "line", "template")
+    if tree.merged_at is not None:
+        recurring = _unmerged_templates(docs, lines, recurring, tree)
+    return lines.join(recurring, "template").select("key", "line", "template", "documents")
 
 
 def drop_recurring_lines(
@@ -142,10 +150,13 @@ def drop_recurring_lines(
     """Remove recurring lines from every row's ``text``, and add ``n_lines`` and ``n_dropped``.
 
     Lines end at line feeds, and those that stay are unchanged; blank ones always stay. A null text
-    stays null and has no lines. Repeated rows get the same result, and ids play no part. Other
-    columns are kept, but any of those two names are replaced.
+    stays null and has no lines. Repeated rows get the same result, and ids play a part only
+    with ``merged_at``. Other columns are kept, but any of those two names are replaced.
     """
-    dropped = recurring_lines(docs, tree, leaf_bytes=leaf_bytes)
+    return _without_lines(docs, recurring_lines(docs, tree, leaf_bytes=leaf_bytes))
+
+
+def _without_lines(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     per_text = materialize(
         dropped.groupBy("key").agg(F.collect_set("line").alias("lines")), "drops"
     )
@@ -162,6 +173,58 @@ def drop_recurring_lines(
     return joined.withColumn(split, F.split("text", "\n")).withColumns(changes).drop(result, split)
 
 
+def _unmerged_templates(
+    docs: DataFrame, lines: DataFrame, first: DataFrame, tree: TemplateTree
+) -> DataFrame:
+    """The templates that near-duplicate removal would leave in too many ``documents``.
+
+    Dropping lines changes the classes, so the texts that still have a spared template are grouped
+    again, as they then read, until nothing more goes. The templates in ``first`` go before the
+    others, so that banners cannot hide the versions of an article.
+    """
+    is_recurring = F.col("documents") >= tree.min_documents
+    holdings = lines.select("template", "key").distinct()
+    counts = holdings.groupBy("template").agg(F.count("*").alias("documents"))
+    frequent = for_lookup(counts.where(is_recurring))
+    spared = materialize(holdings.join(frequent, "template", "left_semi"), "spared")
+    texts = docs.select(
+        F.col("doc_id").cast("long").alias("doc_id"), digest_of(text_bytes()).alias("key"), "text"
+    )
+    gone = frequent.limit(0)
+    while not spared.isEmpty():
+        texts = materialize(texts.join(spared, "key", "left_semi"), "holders")
+        cleaned = texts
+        if first is None:
+            dropped = lines.join(gone, "template", "left_semi").join(spared, "key", "left_semi")
+            cleaned = materialize(_without_lines(texts, dropped), "cleaned-holders")
+        going = for_lookup(_unmerged_holders(spared, cleaned, tree.merged_at).where(is_recurring))
+        if going.isEmpty():
+            break
+        if first is not None:
+            going, first = for_lookup(going.join(first, "template", "left_semi")), None
+        gone = gone.unionByName(going)
+        spared = materialize(spared.join(going, "template", "left_anti"), "spared")
+    return for_lookup(gone)
+
+
+def _unmerged_holders(holdings: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The ``documents`` of each template, counting a class of near duplicates as one.
+
+    Texts that have no id, or share the id that is kept, all survive and are each counted.
+    """
+    classes = near_duplicate_classes(texts, similarity).select("doc_id", "component_id").distinct()
+    is_kept = F.col("doc_id").eqNullSafe(F.col("component_id"))
+    members = (
+        texts.join(for_lookup(classes), "doc_id", "left")
+        .select("key", "component_id", is_kept.cast("long").alias("kept"))
+        .distinct()
+    )
+    held = materialize(holdings.join(for_lookup(members), "key"), "classed-holdings")
+    survivors = F.greatest(F.sum("kept"), F.lit(1)).alias("survivors")
+    per_class = held.groupBy("template", "component_id").agg(survivors)
+    return per_class.groupBy("template").agg(F.sum("survivors").alias("documents"))
+
+
 def _unrelated_holders(holdings: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     """The ``documents`` of each template, counting the versions of its most typical text as one.
 

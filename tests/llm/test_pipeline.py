@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -66,6 +68,24 @@ def test_one_version_of_a_much_mirrored_article_survives_whole(spark, tmp_path):
     assert tuples(docs, "doc_id", "text", "source") == [*others, (300, article, "mirror")]
 
 
+def test_no_line_is_left_in_five_documents_after_both_dedup_stages(spark, tmp_path):
+    # Made-up texts that are alike by their word pairs, but no near duplicates.
+    shared, body = prose(700, 52), prose(701, 150)
+    loose = [(n, f"{shared}\n{edited(body, n, 8)} {prose(n, n + 1)}") for n in range(8)]
+    # These are near duplicates only until their frame, which other pages have too, is gone.
+    frame, quote = prose(702, 400), prose(703, 20)
+    framed = [(n, f"{frame}\n{quote}\n{prose(n, 15)}") for n in range(10, 16)]
+    pages = [(n, f"{frame}\n{prose(n, 400)}") for n in range(20, 26)]
+    nameless = [(None, f"{prose(704, 200)}\n{prose(n, 2)}") for n in range(30, 36)]
+    rows = loose + framed + pages + nameless
+    docs = export(spark, tmp_path, rows)
+    for stage in (corpus_pipeline.remove_boilerplate, corpus_pipeline.remove_near_duplicates):
+        docs = materialize(stage(spark, docs, str(tmp_path)), stage.__name__)
+    texts = values(docs, "text")
+    assert max(Counter(line for text in texts for line in set(text.split("\n"))).values()) < 5
+    assert len(texts) == len(rows)
+
+
 @pytest.mark.parametrize("rows", [[], [(None, None, None)]])
 def test_the_whole_pipeline_runs_on_next_to_nothing(spark, tmp_path, rows):
     export(spark, tmp_path, rows)
