@@ -24,13 +24,17 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallylake.llm.documents import text_bytes
+from tallylake.llm.documents import for_lookup, text_bytes
 from tallylake.llm.tasks import streamed, vectorized
 from tallylake.llm.tokenizing import batch_encoder
 from tallylake.session import materialize
 
-# A smaller share of a sequence is rounded up to this, so that documents are not cut to shreds.
-MIN_SHARE = 1 / 256
+# A queue with a smaller share saves up for this part of a sequence, so as not to shred documents.
+MIN_TURN = 1 / 256
+# Stands in for no share at all: such a queue waits until the others have run dry.
+_LAST_SHARE = 1e-15
+# Keeps rounding errors from withholding a token that has been earned.
+_SLACK = 0.01
 _STRETCHES_PER_PARTITION = 16
 _PIECES = (
     "doc_id long, source string, start long, length long, doc_tokens long, "
@@ -47,6 +51,7 @@ class RoundRobin:
     def __init__(self, sizes: Sequence[int], shares: Sequence[float], length: int) -> None:
         self.sizes, self.shares = np.array(sizes, float), np.array(shares, float)
         self.length = length
+        self.steps = np.where(self.shares < MIN_TURN, math.ceil(MIN_TURN * length), 1)
         # By the time t, a queue has earned t times its share. The stream grows linearly with t
         # between the times at which queues run dry.
         self.times = np.unique([0, *(self.sizes / self.shares)])
@@ -55,13 +60,23 @@ class RoundRobin:
     def sent(self, rounds: np.ndarray) -> np.ndarray:
         """For each round and queue, the tokens sent before: all earnings but the deficit."""
         time = np.interp(rounds * self.length, self.streamed, self.times, right=np.inf)
-        return np.minimum(time[:, None] * self.shares + 0.01, self.sizes).astype(np.int64)
+        earned = np.minimum(time[:, None] * self.shares + _SLACK, self.sizes).astype(np.int64)
+        return np.where(earned < self.sizes, earned - earned % self.steps, earned)
 
     def turns(self, queue: int, first: int, count: int) -> Iterator[tuple[int, int, int]]:
         """The turns that send some of a queue's tokens: first index, count, place in the stream."""
-        times = (first / self.shares[queue], (first + count) / self.shares[queue])
-        early, late = np.interp(times, self.times, self.streamed) // self.length
-        sent = self.sent(np.arange(max(early - 1, 0), late + 3))
+        share, step = self.shares[queue], self.steps[queue]
+        if share < MIN_TURN:
+            # Most rounds pass such a queue by, so only those around its turns are looked at.
+            marks = np.arange(first // step + 1, (first + count - 1) // step + 2) * step
+            times = (np.minimum(marks, self.sizes[queue]) - _SLACK) / share
+            due = np.interp(times, self.times, self.streamed) // self.length
+            rounds = np.unique(np.maximum(due[:, None] + np.arange(-1, 3), 0))
+        else:
+            times = (first / share, (first + count) / share)
+            early, late = np.interp(times, self.times, self.streamed) // self.length
+            rounds = np.arange(max(early - 1, 0), late + 3)
+        sent = self.sent(rounds)
         places = sent[1:, :queue].sum(axis=1) + sent[:-1, queue:].sum(axis=1)
         own = sent[:, queue].tolist()
         for place, before, after in zip(places.tolist(), own, own[1:]):
@@ -95,7 +110,8 @@ def pack_documents(
 
     ``shares`` gives sources their part of each sequence. What is left is divided among the other
     sources by size, which by default keeps the corpus's own mixture. The ``max_queues`` largest
-    sources have queues of their own; smaller ones and null share one more.
+    sources have queues of their own; smaller ones and null share one more, in which they take turns
+    by whole documents, each source at its own pace. No share is rounded up.
     """
     shares = dict(shares or {})
     if length < 1 or min(shares.values(), default=1) <= 0 or sum(shares.values()) > 1 + 1e-9:
@@ -172,9 +188,9 @@ def _queues(tokenized: DataFrame, shares: Mapping[str, float], max_queues: int)
     sizes = {row.source: row.size for row in largest}
     sizes[None] = (tokenized.agg(F.sum("tokens")).first()[0] or 0) - sum(sizes.values())
     unnamed = sum(size for source, size in sizes.items() if source not in shares)
-    per_token = (1 - sum(shares.values())) / max(unnamed, 1)
+    per_token = max(1 - sum(shares.values()), _LAST_SHARE) / max(unnamed, 1)
     return [
-        _Queue(source, size, max(shares.get(source, size * per_token), MIN_SHARE))
+        _Queue(source, size, shares.get(source, max(size, 1) * per_token))
         for source, size in sizes.items()
     ]
 
@@ -188,25 +204,54 @@ def _lined_up(tokenized: DataFrame, queues: Sequence[_Queue]) -> DataFrame:
     partitions = int(tokenized.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     per_token = _STRETCHES_PER_PARTITION * partitions / max(sum(q.size for q in queues), 1)
     stretch_counts = F.lit([math.ceil(queue.size * per_token) for queue in queues])
-    fraction = F.shiftright("lot", 32) / 2.0**32 + 0.5
-    placed = tokenized.withColumn("queue", _queue_number(queues)).withColumn(
-        "stretch", F.floor(fraction * stretch_counts[F.col("queue")])
-    )
+    placed = tokenized.withColumns({"queue": _queue_number(queues), "due": _fraction("lot")})
+    if queues[-1].size:
+        is_shared = F.col("queue") == len(queues) - 1
+        paced = materialize(_paced(placed.where(is_shared), per_token), "shared-queue")
+        placed = placed.where(~is_shared).unionByName(paced)
+    placed = placed.withColumn("stretch", F.floor(F.col("due") * stretch_counts[F.col("queue")]))
+    lined_up = placed.join(F.broadcast(_stretches(placed, "queue")), ["queue", "stretch"])
+    return lined_up.select("doc_id", "source", "queue", _ahead("queue").alias("ahead"), "ids")
+
 
-    def tokens_before(window: Window) -> Column:
-        earlier = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return F.sum("tokens").over(earlier) - F.col("tokens")
+def _paced(shared: DataFrame, stretches_per_token: float) -> DataFrame:
+    """Make each document ``due`` at its source's virtual time: the part of the source sent by then.
 
-    stretches = (
-        placed.groupBy("queue", "stretch")
+    Each source is timed at its own point within its documents. If all were timed at the end, the
+    sources of one document would crowd at the end of the queue.
+    """
+    # Unlike a null, a struct that holds one can be joined on.
+    owned = shared.withColumn("owner", F.struct("source"))
+    sizes = for_lookup(owned.groupBy("owner").agg(F.sum("tokens").alias("size")))
+    stretch = F.floor(F.col("due") * F.ceil(F.col("size") * stretches_per_token))
+    placed = owned.join(sizes, "owner").withColumn("stretch", stretch)
+    sent = _ahead("owner") + _fraction(F.xxhash64("source")) * F.col("tokens")
+    lined_up = placed.join(for_lookup(_stretches(placed, "owner")), ["owner", "stretch"])
+    return lined_up.withColumn("due", sent / F.col("size")).select(shared.columns)
+
+
+def _stretches(placed: DataFrame, line: str) -> DataFrame:
+    """The ``base`` of each stretch of a ``line``: the tokens in the stretches before it."""
+    return (
+        placed.groupBy(line, "stretch")
         .agg(F.sum("tokens").alias("tokens"))
-        .withColumn("base", tokens_before(Window.partitionBy("queue").orderBy("stretch")))
+        .withColumn("base", _tokens_before(Window.partitionBy(line).orderBy("stretch")))
         .drop("tokens")
     )
-    within = tokens_before(Window.partitionBy("queue", "stretch").orderBy("lot", "doc_id"))
-    return placed.join(F.broadcast(stretches), ["queue", "stretch"]).select(
-        "doc_id", "source", "queue", (F.col("base") + within).alias("ahead"), "ids"
-    )
+
+
+def _ahead(line: str) -> Column:
+    within = Window.partitionBy(line, "stretch").orderBy("due", "lot", "doc_id")
+    return F.col("base") + _tokens_before(within)
+
+
+def _tokens_before(window: Window) -> Column:
+    earlier = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return F.sum("tokens").over(earlier) - F.col("tokens")
+
+
+def _fraction(hashed: Column | str) -> Column:
+    return F.shiftright(hashed, 32) / 2.0**32 + 0.5
 
 
 def _queue_number(queues: Sequence[_Queue]) -> Column:

@@ -67,6 +67,40 @@ def test_every_sequence_has_the_target_shares_until_a_source_runs_dry(spark):
     assert abs(mixture[last_full + 5]["b"] - 66.7) <= 3
 
 
+def test_a_tiny_share_is_saved_up_and_not_raised(spark):
+    rows = [(n, prose(n, 1000), "large") for n in range(40)] + [(40, prose(40, 100), "tiny")]
+    pieces = packed(spark, rows, length=1024, shares={"tiny": 0.0005}).collect()
+    assert_gapless([(piece.sequence_id, piece.offset, piece.length) for piece in pieces], 1024)
+    tiny = [piece for piece in pieces if piece.source == "tiny"]
+    for end in (10, 20, 40):
+        sent = sum(piece.length for piece in tiny if piece.sequence_id < end)
+        assert abs(sent - 0.0005 * 1024 * end) <= 4
+
+
+def test_sources_of_the_shared_queue_keep_their_own_pace(spark):
+    text, sources = prose(1, 10), ["a", "b", "c", None]
+    rows = [(n, text, sources[n % 4]) for n in range(400)]
+    pieces = packed(spark, rows, length=256, max_queues=1).where("source is distinct from 'a'")
+    sent = dict.fromkeys(sources[1:], 0)
+    for _, _, source, length in tuples(pieces, "sequence_id", "offset", "source", "length"):
+        sent[source] += length
+        assert max(sent.values()) - min(sent.values()) <= len(ids_of(text))
+
+
+@given(st.lists(st.tuples(st.integers(0, 3000), st.integers(0, 18)), min_size=1, max_size=6))
+@settings(deadline=None)
+def test_saved_up_turns_tile_the_stream(queues):
+    schedule = RoundRobin([size for size, _ in queues], [0.1**power for _, power in queues], 1024)
+    places = [
+        place + n
+        for queue, (size, _) in enumerate(queues)
+        for first in range(0, size, 97)
+        for _, count, place in schedule.turns(queue, first, min(97, size - first))
+        for n in range(count)
+    ]
+    assert sorted(places) == list(range(sum(size for size, _ in queues)))
+
+
 def test_the_layout_does_not_depend_on_partitions(spark):
     docs = documents(spark, [(n, prose(n, 60), f"s{n % 3}") for n in range(50)])
     one, other = (
