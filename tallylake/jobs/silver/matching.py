@@ -2,7 +2,8 @@
 
 Each customer gets at most one proposal, its best match, so the output grows linearly. Names that
 are one or two typing errors apart are found by equal hashes of their deletions, and those in
-another word order by their sorted words, not by comparing pairs.
+another word order by their sorted words, not by comparing pairs. Only very long names are compared
+in pairs, with those that share a third of them.
 """
 
 from __future__ import annotations
@@ -24,8 +25,9 @@ NAME_ENDINGS = ("ltda", "s a", "sa", "me", "epp", "eireli", "filial", "matriz",
 
 # Names may differ by one error if both have this many letters, and by two at twice as many.
 LETTERS_PER_ERROR = 6
-# Two errors are looked for by deletions from this many leading letters, then checked on all.
-BLOCKING_LETTERS = 20
+# Deletions of two letters grow with the square of the length, so longer names meet by their thirds.
+# Both ways find every name within two errors.
+LONG_NAME = 80
 
 # A variant is the name itself, the name with two letters swapped, or, from 1 up, the position of a
 # deleted letter.
@@ -112,25 +114,76 @@ def _nearest_holders(asking: DataFrame, holders: DataFrame) -> DataFrame:
 
 
 def _within_two_errors(asking: DataFrame, holders: DataFrame) -> DataFrame:
-    """Each name with the best holders of its two-letter deletions, if they are close enough."""
-    head = F.left("name", F.lit(BLOCKING_LETTERS))
+    """Each name with holders at most two edits away, the best of them always included."""
+    length = F.length("name")
+    short = _sharing_deletions(
+        asking.where(length <= LONG_NAME), holders.where(length <= LONG_NAME + 2)
+    )
+    long = _sharing_a_third(asking.where(length > LONG_NAME), holders.where(length > LONG_NAME - 2))
+    return short.unionByName(long).where(F.levenshtein("name", "match.name", 2) >= 0)
 
-    def without_one(text: Column) -> Column:
-        places = F.sequence(F.lit(1), F.length(text) + 1)
-        return F.transform(places, lambda at: F.overlay(text, F.lit(""), at, 1))
 
-    deletions = F.array_distinct(F.flatten(F.transform(without_one(head), without_one)))
-    variant = F.explode(F.transform(deletions, lambda text: F.xxhash64(text))).alias("hash")
-    asked = materialize(asking.select("name", variant), "variants")
+def _sharing_deletions(asking: DataFrame, holders: DataFrame) -> DataFrame:
+    """Each name with the best holders among those whose deletions prove two edits to be enough."""
+    asked = materialize(_deletions(asking, "name"), "variants")
+    # Holders that lose letters at the same places fit the same names, so only the best can win.
     offered = (
-        holders.select("match", variant)
+        _deletions(holders, "match")
         .join(asked.select("hash"), "hash", "left_semi")
-        # Kept apart, a name without a tax id cannot hide behind a taxpayer that is too far away.
-        .groupBy("hash", F.col("match.is_unknown"))
+        .groupBy("hash", F.col("first").alias("one"), F.col("second").alias("other"))
         .agg(F.min("match").alias("match"))
     )
-    pairs = asked.join(offered, "hash").select("name", "match").distinct()
-    return pairs.where(F.levenshtein("name", "match.name", 2) >= 0)
+    first, second, one, other = map(F.col, ("first", "second", "one", "other"))
+    deleted = sum((place > 0).cast("int") for place in (first, second, one, other))
+    # A letter that both names lose at the same place is one changed letter, not two edits.
+    shares_a_place = first.isin(one, other) | ((second > 0) & second.isin(one, other))
+    within_two = (
+        (deleted <= 2) | ((deleted == 3) & shares_a_place) | ((first == one) & (second == other))
+    )
+    return asked.join(offered, "hash").where(within_two).select("name", "match").distinct()
+
+
+def _deletions(names: DataFrame, kept: str) -> DataFrame:
+    """The ``hash`` of each name less up to two letters, deleted at ``first`` and then ``second``.
+
+    Both are places in what is left, from 1 and in order. 0 stands for no deletion.
+    """
+    first, second, length = F.col("first"), F.col("second"), F.length("name")
+
+    def without(text: Column, at: Column) -> Column:
+        return F.when(at > 0, F.overlay(text, F.lit(""), at, 1)).otherwise(text)
+
+    later = F.when((first > 0) & (first < length), F.sequence(first, length - 1))
+    places = F.array_append(F.coalesce(later, F.array().cast("array<int>")), 0)
+    return (
+        names.withColumn("first", F.explode(F.sequence(F.lit(0), length)))
+        .select(kept, "first", without(F.col("name"), first).alias("rest"), places.alias("places"))
+        .withColumn("second", F.explode("places"))
+        .select(kept, "first", "second", F.xxhash64(without(F.col("rest"), second)).alias("hash"))
+    )
+
+
+def _sharing_a_third(asking: DataFrame, holders: DataFrame) -> DataFrame:
+    """Two edits leave a third of a holder's name as it is, and move it by two places at most."""
+    part = F.col("part")
+
+    def numbers(low: int, high: int) -> Column:
+        return F.explode(F.sequence(F.lit(low), F.lit(high)))
+
+    def third(length: Column, shift: Column) -> Column:
+        width = F.floor(length / 3).cast("int")
+        return F.xxhash64(length, part, F.substr("name", part * width + shift + 1, width))
+
+    offered = holders.withColumn("part", numbers(0, 2)).select(
+        "match", third(F.length("name"), F.lit(0)).alias("hash")
+    )
+    asked = (
+        asking.withColumn("part", numbers(0, 2))
+        .withColumn("growth", numbers(-2, 2))
+        .withColumn("shift", numbers(-2, 2))
+        .select("name", third(F.length("name") + F.col("growth"), F.col("shift")).alias("hash"))
+    )
+    return asked.join(offered, "hash").select("name", "match")
 
 
 def _within_one_error(asking: DataFrame, holders: DataFrame) -> DataFrame:

@@ -32,6 +32,15 @@ def one_error_apart(one, other):
     return len(differing) <= 1
 
 
+def edits_between(one, other):
+    row = list(range(len(other) + 1))
+    for n, letter in enumerate(one, 1):
+        above, row = row, [n]
+        for m, theirs in enumerate(other):
+            row.append(min(row[m] + 1, above[m + 1] + 1, above[m] + (letter != theirs)))
+    return row[-1]
+
+
 def test_names_are_compared_without_accents_punctuation_and_endings(spark):
     names = {
         " João D'Ávila ": "joaodavila",
@@ -104,6 +113,31 @@ def test_each_customer_gets_the_best_of_all_partners(spark):
     assert tuples(propose_matches(customers(spark, rows)), "id", "match_id") == expected
 
 
+def test_names_with_one_opening_do_not_hide_each_other(spark):
+    rng, rows, expected = random.Random(7), [], []
+    # The longer openings put names on both sides of the length at which the search changes.
+    for opening in ("condominioresidencial", "x" * 73, "yz" * 60):
+        endings = ["".join(rng.choices("abc", k=rng.randint(5, 9))) for _ in range(150)]
+        group = [
+            (f"{len(rows) + n:04}", ending, f"{len(rows) + n:011}" if n % 6 == 0 else None)
+            for n, ending in enumerate(endings, 1)
+        ]
+        rows += [(id_, opening + ending, tax) for id_, ending, tax in group]
+        for id_, ending, tax in group:
+            best = min(
+                (
+                    other_tax is None,
+                    other_tax and (ending != other) + (not one_error_apart(ending, other)) or 0,
+                    other_id,
+                )
+                for other_id, other, other_tax in group
+                if edits_between(ending, other) <= 2
+            )
+            if tax is None and best[-1] != id_:
+                expected.append((id_, best[-1]))
+    assert tuples(propose_matches(customers(spark, rows)), "id", "match_id") == expected
+
+
 def test_duplicates_are_found_by_name_when_their_tax_ids_are_hidden(spark, export_folder):
     bronze = Export(spark, export_folder("sf0.1"))["bronze_customers"]
     current = CUSTOMERS.newest(bronze).where(tax_id("cpf_cnpj").isNotNull())
