@@ -1,8 +1,9 @@
 """Find credentials in text, and let a random forest remove the false positives.
 
-A pattern finds every long run of the characters that keys are written in. Most such runs are long
-words, numbers, hashes or placeholders. The forest tells them from secrets by their length, their
-changes between kinds of character, how much of them a dictionary covers, the path of their
+One pattern finds every long run of the characters that keys are written in, and another every
+value, of any length, that is assigned to a secret word or is the password of a URL. Most of these
+are words, numbers, hashes or placeholders. The forest tells them from secrets by their length,
+their changes between kinds of character, how much of them a dictionary covers, the path of their
 document and the words next to them. The trained trees are turned into SQL, so that the whole scan
 runs as DataFrame expressions.
 """
@@ -33,6 +34,15 @@ SETTINGS_PATHS = "conf|credential|deploy|env|prod|secret|setting"
 
 _TRIGRAM_WORDS = 36**3 // 64
 
+_URL_USER = r"://[^\s:/]*+:"
+_ASSIGNMENT = rf"""(?i:{SECRET_WORDS})[\w-]*+["']?[ \t]*+(?::=|=>|[:=])[ \t]*+["']?"""
+_QUOTED = r"""(?<=")(?:[^"\\\n]++|\\.)++(?=")|(?<=')(?:[^'\\\n]++|\\.)++(?=')"""
+_BARE = r"""(?<!["'])[^\s"']\S*(?<![.,;"'])|(?<=["'])[^\s"']++"""
+# The first group of a rule is what leads up to its candidate, and the second is the candidate.
+_RUNS = f"()({CANDIDATE})"
+_ASSIGNED = rf"({_ASSIGNMENT})({_QUOTED}|{_BARE})"
+_IN_URLS = rf"({_URL_USER})([^\s/]+(?=@))"
+
 
 @dataclass(frozen=True)
 class Dictionary:
@@ -76,37 +86,20 @@ def corpus_dictionary(docs: DataFrame, min_share: float = 1e-6, min_count: int =
 
 
 def find_candidates(docs: DataFrame, path_column: str = "source") -> DataFrame:
-    """Every run that could be a key, with the ``key`` and ``path`` of its row.
+    """Every run or value that could be a credential, with the ``key`` and ``path`` of its row.
 
     A ``candidate`` has its ``start`` in characters from 0, and the text ``before`` and ``after`` it
-    up to the next one. Null texts have none, and exactly repeated rows are reported once.
+    up to the next one of its rule. A value can contain a run, and then both are candidates. Null
+    texts have none, and exactly repeated rows are reported once.
     """
-    gaps, found = F.split("text", CANDIDATE), F.regexp_extract_all("text", F.lit(CANDIDATE), 0)
     texts = docs.select(
         row_key().alias("key"), F.col(path_column).cast("string").alias("path"), "text"
     )
-    pairs = F.arrays_zip(gaps.alias("gap"), found.alias("run"))
-    parts = texts.select("key", "path", F.posexplode(pairs).alias("number", "part"))
-    gap, run = F.col("part.gap"), F.col("part.run")
-    narrow = parts.where(run.isNotNull() | (F.col("number") > 0)).select(
-        "key",
-        "path",
-        "number",
-        run.alias("candidate"),
-        F.length(gap).alias("skipped"),
-        F.right(gap, F.lit(CONTEXT_CHARS)).alias("before"),
-        F.left(gap, F.lit(CONTEXT_CHARS)).alias("opening"),
-    )
-    in_text = Window.partitionBy("key", "path").orderBy("number")
-    end = F.sum(F.col("skipped") + F.length("candidate")).over(in_text)
-    return (
-        narrow.distinct()
-        .withColumns(
-            {"start": end - F.length("candidate"), "after": F.lead("opening").over(in_text)}
-        )
-        .where(F.col("candidate").isNotNull())
-        .select("key", "path", "start", "candidate", "before", "after")
+    assigned, in_urls = (
+        _matches(texts.where(F.col("text").rlike(rule)), rule) for rule in (_ASSIGNED, _IN_URLS)
     )
+    values = assigned.union(in_urls).where(~F.col("candidate").rlike(rf"\A{CANDIDATE}\z"))
+    return _matches(texts, _RUNS).union(values)
 
 
 def fit_secret_model(
@@ -165,15 +158,52 @@ def redact_secrets(
     secrets = _secrets(docs, model, threshold, path_column)
     values = secrets.groupBy("key").agg(F.collect_set("candidate").alias("values"))
     joined, result = matched(docs, row_key(), values, "left")
-    runs = F.regexp_extract_all("text", F.lit(CANDIDATE), 0)
 
     def rejoined(gap: Column, run: Column) -> Column:
         shown = F.when(F.array_contains(F.col(result)["values"], run), mask).otherwise(run)
         return F.concat_ws("", gap, shown)
 
-    masked = F.array_join(F.zip_with(F.split("text", CANDIDATE), runs, rejoined), "")
-    text = F.when(F.col(result).isNull(), F.col("text")).otherwise(masked)
-    return joined.withColumn("text", text).drop(result)
+    # Values go before the runs that they may contain.
+    for rule in (_ASSIGNED, _IN_URLS, _RUNS):
+        masked = F.array_join(F.zip_with(*_cut(rule), rejoined), "")
+        text = F.when(F.col(result).isNull(), F.col("text")).otherwise(masked)
+        joined = joined.withColumn("text", text)
+    return joined.drop(result)
+
+
+def _cut(rule: str) -> tuple[Column, Column]:
+    """The gaps of a ``text``, and the candidates of a rule that lie between them."""
+    gaps, found = F.split("text", rule), F.regexp_extract_all("text", F.lit(rule), 2)
+    if rule == _RUNS:
+        return gaps, found
+    leads = F.regexp_extract_all("text", F.lit(rule), 1)
+    return F.zip_with(gaps, leads, lambda gap, lead: F.concat_ws("", gap, lead)), found
+
+
+def _matches(texts: DataFrame, rule: str) -> DataFrame:
+    gaps, found = _cut(rule)
+    pairs = F.arrays_zip(gaps.alias("gap"), found.alias("run"))
+    parts = texts.select("key", "path", F.posexplode(pairs).alias("number", "part"))
+    gap, run = F.col("part.gap"), F.col("part.run")
+    narrow = parts.where(run.isNotNull() | (F.col("number") > 0)).select(
+        "key",
+        "path",
+        "number",
+        run.alias("candidate"),
+        F.length(gap).alias("skipped"),
+        F.right(gap, F.lit(CONTEXT_CHARS)).alias("before"),
+        F.left(gap, F.lit(CONTEXT_CHARS)).alias("opening"),
+    )
+    in_text = Window.partitionBy("key", "path").orderBy("number")
+    end = F.sum(F.col("skipped") + F.length("candidate")).over(in_text)
+    return (
+        narrow.distinct()
+        .withColumns(
+            {"start": end - F.length("candidate"), "after": F.lead("opening").over(in_text)}
+        )
+        .where(F.col("candidate").isNotNull())
+        .select("key", "path", "start", "candidate", "before", "after")
+    )
 
 
 def _secrets(docs: DataFrame, model: SecretModel, threshold: float, path_column: str) -> DataFrame:
@@ -216,7 +246,7 @@ def _features(dictionary: Dictionary) -> Column:
         dictionary.coverage(candidate),
         has("path", SAMPLE_PATHS),
         has("path", SETTINGS_PATHS),
-        has("before", rf"({SECRET_WORDS})\w*\W{{0,6}}(is )?\z"),
+        has("before", rf"(({SECRET_WORDS})\w*\W{{0,6}}(is )?|{_URL_USER})\z"),
         has("before", rf"(\b|_)({HARMLESS_WORDS})\W{{0,6}}(is )?\z"),
         has("before", r"[:=]\s*[\"']?\z"),
         has("after", r"^[\"']"),

@@ -83,6 +83,23 @@ def test_only_secrets_are_masked(spark, model):
     assert tuples(redacted, "doc_id", "text") == in_order(expected)
 
 
+def test_short_and_punctuated_values_are_judged_and_masked(spark, model):
+    cases = [
+        ('password = "{}" here', "Tr0ub4dor&3"),
+        ("see postgres://app:{}@host/db", "s3cr3t@Pw"),
+        ("é DB_PWD={}; next", "x!9"),
+        ("{{'secret': '{}'}}", "two words"),
+        ('token = "{}"', finding(1)[0]),
+    ]
+    docs = documents(spark, [(n, form.format(value)) for n, (form, value) in enumerate(cases)])
+    assert tuples(find_candidates(docs), "key.doc_id", "start", "candidate") == [
+        (n, form.format(value).index(value), value) for n, (form, value) in enumerate(cases)
+    ]
+    assert tuples(redact_secrets(docs, model, threshold=0), "doc_id", "text") == [
+        (n, form.format("[SECRET]")) for n, (form, _) in enumerate(cases)
+    ]
+
+
 def test_the_dictionary_covers_words_but_not_keys(spark, model):
     word, key = evaluate(spark, model.dictionary.coverage, ["badefigohuja", "QzXwPt7KrVbq"])
     assert word == 1 and key == 0
