@@ -18,6 +18,7 @@ from tallylake.llm.line_templates import drop_recurring_lines
 from tallylake.llm.near_duplicates import Similarity, near_duplicate_classes
 from tallylake.llm.neighbours import nearest_neighbours
 from tallylake.llm.packing import pack_documents
+from tallylake.llm.repeated_passages import WordGraph, remove_repeated_passages
 from tallylake.llm.repeated_spans import remove_repeated_spans
 from tallylake.llm.token_counts import UnigramVocabulary, count_tokens
 from tallylake.llm.tokenizing import tokenizer_path
@@ -88,6 +89,18 @@ def repeated_span_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove every 35 words that occur twice, and report what is left of each document."""
+    cleaned = remove_repeated_passages(documents(spark, data_dir), WordGraph(window_words=35))
+    return cleaned.select(
+        "doc_id",
+        "n_words",
+        "n_removed",
+        F.sha2("kept", 256).alias("kept_sha256"),
+        (F.col("n_removed") > 0).alias("has_repeat"),
+    )
+
+
 def boilerplate_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines whose template recurs in five different texts."""
     docs = documents(spark, data_dir).select("doc_id", "text")
