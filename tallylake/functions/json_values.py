@@ -14,15 +14,15 @@ _END_MARK = "end-of-text-5f0c9b1e"
 
 # How each kind of value but a number begins.
 _KINDS = {"[": "array", "t": "boolean", "f": "boolean", "n": "null", "{": "object", '"': "string"}
-_EMPTY_SCALARS = ("null", "false", "0", '""')
+_EMPTY_SCALARS = ("null", "false", "0", "0.0", "-0.0", '""')
 
-# One VARIANT holds 128 MB, and its usual parser stops at strings of 20 million characters. Neither
-# limit is within reach of a text with fewer bytes than this.
+# One VARIANT holds 128 MB, which is out of reach for a text with fewer bytes than this.
 LONG_TEXT_BYTES = 16_000_000
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "maxStringLen": str(2**31 - 1),
+    "maxNumLen": str(2**31 - 1),
 }
 
 # Spark would read a number with an exponent, or with more digits than a decimal has, as a double.
@@ -35,8 +35,12 @@ _TOKEN = (
     r"|[-0-9][-+.0-9eE]*+|."
 )
 _NUMBER = r"\A(-?)(0|[1-9][0-9]*+)(?:\.([0-9]++))?(?:[eE]([-+]?[0-9]++))?\z"
-# A larger exponent stays as it was written, since its zeros would outweigh any record.
-_MAX_EXPONENT = 100_000
+# A number with a larger exponent keeps its value, but also its spelling: a few bytes of a reply
+# must not ask for gigabytes of zeros.
+MAX_EXPONENT = LONG_TEXT_BYTES
+# A number that no decimal holds passes through VARIANT as a string that begins with this mask.
+_NUMBER_MASK = "number-5f0c9b1e:"
+_MASKED = f'^{_NUMBER_MASK}|"{_NUMBER_MASK}([^"]*)"'
 
 
 @dataclass(frozen=True, eq=False)
@@ -44,7 +48,8 @@ class Json:
     """A place in a parsed JSON column. Indexing descends into an object, case-sensitively."""
 
     variant: Column
-    path: str = "$"
+    root: str = "$"
+    steps: tuple[str | int, ...] = ()
 
     @classmethod
     def parsed(cls, column: str) -> Json:
@@ -52,12 +57,16 @@ class Json:
         return cls(F.col(column), "$[0]")
 
     def __getitem__(self, step: str | int) -> Json:
-        written = f"[{step}]" if isinstance(step, int) else f'["{step}"]'
-        return Json(self.variant, self.path + written)
+        return Json(self.variant, self.root, (*self.steps, step))
 
     def cast(self, data_type: str) -> Column:
-        """The value as a Spark type, or null if it is missing or of another shape."""
-        return F.try_variant_get(self.variant, self.path, data_type)
+        """The value as a Spark type, or null if it is missing or of another shape.
+
+        Strings within a struct or a map still have to be :func:`unmasked`.
+        """
+        written = (f"[{step}]" if isinstance(step, int) else f'["{step}"]' for step in self.steps)
+        value = F.try_variant_get(self.variant, self.root + "".join(written), data_type)
+        return unmasked(value) if data_type == "string" else value
 
     @property
     def source(self) -> Column:
@@ -122,16 +131,15 @@ def with_parsed_json(
     """Add the column ``name`` for :meth:`Json.parsed`; it is null unless ``text`` is strict JSON.
 
     With ``plain_numbers``, ``1e3`` later reads as the text ``1000``, and no digit of any number is
-    lost; one of more than 38 digits becomes a string. That costs one more scan of the text, which
-    only callers that take text out of numbers need to pay.
+    lost. That costs one more scan of the text, which only callers that take text out of numbers
+    need to pay.
 
     The column is also null for a text that no VARIANT can hold; see :func:`read_long_json`.
     """
     marked = F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]'))
     marked = with_plain_numbers(marked) if plain_numbers else marked
-    variant = F.when(is_long(text), read_long_json(marked, "variant")).otherwise(
-        F.try_parse_json(marked)
-    )
+    # The faster parser gives up on very long strings and numbers.
+    variant = F.coalesce(F.try_parse_json(marked), read_long_json(marked, "variant"))
     # Catalyst copies a projected expression into every filter on it, but not a generator.
     # Exploding a one-element array therefore parses each text once, whatever follows.
     parsed = rows.withColumn(name, F.explode(F.array(variant)))
@@ -139,34 +147,28 @@ def with_parsed_json(
     return parsed.withColumn(name, F.when(is_strict, F.col(name)))
 
 
-def is_long(text: Column) -> Column:
-    return F.octet_length(text) >= LONG_TEXT_BYTES
-
-
 def read_long_json(text: Column, data_type: str) -> Column:
-    """Stream a text of any length into ``data_type``; what has another shape is null.
-
-    With a VARIANT for each record, no limit applies to their number. This does not test the text.
-    """
-    return F.from_json(_framed(text), f"struct<value: {data_type}>", _STRICT)["value"]
+    """Stream a text of any length into ``data_type``, without testing that it is strict JSON."""
+    framed = F.concat(F.lit('{"value":'), text, F.lit("}"))
+    return F.from_json(framed, f"struct<value: {data_type}>", _STRICT)["value"]
 
 
-def is_strict_json(text: Column) -> Column:
-    """Whether a text of any length is strict JSON, without keeping any of it."""
-    return F.from_json(_framed(text), "struct<end: string>", _STRICT)["end"].eqNullSafe(_END_MARK)
+def unmasked(text: Column | str) -> Column:
+    """The text of a value, with the numbers that :func:`with_plain_numbers` masked as numbers."""
+    if isinstance(text, Column):
+        return F.regexp_replace(text, _MASKED, "$1")
+    # A column is cheap to read twice, which spares nearly every cell the pattern.
+    restored = f"regexp_replace({text}, '{_MASKED}', '$1')"
+    return F.expr(f"if(contains({text}, '{_NUMBER_MASK}'), {restored}, {text})")
 
 
 def with_plain_numbers(text: Column) -> Column:
-    """A JSON text in which the numbers that Spark would round are written out."""
+    """A JSON text in which the numbers that Spark would round are written out, or else masked."""
     tokens = F.regexp_extract_all(text, F.lit(_TOKEN), 0)
     rewritten = F.array_join(F.transform(tokens, _written_out), "")
     return F.when(text.rlike(_MAY_HAVE_ODD_NUMBER), rewritten).otherwise(text)
 
 
-def _framed(text: Column) -> Column:
-    return F.concat(F.lit('{"value":'), text, F.lit(f',"end":"{_END_MARK}"}}'))
-
-
 def _objects_among(values: Column, data_type: str) -> Column:
     if data_type == "variant":
         return F.filter(values, lambda value: Json(value).is_object)
@@ -185,10 +187,13 @@ def _written_out(token: Column) -> Column:
     pointed = F.overlay(padded, F.lit("."), F.greatest(point, F.lit(1)) + 1, 0)
     plain = F.regexp_replace(F.rtrim(pointed, F.lit("0")), r"\A0+(?=[0-9])|\.\z", "")
     quoted = F.regexp_replace(
-        F.concat(sign, plain), rf"\A-?(?:[0-9]\.?+){{{_DECIMAL_DIGITS + 1}}}.*", '"$0"'
+        F.concat(sign, plain),
+        rf"\A-?(?:[0-9]\.?+){{{_DECIMAL_DIGITS + 1}}}.*",
+        f'"{_NUMBER_MASK}$0"',
     )
     return (
         F.when(~token.rlike(_NUMBER), token)
-        .when(exponent.between(-_MAX_EXPONENT, _MAX_EXPONENT), quoted)
-        .otherwise(F.concat(F.lit('"'), token, F.lit('"')))
+        .when(~digits.rlike("[1-9]"), "0")
+        .when(exponent.between(-MAX_EXPONENT, MAX_EXPONENT), quoted)
+        .otherwise(F.concat(F.lit(f'"{_NUMBER_MASK}'), token, F.lit('"')))
     )

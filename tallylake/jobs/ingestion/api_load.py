@@ -7,9 +7,9 @@ then appends to the ledger. Its number of Spark jobs depends on the endpoints, n
 from __future__ import annotations
 
 from collections.abc import Collection, Mapping
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from datetime import date
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tallylake.functions.dates import utc_date
 from tallylake.jobs.ingestion.bronze import LOAD_DATE, Landing, read_bronze
 from tallylake.operators.tabulate import stacked
+from tallylake.operators.unwrapping import Unwrapping, by_endpoint
 from tallylake.plans.endpoints import FULL_ENDPOINTS, INCREMENTAL_ENDPOINTS
 from tallylake.plans.periods import DEFAULT_DAYS_BACK, DateRange
 from tallylake.plans.requests import company_codes, plan_requests
@@ -53,12 +54,20 @@ class Load:
 
 @dataclass(frozen=True, eq=False)
 class ApiLoader:
-    """Runs loads of one API into one lakehouse. A failed request never stops the others."""
+    """Runs loads of one API into one lakehouse. A failed request never stops the others.
+
+    ``rules`` names the endpoints whose replies are not accepted and unwrapped in the standard way.
+    """
 
     lake: Lakehouse
     api: Api
     run: Run
     retry: RetryPolicy = RetryPolicy()
+    rules: Mapping[str, Unwrapping] = field(default_factory=dict)
+
+    @cached_property
+    def rule(self) -> Unwrapping:
+        return by_endpoint(self.rules)
 
     def load_full(
         self, environments: DataFrame, slicers: Mapping[str, Slicer] = FULL_ENDPOINTS
@@ -84,7 +93,7 @@ class ApiLoader:
 
     def load_requests(self, plan: DataFrame, endpoints: Collection[str]) -> Load:
         """Fetch every request of the plan and append its records, without using the ledger."""
-        landing = Landing.store(self.fetch(plan, endpoints))
+        landing = Landing.store(self.fetch(plan, endpoints), rule=self.rule)
         return Load(plan, landing, self._save(landing, landing))
 
     def load_slices(self, plan: DataFrame, endpoints: Collection[str]) -> Load:
@@ -97,7 +106,8 @@ class ApiLoader:
         """The first half of :meth:`load_slices`: everything before the ledger is written."""
         self.recover(endpoints)
         entries = for_endpoints(self.lake.ledger().entries(), endpoints)
-        landing = complete = Landing.store(self.fetch(pending(plan, entries), endpoints))
+        outcomes = self.fetch(pending(plan, entries), endpoints)
+        landing = complete = Landing.store(outcomes, rule=self.rule)
         if "slice_key" in plan.columns:
             failed = landing.outcomes.dropna(subset="error").select(_SLICE_OF_REQUEST)
             whole = landing.outcomes.join(failed, _SLICE_OF_REQUEST, "left_anti")
@@ -147,7 +157,7 @@ class ApiLoader:
         requests = for_endpoints(requests, endpoints)
         replies = for_endpoints(self.api.call(requests, self.retry, self.run), endpoints)
         kept = [name for name in ("slice_key", "last_entry_at") if name in requests.columns]
-        return settle(requests.select(*REQUEST, *kept), replies, self.retry)
+        return settle(requests.select(*REQUEST, *kept), replies, self.retry, self.rule)
 
     def try_requests(self, requests: DataFrame) -> DataFrame:
         """Fetch requests of any endpoint, list the failed ones, and return how each one fared."""
@@ -198,8 +208,7 @@ class ApiLoader:
 
     def _save(self, landing: Landing, complete: Landing) -> dict[str, int]:
         def append(endpoint: str) -> int:
-            rows = complete.bronze_rows(endpoint, self.run)
-            return self.lake.table("bronze", endpoint).append(rows, [LOAD_DATE])
+            return complete.append_to(self.lake.table("bronze", endpoint), endpoint, self.run)
 
         writes = [partial(append, endpoint) for endpoint in landing.with_records]
         if any(batch.failures for batch in landing.batches.values()):

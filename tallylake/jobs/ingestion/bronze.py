@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tallylake.operators.dedupe import latest
 from tallylake.operators.envelopes import with_verdict
+from tallylake.operators.json_scan import Scan
 from tallylake.operators.tabulate import (
     RECORDS_PER_TASK,
     BatchSummary,
@@ -18,6 +19,7 @@ from tallylake.operators.tabulate import (
     text_table,
     with_text_columns,
 )
+from tallylake.operators.unwrapping import STANDARD, Unwrapping
 from tallylake.run import Run
 from tallylake.session import materialize
 from tallylake.sources.api import REQUEST, for_endpoints
@@ -49,15 +51,21 @@ class Landing:
     outcomes: DataFrame
     group: str
     batches: dict[str, BatchSummary]
-    too_wide: Sequence[str] = ()
+    too_wide: Sequence[str]
+    rule: Unwrapping
+    scan: Scan | None
 
     @classmethod
-    def store(cls, outcomes: DataFrame, group: str = "endpoint") -> Landing:
-        """Write rows with ``body``, ``error``, ``records`` and ``fields``, split by ``group``.
+    def store(
+        cls, outcomes: DataFrame, group: str = "endpoint", rule: Unwrapping = STANDARD
+    ) -> Landing:
+        """Write replies that were judged by ``rule``, split by ``group``.
 
         The answers of a batch with more keys than a table can hold get the error ``too_wide``.
         """
-        stored = materialize(outcomes, "landing", [group])
+        bodies, scan = Observation(), Scan()
+        watched = outcomes.observe(bodies, F.count_if(scan.applies).alias("long"))
+        stored = materialize(watched, "landing", [group])
         batches = summarize(stored, group)
         too_wide = [name for name, summary in batches.items() if summary.is_too_wide]
         if too_wide:
@@ -70,7 +78,7 @@ class Landing:
                 }
             )
             batches = summarize(stored, group)
-        return cls(stored, group, batches, too_wide)
+        return cls(stored, group, batches, too_wide, rule, scan if bodies.get["long"] else None)
 
     def require_all(self) -> Landing:
         """For jobs that have no list of failures to put a refused batch in."""
@@ -83,12 +91,24 @@ class Landing:
         """The batches that have something to write, in order."""
         return [name for name, summary in self.batches.items() if summary.records]
 
-    def bronze_rows(self, batch: str, run: Run, extracted_at: Column | None = None) -> DataFrame:
-        """A batch's records as text under their normal names, followed by the audit columns."""
+    def append_to(
+        self, table: Table, batch: str, run: Run, stamps: Mapping[str, Column | str] | None = None
+    ) -> int:
+        return table.append(self.bronze_rows(batch, run, stamps=stamps), [LOAD_DATE])
+
+    def bronze_rows(
+        self,
+        batch: str,
+        run: Run,
+        extracted_at: Column | None = None,
+        stamps: Mapping[str, Column | str] | None = None,
+    ) -> DataFrame:
+        """A batch's records as text under their normal names, any ``stamps`` and audit columns."""
         answers = self.outcomes.where((F.col(self.group) == batch) & (F.col("records") > 0))
         clock = F.lit(run.clock)
         reopened_at = F.col("last_entry_at") if "last_entry_at" in answers.columns else F.lit(None)
         stamps = {
+            **(stamps or {}),
             "_environment": F.col("environment"),
             "_endpoint": F.col("endpoint"),
             "_slice_key": F.col(slice_key_column(answers)),
@@ -102,7 +122,7 @@ class Landing:
         }
         summary = self.batches[batch]
         spread = summary.largest_reply > RECORDS_PER_TASK
-        return text_table(answers, summary.fields, stamps, spread=spread)
+        return text_table(answers, summary.fields, stamps, self.rule, spread=spread, scan=self.scan)
 
 
 def read_bronze(lake: Lakehouse, endpoint: str, expected: Iterable[str] = ()) -> DataFrame:
@@ -129,17 +149,20 @@ def append_in_batches(table: Table, landing: Landing, run: Run) -> dict[str, str
     return first_seen
 
 
-def sound_replies(replies: DataFrame, *endpoints: str) -> DataFrame:
-    """The sound replies of some endpoints, judged and ready to be landed."""
-    return with_verdict(for_endpoints(replies, endpoints)).where(F.col("error").isNull())
+def sound_replies(replies: DataFrame, *endpoints: str, rule: Unwrapping = STANDARD) -> DataFrame:
+    """The accepted replies of some endpoints, judged and ready to be landed."""
+    return with_verdict(for_endpoints(replies, endpoints), rule).where(F.col("error").isNull())
 
 
-def rebuild_from_archive(lake: Lakehouse, run: Run, replies: DataFrame, endpoint: str) -> int:
+def rebuild_from_archive(
+    lake: Lakehouse, run: Run, replies: DataFrame, endpoint: str, rule: Unwrapping = STANDARD
+) -> int:
     """Replace an endpoint's table by the records of each request's newest sound reply.
 
     Nothing is fetched and the ledger is not consulted. If the job fails, the old table stays.
     """
-    landing = Landing.store(latest(sound_replies(replies, endpoint), REQUEST, ["reply_id"]))
+    answers = latest(sound_replies(replies, endpoint, rule=rule), REQUEST, ["reply_id"])
+    landing = Landing.store(answers, rule=rule)
     if landing.require_all().with_records:
         rows = landing.bronze_rows(endpoint, run, F.col("fetched_at"))
     else:

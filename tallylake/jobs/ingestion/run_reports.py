@@ -60,7 +60,7 @@ def preview(
     totals = answers.groupBy(feed).agg(F.sum("records").alias("total_records"))
     # The first records of a feed lie in as many of its first answers, so only those are parsed.
     leading = first_per_key(answers, feed, ["parameter_key"], shown, "answer_rank")
-    records = texts_by_endpoint(leading, {"document": DOCUMENT_FIELDS})
+    records = texts_by_endpoint(leading, {"document": DOCUMENT_FIELDS}, loader.rule)
     ranked = first_per_key(records, feed, ["parameter_key", "record_pos"], shown, "preview_rank")
     return ranked.join(totals, feed).select(
         *feed, "preview_rank", "parameter_key", "document", "total_records"

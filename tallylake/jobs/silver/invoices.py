@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallylake.functions.json_values import Json, with_parsed_json
+from tallylake.functions.json_values import Json, unmasked, with_parsed_json
 from tallylake.functions.text import amount, clean
 from tallylake.jobs.silver.entities import CUSTOMERS, INVOICES, RAW, rejecting, split_and_replace
 from tallylake.operators.history import as_of_day
@@ -44,7 +44,7 @@ def invoice_lines(listed: DataFrame) -> DataFrame:
         (F.col("position") + 1).alias("line_no"),
         "cliente",
         "data_fatura",
-        clean("line.Produto").alias("produto"),
+        clean(unmasked("line.Produto")).alias("produto"),
         amount("line.Quantidade").alias("quantidade"),
         amount("line.Valor").alias("valor_unitario"),
     )

@@ -1,63 +1,80 @@
 """Judge API replies and take the records out of their JSON envelopes.
 
-The usual body is ``{"Success": true, "Data": [...], "Messages": []}``. A reply is *sound* if its
-``http_status`` is 2xx and its ``body`` is a JSON object that has ``Data`` and whose ``Success`` is
-not false. Its *records* are the objects of a ``Data`` list, or ``Data`` itself if it is an object.
+A reply is an answer if its ``http_status`` is 2xx and its ``body`` is strict JSON that an
+:class:`Unwrapping` rule accepts. The same rule serves bodies of every size. An ordinary body is
+parsed into one VARIANT in the JVM. A long one is scanned across tasks, the rule is applied to its
+outline, and its records are cut out as source text.
 
-A body is parsed into one VARIANT. One that is too large for that is streamed into a VARIANT per
-record instead, with the same results.
+Finding out whether there are long bodies takes a pass over their lengths. A caller that knows that
+there are none saves it with ``scan=None``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from functools import cache, reduce
+from collections.abc import Callable, Mapping
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallylake.functions.json_source import abridged, with_text_values
 from tallylake.functions.json_values import (
     Json,
-    is_long,
-    is_strict_json,
     read_long_json,
+    unmasked,
     with_parsed_json,
     with_plain_numbers,
 )
 from tallylake.functions.names import quoted
 from tallylake.functions.text import short_message
-
-# The envelope's keys, then the keys under which irregular replies hold records, by priority.
-SUCCESS, DATA, MESSAGES = "Success", "Data", "Messages"
-PAYLOAD_KEYS = (DATA, "Result")
-WRAPPER_KEYS = ("Lista", "Items", "Registros")
+from tallylake.operators.json_scan import OUTLINE, PLACES, Scan, place_at, source_records
+from tallylake.operators.unwrapping import (
+    DATA,
+    IRREGULAR,
+    MESSAGES,
+    PAYLOAD_KEYS,
+    STANDARD,
+    SUCCESS,
+    WRAPPER_KEYS,
+    Unwrapping,
+)
 
 _PARSED = "_parsed"
-_STREAMED = "_streamed"
-_VARIANT_BYTES = 128 << 20
 
+Step = Callable[[DataFrame], DataFrame]
 
-def with_verdict(replies: DataFrame) -> DataFrame:
+
+def with_verdict(
+    replies: DataFrame, rule: Unwrapping = STANDARD, *, scan: Scan | None = Scan()
+) -> DataFrame:
     """Add what one parse of each body tells.
 
-    ``error`` is null for a sound reply, else ``timeout``, ``http``, ``not_json``, ``rejected`` or,
-    if a single record has over 128 MB, ``too_large``.
+    ``error`` is null for an answer, else ``timeout``, ``http``, ``not_json`` or ``rejected``.
     ``message`` is the API's first message. ``records`` counts the records and ``fields`` lists
     their distinct keys.
     """
-    judged = _opened(replies).withColumn("error", _error())
-    keys = F.transform(_records("map<string,struct<>>"), F.map_keys)
-    is_sound = F.col("error").isNull()
-    return judged.withColumns(
-        {
-            "message": _first_message(),
-            "records": F.when(is_sound, F.size(_records("struct<>"))).otherwise(0),
-            "fields": F.when(is_sound, F.array_distinct(F.flatten(keys))),
-        }
-    ).drop(_PARSED, _STREAMED)
 
+    def judged(opened: DataFrame, records: Column, fields: Column) -> DataFrame:
+        is_answer = F.col("error").isNull()
+        return opened.withColumn("error", _error(rule)).withColumns(
+            {
+                "message": _first_message(),
+                "records": F.coalesce(F.when(is_answer, records), F.lit(0)),
+                "fields": F.when(is_answer, F.coalesce(fields, F.array())),
+            }
+        )
+
+    def parsed(opened: DataFrame) -> DataFrame:
+        keys = F.flatten(F.transform(_records(rule, "map<string,struct<>>"), F.map_keys))
+        return judged(opened, F.array_size(_records(rule, "struct<>")), F.array_distinct(keys))
+
+    def scanned(opened: DataFrame) -> DataFrame:
+        return judged(opened, _place(rule)["records"], _place(rule)["fields"])
 
-def describe_envelopes(replies: DataFrame) -> DataFrame:
+    return _by_size(replies, rule, scan, parsed, scanned)
+
+
+def describe_envelopes(replies: DataFrame, *, scan: Scan | None = Scan()) -> DataFrame:
     """Add each body's ``shape``, ``success`` flag and ``first_message``, whatever the status.
 
     ``snapshot_values`` counts what a reader of lists and objects would take from ``Data``;
@@ -65,68 +82,89 @@ def describe_envelopes(replies: DataFrame) -> DataFrame:
     """
     envelope = Json.parsed(_PARSED)
     data = envelope[DATA]
-    length = F.coalesce(F.array_size(_STREAMED), data.length)
     shape = (
         F.when(F.col("body").isNull(), "no_body")
         .when(envelope.variant.isNull(), "not_json")
-        .when(length.isNotNull(), "list")
+        .when(data.length.isNotNull(), "list")
         .when(data.is_object, "object")
         .when(data.source == "null", "null")
         .when(data.exists, "scalar")
         .otherwise("no_data")
     )
-    shaped = _opened(replies).withColumns(
-        {"shape": shape, "snapshot_values": F.coalesce(length, data.is_object.cast("int"))}
-    )
-    return shaped.withColumns(
-        {
+
+    def describing(values: Column) -> Step:
+        counted = {"shape": shape, "snapshot_values": values}
+        others = {
             "slice_values": F.col("snapshot_values") + (F.col("shape") == "scalar").cast("int"),
             "success": envelope[SUCCESS].boolean,
             "first_message": _first_message(),
         }
-    ).drop(_PARSED, _STREAMED)
+        return lambda opened: opened.withColumns(counted).withColumns(others)
+
+    parsed = describing(F.coalesce(data.length, data.is_object.cast("int")))
+    scanned = describing(F.coalesce(_place(STANDARD)["values"], F.lit(0)))
+    return _by_size(replies, STANDARD, scan, parsed, scanned)
 
 
 def explode_records(
-    replies: DataFrame, data_type: str, *, plain_numbers: bool = True, spread: bool = False
+    replies: DataFrame, data_type: str, *, plain_numbers: bool = True, scan: Scan | None = Scan()
 ) -> DataFrame:
     """One row per record of each sound reply, with ``record_pos`` from 0 in place of ``body``.
 
-    ``record`` has ``data_type``: a struct of the wanted keys, or a map of all of them. Callers
-    that read no number as text can save a scan of the bodies by turning ``plain_numbers`` off.
-    With ``spread``, the records of one reply are dealt to many tasks before they are converted.
+    ``record`` is a VARIANT cast to ``data_type``, and null if it is beyond VARIANT's 128 MB. With
+    ``plain_numbers`` its numbers can be read as exact text; without, they keep their kinds.
     """
-    records = F.when(_error().isNull(), _records("variant" if spread else data_type))
-    exploded = (
-        _opened(replies, plain_numbers=plain_numbers)
-        .select("*", F.posexplode(records).alias("record_pos", "record"))
-        .drop(_PARSED, _STREAMED, "body")
-    )
-    if not spread:
-        return exploded
-    tasks = int(replies.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    dealt = exploded.repartition(tasks, "reply_id", "record_pos")
-    return dealt.withColumn("record", Json(F.col("record")).cast(data_type))
+
+    def convert(sources: DataFrame) -> DataFrame:
+        return _as_variant(sources, data_type, plain_numbers)
+
+    return _exploded(replies, STANDARD, scan, data_type, plain_numbers, str, convert)
+
+
+def record_shapes(replies: DataFrame, data_type: str, *, scan: Scan | None = Scan()) -> DataFrame:
+    """Like :func:`explode_records` for records of any size, when only keys and kinds matter."""
+
+    def convert(sources: DataFrame) -> DataFrame:
+        return _as_variant(sources, data_type, False)
+
+    return _exploded(replies, STANDARD, scan, data_type, False, abridged, convert)
+
+
+def record_maps(replies: DataFrame, *, scan: Scan | None = Scan()) -> DataFrame:
+    """Like :func:`record_texts`, but ``record`` is a map of all keys to their texts."""
+    records = _texts(replies, STANDARD, scan, "map<string,string>", False)
+    texts = F.transform_values("record", lambda _, text: unmasked(text))
+    return records.withColumn("record", texts)
 
 
 def record_texts(
-    replies: DataFrame, fields: Mapping[str, str], *, spread: bool = False
+    replies: DataFrame,
+    fields: Mapping[str, str],
+    rule: Unwrapping = STANDARD,
+    *,
+    spread: bool = False,
+    scan: Scan | None = Scan(),
 ) -> DataFrame:
-    """One row per record, with a text column for each ``{column: key}`` of ``fields``.
+    """One row per record of any size, with a text column for each ``{column: key}`` of ``fields``.
 
-    A string gives its content, a null or missing value null, and anything else its compact JSON.
+    A string gives its content, a null or missing value null, and anything else its compact JSON
+    with numbers in plain digits. With ``spread``, the records of an ordinary reply are dealt to
+    many tasks before they are converted, as those of a long one always are.
     """
 
     def texts(names: list[str]) -> str:
         return f"struct<{', '.join(f'{quoted(name)}: string' for name in names)}>"
 
-    records = explode_records(replies, texts(list(fields.values())), spread=spread)
+    records = _texts(replies, rule, scan, texts(list(fields.values())), spread)
     # Renaming by position keeps apart keys that differ only in case.
     renamed = records.withColumn("record", F.col("record").cast(texts(list(fields))))
-    return renamed.select("*", "record.*").drop("record")
+    columns = [unmasked(f"record.{quoted(name)}").alias(name) for name in fields]
+    return renamed.select("*", *columns).drop("record")
 
 
-def texts_by_endpoint(replies: DataFrame, columns: Mapping[str, Mapping[str, str]]) -> DataFrame:
+def texts_by_endpoint(
+    replies: DataFrame, columns: Mapping[str, Mapping[str, str]], rule: Unwrapping = STANDARD
+) -> DataFrame:
     """One row per record, with text columns whose record key depends on the reply's endpoint."""
     keys = sorted({key for by_endpoint in columns.values() for key in by_endpoint.values()})
     aliases = {key: f"_field_{n}" for n, key in enumerate(keys)}
@@ -137,139 +175,161 @@ def texts_by_endpoint(replies: DataFrame, columns: Mapping[str, Mapping[str, str
             *[F.when(endpoint == name, F.col(aliases[key])) for name, key in by_endpoint.items()]
         )
 
-    records = record_texts(replies, {alias: key for key, alias in aliases.items()})
+    records = record_texts(replies, {alias: key for key, alias in aliases.items()}, rule)
     picked = records.withColumns({name: chosen(fields) for name, fields in columns.items()})
     return picked.drop(*aliases.values())
 
 
-def unwrap_irregular(replies: DataFrame) -> DataFrame:
-    """Find records in bodies of any shape, and return each as a VARIANT ``record``.
+def unwrap_irregular(
+    replies: DataFrame, *, typed: bool = False, scan: Scan | None = Scan()
+) -> DataFrame:
+    """Find records in bodies of any shape by the ``IRREGULAR`` rule, whatever the status.
 
-    The payload is the first non-empty one of ``PAYLOAD_KEYS`` and the whole body; ``source`` tells
-    which. A list gives its objects. An object gives those of its first non-empty list among
-    ``WRAPPER_KEYS``, named in ``wrapper``, or else is one record, unless it is merely an envelope
-    around nothing. A body that is not JSON becomes the record ``{"raw": body}``.
+    ``source`` is the payload's key or ``body``, and ``wrapper`` the key of a list within it. A body
+    that is not JSON is the record ``{"raw": body}``. ``record`` is JSON text of exactly the
+    record's value, with ``field_count`` keys. If ``typed``, it is a VARIANT, or null beyond 128 MB.
     """
     body = Json.parsed(_PARSED)
-    raw = F.to_variant_object(F.struct(F.col("body").alias("raw")))
-    is_oversize = _is_oversize()
-    chosen = F.when(is_oversize, None).when(body.variant.isNull(), _choice("raw", raw))
-    for source, value in {**{key: body[key] for key in PAYLOAD_KEYS}, "body": body}.items():
-        chosen = chosen.when(~value.is_empty, _choice(source, value.cast("variant")))
-    payloads = with_parsed_json(replies, F.col("body"), _PARSED).withColumn("_payload", chosen)
-
-    payload = Json(F.col("_payload.value"))
-    wrapped = F.coalesce(
-        *[
-            F.when(payload[key].length > 0, _choice(key, payload[key].list_objects("variant")))
-            for key in WRAPPER_KEYS
-        ]
-    )
-    is_record = ~F.arrays_overlap(payload.keys, F.lit([*PAYLOAD_KEYS, *WRAPPER_KEYS]))
-    objects = F.coalesce(
-        payload.list_objects("variant"),
-        "_wrapped.value",
-        F.when(is_record, F.array(payload.variant)),
-    )
-    found = F.struct(
-        F.col("_payload.name").alias("source"),
-        F.col("_wrapped.name").alias("wrapper"),
-        objects.alias("records"),
-    )
-    found = F.when(is_oversize, _streamed_list()).otherwise(found)
-    return (
-        payloads.withColumn("_wrapped", wrapped)
-        .withColumn("_found", F.explode(F.array(found)))
-        .select(
-            *[name for name in replies.columns if name != "body"],
-            "_found.source",
-            "_found.wrapper",
-            F.posexplode("_found.records").alias("record_pos", "record"),
+    is_raw, raw = body.variant.isNull(), F.struct(F.col("body").alias("raw"))
+    kept = [*(name for name in replies.columns if name != "body"), "source", "wrapper"]
+
+    def located(opened: DataFrame, read: Callable[[Json], Column]) -> DataFrame:
+        def describe(place: Json) -> Column:
+            source = next((key for key in place.steps if key in PAYLOAD_KEYS), "body")
+            wrapper = next((key for key in place.steps if key in WRAPPER_KEYS), None)
+            names = F.lit(source).alias("source"), F.lit(wrapper).cast("string").alias("wrapper")
+            return F.struct(*names, read(place).alias("value"))
+
+        found = opened.withColumn("_found", F.explode(F.array(IRREGULAR.chosen(body, describe))))
+        source = F.when(is_raw, "raw").otherwise(F.col("_found.source"))
+        return found.withColumns({"source": source, "wrapper": F.col("_found.wrapper")})
+
+    def parsed(opened: DataFrame) -> DataFrame:
+        objects = Json(F.col("_found.value")).objects("variant")
+        records = F.when(is_raw, F.array(F.to_variant_object(raw))).otherwise(objects)
+        record = Json(F.col("record"))
+        return (
+            located(opened, lambda place: place.cast("variant"))
+            .select(*kept, F.posexplode(records).alias("record_pos", "record"))
+            .select(
+                *kept,
+                "record_pos",
+                F.size(record.keys).alias("field_count"),
+                (record.variant if typed else record.cast("string")).alias("record"),
+            )
         )
-    )
-
 
-def _opened(replies: DataFrame, *, plain_numbers: bool = False) -> DataFrame:
-    """Parse each body. Of one that is too large, the ``Data`` list goes to a column of its own."""
-    body = F.col("body")
+    def scanned(opened: DataFrame) -> DataFrame:
+        found = located(opened, _steps)
+        place = place_at(F.col("_found.value"))
+        listed = source_records(found.drop(_PARSED), place, str).drop("_found")
+        wrapped = found.where(is_raw).select(*kept, F.lit(0), F.lit(1), F.to_json(raw))
+        sources = listed.union(wrapped)
+        return _as_variant(sources, "variant", False) if typed else sources
+
+    return _by_size(replies, IRREGULAR, scan, parsed, scanned, plain_numbers=not typed)
+
+
+def _by_size(
+    replies: DataFrame,
+    rule: Unwrapping,
+    scan: Scan | None,
+    parsed: Step,
+    scanned: Step,
+    *,
+    plain_numbers: bool = False,
+) -> DataFrame:
+    """Give ``parsed`` the ordinary bodies as ``_PARSED``, and ``scanned`` the others' outlines."""
+    scan = scan and scan.if_needed(replies)
+    ordinary = replies.where(~scan.applies) if scan else replies
     if plain_numbers:
-        replies = replies.withColumn("body", _plain_body())
-    layout = f"struct<{SUCCESS}: variant, {MESSAGES}: variant, {DATA}: array<variant>>"
-    no_envelope = F.from_json(F.lit("{}"), layout)
-    streamed = F.when(_is_oversize(), F.coalesce(read_long_json(body, layout), no_envelope))
-    whole = F.col(_STREAMED)
-    envelope = F.to_variant_object(F.array(whole.dropFields(DATA)))
-    return (
-        with_parsed_json(replies, body, _PARSED)
-        .withColumn(_STREAMED, F.explode(F.array(streamed)))
-        .withColumns(
-            {
-                _PARSED: F.when(whole.isNull(), F.col(_PARSED)).otherwise(envelope),
-                _STREAMED: F.when(whole.isNotNull(), whole[DATA]),
-            }
-        )
-    )
+        ordinary = ordinary.withColumn("body", _plain_body())
+    results = parsed(with_parsed_json(ordinary, F.col("body"), _PARSED)).drop(_PARSED)
+    if not scan:
+        return results
+    outlined = scan.outlined(replies.where(scan.applies), {MESSAGES, *rule.keys})
+    opened = with_parsed_json(outlined, F.col(OUTLINE), _PARSED, plain_numbers=plain_numbers)
+    return results.unionByName(scanned(opened).drop(_PARSED, OUTLINE, PLACES))
+
+
+def _exploded(
+    replies: DataFrame,
+    rule: Unwrapping,
+    scan: Scan | None,
+    data_type: str,
+    plain_numbers: bool,
+    rewrite: Callable[[str], str],
+    convert: Step,
+    spread: bool = False,
+) -> DataFrame:
+    """The answers' records. Source texts get their ``data_type`` by ``rewrite`` and ``convert``."""
+    is_answer = _error(rule).isNull()
 
+    def parsed(opened: DataFrame) -> DataFrame:
+        records = F.when(is_answer, _records(rule, "variant" if spread else data_type))
+        exploded = opened.select("*", F.posexplode(records).alias("record_pos", "record"))
+        exploded = exploded.drop(_PARSED, "body")
+        if not spread:
+            return exploded
+        tasks = int(replies.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        dealt = exploded.repartition(tasks, "reply_id", "record_pos")
+        return dealt.withColumn("record", Json(F.col("record")).cast(data_type))
+
+    def scanned(opened: DataFrame) -> DataFrame:
+        placed = opened.withColumn("_place", F.when(is_answer, _place(rule))).drop(_PARSED)
+        sources = source_records(placed, F.col("_place"), rewrite)
+        return convert(sources.drop("_place", "field_count"))
+
+    return _by_size(replies, rule, scan, parsed, scanned, plain_numbers=plain_numbers)
 
-# Expressions that are the same for every table are built once, since that takes many calls.
-@cache
-def _plain_body() -> Column:
-    return F.explode(F.array(with_plain_numbers(F.col("body"))))
+
+def _texts(
+    replies: DataFrame, rule: Unwrapping, scan: Scan | None, data_type: str, spread: bool
+) -> DataFrame:
+    def convert(sources: DataFrame) -> DataFrame:
+        return sources.withColumn("record", read_long_json(F.col("record"), data_type))
+
+    return _exploded(replies, rule, scan, data_type, True, with_text_values, convert, spread)
 
 
-@cache
-def _is_oversize() -> Column:
-    """Whether a body is JSON although it could not be parsed as a whole."""
-    body = F.col("body")
-    return F.when(F.col(_PARSED).isNull() & is_long(body), is_strict_json(body)).otherwise(False)
+def _as_variant(sources: DataFrame, data_type: str, plain_numbers: bool) -> DataFrame:
+    parsed = with_parsed_json(sources, F.col("record"), "record", plain_numbers=plain_numbers)
+    return parsed.withColumn("record", Json.parsed("record").cast(data_type))
 
 
-def _records(data_type: str) -> Column:
-    objects = F.filter(_STREAMED, lambda value: Json(value).is_object)
-    streamed = F.transform(objects, lambda value: Json(value).cast(data_type))
-    return F.coalesce(streamed, Json.parsed(_PARSED)[DATA].objects(data_type))
+def _steps(place: Json) -> Column:
+    return F.lit(list(place.steps)).cast("array<string>")
 
 
-@cache
-def _streamed_list() -> Column:
-    """The first non-empty list, in the order of :func:`unwrap_irregular`, of an oversize body."""
-    lists = []
-    for source in (*PAYLOAD_KEYS, None):
-        for wrapper in (None, *WRAPPER_KEYS):
-            path, layout = [key for key in (source, wrapper) if key], "array<variant>"
-            for key in reversed(path):
-                layout = f"struct<{key}: {layout}>"
-            values = reduce(Column.getField, path, read_long_json(F.col("body"), layout))
-            lists.append((source or "body", wrapper, values))
+# Expressions that are the same for every table are built once, since that takes many calls.
+@lru_cache
+def _plain_body() -> Column:
+    return F.explode(F.array(with_plain_numbers(F.col("body"))))
 
-    def found(source: str, wrapper: str | None, values: Column) -> Column:
-        objects = F.filter(values, lambda value: Json(value).is_object).alias("records")
-        names = F.lit(source).alias("source"), F.lit(wrapper).cast("string").alias("wrapper")
-        return F.when(F.array_size(values) > 0, F.struct(*names, objects))
 
-    unreadable = F.raise_error("A reply holds a single record of more than 128 MB")
-    return F.coalesce(*(found(*each) for each in lists), unreadable)
+@lru_cache
+def _records(rule: Unwrapping, data_type: str) -> Column:
+    return rule.chosen(Json.parsed(_PARSED), lambda place: place.objects(data_type))
 
 
-def _choice(name: str, value: Column) -> Column:
-    return F.struct(F.lit(name).alias("name"), value.alias("value"))
+@lru_cache
+def _place(rule: Unwrapping) -> Column:
+    return place_at(rule.chosen(Json.parsed(_PARSED), _steps))
 
 
-@cache
-def _error() -> Column:
+@lru_cache
+def _error(rule: Unwrapping) -> Column:
     envelope, status = Json.parsed(_PARSED), F.col("http_status")
     return (
         F.when(status.isNull(), "timeout")
         .when(~status.between(200, 299), "http")
         .when(envelope.variant.isNull(), "not_json")
-        .when(envelope[SUCCESS].source.eqNullSafe("false"), "rejected")
-        .when(F.col(_STREAMED).isNotNull() | envelope[DATA].exists, None)
-        .when(F.octet_length("body") > _VARIANT_BYTES, "too_large")
+        .when(rule.accepts(envelope), None)
         .otherwise("rejected")
     )
 
 
-@cache
+@lru_cache
 def _first_message() -> Column:
     first = Json.parsed(_PARSED)[MESSAGES][0]
     return F.when(first.source.startswith('"'), short_message(first.cast("string")))

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from tallylake.functions.names import normal_name, quoted
 from tallylake.operators.envelopes import record_texts
+from tallylake.operators.json_scan import Scan
+from tallylake.operators.unwrapping import STANDARD, Unwrapping
 
 # More distinct keys than this means that a source uses data as keys, which no table can hold.
 MAX_FIELDS = 50_000
@@ -64,19 +66,29 @@ def summarize(judged: DataFrame, group: str) -> dict[str, BatchSummary]:
 
 
 def text_table(
-    replies: DataFrame, fields: Iterable[str], stamps: Mapping[str, Column], *, spread: bool = False
+    replies: DataFrame,
+    fields: Iterable[str],
+    stamps: Mapping[str, Column | str],
+    rule: Unwrapping = STANDARD,
+    *,
+    spread: bool = False,
+    scan: Scan | None = Scan(),
 ) -> DataFrame:
     """One row per record: a text column per normal name of ``fields``, in order, then ``stamps``.
 
-    Stamps may use the replies' columns and ``record_pos``. Where several keys share a name, the
-    first of them in code point order that has a value wins. A name that is empty or taken by a
-    stamp is stored with a prefix, which :func:`field_name` takes off again.
+    A stamp may use the replies' columns and ``record_pos``, or be one exact key of the records.
+    Where several keys share a name, the first of them in code point order that has a value wins. A
+    name that is empty or taken by a stamp gets a prefix, which :func:`field_name` takes off again.
     """
     aliases = {f"_field_{n}": key for n, key in enumerate(sorted(fields))}
     sources = defaultdict(list)
     for alias, key in aliases.items():
         sources[_free_name(normal_name(key), stamps)].append(alias)
-    return record_texts(replies, aliases, spread=spread).select(
+    keyed = {value for value in stamps.values() if isinstance(value, str)}
+    exact = {key: F.col(alias) for alias, key in aliases.items() if key in keyed}
+    absent = F.lit(None).cast("string")
+    stamps = {name: exact.get(v, absent) if isinstance(v, str) else v for name, v in stamps.items()}
+    return record_texts(replies, aliases, rule, spread=spread, scan=scan).select(
         *[F.coalesce(*sources[name]).alias(name) for name in sorted(sources)],
         *[value.alias(name) for name, value in stamps.items()],
     )

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallylake.functions.json_values import Json
 from tallylake.jobs.ingestion.landed_files import ORDER_LAYOUT, LandedReplies
 from tallylake.jobs.monitoring.api_replies import (
     field_names,
@@ -30,14 +29,8 @@ def unwrap_reply_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
 def unwrap_wrapped_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of replies of any shape as JSON text, with where each was found."""
     answered = _replies(spark, data_dir).where(F.col("http_status") < 400).dropna(subset="body")
-    record = Json(F.col("record"))
     return unwrap_irregular(answered).select(
-        "reply_id",
-        "record_pos",
-        "source",
-        "wrapper",
-        F.size(record.keys).alias("field_count"),
-        F.to_json("record").alias("record"),
+        "reply_id", "record_pos", "source", "wrapper", "field_count", "record"
     )
 
 

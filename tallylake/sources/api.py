@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallylake.operators.envelopes import with_verdict
+from tallylake.operators.json_scan import Scan
+from tallylake.operators.unwrapping import STANDARD, Unwrapping
 from tallylake.run import Run
 from tallylake.session import materialize
 
@@ -100,15 +102,18 @@ def first_calls(requests: DataFrame, replies: DataFrame, attempts: int) -> DataF
     return requests.join(allowed, REQUEST, "left")
 
 
-def settle(requests: DataFrame, replies: DataFrame, retry: RetryPolicy) -> DataFrame:
-    """Decide each request: its answer is the first sound reply within the allowed attempts.
+def settle(
+    requests: DataFrame, replies: DataFrame, retry: RetryPolicy, rule: Unwrapping = STANDARD
+) -> DataFrame:
+    """Decide each request: its answer is the first reply that ``rule`` accepts within the attempts.
 
     The result has the requests' columns and ``attempts``, the number of calls. An answered request
     has the columns of its answer, with ``records`` and ``fields``; a failed one has an ``error``.
     ``last_error``, ``last_status`` and ``last_message`` describe the last unsuccessful call of
     either.
     """
-    calls = with_verdict(first_calls(requests, replies, retry.attempts))
+    scan = Scan().if_needed(replies)
+    calls = with_verdict(first_calls(requests, replies, retry.attempts), rule, scan=scan)
     is_sound, verdict = F.col("error").isNull(), F.struct("error", "http_status", "message")
     in_order = Window.partitionBy(*REQUEST).orderBy("attempt")
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)

@@ -13,7 +13,7 @@ from tallylake.jobs.gold.sales_totals import SalesTotals
 from tallylake.jobs.ingestion.mirrors import statement_mirror
 from tallylake.jobs.ingestion.sources import STREAMED_TITLES_ENTITY
 from tallylake.jobs.silver.entities import quarantine_entity
-from tallylake.operators.envelopes import explode_records, with_verdict
+from tallylake.operators.envelopes import record_maps, with_verdict
 from tallylake.plans.endpoints import PAYABLES, RECEIVABLES
 from tallylake.sources.api import REPLY_SCHEMA, for_endpoints
 from tallylake.storage.lakehouse import Lakehouse
@@ -36,7 +36,7 @@ class TitleIngestion:
     def __call__(self, replies: DataFrame) -> list[DataStreamWriter]:
         titles = for_endpoints(replies, [RECEIVABLES, PAYABLES])
         record = F.col("record")
-        records = explode_records(titles, "map<string,string>").select(
+        records = record_maps(titles).select(
             "reply_id",
             "record_pos",
             *[record[key].alias(normal_name(key)) for key in TITLE_FIELDS],

@@ -115,3 +115,15 @@ def test_a_very_long_string_is_read_and_still_judged_strictly(spark, closing, er
     assert tuples(with_verdict(rows), "error") == [(error,)]
     lengths = tuples(record_texts(rows, {"text": "text"}), F.length("text"))
     assert lengths == ([] if error else [(21_000_000,)])
+
+
+def test_a_small_record_beside_a_huge_string_is_found_by_every_rule(spark):
+    rows = long_reply(spark, '{"Data":{"Id":1},"Log":"', "x", 140_000_000, '","Items":[{"Id":2}]}')
+    assert tuples(describe_envelopes(rows), "shape", "snapshot_values") == [("object", 1)]
+    assert tuples(unwrap_irregular(rows), "source", "record") == [("Data", '{"Id":1}')]
+
+
+def test_a_single_record_beyond_the_size_of_a_variant_becomes_text(spark):
+    rows = long_reply(spark, '{"Data":{"n":[1e39],"text":"', "x", 140_000_000, '"}}')
+    texts = record_texts(rows, {"n": "n", "text": "text"})
+    assert tuples(texts, "n", F.length("text")) == [(f"[1{'0' * 39}]", 140_000_000)]
