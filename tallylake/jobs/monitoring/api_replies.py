@@ -11,11 +11,11 @@ from tallylake.functions.names import normal_name_of
 from tallylake.functions.sketches import quantiles
 from tallylake.functions.text import amount, clean
 from tallylake.jobs.ingestion.bronze import sound_replies
-from tallylake.operators.envelopes import explode_records, texts_by_endpoint
+from tallylake.operators.envelopes import record_shapes, texts_by_endpoint
 from tallylake.operators.history import compare_snapshots
-from tallylake.operators.schemas import infer_schemas, schema_paths
+from tallylake.operators.path_types import path_kinds, type_name
 from tallylake.plans.endpoints import DOCUMENT_FIELDS, VALUE_FIELDS
-from tallylake.session import materialize, small_table
+from tallylake.session import materialize
 from tallylake.sources.api import REQUEST, for_endpoints
 
 PERCENTILES = (50, 95, 99)
@@ -38,7 +38,7 @@ def weekly_latency(replies: DataFrame) -> DataFrame:
 def field_names(replies: DataFrame) -> DataFrame:
     """Every record key with its Bronze column name, and whether another key gets the same one."""
     fields = (
-        explode_records(replies, "map<string,struct<>>", plain_numbers=False)
+        record_shapes(replies, "map<string,struct<>>")
         .select("endpoint", F.explode(F.map_keys("record")).alias("field"))
         .groupBy("endpoint", "field")
         .count()
@@ -54,23 +54,19 @@ def field_names(replies: DataFrame) -> DataFrame:
 
 
 def record_schemas(replies: DataFrame) -> DataFrame:
-    """The type of every path in each endpoint's records, at any depth.
+    """The type of every path in each endpoint's records, at any depth and for any number of keys.
 
-    An endpoint whose keys are data has the one path ``*``, of the type ``too_wide``.
+    ``/`` leads into an object and ``[]`` into a list. A path that is always null is a string.
     """
-    schemas = infer_schemas(explode_records(replies, "variant", plain_numbers=False), "endpoint")
-    paths = [
-        (name, *path)
-        for name, schema in schemas.items()
-        for path in ([("*", "too_wide")] if schema is None else schema_paths(schema))
-    ]
-    columns = "endpoint string, path string, data_type string"
-    return small_table(replies.sparkSession, paths, columns)
+    paths = path_kinds(record_shapes(replies, "variant"), ["endpoint"])
+    path = F.substr(F.array_join("steps", ""), F.lit(2)).alias("path")
+    kinds = F.nullif(F.bit_or("kinds"), F.lit(0))
+    return paths.groupBy("endpoint", path).agg(type_name(kinds).alias("data_type"))
 
 
 def schema_drift(replies: DataFrame) -> DataFrame:
     """The fields that each endpoint gained, lost or sent in other kinds, from week to week."""
-    members = explode_records(replies, "map<string,variant>", plain_numbers=False).select(
+    members = record_shapes(replies, "map<string,variant>").select(
         "endpoint",
         utc_week("fetched_at").alias("week"),
         F.explode_outer("record").alias("field", "value"),
