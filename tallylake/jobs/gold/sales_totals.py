@@ -14,6 +14,7 @@ from tallylake.functions.text import or_blank, total
 from tallylake.jobs.silver.entities import INVOICES
 from tallylake.operators.dedupe import latest
 from tallylake.session import materialize
+from tallylake.storage.key_index import KEY, VERSION, KeyIndex
 from tallylake.storage.lakehouse import Lakehouse
 from tallylake.storage.tables import Table, clustered
 
@@ -29,20 +30,23 @@ class SalesTotals:
 
     Daily totals are partitioned by month and monthly ones by year. So are the versions, which are
     only ever appended. A version that moves an invoice also leaves a note in its old period, so
-    the totals of a period follow from that period's partition alone.
+    the totals of a period follow from that period's partition alone. An ``index`` tells the period
+    of an invoice's stored version, so a small batch reads little, however long the history is.
 
-    Gold is written before the versions. If a run stops in between, applying the batch again finds
-    the same invoices to be new and writes the same totals, so nothing is counted twice.
+    Gold is written first and the index last. If a run stops in between, applying the batch again
+    finds the same invoices to be new and writes the same totals, so nothing is counted twice.
     """
 
     totals: Table
     versions: Table
+    index: KeyIndex
     monthly: bool
 
     @classmethod
     def in_lake(cls, lake: Lakehouse, *, monthly: bool) -> SalesTotals:
         entity = "vendas_empresa_mes" if monthly else "vendas_empresa_dia"
-        return cls(lake.table("gold", entity), lake.table("silver", f"{entity}_faturas"), monthly)
+        versions = lake.table("silver", f"{entity}_faturas")
+        return cls(lake.table("gold", entity), versions, lake.key_index("gold", entity), monthly)
 
     @property
     def period(self) -> str:
@@ -53,6 +57,8 @@ class SalesTotals:
 
     def apply(self, bronze: DataFrame) -> None:
         """Take in Bronze invoice rows, recomputing only the periods that they enter or leave."""
+        if self.versions.exists() and not self.index.table.exists():
+            self.index.reset(self._index_entries(self.versions.read()))
         entries = materialize(self._entries(self._as_versions(bronze)), "invoices")
         # There is at most one period per calendar day, which bounds the set.
         count, periods = entries.agg(F.count("*"), F.collect_set(self.period)).first()
@@ -62,10 +68,12 @@ class SalesTotals:
             self._recompute(entries, periods)
         if count:
             self.versions.append(clustered(entries, [_PARTITION]), [_PARTITION])
+            self.index.add(self._index_entries(entries))
 
     def compact(self) -> int:
         """Keep only the current version of each invoice, and return their number."""
         current = latest(self.versions.read(), ["numero"], _RECENCY)
+        self.index.reset(self._index_entries(self.versions.read()))
         return self.versions.replace(clustered(current, [_PARTITION]), [_PARTITION])
 
     def _as_versions(self, bronze: DataFrame) -> DataFrame:
@@ -80,18 +88,13 @@ class SalesTotals:
         )
 
     def _entries(self, batch: DataFrame) -> DataFrame:
-        """The versions that are newer than the stored ones, and notes for the periods they leave.
-
-        Finding an invoice's stored version reads three narrow columns and shuffles only matches.
-        """
+        """The versions that are newer than the stored ones, and notes for periods they leave."""
         period, old_period = F.col(self.period), F.col("old_period")
         entries = batch.withColumn("is_present", F.lit(True))
         if self.versions.exists():
             entries = materialize(entries, "batch")
-            known = self.versions.read().join(entries.select("numero"), "numero", "left_semi")
-            stored = latest(known, ["numero"], _RECENCY).select(
-                "numero", F.col("_extracted_at").alias("old_time"), period.alias("old_period")
-            )
+            known = self.index.find(entries.select(F.col("numero").alias(KEY)))
+            stored = known.select(KEY, VERSION, period).toDF("numero", "old_time", "old_period")
             has_moved = old_period.isNotNull() & ~old_period.eqNullSafe(period)
             presences = F.when(has_moved, F.lit([True, False])).otherwise(F.lit([True]))
             entries = (
@@ -120,6 +123,10 @@ class SalesTotals:
         for emptied in starts - set(written.get["starts"]):
             self.totals.drop_partition(_PARTITION, emptied)
 
+    def _index_entries(self, versions: DataFrame) -> DataFrame:
+        present = versions.where("is_present").select("numero", "_extracted_at", self.period)
+        return present.toDF(KEY, VERSION, self.period)
+
     def _partition(self) -> Column:
         return F.trunc(self.period, "year" if self.monthly else "month")
 

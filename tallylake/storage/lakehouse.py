@@ -10,6 +10,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import SparkSession
 
 from tallylake.session import shared_folder
+from tallylake.storage.key_index import KeyIndex
+from tallylake.storage.keyed import KeyedTables
 from tallylake.storage.ledger import Ledger
 from tallylake.storage.mirror import Mirror
 from tallylake.storage.tables import Table, create_database
@@ -81,6 +83,17 @@ class Lakehouse:
     ) -> Mirror:
         return Mirror(self.table(layer, entity), keys, order)
 
+    def key_index(self, layer: str, entity: str) -> KeyIndex:
+        """The index of an entity's keys, which lies in the forge layer."""
+        return KeyIndex.at(self.table("forge", f"chaves_{_known_layer(layer)}_{entity}"))
+
+    def keyed_tables(
+        self, layer: str, homes: Mapping[str, str], keys: Sequence[str]
+    ) -> KeyedTables:
+        """The tables of some entities by their home, with the index of the first."""
+        tables = {home: self.table(layer, entity) for home, entity in homes.items()}
+        return KeyedTables(tables, self.key_index(layer, next(iter(homes.values()))), keys)
+
     def ledger(self) -> Ledger:
         return Ledger(self.table("bronze", LEDGER_ENTITY))
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 import time
 import uuid
 from collections.abc import Iterator
@@ -27,6 +28,9 @@ JOB_LOG_SCHEMA = (
 )
 QUALITY_COLUMNS = ("table_name", "test", "subject", "checked", "violations", "passed")
 
+# A table has one writer at a time, and a job may work on several tables side by side.
+_JOB_LOG_LOCK = threading.Lock()
+
 
 @dataclass
 class Task:
@@ -56,7 +60,9 @@ def logged(lake: Lakehouse, run: Run, job: str, layer: str, entity: str) -> Iter
             message[:MESSAGE_LENGTH],
             task.rows_read,
         )
-        lake.table("forge", JOB_LOG_ENTITY).append(small_table(lake.spark, [entry], JOB_LOG_SCHEMA))
+        rows = small_table(lake.spark, [entry], JOB_LOG_SCHEMA)
+        with _JOB_LOG_LOCK:
+            lake.table("forge", JOB_LOG_ENTITY).append(rows)
 
     record("STARTED")
     try:

@@ -39,8 +39,7 @@ class Mirror:
         """Add a batch with one row per key. If a task fails for good, the table stays as it was."""
         number = 1
         if self.table.exists():
-            properties = self.table.describe().get("table_properties", {})
-            number = int(properties.get(_LAST_BATCH_PROPERTY, 1)) + 1
+            number = int(self.table.get_property(_LAST_BATCH_PROPERTY) or 1) + 1
             self.table.set_property(_LAST_BATCH_PROPERTY, str(number))
         self.table.append(batch.withColumn(BATCH, F.lit(number).cast("bigint")))
 

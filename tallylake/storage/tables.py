@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from typing import Any
 
 from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
@@ -25,17 +25,22 @@ WRITE_MODES = ("append", "overwrite", "overwrite_partitions", "error", "ignore")
 _OTHER_FOLDER_SUFFIX = ".alt"
 # If that takes a new entry, it is completed under one name while the old one waits under another.
 _NEXT_SUFFIX, _RETIRED_SUFFIX = "__next", "__retired"
+_PROPERTY_PREFIX = "tallylake."
 
 
 @dataclass(frozen=True)
 class Table:
-    """A table of the catalog, whose files lie in a folder inside its database's ``location``."""
+    """A table of the catalog, whose files lie in a folder inside its database's ``location``.
+
+    ``options`` go to the writer of the file format.
+    """
 
     spark: SparkSession
     database: str
     name: str
     location: str
     format: str = "parquet"
+    options: Mapping[str, str] = field(default_factory=dict, hash=False)
 
     @property
     def qualified_name(self) -> str:
@@ -59,10 +64,14 @@ class Table:
         entry = self._entry() or self.qualified_name
         return json.loads(self.spark.sql(f"DESCRIBE EXTENDED {entry} AS JSON").collect()[0][0])
 
+    def get_property(self, key: str) -> str | None:
+        """A table property, or ``None`` if it or the table is missing."""
+        return self.describe().get("table_properties", {}).get(key) if self.exists() else None
+
     def set_property(self, key: str, value: str) -> None:
         self._repair()
-        setting = f"{_literal(key)} = {_literal(value)}"
-        self.spark.sql(f"ALTER TABLE {self.qualified_name} SET TBLPROPERTIES ({setting})")
+        setting = _settings({key: value})
+        self.spark.sql(f"ALTER TABLE {self.qualified_name} SET TBLPROPERTIES {setting}")
 
     def create(
         self,
@@ -78,14 +87,14 @@ class Table:
         make_folder(self.spark, folder or self.folder)
         clauses = [
             f"CREATE TABLE IF NOT EXISTS {self.qualified_name} ({schema.toNullable().toDDL()})",
-            f"USING {self.format} OPTIONS (partitionOverwriteMode 'dynamic')",
+            f"USING {self.format}",
+            f"OPTIONS {_settings({'partitionOverwriteMode': 'dynamic', **self.options})}",
             f"LOCATION {_literal(folder or self.folder)}",
         ]
         if partition_by:
             clauses.append(f"PARTITIONED BY ({', '.join(map(quoted, partition_by))})")
         if properties:
-            pairs = (f"{_literal(key)} = {_literal(value)}" for key, value in properties.items())
-            clauses.append(f"TBLPROPERTIES ({', '.join(pairs)})")
+            clauses.append(f"TBLPROPERTIES {_settings(properties)}")
         self.spark.sql(" ".join(clauses))
 
     def write(self, rows: DataFrame, mode: str = "append", partition_by: Sequence[str] = ()) -> int:
@@ -131,27 +140,35 @@ class Table:
         partition = f"{quoted(column)} = {_literal(str(value))}"
         self.spark.sql(f"ALTER TABLE {self.qualified_name} DROP IF EXISTS PARTITION ({partition})")
 
-    def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> int:
+    def replace(
+        self,
+        rows: DataFrame,
+        partition_by: Sequence[str] = (),
+        properties: Mapping[str, str] | None = None,
+    ) -> int:
         """Make ``rows`` the table's whole content, and return their number.
 
         Readers see the old content until the new one is complete, so a failure changes nothing
-        and ``rows`` may read this table.
+        and ``rows`` may read this table. Given ``properties`` change together with the content, and
+        the others stay.
         """
         old = self.describe() if self._repair() else None
         use_other = old is not None and not old["location"].endswith(_OTHER_FOLDER_SUFFIX)
         folder = self.folder + _OTHER_FOLDER_SUFFIX if use_other else self.folder
         writer, counted = counting_writer(rows)
         writer.partitionBy(*partition_by).option("partitionOverwriteMode", "static").save(
-            folder, format=self.format, mode="overwrite"
+            folder, format=self.format, mode="overwrite", **self.options
         )
         partitioned = bool(partition_by or (old and old.get("partition_columns")))
-        if old and not partitioned and self.read().dtypes == rows.dtypes:
+        if old and not (partitioned or properties) and self.read().dtypes == rows.dtypes:
             self.spark.sql(f"ALTER TABLE {self.qualified_name} SET LOCATION {_literal(folder)}")
         else:
             entry = self._sibling(_NEXT_SUFFIX)
             # The tables are external, so dropping an entry removes no file.
             self.spark.sql(f"DROP TABLE IF EXISTS {entry.qualified_name}")
-            entry.create(rows.schema, partition_by, folder=folder)
+            kept = old.get("table_properties", {}) if old else {}
+            own = {key: value for key, value in kept.items() if key.startswith(_PROPERTY_PREFIX)}
+            entry.create(rows.schema, partition_by, {**own, **(properties or {})}, folder)
             if partition_by:
                 entry.register_partitions()
             self._switch_to(entry)
@@ -204,12 +221,12 @@ class Table:
 
     def _widened_for(self, batch: StructType) -> StructType:
         stored = self.read().schema
-        types = {field.name.lower(): field.dataType.simpleString() for field in stored}
-        for field in batch:
-            offered = field.dataType.simpleString()
-            if (kept := types.get(field.name.lower(), offered)) != offered:
-                raise SchemaConflict(f"{self.name}.{field.name} is stored as {kept}, not {offered}")
-        added = StructType([field for field in batch if field.name.lower() not in types])
+        types = {each.name.lower(): each.dataType.simpleString() for each in stored}
+        for each in batch:
+            offered = each.dataType.simpleString()
+            if (kept := types.get(each.name.lower(), offered)) != offered:
+                raise SchemaConflict(f"{self.name}.{each.name} is stored as {kept}, not {offered}")
+        added = StructType([each for each in batch if each.name.lower() not in types])
         if not added:
             return stored
         self.spark.sql(
@@ -237,5 +254,9 @@ def counting_writer(rows: DataFrame) -> tuple[DataFrameWriter, Observation]:
     return rows.observe(counted, F.count("*").alias("rows")).write, counted
 
 
+def _settings(pairs: Mapping[str, str]) -> str:
+    return f"({', '.join(f'{_literal(key)} = {_literal(value)}' for key, value in pairs.items())})"
+
+
 def _literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
