@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallylake.functions.dates import utc_date
 from tallylake.functions.names import normal_name_of, quoted
-from tallylake.jobs.ingestion.bronze import business_columns, read_bronze
+from tallylake.jobs.ingestion.bronze import LOAD_DATE, business_columns, read_bronze
 from tallylake.operators.dedupe import RECENCY
 from tallylake.operators.tabulate import stacked
 from tallylake.plans.endpoints import PAYABLES, RECEIVABLES
@@ -82,16 +84,25 @@ class LakeTables:
     folders: Mapping[str, str] = field(default_factory=dict)
 
     def __getitem__(self, table: str) -> DataFrame:
+        return self.loaded_since(table, None)
+
+    def loaded_since(self, table: str, day: date | None) -> DataFrame:
+        """The rows written on ``day`` or later, opening no older file. A snapshot is whole."""
         spark = self.lake.spark
         if table in SNAPSHOT_SOURCES:
             stored = read_folder(spark, self.folders[table]) if table in self.folders else None
-            return small_table(spark, [], SNAPSHOT_SOURCES[table]) if stored is None else stored
+            columns = f"{SNAPSHOT_SOURCES[table]}, _ingested_at timestamp"
+            return small_table(spark, [], columns) if stored is None else stored
         if table in self.folders:
             return spark.read.parquet(self.folders[table])
         source = BRONZE_SOURCES.get(table, BronzeSource((table,), ()))
         rows = stacked(read_bronze(self.lake, name, source.columns) for name in source.endpoints)
+        if day:
+            rows = rows.where(F.col(LOAD_DATE) >= day)
         if source.streamed and (stream := self.lake.table("bronze", source.streamed)).exists():
-            rows = stacked([rows, _as_loaded(stream.read(), source.columns)])
+            written_on = utc_date("_metadata.file_modification_time")
+            streamed = stream.read().where(written_on >= day) if day else stream.read()
+            rows = stacked([rows, _as_loaded(streamed, source.columns)])
         kept = [*map(quoted, business_columns(rows)), "_environment", "_endpoint", *RECENCY]
         renamed = {**source.renamed, "_environment": "environment"}
         return rows.select(kept).withColumnsRenamed(renamed)

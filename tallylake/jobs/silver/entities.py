@@ -42,6 +42,7 @@ class Entity:
 
     ``renamed`` names the Bronze column where it differs from the Silver one. A row whose
     ``required`` columns cannot all be read goes to quarantine; no older version takes its place.
+    ``control_total`` is the amount whose sum a refresh reports, to reconcile it with the source.
     """
 
     source: str
@@ -50,6 +51,7 @@ class Entity:
     columns: Mapping[str, str]
     renamed: Mapping[str, str] = field(default_factory=dict)
     required: Sequence[str] = ()
+    control_total: str | None = None
 
     def __post_init__(self) -> None:
         if unknown := set(self.columns.values()) - set(READERS):
@@ -75,9 +77,12 @@ class Entity:
         """The current rows and those without a key, typed, for :func:`split_and_replace`."""
         has_no_key = reduce(or_, [F.col(name).isNull() for name in self.keys])
         keyless = with_text_columns(bronze, self.source_columns).where(has_no_key)
+        return self.with_verdict(self.newest(bronze).unionByName(keyless))
+
+    def with_verdict(self, rows: DataFrame, *kept: str) -> DataFrame:
+        """Bronze rows typed, with ``RAW`` values for those to reject and ``kept`` columns."""
         raw = F.struct(*map(quoted, dict.fromkeys([*self.source_columns, "_extracted_at"])))
-        rows = self.newest(bronze).unionByName(keyless)
-        typed = rows.select(*self.keys, *map(self.read, self.columns), raw.alias(RAW))
+        typed = rows.select(*self.keys, *map(self.read, self.columns), raw.alias(RAW), *kept)
         return rejecting(typed, unreadable([*self.keys, *self.required]))
 
     def conform(self, bronze: DataFrame, *names: str) -> DataFrame:
@@ -102,6 +107,7 @@ CUSTOMERS = Entity(
         "data_atualizacao": "unchanged",
     },
     renamed={"data_atualizacao": "_extracted_at"},
+    control_total="limite_credito",
 )
 TITLES = Entity(
     source="bronze_titles",
@@ -120,6 +126,7 @@ TITLES = Entity(
     },
     renamed={"tipo": "_endpoint"},
     required=["valor", "data_vencimento"],
+    control_total="valor",
 )
 INVOICES = Entity(
     source="bronze_invoices",
@@ -133,12 +140,16 @@ INVOICES = Entity(
         "valor_total": "amount",
     },
     required=["data_fatura", "valor_total"],
+    control_total="valor_total",
 )
+_BALANCE_AMOUNTS = ("saldo_anterior", "debito", "credito", "saldo_final")
 BALANCES = Entity(
     source="bronze_balances",
     target="saldos",
     keys=["empresa", "anomes", "conta"],
-    columns=dict.fromkeys(["saldo_anterior", "debito", "credito", "saldo_final"], "amount"),
+    columns=dict.fromkeys(_BALANCE_AMOUNTS, "amount"),
+    required=_BALANCE_AMOUNTS,
+    control_total="saldo_final",
 )
 ACCOUNTS = Entity(
     source="bronze_accounts",

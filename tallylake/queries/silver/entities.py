@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import UTC, datetime
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallylake.jobs.publishing import publish
-from tallylake.jobs.silver.entities import CUSTOMERS, INVOICES, TITLES, refine
+from tallylake.jobs.silver.dimensions import conform_dimensions
+from tallylake.jobs.silver.entities import CUSTOMERS, INVOICES, STANDARD_ENTITIES, TITLES, refine
 from tallylake.jobs.silver.invoices import refine_invoice_lines
 from tallylake.jobs.silver.leads import PHASES_ENTITY, ordered_phases
+from tallylake.jobs.silver.refresh import refresh_silver
 from tallylake.operators.dedupe import keep_first_copy
-from tallylake.queries.workspace import Workspace
+from tallylake.queries.workspace import Workspace, new_run
 from tallylake.sources.folders import Export
 
 
@@ -50,3 +55,34 @@ def dedupe_keep_first(spark: SparkSession, data_dir: str) -> DataFrame:
     statements = Export(spark, data_dir)["invoice_statements"].drop("observacao")
     identity = ["num_fatura", "valor_fatura", "data_vencimento"]
     return keep_first_copy(statements, identity, "id_fatura_bruta")
+
+
+def silver_layer_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build every entity from the loads before June, merge the rest, and account for its keys."""
+    work = Workspace.over(spark, data_dir)
+
+    def merge(is_new: Column) -> DataFrame:
+        return refresh_silver(
+            work.lake, new_run(), STANDARD_ENTITIES, lambda table, _: work[table].where(is_new)
+        )
+
+    is_early = F.col("_extracted_at") < datetime(2025, 6, 1, tzinfo=UTC)
+    merge(is_early)
+    return merge(~is_early)
+
+
+def silver_conformed_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the dimensions from the snapshots before 25 June, merge the rest, and return them."""
+    work = Workspace.over(spark, data_dir)
+    is_early = F.col("fetched_at") < datetime(2025, 6, 25, tzinfo=UTC)
+    conform_dimensions(work.lake, new_run(), work["api_replies"].where(is_early))
+    return conform_dimensions(work.lake, work.run, work["api_replies"].where(~is_early)).select(
+        "environment",
+        "dimension",
+        "codigo",
+        "member_key",
+        "nome",
+        "data_atualizacao",
+        "snapshots",
+        "in_source",
+    )
