@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Mapping
 from functools import partial
 from urllib.parse import quote
@@ -11,26 +10,21 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallylake.functions.names import quoted
 from tallylake.functions.text import or_blank, short_message
 from tallylake.operators.envelopes import unwrap_irregular
-from tallylake.operators.schemas import (
-    SchemaConflict,
-    fit_to_stored,
-    infer_schemas,
-    widened,
-    with_distinct_names,
-)
+from tallylake.operators.json_scan import Scan
+from tallylake.operators.path_types import KINDS, path_kinds, schema_paths, type_name
+from tallylake.operators.schemas import infer_schemas
 from tallylake.operators.tabulate import stacked
 from tallylake.run import Run
-from tallylake.session import concurrently, materialize
-from tallylake.sources.api import REQUEST, Api, RetryPolicy, first_calls
-from tallylake.sources.folders import read_folder, repair_folder, replace_folder
+from tallylake.session import concurrently, materialize, small_table
+from tallylake.sources.api import REQUEST, Api, RetryPolicy, first_calls, for_endpoints
 from tallylake.storage.lakehouse import TABLE_PREFIXES, Lakehouse, table_name
+from tallylake.storage.typed import INGESTED, TypedTable
 
 CALL_LOG_ENTITY = "chamadas"
+TOO_LARGE = "A single record has more than the 128 MB that a typed row can hold"
 
-_INGESTED = "_ingestion_ts_utc"
 _ONE_ATTEMPT = RetryPolicy(attempts=1)
 _TOO_WIDE = "The records have more distinct keys than a table can hold"
 
@@ -47,8 +41,8 @@ def load_typed(lake: Lakehouse, api: Api, run: Run, definitions: DataFrame) -> D
     turn = F.row_number().over(in_order)
     requests = materialize(definitions.dropDuplicates(REQUEST).withColumn("turn", turn), "plan")
     turns, endpoints = requests.agg(F.max("turn"), F.collect_set("endpoint")).first()
-    folders = {name: read_folder(lake.spark, typed_folder(lake, name)) for name in endpoints}
-    stored = {name: rows.schema for name, rows in folders.items() if rows is not None}
+    tables = {name: typed_table(lake, name) for name in endpoints}
+    stored = {name: schema for name in endpoints if (schema := tables[name].record_schema())}
     if api.is_replay or not turns:
         made = _call(api, run, requests, stored)
     else:
@@ -56,8 +50,12 @@ def load_typed(lake: Lakehouse, api: Api, run: Run, definitions: DataFrame) -> D
 
     records = materialize(_records(made).select(*REQUEST, "record"), "records", ["endpoint"])
     schemas = infer_schemas(records, "endpoint")
-    writes = [partial(_append, lake, run, records, *table) for table in schemas.items()]
-    unwritten = _looked_up(dict(zip(schemas, concurrently(lake.spark, writes))), F.col("endpoint"))
+    stamps = {INGESTED: F.lit(run.iso_clock)}
+    writes = [
+        partial(try_append, tables[name], for_endpoints(records, [name]), schema, stamps)
+        for name, schema in schemas.items()
+    ]
+    unwritten = looked_up(dict(zip(schemas, concurrently(lake.spark, writes))), F.col("endpoint"))
     calls = made.withColumn("problem", F.coalesce("problem", unwritten))
 
     log = lake.table("forge", CALL_LOG_ENTITY)
@@ -65,10 +63,34 @@ def load_typed(lake: Lakehouse, api: Api, run: Run, definitions: DataFrame) -> D
     return log.read().where(F.col("run_id") == run.id)
 
 
-def typed_folder(lake: Lakehouse, endpoint: str) -> str:
-    """Where an endpoint's typed records lie. Read it with ``mergeSchema``."""
+def typed_table(lake: Lakehouse, endpoint: str) -> TypedTable:
+    """The folder of an endpoint's typed records."""
     name = table_name("bronze", quote(lake.target(endpoint), safe=""))
-    return f"{lake.location('bronze')}/typed/{name}"
+    return TypedTable(lake.spark, f"{lake.location('bronze')}/typed/{name}")
+
+
+def try_append(
+    table: TypedTable,
+    records: DataFrame,
+    inferred: StructType | None,
+    stamps: Mapping[str, Column],
+    *,
+    mixed_as_text: bool = False,
+) -> str | None:
+    """Append records to their table, or return why that failed."""
+    if inferred is None:
+        return _TOO_WIDE
+    try:
+        table.append(records, inferred, stamps, mixed_as_text=mixed_as_text)
+    except Exception as error:
+        return f"{type(error).__name__}: {error}"
+    return None
+
+
+def looked_up(texts: Mapping[str, str | None], key: Column) -> Column:
+    """The text that a small dictionary has for a row's key, or null."""
+    pairs = [F.lit(part) for pair in texts.items() if pair[1] for part in pair]
+    return F.create_map(*pairs).cast("map<string,string>")[key]
 
 
 def _call_in_turns(
@@ -92,83 +114,44 @@ def _call(api: Api, run: Run, requests: DataFrame, stored: Mapping[str, StructTy
         status >= 400, F.concat_ws(": ", F.concat(F.lit("HTTP "), status), "body")
     )
     replies = api.call(requests.drop("turn"), _ONE_ATTEMPT, run)
-    calls = first_calls(requests.select(*REQUEST, "turn"), replies, 1).select(
-        *REQUEST, "turn", "body", short_message(problem).alias("problem")
+    called = first_calls(requests.select(*REQUEST, "turn"), replies, 1)
+    calls = materialize(
+        called.select(*REQUEST, "turn", "body", short_message(problem).alias("problem")), "calls"
     )
-    if stored:
-        conflict = _looked_up(_conflicts(calls, stored), _request_name())
-        calls = calls.withColumn("problem", F.coalesce("problem", conflict))
-    earlier = Window.partitionBy("environment").orderBy("turn")
-    errors_before = F.count("problem").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
-    return materialize(calls.withColumn("before", errors_before).where("before = 0"), "calls")
-
-
-def _conflicts(calls: DataFrame, stored: Mapping[str, StructType]) -> dict[str, str | None]:
-    """Why a request's records do not fit their folder, for the tables where some do not."""
-
-    def problem(endpoint: str, schema: StructType | None) -> str | None:
-        try:
-            _fitted(schema, stored[endpoint])
-        except SchemaConflict as conflict:
-            return str(conflict)
-        return None
-
-    records = _records(calls.where(F.col("endpoint").isin(*stored)))
-    tables = infer_schemas(records, "endpoint")
-    suspects = [name for name, schema in tables.items() if problem(name, schema)]
-    if not suspects:
-        return {}
-    named = records.where(F.col("endpoint").isin(suspects)).withColumn("name", _request_name())
-    requests = infer_schemas(named, "name")
-    return {
-        name: problem(json.loads(name)["endpoint"], schema) for name, schema in requests.items()
-    }
+    if stored or Scan().if_needed(calls):
+        refused = calls.join(materialize(_refusals(calls, stored), "refusals"), REQUEST, "left")
+        calls = refused.withColumn("problem", F.coalesce("problem", "refusal")).drop("refusal")
+    ends = calls.dropna(subset="problem").groupBy("environment").agg(F.min("turn").alias("end"))
+    made = calls.join(materialize(ends, "first-errors"), "environment", "left")
+    return made.where(F.col("end").isNull() | (F.col("turn") <= F.col("end"))).drop("end")
+
+
+def _refusals(calls: DataFrame, stored: Mapping[str, StructType]) -> DataFrame:
+    """Why a request's records do not fit their table. Each is judged on the executors."""
+    records = materialize(_records(calls).select(*REQUEST, "record"), "records")
+    paths = [
+        (endpoint, steps, KINDS[name])
+        for endpoint, schema in stored.items()
+        for steps, name in schema_paths(schema)
+    ]
+    known = small_table(calls.sparkSession, paths, "endpoint string, steps array<string>, held int")
+    held, brought = type_name(F.col("held")), type_name(F.col("kinds"))
+    mixes_kinds = (held != "string") & (type_name(F.expr("held | kinds")) == "string")
+    path = F.substr(F.array_join("steps", ""), F.lit(2))
+    message = F.format_string("%s is stored as %s, not %s", path, held, brought)
+    conflicts = path_kinds(records, REQUEST).join(known, ["endpoint", "steps"]).where(mixes_kinds)
+    too_large = records.where(F.col("record").isNull()).select(*REQUEST, F.lit(TOO_LARGE))
+    refusals = conflicts.select(*REQUEST, message.alias("refusal")).union(too_large)
+    return refusals.groupBy(REQUEST).agg(F.min("refusal").alias("refusal"))
 
 
 def _records(calls: DataFrame) -> DataFrame:
-    return unwrap_irregular(calls.where(F.col("problem").isNull()).select(*REQUEST, "body"))
-
-
-def _request_name() -> Column:
-    return F.to_json(F.struct(*REQUEST))
-
-
-def _looked_up(problems: Mapping[str, str | None], key: Column) -> Column:
-    pairs = [F.lit(part) for pair in problems.items() if pair[1] for part in pair]
-    return F.create_map(*pairs).cast("map<string,string>")[key]
-
-
-def _fitted(inferred: StructType | None, stored: StructType | None) -> StructType:
-    if inferred is None:
-        raise SchemaConflict(_TOO_WIDE)
-    return fit_to_stored(inferred, stored) if inferred.fields else inferred
-
-
-def _append(
-    lake: Lakehouse, run: Run, records: DataFrame, endpoint: str, inferred: StructType | None
-) -> str | None:
-    """Append an endpoint's records to its folder, or return why that failed."""
-    folder = typed_folder(lake, endpoint)
-    try:
-        repair_folder(lake.spark, folder)
-        stored = read_folder(lake.spark, folder)
-        schema = _fitted(inferred, None if stored is None else stored.schema)
-        if stored is not None and (wider := widened(stored.schema, schema)) != stored.schema:
-            # Parquet cannot merge files of long and double, so the old ones are converted once.
-            columns = [F.col(quoted(f.name)).cast(f.dataType).alias(f.name) for f in wider]
-            replace_folder(lake.spark, folder, stored.select(columns).write)
-        typed = F.col("record").try_cast(schema)
-        named = typed.cast(with_distinct_names(schema, frozenset([_INGESTED])))
-        rows = records.where(F.col("endpoint") == endpoint).select(named.alias("record"))
-        stamped = rows.select("record.*", F.lit(run.iso_clock).alias(_INGESTED))
-        stamped.write.parquet(folder, mode="append")
-    except Exception as error:
-        return f"{type(error).__name__}: {error}"
-    return None
+    answered = calls.where(F.col("problem").isNull()).select(*REQUEST, "body")
+    return unwrap_irregular(answered, typed=True)
 
 
 def _log_rows(calls: DataFrame, lake: Lakehouse, run: Run) -> DataFrame:
-    target = F.coalesce(_looked_up(lake.targets, F.col("endpoint")), "endpoint")
+    target = F.coalesce(looked_up(lake.targets, F.col("endpoint")), "endpoint")
     has_succeeded = F.col("problem").isNull()
     return calls.select(
         F.uuid().alias("execution_id"),

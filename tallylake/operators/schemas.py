@@ -4,15 +4,16 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterator
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tallylake.functions.json_values import Json, with_plain_numbers
 from tallylake.session import collect_at_most
 
-MAX_SCHEMAS = 10_000
+MAX_TABLES = 10_000
 MAX_SCHEMA_CHARS = 1_000_000
 
 _QUOTED_NAME_OR_OBJECT = re.compile(r"(`(?:[^`]|``)*`)|OBJECT<")
@@ -23,12 +24,12 @@ class SchemaConflict(ValueError):
 
 
 def infer_schemas(records: DataFrame, group: str) -> dict[str, T.StructType | None]:
-    """The schema of each group's VARIANT ``record`` objects, from all of them.
+    """The schema of each table, named in ``group``, from all of its VARIANT ``record`` objects.
 
     Tasks merge the schemas of their own records, so only one schema per task and group is
     shuffled. Whole numbers are long and other numbers double. Mixed kinds are strings, and what is
-    always null has the null type. A group whose keys are data, so that its schema is longer than
-    ``MAX_SCHEMA_CHARS``, has none.
+    always null has the null type. Keys that are data make a schema of over ``MAX_SCHEMA_CHARS``,
+    and such a table gets none; :mod:`tallylake.operators.path_types` describes any records.
     """
     spark, view = records.sparkSession, f"records_{uuid.uuid4().hex}"
     # By default Spark would merge keys that differ only in case, and so lose one of them. The
@@ -43,35 +44,22 @@ def infer_schemas(records: DataFrame, group: str) -> dict[str, T.StructType | No
         written = F.schema_of_variant_agg("record").alias("written")
         fitting = F.when(F.length("written") <= MAX_SCHEMA_CHARS, F.col("written"))
         merged = shared.groupBy(group).agg(written).select(group, fitting)
-        inferred = dict(collect_at_most(merged, MAX_SCHEMAS, "schemas"))
+        inferred = dict(collect_at_most(merged, MAX_TABLES, "typed tables"))
     finally:
         spark.catalog.dropGlobalTempView(view)
     return {name: inferred[name] and _parsed(inferred[name]) for name in sorted(inferred)}
 
 
-def schema_paths(schema: T.StructType, prefix: str = "") -> Iterator[tuple[str, str]]:
-    """Every path with its type name: ``/`` leads into an object and ``[]`` into a list."""
-
-    def name_of(data_type: T.DataType) -> str:
-        return "string" if isinstance(data_type, T.NullType) else data_type.typeName()
-
-    for field in schema:
-        path, data_type = prefix + field.name, field.dataType
-        yield path, name_of(data_type)
-        while isinstance(data_type, T.ArrayType):
-            path, data_type = path + "[]", data_type.elementType
-            yield path, name_of(data_type)
-        if isinstance(data_type, T.StructType):
-            yield from schema_paths(data_type, path + "/")
-
-
-def fit_to_stored(new: T.DataType, stored: T.DataType | None, path: str = "record") -> T.DataType:
-    """The type in which to read new JSON values so that their files merge with the stored ones.
+def fit_to_stored(
+    new: T.DataType, stored: T.DataType | None, path: str = "record", *, mixed_as_text: bool = False
+) -> T.DataType:
+    """The type in which to read new JSON values so that they make one table with the stored ones.
 
     A stored string takes any value and a stored double takes whole numbers. Fractions need a stored
-    long to be :func:`widened`. Parquet has no type for a field that is always null, nor for an
-    object without keys; new ones become strings.
+    long to be :func:`widened`, as does, with ``mixed_as_text``, any other kind. Parquet has no type
+    for a field that is always null, nor for an object without keys; new ones become strings.
     """
+    fit = partial(fit_to_stored, mixed_as_text=mixed_as_text)
     if isinstance(stored, T.StringType) or isinstance(new, T.NullType):
         return stored or T.StringType()
     if isinstance(new, T.StructType) and isinstance(stored, T.StructType | None):
@@ -79,30 +67,50 @@ def fit_to_stored(new: T.DataType, stored: T.DataType | None, path: str = "recor
             return stored or T.StringType()
         known = {field.name: field.dataType for field in stored or []}
         return T.StructType(
-            [
-                T.StructField(f.name, fit_to_stored(f.dataType, known.get(f.name), f.name))
-                for f in new
-            ]
+            [T.StructField(f.name, fit(f.dataType, known.get(f.name), f.name)) for f in new]
         )
     if isinstance(new, T.ArrayType) and isinstance(stored, T.ArrayType | None):
-        return T.ArrayType(fit_to_stored(new.elementType, stored and stored.elementType, path))
+        return T.ArrayType(fit(new.elementType, stored and stored.elementType, path))
     if stored is None or stored == new:
         return new
     if {new, stored} == {T.LongType(), T.DoubleType()}:
         return T.DoubleType()
+    if mixed_as_text:
+        return T.StringType()
     raise SchemaConflict(f"{path} is stored as {stored.simpleString()}, not {new.simpleString()}")
 
 
-def widened(stored: T.DataType, new: T.DataType | None) -> T.DataType:
-    """The stored type, with a double wherever it has a long and ``new`` has a double."""
+def widened(stored: T.DataType | None, new: T.DataType) -> T.DataType:
+    """The type that holds the stored values and those of a fitted type. New fields come last."""
     if isinstance(stored, T.StructType) and isinstance(new, T.StructType):
-        offered = {field.name: field.dataType for field in new}
-        return T.StructType(
-            [T.StructField(f.name, widened(f.dataType, offered.get(f.name))) for f in stored]
-        )
+        types = {field.name: field.dataType for field in stored}
+        types |= {f.name: widened(types.get(f.name), f.dataType) for f in new}
+        return T.StructType([T.StructField(*field) for field in types.items()])
     if isinstance(stored, T.ArrayType) and isinstance(new, T.ArrayType):
         return T.ArrayType(widened(stored.elementType, new.elementType))
-    return new if (stored, new) == (T.LongType(), T.DoubleType()) else stored
+    return new
+
+
+def converted(value: Column, old: T.DataType, new: T.DataType) -> Column:
+    """A stored value in its :func:`widened` type. What becomes text reads as its compact JSON."""
+    if old == new:
+        return value
+    if isinstance(new, T.StructType):
+        fields = [
+            converted(value[f.name], old[f.name].dataType, f.dataType)
+            if f.name in old.names
+            else F.lit(None).cast(f.dataType)
+            for f in new
+        ]
+        return F.when(value.isNotNull(), F.struct(*fields).cast(new))
+    if isinstance(new, T.ArrayType):
+        return F.transform(value, lambda each: converted(each, old.elementType, new.elementType))
+    if isinstance(old, T.StructType | T.ArrayType):
+        return F.to_json(value)
+    if isinstance(old, T.DoubleType):
+        number = Json(F.try_parse_json(with_plain_numbers(F.to_json(F.array(value)))))
+        return number[0].cast("string")
+    return value.cast(new)
 
 
 def with_distinct_names(data_type: T.DataType, taken: frozenset[str] = frozenset()) -> T.DataType:

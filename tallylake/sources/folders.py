@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from contextlib import closing
 from dataclasses import dataclass, field
 from typing import Protocol
 
@@ -88,6 +89,21 @@ def count_files(spark: SparkSession, folder: str, pattern: str) -> int:
     return len(file_system.globStatus(path) or ())
 
 
+def create_text_file(spark: SparkSession, file: str, text: str) -> None:
+    """Write a small, new file, which takes its name only when it is complete."""
+    staged = f"{file}.{uuid.uuid4().hex}"
+    file_system, path = _locate(spark, staged)
+    with closing(file_system.create(path)) as stream:
+        stream.write(text.encode())
+    _move(spark, staged, file)
+
+
+def read_text_file(spark: SparkSession, file: str) -> str:
+    file_system, path = _locate(spark, file)
+    with closing(file_system.open(path)) as stream:
+        return stream.readAllBytes().decode()
+
+
 def _exists(spark: SparkSession, folder: str) -> bool:
     file_system, path = _locate(spark, folder)
     return file_system.exists(path)

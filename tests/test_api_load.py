@@ -18,7 +18,7 @@ from tallylake.jobs.ingestion.bronze import (
     rebuild_from_archive,
 )
 from tallylake.jobs.ingestion.run_reports import audit, preview
-from tallylake.jobs.ingestion.typed_load import load_typed, typed_folder
+from tallylake.jobs.ingestion.typed_load import load_typed, typed_table
 from tallylake.operators import tabulate
 from tallylake.operators.schemas import SchemaConflict
 from tallylake.plans.coverage import reopen_premature
@@ -284,17 +284,17 @@ def test_a_typed_load_keeps_types_and_stops_at_the_first_error(spark, lake, run)
     ]
     assert len(set(values(log, "execution_id"))) == 4
     stamp = "2025-06-30T23:00:00.000000"
-    nested = spark.read.parquet(typed_folder(lake, "a"))
+    nested = typed_table(lake, "a").read()
     assert tuples(nested) == [(1.0, {"l": [True]}, stamp), (2.5, None, stamp)]
-    assert tuples(spark.read.parquet(typed_folder(lake, "b")), "raw") == [("plain text",)]
-    assert data_files(typed_folder(lake, "c")) == data_files(typed_folder(lake, "e")) == {}
+    assert tuples(typed_table(lake, "b").read(), "raw") == [("plain text",)]
+    assert [data_files(typed_table(lake, name).folder) for name in "ce"] == [{}, {}]
 
 
 def test_later_typed_loads_fit_or_widen_the_stored_types(spark, lake, run):
     typed(spark, lake, run, ("a", 200, envelope({"x": 1.5, "n": 1, "o": {"l": [1]}})))
     typed(spark, lake, run, ("a", 200, envelope({"x": 2, "n": None, "new": "v"})))
     typed(spark, lake, run, ("a", 200, envelope({"x": 3, "n": 10.5, "o": {"l": [0.5]}})))
-    stored = spark.read.parquet(typed_folder(lake, "a"), mergeSchema=True)
+    stored = typed_table(lake, "a").read()
     assert tuples(stored, "x", "n", "o.l", "new") == [
         (1.5, 1.0, [1.0], None),
         (2.0, None, None, "v"),
@@ -327,7 +327,7 @@ def test_no_call_follows_an_error_and_a_conflict_spares_other_environments(spark
         ("well-1", "SUCCESS", ""),
         ("well-2", "SUCCESS", ""),
     ]
-    assert values(spark.read.parquet(typed_folder(lake, "a")), "flag") == [False, True]
+    assert values(typed_table(lake, "a").read(), "flag") == [False, True]
 
 
 def test_an_endpoint_with_too_many_keys_fails_alone(spark, lake, run, monkeypatch):
