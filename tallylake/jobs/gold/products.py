@@ -2,114 +2,184 @@
 
 from __future__ import annotations
 
-from tallylake.jobs.quality.products import DataProduct
+from tallylake.jobs.quality.products import DataProduct, Expectation
 
 MONEY = "decimal(28,2)"
+REVENUE = "receita_total"
+# The teams that answer for the products.
+SALES, TREASURY, ACCOUNTING = "sales", "treasury", "accounting"
 
 
-def _product(entity: str, source: str, key: str, measures: str, nullable: str = "") -> DataProduct:
-    """A table that is unique in the columns of ``key``, and null only in those of ``nullable``."""
-    key_names, measure_names = (
-        [part.split()[0] for part in ddl.split(", ")] for ddl in (key, measures)
-    )
-    required = [name for name in key_names + measure_names if name not in nullable.split()]
-    return DataProduct(
-        "gold", entity, f"{key}, {measures}", required, unique=key_names, source=source
-    )
+def _product(
+    name: str, entity: str, owner: str, sources: str, key: str, measures: str, nullable: str = ""
+) -> DataProduct:
+    """A table that is unique in the columns of ``key``.
+
+    Rows with any null are always counted. Where some columns are ``nullable``, so that such rows
+    are to be expected, the other columns have a test of their own.
+    """
+    keys, others = (tuple(part.split()[0] for part in ddl.split(", ")) for ddl in (key, measures))
+    tests = [*map(Expectation, ("schema", "not_null", "freshness")), Expectation("unique", keys)]
+    if nullable:
+        required = tuple(column for column in keys + others if column not in nullable.split())
+        tests.append(Expectation("not_null", required))
+    if REVENUE in others:
+        tests.append(Expectation("non_negative", (REVENUE,)))
+    schema = f"{key}, {measures}"
+    return DataProduct(name, "gold", entity, owner, schema, tuple(sources.split()), tuple(tests))
 
 
 GOLD_PRODUCTS = {
     product.entity: product
     for product in (
         _product(
-            "vendas_regiao",
+            "gold_sales_kpi",
+            "kpi_vendas",
+            SALES,
             "bronze_invoices",
+            "data_ref date",
+            "receita_total double, quantidade_vendas bigint",
+        ),
+        _product(
+            "gold_customer_statement",
+            "extrato_clientes",
+            TREASURY,
+            "bronze_titles",
+            "titulo string, kind string",
+            "pessoa string, line_no bigint, movement_date date, amount decimal(18,2), "
+            f"balance {MONEY}",
+        ),
+        _product(
+            "gold_region_totals",
+            "vendas_regiao",
+            SALES,
+            "bronze_invoices bronze_customers",
             "regiao string",
             f"receita_total {MONEY}, quantidade_vendas bigint, clientes bigint",
         ),
         _product(
+            "gold_active_customers",
             "clientes_ativos",
+            SALES,
             "bronze_invoices",
             "data_ref date",
             "invoices bigint, customers_1d bigint, customers_30d bigint, customers_90d bigint",
         ),
         _product(
+            "gold_financial_position",
             "posicao_financeira",
-            "bronze_titles",
+            TREASURY,
+            "bronze_customers bronze_titles",
             "id string",
             f"nome string, titles bigint, billed {MONEY}, settled {MONEY}, open_amount {MONEY}, "
             f"overdue_amount {MONEY}",
             nullable="nome",
         ),
         _product(
+            "gold_collections_summary",
             "resumo_cobranca",
+            TREASURY,
             "bronze_titles",
             "empresa string, bucket string",
             f"titles bigint, debtors bigint, open_amount {MONEY}",
         ),
         _product(
+            "gold_collection_speed",
             "prazo_recebimento",
+            TREASURY,
             "bronze_titles",
             "empresa string, month_start date",
             f"paid_titles bigint, on_time_titles bigint, collected {MONEY}, days_to_pay double",
         ),
         _product(
+            "gold_cash_schedule",
             "fluxo_caixa",
+            TREASURY,
             "bronze_titles",
             "empresa string, due_date date",
             f"inflow {MONEY}, outflow {MONEY}, running_net decimal(38,2)",
         ),
         _product(
+            "gold_month_end_receivables",
             "recebiveis_mes",
+            TREASURY,
             "bronze_titles",
             "empresa string, month_end date",
             f"open_titles bigint, open_amount {MONEY}, overdue_amount {MONEY}",
         ),
         _product(
+            "gold_invoice_reconciliation",
             "conciliacao_faturas",
-            "bronze_invoices",
+            ACCOUNTING,
+            "bronze_invoices bronze_titles",
             "numero string",
             f"problem string, invoice_amount decimal(18,2), titles bigint, title_amount {MONEY}",
             nullable="invoice_amount title_amount",
         ),
         _product(
+            "gold_account_paths",
             "plano_contas",
+            ACCOUNTING,
             "bronze_accounts",
             "codigo string",
             "status string, root string, depth int, path string, is_leaf boolean",
             nullable="root depth path",
         ),
         _product(
+            "gold_trial_balance",
             "balancete",
-            "bronze_balances",
+            ACCOUNTING,
+            "bronze_balances bronze_accounts",
             "empresa string, anomes string, conta string",
             f"source_rows bigint, debito {MONEY}, credito {MONEY}, saldo_final {MONEY}",
         ),
         _product(
+            "gold_product_ranking",
             "ranking_produtos",
+            SALES,
             "bronze_invoices",
             "produto string",
             f"rank bigint, lines bigint, quantidade {MONEY}, receita decimal(36,4), "
             "abc_class string",
         ),
         _product(
+            "gold_opportunity_funnel",
             "funil",
+            SALES,
             "opportunity_phases",
             "cohort date, tipo_produto string, fase string",
             "leads bigint, share double, median_hours double",
             nullable="median_hours",
         ),
         _product(
+            "gold_seller_results",
             "vendedores",
+            SALES,
             "opportunity_phases",
             "id_usuario bigint",
             "leads bigint, won_leads bigint, lost_leads bigint, win_rate double",
             nullable="win_rate",
         ),
-        _product("risco_atraso", "bronze_titles", "titulo string", "p_late double"),
-        _product("chance_conversao", "opportunity_phases", "id_lead bigint", "p_won double"),
         _product(
+            "gold_late_payment_risk",
+            "risco_atraso",
+            TREASURY,
+            "bronze_titles",
+            "titulo string",
+            "p_late double",
+        ),
+        _product(
+            "gold_lead_chances",
+            "chance_conversao",
+            SALES,
+            "opportunity_phases",
+            "id_lead bigint",
+            "p_won double",
+        ),
+        _product(
+            "gold_revenue_forecast",
             "previsao_receita",
+            SALES,
             "bronze_invoices",
             "empresa string, data_ref date",
             "forecast double",

@@ -8,9 +8,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallylake.functions.text import TOTAL_TYPE, or_blank, total
+from tallylake.operators.sequences import RUNNING, in_sequence, split_hot_keys
+from tallylake.session import materialize
 
 POSITION_ENTITY = "posicao_financeira"
 COLLECTIONS_ENTITY = "resumo_cobranca"
+STATEMENT_ENTITY = "extrato_clientes"
 
 # The ageing buckets, each with the most days overdue that it holds.
 AGEING_BUCKETS = {"not_due": 0, "1_30": 30, "31_60": 60, "61_90": 90}
@@ -169,5 +172,33 @@ def reconcile_invoices(invoices: DataFrame, titles: DataFrame) -> DataFrame:
     )
 
 
+def customer_statement(titles: DataFrame) -> DataFrame:
+    """Every charge and payment of each customer, across companies, with the running ``balance``.
+
+    A receivable with a customer, an amount and a day of issue is a charge. If it has a day of
+    payment and a paid amount other than 0, that is a payment, with the opposite sign. Lines are
+    numbered by day, charges first, then by title. The statement of a very busy customer is cut into
+    stretches of days, each of which starts from the totals of those before it.
+    """
+
+    def movement(kind: str, day: str, amount: Column) -> Column:
+        date_and_kind = F.col(day).alias("movement_date"), F.lit(kind).alias("kind")
+        return F.struct(*date_and_kind, amount.alias("amount"))
+
+    charge = movement("charge", "data_emissao", F.col("valor"))
+    is_paid = F.col("data_pagamento").isNotNull() & (F.col("valor_pago") != 0)
+    payment = F.when(is_paid, movement("payment", "data_pagamento", -F.col("valor_pago")))
+    charged = receivables(titles).dropna(subset=["pessoa", "valor", "data_emissao"])
+    both = F.inline(F.array_compact(F.array(charge, payment)))
+    movements = materialize(charged.select("pessoa", "titulo", both), "movements")
+
+    order = ["movement_date", "kind", "titulo"]
+    segmented = split_hot_keys(movements, ["pessoa"], order[0])
+    numbered = in_sequence(segmented, ["pessoa"], order).withColumnRenamed(RUNNING, "line_no")
+    summed = in_sequence(numbered, ["pessoa"], order, weight=F.col("amount"))
+    balance = F.col(RUNNING).cast(TOTAL_TYPE).alias("balance")
+    return summed.select("pessoa", "line_no", "movement_date", "titulo", "kind", "amount", balance)
+
+
 def _remainder() -> Column:
     return F.col("valor") - F.col("valor_pago")

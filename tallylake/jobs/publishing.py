@@ -2,11 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable, Mapping
+from functools import partial
+
 from pyspark.sql import DataFrame
 
+from tallylake.jobs.quality.products import (
+    DataProduct,
+    ProductCatalog,
+    SourceAges,
+    check_product,
+    results_table,
+)
 from tallylake.run import Run
+from tallylake.session import concurrently
+from tallylake.sources.folders import Tables
 from tallylake.storage.lakehouse import Lakehouse
-from tallylake.storage.logs import logged
+from tallylake.storage.logs import log_quality, logged
 
 
 def publish(
@@ -24,3 +36,35 @@ def publish(
         task.rows_written = table.replace(rows)
         task.rows_read = None if source is None else source.count()
     return table.read()
+
+
+def publish_products(
+    lake: Lakehouse,
+    run: Run,
+    descriptors: Iterable[DataProduct],
+    builders: Mapping[str, Callable[[], DataFrame]],
+    sources: Tables,
+) -> DataFrame:
+    """Publish the products that ``builders`` names, test each stored table, and log the results.
+
+    The ``descriptors`` are registered first. The one then in force, which may be a later version
+    that was stored by someone else, decides where a product goes and which tests run. A failed test
+    removes no row, and a product that raises an error stops no other.
+    """
+    in_force = ProductCatalog(lake).register(descriptors)
+    if undeclared := sorted(builders.keys() - in_force.keys()):
+        raise ValueError(f"No descriptor is stored for {', '.join(undeclared)}")
+    ages, results = SourceAges(sources, run.clock), []
+
+    def publish_one(product: DataProduct) -> None:
+        table = lake.table(product.layer, product.entity)
+        with logged(lake, run, f"publish_{product.entity}", product.layer, product.entity) as task:
+            task.rows_written = table.replace(builders[product.name]())
+            results.extend(check_product(product, table.read(), ages))
+
+    try:
+        concurrently(lake.spark, [partial(publish_one, in_force[name]) for name in builders])
+    finally:
+        tested = results_table(lake.spark, sorted(results))
+        log_quality(lake, run, tested)
+    return tested

@@ -1,75 +1,159 @@
-"""A published table's promises to its readers, tested in one pass over it."""
+"""Data products: what a table promises its readers, tested from a stored descriptor."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Sequence
+from dataclasses import astuple, dataclass, field
 from datetime import datetime, timedelta
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallylake.storage.lakehouse import table_name
+from tallylake.functions.names import quoted
+from tallylake.session import collect_at_most, small_table
+from tallylake.sources.folders import Tables
+from tallylake.storage.lakehouse import Lakehouse, table_name
 
+CATALOG_ENTITY = "produtos_de_dados"
 FRESHNESS_TARGET = timedelta(hours=24)
+MAX_DESCRIPTORS = 100_000
+
+# The tests that count rows, by what makes a value offend, and then the others.
+ROW_TESTS = {"not_null": lambda value: value.isNull(), "non_negative": lambda value: value < 0}
+TEST_KINDS = (*ROW_TESTS, "schema", "unique", "freshness")
+# When the API's loads and the database's snapshots wrote a row.
+LOAD_STAMPS = ("_extracted_at", "_ingested_at")
+
+_DESCRIPTOR_SCHEMA = (
+    "name string, layer string, entity string, owner string, schema string, sources array<string>, "
+    "tests array<struct<kind: string, columns: array<string>>>, version int, freshness_hours double"
+)
+_RESULT_SCHEMA = (
+    "product string, table_name string, test string, subject string, checked bigint, "
+    "violations bigint, passed boolean"
+)
+
+
+@dataclass(frozen=True)
+class Expectation:
+    """One test of a product, on some ``columns`` or else on all. It counts violations:
+
+    * ``schema``: columns that are missing, extra or of another type than declared;
+    * ``not_null`` and ``non_negative``: rows with an offending value in any of the columns;
+    * ``unique``: keys that occur more than once;
+    * ``freshness``: sources without a load within the product's target.
+    """
+
+    kind: str
+    columns: tuple[str, ...] = ()
+
+    def __post_init__(self) -> None:
+        if self.kind not in TEST_KINDS:
+            raise ValueError(f"Unknown test {self.kind!r}; use one of {', '.join(TEST_KINDS)}")
+        if self.kind == "non_negative" and not self.columns:
+            raise ValueError("The test non_negative needs columns")
 
 
 @dataclass(frozen=True)
 class DataProduct:
-    """A table with a declared schema, rules for its values and a limit on its source's age."""
+    """The descriptor of a published table. Raise its ``version`` whenever it changes."""
 
+    name: str
     layer: str
     entity: str
+    owner: str
     schema: str
-    not_null: Sequence[str] = ()
-    non_negative: Sequence[str] = ()
-    unique: Sequence[str] = ()
-    freshness: timedelta = FRESHNESS_TARGET
-    source: str | None = None
-
-
-def check_product(
-    product: DataProduct, table: DataFrame, source: DataFrame, clock: datetime
-) -> DataFrame:
-    """One row for the quality log per test. ``source`` is the Bronze table behind the product."""
-    declared = {(f.name, f.dataType.simpleString()) for f in StructType.fromDDL(product.schema)}
-    differing = {name for name, _ in declared ^ set(table.dtypes)}
-    present, rows = set(table.columns), F.count("*")
-    tests = [_result("schema", "", F.lit(len(declared)), F.lit(len(differing)))]
-    tests += [
-        _result("not_null", name, rows, rows - F.count(name))
-        for name in product.not_null
-        if name in present
-    ]
-    tests += [
-        _result("non_negative", name, F.count(name), F.count_if(F.col(name) < 0))
-        for name in product.non_negative
-        if name in present
+    sources: tuple[str, ...]
+    tests: tuple[Expectation, ...]
+    version: int = 1
+    freshness_hours: float = FRESHNESS_TARGET / timedelta(hours=1)
+
+
+@dataclass(frozen=True)
+class ProductCatalog:
+    """Every version of every descriptor, in the forge layer. A product's highest is in force."""
+
+    lake: Lakehouse
+
+    def read(self) -> dict[str, DataProduct]:
+        table = self.lake.table("forge", CATALOG_ENTITY)
+        if not table.exists():
+            return {}
+        rows, products = collect_at_most(table.read(), MAX_DESCRIPTORS, "descriptors"), {}
+        for row in sorted(rows, key=lambda row: row.version):
+            tests = tuple(Expectation(test.kind, tuple(test.columns)) for test in row.tests)
+            fields = {**row.asDict(), "sources": tuple(row.sources), "tests": tests}
+            products[row.name] = DataProduct(**fields)
+        return products
+
+    def register(self, products: Iterable[DataProduct]) -> dict[str, DataProduct]:
+        """Store the descriptors that are newer than those in force, and return all in force."""
+        in_force = self.read()
+        newer = {
+            product.name: product
+            for product in sorted(products, key=lambda product: product.version)
+            if product.name not in in_force or product.version > in_force[product.name].version
+        }
+        if newer:
+            rows = small_table(self.lake.spark, map(astuple, newer.values()), _DESCRIPTOR_SCHEMA)
+            self.lake.table("forge", CATALOG_ENTITY).append(rows.coalesce(1))
+        return in_force | newer
+
+
+@dataclass(frozen=True)
+class SourceAges:
+    """Tells which sources are stale as of ``clock``, looking at each once per target."""
+
+    tables: Tables
+    clock: datetime
+    _known: dict[tuple[str, float], bool] = field(default_factory=dict, init=False)
+
+    def is_stale(self, source: str, hours: float) -> bool:
+        """Whether it has no load in the last ``hours``. One without a load stamp is not judged."""
+        if (source, hours) not in self._known:
+            rows, since = self.tables[source], self.clock - timedelta(hours=hours)
+            stamp = next((name for name in LOAD_STAMPS if name in rows.columns), None)
+            is_stale = stamp and rows.where(F.col(stamp).between(since, self.clock)).isEmpty()
+            self._known[source, hours] = bool(is_stale)
+        return self._known[source, hours]
+
+
+def check_product(product: DataProduct, table: DataFrame, ages: SourceAges) -> list[tuple]:
+    """Run the descriptor's tests on a table, even an empty one, for :func:`results_table`.
+
+    All tests of rows share one pass. A missing column counts in the test of the schema alone.
+    """
+
+    def present(test: Expectation) -> list[str]:
+        return [quoted(name) for name in test.columns or table.columns if name in table.columns]
+
+    row_tests = [test for test in product.tests if test.kind in ROW_TESTS]
+    offences = [
+        reduce(or_, [ROW_TESTS[test.kind](F.col(name)) for name in present(test)], F.lit(False))
+        for test in row_tests
     ]
-    if product.unique and present.issuperset(product.unique):
-        repeats = rows - F.count_distinct(F.struct(*product.unique))
-        tests.append(_result("unique", ",".join(product.unique), rows, repeats))
-
-    # Database snapshots have the second of these stamps, and a table never loaded has neither.
-    stamp = "_extracted_at" if "_extracted_at" in source.columns else "_ingested_at"
-    loaded_at = F.col(stamp) if stamp in source.columns else F.lit(None).cast("timestamp")
-    newest = F.max(F.when(loaded_at <= clock, loaded_at))
-    is_stale = F.when(newest >= clock - product.freshness, 0).otherwise(1)
-    freshness = source.agg(_result("freshness", stamp, F.lit(1), is_stale).alias("test"))
-    return (
-        table.agg(rows.alias("rows"), F.array(*tests).alias("tests"))
-        .select(F.inline("tests"))
-        .unionByName(freshness.select("test.*"))
-        .withColumn("table_name", F.lit(table_name(product.layer, product.entity)))
-        .withColumn("passed", F.col("violations") == 0)
-    )
-
-
-def _result(test: str, subject: str, checked: Column, violations: Column) -> Column:
-    return F.struct(
-        F.lit(test).alias("test"),
-        F.lit(subject).alias("subject"),
-        checked.cast("bigint").alias("checked"),
-        violations.cast("bigint").alias("violations"),
-    )
+    size, *counts = table.agg(F.count("*"), *map(F.count_if, offences)).first()
+
+    def violations(test: Expectation) -> int:
+        if test.kind == "schema":
+            declared = StructType.fromDDL(product.schema)
+            types = {(column.name, column.dataType.simpleString()) for column in declared}
+            return len({name for name, _ in types ^ set(table.dtypes)})
+        if test.kind == "unique":
+            keys = table.groupBy(F.struct(*present(test)).alias("key")).count()
+            return keys.where(F.col("count") > 1).count()
+        if test.kind == "freshness":
+            return sum(ages.is_stale(source, product.freshness_hours) for source in product.sources)
+        return counts[row_tests.index(test)]
+
+    names = product.name, table_name(product.layer, product.entity)
+    found = [(test, violations(test)) for test in product.tests]
+    return [(*names, test.kind, ",".join(test.columns), size, n, n == 0) for test, n in found]
+
+
+def results_table(spark: SparkSession, results: Sequence[tuple]) -> DataFrame:
+    """Results of :func:`check_product` as rows for the quality log, with their ``product``."""
+    return small_table(spark, results, _RESULT_SCHEMA).coalesce(1)

@@ -28,6 +28,13 @@ def gold_collections_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish(work.lake, work.run, "gold", receivables.COLLECTIONS_ENTITY, summary)
 
 
+def gold_customer_statement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish each customer's charges and payments in order, with the running balance."""
+    work = Workspace.over(spark, data_dir)
+    statement = receivables.customer_statement(_titles(spark, data_dir))
+    return publish(work.lake, work.run, "gold", receivables.STATEMENT_ENTITY, statement)
+
+
 def gold_cash_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
     """Open receivables and payables per due day, with each company's running net position."""
     return receivables.cash_schedule(_titles(spark, data_dir))

@@ -20,7 +20,13 @@ from tallylake.jobs.ingestion.mirrors import (
 )
 from tallylake.jobs.publishing import publish
 from tallylake.jobs.quality import columns, rules
-from tallylake.jobs.quality.products import DataProduct, check_product
+from tallylake.jobs.quality.products import (
+    DataProduct,
+    Expectation,
+    SourceAges,
+    check_product,
+    results_table,
+)
 from tallylake.jobs.silver.entities import TITLES, Entity, refine
 from tallylake.jobs.silver.invoices import refine_invoice_lines
 from tallylake.session import small_table
@@ -113,22 +119,22 @@ def test_a_negative_day_is_published_and_fails_its_test(spark, lake, run, loaded
     assert tuples(publish_sales_kpi(lake, run, bronze)) == [(date(2025, 6, 1), -2.0, 1)]
     assert lake.table("gold", "kpi_vendas").name == "gld_fin_kpi_vendas"
     results = log_of(lake, QUALITY_LOG_ENTITY)
-    assert tuples(results.where("subject != 'quantidade_vendas'"), "test", "subject", "passed") == [
-        ("freshness", "_extracted_at", is_fresh),
+    assert tuples(results, "test", "subject", "passed") == [
+        ("freshness", "", is_fresh),
         ("non_negative", "receita_total", False),
-        ("not_null", "data_ref", True),
-        ("not_null", "receita_total", True),
+        ("not_null", "", True),
         ("schema", "", True),
+        ("unique", "data_ref", True),
     ]
 
 
 def test_a_product_fails_on_its_schema_its_nulls_and_its_keys(spark):
-    product = DataProduct(
-        "gold", "x", "k int, v int, gone date", not_null=["k", "gone"], unique=["k"]
-    )
-    table = small_table(spark, [(1, "a"), (1, "b"), (None, "c")], "k int, v string")
-    results = check_product(product, table, invoices(spark), CLOCK)
-    assert tuples(results, "test", "violations") == [
+    tests = Expectation("not_null", ("k", "gone")), Expectation("unique", ("k",))
+    tests += Expectation("schema"), Expectation("freshness")
+    product = DataProduct("x", "gold", "x", "team", "k int, v int, gone date", ("source",), tests)
+    table = small_table(spark, [(1, "a"), (1, "b"), (1, "b"), (None, "c")], "k int, v string")
+    results = check_product(product, table, SourceAges({"source": invoices(spark)}, CLOCK))
+    assert tuples(results_table(spark, results), "test", "violations") == [
         ("freshness", 1),
         ("not_null", 1),
         ("schema", 2),
