@@ -1,18 +1,20 @@
 """Propose customers that are probably one entity, even where no tax id says so.
 
 Each customer gets at most one proposal, its best match, so the output grows linearly. Names that
-are one or two typing errors apart are found by equal hashes of their deletions, and those in
-another word order by their sorted words, not by comparing pairs. Only very long names are compared
-in pairs, with those that share a third of them.
+are one typing error apart are found by equal hashes of their deletions, those two apart by their
+rarest trigrams, and those in another word order by their sorted words.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.functions.text import tax_id
 from tallylake.jobs.silver.entities import CUSTOMERS
+from tallylake.operators.edit_search import EDITS, MIN_LETTERS, best_within_two_edits
 from tallylake.operators.skew import lookup
 from tallylake.operators.tabulate import stacked
 from tallylake.session import materialize
@@ -25,9 +27,6 @@ NAME_ENDINGS = ("ltda", "s a", "sa", "me", "epp", "eireli", "filial", "matriz",
 
 # Names may differ by one error if both have this many letters, and by two at twice as many.
 LETTERS_PER_ERROR = 6
-# Deletions of two letters grow with the square of the length, so longer names meet by their thirds.
-# Both ways find every name within two errors.
-LONG_NAME = 80
 
 # A variant is the name itself, the name with two letters swapped, or, from 1 up, the position of a
 # deleted letter.
@@ -39,14 +38,17 @@ def comparable_name(name: Column | str) -> Column:
     return F.nullif(F.replace(_core_words(name), F.lit(" ")), F.lit(""))
 
 
-def propose_matches(bronze: DataFrame) -> DataFrame:
+def propose_matches(bronze: DataFrame, letters_per_error: int = LETTERS_PER_ERROR) -> DataFrame:
     """One row per customer that probably duplicates another, ``match_id``.
 
     ``basis`` is ``tax_id`` for customers that share a real one. A customer without one is matched
     by ``name``: to a taxpayer if any has its name, its words in another order or a name a few
     errors away, else to an older id. Customers with different tax ids are never proposed.
     ``similarity`` rates the names from 0 to 1, and is null if one of them is missing.
+    Both names need ``letters_per_error`` letters for each of up to two errors.
     """
+    if EDITS * letters_per_error < MIN_LETTERS:
+        raise ValueError(f"Names with {EDITS} errors must have at least {MIN_LETTERS} letters")
     customers = materialize(
         CUSTOMERS.newest(bronze).select(
             "id",
@@ -64,8 +66,8 @@ def propose_matches(bronze: DataFrame) -> DataFrame:
 
     named = customers.dropna(subset="name")
     untaxed = named.where(F.col("tax_id").isNull())
-    holders = named.groupBy("name", "words").agg(F.min(profile).alias("match"))
-    by_name = lookup(untaxed, _nearest_holders(untaxed, holders), ["name"], spread_by=["id"])
+    nearest = _nearest_holders(named.withColumn("match", profile), letters_per_error)
+    by_name = lookup(untaxed, nearest, ["name"], spread_by=["id"])
 
     longer = F.greatest(F.length("name"), F.length("match.name"))
     return (
@@ -89,117 +91,53 @@ def _core_words(name: Column | str) -> Column:
     return F.regexp_replace(F.trim(words), rf"( ({'|'.join(NAME_ENDINGS)})\b)++\z", "")
 
 
-def _nearest_holders(asking: DataFrame, holders: DataFrame) -> DataFrame:
-    """The best ``match`` of each distinct name of ``asking``: a taxpayer, and then the closest."""
-    asking = asking.select("name", "words").distinct()
-
-    def sharing(key: str) -> DataFrame:
-        best = holders.groupBy(key).agg(F.min("match").alias("match"))
-        return asking.join(best, key).select("name", "match")
+def _nearest_holders(named: DataFrame, letters_per_error: int) -> DataFrame:
+    """The best ``match`` of each name that lacks a tax id: a taxpayer, and then the closest."""
+    is_asking = F.bool_or("match.is_unknown").alias("is_asking")
+    # Names are numbered in the order of their best holders, so that only numbers are shuffled.
+    names = materialize(
+        named.groupBy("name")
+        .agg(F.min("match").alias("match"), is_asking)
+        .orderBy("match.is_unknown", "match.id")
+        .withColumn("number", F.monotonically_increasing_id()),
+        "names",
+    )
 
-    def allowing(errors: int) -> tuple[DataFrame, DataFrame]:
-        is_long_enough = F.length("name") >= errors * LETTERS_PER_ERROR
-        return asking.where(is_long_enough).select("name").distinct(), holders.where(is_long_enough)
+    def within(errors: int, search: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        found = search(names.where(F.length("name") >= errors * letters_per_error))
+        holders = names.select(F.col("number").alias("best"), "match")
+        return found.join(names.select("number", "name"), "number").join(holders, "best")
 
+    reordered = named.groupBy("words").agg(F.min("match").alias("match"))
     tiers = [
-        sharing("name"),
-        sharing("words"),
-        _within_one_error(*allowing(1)),
-        _within_two_errors(*allowing(2)),
+        names.where("is_asking"),
+        named.where("match.is_unknown").select("name", "words").distinct().join(reordered, "words"),
+        within(1, _best_within_one_error),
+        within(2, best_within_two_edits),
     ]
-    found = stacked(pairs.withColumn("tier", F.lit(tier)) for tier, pairs in enumerate(tiers))
+    found = stacked(
+        pairs.select("name", "match", F.lit(tier).alias("tier")) for tier, pairs in enumerate(tiers)
+    )
     is_unknown = F.col("match.is_unknown")
     preference = F.struct(is_unknown, F.when(~is_unknown, F.col("tier")), "match.id")
-    return found.groupBy("name").agg(F.min_by("match", preference).alias("match"))
-
-
-def _within_two_errors(asking: DataFrame, holders: DataFrame) -> DataFrame:
-    """Each name with holders at most two edits away, the best of them always included."""
-    length = F.length("name")
-    short = _sharing_deletions(
-        asking.where(length <= LONG_NAME), holders.where(length <= LONG_NAME + 2)
-    )
-    long = _sharing_a_third(asking.where(length > LONG_NAME), holders.where(length > LONG_NAME - 2))
-    return short.unionByName(long).where(F.levenshtein("name", "match.name", 2) >= 0)
-
-
-def _sharing_deletions(asking: DataFrame, holders: DataFrame) -> DataFrame:
-    """Each name with the best holders among those whose deletions prove two edits to be enough."""
-    asked = materialize(_deletions(asking, "name"), "variants")
-    # Holders that lose letters at the same places fit the same names, so only the best can win.
-    offered = (
-        _deletions(holders, "match")
-        .join(asked.select("hash"), "hash", "left_semi")
-        .groupBy("hash", F.col("first").alias("one"), F.col("second").alias("other"))
-        .agg(F.min("match").alias("match"))
-    )
-    first, second, one, other = map(F.col, ("first", "second", "one", "other"))
-    deleted = sum((place > 0).cast("int") for place in (first, second, one, other))
-    # A letter that both names lose at the same place is one changed letter, not two edits.
-    shares_a_place = first.isin(one, other) | ((second > 0) & second.isin(one, other))
-    within_two = (
-        (deleted <= 2) | ((deleted == 3) & shares_a_place) | ((first == one) & (second == other))
-    )
-    return asked.join(offered, "hash").where(within_two).select("name", "match").distinct()
-
-
-def _deletions(names: DataFrame, kept: str) -> DataFrame:
-    """The ``hash`` of each name less up to two letters, deleted at ``first`` and then ``second``.
-
-    Both are places in what is left, from 1 and in order. 0 stands for no deletion.
-    """
-    first, second, length = F.col("first"), F.col("second"), F.length("name")
-
-    def without(text: Column, at: Column) -> Column:
-        return F.when(at > 0, F.overlay(text, F.lit(""), at, 1)).otherwise(text)
-
-    later = F.when((first > 0) & (first < length), F.sequence(first, length - 1))
-    places = F.array_append(F.coalesce(later, F.array().cast("array<int>")), 0)
-    return (
-        names.withColumn("first", F.explode(F.sequence(F.lit(0), length)))
-        .select(kept, "first", without(F.col("name"), first).alias("rest"), places.alias("places"))
-        .withColumn("second", F.explode("places"))
-        .select(kept, "first", "second", F.xxhash64(without(F.col("rest"), second)).alias("hash"))
-    )
-
-
-def _sharing_a_third(asking: DataFrame, holders: DataFrame) -> DataFrame:
-    """Two edits leave a third of a holder's name as it is, and move it by two places at most."""
-    part = F.col("part")
-
-    def numbers(low: int, high: int) -> Column:
-        return F.explode(F.sequence(F.lit(low), F.lit(high)))
-
-    def third(length: Column, shift: Column) -> Column:
-        width = F.floor(length / 3).cast("int")
-        return F.xxhash64(length, part, F.substr("name", part * width + shift + 1, width))
-
-    offered = holders.withColumn("part", numbers(0, 2)).select(
-        "match", third(F.length("name"), F.lit(0)).alias("hash")
-    )
-    asked = (
-        asking.withColumn("part", numbers(0, 2))
-        .withColumn("growth", numbers(-2, 2))
-        .withColumn("shift", numbers(-2, 2))
-        .select("name", third(F.length("name") + F.col("growth"), F.col("shift")).alias("hash"))
-    )
-    return asked.join(offered, "hash").select("name", "match")
+    nearest = found.groupBy("name").agg(F.min_by("match", preference).alias("match"))
+    return materialize(nearest, "nearest-holders")
 
 
-def _within_one_error(asking: DataFrame, holders: DataFrame) -> DataFrame:
-    """Each name with the best holders among those one deletion, insertion, change or swap away."""
+def _best_within_one_error(names: DataFrame) -> DataFrame:
+    """Each asking ``number`` with the ``best`` one deletion, insertion, change or swap away."""
     # Only the best holder of a variant can win, so a variant meets one row per letter position.
     offered = (
-        holders.select("match", F.inline(_variants(with_swaps=False)))
+        names.select("number", F.inline(_variants(with_swaps=False)))
         .groupBy("hash", F.col("position").alias("offered_position"))
-        .agg(F.min("match").alias("match"))
+        .agg(F.min("number").alias("best"))
     )
-    asked = asking.select("name", F.inline(_variants(with_swaps=True)))
+    asked = names.where("is_asking").select("number", F.inline(_variants(with_swaps=True)))
     mine, theirs = F.col("position"), F.col("offered_position")
     within_one = asked.join(offered, "hash").where(
         (mine == _WHOLE) | (theirs == _WHOLE) | (mine == theirs)
     )
-    return within_one.select("name", "match")
+    return within_one.groupBy("number").agg(F.min("best").alias("best"))
 
 
 def _variants(*, with_swaps: bool) -> Column:

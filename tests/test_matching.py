@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import string
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,7 +11,9 @@ from pyspark.sql import functions as F
 from tallylake.functions.text import tax_id
 from tallylake.jobs.silver.entities import CUSTOMERS
 from tallylake.jobs.silver.matching import LETTERS_PER_ERROR, comparable_name, propose_matches
+from tallylake.operators.edit_search import candidate_pairs
 from tallylake.queries.silver.links import customer_fuzzy_match
+from tallylake.session import small_table
 from tallylake.sources.folders import Export
 from tests.support.exports import arrow_table
 from tests.support.rows import CLOCK, evaluate, tuples
@@ -115,7 +118,7 @@ def test_each_customer_gets_the_best_of_all_partners(spark):
 
 def test_names_with_one_opening_do_not_hide_each_other(spark):
     rng, rows, expected = random.Random(7), [], []
-    # The longer openings put names on both sides of the length at which the search changes.
+    # Short names in such a crowd are looked up by their deletions, and long ones by their grams.
     for opening in ("condominioresidencial", "x" * 73, "yz" * 60):
         endings = ["".join(rng.choices("abc", k=rng.randint(5, 9))) for _ in range(150)]
         group = [
@@ -148,3 +151,19 @@ def test_duplicates_are_found_by_name_when_their_tax_ids_are_hidden(spark, expor
     proposed = dict(tuples(propose_matches(masked), "id", "match_id"))
     correct = len(proposed.items() & truth.items())
     assert correct >= 0.9 * len(truth) and correct >= 0.9 * len(proposed)
+
+
+def test_candidates_stay_a_few_per_name_when_all_names_share_an_opening(spark):
+    def per_name(count):
+        rng, opening = random.Random(count), "associacaodosmoradoresdocondominio" * 3
+        names = [opening + "".join(rng.choices(string.ascii_lowercase, k=20)) for _ in range(count)]
+        rows = [(number, name, True) for number, name in enumerate(names)]
+        table = small_table(spark, rows, "number long, name string, is_asking boolean")
+        return candidate_pairs(table).count() / count
+
+    assert per_name(300) < 1.1 and per_name(900) < 1.5
+
+
+def test_the_letters_that_an_error_needs_are_a_parameter(spark):
+    rows = customers(spark, [("1", "Vala SA", None), ("2", "Vale S.A.", "12345678901")])
+    assert tuples(propose_matches(rows, letters_per_error=4), "id", "match_id") == [("1", "2")]
