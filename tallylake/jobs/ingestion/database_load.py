@@ -14,7 +14,7 @@ from pyspark.sql.types import DataType
 from tallylake.functions.declared_types import cast_to_declared, parse_declaration
 from tallylake.functions.names import normalize_column_names
 from tallylake.run import Run
-from tallylake.sources.database import DEFAULT_RANGES, Database, Ranges
+from tallylake.sources.database import DEFAULT_RANGES, BalancedRanges, Cuts, Database, Ranges
 from tallylake.sources.folders import replace_folder
 from tallylake.storage.tables import counting_writer
 
@@ -31,7 +31,7 @@ class Recordset:
     target_table: str
     types: Mapping[str, DataType]
     enabled: bool = True
-    ranges: Ranges | None = None
+    ranges: Ranges | BalancedRanges | None = None
     renamed: Mapping[str, str] = field(default_factory=dict)
     only_declared: bool = False
     normal_names: bool = False
@@ -41,20 +41,24 @@ class Recordset:
         """Read an entry with ``source_table``, ``target_table``, ``enabled`` and ``columns``.
 
         With all of ``partition_column``, ``lower_bound`` and ``upper_bound``, the table is read in
-        ``num_partitions`` ranges. A column with ``rename`` is stored under that name. With
-        ``only_declared`` the database is not asked for other columns, and with ``normal_names``
-        columns are named like those of the API's tables.
+        ``num_partitions`` ranges of equal width. With ``balanced`` in place of the bounds, they are
+        found anew for each snapshot and have about equal rows. A column with ``rename`` is stored
+        under that name. With ``only_declared`` the database is not asked for other columns, and
+        with ``normal_names`` columns are named like those of the API's tables.
         """
         enabled = entry.get("enabled", 1) == 1
         columns = (entry.get("columns") or []) if enabled else []
         placing = [entry.get(key) for key in ("partition_column", "lower_bound", "upper_bound")]
         count = entry.get("num_partitions", DEFAULT_RANGES)
+        ranges = None if None in placing else Ranges(*placing, count)
+        if entry.get("balanced"):
+            ranges = BalancedRanges(entry["partition_column"], count)
         return cls(
             source_table=entry["source_table"],
             target_table=entry["target_table"],
             types=parse_declaration(columns) if columns else {},
             enabled=enabled,
-            ranges=None if None in placing else Ranges(*placing, count),
+            ranges=ranges,
             renamed={column["name"]: column["rename"] for column in columns if "rename" in column},
             only_declared=entry.get("only_declared", False),
             normal_names=entry.get("normal_names", False),
@@ -63,11 +67,15 @@ class Recordset:
 
 @dataclass(frozen=True)
 class Outcome:
-    """How a table fared: ``loaded``, ``disabled``, ``no_columns`` or ``failed``."""
+    """How a table fared: ``loaded``, ``disabled``, ``no_columns`` or ``failed``.
+
+    ``cuts`` are the balanced ranges by which it was read, if any.
+    """
 
     table: str
     status: str
     rows: int = 0
+    cuts: Cuts | None = None
 
 
 class SnapshotError(RuntimeError):
@@ -112,7 +120,10 @@ class DatabaseLoader:
         table = recordset.target_table
         if not (recordset.enabled and recordset.types):
             return Outcome(table, "no_columns" if recordset.enabled else "disabled")
-        source = self.database.read(recordset.source_table, recordset.ranges)
+        cuts = None
+        if isinstance(recordset.ranges, BalancedRanges):
+            cuts = recordset.ranges.find(self.database, recordset.source_table)
+        source = self.database.read(recordset.source_table, cuts or recordset.ranges)
         if recordset.only_declared:
             source = source.drop(*[name for name in source.columns if name not in recordset.types])
         typed = cast_to_declared(source, recordset.types).withColumnsRenamed(recordset.renamed)
@@ -125,4 +136,4 @@ class DatabaseLoader:
         }
         writer, counted = counting_writer(typed.withColumns(lineage))
         replace_folder(source.sparkSession, self.folder(table), writer)
-        return Outcome(table, "loaded", counted.get["rows"])
+        return Outcome(table, "loaded", counted.get["rows"], cuts)

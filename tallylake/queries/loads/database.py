@@ -47,6 +47,14 @@ PHASES = {
         id_usuario="BIGINT",
     ),
 }
+CHANGES = {
+    "source_table": "statement_changes",
+    "target_table": "alteracoes_extratos",
+    "columns": _declared(change_seq="BIGINT", id_fatura_download="BIGINT"),
+    "partition_column": "id_fatura_download",
+    "num_partitions": 8,
+    "balanced": True,
+}
 
 
 def statement_snapshot_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,6 +79,18 @@ def phase_parallel_load(
     return spark.read.parquet(loader.folder(recordset.target_table))
 
 
+def balanced_read_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Snapshot the change feed in ranges of about equal rows, and return what each one held."""
+    loader = _loader(spark, data_dir)
+    (outcome,) = loader.load([Recordset.from_config(CHANGES)], Run("run-1", CLOCK))
+    snapshot, column = spark.read.parquet(loader.folder(outcome.table)), outcome.cuts.column
+    return snapshot.groupBy(outcome.cuts.range_number().alias("range_no")).agg(
+        F.min(column).alias("min_value"),
+        F.max(column).alias("max_value"),
+        F.count("*").alias("row_count"),
+    )
+
+
 def _loader(spark: SparkSession, data_dir: str) -> DatabaseLoader:
     work = Workspace.over(spark, data_dir)
     base = work.lake.location("bronze")

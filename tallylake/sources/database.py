@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 from itertools import pairwise
-from typing import Protocol
+from typing import NamedTuple, Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +15,9 @@ from tallylake.functions.names import quoted
 from tallylake.sources.folders import Export
 
 DEFAULT_RANGES = 4
+# A balanced range may exceed its share by this part, beside the rows of its most frequent value.
+IMBALANCE = 0.1
+_CELLS_PER_SPLIT = 16
 
 
 @dataclass(frozen=True)
@@ -41,10 +44,83 @@ class Ranges:
         return [value.isNull() | (value < cuts[0]), *inner, value >= cuts[-1]]
 
 
+@dataclass(frozen=True)
+class Cuts:
+    """Ranges of ``column``: one of nulls, one up to each of ``ends``, and one beyond them."""
+
+    column: str
+    ends: Sequence[int]
+
+    def predicates(self, column: str) -> list[str]:
+        """One SQL condition per range. Every row meets exactly one, also a row added later."""
+        above = [f"{column} IS NOT NULL", *(f"{column} > {end:d}" for end in self.ends)]
+        up_to = [*(f" AND {column} <= {end:d}" for end in self.ends), ""]
+        return [f"{column} IS NULL", *(lower + upper for lower, upper in zip(above, up_to))]
+
+    def conditions(self) -> list[Column]:
+        return [F.expr(predicate) for predicate in self.predicates(quoted(self.column))]
+
+    def range_number(self) -> Column:
+        """A row's range: 0 for null, and from 1 in ascending order."""
+        column = quoted(self.column)
+        return F.when(F.isnull(column), 0).otherwise(F.expr(_cell_number(column, self.ends)) + 1)
+
+
+class Cell(NamedTuple):
+    """The least and the greatest value that occur in a stretch of a column, and its rows."""
+
+    least: int
+    greatest: int
+    rows: int
+
+
 class Database(Protocol):
-    def read(self, table: str, ranges: Ranges | None = None) -> DataFrame:
+    def read(self, table: str, ranges: Ranges | Cuts | None = None) -> DataFrame:
         """All rows of a table, in one scan or in one per range."""
 
+    def histogram(self, table: str, cuts: Cuts) -> list[Cell]:
+        """The ranges that have values, in order. The source counts them and sends no rows."""
+
+
+@dataclass(frozen=True)
+class BalancedRanges:
+    """Up to ``count`` ranges of an integer ``column`` with about equal rows, whatever its skew."""
+
+    column: str
+    count: int = DEFAULT_RANGES
+
+    def __post_init__(self) -> None:
+        if self.count < 1:
+            raise ValueError("Ranges need a positive count")
+
+    def find(self, database: Database, table: str) -> Cuts:
+        """Refine a histogram around the quantiles, and cut after the cells that hold them.
+
+        A cell is divided until it is small or a single value. Each pass is one aggregate in the
+        database and narrows cells sixteenfold, so even 64-bit values take at most seventeen.
+        """
+        cells = database.histogram(table, Cuts(self.column, []))
+        total = sum(cell.rows for cell in cells)
+        while True:
+            holding, seen = [], 0
+            for cell in cells:
+                before, seen = seen, seen + cell.rows
+                if before * self.count // total < min(seen * self.count // total, self.count - 1):
+                    holding.append(cell)
+            coarse = [
+                cell
+                for cell in holding
+                if cell.least < cell.greatest and cell.rows * self.count > IMBALANCE * total
+            ]
+            if not coarse:
+                return Cuts(self.column, [cell.greatest for cell in holding if cell != cells[-1]])
+            ends = {cell.greatest for cell in holding}
+            ends |= {earlier.greatest for earlier, cell in pairwise(cells) if cell in holding}
+            for least, greatest, _ in coarse:
+                steps = range(_CELLS_PER_SPLIT)
+                ends |= {least + (greatest - least) * n // _CELLS_PER_SPLIT for n in steps}
+            cells = database.histogram(table, Cuts(self.column, sorted(ends)))
+
 
 @dataclass(frozen=True)
 class JdbcDatabase:
@@ -59,10 +135,13 @@ class JdbcDatabase:
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     fetch_size: int = 10_000
 
-    def read(self, table: str, ranges: Ranges | None = None) -> DataFrame:
+    def read(self, table: str, ranges: Ranges | Cuts | None = None) -> DataFrame:
         properties = {"fetchsize": str(self.fetch_size), **self.properties}
         if ranges is None:
             return self.spark.read.jdbc(self.url, table, properties=properties)
+        if isinstance(ranges, Cuts):
+            parts = ranges.predicates(self._identifier(ranges.column))
+            return self.spark.read.jdbc(self.url, table, predicates=parts, properties=properties)
         return self.spark.read.jdbc(
             self.url,
             table,
@@ -73,6 +152,15 @@ class JdbcDatabase:
             properties=properties,
         )
 
+    def histogram(self, table: str, cuts: Cuts) -> list[Cell]:
+        statement = _histogram_sql(table, self._identifier(cuts.column), cuts.ends)
+        return _cells(self.read(f"({statement}) histogram"))
+
+    def _identifier(self, column: str) -> str:
+        """A column quoted the way of this database; PySpark has no interface of its own to that."""
+        dialect = self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
+        return dialect.quoteIdentifier(column)
+
 
 @dataclass(frozen=True)
 class ExportedDatabase:
@@ -80,8 +168,38 @@ class ExportedDatabase:
 
     export: Export
 
-    def read(self, table: str, ranges: Ranges | None = None) -> DataFrame:
+    def read(self, table: str, ranges: Ranges | Cuts | None = None) -> DataFrame:
         rows = self.export[table]
         if ranges is None:
             return rows
         return reduce(DataFrame.union, map(rows.where, ranges.conditions()))
+
+    def histogram(self, table: str, cuts: Cuts) -> list[Cell]:
+        value = F.col(quoted(cuts.column))
+        cells = self.export[table].where(value.isNotNull()).groupBy(cuts.range_number().alias("n"))
+        return _cells(cells.agg(F.min(value), F.max(value), F.count("*")).drop("n"))
+
+
+def _histogram_sql(table: str, column: str, ends: Sequence[int]) -> str:
+    placed = f"SELECT {column} AS v, {_cell_number(column, ends)} AS n FROM {table}"
+    return (
+        "SELECT MIN(v) AS low_v, MAX(v) AS high_v, COUNT(*) AS row_count "
+        f"FROM ({placed} WHERE {column} IS NOT NULL) placed GROUP BY n"
+    )
+
+
+def _cell_number(column: str, ends: Sequence[int], first: int = 0) -> str:
+    """SQL that finds, by binary search, how many of the ascending ``ends`` lie below a value."""
+    if not ends:
+        return str(first)
+    middle = len(ends) // 2
+    lower = _cell_number(column, ends[:middle], first)
+    upper = _cell_number(column, ends[middle + 1 :], first + middle + 1)
+    return f"CASE WHEN {column} <= {ends[middle]:d} THEN {lower} ELSE {upper} END"
+
+
+def _cells(histogram: DataFrame) -> list[Cell]:
+    rows = histogram.collect()
+    if any(value != int(value) for row in rows for value in row):
+        raise ValueError("Balanced ranges need a column of whole numbers")
+    return sorted(Cell(*map(int, row)) for row in rows)

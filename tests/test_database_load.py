@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+import random
 import uuid
+from collections import Counter
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallylake.jobs.ingestion.database_load import DatabaseLoader, Outcome, Recordset, SnapshotError
-from tallylake.queries.loads.database import phase_parallel_load
+from tallylake.queries.loads.database import balanced_read_ranges, phase_parallel_load
 from tallylake.session import small_table
-from tallylake.sources.database import JdbcDatabase, Ranges
-from tests.support.rows import data_files, tuples
+from tallylake.sources.database import BalancedRanges, JdbcDatabase, Ranges
+from tests.support.rows import data_files, tuples, values
 
 ROWS = [(None, "no id", None), (-5, " 1.005 ", 1), (3, "nan", 2), (3, "nan", 2), (900, "7", 3)]
 COLUMNS = [{"name": "ID", "datatype": "BIGINT"}, {"name": "AMOUNT", "datatype": "DECIMAL(6,2)"}]
@@ -98,3 +101,36 @@ def test_bad_configurations_are_rejected(loader):
     for table in ("", "..", "a/../.."):
         with pytest.raises(ValueError, match="plain folder names"):
             loader.folder(table)
+
+
+@pytest.mark.parametrize(
+    "ids",
+    [
+        [*range(900), *random.Random(1).sample(range(10**12), 100), None],
+        [7] * 400 + [*range(600), -(2**63), 2**63 - 1],
+        [5, 5, None],
+        [None],
+    ],
+)
+def test_balanced_ranges_share_out_a_skewed_column(spark, database, ids):
+    table = f"T{uuid.uuid4().hex}"
+    small_table(spark, [(n,) for n in ids], "ID long").coalesce(1).write.jdbc(database.url, table)
+    rows = database.read(table, BalancedRanges("ID", 8).find(database, table))
+    read = tuples(rows, F.spark_partition_id(), "ID")
+    assert Counter(n for _, n in read) == Counter(ids) and rows.rdd.getNumPartitions() <= 9
+    for number in {number for number, n in read if n is not None}:
+        held = Counter(n for partition, n in read if partition == number)
+        assert None not in held and held.total() <= 1.1 * len(ids) / 8 + max(held.values())
+
+
+@pytest.mark.parametrize("export", ["sf0.01", "awkward"])
+def test_the_ranges_of_a_snapshot_are_consecutive_complete_and_even(spark, export_folder, export):
+    source = spark.read.parquet(f"{export_folder(export)}/statement_changes.parquet")
+    counts = Counter(values(source, "id_fatura_download"))
+    nulls, *ranges = tuples(balanced_read_ranges(spark, export_folder(export)))
+    assert nulls == (0, None, None, counts.pop(None))
+    assert [row[0] for row in ranges] == list(range(1, len(ranges) + 1)) and len(ranges) <= 8
+    assert sum(row[3] for row in ranges) == counts.total()
+    for _, least, greatest, size in ranges:
+        held = [count for value, count in counts.items() if least <= value <= greatest]
+        assert size == sum(held) <= 1.1 * counts.total() / 8 + max(held)
