@@ -12,8 +12,14 @@ from pyspark.sql import functions as F
 
 from tallylake import workflows
 from tallylake.config import ConfigError, Project
+from tallylake.functions.names import quoted
 from tallylake.jobs.ingestion.api_load import Load
 from tallylake.jobs.ingestion.bronze import LOAD_DATE, compact, rebuild_from_archive
+from tallylake.jobs.ingestion.typed_replies import load_typed_replies
+from tallylake.jobs.migrations.legacy_bronze import STATE_SUFFIX, migrate_legacy_table
+from tallylake.jobs.migrations.schema_updates import apply_updates
+from tallylake.operators.unwrapping import by_endpoint
+from tallylake.plans.endpoints import VALUE_FIELDS
 from tallylake.plans.periods import DEFAULT_DAYS_BACK, DateRange
 from tallylake.queries.catalog import all_queries
 from tallylake.run import Run
@@ -71,11 +77,23 @@ def _parser() -> argparse.ArgumentParser:
     mode.add_argument("--dry-run", action="store_true", help="show first records and save none")
     for load in (full, incremental, command("load-typed", _load_typed)):
         load.add_argument("--endpoint", action="append", help="load only this one; may be repeated")
+    ingest = command("ingest", _ingest)
+    ingest.add_argument("--days-back", type=int, default=DEFAULT_DAYS_BACK)
+    ingest.add_argument("--endpoint", action="append", help="only this one; may be repeated")
+    command("load-replies", _load_replies).add_argument("folder", help="Parquet files of replies")
     command("snapshot", _snapshot)
+    legacy = command("migrate-legacy", _migrate_legacy)
+    legacy.add_argument("table", help="the old table's name in the catalog")
+    legacy.add_argument("target", help="the Bronze entity to write")
+    legacy.add_argument("--key", action="append", default=[], help="a column that never changes")
+    legacy.add_argument("--nested", action="append", default=[], help="a column to turn into JSON")
+    command("update-schemas", _update_schemas)
     command("rebuild", _rebuild).add_argument("endpoint")
     command("compact", _compact).add_argument("endpoint")
     command("compact-mirrors", _compact_mirrors)
     command("refine", _refine)
+    command("refresh", _refresh)
+    command("conform", _conform)
     command("publish", _publish)
     command("predict", _predict)
     command("check", _check)
@@ -116,6 +134,40 @@ def _load_typed(project: Project, run: Run, options: argparse.Namespace) -> int:
     return 0 if log.where(F.col("status") == "ERROR").isEmpty() else EXIT_WITH_FINDINGS
 
 
+def _ingest(project: Project, run: Run, options: argparse.Namespace) -> int:
+    """Fetch the configured feeds, and append or merge each into its table."""
+    days = DateRange.resolve(run.today, options.days_back)
+    return _summarize(workflows.ingest_feeds(project, run, days, options.endpoint))
+
+
+def _load_replies(project: Project, run: Run, options: argparse.Namespace) -> int:
+    """Load a folder of replies into typed tables, refusing those whose amounts are no numbers."""
+    replies = project.spark.read.parquet(options.folder)
+    log = load_typed_replies(project.lake, run, replies, VALUE_FIELDS)
+    log.groupBy("endpoint", "status", "cause").count().show(SHOWN_ROWS, truncate=False)
+    return 0 if log.dropna(subset="cause").isEmpty() else EXIT_WITH_FINDINGS
+
+
+def _migrate_legacy(project: Project, run: Run, options: argparse.Namespace) -> None:
+    """Copy a table of Python-style text into Bronze, with nulls and JSON."""
+    legacy, nested = project.spark.table(options.table), options.nested
+    rows = migrate_legacy_table(
+        project.lake, run, legacy, options.target, keys=options.key, nested=nested
+    )
+    rows.groupBy(*(quoted(name + STATE_SUFFIX) for name in nested)).count().show(SHOWN_ROWS)
+
+
+def _update_schemas(project: Project, run: Run, options: argparse.Namespace) -> int:
+    """Apply the numbered schema updates that the tables have not had yet."""
+    code = 0
+    for place, updates in project.schema_updates.items():
+        table = project.lake.table(*place)
+        for outcome in apply_updates(project.lake, run, table, updates):
+            print(f"{table.name}: update {outcome.version} {outcome.status}")
+            code = EXIT_WITH_FINDINGS if outcome.bad_values else code
+    return code
+
+
 def _snapshot(project: Project, run: Run, options: argparse.Namespace) -> None:
     """Replace the Bronze snapshots of the database's tables."""
     for outcome in project.database_loader().load(project.recordsets, run):
@@ -124,7 +176,8 @@ def _snapshot(project: Project, run: Run, options: argparse.Namespace) -> None:
 
 def _rebuild(project: Project, run: Run, options: argparse.Namespace) -> None:
     """Replace an endpoint's Bronze table by what the archived replies hold."""
-    rows = rebuild_from_archive(project.lake, run, project.archive.replies(), options.endpoint)
+    replies, rule = project.archive.replies(), by_endpoint(project.rules)
+    rows = rebuild_from_archive(project.lake, run, replies, options.endpoint, rule)
     print(f"{options.endpoint}: {rows} rows")
 
 
@@ -145,9 +198,20 @@ def _refine(project: Project, run: Run, options: argparse.Namespace) -> None:
     workflows.refine(project, run)
 
 
+def _refresh(project: Project, run: Run, options: argparse.Namespace) -> None:
+    """Merge newly loaded rows into the Silver entities."""
+    workflows.refresh(project, run).show(SHOWN_ROWS, truncate=False)
+
+
+def _conform(project: Project, run: Run, options: argparse.Namespace) -> None:
+    """Merge the archived snapshots of master data into the Silver dimensions."""
+    workflows.conform(project, run).show(SHOWN_ROWS, truncate=False)
+
+
 def _publish(project: Project, run: Run, options: argparse.Namespace) -> None:
-    """Rebuild the Gold layer."""
-    workflows.publish_metrics(project, run)
+    """Rebuild the Gold layer, and show the tests that its products fail."""
+    failed = workflows.publish_metrics(project, run).where(~F.col("passed"))
+    failed.drop("table_name", "passed").show(SHOWN_ROWS, truncate=False)
 
 
 def _predict(project: Project, run: Run, options: argparse.Namespace) -> None:

@@ -17,9 +17,15 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallylake.jobs.gold.products import GOLD_PRODUCTS
 from tallylake.jobs.ingestion.database_load import DatabaseLoader, Recordset
+from tallylake.jobs.ingestion.feeds import Feed
 from tallylake.jobs.ingestion.sources import LakeTables
+from tallylake.jobs.migrations.schema_updates import Update
+from tallylake.jobs.quality.products import DataProduct, Expectation
+from tallylake.jobs.silver.dimensions import STANDARD_DIMENSIONS, Dimension
 from tallylake.jobs.silver.entities import STANDARD_ENTITIES, Entity
+from tallylake.operators.unwrapping import Unwrapping, first_list
 from tallylake.plans.endpoints import FALLBACK_COMPANIES, FULL_ENDPOINTS, INCREMENTAL_ENDPOINTS
 from tallylake.plans.requests import company_codes
 from tallylake.plans.slicing import Slicer, Slicing, by_iso_week
@@ -67,7 +73,7 @@ class Project:
         lake = Lakehouse(self.spark, section["root"], **options)
         own = self._section("api").get("endpoints", {})
         names = {LEDGER_ENTITY, *FULL_ENDPOINTS, *INCREMENTAL_ENDPOINTS, *own, *lake.targets}
-        uses = Counter(map(lake.target, names))
+        uses = Counter(map(lake.target, [*names, *(feed.target for feed in self.feeds())]))
         if shared := sorted(target for target, count in uses.items() if count > 1):
             raise ConfigError(f"The target {', '.join(shared)} is already taken")
         return lake
@@ -91,6 +97,51 @@ class Project:
         own = [Entity(**entry) for entry in self.settings.get("silver", [])]
         return list({entity.target: entity for entity in [*STANDARD_ENTITIES, *own]}.values())
 
+    @property
+    def dimensions(self) -> list[Dimension]:
+        """The standard dimensions and the project's own, which replace those of their endpoint."""
+        own = [Dimension(**entry) for entry in self.settings.get("dimensions", [])]
+        return list({each.endpoint: each for each in [*STANDARD_DIMENSIONS, *own]}.values())
+
+    @property
+    def products(self) -> list[DataProduct]:
+        """The project's later versions of standard descriptors, each with the settings it gives."""
+        standard, edited = {product.name: product for product in GOLD_PRODUCTS.values()}, []
+        for name, entry in self._section("products").items():
+            if name not in standard or entry.get("version", 0) <= standard[name].version:
+                raise ConfigError(f"[products.{name}] needs a known product and a higher version")
+            changes = _given(entry, "version", "owner", "freshness_hours")
+            if "tests" in entry:
+                tests = [(test["kind"], tuple(test.get("columns", ()))) for test in entry["tests"]]
+                changes["tests"] = tuple(Expectation(*test) for test in tests)
+            edited.append(replace(standard[name], **changes))
+        return edited
+
+    def feeds(self, required: Collection[str] | None = None) -> list[Feed]:
+        """All feeds, among which the ``required`` endpoints must be."""
+        feeds = [Feed(**entry) for entry in self.settings.get("feeds", [])]
+        if unknown := sorted(set(required or ()) - {feed.endpoint for feed in feeds}):
+            raise ConfigError(f"The project has no feed {', '.join(unknown)}")
+        return feeds
+
+    @property
+    def schema_updates(self) -> dict[tuple[str, str], list[Update]]:
+        """The numbered updates of each layer and entity."""
+        return {
+            (layer, entity): [Update(**entry) for entry in entries]
+            for layer, entities in self._section("updates").items()
+            for entity, entries in entities.items()
+        }
+
+    @property
+    def rules(self) -> dict[str, Unwrapping]:
+        """The rule of each endpoint that names the paths of its records in ``records_at``."""
+        return {
+            name: first_list(*entry["records_at"])
+            for name, entry in self._section("api").get("endpoints", {}).items()
+            if "records_at" in entry
+        }
+
     @property
     def declared_schemas(self) -> Mapping[str, Mapping[str, str]]:
         """The types that each table's text columns should be readable as."""

@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from datetime import date, timedelta
+from collections.abc import Collection, Mapping
+from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallylake.config import Project
-from tallylake.jobs.gold import accounts, funnel, receivables, sales
+from tallylake.config import LOAD_KINDS, Project
+from tallylake.jobs.gold.layer import publish_gold
 from tallylake.jobs.gold.products import GOLD_PRODUCTS
 from tallylake.jobs.gold.sales_totals import SalesTotals
 from tallylake.jobs.ingestion.api_load import ApiLoader, Load
+from tallylake.jobs.ingestion.feeds import ingest
 from tallylake.jobs.ingestion.mirrors import (
     CUSTOMER_FIELDS,
     customer_mirror,
@@ -27,18 +29,17 @@ from tallylake.jobs.models.lead_conversion import lead_conversion_scores
 from tallylake.jobs.models.revenue import forecast_revenue
 from tallylake.jobs.monitoring import api_replies, job_runs
 from tallylake.jobs.monitoring.tables import row_counts
-from tallylake.jobs.publishing import publish
+from tallylake.jobs.publishing import publish, publish_products
 from tallylake.jobs.quality import columns, rules
-from tallylake.jobs.quality.products import check_product
 from tallylake.jobs.silver import customers, entities, invoices, leads, matching
-from tallylake.operators.tabulate import stacked
+from tallylake.jobs.silver.dimensions import conform_dimensions
+from tallylake.jobs.silver.refresh import refresh_silver, silver_store
 from tallylake.plans.coverage import missed_days, reconcile_with_replies, reopen_premature
 from tallylake.plans.periods import DateRange
 from tallylake.plans.requests import company_codes, plan_requests
 from tallylake.run import Run
-from tallylake.session import materialize
 from tallylake.storage.archive import retention_report
-from tallylake.storage.logs import JOB_LOG_ENTITY, QUALITY_LOG_ENTITY, log_quality, logged
+from tallylake.storage.logs import JOB_LOG_ENTITY, QUALITY_LOG_ENTITY, logged
 from tallylake.streaming.inbox import Inbox
 from tallylake.streaming.loads import MonthlySales, StatementMirroring, TitleIngestion
 from tallylake.streaming.monitors import EndpointErrors, Outages, TaskStatus
@@ -100,6 +101,14 @@ def load_typed_endpoints(project: Project, run: Run) -> DataFrame:
     return load_typed(project.lake, project.api(), run, definitions)
 
 
+def ingest_feeds(
+    project: Project, run: Run, days: DateRange, only: Collection[str] | None = None
+) -> Load:
+    """Fetch the configured feeds afresh, sliced ones over ``days``, and append or merge each."""
+    plan = plan_requests(project.companies(), days, project.slicers(*LOAD_KINDS))
+    return ingest(_loader(project, run), plan, project.feeds(only), only)
+
+
 def refine(project: Project, run: Run) -> None:
     """Rebuild the Silver layer from Bronze."""
     lake, tables = project.lake, project.tables
@@ -117,53 +126,38 @@ def refine(project: Project, run: Run) -> None:
     _publish_all(project, run, "silver", derived)
 
 
-def publish_metrics(project: Project, run: Run) -> None:
-    """Rebuild the Gold layer, after :func:`refine`.
+def refresh(project: Project, run: Run) -> DataFrame:
+    """Merge newly loaded rows into the Silver entities, and return what became of their keys."""
+    return refresh_silver(project.lake, run, project.entities, project.tables.loaded_since)
 
-    Metrics also count the titles and invoices that Silver sets aside, under ``no_date`` or
-    ``unreadable``. They therefore start from all current rows, which are conformed once.
-    """
-    tables, today = project.tables, run.today
-    sales.publish_sales_kpi(project.lake, run, tables["bronze_invoices"])
-    customer_rows, title_rows, invoice_rows, balance_rows, account_rows = (
-        materialize(entity.conform(tables[entity.source]), entity.target)
-        for entity in entities.STANDARD_ENTITIES
-    )
-    lines = project.lake.table("silver", invoices.LINES_ENTITY).read()
-    last_year = date(today.year - 1, 1, 1)
-    position = receivables.financial_position(customer_rows, title_rows, today)
-    metrics = {
-        sales.REGIONS_ENTITY: sales.region_totals(invoice_rows, customer_rows),
-        "clientes_ativos": sales.active_customers(invoice_rows),
-        receivables.POSITION_ENTITY: position,
-        receivables.COLLECTIONS_ENTITY: receivables.collections_summary(title_rows, today),
-        "prazo_recebimento": receivables.collection_speed(title_rows),
-        "fluxo_caixa": receivables.cash_schedule(title_rows),
-        "recebiveis_mes": receivables.month_end_receivables(title_rows, last_year, today),
-        "conciliacao_faturas": receivables.reconcile_invoices(invoice_rows, title_rows),
-        "plano_contas": accounts.account_paths(account_rows),
-        "balancete": accounts.trial_balance(balance_rows, account_rows),
-        "ranking_produtos": sales.product_ranking(lines),
-        "funil": funnel.opportunity_funnel(tables["opportunity_phases"]),
-        "vendedores": funnel.seller_results(tables["opportunity_phases"]),
-    }
-    _publish_products(project, run, metrics)
+
+def conform(project: Project, run: Run) -> DataFrame:
+    """Merge the archived snapshots of master data into their dimensions, and count the members."""
+    members = conform_dimensions(project.lake, run, project.archive.replies(), project.dimensions)
+    return members.groupBy("dimension", "in_source").count()
+
+
+def publish_metrics(project: Project, run: Run) -> DataFrame:
+    """Rebuild the Gold layer, and return the results of its tests."""
+    return publish_gold(project.lake, run, project.tables, project.products)
 
 
 def predict(project: Project, run: Run) -> None:
     """Publish who may pay late and which leads may be won, and forecast the revenue."""
     tables, today = project.tables, run.today
     titles = entities.TITLES.conform(tables["bronze_titles"])
-    late = late_payment_scores(titles, today, today + PREDICTION_SPAN)
-    leads_won = lead_conversion_scores(tables["opportunity_phases"], run.clock - PREDICTION_SPAN)
+    late = partial(late_payment_scores, titles, today, today + PREDICTION_SPAN)
+    won = partial(lead_conversion_scores, tables["opportunity_phases"], run.clock - PREDICTION_SPAN)
     invoice_rows = entities.INVOICES.conform(tables["bronze_invoices"])
+    forecast = partial(forecast_revenue, invoice_rows, today, FORECAST_DAYS)
     # The outcomes that the models return beside their predictions are not known yet.
-    predictions = {
-        "risco_atraso": late.drop("is_late"),
-        "chance_conversao": leads_won.where(F.col("won").isNull()).drop("won"),
-        "previsao_receita": forecast_revenue(invoice_rows, today, FORECAST_DAYS).drop("actual"),
+    builders = {
+        "gold_late_payment_risk": lambda: late().drop("is_late"),
+        "gold_lead_chances": lambda: won().where(F.col("won").isNull()).drop("won"),
+        "gold_revenue_forecast": lambda: forecast().drop("actual"),
     }
-    _publish_products(project, run, predictions)
+    descriptors = [*GOLD_PRODUCTS.values(), *project.products]
+    publish_products(project.lake, run, descriptors, builders, tables)
 
 
 def check(project: Project, run: Run) -> DataFrame:
@@ -216,6 +210,8 @@ def compact_mirrors(project: Project) -> dict[str, int]:
         EndpointErrors(lake).mirror,
         Outages(lake).mirror,
         TaskStatus(lake),
+        *(silver_store(lake, entity).index for entity in project.entities),
+        *(feed.store(lake).index for feed in project.feeds()),
     ]
     totals = [SalesTotals.in_lake(lake, monthly=monthly) for monthly in (False, True)]
     tables = [(store.table, store) for store in stores] + [(each.versions, each) for each in totals]
@@ -228,16 +224,7 @@ def drain_stream(project: Project, name: str, folder: str) -> None:
 
 
 def _loader(project: Project, run: Run) -> ApiLoader:
-    return ApiLoader(project.lake, project.api(), run, project.retry)
-
-
-def _publish_products(project: Project, run: Run, tables: Mapping[str, DataFrame]) -> None:
-    """Publish Gold tables, test each against its declaration and log the results."""
-    results = []
-    for entity, rows in tables.items():
-        product, table = GOLD_PRODUCTS[entity], publish(project.lake, run, "gold", entity, rows)
-        results.append(check_product(product, table, project.tables[product.source], run.clock))
-    log_quality(project.lake, run, stacked(results))
+    return ApiLoader(project.lake, project.api(), run, project.retry, project.rules)
 
 
 def _publish_all(project: Project, run: Run, layer: str, tables: Mapping[str, DataFrame]) -> None:

@@ -92,7 +92,34 @@ def test_a_day_in_the_life_of_a_project(spark, project_file, export_folder, tmp_
             (f"gld_fin_{entity}", test) for test in ("schema", "not_null", "unique", "freshness")
         } <= tested
     broken = results.where(~F.col("passed") & F.col("test").isin("schema", "not_null", "unique"))
-    assert tuples(broken, "table_name", "test", "subject") == []
+    # A product with optional columns has a second test of nulls, on the others.
+    incomplete = {
+        (f"gld_fin_{entity}", "not_null", "")
+        for entity, product in GOLD_PRODUCTS.items()
+        if any(test.kind == "not_null" and test.columns for test in product.tests)
+    }
+    assert set(tuples(broken, "table_name", "test", "subject")) <= incomplete
+
+
+def test_feeds_refreshes_and_migrations_of_a_project(spark, project_file, export_folder, capsys):
+    def printed(*words):
+        main(["--config", project_file, "--clock", "2025-06-30T23:00", *words])
+        return capsys.readouterr().out
+
+    project = Project.from_file(project_file)
+    recorded = f"{export_folder('sf0.001')}/api_replies.parquet"
+    assert "faturas: " in printed("ingest", "--endpoint", "faturas")
+    assert "filiais: " in printed("load-full", "--endpoint", "filiais", "--endpoint", "clientes")
+    assert printed("update-schemas") == "brz_t_fin_filiais: update 1 applied\n"
+    assert printed("update-schemas") == "brz_t_fin_filiais: update 1 skipped\n"
+    assert "bronze_customers" in printed("refresh")
+    customers = project.tables["bronze_customers"].select("id").dropna().distinct()
+    assert project.lake.table("silver", "clientes").read().count() == customers.count() > 0
+    old = project.lake.table("bronze", "clientes").qualified_name
+    assert "unreadable" in printed("migrate-legacy", old, "nova", "--key", "id", "--nested", "nome")
+    project.archive.add(spark.read.parquet(recorded).where("endpoint = 'plano_contas'"), Run())
+    assert "plano_contas" in printed("conform")
+    assert "SUCCESS" in printed("load-replies", recorded)
 
 
 def test_an_endpoint_can_have_a_table_of_another_name(project_file, capsys):

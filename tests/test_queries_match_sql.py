@@ -21,6 +21,7 @@ SKEW_AWARE = [
     "cdc_statement_history",
     "consolidate_customers_by_tax_id",
     "customer_snapshot_diff",
+    "gold_customer_statement",
     "gold_opportunity_funnel",
     "gold_product_ranking",
     "invoice_customer_as_of",
@@ -30,6 +31,7 @@ SKEW_AWARE = [
     "silver_phases",
 ]
 CALENDAR_BOUND = [
+    "apply_schema_updates",
     "bronze_compaction",
     "check_freshness",
     "gold_opportunity_funnel",
