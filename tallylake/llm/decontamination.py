@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tallylake.llm.documents import row_key, text_bytes, without
 from tallylake.llm.shingles import runs, shingle_hashes, sliding_minimum, word_hashes
-from tallylake.llm.tasks import computed, streamed
+from tallylake.operators.tasks import computed, streamed
 from tallylake.session import materialize
 
 FILTER_BITS = 1 << 26
@@ -46,7 +46,8 @@ def find_contamination(
     ``doc_id``, ``n_words``, the positions of the ``hit_words`` from 0, the ``items`` that were met,
     and whether the row is ``contaminated``. Null texts have no words. An item without an id hits
     words but is not listed, and one that is repeated is listed once. Repeated documents get the
-    same result each. ``filter_bits`` bounds what is broadcast and does not change the result.
+    same result each, texts of any length are searched whole, and an empty table gives no rows.
+    ``filter_bits`` bounds what is broadcast and does not change the result.
     """
     return _contamination(docs, benchmark, window_words, filter_bits).drop("key")
 

@@ -19,7 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallylake.llm.tasks import per_group
+from tallylake.operators.tasks import per_group
 from tallylake.session import materialize
 
 # A step holds the digests to the left and to the right of a node in its run, each concatenated.

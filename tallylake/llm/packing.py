@@ -25,8 +25,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallylake.llm.documents import for_lookup, text_bytes
-from tallylake.llm.tasks import streamed, vectorized
 from tallylake.llm.tokenizing import batch_encoder
+from tallylake.operators.tasks import streamed, vectorized
 from tallylake.session import materialize
 
 # A queue with a smaller share saves up for this part of a sequence, so as not to shred documents.

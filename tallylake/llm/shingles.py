@@ -5,7 +5,16 @@ from __future__ import annotations
 import numpy as np
 import xxhash
 
-from tallylake.llm.tasks import GOLDEN, scrambled
+GOLDEN = np.uint64(0x9E3779B97F4A7C15)
+_ODD = np.uint64(0xD6E8FEB86659FD93)
+_HALF = np.uint64(32)
+
+
+def scrambled(values: np.ndarray) -> np.ndarray:
+    """A one-to-one mix of unsigned 64-bit integers in which every bit depends on all others."""
+    values = (values ^ (values >> _HALF)) * _ODD
+    values = (values ^ (values >> _HALF)) * _ODD
+    return values ^ (values >> _HALF)
 
 
 def word_hashes(words: list[bytes]) -> np.ndarray:
@@ -14,10 +23,13 @@ def word_hashes(words: list[bytes]) -> np.ndarray:
 
 def shingle_hashes(words: np.ndarray, width: int) -> np.ndarray:
     """One hash for each run of ``width`` hashed words, in order. There must be at least one run."""
-    count = len(words) - width + 1
-    hashes = words[:count]
-    for offset in range(1, width):
-        hashes = hashes * GOLDEN + words[offset : offset + count]
+    hashes, covered = words, 1
+    for bit in f"{width:b}"[1:]:
+        hashes = hashes[:-covered] * np.uint64(pow(int(GOLDEN), covered, 2**64)) + hashes[covered:]
+        covered *= 2
+        if bit == "1":
+            hashes = hashes[:-1] * GOLDEN + words[covered:]
+            covered += 1
     return scrambled(hashes)
 
 

@@ -19,8 +19,8 @@ from collections.abc import Callable, Iterable, Iterator
 from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from tallylake.llm.tasks import streamed
 from tallylake.operators.skew import lookup
+from tallylake.operators.tasks import streamed
 from tallylake.session import materialize
 from tallylake.sources.folders import on_every_core
 

@@ -17,7 +17,7 @@ import sentencepiece
 from pyspark.sql import DataFrame
 
 from tallylake.llm.documents import text_bytes
-from tallylake.llm.tasks import computed
+from tallylake.operators.tasks import computed
 
 WORD_START = "▁"
 # An unknown character scores this much less than the least likely piece.
@@ -118,7 +118,8 @@ class UnigramVocabulary:
 def count_tokens(docs: DataFrame, vocabulary: UnigramVocabulary) -> DataFrame:
     """Add ``n_tokens`` of the whole ``text`` to every row, without a shuffle.
 
-    Null and empty texts have 0. A column of that name is replaced.
+    Null and empty texts have 0, repeated rows are each counted, and an empty table gives no rows. A
+    column of that name is replaced.
     """
     if not vocabulary.pieces:
         raise ValueError("The vocabulary has no pieces")

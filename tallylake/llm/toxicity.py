@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.llm.documents import bounded_sample, text_bytes
-from tallylake.llm.tasks import computed, streamed
+from tallylake.operators.tasks import computed, streamed
 from tallylake.session import materialize
 
 GRAM_BYTES = 6
@@ -109,7 +109,8 @@ def fit_toxicity(
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``score`` and ``predicted`` (1 from a score of 0.5) to every row, without a shuffle.
 
-    Whole texts are scored, however long. Columns of these two names are replaced.
+    Whole texts are scored, however long, and null as the empty text. Repeated rows get the same
+    score, and an empty table gives no rows. Columns of these two names are replaced.
     """
     scored = docs.withColumn("score", model.score())
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))

@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallylake.llm.documents import for_lookup, text_bytes
-from tallylake.llm.tasks import streamed
+from tallylake.operators.tasks import streamed
 from tallylake.session import materialize
 
 CHUNK_BYTES = 1 << 20
@@ -66,7 +66,7 @@ def write_archives(
     by URL) gets a response record and the others revisit it; an exact repeat of that row does too.
     Null HTML is an empty payload, and a null URL is written as ``about:blank``. A file ends with
     the record that takes it over ``file_bytes``. Returns each file's ``path``, ``records`` and
-    ``bytes``, which are also stored as the folder's manifest.
+    ``bytes``, which are also stored as the folder's manifest. An empty table gives no files.
     """
     payload = F.col("payload")
     captures = pages.select(
@@ -263,9 +263,11 @@ def _read_records(stream: BinaryIO, chunk_bytes: int) -> Iterator[tuple]:
 
 def _read_fields(stream: BinaryIO) -> dict[str, str]:
     fields = {}
-    while line := stream.readline(_MAX_HEADER_LINE).strip():
+    while (line := stream.readline(_MAX_HEADER_LINE)).strip():
+        if len(line) == _MAX_HEADER_LINE and not line.endswith(b"\n"):
+            raise CorruptArchive(f"A header line has more than {_MAX_HEADER_LINE} bytes")
         name, _, value = line.decode(errors="replace").partition(":")
-        fields[name.lower()] = value.strip()
+        fields[name.strip().lower()] = value.strip()
     return fields
 
 

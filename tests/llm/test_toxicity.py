@@ -1,10 +1,14 @@
 from __future__ import annotations
 
+import math
 import random
+import zlib
+from dataclasses import astuple
 
 import numpy as np
 import pytest
 
+from tallylake.llm import toxicity
 from tallylake.llm.queries import toxicity_scores
 from tallylake.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
 from tallylake.session import small_table
@@ -60,6 +64,33 @@ def test_without_labels_nothing_is_toxic(spark, rows):
     assert values(scored, "predicted") == [0] * len(rows)
 
 
+def test_scores_are_the_curve_of_the_bytes_saved_in_every_window(spark, model):
+    toxic, ordinary = map(toxicity._compressor, astuple(model.dictionaries))
+
+    def plain_score(text):
+        words = "".join(c if c.isalnum() or not c.isascii() else " " for c in text.lower()).split()
+        spaced = "  ".join(["", *words, ""]).encode()
+        windows = [toxicity._PRIMER + spaced[at : at + 69] for at in range(0, len(spaced), 64)]
+        savings = [len(ordinary(window)) - len(toxic(window)) for window in windows]
+        density = math.sqrt(sum(n for n in savings if n >= model.saving) / (len(windows) + 8))
+        return 1 / (1 + math.exp(-model.intercept - model.slope * density))
+
+    texts = ["", "GROBNICK!", *(f"{prose(n, 40 * n)}, {insulting(n, 60)}" for n in range(9))]
+    scored = tuples(score_toxicity(documents(spark, enumerate(texts)), model), "doc_id", "score")
+    assert [score for _, score in scored] == pytest.approx(list(map(plain_score, texts)))
+
+
+def test_flipping_the_held_out_labels_changes_no_score(spark, tmp_path):
+    rows, results = [(n, (prose if n % 4 else insulting)(n, 100)) for n in range(120)], []
+    for flips in (False, True):
+        is_flipped = [flips and zlib.crc32(str(n).encode()) % 5 == 0 for n, _ in rows]
+        labels = labelled(spark, [(n, int((n % 4 == 0) != is_flipped[n])) for n, _ in rows])
+        labels.write.parquet(f"{tmp_path}/{flips}/labels.parquet")
+        documents(spark, rows).write.parquet(f"{tmp_path}/{flips}/documents.parquet")
+        results.append(tuples(toxicity_scores(spark, f"{tmp_path}/{flips}")))
+    assert results[0] == results[1] and any(is_flipped)
+
+
 def test_held_out_labels_are_predicted(spark, export_folder):
     folder = export_folder("sf0.1")
     labels = spark.read.parquet(f"{folder}/labels.parquet")
