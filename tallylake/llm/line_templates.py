@@ -25,8 +25,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallylake.llm.documents import digest_of, for_lookup, matched, text_bytes, unused_name
-from tallylake.llm.near_duplicates import Similarity, fast_sketch, near_duplicate_classes
-from tallylake.llm.tasks import computed, per_group, streamed
+from tallylake.llm.near_duplicates import (
+    Similarity,
+    fast_sketch,
+    near_duplicate_classes,
+    unlinked_texts,
+)
+from tallylake.llm.settings import releasing_shuffles
+from tallylake.operators.tasks import computed, per_group, streamed
 from tallylake.session import materialize
 
 WILDCARD = "<*>"
@@ -54,7 +60,7 @@ class TemplateTree:
 
     ``merged_at`` is the similarity at which near duplicates are removed afterwards. With it, texts
     count as one if they are in one class, told by their ``doc_id``, so that no template is left in
-    ``min_documents`` of the survivors. ``version_similarity`` then only picks what goes first.
+    ``min_documents`` of the survivors. It takes the place of ``version_similarity``.
     """
 
     leading_tokens: int = 2
@@ -68,6 +74,8 @@ class TemplateTree:
             raise ValueError("Expected a similarity in (0, 1] and at least 2 documents")
         if self.version_similarity is not None and not 0 < self.version_similarity <= 1:
             raise ValueError("The similarity of versions must be in (0, 1]")
+        if self.version_similarity is not None and self.merged_at is not None:
+            raise ValueError("Versions are told either by version_similarity or by merged_at")
 
     def parse(self, text: bytes) -> Iterator[tuple[int, int, bytes]]:
         """The leaf, number and masked tokens of each line that is not blank."""
@@ -133,17 +141,20 @@ def recurring_lines(
     templated = materialize(tree.templates(counted), "templates")
     key = F.struct("high", "low").alias("key")
     holdings = templated.select("template", key).distinct()
+    lines = templated.select(key, "line", "template")
     if tree.version_similarity is None:
         holders = holdings.groupBy("template").agg(F.count("*").alias("documents"))
     else:
         holders = _unrelated_holders(holdings, texts, tree.version_similarity)
     recurring = for_lookup(holders.where(F.col("documents") >= tree.min_documents))
-    lines = templated.select(key, "line", "template")
     if tree.merged_at is not None:
-        recurring = _unmerged_templates(docs, lines, recurring, tree)
+        lines = materialize(lines.join(recurring, "template", "left_semi"), "frequent-lines")
+        spared = _spared_templates(docs, lines, tree)
+        recurring = for_lookup(recurring.join(spared, "template", "left_anti"))
     return lines.join(recurring, "template").select("key", "line", "template", "documents")
 
 
+@releasing_shuffles
 def drop_recurring_lines(
     docs: DataFrame, tree: TemplateTree = TemplateTree(), *, leaf_bytes: int = 16 << 20
 ) -> DataFrame:
@@ -151,7 +162,8 @@ def drop_recurring_lines(
 
     Lines end at line feeds, and those that stay are unchanged; blank ones always stay. A null text
     stays null and has no lines. Repeated rows get the same result, and ids play a part only
-    with ``merged_at``. Other columns are kept, but any of those two names are replaced.
+    with ``merged_at``. Other columns are kept, but any of those two names are replaced. Texts and
+    lines of any length are parsed whole, and an empty table gives no rows.
     """
     return _without_lines(docs, recurring_lines(docs, tree, leaf_bytes=leaf_bytes))
 
@@ -173,38 +185,34 @@ def _without_lines(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     return joined.withColumn(split, F.split("text", "\n")).withColumns(changes).drop(result, split)
 
 
-def _unmerged_templates(
-    docs: DataFrame, lines: DataFrame, first: DataFrame, tree: TemplateTree
-) -> DataFrame:
-    """The templates that near-duplicate removal would leave in too many ``documents``.
+def _spared_templates(docs: DataFrame, lines: DataFrame, tree: TemplateTree) -> DataFrame:
+    """The templates of ``lines`` that near-duplicate removal will leave in few documents.
 
-    Dropping lines changes the classes, so the texts that still have a spared template are grouped
-    again, as they then read, until nothing more goes. The templates in ``first`` go before the
-    others, so that banners cannot hide the versions of an article.
+    Ordinary boilerplate is in enough texts that resemble no other, which their sketches alone show.
+    It goes first, so that banners cannot hide the versions of an article. Only the holders of the
+    other templates are compared, as they read without the lines that have gone. Since dropping
+    lines changes their classes, that is repeated until nothing more goes.
     """
     is_recurring = F.col("documents") >= tree.min_documents
-    holdings = lines.select("template", "key").distinct()
-    counts = holdings.groupBy("template").agg(F.count("*").alias("documents"))
-    frequent = for_lookup(counts.where(is_recurring))
-    spared = materialize(holdings.join(frequent, "template", "left_semi"), "spared")
+    held = materialize(lines.select("template", "key").distinct(), "holdings")
     texts = docs.select(
         F.col("doc_id").cast("long").alias("doc_id"), digest_of(text_bytes()).alias("key"), "text"
     )
-    gone = frequent.limit(0)
-    while not spared.isEmpty():
-        texts = materialize(texts.join(spared, "key", "left_semi"), "holders")
-        cleaned = texts
-        if first is None:
-            dropped = lines.join(gone, "template", "left_semi").join(spared, "key", "left_semi")
-            cleaned = materialize(_without_lines(texts, dropped), "cleaned-holders")
-        going = for_lookup(_unmerged_holders(spared, cleaned, tree.merged_at).where(is_recurring))
+    texts = materialize(texts.join(held, "key", "left_semi"), "holders")
+    unlinked = held.join(unlinked_texts(texts, tree.merged_at), "key")
+    counts = unlinked.groupBy("template").agg(F.count("*").alias("documents"))
+    going, remaining = for_lookup(counts.where(is_recurring)), None
+    while not (held := materialize(held.join(going, "template", "left_anti"), "spared")).isEmpty():
+        if remaining is None:
+            remaining = materialize(texts.join(held, "key", "left_semi"), "versions")
+            lines = materialize(lines.join(held, "key", "left_semi"), "version-lines")
+        dropped = lines.join(held, ["template", "key"], "left_anti")
+        cleaned = _without_lines(remaining.join(held, "key", "left_semi"), dropped)
+        counts = _unmerged_holders(held, materialize(cleaned, "cleaned"), tree.merged_at)
+        going = for_lookup(counts.where(is_recurring))
         if going.isEmpty():
             break
-        if first is not None:
-            going, first = for_lookup(going.join(first, "template", "left_semi")), None
-        gone = gone.unionByName(going)
-        spared = materialize(spared.join(going, "template", "left_anti"), "spared")
-    return for_lookup(gone)
+    return held.select("template").distinct()
 
 
 def _unmerged_holders(holdings: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:

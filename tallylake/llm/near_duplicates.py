@@ -19,10 +19,10 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallylake.llm.documents import for_lookup, text_bytes, without
-from tallylake.llm.shingles import shingle_hashes, word_hashes
-from tallylake.llm.tasks import GOLDEN, computed, per_group, scrambled
+from tallylake.llm.documents import for_lookup, matched, text_bytes, without
+from tallylake.llm.shingles import GOLDEN, scrambled, shingle_hashes, word_hashes
 from tallylake.operators.components import connected_components
+from tallylake.operators.tasks import computed, per_group
 from tallylake.session import materialize
 
 _EMPTY_BIN = np.iinfo(np.uint64).max
@@ -101,7 +101,8 @@ def near_duplicate_classes(
 
     ``component_id`` is the smallest id reachable over links, and that document is ``kept``. Null
     and wordless texts have no shingles and no links. Rows that share an id are one node, linked
-    wherever one of its texts is. A row without an id has no component and is kept.
+    wherever one of its texts is. A row without an id has no component and is kept. Texts of any
+    length are compared whole, and an empty table gives no rows.
 
     A task compares about two blocks of ``block_shingles`` at a time; results do not depend on it.
     """
@@ -142,10 +143,46 @@ def near_duplicate_classes(
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """Keep the document with the smallest id of each class, and exact repeats of it only once."""
-    surplus = near_duplicate_classes(docs, similarity).where(~F.col("kept"))
-    rejected = surplus.select(F.col("doc_id").alias("key"))
-    return without(docs, F.col("doc_id"), rejected).dropDuplicates(["doc_id", "text"])
+    """Keep the document with the smallest id of each class, once per id and text.
+
+    Rows without an id or without words all stay, however often they are repeated.
+    """
+    doc_id = F.col("doc_id")
+    verdicts = for_lookup(
+        near_duplicate_classes(docs, similarity)
+        .dropna(subset="doc_id")
+        .groupBy(doc_id.alias("key"), "kept")
+        .count()
+        .where(~F.col("kept") | (F.col("count") > 1))
+    )
+    linked_id = F.when(F.col("text").rlike(r"\S"), doc_id)
+    staying, repeated = without(docs, linked_id, verdicts), verdicts.where("kept")
+    if repeated.isEmpty():
+        return staying
+    repeats, _ = matched(docs, linked_id, repeated.select("key"), "left_semi")
+    return staying.union(repeats.dropDuplicates(["doc_id", "text"]))
+
+
+def unlinked_texts(texts: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """The ``key`` of each ``text`` that shares no band with that of another key.
+
+    Each of them is a class of its own, which this tells without comparing or shuffling any text.
+    """
+    sketch = computed(lambda: similarity.describe, _SKETCH, text_bytes())
+    sketches = materialize(
+        texts.select("key", sketch["buckets"].alias("buckets"))
+        .dropDuplicates(["key"])
+        .withColumn("node", F.monotonically_increasing_id()),
+        "sketches",
+    )
+    own_buckets = (
+        sketches.select("node", F.explode("buckets").alias("bucket"))
+        .groupBy("bucket")
+        .agg(F.min("node").alias("node"), F.count("*").alias("members"))
+        .where(F.col("members") == 1)
+    )
+    alone = own_buckets.groupBy("node").count().where(F.col("count") == similarity.bands)
+    return sketches.join(alone.hint("merge"), "node").select("key")
 
 
 def _candidate_groups(sets: DataFrame) -> DataFrame:

@@ -1,6 +1,8 @@
 from __future__ import annotations
 
-from collections import defaultdict
+import random
+import re
+from collections import Counter, defaultdict
 
 import pytest
 
@@ -38,6 +40,43 @@ def test_templates_go_and_the_rest_stays_however_leaves_are_divided(spark, leaf_
     )
 
 
+def plain_removal(texts):
+    """The default tree's rule on one machine: per text, the lines that stay."""
+
+    def masked(line):
+        tokens = tuple("<*>" if re.search("[0-9@]|://", t) else t for t in line.split())
+        return tuple(line.split()) if set(tokens) == {"<*>"} else tokens
+
+    def fields(tokens):
+        return [(len(tokens), tokens[:2], *field) for field in enumerate(tokens)]
+
+    held = {(text, masked(line)) for text in texts for line in text.split("\n") if line.split()}
+    counts, templates = Counter(field for _, tokens in held for field in fields(tokens)), {}
+    for _, tokens in held:
+        own = [counts[field] for field in fields(tokens)]
+        support = sorted(own)[len(own) * 3 // 10]
+        if support >= 5:
+            templates[tokens] = tuple(t if 2 * n > support else "<*>" for t, n in zip(tokens, own))
+    holdings = {(text, templates[tokens]) for text, tokens in held if tokens in templates}
+    holders = Counter(template for _, template in holdings)
+    return [
+        "\n".join(line for line in text.split("\n") if holders[templates.get(masked(line))] < 5)
+        for text in texts
+    ]
+
+
+@pytest.mark.parametrize("leaf_bytes", [1 << 20, 0])
+def test_random_lines_go_exactly_by_the_template_rule(spark, leaf_bytes):
+    chance, words = random.Random(4), [*"aaaaaaaabbcdefgh", "7", "x9", "m@n"]
+
+    def line():
+        return " ".join(chance.choices(words, k=chance.randint(0, 6)))
+
+    texts = ["\n".join(line() for _ in range(8)) for _ in range(150)] * 2
+    cleaned = drop_recurring_lines(documents(spark, enumerate(texts)), leaf_bytes=leaf_bytes)
+    assert tuples(cleaned, "doc_id", "text") == list(enumerate(plain_removal(texts)))
+
+
 def test_variable_fields_become_wildcards(spark):
     docs = documents(spark, [(n, "\n".join(page(n))) for n in range(8)])
     assert tuples(recurring_lines(docs).select("template", "documents").distinct()) == [

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tallylake.session import materialize, small_table
-from tests.llm.corpus import documents, edited, odd_rows, prose
+from tests.llm.corpus import documents, edited, in_order, odd_rows, prose
 from tests.llm.test_toxicity import insulting
 from tests.support.rows import tuples, values
 
@@ -86,6 +86,20 @@ def test_no_line_is_left_in_five_documents_after_both_dedup_stages(spark, tmp_pa
     assert len(texts) == len(rows)
 
 
+def test_odd_rows_pass_every_stage_as_often_as_it_promises(spark, tmp_path):
+    ordinary = [(n, insulting(n, 120) if n < 30 else prose(n, 120), "web") for n in range(120)]
+    nameless = [(None, prose(seed, 60), source) for seed in (800, 801) for source in "ab"]
+    wordless = [(8000, "", "a"), (8001, None, None)] * 2
+    odd = [(*row, None) for row in odd_rows()] + nameless + wordless
+    docs, once = export(spark, tmp_path, ordinary + odd), odd[:5] + odd[6:]
+    is_odd = ~F.coalesce(F.col("doc_id") < 120, F.lit(False))
+    for (name, stage), expected in zip(corpus_pipeline.STAGES, (odd, odd, once, once)):
+        docs = materialize(stage(spark, docs.withColumn("key", F.lit(1)), str(tmp_path)), name)
+        assert tuples(docs.where(is_odd), "doc_id", "text", "source") == in_order(expected)
+    first_pieces = corpus_pipeline.pack(spark, docs, str(tmp_path)).where("start = 0")
+    assert tuples(first_pieces, "doc_id", "source") == tuples(docs, "doc_id", "source")
+
+
 @pytest.mark.parametrize("rows", [[], [(None, None, None)]])
 def test_the_whole_pipeline_runs_on_next_to_nothing(spark, tmp_path, rows):
     export(spark, tmp_path, rows)
