@@ -14,18 +14,21 @@ from tallylake.llm.decontamination import drop_contaminated
 from tallylake.llm.line_templates import TemplateTree, drop_recurring_lines
 from tallylake.llm.near_duplicates import Similarity, drop_near_duplicates
 from tallylake.llm.queries import toxicity_model, training_pieces
+from tallylake.llm.settings import use_small_batches
 from tallylake.llm.toxicity import drop_toxic
 from tallylake.session import materialize
 from tallylake.sources.folders import Export, on_every_core
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 NEAR_DUPLICATES = Similarity(shingle_words=5, threshold=0.8)
-# An estimate that only orders the work: lines of texts that are less alike than this go first.
-VERSION_SIMILARITY = 2 / 3
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a model trained on the folder's ``labels`` rejects. Null and empty texts stay."""
+    """Drop what a model trained on the folder's ``labels`` rejects.
+
+    Null and empty texts stay, long ones are scored whole, and repeated rows share their verdict.
+    Nulls in other columns do not matter. An empty table stays empty.
+    """
     docs = _documents(docs)
     return drop_toxic(docs, toxicity_model(docs, sf_dir))
 
@@ -34,10 +37,10 @@ def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     """Drop recurring lines and update ``n_chars``. A document that had nothing else goes.
 
     Documents that the next stage merges count as one, so their own lines stay and it keeps one
-    version whole. Null and blank texts stay as they are.
+    version whole. Null and blank texts stay as they are, long ones are read whole, and repeated
+    rows count once and all stay. Texts without an id each count. An empty table stays empty.
     """
-    tree = TemplateTree(version_similarity=VERSION_SIMILARITY, merged_at=NEAR_DUPLICATES)
-    cleaned = drop_recurring_lines(_documents(docs), tree)
+    cleaned = drop_recurring_lines(_documents(docs), TemplateTree(merged_at=NEAR_DUPLICATES))
     is_changed = F.col("n_dropped") > 0
     n_chars = F.when(is_changed, F.length("text")).otherwise(F.col("n_chars"))
     staying = cleaned.where(~is_changed | F.col("text").rlike(r"\S"))
@@ -45,17 +48,29 @@ def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each class, once. Rows without an id or words all stay."""
+    """Keep the smallest id of each class, once even if its row is repeated.
+
+    Rows without an id or words all stay, long texts are compared whole, and an empty table stays
+    empty.
+    """
     return drop_near_duplicates(_documents(docs), NEAR_DUPLICATES)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that share ten consecutive words with the folder's ``benchmark``."""
+    """Drop documents that share ten consecutive words with the folder's ``benchmark``.
+
+    Each row is judged by its own whole text, even if its id is null or repeated. Null and empty
+    texts stay, and an empty table stays empty.
+    """
     return drop_contaminated(_documents(docs), Export(spark, sf_dir)["benchmark"], 10)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The pieces of all sequences, with their token ids. A null text is one end-of-document id."""
+    """The pieces of all sequences, with their token ids.
+
+    A null or empty text is one end-of-document id, a long one spans sequences, and a repeated row
+    is packed again. Null is a source like any other. An empty table gives no pieces.
+    """
     return training_pieces(_documents(docs))
 
 
@@ -78,4 +93,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _documents(docs: DataFrame) -> DataFrame:
     """The columns of a document; any others are left behind."""
+    use_small_batches(docs.sparkSession)
     return on_every_core(docs.select(*DOCUMENT_COLUMNS))
