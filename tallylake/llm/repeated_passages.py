@@ -27,8 +27,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.llm.documents import digest_of, for_lookup, text_bytes
+from tallylake.llm.settings import releasing_shuffles
 from tallylake.llm.shingles import runs, shingle_hashes, sliding_minimum, word_hashes
-from tallylake.llm.tasks import computed, streamed
+from tallylake.operators.tasks import computed, streamed
 from tallylake.session import materialize
 
 # Follows the last edge of a stretch. No edge is negative.
@@ -94,6 +95,7 @@ class WordGraph:
         return grams, sliding_minimum(grams, self.window_words - width + 1)
 
 
+@releasing_shuffles
 def find_repeated_passages(docs: DataFrame, graph: WordGraph = WordGraph()) -> DataFrame:
     """Every walk along a unitig: ``passage``, ``doc_id``, and the words ``start`` up to ``end``.
 
@@ -118,6 +120,7 @@ def find_repeated_passages(docs: DataFrame, graph: WordGraph = WordGraph()) -> D
     )
 
 
+@releasing_shuffles
 def remove_repeated_passages(docs: DataFrame, graph: WordGraph = WordGraph()) -> DataFrame:
     """Remove each word inside a window whose words also start anywhere else.
 
