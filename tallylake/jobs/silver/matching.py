@@ -62,30 +62,35 @@ def propose_matches(bronze: DataFrame, letters_per_error: int = LETTERS_PER_ERRO
     profile = F.struct(F.col("tax_id").isNull().alias("is_unknown"), "id", "nome", "tax_id", "name")
     taxed = customers.dropna(subset="tax_id")
     masters = taxed.groupBy("tax_id").agg(F.min(profile).alias("match"))
-    by_tax_id = lookup(taxed, masters, ["tax_id"], spread_by=["id"])
+    by_tax_id = lookup(taxed, _flattened(masters, "tax_id"), ["tax_id"], spread_by=["id"])
 
     named = customers.dropna(subset="name")
     untaxed = named.where(F.col("tax_id").isNull())
     nearest = _nearest_holders(named.withColumn("match", profile), letters_per_error)
-    by_name = lookup(untaxed, nearest, ["name"], spread_by=["id"])
+    by_name = lookup(untaxed, _flattened(nearest, "name"), ["name"], spread_by=["id"])
 
-    longer = F.greatest(F.length("name"), F.length("match.name"))
+    longer = F.greatest(F.length("name"), F.length("match_name"))
     return (
         by_tax_id.unionByName(by_name)
-        .where(F.col("match.id") != F.col("id"))
+        .where(F.col("match_id") != F.col("id"))
         .select(
             "id",
             "nome",
             "tax_id",
-            F.col("match.id").alias("match_id"),
-            F.col("match.nome").alias("match_nome"),
-            F.col("match.tax_id").alias("match_tax_id"),
+            "match_id",
+            "match_nome",
+            "match_tax_id",
             F.when(F.col("tax_id").isNull(), "name").otherwise("tax_id").alias("basis"),
-            (1 - F.levenshtein("name", "match.name") / longer).alias("similarity"),
+            (1 - F.levenshtein("name", "match_name") / longer).alias("similarity"),
         )
     )
 
 
+def _flattened(matches: DataFrame, key: str) -> DataFrame:
+    fields = ("id", "nome", "tax_id", "name")
+    return matches.select(key, *(F.col("match")[name].alias(f"match_{name}") for name in fields))
+
+
 def _core_words(name: Column | str) -> Column:
     words = F.regexp_replace(F.translate(F.lower(name), ACCENTED, PLAIN), r"[^\p{L}\p{N}]+", " ")
     return F.regexp_replace(F.trim(words), rf"( ({'|'.join(NAME_ENDINGS)})\b)++\z", "")
