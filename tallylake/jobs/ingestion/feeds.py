@@ -12,6 +12,7 @@ from tallylake.functions.names import quoted
 from tallylake.jobs.ingestion.api_load import ApiLoader, Load
 from tallylake.jobs.ingestion.bronze import Landing, business_columns
 from tallylake.operators.dedupe import latest
+from tallylake.operators.tabulate import stacked
 from tallylake.session import materialize
 from tallylake.storage.key_index import KEY, VERSION
 from tallylake.storage.keyed import HOME, SEGMENT, KeyedTables
@@ -75,19 +76,25 @@ def ingest(
 
 
 def _save(loader: ApiLoader, landing: Landing, feed: Feed) -> int:
-    lake, run = loader.lake, loader.run
+    lake, run, table = loader.lake, loader.run, loader.lake.table("bronze", feed.target)
     stamps = {
         DOCUMENT: feed.key or F.lit(None).cast("string"),
         "_source_endpoint": F.col("endpoint"),
         "_ingested_at": F.lit(run.clock),
     }
     if feed.strategy == "append":
-        return landing.append_to(lake.table("bronze", feed.target), feed.endpoint, run, stamps)
+        return landing.append_to(table, feed.endpoint, run, stamps)
 
     # As stamps, the merge's own columns displace any record key of the same name.
     reserved = dict.fromkeys((KEY, VERSION, HOME, SEGMENT), F.lit(0))
     rows = landing.bronze_rows(feed.endpoint, run, stamps=stamps | reserved).drop(*reserved)
-    rows, store = materialize(rows, "records"), feed.store(lake)
+    store = feed.store(lake)
+    if table.exists() and not store.is_built():
+        # The first merge replaces the table, so it takes along what appends have left there.
+        if DOCUMENT not in table.read().columns:
+            raise ValueError(f"{table.name} was not written by a feed and cannot be merged into")
+        rows = stacked([rows, table.read().drop(SEGMENT)])
+    rows = materialize(rows, "records")
     record = F.to_json(F.struct(*map(quoted, business_columns(rows.drop(*stamps)))))
     origin = "_process_id", "_environment", "_endpoint", "_reply_id", "_record_pos"
     keyless = rows.where(F.col(DOCUMENT).isNull()).select(*origin, record.alias("record"))

@@ -87,6 +87,16 @@ def test_feeds_append_or_merge_and_one_can_be_chosen(spark, lake):
         load(4, ["other"])
 
 
+def test_a_feed_that_turns_to_merging_keeps_what_it_has_appended(spark, lake):
+    for hours, (strategy, documents) in enumerate([("append", "aab"), ("merge", "bc")]):
+        body = envelope(*({"Id": document} for document in documents))
+        api = RecordedApi(replies(spark, [("env", "sales", "", 200, body)]))
+        loader = ApiLoader(lake, api, Run(strategy, CLOCK + timedelta(hours=hours)))
+        ingest(loader, api.requests(), [Feed("sales", "vendas", strategy, "Id")])
+    stored = tuples(read_bronze(lake, "vendas"), "id", "_process_id")
+    assert stored == [("a", "append"), ("b", "merge"), ("c", "merge")]
+
+
 def load_replies(spark, lake, *answers):
     calls = replies(spark, [("env", endpoint, "", *answer) for endpoint, *answer in answers])
     log = load_typed_replies(lake, Run(), calls, {"a": "V.x", "b": "V.x"})
