@@ -10,9 +10,9 @@ from tallylake.functions.json_values import Json, kind_of
 from tallylake.functions.names import normal_name_of
 from tallylake.functions.sketches import quantiles
 from tallylake.functions.text import amount, clean
-from tallylake.jobs.ingestion.bronze import sound_replies
-from tallylake.operators.envelopes import record_shapes, texts_by_endpoint
+from tallylake.operators.envelopes import record_shapes, texts_by_endpoint, with_verdict
 from tallylake.operators.history import compare_snapshots
+from tallylake.operators.json_scan import Scan
 from tallylake.operators.path_types import path_kinds, type_name
 from tallylake.plans.endpoints import DOCUMENT_FIELDS, VALUE_FIELDS
 from tallylake.session import materialize
@@ -101,15 +101,18 @@ def late_records(replies: DataFrame) -> DataFrame:
     answered = for_endpoints(replies, VALUE_FIELDS).where(F.col("http_status").between(200, 299))
     # Only the bodies of slices that were answered twice are worth parsing.
     repeated = materialize(answered.groupBy(REQUEST).count().where(F.col("count") > 1), "refetched")
+    scan = Scan().if_needed(answered)
     refetched = (
-        sound_replies(answered.join(repeated, REQUEST, "left_semi"), *VALUE_FIELDS)
+        with_verdict(answered.join(repeated, REQUEST, "left_semi"), scan=scan)
+        .where(F.col("error").isNull())
         .groupBy(REQUEST)
         .agg(F.min_by(reply, "reply_id").alias("first"), F.max_by(reply, "reply_id").alias("last"))
         .where(F.col("first.body") != F.col("last.body"))
         .select(*REQUEST, F.posexplode(F.array("first", "last")).alias("side", "reply"))
         .select(*REQUEST, "side", "reply.*")
     )
-    records = texts_by_endpoint(refetched, {"document": DOCUMENT_FIELDS, "value": VALUE_FIELDS})
+    fields = {"document": DOCUMENT_FIELDS, "value": VALUE_FIELDS}
+    records = texts_by_endpoint(refetched, fields, scan=scan)
 
     def last_record(side: int) -> Column:
         record = F.struct("record_pos", amount("value").alias("value"))

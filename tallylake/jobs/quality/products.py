@@ -144,7 +144,8 @@ def check_product(product: DataProduct, table: DataFrame, ages: SourceAges) -> l
             return len({name for name, _ in types ^ set(table.dtypes)})
         if test.kind == "unique":
             keys = table.groupBy(F.struct(*present(test)).alias("key")).count()
-            return keys.where(F.col("count") > 1).count()
+            is_whole = set(test.columns) <= set(table.columns)
+            return keys.where(F.col("count") > 1).count() if is_whole else 0
         if test.kind == "freshness":
             return sum(ages.is_stale(source, product.freshness_hours) for source in product.sources)
         return counts[row_tests.index(test)]

@@ -163,7 +163,11 @@ def record_texts(
 
 
 def texts_by_endpoint(
-    replies: DataFrame, columns: Mapping[str, Mapping[str, str]], rule: Unwrapping = STANDARD
+    replies: DataFrame,
+    columns: Mapping[str, Mapping[str, str]],
+    rule: Unwrapping = STANDARD,
+    *,
+    scan: Scan | None = Scan(),
 ) -> DataFrame:
     """One row per record, with text columns whose record key depends on the reply's endpoint."""
     keys = sorted({key for by_endpoint in columns.values() for key in by_endpoint.values()})
@@ -175,7 +179,7 @@ def texts_by_endpoint(
             *[F.when(endpoint == name, F.col(aliases[key])) for name, key in by_endpoint.items()]
         )
 
-    records = record_texts(replies, {alias: key for key, alias in aliases.items()}, rule)
+    records = record_texts(replies, {alias: key for key, alias in aliases.items()}, rule, scan=scan)
     picked = records.withColumns({name: chosen(fields) for name, fields in columns.items()})
     return picked.drop(*aliases.values())
 
