@@ -35,7 +35,11 @@ SETTINGS_PATHS = "conf|credential|deploy|env|prod|secret|setting"
 _TRIGRAM_WORDS = 36**3 // 64
 
 _URL_USER = r"://[^\s:/]*+:"
-_ASSIGNMENT = rf"""(?i:{SECRET_WORDS})[\w-]*+["']?[ \t]*+(?::=|=>|[:=])[ \t]*+["']?"""
+_OPERATOR = r"""["']?[ \t]*+(?::=|=>|[:=])"""
+# A name is tried only from its start, and searched for a secret word only if it is assigned to.
+# However often it repeats such a word, it is read three times at most.
+_SECRET_NAME = rf"(?<![\w-])(?=[\w-]++{_OPERATOR})(?>[\w-]*?(?i:{SECRET_WORDS}))[\w-]*+"
+_ASSIGNMENT = rf"""{_SECRET_NAME}{_OPERATOR}[ \t]*+["']?"""
 _QUOTED = r"""(?<=")(?:[^"\\\n]++|\\.)++(?=")|(?<=')(?:[^'\\\n]++|\\.)++(?=')"""
 _BARE = r"""(?<!["'])[^\s"']\S*(?<![.,;"'])|(?<=["'])[^\s"']++"""
 # The first group of a rule is what leads up to its candidate, and the second is the candidate.
@@ -90,7 +94,8 @@ def find_candidates(docs: DataFrame, path_column: str = "source") -> DataFrame:
 
     A ``candidate`` has its ``start`` in characters from 0, and the text ``before`` and ``after`` it
     up to the next one of its rule. A value can contain a run, and then both are candidates. Null
-    texts have none, and exactly repeated rows are reported once.
+    and empty texts have none, long ones are searched whole and in linear time, and exactly repeated
+    rows are reported once. An empty table gives no rows.
     """
     texts = docs.select(
         row_key().alias("key"), F.col(path_column).cast("string").alias("path"), "text"
@@ -132,17 +137,30 @@ def fit_secret_model(
 def scan_secrets(
     docs: DataFrame, model: SecretModel, *, threshold: float = 0.5, path_column: str = "source"
 ) -> DataFrame:
-    """The candidates that score at least ``threshold``, without their values.
+    """The maximal spans of overlapping candidates that score at least ``threshold``.
 
-    Returns ``doc_id``, ``start``, ``length``, ``score`` and the value's ``sha256``. See
-    :func:`find_candidates` for odd rows; a null path counts as an empty one.
+    Returns ``doc_id``, ``start``, ``length``, the highest ``score`` and the ``sha256`` of the span,
+    but not its text. See :func:`find_candidates` for odd rows; a null path counts as an empty one.
     """
-    return _secrets(docs, model, threshold, path_column).select(
-        "key.doc_id",
-        "start",
-        F.length("candidate").cast("long").alias("length"),
-        "score",
-        F.sha2("candidate", 256).alias("sha256"),
+    start, end = F.col("start"), F.col("start") + F.length("candidate")
+    in_text = Window.partitionBy("key", "path").orderBy("start", "candidate")
+    reach = F.max(end).over(in_text.rowsBetween(Window.unboundedPreceding, -1))
+    so_far = in_text.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    unseen = F.substr("candidate", F.col("overlap").cast("int") + 1).alias("text")
+    parts = F.sort_array(F.collect_list(F.struct(end.alias("end"), unseen)))
+    return (
+        _secrets(docs, model, threshold, path_column)
+        .withColumn("overlap", F.greatest(reach - start, F.lit(0)))
+        .withColumn("span_start", F.max(F.when(F.col("overlap") == 0, start)).over(so_far))
+        .groupBy("key", "path", "span_start")
+        .agg(F.max("score").alias("score"), F.array_join(parts["text"], "").alias("text"))
+        .select(
+            "key.doc_id",
+            F.col("span_start").alias("start"),
+            F.length("text").cast("long").alias("length"),
+            "score",
+            F.sha2("text", 256).alias("sha256"),
+        )
     )
 
 

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 import re
 import string
 
 import pytest
+from pyspark.ml.classification import RandomForestClassifier
 
 from tallylake.llm.secret_scan import (
     CANDIDATE,
@@ -100,6 +102,40 @@ def test_short_and_punctuated_values_are_judged_and_masked(spark, model):
     ]
 
 
+def test_overlapping_candidates_are_one_finding(spark, model):
+    value = f"{finding(0)[0]}.{finding(4)[0]}"
+    docs = documents(spark, [(1, f'token = "{value}" {finding(8)[0]}')])
+    assert find_candidates(docs).count() == 4
+    assert tuples(scan_secrets(docs, model, threshold=0), "start", "length", "sha256") == [
+        (start, len(text), hashlib.sha256(text.encode()).hexdigest())
+        for start, text in ((9, value), (11 + len(value), finding(8)[0]))
+    ]
+
+
+def test_a_megabyte_of_secret_words_does_not_stall_the_scan(spark, model):
+    run = "key_" * 250_000
+    found = scan_secrets(documents(spark, [(1, run), (2, f"{run}: x!9")]), model, threshold=0)
+    expected = [(1, 0, len(run)), (2, 0, len(run)), (2, len(run) + 2, 3)]
+    assert tuples(found, "doc_id", "start", "length") == expected
+
+
+def test_the_trees_vote_in_sql_as_they_were_fitted(spark, model, monkeypatch):
+    fit, fitted = RandomForestClassifier.fit, []
+
+    def watched(classifier, examples):
+        fitted.extend([fit(classifier, examples), examples])
+        return fitted[0]
+
+    monkeypatch.setattr(RandomForestClassifier, "fit", watched)
+    rows = [(*finding(seed)[:4], seed % 3 == 0) for seed in range(60)]
+    noisy = small_table(spark, rows, FINDINGS)
+    scored = fit_secret_model(noisy, model.dictionary, trees=4).scored(noisy)
+    forest, examples = fitted
+    votes = [sum(tree.predict(row.features) for tree in forest.trees) for row in examples.collect()]
+    assert tuples(scored, "score") == sorted((count / 4,) for count in votes)
+    assert len(set(votes)) > 2
+
+
 def test_the_dictionary_covers_words_but_not_keys(spark, model):
     word, key = evaluate(spark, model.dictionary.coverage, ["badefigohuja", "QzXwPt7KrVbq"])
     assert word == 1 and key == 0
