@@ -3,7 +3,8 @@
 Vectors are scaled to length 1 and kept sorted by each of many random projections. A vector
 collides with a query in a projection if it lies in a window centred on the query. Vectors with
 enough collisions are verified exactly. Widening the windows searches a larger radius without
-building another index, which is called virtual rehashing.
+building another index, which is called virtual rehashing. Collisions are counted as the windows
+grow, so a search visits no entry twice and none beyond its last windows.
 
 Spark deals the vectors to shards and the queries to blocks, so that a task holds one of each
 whatever the sizes of both, and merges the shards' answers.
@@ -57,7 +58,10 @@ class CollisionCounting:
 
 
 class _Shard:
-    """The sorted projections of some vectors of one dimension."""
+    """The sorted projections of some vectors of one dimension.
+
+    ``visited`` and ``verified`` count the entries and the vectors that its searches have touched.
+    """
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, index: CollisionCounting) -> None:
         self.ids, self.vectors, self.index = ids, vectors, index
@@ -65,31 +69,33 @@ class _Shard:
         self.directions = index.directions(vectors.shape[1])
         projected = self.directions @ (vectors / self.norms[:, None]).T
         order = np.argsort(projected, axis=1)
-        self.places = np.argsort(order, axis=1).astype(np.min_scalar_type(len(ids)))
+        self.entries = order.ravel().astype(np.min_scalar_type(len(ids)))
+        self.visited = self.verified = 0
         # The sorted arrays lie end to end on one axis, so that one search serves all projections.
         self.limit = math.sqrt(vectors.shape[1]) + 1
         self.shifts = 3 * self.limit * np.arange(index.projections)
         self.axis = (np.take_along_axis(projected, order, axis=1) + self.shifts[:, None]).ravel()
 
-    def collisions(self, centres: np.ndarray, radius: float) -> np.ndarray:
-        """In how many projections each vector lies in the window around ``centres``."""
+    def windows(self, centres: np.ndarray, radius: float) -> list[list[int]]:
+        """The first entry of each projection's window around ``centres``, and the end of each."""
         reach = self.index.window * radius
         edges = np.clip([centres - reach, centres + reach], -self.limit, self.limit) + self.shifts
-        bounds = np.searchsorted(self.axis, edges) - len(self.ids) * np.arange(len(centres))
-        first, end = bounds.astype(self.places.dtype)[:, :, None]
-        # The subtraction wraps around for places before the window.
-        inside = (self.places - first) < (end - first)
-        return inside.view(np.uint8).sum(axis=0, dtype=np.min_scalar_type(len(centres)))
+        return np.searchsorted(self.axis, edges).tolist()
 
     def search(self, query_id: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Widen the windows until their radius reaches the ``k``-th nearest verified vector."""
         norm = np.sqrt((query * query).sum())
         centres, radius = self.directions @ (query / norm), _FIRST_RADIUS
         unseen, ids, scores = self.ids != query_id, self.ids[:0], np.empty(0)
+        collisions, (first, end) = np.zeros(len(self.ids), int), self.windows(centres, 0)
         while unseen.any():
-            is_frequent = self.collisions(centres, radius) >= self.index.threshold
-            fresh = np.flatnonzero(unseen & is_frequent)
+            (old_first, old_end), (first, end) = (first, end), self.windows(centres, radius)
+            growth = zip([*first, *old_end], [*old_first, *end])
+            added = np.concatenate([self.entries[start:stop] for start, stop in growth])
+            collisions += np.bincount(added, minlength=len(self.ids))
+            fresh = np.flatnonzero(unseen & (collisions >= self.index.threshold))
             unseen[fresh] = False
+            self.visited, self.verified = self.visited + len(added), self.verified + len(fresh)
             cosines = (self.vectors[fresh] * query).sum(axis=1) / (self.norms[fresh] * norm)
             ids, scores = np.concatenate([ids, self.ids[fresh]]), np.concatenate([scores, cosines])
             best = np.lexsort((ids, -scores))[:k]
@@ -116,7 +122,7 @@ def nearest_neighbours(
     and the exact ``score``; ties go to the smaller id. A query never finds its own id, and meets
     only vectors of its length; if there are fewer than ``k``, it finds all. Rows take no part if
     their id or vector is null, or the vector is zero or has a null or non-finite component. Of
-    vectors that share an id, the first in array order counts.
+    vectors that share an id, the first in array order counts. Empty tables give no rows.
     """
     if k < 1:
         raise ValueError("k must be at least 1")

@@ -5,7 +5,7 @@ import math
 import numpy as np
 import pytest
 
-from tallylake.llm.neighbours import nearest_neighbours
+from tallylake.llm.neighbours import CollisionCounting, _Shard, nearest_neighbours
 from tallylake.llm.queries import embedding_neighbours
 from tallylake.session import small_table
 from tests.support.rows import tuples
@@ -49,6 +49,18 @@ def test_the_export_is_recalled(spark, export_folder):
     assert recall(rows, tuples(embedding_neighbours(spark, folder)), query_ids) >= 0.95
 
 
+@pytest.mark.parametrize("size", [1000, 8000])
+def test_a_search_among_clusters_visits_few_entries_and_verifies_few_vectors(size):
+    random, index = np.random.default_rng(2), CollisionCounting()
+    centres = np.repeat(random.standard_normal((size // 10, 48)), 10, axis=0)
+    vectors = centres + 0.1 * random.standard_normal((size, 48))
+    shard, queries = _Shard(np.arange(size), vectors, index), range(0, 500, 10)
+    for query in queries:
+        assert set(shard.search(query, vectors[query], 5)[0] // 10) == {query // 10}
+    assert shard.visited < 0.25 * len(queries) * index.projections * size
+    assert shard.verified <= 10 * len(queries)
+
+
 def test_ties_go_to_the_smaller_id_across_shards(spark):
     rows = [(n, [0.3, 0.7, 0.1]) for n in range(40)]
     found = nearest_neighbours(
