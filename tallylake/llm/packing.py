@@ -99,14 +99,15 @@ def pack_documents(
     end_id: int,
     length: int = 4096,
     shares: Mapping[str, float] | None = None,
-    max_queues: int = 64,
+    max_queues: int = 1024,
 ) -> DataFrame:
     """Cut ``docs`` (``doc_id``, ``source``, ``text``) into pieces and place them in sequences.
 
     A piece has ``doc_id``, ``source``, ``start`` and ``length`` within the document's
     ``doc_tokens``, its ``sequence_id`` and ``offset``, and ``ids`` as little-endian 32-bit
     integers. Every row ends with ``end_id``, which is all that a null or empty text has; repeated
-    rows are packed as often as they occur. Queues are in a fixed pseudo-random order.
+    rows are packed as often as they occur. A long text spans many sequences, and an empty table
+    gives no pieces. Queues are in a fixed pseudo-random order.
 
     ``shares`` gives sources their part of each sequence. What is left is divided among the other
     sources by size, which by default keeps the corpus's own mixture. The ``max_queues`` largest

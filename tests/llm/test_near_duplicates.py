@@ -13,6 +13,7 @@ from tallylake.llm.near_duplicates import (
     near_duplicate_classes,
 )
 from tallylake.llm.queries import near_duplicate_components
+from tallylake.llm.shingles import scrambled
 from tests.llm.corpus import documents, edited, in_order, odd_rows, prose
 from tests.support.rows import tuples
 

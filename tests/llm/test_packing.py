@@ -165,3 +165,14 @@ def test_a_tokenizer_that_keeps_white_space_sees_whole_texts():
 def test_shares_above_the_whole_are_refused(spark):
     with pytest.raises(ValueError, match="shares"):
         packed(spark, [], shares={"a": 0.7, "b": 0.7})
+
+
+def test_each_of_a_hundred_sources_keeps_its_own_deficit(spark):
+    docs = documents(spark, [(n, prose(n, 200), f"source {n}") for n in range(100)])
+    pieces = pack_documents(docs, tokenizer_path(PACKING_TOKENIZER), end_id=2)
+    found = tuples(pieces, "sequence_id", "start", "length", "doc_tokens")
+    total = sum(length for _, _, length, _ in found)
+    assert total > 8 * 4096
+    # A source is as far into its one document as the stream is, give or take a sequence.
+    for sequence, start, length, size in found:
+        assert length <= 4096 * size / total + 1 and abs(start / size * total / 4096 - sequence) < 2
