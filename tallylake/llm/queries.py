@@ -79,13 +79,18 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_span_removal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Remove every 400 bytes that occur twice, and report what is left of each document."""
-    return remove_repeated_spans(documents(spark, data_dir), 400).select(
+    """Remove every 400 bytes that occur twice, and report what is left of each document.
+
+    A passage of fifty words can be shorter than that, so repeats are reported from 250 bytes on.
+    """
+    return remove_repeated_spans(documents(spark, data_dir), 400, report_bytes=250).select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        "n_repeated",
+        (F.col("n_repeated") > 0).alias("has_repeat"),
     )
 
 

@@ -1,15 +1,17 @@
 """Remove every long byte string that occurs twice in a corpus, by distributed prefix doubling.
 
-Ranking every suffix would shuffle hundreds of bytes per byte of text. Instead, each window of the
-span length names one of its suffixes, its *anchor*, by its content alone. Equal windows choose
-anchors at the same offset, and neighbouring windows mostly share one, so about one suffix in a
-hundred is ranked and no repeat is missed:
+Ranking every suffix would shuffle hundreds of bytes per byte of text. Instead, each window names
+one of its suffixes, its *anchor*, by its content alone. Equal windows choose anchors at the same
+offset, and neighbouring windows mostly share one, so about one suffix in a hundred is ranked and no
+repeat is missed:
 
 1. Anchors whose first piece, an eighth of the span length, is unique are discarded.
 2. Spark ranks the pieces of the others and then pairs of ranks at growing offsets, discarding
    what has become unique, until ranks cover half the span length: the *core* of an anchor.
-3. The windows around equal cores are compared byte by byte.
+3. The last round reaches the span length for every window: it pairs the rank of the core with the
+   window's *margins*, its bytes to either side. The core's own bytes are not looked at again.
 
+The ranks of the round before tell shorter repeats in the same way, which are reported but kept.
 Copies of a text, and equal *contexts* (all the windows of an anchor), are ranked only once.
 """
 
@@ -18,6 +20,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import xxhash
@@ -25,8 +28,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.llm.documents import digest_of, for_lookup, text_bytes
-from tallylake.llm.shingles import runs, sliding_minimum
-from tallylake.llm.tasks import GOLDEN, computed, per_group, streamed
+from tallylake.llm.settings import releasing_shuffles
+from tallylake.llm.shingles import GOLDEN, runs, sliding_minimum
+from tallylake.operators.tasks import computed, per_group, streamed
 from tallylake.session import materialize
 
 _PIECES_PER_CORE = 4
@@ -36,27 +40,65 @@ _DENSE = "zstd"
 _SPANS = "array<struct<start: long, end: long>>"
 
 
+@dataclass(frozen=True)
+class _Windows:
+    """Windows of ``length`` bytes, each of which holds the ``core`` bytes after its anchor."""
+
+    length: int
+    core: int
+
+    def margins(self) -> Column:
+        """A context without its core."""
+        return F.overlay("context", F.lit(b""), F.col("lead") + 1, self.core)
+
+    def repeated(self, _: tuple, contexts: Iterator[tuple]) -> Iterator[tuple]:
+        """Among contexts with one rank, the spans of windows whose margins another has too."""
+        width, by_lead, found = self.length - self.core, defaultdict(list), defaultdict(list)
+        for member in contexts:
+            _, lead, margins, windows = member
+            for distance in range(lead - windows + 1, lead + 1):
+                by_lead[distance].append(member)
+        for distance, members in by_lead.items():
+            if len(members) > 1:
+                holders = defaultdict(list)
+                for number, lead, margins, _ in members:
+                    offset = lead - distance
+                    holders[margins[offset : offset + width]].append((number, offset))
+                for sharing in holders.values():
+                    for number, offset in sharing if len(sharing) > 1 else ():
+                        found[number].append(offset)
+        # The windows of a context all overlap in its core, so they make one span.
+        for number, offsets in found.items():
+            yield number, min(offsets), max(offsets) + self.length
+
+
 @dataclass(frozen=True)
 class _Sampling:
-    """How anchors are chosen for windows of ``span`` bytes."""
+    """How anchors are chosen for windows of ``span`` bytes: by their ``shortest`` first bytes."""
 
     span: int
+    shortest: int
 
     @property
     def piece(self) -> int:
         return self.span // (2 * _PIECES_PER_CORE)
 
     @property
-    def core(self) -> int:
-        return self.piece * _PIECES_PER_CORE
+    def levels(self) -> dict[int, _Windows]:
+        """The windows that are compared, by the number of pieces that their ranks cover."""
+        lengths = {_PIECES_PER_CORE: self.span}
+        if self.shortest < self.span:
+            lengths[_PIECES_PER_CORE // 2] = self.shortest
+        return {pieces: _Windows(size, pieces * self.piece) for pieces, size in lengths.items()}
 
     def anchors(self, text: bytes) -> Iterator[tuple[int, int, int]]:
         """Each anchor, with the starts of the first and the last window that chose it.
 
         A window chooses the offset with the smallest hash among those that leave room for a core.
         """
-        choices, windows = self.span - self.core + 1, len(text) - self.span + 1
-        padded, kept_bytes = text + bytes(8), np.uint64(256 ** min(self.core, 8) - 1)
+        choices = min(level.length - level.core for level in self.levels.values()) + 1
+        windows = len(text) - self.shortest + 1
+        padded, kept_bytes = text + bytes(8), np.uint64(256 ** min(2 * self.piece, 8) - 1)
         for base in range(0, windows, _WINDOWS_PER_STEP):
             count = min(_WINDOWS_PER_STEP, windows - base) + choices - 1
             grams = np.ndarray(count, "<u8", padded, base, strides=(1,)) & kept_bytes
@@ -79,44 +121,35 @@ class _Sampling:
             wanted, starts = set(repeated_heads), defaultdict(list)
             for anchor, first, last in self.anchors(text):
                 if self.head(text, anchor) in wanted:
-                    starts[text[first : last + self.span], anchor - first].append(first)
-            for (context, lead), places in starts.items():
-                yield digest, places, context, lead
-
-    def repeated_windows(self, _: tuple, contexts: Iterator[tuple]) -> Iterator[tuple]:
-        """Among contexts with one core, the spans of windows that another context has too."""
-        by_lead, found = defaultdict(list), defaultdict(list)
-        for member in contexts:
-            _, lead, context = member
-            for offset in range(len(context) - self.span + 1):
-                by_lead[lead - offset].append(member)
-        for distance, members in by_lead.items():
-            if len(members) > 1:
-                holders = defaultdict(list)
-                for number, lead, context in members:
-                    offset = lead - distance
-                    holders[context[offset : offset + self.span]].append((number, offset))
-                for sharing in holders.values():
-                    for number, offset in sharing if len(sharing) > 1 else ():
-                        found[number].append((offset, offset + self.span))
-        for number, windows in found.items():
-            yield from ((number, start, end) for start, end in _merged(windows))
+                    context = text[first : last + self.span], anchor - first, last - first + 1
+                    starts[context].append(first)
+            yield from ((digest, places, *context) for context, places in starts.items())
 
 
+@releasing_shuffles
 def remove_repeated_spans(
-    docs: DataFrame, span_bytes: int = 400, *, contexts_per_task: int = 50_000
+    docs: DataFrame,
+    span_bytes: int = 400,
+    *,
+    report_bytes: int | None = None,
+    contexts_per_task: int = 10_000,
 ) -> DataFrame:
     """Remove each byte inside a string of ``span_bytes`` that also starts anywhere else.
 
     Returns ``doc_id``, ``n_bytes``, the maximal removed ``spans`` as half-open byte ranges, and the
     ``kept`` bytes for every row. All occurrences go, also overlapping ones within a text, and a cut
-    may fall inside a character. Null is the empty text. A repeated row is a copy like any other,
-    and ids play no part. A core with more than ``contexts_per_task`` different contexts is
-    compared across tasks, with the same result.
+    may fall inside a character. ``n_repeated`` counts the bytes that a span of ``report_bytes``, by
+    default the same, would remove, and so shows the passages that are just too short to go.
+
+    Null is the empty text, and texts of any length are searched whole. A repeated row is a copy
+    like any other, ids play no part, and an empty table gives no rows. A core with more than
+    ``contexts_per_task`` different contexts is compared across tasks, with the same result.
     """
+    sampling = _Sampling(span_bytes, report_bytes or span_bytes)
     if span_bytes < 2 * _PIECES_PER_CORE:
         raise ValueError(f"Spans must have at least {2 * _PIECES_PER_CORE} bytes")
-    sampling = _Sampling(span_bytes)
+    if not span_bytes / 2 <= sampling.shortest <= span_bytes:
+        raise ValueError("Reported repeats must have from half a span to a whole one")
     texts = docs.select("doc_id", text_bytes().alias("text")).withColumns(
         {"digest": digest_of(F.col("text")), "row": F.xxhash64("doc_id", "text")}
     )
@@ -127,8 +160,7 @@ def remove_repeated_spans(
     contexts = materialize(
         occurrences.groupBy("context_digest")
         .agg(
-            F.first("context").alias("context"),
-            F.first("lead").alias("lead"),
+            *(F.first(name).alias(name) for name in ("context", "lead", "windows")),
             F.sum(F.size("starts")).alias("copies"),
         )
         .withColumn("number", F.monotonically_increasing_id()),
@@ -136,27 +168,30 @@ def remove_repeated_spans(
         compression=_DENSE,
     )
     in_contexts = _spans_in_contexts(contexts, sampling, contexts_per_task)
+    base = F.col("base")
     partial = (
         occurrences.select("digest", "starts", "context_digest")
         .join(in_contexts, "context_digest")
-        .select("digest", "start", "end", F.explode("starts").alias("base"))
-        .select("digest", _span(F.col("base") + F.col("start"), F.col("base") + F.col("end")))
+        .withColumn("base", F.explode("starts"))
+        .select("digest", _span(F.col("length"), base + F.col("start"), base + F.col("end")))
     )
     whole = distinct_texts.where(F.col("copies") > 1).select(
-        "digest", _span(F.lit(0), F.col("size"))
+        "digest", _span(F.col("size"), F.lit(0), F.col("size"))
     )
-    found = partial.union(whole).groupBy("digest").agg(F.collect_list("span").alias("found"))
+    found = partial.union(whole).groupBy("digest").agg(F.flatten(F.collect_list("span")))
 
+    result = f"struct<spans: {_SPANS}, kept: binary, n_repeated: long>"
     affected = F.when(F.col("found").isNotNull(), F.col("text"))
-    cut = computed(lambda: _cut, f"struct<spans: {_SPANS}, kept: binary>", affected, F.col("found"))
+    cut = computed(lambda: _cut, result, affected, F.col("found"), F.lit(span_bytes))
     return (
-        texts.join(materialize(found, "spans"), "digest", "left")
+        texts.join(materialize(found.toDF("digest", "found"), "spans"), "digest", "left")
         .withColumn("cut", cut)
         .select(
             "doc_id",
             F.length("text").cast("long").alias("n_bytes"),
             "cut.spans",
             F.coalesce("cut.kept", "text").alias("kept"),
+            "cut.n_repeated",
         )
     )
 
@@ -165,7 +200,7 @@ def _distinct_texts(texts: DataFrame, sampling: _Sampling) -> DataFrame:
     """Each text with a window: one ``row`` that has it, its ``copies`` and its ``heads``."""
     heads = computed(lambda: sampling.heads, "array<long>", F.col("text"))
     return (
-        texts.where(F.length("text") >= sampling.span)
+        texts.where(F.length("text") >= sampling.shortest)
         .select("digest", "row", F.length("text").alias("size"), heads.alias("heads"))
         .groupBy("digest", "size")
         .agg(
@@ -180,78 +215,99 @@ def _occurrences(texts: DataFrame, distinct_texts: DataFrame, sampling: _Samplin
     repeated = for_lookup(anchors.groupBy("head").count().where(F.col("count") > 1).drop("count"))
     wanted = anchors.join(repeated, "head", "left_semi").groupBy("row").agg(F.collect_set("head"))
     candidates = texts.select("row", "digest", "text").join(wanted, "row").drop("row")
-    schema = "digest struct<high: long, low: long>, starts array<long>, context binary, lead int"
-    occurrences = streamed(candidates, sampling.contexts, schema)
-    return occurrences.withColumn("context_digest", digest_of(F.col("context")))
+    schema = (
+        "digest struct<high: long, low: long>, starts array<long>, "
+        "context binary, lead int, windows int"
+    )
+    # The end of a text cuts its last contexts short, so their bytes do not tell their windows.
+    identity = digest_of(F.struct("context", "windows"))
+    return streamed(candidates, sampling.contexts, schema).withColumn("context_digest", identity)
 
 
-def _core_ranks(contexts: DataFrame, sampling: _Sampling) -> DataFrame:
-    """``number``, ``rank`` and ``ties`` of the contexts that share their core with another."""
-    piece = F.col("piece")
+def _doubled_ranks(contexts: DataFrame, sampling: _Sampling) -> Iterator[tuple[int, DataFrame]]:
+    """Per round, the pieces covered, and ``number``, ``rank`` and ``ties`` of tied anchors."""
+    piece, position = F.col("piece"), F.col("position")
     first_byte = F.col("lead") + piece * sampling.piece + 1
     prefixes = contexts.select(
         "*", F.explode(F.sequence(F.lit(0), F.lit(_PIECES_PER_CORE - 1))).alias("piece")
     ).select(
         (F.col("number") * _PIECES_PER_CORE + piece).alias("position"),
-        F.substring("context", first_byte, sampling.piece).alias("prefix"),
+        digest_of(F.substring("context", first_byte, sampling.piece)).alias("digest"),
     )
-    ranks, offset = _reranked(prefixes), 1
+    ranks, offset = _reranked(prefixes.select("position", "digest.*")), 1
+    number = F.expr(f"position div {_PIECES_PER_CORE}").alias("number")
     while offset < _PIECES_PER_CORE:
-        position = F.col("position")
-        ahead = ranks.select((position - offset).alias("position"), F.col("rank").alias("next"))
-        pairs = ranks.where(position % (2 * offset) == 0).join(ahead, "position")
-        ranks = _reranked(pairs.select("position", F.struct("rank", "next").alias("prefix")))
-        offset *= 2
-    return ranks.select(F.expr(f"position div {_PIECES_PER_CORE}").alias("number"), "rank", "ties")
+        ahead = ranks.where(position % (2 * offset) == offset).select(position - offset, "rank")
+        own = ranks.where(position % (2 * offset) == 0).select("position", "rank")
+        pairs = own.toDF("position", "high").join(ahead.toDF("position", "low"), "position")
+        ranks, offset = _reranked(pairs), 2 * offset
+        yield offset, ranks.where(position % _PIECES_PER_CORE == 0).select(number, "rank", "ties")
 
 
-def _reranked(prefixes: DataFrame) -> DataFrame:
-    """Sort positions by ``prefix``, rank equal ones by their first position, and drop unique ones.
+def _reranked(pairs: DataFrame) -> DataFrame:
+    """Sort positions by ``high`` and ``low``, rank equal ones by their first, and drop unique ones.
 
     Ranks are counted before the shuffle and merged back by a join that Spark can split, so a
     prefix may be at any share of all positions.
     """
     shared = for_lookup(
-        prefixes.groupBy("prefix")
+        pairs.groupBy("high", "low")
         .agg(F.min("position").alias("rank"), F.count("*").alias("ties"))
         .where(F.col("ties") > 1)
     )
-    return materialize(prefixes.join(shared.hint("merge"), "prefix").drop("prefix"), "ranks")
+    ranked = pairs.join(shared.hint("merge"), ["high", "low"])
+    return materialize(ranked.select("position", "rank", "ties"), "ranks")
 
 
 def _spans_in_contexts(contexts: DataFrame, sampling: _Sampling, per_task: int) -> DataFrame:
-    """``context_digest`` with the ``start`` and ``end`` of each repeated part of that context."""
-    ranks = _core_ranks(contexts, sampling)
+    """``context_digest`` with ``start`` and ``end`` of its repeated windows of each ``length``."""
+    found = []
+    for pieces, ranks in _doubled_ranks(contexts, sampling):
+        if level := sampling.levels.get(pieces):
+            spans = _repeated_windows(contexts, ranks, level, per_task)
+            found.append(materialize(spans.withColumn("length", F.lit(level.length)), "windows"))
+    return reduce(DataFrame.union, found)
+
+
+def _repeated_windows(
+    contexts: DataFrame, ranks: DataFrame, level: _Windows, per_task: int
+) -> DataFrame:
+    windows = F.col("windows")
+    contexts = contexts.withColumn(
+        "windows", F.least(windows, F.length("context") - level.length + 1)
+    ).where(windows > 0)
+    margins = F.substring(level.margins(), 1, windows + (level.length - level.core - 1))
+    outer = contexts.select("number", "lead", margins.alias("margins"), "windows")
     fits = F.col("ties") <= per_task
-    spans = per_group(
-        contexts.join(ranks.where(fits), "number").select("rank", "number", "lead", "context"),
-        ["rank"],
-        sampling.repeated_windows,
-        "number long, start long, end long",
-    )
+    tied = outer.join(ranks.where(fits).drop("ties"), "number")
+    spans = per_group(tied, ["rank"], level.repeated, "number long, start long, end long")
     if not ranks.where(~fits).isEmpty():
-        crowded = contexts.join(ranks.where(~fits), "number")
-        spans = spans.union(_repeated_windows_across_tasks(crowded, sampling.span))
+        spans = spans.union(_repeated_across_tasks(outer.join(ranks.where(~fits), "number"), level))
     single = contexts.where(F.col("copies") == 1).select("number", "context_digest")
     whole = contexts.where(F.col("copies") > 1).select(
-        "context_digest", F.lit(0), F.length("context")
+        "context_digest", F.lit(0), windows + (level.length - 1)
     )
     return spans.join(single, "number").select("context_digest", "start", "end").union(whole)
 
 
-def _repeated_windows_across_tasks(contexts: DataFrame, span: int) -> DataFrame:
-    starts = F.explode(F.sequence(F.lit(0), F.length("context") - span))
-    windows = contexts.select("number", "context", starts.alias("start")).select(
-        "number", "start", F.substring("context", F.col("start") + 1, span).alias("window")
-    )
-    repeated = for_lookup(windows.groupBy("window").count().where(F.col("count") > 1))
-    return windows.join(repeated, "window", "left_semi").select(
-        "number", "start", F.col("start") + span
+def _repeated_across_tasks(crowded: DataFrame, level: _Windows) -> DataFrame:
+    start, key = F.col("start"), ["rank", "distance", "margins"]
+    windows = crowded.withColumn("start", F.explode(F.sequence(F.lit(0), F.col("windows") - 1)))
+    keyed = windows.select(
+        "number",
+        "start",
+        "rank",
+        (F.col("lead") - start).alias("distance"),
+        F.substring("margins", start + 1, level.length - level.core).alias("margins"),
     )
+    repeated = for_lookup(keyed.groupBy(key).count().where(F.col("count") > 1))
+    shared = keyed.join(repeated, key, "left_semi").groupBy("number")
+    return shared.agg(F.min(start), F.max(start) + level.length)
 
 
-def _span(start: Column, end: Column) -> Column:
-    return F.struct(start.cast("long").alias("start"), end.cast("long").alias("end")).alias("span")
+def _span(length: Column, start: Column, end: Column) -> Column:
+    """Bytes that lie in repeats of at least ``length``."""
+    return F.array(length, start, end).cast("array<long>").alias("span")
 
 
 def _merged(spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -264,9 +320,11 @@ def _merged(spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
     return merged
 
 
-def _cut(text: bytes | None, found: list[dict] | None) -> tuple:
+def _cut(text: bytes | None, found: list[int] | None, span: int) -> tuple:
     if not found:
-        return [], None
-    spans = _merged((span["start"], span["end"]) for span in found)
-    edges = [0, *(edge for span in spans for edge in span), len(text)]
-    return spans, b"".join(text[start:end] for start, end in zip(edges[::2], edges[1::2]))
+        return [], None, 0
+    repeats = list(zip(found[1::3], found[2::3]))
+    spans = _merged(repeat for length, repeat in zip(found[::3], repeats) if length >= span)
+    edges = [0, *(edge for each in spans for edge in each), len(text)]
+    kept = b"".join(text[start:end] for start, end in zip(edges[::2], edges[1::2]))
+    return spans, kept, sum(end - start for start, end in _merged(repeats))

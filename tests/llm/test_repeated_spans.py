@@ -53,6 +53,20 @@ def test_dense_repeats_are_exact_within_and_across_tasks(spark, span, per_task):
     assert removal(spark, rows, span, contexts_per_task=per_task) == list(brute_force(rows, span))
 
 
+@pytest.mark.parametrize(("shortest", "per_task"), [(12, 10_000), (15, 20)])
+def test_shorter_repeats_are_counted_exactly_and_stay(spark, shortest, per_task):
+    chance = random.Random(shortest)
+    rows = [(n, "".join(chance.choices("ab", k=chance.randint(0, 150)))) for n in range(60)]
+    rows += [(n, "a copy too short"[:shortest]) for n in (60, 61)]
+    found = remove_repeated_spans(
+        documents(spark, rows), 16, report_bytes=shortest, contexts_per_task=per_task
+    )
+    both = zip(brute_force(rows, 16), brute_force(rows, shortest))
+    assert tuples(found, "doc_id", "kept", "n_repeated") == [
+        (doc_id, kept, size - len(short[-1])) for (doc_id, size, _, kept), short in both
+    ]
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert removal(spark, [], 400) == []
 
@@ -60,7 +74,8 @@ def test_an_empty_table_gives_no_rows(spark):
 def test_the_export_loses_exactly_its_repeats(spark, export_folder):
     folder = export_folder("sf0.001")
     rows = tuples(spark.read.parquet(f"{folder}/documents.parquet"), "doc_id", "text")
+    repeated = [size - len(kept) for _, size, _, kept in brute_force(rows, 250)]
     assert tuples(repeated_span_removal(spark, folder)) == [
-        (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
-        for doc_id, size, spans, kept in brute_force(rows, 400)
+        (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest(), n, n > 0)
+        for (doc_id, size, spans, kept), n in zip(brute_force(rows, 400), repeated)
     ]
