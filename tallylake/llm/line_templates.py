@@ -172,7 +172,8 @@ def _without_lines(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     per_text = materialize(
         dropped.groupBy("key").agg(F.collect_set("line").alias("lines")), "drops"
     )
-    joined, result = matched(docs, digest_of(text_bytes()), per_text, "left")
+    # What is known per text grows with the corpus, so it is joined the same way at every size.
+    joined, result = matched(docs, digest_of(text_bytes()), per_text.hint("merge"), "left")
     split = unused_name(joined, "lines")
     lines, numbers = F.col(split), F.col(result)["lines"]
     staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), numbers)
@@ -182,7 +183,9 @@ def _without_lines(docs: DataFrame, dropped: DataFrame) -> DataFrame:
         "n_lines": F.coalesce(F.array_size(lines), F.lit(0)).cast("long"),
         "n_dropped": F.coalesce(F.array_size(numbers), F.lit(0)).cast("long"),
     }
-    return joined.withColumn(split, F.split("text", "\n")).withColumns(changes).drop(result, split)
+    # Exploding a single value keeps a later filter from splitting the text again for every line.
+    joined = joined.withColumn(split, F.explode(F.array(F.split("text", "\n"))))
+    return joined.withColumns(changes).drop(result, split)
 
 
 def _spared_templates(docs: DataFrame, lines: DataFrame, tree: TemplateTree) -> DataFrame:
@@ -198,7 +201,7 @@ def _spared_templates(docs: DataFrame, lines: DataFrame, tree: TemplateTree) ->
     texts = docs.select(
         F.col("doc_id").cast("long").alias("doc_id"), digest_of(text_bytes()).alias("key"), "text"
     )
-    texts = materialize(texts.join(held, "key", "left_semi"), "holders")
+    texts = materialize(texts.join(held.hint("merge"), "key", "left_semi"), "holders")
     unlinked = held.join(unlinked_texts(texts, tree.merged_at), "key")
     counts = unlinked.groupBy("template").agg(F.count("*").alias("documents"))
     going, remaining = for_lookup(counts.where(is_recurring)), None
