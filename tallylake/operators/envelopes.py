@@ -40,6 +40,8 @@ from tallylake.operators.unwrapping import (
 )
 
 _PARSED = "_parsed"
+# Written-out numbers may lengthen an ordinary body to this, which a VARIANT still holds.
+_MAX_PLAIN_BYTES = 80 << 20
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -308,7 +310,13 @@ def _steps(place: Json) -> Column:
 # Expressions that are the same for every table are built once, since that takes many calls.
 @lru_cache
 def _plain_body() -> Column:
-    return F.explode(F.array(with_plain_numbers(F.col("body"))))
+    """Exponents can make a short body too long to parse, which must not pass for an empty one."""
+
+    def checked(plain: Column) -> Column:
+        too_long = F.raise_error("The numbers of a reply have too many digits to be written out")
+        return F.when(F.octet_length(plain) > _MAX_PLAIN_BYTES, too_long).otherwise(plain)
+
+    return F.explode(F.transform(F.array(with_plain_numbers(F.col("body"))), checked))
 
 
 @lru_cache
