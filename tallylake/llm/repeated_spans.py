@@ -278,11 +278,13 @@ def _repeated_windows(
     ).where(windows > 0)
     margins = F.substring(level.margins(), 1, windows + (level.length - level.core - 1))
     outer = contexts.select("number", "lead", margins.alias("margins"), "windows")
-    fits = F.col("ties") <= per_task
-    tied = outer.join(ranks.where(fits).drop("ties"), "number")
-    spans = per_group(tied, ["rank"], level.repeated, "number long, start long, end long")
-    if not ranks.where(~fits).isEmpty():
-        spans = spans.union(_repeated_across_tasks(outer.join(ranks.where(~fits), "number"), level))
+    tied, fits = outer.join(ranks, "number"), F.col("ties") <= per_task
+    if has_crowds := not ranks.where(~fits).isEmpty():
+        tied = materialize(tied, "tied-contexts", compression=_DENSE)
+    schema = "number long, start long, end long"
+    spans = per_group(tied.where(fits).drop("ties"), ["rank"], level.repeated, schema)
+    if has_crowds:
+        spans = spans.union(_repeated_across_tasks(tied.where(~fits), level))
     single = contexts.where(F.col("copies") == 1).select("number", "context_digest")
     whole = contexts.where(F.col("copies") > 1).select(
         "context_digest", F.lit(0), windows + (level.length - 1)
@@ -298,10 +300,10 @@ def _repeated_across_tasks(crowded: DataFrame, level: _Windows) -> DataFrame:
         "start",
         "rank",
         (F.col("lead") - start).alias("distance"),
-        F.substring("margins", start + 1, level.length - level.core).alias("margins"),
+        digest_of(F.substring("margins", start + 1, level.length - level.core)).alias("margins"),
     )
     repeated = for_lookup(keyed.groupBy(key).count().where(F.col("count") > 1))
-    shared = keyed.join(repeated, key, "left_semi").groupBy("number")
+    shared = keyed.join(repeated.hint("merge"), key, "left_semi").groupBy("number")
     return shared.agg(F.min(start), F.max(start) + level.length)
 
 
