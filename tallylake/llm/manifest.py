@@ -107,26 +107,20 @@ def build_manifest(docs: DataFrame, layout: ManifestLayout = ManifestLayout()) -
     repeated one too. Null and empty fields give different digests, texts of any length are hashed
     whole, and an empty table gives no rows and so no root.
     """
-    # The mark tells an empty shard name from a null one, which could not be joined on.
-    tree = F.coalesce(F.concat(F.lit("+"), F.col(layout.shard).cast("string")), F.lit(""))
-    doc_id = F.col("doc_id").cast("long")
-    leaves = docs.select(tree.alias("tree"), doc_id.alias("name"), layout.leaf().alias("node"))
-    shards = _tiers(leaves, layout)
-    crown = _tiers(_roots(shards).select(F.lit(""), "tree", "root").toDF(*leaves.columns), layout)
+    return _manifest_of(_entries(docs, layout), layout)
 
-    top = _roots(crown).withColumn("witness", F.array().cast(WITNESS_TYPE))
-    subroots = _extended(crown, top, layout).select(
-        F.col("name").alias("tree"), F.col("node").alias("subroot"), "root", "witness"
-    )
-    return _extended(shards, subroots, layout).select(
-        F.col("name").cast("long").alias("doc_id"),
-        F.when(F.col("tree") != "", F.substr("tree", F.lit(2))).alias("shard"),
-        "position",
-        F.col("node").alias("leaf"),
-        "witness",
-        "subroot",
-        "root",
-    )
+
+def extend_manifest(
+    manifest: DataFrame, added: DataFrame, layout: ManifestLayout = ManifestLayout()
+) -> DataFrame:
+    """The manifest of a dataset and the ``added`` rows, without reading the dataset again.
+
+    ``manifest`` must have been built with the same fields and shard. Its stored leaves and the new
+    ones are appended in order, so the result equals :func:`build_manifest` over all rows, wherever
+    the new ids fall. A row that is already listed is listed once more. Either table may be empty.
+    """
+    listed = manifest.select("shard", "doc_id", "leaf")
+    return _manifest_of(listed.unionByName(_entries(added, layout)), layout)
 
 
 def folded_root(leaf: Column, witness: Column) -> Column:
@@ -181,6 +175,33 @@ def unlisted(
     return _digests(docs, layout).exceptAll(manifest.select("doc_id", "leaf"))
 
 
+def _entries(docs: DataFrame, layout: ManifestLayout) -> DataFrame:
+    shard, doc_id = F.col(layout.shard).cast("string"), F.col("doc_id").cast("long")
+    return docs.select(shard, doc_id, layout.leaf()).toDF("shard", "doc_id", "leaf")
+
+
+def _manifest_of(entries: DataFrame, layout: ManifestLayout) -> DataFrame:
+    # The mark tells an empty shard name from a null one, which could not be joined on.
+    tree = F.coalesce(F.concat(F.lit("+"), "shard"), F.lit(""))
+    leaves = entries.select(tree, "doc_id", "leaf").toDF("tree", "name", "node")
+    shards = _tiers(leaves, layout)
+    crown = _tiers(_roots(shards).select(F.lit(""), "tree", "root").toDF(*leaves.columns), layout)
+
+    top = _roots(crown).withColumn("witness", F.array().cast(WITNESS_TYPE))
+    subroots = _extended(crown, top, layout).select(
+        F.col("name").alias("tree"), F.col("node").alias("subroot"), "root", "witness"
+    )
+    return _extended(shards, subroots, layout).select(
+        F.col("name").cast("long").alias("doc_id"),
+        F.when(F.col("tree") != "", F.substr("tree", F.lit(2))).alias("shard"),
+        "position",
+        F.col("node").alias("leaf"),
+        "witness",
+        "subroot",
+        "root",
+    )
+
+
 def _digests(docs: DataFrame, layout: ManifestLayout) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), layout.leaf().alias("leaf"))
 

@@ -10,6 +10,7 @@ from tallylake.llm.manifest import (
     ManifestLayout,
     audit,
     build_manifest,
+    extend_manifest,
     folded_root,
     proof_digest,
     unlisted,
@@ -80,6 +81,17 @@ def test_blocks_give_the_trees_that_are_built_whole(spark, arity, block_height):
     )
 
 
+def test_an_extended_manifest_equals_one_of_all_rows(spark):
+    rows = corpus()
+    first = materialize(build_manifest(table(spark, rows[::2])), "manifest")
+    extended = extend_manifest(first, table(spark, rows[1::2]))
+    proof = proof_digest(F.col("witness")).alias("proof")
+    assert tuples(extended, "doc_id", "shard", "leaf", "subroot", "root", proof) == in_order(
+        (row[0], row[2], leaf, subroot, root, proof_of(path))
+        for row, leaf, subroot, root, path in brute_force(rows)
+    )
+
+
 def test_a_witness_grows_when_a_sibling_subtree_is_complete():
     frontier = Frontier(2)
     witness, lengths = frontier.append("a"), []
