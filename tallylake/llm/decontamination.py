@@ -18,13 +18,12 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallylake.llm.bit_filter import FILTER_BITS, broadcast_filter, passes
 from tallylake.llm.documents import row_key, text_bytes, without
 from tallylake.llm.shingles import runs, shingle_hashes, sliding_minimum, word_hashes
 from tallylake.operators.tasks import computed, streamed
 from tallylake.session import materialize
 
-FILTER_BITS = 1 << 26
-
 # Words are runs of digits, letters and anything beyond ASCII, with A-Z in lower case.
 _SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 _FOLDED = bytes.maketrans(
@@ -62,13 +61,11 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int =
 def _contamination(
     docs: DataFrame, benchmark: DataFrame, width: int, filter_bits: int
 ) -> DataFrame:
-    if width < 1 or filter_bits < 64 or filter_bits & (filter_bits - 1):
-        raise ValueError(
-            "Windows need a word, and the filter's bits must be a power of two from 64"
-        )
+    if width < 1:
+        raise ValueError("Windows need a word")
     windows = materialize(_benchmark_windows(benchmark, width), "benchmark-windows")
     widths = sorted(row.width for row in windows.select("width").distinct().collect())
-    bits = docs.sparkSession.sparkContext.broadcast(_bit_filter(windows, filter_bits))
+    bits = broadcast_filter(windows, "fingerprint", filter_bits)
     scan = computed(lambda: _scanner(widths, bits.value), _SCAN, text_bytes())
     scanned = materialize(
         docs.select(row_key().alias("key"), scan.alias("scan")).select("key", "scan.*"), "winnowed"
@@ -121,20 +118,6 @@ def _benchmark_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
     return windows.withColumn("window", F.col("window").cast("string")).distinct()
 
 
-def _bit_filter(windows: DataFrame, size: int) -> np.ndarray:
-    """``size`` bits as 64-bit words, in which every benchmark fingerprint sets one."""
-    bit = F.pmod("fingerprint", F.lit(size))
-    filled = (
-        windows.select(F.shiftright(bit, 6).alias("word"), (bit % 64).cast("int").alias("bit"))
-        .groupBy("word")
-        .agg(F.expr("bit_or(shiftleft(1L, bit))").alias("bits"))
-        .toArrow()
-    )
-    words = np.zeros(size // 64, np.int64)
-    words[filled["word"].to_numpy()] = filled["bits"].to_numpy()
-    return words
-
-
 def _scanner(widths: Sequence[int], bits: np.ndarray) -> Callable[[bytes], tuple]:
     """Counts a text's words, and lists the fingerprints that pass the filter, with context."""
 
@@ -145,7 +128,7 @@ def _scanner(widths: Sequence[int], bits: np.ndarray) -> Callable[[bytes], tuple
             kept = _fingerprints(hashes, width)
             first, last = runs(kept)
             kept = kept[first]
-            for n in np.flatnonzero(bits[kept >> 6 & (len(bits) - 1)] >> (kept & 63) & 1):
+            for n in np.flatnonzero(passes(bits, kept)):
                 passage = b" ".join(words[first[n] : last[n] + width])
                 hits.append((kept[n], width, first[n], passage))
         return len(words), hits
