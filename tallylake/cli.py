@@ -80,6 +80,9 @@ def _parser() -> argparse.ArgumentParser:
     ingest = command("ingest", _ingest)
     ingest.add_argument("--days-back", type=int, default=DEFAULT_DAYS_BACK)
     ingest.add_argument("--endpoint", action="append", help="only this one; may be repeated")
+    rehearse = command("rehearse", _rehearse)
+    rehearse.add_argument("folder", help="Parquet files of replies")
+    rehearse.add_argument("--days-back", type=int, default=DEFAULT_DAYS_BACK)
     command("load-replies", _load_replies).add_argument("folder", help="Parquet files of replies")
     command("snapshot", _snapshot)
     legacy = command("migrate-legacy", _migrate_legacy)
@@ -140,6 +143,13 @@ def _ingest(project: Project, run: Run, options: argparse.Namespace) -> int:
     return _summarize(workflows.ingest_feeds(project, run, days, options.endpoint))
 
 
+def _rehearse(project: Project, run: Run, options: argparse.Namespace) -> None:
+    """Try the configured routes, timeouts and retries on recorded replies, and save nothing."""
+    days = DateRange.resolve(run.today, options.days_back)
+    report = workflows.rehearse(project, run, days, project.spark.read.parquet(options.folder))
+    report.orderBy("endpoint").show(SHOWN_ROWS, truncate=False)
+
+
 def _load_replies(project: Project, run: Run, options: argparse.Namespace) -> int:
     """Load a folder of replies into typed tables, refusing those whose amounts are no numbers."""
     replies = project.spark.read.parquet(options.folder)

@@ -6,6 +6,7 @@ variables that do.
 
 from __future__ import annotations
 
+import math
 import os
 import tomllib
 from collections import Counter
@@ -33,8 +34,8 @@ from tallylake.session import build_session, small_table
 from tallylake.sources.api import Api, RecordedApi, RetryPolicy
 from tallylake.sources.database import ExportedDatabase, JdbcDatabase
 from tallylake.sources.folders import Export
-from tallylake.sources.http_client import Account, Route
-from tallylake.sources.live_api import LiveApi
+from tallylake.sources.http_client import MAX_TASKS, Account, Route
+from tallylake.sources.live_api import LiveApi, RehearsedApi
 from tallylake.storage.archive import PayloadArchive
 from tallylake.storage.lakehouse import LEDGER_ENTITY, Lakehouse
 
@@ -156,13 +157,18 @@ class Project:
         section = self._section("api", "environments", "endpoints")
         if "replay" in section:
             return RecordedApi(self.spark.read.parquet(section["replay"]))
-        accounts = {name: _account(entry) for name, entry in section["environments"].items()}
-        routes = {
-            name: Route(**_given(entry, "path", "method", "timeout"))
-            for name, entry in section["endpoints"].items()
-        }
         pace = _given(section, "concurrency", "calls_per_second")
-        return LiveApi(accounts, routes, archive=self.archive, **pace)
+        return LiveApi(*self._accounts_and_routes(), archive=self.archive, **pace)
+
+    def rehearsal(self, recorded: DataFrame) -> Api:
+        """The live API's accounts and routes over recorded replies, without pauses or archive."""
+        return RehearsedApi(
+            *self._accounts_and_routes(),
+            concurrency=min(self.spark.sparkContext.defaultParallelism, MAX_TASKS),
+            calls_per_second=math.inf,
+            sleep=lambda seconds: None,
+            recorded=recorded,
+        )
 
     def environments(self) -> DataFrame:
         names = self._section("api", "environments")["environments"]
@@ -210,6 +216,15 @@ class Project:
         base = self.lake.location("bronze")
         return DatabaseLoader(database, base, section["domain"], section["source_system"])
 
+    def _accounts_and_routes(self) -> tuple[dict[str, Account], dict[str, Route]]:
+        section = self._section("api", "environments", "endpoints")
+        accounts = {name: _account(entry) for name, entry in section["environments"].items()}
+        routes = {
+            name: Route(**_given(entry, "path", "method", "timeout"))
+            for name, entry in section["endpoints"].items()
+        }
+        return accounts, routes
+
     def _section(self, name: str, *required: str) -> Mapping[str, Any]:
         section = self.settings.get(name, {})
         if missing := [key for key in required if key not in section]:

@@ -94,9 +94,8 @@ def first_calls(requests: DataFrame, replies: DataFrame, attempts: int) -> DataF
     requests = materialize(requests, "requests")
     replies = replies.join(requests.select(REQUEST), REQUEST, "left_semi")
     attempt = F.row_number().over(Window.partitionBy(*REQUEST).orderBy("reply_id"))
-    numbered = replies.select(
-        *REQUEST, "reply_id", "fetched_at", "http_status", "body", attempt.alias("attempt")
-    )
+    call = ("reply_id", "fetched_at", "elapsed_ms", "http_status", "body")
+    numbered = replies.select(*REQUEST, *call, attempt.alias("attempt"))
     # Bodies compress so well that their files may look small enough to broadcast.
     allowed = numbered.where(F.col("attempt") <= attempts).hint("merge")
     return requests.join(allowed, REQUEST, "left")

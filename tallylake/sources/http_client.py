@@ -119,7 +119,7 @@ class Caller:
     def _call(self, transport: Transport, request: dict, number: int) -> dict:
         fetched_at, began = datetime.now(UTC), time.monotonic()
         try:
-            status, body = transport.send(*self._message(request))
+            status, body = self._exchange(transport, request)
         except OSError:
             status, body = None, None
         return {
@@ -131,6 +131,9 @@ class Caller:
             "body": body,
         }
 
+    def _exchange(self, transport: Transport, request: dict) -> tuple[int, str]:
+        return transport.send(*self._message(request))
+
     def _message(self, request: dict) -> tuple[str, str, bytes | None, dict[str, str], float]:
         environment, route = request["environment"], self.routes[request["endpoint"]]
         account = self.accounts.get(environment, self.accounts.get(ANY_ENVIRONMENT))
@@ -149,6 +152,17 @@ class Caller:
         return route.method.upper(), url, body, {**HEADERS, **account.headers}, route.timeout
 
 
+class PlaybackCaller(Caller):
+    """Prepares and paces each call but sends nothing: a request brings its ``recorded`` reply."""
+
+    def _exchange(self, transport: Transport, request: dict) -> tuple[int, str]:
+        *_, timeout = self._message(request)
+        reply = request["recorded"]
+        if reply is None or (reply["elapsed_ms"] or 0) > timeout * 1000:
+            raise TimeoutError
+        return reply["http_status"], reply["body"]
+
+
 def _reply_id(moment: datetime, number: int) -> int:
     millisecond = int((moment - _ID_EPOCH).total_seconds() * 1000)
     task = millisecond * MAX_TASKS + TaskContext.get().partitionId()

@@ -1,13 +1,14 @@
-"""Call the live API from the executors, within a shared rate limit."""
+"""Call the live API from the executors within a shared rate limit, or rehearse doing so."""
 
 from __future__ import annotations
 
 import random
 import time
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -15,12 +16,13 @@ from tallylake.operators.envelopes import with_verdict
 from tallylake.operators.tabulate import stacked
 from tallylake.run import Run
 from tallylake.session import materialize
-from tallylake.sources.api import REPLY_SCHEMA, REQUEST, RetryPolicy
+from tallylake.sources.api import REPLY_SCHEMA, REQUEST, RetryPolicy, first_calls
 from tallylake.sources.http_client import (
     MAX_TASKS,
     Account,
     Caller,
     KeepAliveTransport,
+    PlaybackCaller,
     Route,
     Transport,
 )
@@ -59,15 +61,18 @@ class LiveApi:
                     break
                 waiting = failed.select(*REQUEST, "payload")
                 self.sleep(retry.wait_before(attempt) * (1 + random.uniform(-1, 1) * retry.jitter))
-            passes.append(self._call_once(waiting))
+            passes.append(self._attempt(waiting, attempt))
         replies = stacked(passes).drop("payload")
         if self.archive:
             self.archive.add(replies, run)
         return replies
 
-    def _call_once(self, requests: DataFrame) -> DataFrame:
+    def _attempt(self, requests: DataFrame, number: int) -> DataFrame:
+        return self._call_each(requests, Caller)
+
+    def _call_each(self, requests: DataFrame, kind: type[Caller]) -> DataFrame:
         schema = StructType.fromDDL(f"{REPLY_SCHEMA}, payload string")
-        caller = Caller(
+        caller = kind(
             self.accounts,
             self.routes,
             self.concurrency / self.calls_per_second,
@@ -76,3 +81,21 @@ class LiveApi:
         )
         spread = requests.repartition(self.concurrency, *REQUEST)
         return materialize(spread.mapInArrow(caller, schema), "replies")
+
+
+@dataclass(frozen=True, eq=False)
+class RehearsedApi(LiveApi):
+    """The live fetch against ``recorded`` traffic, to try settings before the API has to bear them.
+
+    Accounts, routes, pacing, retries and the archive work as they would in earnest. But a request's
+    n-th call is joined to its n-th recorded reply instead of being sent. It times out if there is
+    none, or if that reply took longer than the route's timeout allows.
+    """
+
+    recorded: DataFrame = field(kw_only=True, repr=False)
+
+    def _attempt(self, requests: DataFrame, number: int) -> DataFrame:
+        reply = F.struct("elapsed_ms", "http_status", "body").alias("recorded")
+        calls = first_calls(requests.select(REQUEST).distinct(), self.recorded, number)
+        due = calls.where(F.col("attempt") == number).select(*REQUEST, reply)
+        return self._call_each(requests.join(due.hint("merge"), REQUEST, "left"), PlaybackCaller)

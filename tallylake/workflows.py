@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.config import LOAD_KINDS, Project
+from tallylake.jobs.end_to_end import sales_store
 from tallylake.jobs.gold.layer import publish_gold
 from tallylake.jobs.gold.products import GOLD_PRODUCTS
 from tallylake.jobs.gold.sales_totals import SalesTotals
@@ -94,6 +95,23 @@ def dry_run(project: Project, run: Run, days: DateRange) -> DataFrame:
     return preview(_loader(project, run), plan, project.lake.ledger().entries(), slicers)
 
 
+def rehearse(project: Project, run: Run, days: DateRange, recorded: DataFrame) -> DataFrame:
+    """How each endpoint's requests of ``days`` fare against recorded replies. Nothing is saved.
+
+    The project's timeouts, attempts and rules apply, so this shows what changing them would do.
+    """
+    plan = plan_requests(project.companies(), days, project.slicers(*LOAD_KINDS))
+    loader = ApiLoader(project.lake, project.rehearsal(recorded), run, project.retry, project.rules)
+    per_endpoint = loader.fetch(plan).groupBy("endpoint")
+    return per_endpoint.agg(
+        F.count("*").alias("requests"),
+        F.sum("attempts").alias("calls"),
+        F.count("error").alias("failed"),
+        F.count_if(F.col("error") == "timeout").alias("timed_out"),
+        F.sum("records").alias("records"),
+    )
+
+
 def load_typed_endpoints(project: Project, run: Run) -> DataFrame:
     """Load the typed endpoints into nested folders, and return the log of their calls."""
     owners, today = company_codes(None, project.environments()), DateRange(run.today, run.today)
@@ -210,6 +228,7 @@ def compact_mirrors(project: Project) -> dict[str, int]:
         EndpointErrors(lake).mirror,
         Outages(lake).mirror,
         TaskStatus(lake),
+        sales_store(lake).index,
         *(silver_store(lake, entity).index for entity in project.entities),
         *(feed.store(lake).index for feed in project.feeds()),
     ]

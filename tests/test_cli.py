@@ -101,6 +101,21 @@ def test_a_day_in_the_life_of_a_project(spark, project_file, export_folder, tmp_
     assert set(tuples(broken, "table_name", "test", "subject")) <= incomplete
 
 
+def test_a_rehearsal_reports_each_endpoint_and_saves_nothing(
+    project_file, export_folder, tmp_path, capsys, monkeypatch
+):
+    for account in Project.from_file(project_file).settings["api"]["environments"].values():
+        for variable in (account["password_env"], *account.get("headers_env", {}).values()):
+            monkeypatch.setenv(variable, "made-up-for-the-test")
+    recorded = f"{export_folder('sf0.001')}/api_replies.parquet"
+    words = ["--clock", "2025-06-30T23:00", "rehearse", recorded, "--days-back", "3"]
+    assert main(["--config", project_file, *words]) == 0
+    lines = capsys.readouterr().out.replace(" ", "")
+    assert "|endpoint|requests|calls|failed|timed_out|records|" in lines
+    assert "|pedidos|4|" in lines and "|clientes|1|" in lines
+    assert not (tmp_path / "lake").exists()
+
+
 def test_feeds_refreshes_and_migrations_of_a_project(spark, project_file, export_folder, capsys):
     def printed(*words):
         main(["--config", project_file, "--clock", "2025-06-30T23:00", *words])

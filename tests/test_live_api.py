@@ -15,15 +15,16 @@ from urllib.parse import parse_qs, urlsplit
 
 import pytest
 from pyspark import cloudpickle
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from tallylake.jobs.ingestion.api_load import ApiLoader
 from tallylake.session import small_table
 from tallylake.sources.api import REQUEST, RecordedApi, RetryPolicy
 from tallylake.sources.http_client import AUTH_KEY, Account, KeepAliveTransport, Route
-from tallylake.sources.live_api import LiveApi
+from tallylake.sources.live_api import LiveApi, RehearsedApi
 from tallylake.storage.archive import PayloadArchive
-from tests.support.rows import physical_plan, tuples
+from tests.support.rows import envelope, physical_plan, replies, tuples
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -111,26 +112,70 @@ def test_credentials_go_out_but_into_no_row_or_plan(
     spark, run, notes, capsys, endpoint, method, timeout
 ):
     api = live_api(notes, sleep=pytest.fail)
-    replies = api.call(requests(spark, {"a": 0}, endpoint), RetryPolicy(), run)
+    answered = api.call(requests(spark, {"a": 0}, endpoint), RetryPolicy(), run)
     ((_, *call, headers, waited),) = calls_of(notes, "a")
     credentials = {"Username": "someone", "Password": PASSWORD, "EnvironmentName": "env"}
     message = {AUTH_KEY: credentials, "Data": {"key": "a", "failures": 0}}
     assert call == [method, "https://erp.invalid/things", message]
     assert headers["X-Tenant"] == "t" and waited == timeout
-    assert PASSWORD not in f"{tuples(replies)} {physical_plan(replies, capsys)} {api}"
+    assert PASSWORD not in f"{tuples(answered)} {physical_plan(answered, capsys)} {api}"
 
 
 def test_tasks_share_the_rate_limit(spark, run, notes):
     keys = [f"k{n}" for n in range(24)]
     api = live_api(notes, concurrency=3, calls_per_second=30)
-    replies = api.call(requests(spark, dict.fromkeys(keys, 0)), RetryPolicy(), run)
-    assert replies.agg(F.count_distinct("reply_id")).first()[0] == 24
+    answered = api.call(requests(spark, dict.fromkeys(keys, 0)), RetryPolicy(), run)
+    assert answered.agg(F.count_distinct("reply_id")).first()[0] == 24
     moments = sorted(calls_of(notes, key)[0][0] for key in keys)
     # Any four calls include two of one task, which lie a tenth of a second apart.
     assert all(later - earlier > 0.08 for earlier, later in zip(moments, moments[3:]))
     assert any(later - earlier < 0.08 for earlier, later in pairwise(moments))
 
 
+@pytest.mark.parametrize(
+    ("timeout", "slow_outcome"), [(7, (2, None, "timeout", 1)), (8, (1, None, None, 2))]
+)
+def test_a_rehearsal_plays_replies_in_order_and_applies_the_timeout(
+    spark, lake, run, notes, timeout, slow_outcome
+):
+    calls = [
+        ("slow", 200, envelope({}, {})),
+        ("second", 503, "busy"),
+        ("slow", 200, envelope({})),
+        ("second", 200, envelope({}, {}, {})),
+        ("short", 200, "<html>"),
+        *[("fourth", 500, "")] * 3,
+        ("fourth", 200, envelope({})),
+        ("unasked", 200, envelope({})),
+    ]
+    recorded = replies(spark, [("env", "post", *call) for call in calls])
+    archive = PayloadArchive(spark, lake.files("payloads"))
+    api = RehearsedApi(
+        ACCOUNTS,
+        {"post": Route("/things", timeout=timeout)},
+        calls_per_second=1000,
+        archive=archive,
+        transport=partial(NotingTransport, str(notes)),
+        recorded=recorded.withColumn("elapsed_ms", F.when(F.col("reply_id") == 1, 8000)),
+    )
+    asked = requests(spark, dict.fromkeys(["slow", "second", "short", "fourth", "unknown"], 0))
+    outcomes = ApiLoader(lake, api, run, RetryPolicy(first_wait=0)).fetch(asked)
+    assert tuples(outcomes, "parameter_key", "attempts", "error", "last_error", "records") == [
+        ("fourth", 3, "http", "http", 0),
+        ("second", 2, None, "http", 3),
+        ("short", 3, "timeout", "timeout", 0),
+        ("slow", *slow_outcome),
+        ("unknown", 3, "timeout", "timeout", 0),
+    ]
+    assert archive.payloads().count() == 7 and not list(notes.iterdir())
+
+
+def test_a_rehearsal_finds_an_environment_without_an_account(spark, run):
+    api = RehearsedApi({"other": ACCOUNTS["env"]}, ROUTES, recorded=replies(spark, []))
+    with pytest.raises(PythonException, match="No account for the environment env"):
+        api.call(requests(spark, {"a": 0}), RetryPolicy(), run)
+
+
 class FakeConnection:
     """Stands in for an HTTPS connection; the path says what it should do."""
 
