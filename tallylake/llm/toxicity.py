@@ -20,6 +20,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallylake.llm.bit_filter import FILTER_BITS, broadcast_filter, passes
 from tallylake.llm.documents import bounded_sample, text_bytes
 from tallylake.operators.tasks import computed, streamed
 from tallylake.session import materialize
@@ -59,9 +60,10 @@ class Dictionaries:
 
     def densities(self) -> Column:
         """For each of ``SAVINGS``, the root of the mean saving, counting windows that reach it."""
-        return computed(self._measure, "array<double>", text_bytes())
+        return computed(self.measurer, "array<double>", text_bytes())
 
-    def _measure(self) -> Callable[[bytes], list[float]]:
+    def measurer(self) -> Callable[[bytes], list[float]]:
+        """The function behind :meth:`densities`, for use within one task."""
         toxic, ordinary = _compressor(self.toxic), _compressor(self.ordinary)
 
         def measure(text: bytes) -> list[float]:
@@ -91,19 +93,25 @@ class ToxicityModel:
 
 
 def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, *, sample_documents: int = 4000, max_grams: int = 4000
+    docs: DataFrame,
+    labels: DataFrame,
+    *,
+    sample_documents: int = 4000,
+    max_grams: int = 4000,
+    filter_bits: int = FILTER_BITS,
 ) -> ToxicityModel:
     """Learn from ``labels`` (``doc_id``, ``toxic`` as 0 or 1) and the texts that they mark.
 
     Each dictionary learns from at most ``sample_documents`` whole documents of either kind and
     holds at most ``max_grams`` strings. Calibration uses all labelled documents. Labels with a null
     are ignored, and an id with both labels is toxic. Without labels, no score reaches one half.
+    A filter of ``filter_bits`` spares unlabelled texts the compression, and changes no result.
     """
     marks = labels.select("doc_id", "toxic").dropna()
     known = materialize(marks.groupBy("doc_id").agg((F.max("toxic") == 1).alias("toxic")), "labels")
     texts = docs.select("doc_id", "text")
     dictionaries = _train(texts, known, sample_documents, max_grams)
-    return _calibrate(texts, known, dictionaries)
+    return _calibrate(_labelled_densities(texts, known, dictionaries, filter_bits), dictionaries)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -192,12 +200,26 @@ def _content(grams: list[bytes]) -> bytes:
     return b"".join(reversed(segments))
 
 
-def _calibrate(texts: DataFrame, known: DataFrame, dictionaries: Dictionaries) -> ToxicityModel:
+def _labelled_densities(
+    texts: DataFrame, known: DataFrame, dictionaries: Dictionaries, filter_bits: int
+) -> DataFrame:
+    """``toxic`` and ``densities`` of every labelled text, measured where the text lies."""
+    id_hash = F.xxhash64(F.col("doc_id").cast("string"))
+    labelled = broadcast_filter(known, id_hash, filter_bits)
+
+    def prepare() -> Callable[[int, bytes], list[float] | None]:
+        measure, bits = dictionaries.measurer(), labelled.value
+        return lambda hashed, text: measure(text) if passes(bits, hashed) else None
+
+    densities = computed(prepare, "array<double>", id_hash, text_bytes())
+    return texts.select("doc_id", densities.alias("densities")).join(known, "doc_id")
+
+
+def _calibrate(measured: DataFrame, dictionaries: Dictionaries) -> ToxicityModel:
     """Fit a logistic curve to the histogram of densities for each saving, and keep the best."""
-    measured = texts.select("doc_id", dictionaries.densities().alias("densities"))
+    # For an inner explode, Catalyst would add a filter that compresses every text a second time.
     histogram = (
-        measured.join(known, "doc_id")
-        .select("toxic", F.posexplode("densities").alias("choice", "density"))
+        measured.select("toxic", F.posexplode_outer("densities").alias("choice", "density"))
         .groupBy("choice", F.round(F.col("density") * _CALIBRATION_BINS).alias("bin"), "toxic")
         .count()
         .collect()

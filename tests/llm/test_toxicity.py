@@ -80,6 +80,14 @@ def test_scores_are_the_curve_of_the_bytes_saved_in_every_window(spark, model):
     assert [score for _, score in scored] == pytest.approx(list(map(plain_score, texts)))
 
 
+def test_skipping_unlabelled_texts_changes_no_model(spark):
+    docs = documents(spark, [(n, (prose if n % 4 else insulting)(n, 60)) for n in range(900)])
+    labels = labelled(spark, [(n, int(n % 4 == 0)) for n in range(600)])
+    narrow = labels.withColumn("doc_id", labels.doc_id.cast("int"))
+    # So many labels fill a filter of 64 bits, which then lets every text pass.
+    assert fit_toxicity(docs, narrow) == fit_toxicity(docs, labels, filter_bits=64)
+
+
 def test_flipping_the_held_out_labels_changes_no_score(spark, tmp_path):
     rows, results = [(n, (prose if n % 4 else insulting)(n, 100)) for n in range(120)], []
     for flips in (False, True):
