@@ -34,6 +34,7 @@ _TOKEN = (
     r'(?s)(?:"(?:[^"\\]++|\\.)*+"|[^-"0-9]++|[-0-9][.0-9]{0,36}+(?![.0-9eE]))++'
     r"|[-0-9][-+.0-9eE]*+|."
 )
+_EXPONENT = r"[:,\[]\s*+-?[0-9.]++[eE][-+]?0*+([0-9]{1,8})(?![0-9])"
 _NUMBER = r"\A(-?)(0|[1-9][0-9]*+)(?:\.([0-9]++))?(?:[eE]([-+]?[0-9]++))?\z"
 # A number with a larger exponent keeps its value, but also its spelling: a few bytes of a reply
 # must not ask for gigabytes of zeros.
@@ -169,6 +170,13 @@ def with_plain_numbers(text: Column) -> Column:
     return F.when(text.rlike(_MAY_HAVE_ODD_NUMBER), rewritten).otherwise(text)
 
 
+def plain_bytes(text: Column) -> Column:
+    """About how long a JSON text is with its numbers written out, without writing them out."""
+    exponents = F.regexp_extract_all(text, F.lit(_EXPONENT), 1)
+    written = F.octet_length(text).cast("long")
+    return F.aggregate(exponents, written, lambda size, zeros: size + zeros.cast("long"))
+
+
 def _objects_among(values: Column, data_type: str) -> Column:
     if data_type == "variant":
         return F.filter(values, lambda value: Json(value).is_object)

@@ -5,8 +5,8 @@ A reply is an answer if its ``http_status`` is 2xx and its ``body`` is strict JS
 parsed into one VARIANT in the JVM. A long one is scanned across tasks, the rule is applied to its
 outline, and its records are cut out as source text.
 
-Finding out whether there are long bodies takes a pass over their lengths. A caller that knows that
-there are none saves it with ``scan=None``.
+Finding out whether there are long bodies takes a pass over them. A caller that knows that there are
+none saves it with ``scan=None``.
 """
 
 from __future__ import annotations
@@ -18,13 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.functions.json_source import abridged, with_text_values
-from tallylake.functions.json_values import (
-    Json,
-    read_long_json,
-    unmasked,
-    with_parsed_json,
-    with_plain_numbers,
-)
+from tallylake.functions.json_values import Json, read_long_json, unmasked, with_parsed_json
 from tallylake.functions.names import quoted
 from tallylake.functions.text import short_message
 from tallylake.operators.json_scan import OUTLINE, PLACES, Scan, place_at, source_records
@@ -40,8 +34,6 @@ from tallylake.operators.unwrapping import (
 )
 
 _PARSED = "_parsed"
-# Written-out numbers may lengthen an ordinary body to this, which a VARIANT still holds.
-_MAX_PLAIN_BYTES = 80 << 20
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -248,9 +240,8 @@ def _by_size(
     """Give ``parsed`` the ordinary bodies as ``_PARSED``, and ``scanned`` the others' outlines."""
     scan = scan and scan.if_needed(replies)
     ordinary = replies.where(~scan.applies) if scan else replies
-    if plain_numbers:
-        ordinary = ordinary.withColumn("body", _plain_body())
-    results = parsed(with_parsed_json(ordinary, F.col("body"), _PARSED)).drop(_PARSED)
+    opened = with_parsed_json(ordinary, F.col("body"), _PARSED, plain_numbers=plain_numbers)
+    results = parsed(opened).drop(_PARSED)
     if not scan:
         return results
     outlined = scan.outlined(replies.where(scan.applies), {MESSAGES, *rule.keys})
@@ -308,17 +299,6 @@ def _steps(place: Json) -> Column:
 
 
 # Expressions that are the same for every table are built once, since that takes many calls.
-@lru_cache
-def _plain_body() -> Column:
-    """Exponents can make a short body too long to parse, which must not pass for an empty one."""
-
-    def checked(plain: Column) -> Column:
-        too_long = F.raise_error("The numbers of a reply have too many digits to be written out")
-        return F.when(F.octet_length(plain) > _MAX_PLAIN_BYTES, too_long).otherwise(plain)
-
-    return F.explode(F.transform(F.array(with_plain_numbers(F.col("body"))), checked))
-
-
 @lru_cache
 def _records(rule: Unwrapping, data_type: str) -> Column:
     return rule.chosen(Json.parsed(_PARSED), lambda place: place.objects(data_type))

@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.functions.json_source import members, parse_strictly, storable
-from tallylake.functions.json_values import LONG_TEXT_BYTES
+from tallylake.functions.json_values import LONG_TEXT_BYTES, plain_bytes
 from tallylake.functions.text import MESSAGE_LENGTH
 from tallylake.operators.tasks import computed, per_group, streamed
 from tallylake.session import materialize
@@ -59,14 +59,18 @@ _START: State = (0, 0, 0)
 
 @dataclass(frozen=True)
 class Scan:
-    """Bodies of ``long_bytes`` or more are scanned in ``chunk_bytes``. Neither changes a result."""
+    """Bodies of ``long_bytes`` or more are scanned in ``chunk_bytes``. Neither changes a result.
+
+    A body counts with its numbers written out, so a short one with large exponents is long too.
+    """
 
     long_bytes: int = LONG_TEXT_BYTES
     chunk_bytes: int = 4 << 20
 
     @property
     def applies(self) -> Column:
-        return F.coalesce(F.octet_length("body") >= self.long_bytes, F.lit(False))
+        is_long = F.octet_length("body") >= self.long_bytes
+        return F.coalesce(is_long | (plain_bytes(F.col("body")) >= self.long_bytes), F.lit(False))
 
     def if_needed(self, replies: DataFrame) -> Scan | None:
         """This scan, or ``None`` if no ``body`` is long. A stream may always bring one."""

@@ -141,6 +141,24 @@ def test_numbers_of_any_size_stay_numbers_and_keep_every_digit(spark):
     assert [exact(record)["n"] for _, record in records] == list(map(exact, NUMBERS))
 
 
+def test_a_short_body_may_hold_more_digits_than_a_variant(spark):
+    zeros, count = 1_000_000, 140
+    records = ",".join(f'{{"id":{n},"n":1e{zeros}}}' for n in range(count))
+    rows = answered(spark, f'{{"Data":[{records}]}}', envelope({"id": -1, "n": 2}))
+    texts = record_texts(rows, {"id": "id", "n": "n"})
+    cells = tuples(texts, F.col("id").cast("int"), F.length("n"), F.left("n", F.lit(2)))
+    assert cells == [(-1, 1, "2"), *((n, zeros + 1, "10") for n in range(count))]
+    found = tuples(unwrap_irregular(rows), "reply_id", "record_pos", "record")
+    assert [exact(row[-1])["n"] for row in found] == [Decimal(f"1e{zeros}")] * count + [2]
+
+
+@pytest.mark.parametrize("scan", [None, EVERY_BODY])
+def test_a_body_that_is_no_json_keeps_the_spelling_of_its_numbers(spark, scan):
+    bodies = ["Limit: 1e3 calls", '{"Data":[{"n":1.50,"m":1E40']
+    found = tuples(unwrap_irregular(answered(spark, *bodies), scan=scan), "reply_id", "record")
+    assert [json.loads(record) for _, record in found] == [{"raw": body} for body in bodies]
+
+
 def test_one_deviating_value_decides_a_type_and_hides_what_is_below(spark):
     one = {"n": 1, "x": 1, "o": {"k": [[1], []], "K": None}, "m": {"hidden": {"too": 1}}, "e": []}
     other = {"n": 2**63, "x": True, "o": None, "m": [1], "i": -(2**63), "b": False}
