@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
 from tallylake.operators.skew import HotKeys, find_hot_keys, piece_count
+from tallylake.session import materialize
 
 SEGMENT = "_segment"
 PREVIOUS = "_previous"
@@ -50,6 +51,16 @@ def split_hot_keys(
     return bucketizer.transform(placed).drop(_POSITION)
 
 
+def split_evenly(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Add the ``SEGMENT`` column to rows that are all one sequence, such as a ranking.
+
+    Segments are ranges of the whole ``order``, so a tie in its first column is divided as well.
+    They are stored, since the ranges come from a sample and could differ on a second reading.
+    """
+    ranges = rows.repartitionByRange(piece_count(rows.sparkSession), *order)
+    return materialize(ranges.withColumn(SEGMENT, F.spark_partition_id()), "segments")
+
+
 def in_sequence(
     rows: DataFrame,
     keys: Sequence[str],
@@ -58,7 +69,7 @@ def in_sequence(
     carry: Sequence[str] = (),
     weight: Column | None = None,
 ) -> DataFrame:
-    """Place every row in the sequence of its key, for rows from :func:`split_hot_keys`.
+    """Place every row in the sequence of its key, for rows that have their ``SEGMENT``.
 
     ``keys`` must not be null, and ``order`` must be unique within a key. Four columns are added:
 

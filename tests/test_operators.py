@@ -24,6 +24,7 @@ from tallylake.operators.sequences import (
     SEGMENT,
     exact_median,
     in_sequence,
+    split_evenly,
     split_hot_keys,
 )
 from tallylake.operators.skew import find_hot_keys, lookup
@@ -110,6 +111,15 @@ def test_sequences_continue_across_the_segments_of_a_hot_key(spark):
     assert Counter(found) == Counter(expected)
 
 
+def test_a_ranking_is_divided_evenly_even_if_most_rows_tie(spark):
+    rows = [(True, 0 if n % 10 else n - 3000, n) for n in range(6000)]
+    order = ["score", "id"]
+    segmented = split_evenly(small_table(spark, rows, "all boolean, score long, id long"), order)
+    assert max(Counter(values(segmented, SEGMENT)).values()) < len(rows) / 10
+    ranked = tuples(in_sequence(segmented, ["all"], order), RUNNING, "all", *order)
+    assert ranked == [(rank, *row) for rank, row in enumerate(sorted(rows), 1)]
+
+
 def test_without_hot_keys_a_sequence_is_a_plain_window(spark, capsys):
     rows = spark.range(100).select((F.col("id") % 9).alias("k"), "id")
     plan = physical_plan(in_sequence(split_hot_keys(rows, ["k"], "id"), ["k"], ["id"]), capsys)
