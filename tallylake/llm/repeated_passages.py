@@ -19,6 +19,7 @@ be in any share of the texts. No step is repeated for longer passages.
 from __future__ import annotations
 
 import hashlib
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -26,7 +27,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallylake.llm.documents import digest_of, for_lookup, text_bytes
+from tallylake.llm.documents import digest_of, for_lookup, matched, text_bytes
 from tallylake.llm.settings import releasing_shuffles
 from tallylake.llm.shingles import runs, shingle_hashes, sliding_minimum, word_hashes
 from tallylake.operators.tasks import computed, streamed
@@ -133,6 +134,32 @@ def remove_repeated_passages(docs: DataFrame, graph: WordGraph = WordGraph()) ->
     any other; ids, null or not, and further columns play no part. An empty table gives no rows.
     """
     texts = _keyed(docs)
+    result = f"struct<n_words: long, n_removed: long, spans: {_SPANS}, kept: binary>"
+    cut = computed(lambda: _cut, result, F.col("text"), F.col("starts"), F.col("ends"))
+    return (
+        texts.join(_repeats(texts, graph), "key", "left")
+        .select("doc_id", cut.alias("cut"))
+        .select("doc_id", "cut.*")
+        .withColumn("kept", F.col("kept").cast("string"))
+    )
+
+
+@releasing_shuffles
+def cut_repeated_passages(docs: DataFrame, graph: WordGraph = WordGraph()) -> DataFrame:
+    """All rows and columns, with the words of :func:`remove_repeated_passages` cut out of ``text``.
+
+    A removed word takes the white space after it along. All other white space stays, so lines and
+    paragraphs survive. Null stays null, and a text that only had repeats becomes blank.
+    """
+    repeats = _repeats(_keyed(docs), graph)
+    joined, result = matched(docs, digest_of(text_bytes()), repeats, "left")
+    spans = F.col(result)["starts"], F.col(result)["ends"]
+    cut = computed(lambda: _cut_in_place, "binary", F.col("text").cast("binary"), *spans)
+    return joined.withColumn("text", cut.cast("string")).drop(result)
+
+
+def _repeats(texts: DataFrame, graph: WordGraph) -> DataFrame:
+    """For the ``key`` of each text with repeats, the words at which they start and end."""
     placements, stretches = _stretches(texts, graph)
     walks = for_lookup(_per_stretch(_verified_walks(stretches, graph), "first", "last"))
 
@@ -145,14 +172,7 @@ def remove_repeated_passages(docs: DataFrame, graph: WordGraph = WordGraph()) ->
         .groupBy("key")
         .agg(in_text("first", 0).alias("starts"), in_text("last", graph.window_words).alias("ends"))
     )
-    result = f"struct<n_words: long, n_removed: long, spans: {_SPANS}, kept: binary>"
-    cut = computed(lambda: _cut, result, F.col("text"), F.col("starts"), F.col("ends"))
-    return (
-        texts.join(materialize(found, "passages").hint("merge"), "key", "left")
-        .select("doc_id", cut.alias("cut"))
-        .select("doc_id", "cut.*")
-        .withColumn("kept", F.col("kept").cast("string"))
-    )
+    return materialize(found, "passages").hint("merge")
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
@@ -277,9 +297,23 @@ def _cut(text: bytes, starts: list[int] | None, ends: list[int] | None) -> tuple
     words = text.split()
     if not starts:
         return len(words), 0, [], b" ".join(words)
-    starts, ends = np.sort(starts), np.sort(ends)
-    has_gap = starts[1:] > ends[:-1]
-    starts = starts[np.append(True, has_gap)].tolist()
-    ends = ends[np.append(has_gap, True)].tolist()
+    starts, ends = _merged(starts, ends)
     kept = [word for end, start in zip([0, *ends], [*starts, None]) for word in words[end:start]]
     return len(words), len(words) - len(kept), list(zip(starts, ends)), b" ".join(kept)
+
+
+def _cut_in_place(
+    text: bytes | None, starts: list[int] | None, ends: list[int] | None
+) -> bytes | None:
+    if not starts:
+        return text
+    offsets = np.fromiter((word.start() for word in re.finditer(rb"\S+", text)), np.int64)
+    starts, ends = (np.append(offsets, len(text))[words] for words in _merged(starts, ends))
+    return b"".join(text[end:start] for end, start in zip([0, *ends], [*starts, None]))
+
+
+def _merged(starts: list[int], ends: list[int]) -> tuple[list[int], list[int]]:
+    """The maximal spans that the given ones cover, in order."""
+    starts, ends = np.sort(starts), np.sort(ends)
+    has_gap = starts[1:] > ends[:-1]
+    return starts[np.append(True, has_gap)].tolist(), ends[np.append(has_gap, True)].tolist()

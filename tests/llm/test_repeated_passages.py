@@ -10,6 +10,7 @@ import pytest
 from tallylake.llm.queries import repeated_passage_removal
 from tallylake.llm.repeated_passages import (
     WordGraph,
+    cut_repeated_passages,
     find_repeated_passages,
     remove_repeated_passages,
 )
@@ -72,8 +73,23 @@ def test_paths_are_compacted_up_to_where_the_graph_branches(spark):
     ]
 
 
+def test_cutting_keeps_the_layout_and_the_other_columns(spark):
+    shared = prose(1, 40)
+    rows = [(1, f" Title\n\n{shared}\nEnd  of\tone\n"), (2, f"{shared} é\n{shared}"), *odd_rows()]
+    docs = documents(spark, rows)
+    cut = cut_repeated_passages(docs)
+    found = tuples(cut, "doc_id", "text", "result")
+    assert cut.columns == docs.columns and {row[2] for row in found} == {"other"}
+    assert {(1, " Title\n\nEnd  of\tone\n"), (2, "é\n"), (9000, None), (9002, " \n\t")} < {
+        row[:2] for row in found
+    }
+    words = in_order((doc_id, " ".join((text or "").split())) for doc_id, text, _ in found)
+    assert words == in_order((row[0], row[-1]) for row in brute_force(rows, 35))
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert removal(spark, [], WordGraph()) == []
+    assert tuples(cut_repeated_passages(documents(spark, []))) == []
 
 
 def test_the_export_loses_exactly_its_repeats(spark, export_folder):
