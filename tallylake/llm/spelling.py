@@ -13,14 +13,16 @@ never listed: a scan of a range tells each word how many neighbours it has there
 from __future__ import annotations
 
 import hashlib
+import re
 import string
 from collections.abc import Callable, Iterable, Iterator
 
 from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
+from tallylake.llm.documents import digest_of, for_lookup, matched
 from tallylake.operators.skew import lookup
-from tallylake.operators.tasks import streamed
+from tallylake.operators.tasks import computed, streamed
 from tallylake.session import materialize
 from tallylake.sources.folders import on_every_core
 
@@ -32,6 +34,7 @@ _TERMINATOR, _ABBREVIATED = b"\xff", b"\xfe"
 # A side of a rotation is folded into a digest after every so many letters. A word of any length
 # then costs as many bytes as it has letters, and not their square.
 _LETTERS_PER_DIGEST = 64
+_ASCII_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
 
 def word_occurrences(docs: DataFrame, pattern: str = WORD_PATTERN) -> DataFrame:
@@ -92,6 +95,37 @@ def group_spellings(
     )
 
 
+def respell(docs: DataFrame, spellings: DataFrame, pattern: str = WORD_PATTERN) -> DataFrame:
+    """All rows and columns, with each ``word`` of ``spellings`` in ``text`` turned into its root.
+
+    Filter the result of :func:`group_spellings` first to choose which variants go. A word in
+    capitals stays so, and a capital initial stays. ``pattern`` must mean the same to Java and to
+    Python. Each text gets only its own variants, so the vocabulary is never broadcast.
+
+    Null and empty texts stay as they are, long ones are rewritten whole, and repeated rows alike.
+    Of several roots for a word the smallest counts, and a null one is ignored. An empty table stays
+    empty.
+    """
+    variants = spellings.where(F.col("root") != F.col("word")).groupBy("word")
+    roots = for_lookup(variants.agg(F.min("root").alias("root")))
+    key = digest_of(F.col("text"))
+    used = word_occurrences(docs.select(key.alias("doc_id"), "text"), pattern).distinct()
+    fixes = (
+        for_lookup(used)
+        .join(roots.hint("merge"), "word")
+        .groupBy(F.col("doc_id").alias("key"))
+        .agg(F.collect_list(F.array("word", "root")).alias("pairs"))
+    )
+
+    def rewrite(text: str | None, pairs: list[list[str]] | None) -> str | None:
+        own = dict(pairs or ())
+        return re.sub(pattern, lambda run: _respelt(run[0], own), text) if own else text
+
+    joined, result = matched(docs, key, for_lookup(fixes).hint("merge"), "left")
+    text = computed(lambda: rewrite, "string", F.col("text"), F.col(result)["pairs"])
+    return joined.withColumn("text", text).drop(result)
+
+
 def rotations(word: str) -> Iterator[tuple[bytes, bool, bool]]:
     """The prefix of each range that holds a rotation of ``word``, and how it is in that range.
 
@@ -108,6 +142,15 @@ def rotations(word: str) -> Iterator[tuple[bytes, bool, bool]]:
             yield after[place + 1] + _TERMINATOR + before[place], False, opens_run
 
 
+def _respelt(run: str, roots: dict[str, str]) -> str:
+    root = roots.get(run.translate(_ASCII_LOWER))
+    if root is None:
+        return run
+    if run.isupper():
+        return root.upper()
+    return root[:1].upper() + root[1:] if run[0].isupper() else root
+
+
 def _sides(letters: Iterable[bytes], extended: Callable[[bytes, bytes], bytes]) -> Iterator[bytes]:
     """What stands on one side of the terminator as that side grows letter by letter."""
     side = b""

@@ -6,9 +6,9 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from tallylake.llm.spelling import group_spellings, rotations, word_occurrences
+from tallylake.llm.spelling import group_spellings, respell, rotations, word_occurrences
 from tallylake.session import small_table
-from tests.llm.corpus import documents, odd_rows
+from tests.llm.corpus import documents, in_order, odd_rows
 from tests.support.rows import tuples, values
 
 
@@ -91,3 +91,22 @@ def test_no_words_give_no_rows_and_a_form_must_dominate(spark):
     assert tuples(group_spellings(word_occurrences(documents(spark, [])))) == []
     with pytest.raises(ValueError):
         grouped(spark, [], dominance=1)
+
+
+def test_variants_are_respelt_in_their_own_case_and_nothing_else_changes(spark):
+    # The misspellings are made up for the test.
+    rows = [(1, "letter " * 12), (2, "Leter, LETER;\nleter leters"), *[(None, "leter")] * 2]
+    spellings = group_spellings(word_occurrences(documents(spark, rows)))
+    docs = documents(spark, rows + odd_rows())
+    respelt = respell(docs, spellings)
+    assert respelt.columns == docs.columns
+    assert tuples(respelt, "doc_id", "text") == in_order(
+        [rows[0], (2, "Letter, LETTER;\nletter leters"), *[(None, "letter")] * 2, *odd_rows()]
+    )
+    assert tuples(respell(documents(spark, []), spellings)) == []
+
+
+def test_a_word_with_several_roots_gets_the_smallest(spark):
+    pairs = [("colr", "colour"), ("colr", "color"), ("colr", None), ("hue", None), (None, "x")]
+    spellings = small_table(spark, pairs, "word string, root string")
+    assert values(respell(documents(spark, [(1, "colr hue")]), spellings), "text") == ["color hue"]
