@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.functions.json_values import Json, unmasked, with_parsed_json
@@ -18,18 +18,23 @@ from tallylake.storage.logs import logged
 
 LINES_ENTITY = "itens_fatura"
 LINES_TOTAL_TYPE = "decimal(36,4)"
+# The columns of an invoice that each of its lines repeats.
+LINE_HEADER = ("cliente", "data_fatura")
 
 _LINE = "struct<Produto: string, Quantidade: string, Valor: string>"
 
 
-def with_line_lists(
-    bronze: DataFrame, header: Sequence[str] = ("cliente", "data_fatura")
-) -> DataFrame:
+def with_line_lists(bronze: DataFrame, header: Sequence[str] = LINE_HEADER) -> DataFrame:
     """Current invoices with their ``lines``, rejecting those whose ``itens`` is no JSON list."""
-    parsed = with_parsed_json(INVOICES.newest(bronze), F.col("itens"), "lines", plain_numbers=True)
+    return read_line_lists(INVOICES.newest(bronze), *map(INVOICES.read, header))
+
+
+def read_line_lists(invoices: DataFrame, *kept: Column | str) -> DataFrame:
+    """``numero``, the ``kept`` columns, ``lines`` and the verdict of every given Bronze row."""
+    parsed = with_parsed_json(invoices, F.col("itens"), "lines", plain_numbers=True)
     listed = parsed.select(
         "numero",
-        *map(INVOICES.read, header),
+        *kept,
         Json.parsed("lines").list_objects(_LINE).alias("lines"),
         F.struct("numero", "itens", "_extracted_at").alias(RAW),
     )
@@ -39,16 +44,22 @@ def with_line_lists(
 
 def invoice_lines(listed: DataFrame) -> DataFrame:
     """One typed row per line of the invoices from :func:`with_line_lists`."""
-    lines = listed.select("*", F.posexplode("lines").alias("position", "line")).select(
+    lines = listed.select("*", F.posexplode("lines").alias("position", "line"))
+    return lines.select(typed_line(F.col("line"), F.col("position")).alias("line")).select("line.*")
+
+
+def typed_line(line: Column, position: Column) -> Column:
+    """The Silver row, as a struct, of the element of ``lines`` at a position from 0."""
+    quantity, price = amount(line["Quantidade"]), amount(line["Valor"])
+    return F.struct(
         "numero",
-        (F.col("position") + 1).alias("line_no"),
-        "cliente",
-        "data_fatura",
-        clean(unmasked("line.Produto")).alias("produto"),
-        amount("line.Quantidade").alias("quantidade"),
-        amount("line.Valor").alias("valor_unitario"),
+        (position + 1).alias("line_no"),
+        *LINE_HEADER,
+        clean(unmasked(line["Produto"])).alias("produto"),
+        quantity.alias("quantidade"),
+        price.alias("valor_unitario"),
+        (quantity * price).alias("valor_linha"),
     )
-    return lines.withColumn("valor_linha", F.col("quantidade") * F.col("valor_unitario"))
 
 
 def refine_invoice_lines(lake: Lakehouse, run: Run, bronze: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from tallylake.jobs.silver.dimensions import conform_dimensions
 from tallylake.jobs.silver.entities import CUSTOMERS, INVOICES, STANDARD_ENTITIES, TITLES, refine
 from tallylake.jobs.silver.invoices import refine_invoice_lines
 from tallylake.jobs.silver.leads import PHASES_ENTITY, ordered_phases
-from tallylake.jobs.silver.refresh import refresh_silver
+from tallylake.jobs.silver.refresh import refresh_invoice_lines, refresh_silver
 from tallylake.operators.dedupe import keep_first_copy
 from tallylake.queries.workspace import Workspace, new_run
 from tallylake.sources.folders import Export
@@ -71,6 +71,14 @@ def silver_layer_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge(~is_early)
 
 
+def silver_lines_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the invoice lines from the loads before June, merge the rest, and return them all."""
+    work = Workspace.over(spark, data_dir)
+    is_early = F.col("_extracted_at") < datetime(2025, 6, 1, tzinfo=UTC)
+    refresh_invoice_lines(work.lake, new_run(), lambda table, _: work[table].where(is_early))
+    return refresh_invoice_lines(work.lake, work.run, lambda table, _: work[table].where(~is_early))
+
+
 def silver_conformed_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the dimensions from the snapshots before 25 June, merge the rest, and return them."""
     work = Workspace.over(spark, data_dir)

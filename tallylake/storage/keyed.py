@@ -61,9 +61,10 @@ class KeyedTables:
     def merge(self, batch: DataFrame, columns: Mapping[str, Sequence[Column | str]]) -> Moves:
         """Take in rows with a distinct ``KEY``, a ``VERSION`` and a ``HOME``.
 
-        ``columns`` is what each home stores of a row. A version that is not greater than the stored
-        one is ignored, so a batch that is merged again changes no file. Unless the tables are
-        built, the batch becomes their whole content.
+        ``columns`` is what each home stores of a row; with a generator among them, a key has any
+        number of rows there. A version that is not greater than the stored one is ignored, so a
+        batch that is merged again changes no file. Unless the tables are built, the batch becomes
+        their whole content.
         """
         batch, is_built, first = materialize(batch, "batch"), self.is_built(), 0
         entry = F.struct(VERSION, HOME, SEGMENT).alias(_OLD)

@@ -34,7 +34,12 @@ from tallylake.jobs.publishing import publish, publish_products
 from tallylake.jobs.quality import columns, rules
 from tallylake.jobs.silver import customers, entities, invoices, leads, matching
 from tallylake.jobs.silver.dimensions import conform_dimensions
-from tallylake.jobs.silver.refresh import refresh_silver, silver_store
+from tallylake.jobs.silver.refresh import (
+    lines_store,
+    refresh_invoice_lines,
+    refresh_silver,
+    silver_store,
+)
 from tallylake.plans.coverage import missed_days, reconcile_with_replies, reopen_premature
 from tallylake.plans.periods import DateRange
 from tallylake.plans.requests import company_codes, plan_requests
@@ -145,8 +150,10 @@ def refine(project: Project, run: Run) -> None:
 
 
 def refresh(project: Project, run: Run) -> DataFrame:
-    """Merge newly loaded rows into the Silver entities, and return what became of their keys."""
-    return refresh_silver(project.lake, run, project.entities, project.tables.loaded_since)
+    """Merge newly loaded rows into the Silver entities and invoice lines, and report on keys."""
+    report = refresh_silver(project.lake, run, project.entities, project.tables.loaded_since)
+    refresh_invoice_lines(project.lake, run, project.tables.loaded_since)
+    return report
 
 
 def conform(project: Project, run: Run) -> DataFrame:
@@ -229,6 +236,7 @@ def compact_mirrors(project: Project) -> dict[str, int]:
         Outages(lake).mirror,
         TaskStatus(lake),
         sales_store(lake).index,
+        lines_store(lake).index,
         *(silver_store(lake, entity).index for entity in project.entities),
         *(feed.store(lake).index for feed in project.feeds()),
     ]

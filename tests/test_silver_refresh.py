@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from dataclasses import replace
 from datetime import date, timedelta
 from decimal import Decimal
@@ -15,7 +16,8 @@ from tallylake.jobs.ingestion.api_load import ApiLoader
 from tallylake.jobs.ingestion.sources import LakeTables
 from tallylake.jobs.silver.dimensions import Dimension, conform_dimensions
 from tallylake.jobs.silver.entities import INVOICES, refine
-from tallylake.jobs.silver.refresh import refresh_silver
+from tallylake.jobs.silver.invoices import refine_invoice_lines
+from tallylake.jobs.silver.refresh import refresh_invoice_lines, refresh_silver
 from tallylake.queries.catalog import all_statements
 from tallylake.queries.silver.entities import silver_conformed_dimensions
 from tallylake.sources.api import RecordedApi
@@ -23,7 +25,8 @@ from tallylake.storage.key_index import KEY, ROWS_PER_PAGE, VERSION, KeyIndex
 from tallylake.storage.keyed import SEGMENT
 from tallylake.storage.tables import Table
 from tests.support.compare import difference, sql_rows
-from tests.support.rows import CLOCK, data_files, envelope, replies, tuples, values
+from tests.support.exports import arrow_table
+from tests.support.rows import CLOCK, at, data_files, envelope, replies, tuples, values
 from tests.test_silver_and_gold import invoices
 
 FIRST = [
@@ -48,8 +51,18 @@ def merge(spark, lake, *versions):
     return tuples(report)[0][1:]
 
 
-def stored(lake):
-    tables = (lake.table("silver", name) for name in ("faturas", "faturas_quarentena"))
+def itemized(spark, loaded, **products):
+    """Bronze invoices of one load. Each letter is a line; ``?`` is a list that was cut off."""
+    rows = []
+    for number, names in products.items():
+        lines = json.dumps([{"Produto": name, "Quantidade": 2, "Valor": "1.5"} for name in names])
+        itens = lines[:-1] if names == "?" else lines
+        rows.append((number, "1", "7", "5/1/2025", None, "3", itens, at(loaded), "faturas"))
+    return spark.createDataFrame(arrow_table("bronze_invoices", rows))
+
+
+def stored(lake, entity="faturas"):
+    tables = (lake.table("silver", name) for name in (entity, f"{entity}_quarentena"))
     return [tuples(table.read().drop(SEGMENT)) for table in tables]
 
 
@@ -70,6 +83,34 @@ def test_keys_move_between_silver_and_quarantine_as_in_a_rebuild(spark, lake, ru
     assert merge(spark, lake, *FIRST) == (4, 0, 0, 4, 1, Decimal(15))
 
 
+def test_a_new_version_takes_the_place_of_all_lines_of_its_invoice(spark, lake, run):
+    def merged_lines(bronze):
+        lines = refresh_invoice_lines(lake, Run(), lambda *_: bronze)
+        return [f"{number}{n}{name}" for number, n, name in tuples(lines, *shown)]
+
+    shown = "numero", "line_no", "produto"
+    may = itemized(spark, "2025-05-01", kept="a", fewer="abc", none="a", cut="a", mended="?")
+    late = itemized(spark, "2025-04-01", kept="xyz")
+    june = itemized(spark, "2025-06-01", fewer="c", none="", cut="?", mended="ab", new="a")
+    assert merged_lines(may) == ["cut1a", "fewer1a", "fewer2b", "fewer3c", "kept1a", "none1a"]
+    assert merged_lines(june.union(late)) == ["fewer1c", "kept1a", "mended1a", "mended2b", "new1a"]
+    merged, files = stored(lake, "itens_fatura"), data_files(lake.location("silver"))
+    assert {row[-1] for row in merged[0]} == {3} and [row[0] for row in merged[1]] == ["cut"]
+
+    everything = may.union(late).union(june)
+    merged_lines(everything)
+    assert data_files(lake.location("silver")) == files
+    refine_invoice_lines(lake, run, everything)
+    assert stored(lake, "itens_fatura") == merged
+
+
+def test_an_invoice_may_lose_the_last_lines_of_the_table_and_get_new_ones(spark, lake):
+    for month, names in enumerate(["ab", "", "", "c"], 1):
+        bronze = itemized(spark, f"2025-0{month}-01", only=names)
+        lines = refresh_invoice_lines(lake, Run(), lambda *_, rows=bronze: rows)
+        assert values(lines, "produto") == list(names)
+
+
 def test_only_the_segments_of_replaced_versions_are_rewritten(spark, lake):
     merge(spark, lake, FIRST[0])
     untouched = data_files(f"{lake.table('silver', 'faturas').folder}/{SEGMENT}=0")
