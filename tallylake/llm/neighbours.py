@@ -3,11 +3,13 @@
 Vectors are scaled to length 1 and kept sorted by each of many random projections. A vector
 collides with a query in a projection if it lies in a window centred on the query. Vectors with
 enough collisions are verified exactly. Widening the windows searches a larger radius without
-building another index, which is called virtual rehashing. Collisions are counted as the windows
-grow, so a search visits no entry twice and none beyond its last windows.
+building another index, which is called virtual rehashing. Windows grow by whole pages of the sorted
+arrays, and only the entries that they gain are added to the counts.
 
-Spark deals the vectors to shards and the queries to blocks, so that a task holds one of each
-whatever the sizes of both, and merges the shards' answers.
+Spark groups the vectors into cells of similar directions. A query searches its own cell first. The
+neighbours found there bound its radius, and it goes on only to the cells within that radius. A
+cell's vectors are dealt to shards and its queries to blocks, so that a task holds one of each
+however crowded the cell is.
 """
 
 from __future__ import annotations
@@ -20,10 +22,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
+from tallylake.llm.cells import Cells, as_matrix
+from tallylake.llm.documents import bounded_sample, for_lookup
+from tallylake.operators.tasks import vectorized
 from tallylake.session import materialize
 
 _FIRST_RADIUS = 0.25
 _GROWTH = 2.0
+_PAGES = 128
+_SAMPLES_PER_CELL = 16
+_CELL = ["dimension", "cell"]
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
 
@@ -60,7 +68,9 @@ class CollisionCounting:
 class _Shard:
     """The sorted projections of some vectors of one dimension.
 
-    ``visited`` and ``verified`` count the entries and the vectors that its searches have touched.
+    Each page of a projection has a bitmap of the vectors that sort before it, so the members of a
+    window of any width are the difference of two bitmaps. ``visited`` counts the entries that the
+    windows of all searches have covered, and ``verified`` the vectors that were compared exactly.
     """
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, index: CollisionCounting) -> None:
@@ -69,44 +79,96 @@ class _Shard:
         self.directions = index.directions(vectors.shape[1])
         projected = self.directions @ (vectors / self.norms[:, None]).T
         order = np.argsort(projected, axis=1)
-        self.entries = order.ravel().astype(np.min_scalar_type(len(ids)))
+        self.page_rows = math.ceil(len(ids) / _PAGES)
+        self.before = _bitmaps(order, self.page_rows)
         self.visited = self.verified = 0
         # The sorted arrays lie end to end on one axis, so that one search serves all projections.
         self.limit = math.sqrt(vectors.shape[1]) + 1
-        self.shifts = 3 * self.limit * np.arange(index.projections)
+        self.arrays = np.arange(index.projections)
+        self.shifts = 3 * self.limit * self.arrays
         self.axis = (np.take_along_axis(projected, order, axis=1) + self.shifts[:, None]).ravel()
 
-    def windows(self, centres: np.ndarray, radius: float) -> list[list[int]]:
-        """The first entry of each projection's window around ``centres``, and the end of each."""
+    def windows(self, centres: np.ndarray, radius: float) -> np.ndarray:
+        """For each projection, a bitmap of the pages that its window around ``centres`` touches."""
         reach = self.index.window * radius
         edges = np.clip([centres - reach, centres + reach], -self.limit, self.limit) + self.shifts
-        return np.searchsorted(self.axis, edges).tolist()
+        first, end = np.searchsorted(self.axis, edges) - self.arrays * len(self.ids)
+        first_page, end_page = first // self.page_rows, -(-end // self.page_rows)
+        return self.before[end_page, self.arrays] ^ self.before[first_page, self.arrays]
 
-    def search(self, query_id: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Widen the windows until their radius reaches the ``k``-th nearest verified vector."""
+    def search(
+        self, query_id: int, query: np.ndarray, k: int, floor: float = -math.inf
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Widen the windows until their radius reaches the ``k``-th nearest verified vector.
+
+        Given a ``floor`` that cosines must meet, the windows open to its radius at once.
+        """
         norm = np.sqrt((query * query).sum())
-        centres, radius = self.directions @ (query / norm), _FIRST_RADIUS
+        centres = self.directions @ (query / norm)
+        radius = max(_FIRST_RADIUS, _distance(floor) if math.isfinite(floor) else 0)
         unseen, ids, scores = self.ids != query_id, self.ids[:0], np.empty(0)
-        collisions, (first, end) = np.zeros(len(self.ids), int), self.windows(centres, 0)
+        collisions = np.zeros(len(self.ids), np.min_scalar_type(self.index.projections))
+        covered = np.zeros_like(self.before[0])
         while unseen.any():
-            (old_first, old_end), (first, end) = (first, end), self.windows(centres, radius)
-            growth = zip([*first, *old_end], [*old_first, *end])
-            added = np.concatenate([self.entries[start:stop] for start, stop in growth])
-            collisions += np.bincount(added, minlength=len(self.ids))
+            gained = self.windows(centres, radius) & ~covered
+            covered |= gained
+            bits = np.unpackbits(gained, axis=1, count=len(self.ids))
+            collisions += bits.sum(axis=0, dtype=collisions.dtype)
             fresh = np.flatnonzero(unseen & (collisions >= self.index.threshold))
             unseen[fresh] = False
-            self.visited, self.verified = self.visited + len(added), self.verified + len(fresh)
+            self.verified += len(fresh)
             cosines = (self.vectors[fresh] * query).sum(axis=1) / (self.norms[fresh] * norm)
+            fresh, cosines = fresh[cosines >= floor], cosines[cosines >= floor]
             ids, scores = np.concatenate([ids, self.ids[fresh]]), np.concatenate([scores, cosines])
             best = np.lexsort((ids, -scores))[:k]
             ids, scores = ids[best], scores[best]
-            needed = math.sqrt(max(2 - 2 * scores[-1], 0)) if len(ids) == k else math.inf
+            needed = _distance(scores[-1] if len(ids) == k else floor)
             if needed <= radius:
                 break
             radius = min(radius * _GROWTH, needed)
+        self.visited += int(collisions.sum())
         return ids, scores
 
 
+@dataclass(frozen=True)
+class _Search:
+    """Takes queries to the cells that they visit."""
+
+    k: int
+    index: CollisionCounting
+    shard_rows: int
+    block_rows: int
+
+    def in_cells(self, vectors: DataFrame, visits: DataFrame) -> DataFrame:
+        """For each visit of a query to a ``cell``, its best in every shard of that cell."""
+        shards = _parts(vectors, self.shard_rows, "shards")
+        layout = for_lookup(shards.join(_parts(visits, self.block_rows, "blocks"), _CELL))
+
+        def dealt(rows: DataFrame, shard: Column, block: Column) -> GroupedData:
+            placed = rows.join(layout, _CELL).withColumn("shard", shard).withColumn("block", block)
+            return placed.drop("shards", "blocks").groupBy(*_CELL, "shard", "block")
+
+        def search(shard: pa.Table, block: pa.Table) -> pa.Table:
+            if not (len(shard) and len(block)):
+                return _FOUND.empty_table()
+            indexed, (query_ids, asked) = _Shard(*_arrays(shard), self.index), _arrays(block)
+            queries = zip(query_ids, asked, block["floor"].to_numpy())
+            ids, scores = zip(*(indexed.search(*query, self.k, floor) for *query, floor in queries))
+            owners = np.repeat(query_ids, [len(found) for found in ids])
+            return pa.table([owners, np.concatenate(ids), np.concatenate(scores)], _FOUND)
+
+        return (
+            dealt(vectors, _one_of("shards"), _each_of("blocks"))
+            .cogroup(dealt(visits, _each_of("shards"), _one_of("blocks")))
+            .applyInArrow(search, "query_id long, vec_id long, score double")
+        )
+
+    def best(self, found: DataFrame) -> DataFrame:
+        nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+        rank = F.row_number().over(nearest_first).alias("rank")
+        return found.select("query_id", rank, "vec_id", "score").where(F.col("rank") <= self.k)
+
+
 def nearest_neighbours(
     vectors: DataFrame,
     queries: DataFrame,
@@ -115,6 +177,7 @@ def nearest_neighbours(
     *,
     shard_rows: int = 8192,
     block_rows: int = 16_384,
+    max_cells: int = 512,
 ) -> DataFrame:
     """For each query, the ``k`` vectors with the largest cosine that were found.
 
@@ -123,33 +186,34 @@ def nearest_neighbours(
     only vectors of its length; if there are fewer than ``k``, it finds all. Rows take no part if
     their id or vector is null, or the vector is zero or has a null or non-finite component. Of
     vectors that share an id, the first in array order counts. Empty tables give no rows.
+
+    There is a cell per ``shard_rows`` vectors, up to ``max_cells``, and larger cells have several
+    shards. The cells are fitted to a sample of at most 16 vectors each, and hide no neighbour.
     """
-    if k < 1:
-        raise ValueError("k must be at least 1")
-    vectors, queries = (materialize(_usable(rows), "vectors") for rows in (vectors, queries))
-    shards = max(math.ceil(vectors.count() / shard_rows), 1)
-    blocks = max(math.ceil(queries.count() / block_rows), 1)
-
-    def dealt(rows: DataFrame, shard: Column, block: Column) -> GroupedData:
-        placed = rows.withColumn("shard", shard).withColumn("block", block)
-        sized = placed.withColumn("dimension", F.size("embedding"))
-        return sized.groupBy("dimension", "shard", "block")
-
-    def search(shard: pa.Table, block: pa.Table) -> pa.Table:
-        if not (len(shard) and len(block)):
-            return _FOUND.empty_table()
-        indexed, (query_ids, asked) = _Shard(*_arrays(shard), index), _arrays(block)
-        ids, scores = zip(*(indexed.search(*query, k) for query in zip(query_ids, asked)))
-        owners = np.repeat(query_ids, [len(found) for found in ids])
-        return pa.table([owners, np.concatenate(ids), np.concatenate(scores)], _FOUND)
-
-    found = (
-        dealt(vectors, _one_of(shards), _each_of(blocks))
-        .cogroup(dealt(queries, _each_of(shards), _one_of(blocks)))
-        .applyInArrow(search, "query_id long, vec_id long, score double")
+    if min(k, shard_rows, block_rows, max_cells) < 1:
+        raise ValueError("k and the sizes of shards, blocks and the index must be at least 1")
+    search = _Search(k, index, shard_rows, block_rows)
+    vectors = materialize(_contenders(_usable(vectors), k), "vectors")
+    count = min(math.ceil(vectors.count() / shard_rows), max_cells)
+    sample = bounded_sample(vectors, _SAMPLES_PER_CELL * count, F.xxhash64(F.lit(1), "vec_id"))
+    cells = Cells(sample.toArrow()["embedding"].combine_chunks(), count)
+
+    home = vectorized(lambda: cells.homes, "int", F.col("embedding"))
+    vectors, queries = (
+        materialize(rows.withColumns({"dimension": F.size("embedding"), "cell": home}), "cells")
+        for rows in (vectors, _usable(queries))
     )
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    no_floor = F.lit(-math.inf)
+    at_home = search.in_cells(vectors, queries.withColumn("floor", no_floor))
+    first = materialize(search.best(at_home), "first-neighbours")
+
+    floors = first.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"), "score")
+    floor = F.coalesce("score", no_floor).alias("floor")
+    bounded = queries.join(floors, "vec_id", "left").select(*queries.columns, floor)
+    others = vectorized(lambda: cells.reached, "array<int>", F.struct("embedding", "cell", "floor"))
+    routes = materialize(bounded.withColumn("cell", others), "routes")
+    beyond = search.in_cells(vectors, routes.withColumn("cell", F.explode("cell")))
+    return search.best(first.drop("rank").unionByName(beyond))
 
 
 def _usable(rows: DataFrame) -> DataFrame:
@@ -163,17 +227,44 @@ def _usable(rows: DataFrame) -> DataFrame:
     )
 
 
-def _one_of(count: int) -> Column:
-    return F.pmod(F.xxhash64("vec_id"), F.lit(count)).cast("int")
+def _contenders(vectors: DataFrame, k: int) -> DataFrame:
+    """Of equal vectors, the ``k`` smallest ids and one that stands in for the query's own.
+
+    The others lose every tie, so no result changes. Each task thins its copies before the shuffle.
+    """
+    place = F.row_number().over(Window.partitionBy("embedding").orderBy("vec_id"))
+    return vectors.withColumn("place", place).where(F.col("place") <= k + 1).drop("place")
+
+
+def _parts(rows: DataFrame, part_rows: int, name: str) -> DataFrame:
+    return rows.groupBy(*_CELL).agg(F.ceil(F.count("*") / part_rows).cast("int").alias(name))
+
+
+def _one_of(count: str) -> Column:
+    return F.pmod(F.xxhash64("vec_id"), F.col(count)).cast("int")
 
 
-def _each_of(count: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+def _each_of(count: str) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
 
 
 def _arrays(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """Ids and vectors. Scaling by powers of two prevents overflow and changes no cosine."""
-    flat = rows["embedding"].combine_chunks().flatten().to_numpy().astype(np.float64)
-    vectors = flat.reshape(len(rows), -1)
-    _, exponents = np.frexp(np.abs(vectors).max(axis=1, keepdims=True))
-    return rows["vec_id"].to_numpy(), np.ldexp(vectors, -exponents)
+    return rows["vec_id"].to_numpy(), as_matrix(rows["embedding"].combine_chunks())
+
+
+def _distance(cosine: float) -> float:
+    return math.sqrt(max(2 - 2 * cosine, 0))
+
+
+def _bitmaps(order: np.ndarray, page_rows: int) -> np.ndarray:
+    """By page and projection, the vectors on earlier pages; the last bitmaps hold them all."""
+    projections, size = order.shape
+    arrays, pages = np.arange(projections)[:, None], np.empty_like(order)
+    pages[arrays, order] = np.arange(size) // page_rows
+    before = np.zeros((math.ceil(size / page_rows) + 1, projections, math.ceil(size / 8)), np.uint8)
+    for bit in range(8):
+        owners = pages[:, bit::8]
+        before[owners + 1, arrays, np.arange(owners.shape[1])] |= 128 >> bit
+    for page in range(1, len(before)):
+        before[page] |= before[page - 1]
+    return before

@@ -81,3 +81,45 @@ def test_unusable_rows_take_no_part_and_few_candidates_are_all_found(spark):
 
 def test_an_empty_table_has_no_neighbours(spark):
     assert tuples(nearest_neighbours(embeddings(spark, []), embeddings(spark, []))) == []
+
+
+@pytest.mark.parametrize("size", [1, 7, 128, 129, 1001])
+def test_a_window_holds_its_vectors_and_under_a_page_more_on_each_side(size):
+    random, index = np.random.default_rng(size), CollisionCounting(projections=20)
+    vectors, centres = random.standard_normal((size, 6)), random.standard_normal(20)
+    shard = _Shard(np.arange(size), vectors, index)
+    projected = shard.directions @ (vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).T
+    for radius in (0.01, 0.5, 100):
+        inside = abs(projected - centres[:, None]) <= index.window * radius
+        members = np.unpackbits(shard.windows(centres, radius), axis=1, count=size).astype(bool)
+        assert members[inside].all()
+        assert (members & ~inside).sum(axis=1).max() <= 2 * (shard.page_rows - 1)
+
+
+def test_a_floor_keeps_the_windows_narrow_where_nothing_is_near():
+    vectors, index = np.random.default_rng(3).standard_normal((2001, 48)), CollisionCounting()
+    shard = _Shard(np.arange(2000), vectors[:2000], index)
+    assert len(shard.search(2000, vectors[2000], 5, floor=0.98)[0]) == 0
+    assert shard.verified == 0 and shard.visited < 0.3 * index.projections * 2000
+
+
+def test_cells_too_small_for_k_neighbours_lose_none(spark):
+    random = np.random.default_rng(4)
+    rows = list(enumerate(random.standard_normal((60, 3)).tolist()))
+    other_length = [(100 + n, vector) for n, vector in enumerate(np.eye(7).tolist())]
+    table = embeddings(spark, rows + other_length)
+    found = tuples(nearest_neighbours(table, table, 5, CollisionCounting(margin=6), shard_rows=3))
+    assert recall(rows, found, range(60)) == 1
+    assert [row[2] for row in found if row[0] == 102] == [100, 101, 103, 104, 105]
+
+
+def test_a_third_of_all_rows_may_be_one_vector(spark):
+    distinct = np.random.default_rng(5).standard_normal((900, 16)).tolist()
+    rows = [(n, distinct[n if n % 3 else 0]) for n in range(900)]
+    table = embeddings(spark, rows)
+    found = nearest_neighbours(table, table.where("vec_id % 3 = 0"), shard_rows=200)
+    assert tuples(found, "query_id", "rank", "vec_id") == [
+        (query, rank, vec_id)
+        for query in range(0, 900, 3)
+        for rank, vec_id in enumerate([n for n in range(0, 18, 3) if n != query][:5], 1)
+    ]
