near_duplicate_components: filter texts and buckets ahead of their joins

Symptom: grouping 0.51 GB of documents shuffled 1,073 MB, twice the input.
Evidence: every text (563 MB) and every bucket row (136 MB) went into a merge join that kept 13% and 6% of them.
Fix: test both against the library's fixed 8 MB bit filter first. The exact joins still decide, so a full filter changes no class.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 600 -> 557 s, shuffle 1.09 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 1.68 -> 1.68 GB, longest task 28 -> 26 s, peak JVM execution memory of a task 169 -> 101 MB; at 6 GB of input CPU 4094 -> 3241 s, shuffle 15.14 -> 5.52 GB, spill 0.00 -> 0.00 GB, read 19.31 -> 19.31 GB, longest task 131 -> 116 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 0.6 GB of input CPU 646 -> 618 s, shuffle 0.55 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.79 -> 0.79 GB, longest task 93 -> 83 s, peak JVM execution memory of a task 103 -> 103 MB.

@@ -6,11 +6,16 @@ work ahead of an exact join.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
+import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallylake.operators.tasks import vectorized
+
 FILTER_BITS = 1 << 26
 
 
@@ -33,3 +38,17 @@ def broadcast_filter(rows: DataFrame, member: Column | str, size: int) -> Broadc
 def passes(bits: np.ndarray, hashes: np.ndarray | int) -> np.ndarray:
     """1 for each hash that may be a member, and 0 for each that is not."""
     return bits[hashes >> 6 & (len(bits) - 1)] >> (hashes & 63) & 1
+
+
+def possible_matches(rows: DataFrame, others: DataFrame, on: str, size: int) -> DataFrame:
+    """``rows`` without those that a filter of ``size`` bits shows to have no match in ``others``.
+
+    The column ``on`` must have the same type in both. Nothing of ``rows`` is shuffled.
+    """
+    member = F.xxhash64(on)
+    bits = broadcast_filter(others, member, size)
+
+    def prepare() -> Callable[[pa.Array], pa.Array]:
+        return lambda hashes: pa.array(passes(bits.value, hashes.to_numpy()) == 1)
+
+    return rows.where(vectorized(prepare, "boolean", member))

@@ -19,6 +19,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallylake.llm.bit_filter import FILTER_BITS, possible_matches
 from tallylake.llm.documents import for_lookup, matched, text_bytes, without
 from tallylake.llm.shingles import GOLDEN, scrambled, shingle_hashes, word_hashes
 from tallylake.operators.components import connected_components
@@ -95,7 +96,11 @@ def fast_sketch(elements: np.ndarray, bins: int) -> np.ndarray:
 
 
 def near_duplicate_classes(
-    docs: DataFrame, similarity: Similarity = Similarity(), *, block_shingles: int = 400_000
+    docs: DataFrame,
+    similarity: Similarity = Similarity(),
+    *,
+    block_shingles: int = 400_000,
+    filter_bits: int = FILTER_BITS,
 ) -> DataFrame:
     """Return ``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` for every row.
 
@@ -104,7 +109,8 @@ def near_duplicate_classes(
     wherever one of its texts is. A row without an id has no component and is kept. Texts of any
     length are compared whole, and an empty table gives no rows.
 
-    A task compares about two blocks of ``block_shingles`` at a time; results do not depend on it.
+    A task compares about two blocks of ``block_shingles`` at a time. Filters of ``filter_bits``
+    keep what has no partner out of the joins. Results depend on neither.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_bytes().alias("text"))
     sketch = computed(lambda: similarity.describe, _SKETCH, F.col("text"))
@@ -126,9 +132,10 @@ def near_duplicate_classes(
         .where(F.col("doc_id") != F.col("node"))
         .select("doc_id", "node")
     )
-    members = materialize(_candidate_groups(distinct_sets), "candidates")
+    members = materialize(_candidate_groups(distinct_sets, filter_bits), "candidates")
+    wanted = possible_matches(texts.toDF("node", "text"), members, "node", filter_bits)
     verifier = _Verifier(similarity, block_shingles)
-    links = materialize(verifier.links(members, texts.toDF("node", "text")).union(copies), "links")
+    links = materialize(verifier.links(members, wanted).union(copies), "links")
 
     labels = connected_components(links, links.count())
     smallest = for_lookup(labels.groupBy("root").agg(F.min("node").alias("smallest")))
@@ -185,7 +192,7 @@ def unlinked_texts(texts: DataFrame, similarity: Similarity = Similarity()) -> D
     return sketches.join(alone.hint("merge"), "node").select("key")
 
 
-def _candidate_groups(sets: DataFrame) -> DataFrame:
+def _candidate_groups(sets: DataFrame, filter_bits: int) -> DataFrame:
     """Each ``node`` with the ``leader``, or smallest node, of every bucket that it shares."""
     placed = sets.select("node", "size", F.explode("buckets").alias("bucket"))
     shared = for_lookup(
@@ -193,8 +200,9 @@ def _candidate_groups(sets: DataFrame) -> DataFrame:
         .agg(F.min("node").alias("leader"), F.count("*").alias("members"))
         .where(F.col("members") > 1)
     )
+    sharing = possible_matches(placed, shared, "bucket", filter_bits)
     members = materialize(
-        placed.join(shared, "bucket").select("leader", "node", "size").distinct(), "members"
+        sharing.join(shared, "bucket").select("leader", "node", "size").distinct(), "members"
     )
     weights = members.groupBy("leader").agg(F.sum("size").alias("group_size"))
     return members.join(for_lookup(weights), "leader")

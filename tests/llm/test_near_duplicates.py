@@ -6,6 +6,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from tallylake.llm import near_duplicates
 from tallylake.llm.near_duplicates import (
     Similarity,
     drop_near_duplicates,
@@ -14,8 +15,10 @@ from tallylake.llm.near_duplicates import (
 )
 from tallylake.llm.queries import near_duplicate_components
 from tallylake.llm.shingles import scrambled
+from tallylake.session import changed_settings, materialize
 from tests.llm.corpus import documents, edited, in_order, odd_rows, prose
 from tests.support.rows import tuples
+from tests.support.shuffles import shuffled_rows
 
 STRICT = Similarity(shingle_words=3, threshold=0.85)
 
@@ -60,6 +63,34 @@ def test_classes_equal_those_of_all_pairs_whatever_the_block_size(spark, block_s
     assert tuples(found) == brute_force(rows)
 
 
+def test_full_filters_change_no_class(spark):
+    rows = tangled_rows()
+    found = near_duplicate_classes(documents(spark, rows), STRICT, filter_bits=64)
+    assert tuples(found) == brute_force(rows)
+
+
+@pytest.fixture
+def steps(spark, monkeypatch):
+    """What the search stores, by label, planned as if no table were small enough to broadcast."""
+    stored = {}
+
+    def recording(rows, label):
+        stored[label] = rows
+        return materialize(rows, label)
+
+    monkeypatch.setattr(near_duplicates, "materialize", recording)
+    with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield stored
+
+
+def test_texts_and_buckets_without_a_partner_stay_out_of_the_joins(spark, steps):
+    rows = [*((n, prose(n, 200)) for n in range(100)), (100, edited(prose(0, 200), 1, 1))]
+    found = near_duplicate_classes(documents(spark, rows), STRICT)
+    assert tuples(found.where("NOT kept"), "doc_id", "component_id") == [(100, 0)]
+    assert shuffled_rows(steps["candidate-texts"], "text") == 2
+    assert 0 < shuffled_rows(steps["members"], "bucket") <= 3 * STRICT.bands
+
+
 def test_the_export_has_the_classes_of_all_pairs(spark, export_folder):
     folder = export_folder("sf0.001")
     rows = tuples(spark.read.parquet(f"{folder}/documents.parquet"), "doc_id", "text")
