near_duplicate_components: join candidate texts to their groups once

Symptom: five times the documents shuffled 6.1 times the bytes, a growth power of 1.13.
Evidence: after being picked out by id, the texts were joined by id again to find their groups. That join is a broadcast at 0.10 GB but shuffles all candidate texts (71 MB) at 0.51 GB, and each step for large groups also joined all of them.
Fix: the join that picks out a text now brings its groups along, and the steps for large groups get only their own members' texts.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 600 -> 557 s, shuffle 1.09 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 1.68 -> 1.68 GB, longest task 28 -> 26 s, peak JVM execution memory of a task 169 -> 101 MB; at 6 GB of input CPU 4094 -> 3241 s, shuffle 15.14 -> 5.52 GB, spill 0.00 -> 0.00 GB, read 19.31 -> 19.31 GB, longest task 131 -> 116 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 0.6 GB of input CPU 646 -> 618 s, shuffle 0.55 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.79 -> 0.79 GB, longest task 93 -> 83 s, peak JVM execution memory of a task 103 -> 103 MB.

@@ -218,11 +218,17 @@ class _Verifier:
     def links(self, members: DataFrame, texts: DataFrame) -> DataFrame:
         fits = F.col("group_size") <= self.block_shingles
         large = members.where(~fits)
+        # The join that picks out a text also brings its groups, so it can go straight to them.
+        candidates = members.groupBy("node").agg(
+            F.collect_set(F.when(fits, F.col("leader"))).alias("leaders"),
+            F.bool_or(~fits).alias("in_large_group"),
+        )
         # Candidates grow with the corpus, so they are joined the same way at every size.
-        candidates = members.select("node").distinct().hint("merge")
-        texts = materialize(texts.join(candidates, "node", "left_semi"), "candidate-texts")
-        links = self._compared(members.where(fits).withColumn("tile", F.lit(0)), texts)
+        texts = materialize(texts.join(candidates.hint("merge"), "node"), "candidate-texts")
+        small = texts.select(F.explode("leaders").alias("leader"), "node", "text")
+        links = self._compared(small.withColumn("tile", F.lit(0)))
         if not large.isEmpty():
+            texts = texts.where("in_large_group").select("node", "text")
             links = links.union(self._links_in_large_groups(large, texts))
         return links.select("node", "root")
 
@@ -239,9 +245,10 @@ class _Verifier:
         )
         planned = members.join(for_lookup(plans), "leader")
         planned = planned.withColumn("is_centre", F.col("node") == F.col("centre"))
-        tiles = F.when(F.col("is_centre"), F.sequence(F.lit(0), F.col("blocks") - 1))
+        is_centre = F.col("is_centre")
+        tiles = F.when(is_centre, F.sequence(F.lit(0), F.col("blocks") - 1))
         spread = planned.withColumn("tile", F.explode(tiles.otherwise(F.array(_block("blocks")))))
-        stars = materialize(self._compared(spread, texts, ~F.col("is_centre")), "stars")
+        stars = materialize(self._compared(spread.join(texts, "node"), ~is_centre), "stars")
 
         reached = stars.select(
             "leader", "node", F.col("root").alias("centre"), F.lit(1).alias("met")
@@ -262,7 +269,7 @@ class _Verifier:
             .select("leader", "node", own.alias("own"), F.explode(partners).alias("other"))
             .withColumn("tile", F.least("own", "other") * F.lit(2**32) + F.greatest("own", "other"))
         )
-        return stars.union(self._compared(paired, texts))
+        return stars.union(self._compared(paired.join(texts, "node")))
 
     def _possible_members(self, members: DataFrame, texts: DataFrame) -> DataFrame:
         """Drop members that have too many shingles of their own to be linked within the group."""
@@ -294,12 +301,9 @@ class _Verifier:
         shingles = F.sum(F.when(counted, F.col("size")).otherwise(0))
         return F.ceil(shingles / self.block_shingles).cast("int")
 
-    def _compared(
-        self, members: DataFrame, texts: DataFrame, late: Column | None = None
-    ) -> DataFrame:
+    def _compared(self, members: DataFrame, late: Column | None = None) -> DataFrame:
         """Link the members of each ``tile`` to the first of their class; ``late`` ones go last."""
         late = F.lit(False) if late is None else late
-        rows = members.select("leader", "tile", late.alias("late"), "node").join(texts, "node")
         similarity = self.similarity
 
         def compare(key: tuple, tile: Iterator[tuple]) -> Iterator[tuple]:
@@ -307,7 +311,7 @@ class _Verifier:
             for member, root in _spanning_links(contents, similarity):
                 yield key[0], nodes[member], nodes[root]
 
-        rows = rows.select("leader", "tile", "late", "node", "text")
+        rows = members.select("leader", "tile", late.alias("late"), "node", "text")
         schema = "leader long, node long, root long"
         return per_group(rows, ["leader", "tile"], compare, schema, order=["late", "node"])
 

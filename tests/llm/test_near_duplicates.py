@@ -91,6 +91,16 @@ def test_texts_and_buckets_without_a_partner_stay_out_of_the_joins(spark, steps)
     assert 0 < shuffled_rows(steps["members"], "bucket") <= 3 * STRICT.bands
 
 
+def test_a_text_goes_straight_to_its_group_and_to_no_step_of_large_groups(spark, steps):
+    pairs = [f"{prose(n, 60)} {end}" for n in range(100) for end in ("one", "two")]
+    crowd = [f"{prose(100, 200)} end{n}" for n in range(6)]
+    rows = list(enumerate(pairs + crowd))
+    found = near_duplicate_classes(documents(spark, rows), STRICT, block_shingles=900)
+    assert tuples(found) == brute_force(rows)
+    assert len(pairs) <= shuffled_rows(steps["links"], "text") < 2 * len(pairs)
+    assert 0 < shuffled_rows(steps["large-groups"], "text") <= len(crowd)
+
+
 def test_the_export_has_the_classes_of_all_pairs(spark, export_folder):
     folder = export_folder("sf0.001")
     rows = tuples(spark.read.parquet(f"{folder}/documents.parquet"), "doc_id", "text")
