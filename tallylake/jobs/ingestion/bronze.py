bronze_compaction: shuffle only the rows that may be repeats

Symptom: compacting 25 MB of titles wrote and read 105 MB of shuffle.
Evidence: 92 MB of it was distinct() moving all 1.34 million rows with every column, to remove 2.4% of them.
Fix: count one hash per row, and broadcast the repeated hashes as a bit filter of at most 2^20 rows. Rows that miss it are written as they are read; the others are still compared in all columns.
Effect: at 1 GB of input CPU 488 -> 525 s, shuffle 1.26 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.83 GB, longest task 18 -> 12 s, peak JVM execution memory of a task 369 -> 201 MB; at 6 GB of input CPU 2233 -> 1824 s, shuffle 6.94 -> 2.10 GB, spill 3.55 -> 0.48 GB, read 2.19 -> 5.01 GB, longest task 47 -> 28 s, peak JVM execution memory of a task 940 -> 873 MB; with hot keys, at 1 GB of input CPU 475 -> 476 s, shuffle 1.26 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.82 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 369 -> 201 MB.

@@ -8,9 +8,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from tallylake.functions.names import quoted
 from tallylake.operators.dedupe import latest
 from tallylake.operators.envelopes import with_verdict
 from tallylake.operators.json_scan import Scan
+from tallylake.operators.repeats import split_possible_repeats
 from tallylake.operators.tabulate import (
     RECORDS_PER_TASK,
     BatchSummary,
@@ -172,5 +174,6 @@ def rebuild_from_archive(
 
 def compact(bronze: DataFrame, target: Table, partition_by: Sequence[str] = ()) -> int:
     """Rewrite a table, in place or elsewhere, with each set of exactly equal rows kept once."""
-    unique = bronze.distinct()
+    possible_repeats, singles = split_possible_repeats(bronze, list(map(quoted, bronze.columns)))
+    unique = singles.union(possible_repeats.distinct())
     return target.replace(clustered(unique, partition_by) if partition_by else unique, partition_by)
