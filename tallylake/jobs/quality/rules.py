check_unique_keys: compare only the rows whose key may be repeated

Symptom: testing the keys of 29 MB of tables wrote and read 116 MB of shuffle.
Evidence: all rows were shuffled with every column (95 MB) and again by key (21 MB), although 3% of the keys are repeated.
Fix: count a hash of the key columns first, and group only the rows that pass a bit filter of the repeated hashes. The filter has at most 2^20 rows, and variants are still counted on the columns themselves.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 338 -> 218 s, shuffle 1.37 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.35 GB, longest task 12 -> 3 s, peak JVM execution memory of a task 369 -> 134 MB; at 6 GB of input CPU 1365 -> 564 s, shuffle 7.48 -> 1.68 GB, spill 3.71 -> 0.00 GB, read 1.68 -> 2.11 GB, longest task 39 -> 7 s, peak JVM execution memory of a task 1007 -> 537 MB; with hot keys, at 1 GB of input CPU 309 -> 241 s, shuffle 1.38 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.35 GB, longest task 10 -> 4 s, peak JVM execution memory of a task 369 -> 134 MB.

@@ -16,6 +16,7 @@ from tallylake.jobs.quality.products import FRESHNESS_TARGET
 from tallylake.jobs.silver.entities import BALANCES, INVOICES, TITLES
 from tallylake.jobs.silver.invoices import LINES_TOTAL_TYPE, with_line_lists
 from tallylake.operators.dedupe import RECENCY
+from tallylake.operators.repeats import split_possible_repeats
 from tallylake.operators.tabulate import stacked
 from tallylake.run import Run
 from tallylake.session import materialize, small_table
@@ -52,9 +53,10 @@ def repeated_keys(
     """
     loaded_at = F.col(per_load) if per_load else F.lit(None).cast("timestamp")
     compared = [quoted(name) for name in rows.columns if name not in (*ignore, *RECENCY[1:])]
+    unique_by = [key, per_load] if per_load else [key]
+    possible_repeats, _ = split_possible_repeats(rows.dropna(subset=key), unique_by)
     return (
-        rows.dropna(subset=key)
-        .groupBy(compared)
+        possible_repeats.groupBy(compared)
         .agg(F.count("*").alias("_copies"))
         .groupBy(F.col(key).alias("key_value"), loaded_at.alias("loaded_at"))
         .agg(F.sum("_copies").alias("row_count"), F.count("*").alias("variants"))

@@ -9,9 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallylake.jobs.ingestion.bronze import compact
+from tallylake.jobs.quality.rules import repeated_keys
 from tallylake.operators import repeats
 from tallylake.session import changed_settings, small_table
-from tests.support.rows import tuples
+from tests.support.rows import at, tuples
 from tests.support.shuffles import shuffled_rows
 
 
@@ -54,3 +55,31 @@ def test_compacting_no_rows_leaves_an_empty_table(spark, lake):
     table = lake.table("bronze", "titulos")
     assert compact(small_table(spark, [], "key string"), table) == 0
     assert table.read().columns == ["key"] and table.read().isEmpty()
+
+
+def test_only_the_rows_of_repeated_keys_are_shuffled_for_comparison(few_repeats):
+    found = repeated_keys(few_repeats, "key")
+    assert tuples(found) == [(str(n), None, 2, 1) for n in range(10)]
+    assert shuffled_rows(found, "note") == 20
+
+
+def test_repeated_keys_of_odd_rows(spark, any_filter):
+    first, second = at("2025-01-01T03:00"), at("2025-01-02T03:00")
+    rows = [
+        *((str(n), first, "x", None) for n in range(200)),
+        *[(None, first, "x", None), ("", None, None, None), ("copied", first, "x", None)] * 2,
+        *[("copied", second, "x", None), ("Copied", first, "x", None), ("0 ", first, "x", None)],
+        *[("shifted", first, "x", None), ("shifted", first, None, "x")],
+        *(("hot", second, str(n % 7), None) for n in range(100)),
+    ]
+    schema = "id int, word string, loaded timestamp, bits string, hash string"
+    table = small_table(spark, [(n, *row) for n, row in enumerate(rows)], schema).repartition(3)
+    assert tuples(repeated_keys(table, "word", "loaded", ignore=["id"])) == [
+        ("", None, 2, 1),
+        ("copied", first, 2, 1),
+        ("hot", second, 100, 7),
+        ("shifted", first, 2, 2),
+    ]
+    overall = tuples(repeated_keys(table, "word", ignore=["id"]), "key_value", "variants")
+    assert overall == [("", 1), ("copied", 2), ("hot", 7), ("shifted", 2)]
+    assert tuples(repeated_keys(table.limit(0), "word", "loaded")) == []
